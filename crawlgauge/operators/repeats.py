@@ -1,0 +1,23 @@
+"""Expanding counted rows again, for aggregates that take no weights."""
+
+from pyspark.sql import DataFrame
+
+COPIES_PER_CHUNK = 1000
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the SQL expression ``times`` says.
+
+    A large count is cut into chunks that are dealt out over the cluster before they are
+    expanded, so a row with millions of copies does not land on one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk_starts = f"sequence(0L, {times} - 1L, {COPIES_PER_CHUNK}L)"
+    chunk_size = f"int(least({times} - chunk_start, {COPIES_PER_CHUNK}))"
+    return (
+        rows.where(f"{times} > 0")
+        .selectExpr("*", f"explode({chunk_starts}) AS chunk_start")
+        .repartition(tasks, *rows.columns, "chunk_start")
+        .selectExpr("*", f"explode(array_repeat(true, {chunk_size})) AS copy")
+        .drop("chunk_start", "copy")
+    )
