@@ -5,8 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlgauge.backfill.histograms import read_histograms
+from crawlgauge.backfill.timeseries import read_points
 from crawlgauge.operators.frames import aggregate, union_all
-from crawlgauge.sources.report_files import CHART
+from crawlgauge.sources.report_files import (
+    CHART,
+    histogram_entries,
+    histogram_files,
+    timeseries_entries,
+    timeseries_files,
+)
+from crawlgauge.sources.store import Store
 
 # How far a stored share, and a stored timeseries value, may be from the file's.
 SHARE_TOLERANCE = 0.0001
@@ -54,17 +63,39 @@ def first_points(entries: DataFrame) -> DataFrame:
 def compare_timeseries(
     points: DataFrame, stored: DataFrame, tolerance: float = VALUE_TOLERANCE
 ) -> DataFrame:
-    """The points of the files that are ``missing`` from the store or whose value ``differs``."""
+    """The points of the files that are ``missing`` from the store or whose value ``differs``.
+
+    Where the store repeats a point, one copy within the tolerance is enough.
+    """
     key = [*CHART, "field"]
-    in_store = stored.selectExpr("*", "true AS found").alias("stored")
-    return (
+    paired = (
         points.alias("file")
-        .join(in_store, _same(key), "left")
-        .where(f"found IS NULL OR NOT {_close('value', tolerance)}")
+        .join(stored.selectExpr("*", "true AS found").alias("stored"), _same(key), "left")
         .selectExpr(
             *(f"file.{column}" for column in key),
             "if(found, 'differs', 'missing') AS problem",
             "file.value AS file_value",
             "stored.value AS stored_value",
+            f"found IS NOT NULL AND {_close('value', tolerance)} AS agrees",
         )
     )
+    verdicts = aggregate(
+        paired, [*key, "problem", "file_value"], stored_value="min(stored_value)", agrees="bool_or(agrees)"
+    )
+    return verdicts.where("NOT agrees").drop("agrees")
+
+
+def archive_differences(files: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Where the archived ``histograms`` and ``timeseries`` depart from the report files.
+
+    Timeseries are compared in the fields that the archive keeps; a metric that is not there at
+    all is missing in every field.
+    """
+    charts = compare_histograms(histogram_entries(histogram_files(files)), read_histograms(store))
+    stored = read_points(store)
+    points = (
+        first_points(timeseries_entries(timeseries_files(files)))
+        .join(aggregate(stored, ["metric"], fields="collect_set(field)"), "metric", "left")
+        .where("fields IS NULL OR array_contains(fields, field)")
+    )
+    return {"histograms": charts.where("NOT passed"), "timeseries": compare_timeseries(points, stored)}

@@ -67,15 +67,15 @@ def technology_churn(pages: DataFrame, catalog: DataFrame, months: Sequence[date
 def _site_movements(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each site did with each technology. A site without any counts as not crawled."""
     stacks = site_stacks(pages, catalog).where("size(stack) > 0")
-    either_month = "array_union(coalesce(stack, array()), coalesce(previous_stack, array()))"
+    either_month = "array_union(coalesce(now.stack, array()), coalesce(before.stack, array()))"
     movement = """CASE
-        WHEN previous_stack IS NULL THEN 'adopted_new'
-        WHEN stack IS NULL THEN 'deprecated_gone'
-        WHEN NOT array_contains(previous_stack, technology) THEN 'adopted_existing'
-        WHEN NOT array_contains(stack, technology) THEN 'deprecated_existing'
+        WHEN before.stack IS NULL THEN 'adopted_new'
+        WHEN now.stack IS NULL THEN 'deprecated_gone'
+        WHEN NOT array_contains(before.stack, technology) THEN 'adopted_existing'
+        WHEN NOT array_contains(now.stack, technology) THEN 'deprecated_existing'
         ELSE 'persisted' END"""
     return (
-        beside_previous_month(stacks, ["root_page"], "full")
+        beside_previous_month(stacks, ["root_page"])
         .selectExpr("*", f"explode({either_month}) AS technology")
         .selectExpr("date", "technology", f"{movement} AS movement", "root_page")
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.jsonvalues import document
+from crawlgauge.functions.jsonvalues import without_white_space
 from crawlgauge.functions.literals import aliased, struct_of
 from crawlgauge.operators.frames import with_parsed
 from crawlgauge.sources.schemas import CUSTOM_METRICS
@@ -37,7 +37,7 @@ def flat_requests(requests: DataFrame) -> DataFrame:
 
 
 def _compact(column: str) -> str:
-    return f"coalesce({document(column).compact()}, 'null')"
+    return f"coalesce({without_white_space(column)}, 'null')"
 
 
 def _compacted(columns: Sequence[str], documents: Sequence[str]) -> dict[str, str]:

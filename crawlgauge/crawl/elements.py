@@ -10,6 +10,7 @@ from crawlgauge.operators.frames import aggregate, small_frame, with_parsed
 from crawlgauge.operators.samples import first_rows
 from crawlgauge.sources.exports import export_json_arrays, json_object
 from crawlgauge.sources.report_files import report_path
+from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
 
 # Rarer names are mostly typing mistakes and a single site's own components.
@@ -30,23 +31,25 @@ ELEMENT_POPULARITY = Table(
 _COUNTS = "custom_metrics.element_count"
 
 
-def element_popularity(pages: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The share of sites, per date and client, on which each element was found."""
+def element_popularity(pages: DataFrame, scratch: Scratch, min_sites: int = MIN_SITES) -> DataFrame:
+    """The share of sites, per date and client, on which each element was found.
+
+    Counts and samples both need the parsed element names, which are kept in ``scratch``.
+    """
     crawl = ["date", "client"]
-    group = [*crawl, "element"]
-    sightings = (
-        with_parsed(pages, _COUNTS)
-        .selectExpr(*crawl, "root_page", "page", f"explode({document(_COUNTS).keys()}) AS element")
-        .distinct()
+    group = ["element", *crawl]
+    named = with_parsed(pages, _COUNTS).selectExpr(
+        *crawl, "root_page", "page", f"{document(_COUNTS).keys()} AS elements"
     )
+    sightings = scratch.keep(named, "elements").selectExpr("*", "explode(elements) AS element")
     sites = aggregate(sightings, group, pages="count(DISTINCT root_page)")
-    examples = first_rows(sightings.drop("root_page").distinct(), group, "page", SAMPLE_PAGES)
+    examples = first_rows(sightings.select(*group, "page").distinct(), group, "page", SAMPLE_PAGES)
     samples = aggregate(examples, group, sample_urls="array_join(sort_array(collect_list(page)), ' ')")
     return (
         sites.where(f"pages >= {min_sites:d}")
         .join(samples, group)
         .join(aggregate(pages, crawl, total="count(DISTINCT root_page)"), crawl)
-        .selectExpr(*group, "pages", "total", "pages / total AS pct", "sample_urls")
+        .selectExpr(*crawl, "element", "pages", "total", "pages / total AS pct", "sample_urls")
     )
 
 
@@ -54,7 +57,8 @@ def publish_element_popularity(
     pages: DataFrame, store: Store, months: Sequence[date], export_folder: str
 ) -> DataFrame:
     """Replace the given months of the table and export each as JSON, most used element first."""
-    stored = store.publish(ELEMENT_POPULARITY, element_popularity(pages), date=months)
+    with Scratch(store.spark) as scratch:
+        stored = store.publish(ELEMENT_POPULARITY, element_popularity(pages, scratch), date=months)
     paths = {month: report_path("htmlElementPopularity", day=month) for month in months}
     entry = json_object(*(column for column in stored.columns if column != "date"))
     entries = stored.selectExpr("*", f"{entry} AS entry").join(

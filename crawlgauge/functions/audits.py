@@ -12,8 +12,9 @@ HAS_REPORT = has_content("lighthouse")
 # Groups of audits that are measurements or not shown, and so cannot be passed.
 UNGRADED_GROUPS = ("metrics", "hidden")
 
-# How a pass is written, as JSON, apart from the number 1.
-PASSING_SCORES = ("true", '"true"', '"1"')
+# The number 1 as compact JSON, and all the ways in which reports have ever written a pass.
+FULL_SCORES = ("1", "1.0")
+PASSING_SCORES = (*FULL_SCORES, '"1"', "true", '"true"')
 
 
 def audit(audit_id: str) -> Json:
@@ -28,8 +29,7 @@ def category_score(category: str) -> Json:
 
 def audit_passes(audit_id: str) -> str:
     """Whether the audit has a full score."""
-    score = audit(audit_id)["score"]
-    return f"({is_in(score.compact(), PASSING_SCORES)} OR {score.number()} = 1)"
+    return is_in(audit(audit_id)["score"].compact(), PASSING_SCORES)
 
 
 def audit_savings(audit_id: str) -> str:
@@ -54,7 +54,7 @@ def passed_audits() -> str:
     )
     results = REPORT["audits"].cast("map<string,struct<score:variant>>")
     graded = f"({is_in('ref.group', UNGRADED_GROUPS)}) IS NOT TRUE"
-    full_score = f"{Json('results[ref.id].score').number()} = 1"
+    full_score = is_in("to_json(results[ref.id].score)", FULL_SCORES)
     passed = f"filter(nvl(category.value.auditRefs, array()), ref -> {graded} AND {full_score})"
     named = f"transform({passed}, ref -> struct(category.key AS category, ref.id AS id))"
     of_all_categories = f"flatten(transform(map_entries({categories}), category -> {named}))"

@@ -20,6 +20,7 @@ from crawlgauge.functions.literals import literal
 _ENVELOPE_START, _ENVELOPE_END, _ENVELOPE_PATH = '[[{"v":', "}]]", "$[0][0].v"
 
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_UP_TO_WHITE_SPACE = r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
@@ -91,7 +92,7 @@ class Json:
 
     def keys(self) -> str:
         """The keys of an object, null for anything else."""
-        return f"map_keys({self.cast('map<string,boolean>')})"
+        return f"map_keys({self.members()})"
 
 
 def parsed(text: str) -> str:
@@ -111,6 +112,15 @@ def has_content(text: str) -> str:
     return f"({document(text).variant} IS NOT NULL AND {beyond_braces})"
 
 
+def without_white_space(text: str) -> str:
+    """A parsed column's own text with no white space outside strings; null if it is invalid.
+
+    Nothing is decoded and written again, so key order and the digits of numbers are kept.
+    """
+    squeezed = f"regexp_replace({text}, {literal(_UP_TO_WHITE_SPACE)}, '$1')"
+    return f"CASE WHEN {document(text).variant} IS NOT NULL THEN {squeezed} END"
+
+
 def number_in_text(text: str) -> str:
     """The double that a text spells in JSON notation, null for any other text."""
     return f"CAST(nullif(regexp_extract({text}, {literal(_JSON_NUMBER)}, 0), '') AS double)"

@@ -8,11 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from crawlgauge.functions.dates import Months, yyyymm
-from crawlgauge.functions.lenses import Lens, lenses_met
+from crawlgauge.functions.lenses import Lens
+from crawlgauge.functions.literals import literal
 from crawlgauge.functions.urls import home_page
 from crawlgauge.functions.vitals import IS_CRAWLED_DEVICE, client_of
 from crawlgauge.operators.frames import aggregate, with_parsed
-from crawlgauge.operators.repeats import repeat_rows
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import (
     CUSTOM_METRICS,
@@ -38,11 +38,14 @@ PAGE_DOCUMENTS = (
 class Observations:
     """Rows to measure, and the ``keys`` that tie them to home pages.
 
-    Page tests are home pages themselves and have no ``home_pages`` to be joined to.
+    ``home_pages`` has one row per key. Its array ``lens_tests`` says how many tests of the page
+    meet each of the ``lenses``: repeated tests are a weight, and cannot blow up the join. Page
+    tests carry that array themselves and have no ``home_pages``.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
+    lenses: Sequence[Lens]
     home_pages: DataFrame | None = None
 
     def select(self, *expressions: str) -> Observations:
@@ -60,15 +63,13 @@ class Observations:
         return replace(self, rows=self.rows.groupBy(*group).sum(*amounts).toDF(*group, *amounts))
 
     def by_lens(self) -> DataFrame:
-        """Each row once per ``lens`` of its page, weighted by the page's number of ``tests``."""
+        """Each row once per ``lens`` of its page, with the number of ``tests`` that meet it."""
         rows = self.rows
         if self.home_pages is not None:
             rows = rows.join(self.home_pages, list(self.keys))
-        return rows.selectExpr("*", "explode_outer(lenses) AS lens").where("lens IS NOT NULL")
-
-    def by_lens_and_test(self) -> DataFrame:
-        """``by_lens`` with the weight spelled out as repeated rows."""
-        return self.by_lens() if self.home_pages is None else repeat_rows(self.by_lens(), "tests")
+        lenses = (f"{literal(lens.name)}, lens_tests[{n}]" for n, lens in enumerate(self.lenses))
+        each_lens = f"stack({len(self.lenses)}, {', '.join(lenses)}) AS (lens, tests)"
+        return rows.selectExpr("*", each_lens).where("tests > 0")
 
 
 @dataclass(frozen=True)
@@ -80,47 +81,48 @@ class Source:
     lag: int = 0
 
 
-def _home_page_tests(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> DataFrame:
-    return (
-        inputs.read(STAGED_PAGES, months)
-        .where("is_root_page")
-        .selectExpr(
-            "*", f"{yyyymm('date')} AS yyyymm", f"{lenses_met(lenses)} AS lenses", "1L AS tests"
-        )
-    )
+def _home_page_tests(inputs: Inputs, months: Months) -> DataFrame:
+    return inputs.read(STAGED_PAGES, months).where("is_root_page")
 
 
-def _of_home_pages(rows: DataFrame, keys: tuple[str, ...], tests: DataFrame) -> Observations:
-    # Repeated tests become a weight, so a page tested very often cannot blow up the join.
-    group = list(dict.fromkeys([*keys, "date", "lenses"]))
-    return Observations(rows, keys, aggregate(tests, group, tests="count(*)"))
+def _of_home_pages(
+    rows: DataFrame, keys: tuple[str, ...], tests: DataFrame, lenses: Sequence[Lens]
+) -> Observations:
+    home_pages = aggregate(
+        tests.selectExpr("*", f"{yyyymm('date')} AS yyyymm"),
+        list(dict.fromkeys([*keys, "date"])),
+        lens_tests=f"array({', '.join(f'count_if({lens.condition})' for lens in lenses)})",
+    )
+    return Observations(rows, keys, lenses, home_pages)
 
 
 def _pages(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observations:
-    rows = with_parsed(_home_page_tests(inputs, months, lenses), *PAGE_DOCUMENTS)
-    return Observations(rows, ("date", "client", "page", "lenses", "tests"))
+    met = ", ".join(f"if({lens.condition}, 1L, 0L)" for lens in lenses)
+    tests = _home_page_tests(inputs, months).selectExpr("*", f"array({met}) AS lens_tests")
+    keys = ("date", "client", "page", "lens_tests")
+    return Observations(with_parsed(tests, *PAGE_DOCUMENTS), keys, lenses)
 
 
 def _requests(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observations:
     rows = inputs.read(STAGED_REQUESTS, months).where("is_root_page")
     rows = with_parsed(rows, "summary", "payload")
-    return _of_home_pages(rows, REQUEST_PAGE_KEY, _home_page_tests(inputs, months, lenses))
+    return _of_home_pages(rows, REQUEST_PAGE_KEY, _home_page_tests(inputs, months), lenses)
 
 
 def _field_devices(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observations:
     rows = (
         inputs.read(FIELD_DEVICES, months)
         .where(IS_CRAWLED_DEVICE)
-        .selectExpr("*", f"{client_of('device')} AS client", f"{home_page('origin')} AS page")
+        .selectExpr("* EXCEPT (date)", f"{client_of('device')} AS client", f"{home_page('origin')} AS page")
     )
-    return _of_home_pages(rows, FIELD_PAGE_KEY, _home_page_tests(inputs, months, lenses))
+    return _of_home_pages(rows, FIELD_PAGE_KEY, _home_page_tests(inputs, months), lenses)
 
 
 def _field_histograms(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observations:
     rows = inputs.read(FIELD_HISTOGRAMS, months).selectExpr(
         "*", f"{client_of('form_factor.name')} AS client", f"{home_page('origin')} AS page"
     )
-    return _of_home_pages(rows, FIELD_PAGE_KEY, _home_page_tests(inputs, months, lenses))
+    return _of_home_pages(rows, FIELD_PAGE_KEY, _home_page_tests(inputs, months), lenses)
 
 
 PAGES = Source("pages", _pages)

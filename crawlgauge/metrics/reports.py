@@ -213,6 +213,8 @@ class DensityHistogram(Report):
 class Percentiles(Report):
     """Five percentiles of ``value`` over the rows that have one.
 
+    A request or field row counts once per lens, however often its page was tested.
+
     Attributes:
         divisor: Converts the value to the reported unit.
         decimals: What to round to; None keeps every digit.
@@ -255,7 +257,7 @@ class Percentiles(Report):
     def summarise(reports: Sequence[Percentiles], measured: Observations) -> DataFrame:
         aggregates = {name: sql for r in reports for name, sql in r._aggregates().items()}
         return (
-            aggregate(measured.by_lens_and_test(), POINT, **aggregates)
+            aggregate(measured.by_lens(), POINT, **aggregates)
             .selectExpr(*POINT, _per_report(reports, [report._point() for report in reports]))
             .where("has_rows")
         )

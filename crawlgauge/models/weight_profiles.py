@@ -47,7 +47,8 @@ def publish_profiles(pages: DataFrame, store: Store, count: int = PROFILE_COUNT)
     """Assign every home page test to a profile, and save each profile's mean shares and size."""
     with Scratch(store.spark) as scratch:
         tests = scratch.keep(weight_shares(pages), "shares")
-        if tests.isEmpty():
+        if tests.selectExpr("min(shares) <=> max(shares)").first()[0]:
+            # There is nothing to tell apart, and k-means cannot fit fewer than two points.
             assigned = tests.selectExpr("*", "0 AS profile")
         else:
             assigned = _best_clustering(tests, count).transform(_as_points(tests))

@@ -5,20 +5,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from crawlgauge.operators.frames import aggregate
+
 
 def dates_in(rows: DataFrame) -> list[date]:
     """The crawl dates that occur, oldest first. The calendar bounds how many there can be."""
     return sorted(row.date for row in rows.select("date").distinct().collect())
 
 
-def beside_previous_month(rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that are unique by ``date`` and ``keys`` to those of exactly one month earlier.
+def beside_previous_month(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair rows that are unique by ``date`` and ``keys`` with those of exactly one month earlier.
 
-    Every other column appears twice: as it is, and as ``previous_<column>``. With
-    ``how="full"``, a key that has disappeared is listed under the month in which it is missing.
+    Their other columns become the structs ``now`` and ``before``. One of the two is null where a
+    key is missing in that month. Each row is sent to both months, so the input is read once.
     """
-    values = [column for column in rows.columns if column not in ("date", *keys)]
-    previous = rows.selectExpr(
-        "add_months(date, 1) AS date", *keys, *(f"{value} AS previous_{value}" for value in values)
+    values = f"struct({', '.join(name for name in rows.columns if name not in ('date', *keys))})"
+    twice = f"stack(2, date, {values}, NULL, add_months(date, 1), NULL, {values})"
+    return aggregate(
+        rows.selectExpr(*keys, f"{twice} AS (date, now, before)"),
+        [*keys, "date"],
+        now="any_value(now, true)",
+        before="any_value(before, true)",
     )
-    return rows.join(previous, ["date", *keys], how)
+
+
+def in_both_months(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``beside_previous_month`` for the keys that occur in both months."""
+    return beside_previous_month(rows, keys).where("now IS NOT NULL AND before IS NOT NULL")

@@ -31,6 +31,6 @@ def site_stacks(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     ).join(known_technologies(catalog), "technology", "left")
     return aggregate(
         detections,
-        ["date", "root_page"],
+        ["root_page", "date"],
         stack="sort_array(collect_set(if(known, technology, NULL)))",
     )

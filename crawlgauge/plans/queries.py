@@ -19,7 +19,7 @@ from crawlgauge.sources.report_files import read_report_folder
 from crawlgauge.sources.store import Store, Table
 
 
-def row_counts(store: Store, tables: Iterable[Table], month: date) -> DataFrame:
+def _row_counts(store: Store, tables: Iterable[Table], month: date) -> DataFrame:
     """How many rows each table holds for a month; tables without months are counted whole."""
 
     def rows(table: Table) -> DataFrame:
@@ -36,7 +36,7 @@ def crawl_month_run(spark: SparkSession, folder: str, month: date = CRAWL_MONTH)
     inputs, store = Inputs(spark, folder), Store.temporary(spark)
     load_pages(inputs, store, [add_months(month, -1)], WARN_ONLY)
     crawl_month.run_crawl_month(inputs, store, f"{store.root}/exports", month, WARN_ONLY)
-    return row_counts(store, crawl_month.TABLES, month)
+    return _row_counts(store, crawl_month.TABLES, month)
 
 
 def metric_reports_run(spark: SparkSession, folder: str, month: date = CRAWL_MONTH) -> DataFrame:
@@ -54,4 +54,4 @@ def tech_report_run(spark: SparkSession, folder: str, month: date = FIELD_MONTH)
     """Run the technology report for a month, and count what it wrote."""
     inputs, store = Inputs(spark, folder), Store.temporary(spark)
     tech_report.run_tech_report(inputs, store, f"{store.root}/exports", month, WARN_ONLY)
-    return row_counts(store, tech_report.TABLES, month)
+    return _row_counts(store, tech_report.TABLES, month)

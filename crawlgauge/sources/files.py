@@ -9,8 +9,8 @@ class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._java = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path(location).getFileSystem(self._settings)
 
@@ -37,7 +37,7 @@ class FileSystem:
         self._system.mkdirs(self._path(posixpath.dirname(target)))
         if not self._system.rename(old, new):
             # HDFS and object stores refuse to rename onto an existing file.
-            self._hadoop.FileUtil.copy(
+            self._java.org.apache.hadoop.fs.FileUtil.copy(
                 self._system, old, self._system, new, False, True, self._settings
             )
 

@@ -127,7 +127,7 @@ class Store:
         rows = _conformed(rows, table.schema)
         if table.small_partitions:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
-        elif table.partition_by:
+        elif table.cluster_by:
             rows = rows.hint("rebalance", *table.partition_by, *table.cluster_by)
         if table.order_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.order_by)

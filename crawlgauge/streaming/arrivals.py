@@ -33,4 +33,4 @@ def replay(inputs: Inputs, table: Table, scratch: Scratch, batches: int = REPLAY
         folder = scratch.folder("arrivals")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
         rows = inputs.spark.read.schema(table.schema).parquet(folder)
-    return arrivals(inputs.spark, table, folder, max(ceil(len(rows.inputFiles()) / batches), 1))
+    return arrivals(inputs.spark, table, folder, max(len(rows.inputFiles()) // batches, 1))

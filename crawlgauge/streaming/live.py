@@ -72,7 +72,7 @@ def live_requests(requests: DataFrame, store: Store) -> DataStreamWriter:
 
     def append_unseen(batch: DataFrame) -> None:
         stored = store.read(LIVE_REQUESTS, date=dates_in(batch)).select("digest")
-        arrived = batch.distinct().selectExpr("*", f"{digest} AS digest")
+        arrived = batch.selectExpr("*", f"{digest} AS digest").dropDuplicates(["digest"])
         store.append(LIVE_REQUESTS, arrived.join(stored, "digest", "left_anti"))
 
     return _updating(publishable_requests(requests), store, LIVE_REQUESTS, append_unseen)

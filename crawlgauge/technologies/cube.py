@@ -6,6 +6,7 @@ with millions of pages joins as few rows as any other, and the cells that nearly
 to are summed inside each task before anything is shuffled.
 """
 
+from dataclasses import dataclass
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,8 @@ from crawlgauge.functions.audits import category_score, passed_audits
 from crawlgauge.functions.dates import Months, yyyymm
 from crawlgauge.functions.jsonvalues import document
 from crawlgauge.functions.literals import aliased
-from crawlgauge.metrics.reports import PERCENTILE_ACCURACY
-from crawlgauge.operators.frames import aggregate, union_all, with_parsed
-from crawlgauge.operators.repeats import repeat_rows
+from crawlgauge.operators.frames import aggregate, with_parsed
+from crawlgauge.operators.medians import MAX_ROWS_IN_MEMORY, aggregate_with_medians, crowded_groups
 from crawlgauge.quality.field import check_field_data
 from crawlgauge.quality.gate import ENFORCED, Gate
 from crawlgauge.sources.inputs import Inputs
@@ -54,6 +54,14 @@ class Measure(Flag):
     ALL = VITALS | LAB_SCORES | PAGE_WEIGHT | AUDITS
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Sizes beyond which the cube is built by slower means. The result is the same either way."""
+
+    numbered_audits: int = MAX_NUMBERED_AUDITS
+    sites_in_memory: int = MAX_ROWS_IN_MEMORY
+
+
 # The month from which this report judges responsiveness by inp instead of fid.
 _INP_SINCE = 202401
 
@@ -114,13 +122,18 @@ def cube_of(inputs: Inputs, months: Months, measures: Measure, scratch: Scratch)
     return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch)
 
 
+def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """The cube with nothing but the sites per cell, which reads no JSON and writes nothing."""
+    return build_cube(pages, visits, catalog, Measure.NONE, Scratch(pages.sparkSession))
+
+
 def build_cube(
     pages: DataFrame,
     visits: DataFrame,
     catalog: DataFrame | None,
-    measures: Measure = Measure.NONE,
-    scratch: Scratch | None = None,
-    max_numbered_audits: int = MAX_NUMBERED_AUDITS,
+    measures: Measure,
+    scratch: Scratch,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """One row per cell that has a site both crawled and visited, with the chosen measures.
 
@@ -128,69 +141,72 @@ def build_cube(
         pages: Page tests, inner pages included.
         visits: Field rows from ``visits_by_geo`` or ``worldwide_visits``.
         catalog: The known technologies; None for just the totals over all technologies.
-        scratch: Holds the parsed pages while audits are counted.
+        scratch: Holds what is needed more than once. The result may read from it.
     """
     counted = VITAL_COUNTS if Measure.VITALS in measures else {}
     averaged = {
         **(MEDIAN_SCORES if Measure.LAB_SCORES in measures else {}),
         **(MEDIAN_BYTES if Measure.PAGE_WEIGHT in measures else {}),
     }
-    per_site = {name: f"avg({name})" for name in averaged}
-    per_cell = {
-        "origins": "count(field_rows)",
-        **{name: f"sum({name})" for name in counted},
-        **{name: _median(name) for name in averaged},
-    }
+    per_segment = {name: f"count_if({test})" for name, test in counted.items()}
+    per_label = {name: f"avg({name})" for name in averaged}
+    per_cell = {"origins": "count(*)", **{name: f"sum({name})" for name in counted}}
     if counted:
         per_cell["good_cwv_share"] = "try_divide(sum(good_cwv), sum(eligible_cwv))"
 
     facts, bits = _page_facts(pages, averaged), None
     if Measure.AUDITS in measures:
-        facts = (scratch or Scratch(pages.sparkSession)).keep(facts, "page-facts")
-        bits = AuditBits.of(facts, max_numbered_audits)
+        facts = scratch.keep(_page_facts(pages, {**averaged, "passed": passed_audits()}), "pages")
+        bits = AuditBits.of(facts, limits.numbered_audits)
     if bits:
         facts = facts.selectExpr("*", *aliased(bits.words()))
-        per_site |= {word: f"bit_or({word})" for word in bits.words()}
+        per_label |= {word: f"bit_or({word})" for word in bits.words()}
         per_cell["audits"] = bits.counts()
 
     labelled = by_label(facts, catalog)
-    labels = aggregate(labelled, ["date", *SITE, *LABEL], pages="count(*)", **per_site)
-    segments = aggregate(
-        by_rank_group(visits),
-        [*SITE, *SEGMENT],
-        field_rows="count(*)",
-        **{name: f"count_if({test})" for name, test in counted.items()},
-    )
-    cube = aggregate(_members(labels, segments, list(averaged)), CELL, **per_cell)
+    labels = aggregate(labelled, ["date", *SITE, *LABEL], pages="count(*)", **per_label)
+    segments = aggregate(by_rank_group(visits), [*SITE, *SEGMENT], field_rows="count(*)", **per_segment)
+    if averaged:
+        may_be_crowded = _largest_segment(visits) > limits.sites_in_memory
+        limit = limits.sites_in_memory if may_be_crowded else None
+        cube = _cells_with_medians(labels, segments, list(averaged), per_cell, limit, scratch)
+    else:
+        cube = aggregate(labels.join(segments, SITE), CELL, **per_cell)
+
     if Measure.AUDITS in measures and not bits:
         audits = audits_per_cell(labelled, segments, SITE, CELL)
         cube = cube.join(audits, CELL, "left").withColumn("audits", F.expr("nvl(audits, array())"))
     return cube
 
 
-def _page_facts(pages: DataFrame, averaged: dict[str, str]) -> DataFrame:
+def _page_facts(pages: DataFrame, values: dict[str, str]) -> DataFrame:
     """The little that the cube needs of each page."""
     return with_parsed(pages, "summary", "lighthouse").selectExpr(
-        "date",
-        f"{yyyymm('date')} AS yyyymm",
-        "client",
-        "root_page",
-        "technologies",
-        *aliased(averaged),
-        f"{passed_audits()} AS passed",
+        "date", f"{yyyymm('date')} AS yyyymm", "client", "root_page", "technologies", *aliased(values)
     )
 
 
-def _members(labels: DataFrame, segments: DataFrame, averaged: list[str]) -> DataFrame:
-    """One row per site and cell. Medians count a site once per field row, so each repeat of a
-    field row adds a row that carries the averages and nothing else."""
-    members = labels.join(segments, SITE)
-    if not averaged:
-        return members
-    repeated = members.where("field_rows > 1").select(*CELL, *averaged, "field_rows")
-    return union_all([members, repeat_rows(repeated, "field_rows - 1").drop("field_rows")])
+def _largest_segment(visits: DataFrame) -> int:
+    """An upper bound on the sites in any one cell."""
+    sizes = aggregate(visits, ["yyyymm", "client", "geo"], field_rows="count(*)")
+    largest = sizes.orderBy(F.desc("field_rows")).first()
+    return largest.field_rows if largest else 0
 
 
-def _median(name: str) -> str:
-    median = f"percentile_approx({name}, 0.5, {PERCENTILE_ACCURACY})"
-    return f"CAST(round({median}) AS bigint)" if name in MEDIAN_BYTES else median
+def _cells_with_medians(
+    labels: DataFrame,
+    segments: DataFrame,
+    averaged: list[str],
+    per_cell: dict[str, str],
+    crowded_above: int | None,
+    scratch: Scratch,
+) -> DataFrame:
+    """The cells with the medians of their sites' averages; a site weighs once per field row."""
+    crowded = None
+    if crowded_above is not None:
+        labels, segments = scratch.keep(labels, "labels"), scratch.keep(segments, "segments")
+        crowded = scratch.keep(crowded_groups(labels.join(segments, SITE), CELL, crowded_above), "cells")
+    members = labels.join(segments, SITE)
+    cells = aggregate_with_medians(members, CELL, averaged, "field_rows", crowded, per_cell)
+    whole_bytes = {name: F.expr(f"bigint(round({name}))") for name in averaged if name in MEDIAN_BYTES}
+    return cells.withColumns(whole_bytes)

@@ -160,7 +160,8 @@ WHERE version = 'ALL' AND (len(categories) > 0 OR technology = 'ALL')"""
 TECH_CATEGORY_DIRECTORY = f"""
 WITH counted AS MATERIALIZED (
     SELECT client, root_page, if(dropped_entries IS NULL, technologies, repaired) AS detections
-    FROM staged_pages LEFT JOIN {REPAIRS} USING (technologies) SEMI JOIN {_VISITS} v USING ({_SITE})
+    FROM staged_pages LEFT JOIN {REPAIRS} USING (technologies)
+    SEMI JOIN (FROM {_VISITS} WHERE geo = 'ALL') USING ({_SITE})
     WHERE {_MONTH}),
 sites AS (
     SELECT category, {_ORIGINS} AS origins

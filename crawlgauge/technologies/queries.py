@@ -14,7 +14,7 @@ from crawlgauge.sources.schemas import FIELD_DEVICES, STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 from crawlgauge.technologies import directories, reach, reports, trends
-from crawlgauge.technologies.cube import CELL, Measure, build_cube, cube_of, publish_cube
+from crawlgauge.technologies.cube import CELL, Measure, count_sites, cube_of, publish_cube
 from crawlgauge.technologies.directories import Directory
 from crawlgauge.technologies.reports import TechReport
 from crawlgauge.technologies.segments import visits_by_geo, worldwide_visits
@@ -37,7 +37,7 @@ def _published_directory(directory: Directory, rows: DataFrame) -> DataFrame:
 
 def _worldwide_adoption(inputs: Inputs, month: date, catalog: DataFrame | None) -> DataFrame:
     pages, visits = inputs.read(STAGED_PAGES, [month]), worldwide_visits(inputs, [month])
-    return reports.ADOPTION.nested(build_cube(pages, visits, catalog))
+    return reports.ADOPTION.nested(count_sites(pages, visits, catalog))
 
 
 def tech_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +124,7 @@ def tech_geos(spark: SparkSession, folder: str, month: date = FIELD_MONTH) -> Da
     """Publish the list of a month's countries with their mobile sites."""
     inputs = Inputs(spark, folder)
     pages, visits = inputs.read(STAGED_PAGES, [month]), visits_by_geo(inputs, [month])
-    adoption = reports.ADOPTION.nested(build_cube(pages, visits, catalog=None))
+    adoption = reports.ADOPTION.nested(count_sites(pages, visits, catalog=None))
     return _published_directory(directories.GEOS, directories.geos(adoption))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from crawlgauge.functions.literals import literal
 from crawlgauge.functions.urls import home_page
 from crawlgauge.operators.frames import aggregate
-from crawlgauge.operators.history import beside_previous_month
+from crawlgauge.operators.history import in_both_months
 from crawlgauge.operators.stacks import VERSION_PATTERN, known_detections, site_stacks
 
 
@@ -36,12 +36,12 @@ def technology_pairs(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def technology_migrations(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sites that, within a month, swapped one technology for another of the same category."""
-    changed = "concat(array_except(previous_stack, stack), array_except(stack, previous_stack))"
+    changed = "concat(array_except(before.stack, now.stack), array_except(now.stack, before.stack))"
     memberships = catalog.selectExpr("name AS technology", "explode(categories) AS category")
     changes = (
-        beside_previous_month(site_stacks(pages, catalog), ["root_page"])
+        in_both_months(site_stacks(pages, catalog), ["root_page"])
         .selectExpr("*", f"explode({changed}) AS technology")
-        .selectExpr("date", "root_page", "technology", "array_contains(stack, technology) AS is_new")
+        .selectExpr("date", "root_page", "technology", "array_contains(now.stack, technology) AS is_new")
         .join(memberships.where("category IS NOT NULL"), "technology")
     )
     switches = (
@@ -73,15 +73,15 @@ def version_moves(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     # Longer digit strings are larger numbers. Build ids would overflow any integer type.
     newest = aggregate(
         parts,
-        ["date", "root_page", "technology"],
+        ["root_page", "technology", "date"],
         version="max(struct(length(major), major, length(minor), minor))",
     )
     return aggregate(
-        beside_previous_month(newest, ["root_page", "technology"]),
+        in_both_months(newest, ["root_page", "technology"]),
         ["date", "technology"],
-        upgraded="count_if(version > previous_version)",
-        downgraded="count_if(version < previous_version)",
-        unchanged="count_if(version = previous_version)",
+        upgraded="count_if(now.version > before.version)",
+        downgraded="count_if(now.version < before.version)",
+        unchanged="count_if(now.version = before.version)",
     )
 
 
@@ -93,23 +93,23 @@ def vitals_after_adoption(pages: DataFrame, visits: DataFrame, catalog: DataFram
     phones = visits.where("device = 'phone' AND p75_lcp IS NOT NULL")
     paint = aggregate(
         phones.selectExpr("*", f"{home_page('origin')} AS root_page"),
-        ["date", "root_page"],
+        ["root_page", "date"],
         lcp="min(p75_lcp)",
     )
-    sites = site_stacks(pages, catalog).join(paint, ["date", "root_page"])
+    sites = site_stacks(pages, catalog).join(paint, ["root_page", "date"])
     movement = """CASE
-        WHEN NOT array_contains(previous_stack, technology) THEN 'adopted'
-        WHEN NOT array_contains(stack, technology) THEN 'dropped'
+        WHEN NOT array_contains(before.stack, technology) THEN 'adopted'
+        WHEN NOT array_contains(now.stack, technology) THEN 'dropped'
         ELSE 'kept' END"""
     moves = (
-        beside_previous_month(sites, ["root_page"])
-        .selectExpr("*", "explode(array_union(stack, previous_stack)) AS technology")
+        in_both_months(sites, ["root_page"])
+        .selectExpr("*", "explode(array_union(now.stack, before.stack)) AS technology")
         .selectExpr("*", f"{movement} AS movement")
     )
     return aggregate(
         moves,
         ["date", "technology", "movement"],
         sites="count(*)",
-        improved="count_if(lcp < previous_lcp)",
-        mean_change_ms="avg(lcp - previous_lcp)",
+        improved="count_if(now.lcp < before.lcp)",
+        mean_change_ms="avg(now.lcp - before.lcp)",
     )

@@ -13,6 +13,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values_of(frame: DataFrame, *columns: str) -> list:
+    """Some columns as sorted tuples, or one column as sorted values. Nulls come first."""
+    rows = [tuple(row.values()) for row in rows_of(frame.selectExpr(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
 def duckdb_rows(sql: str, folder: str) -> list[dict]:
     """Run SQL over the tables of a folder, each a view under its own name."""
     with duckdb.connect() as connection:
