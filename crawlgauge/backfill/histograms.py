@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.backfill.tables import ARCHIVED_HISTOGRAMS, BACKLOG, WHOLE_BIN_METRICS
+from crawlgauge.backfill.tables import ARCHIVED_HISTOGRAMS, BACKLOG, LAST_RUN, WHOLE_BIN_METRICS
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.literals import is_in
 from crawlgauge.operators.frames import union_all
@@ -46,18 +46,18 @@ def load_histograms(
         raise ValueError(f"The bin type is whole or fractional, not {bin_type!r}")
     bin_types = [bin_type] if bin_type else list(ARCHIVED_HISTOGRAMS)
     forced = [metric for metric in force if metrics is None or metric in metrics]
-    chosen = only_metrics(histogram_files(files), metrics).where(
-        " OR ".join(map(_has_bin_type, bin_types))
-    )
+    chosen = only_metrics(histogram_files(files), metrics).where(" OR ".join(map(_has_bin_type, bin_types)))
     done = read_histograms(store).where(f"NOT {is_in('metric', forced)}").select("metric")
-    parsed = _parse_once(chosen, done)
-
-    def load(bin_type: str) -> None:
-        rows = _typed_rows(parsed, bin_type)
-        store.replace_touched(ARCHIVED_HISTOGRAMS[bin_type], rows, metric=forced)
 
-    run_together(store.spark, (partial(load, bin_type) for bin_type in bin_types))
-    return _record_outcome(store, parsed)
+    with Scratch(store.spark) as scratch:
+        judged = scratch.keep(_with_status(chosen, done), "files")
+        loads = [
+            partial(store.replace_touched, ARCHIVED_HISTOGRAMS[kind], _typed_rows(judged, kind), metric=forced)
+            for kind in bin_types
+        ]
+        backlog = partial(_update_backlog, store, judged, "status = 'loaded'", scratch)
+        run_together(store.spark, [*loads, backlog, partial(store.replace, LAST_RUN, judged)])
+    return store.read(LAST_RUN)
 
 
 def retry_backlog(files: DataFrame, store: Store) -> DataFrame:
@@ -65,11 +65,13 @@ def retry_backlog(files: DataFrame, store: Store) -> DataFrame:
 
     Returns the ``status`` of each file that was tried, as ``load_histograms`` does.
     """
-    waiting = files.join(store.read(BACKLOG), "path", "left_semi")
-    parsed = _parse_once(histogram_files(waiting), read_histograms(store).select(*FILE_KEY))
-    for bin_type, table in ARCHIVED_HISTOGRAMS.items():
-        store.append(table, _typed_rows(parsed, bin_type))
-    return _record_outcome(store, parsed)
+    waiting = histogram_files(files.join(store.read(BACKLOG), "path", "left_semi"))
+    with Scratch(store.spark) as scratch:
+        judged = scratch.keep(_with_status(waiting, read_histograms(store).select(*FILE_KEY)), "files")
+        for bin_type, table in ARCHIVED_HISTOGRAMS.items():
+            store.append(table, _typed_rows(judged, bin_type))
+        _update_backlog(store, judged, "status <> 'failed'", scratch)
+        return store.publish(LAST_RUN, judged)
 
 
 def _has_bin_type(bin_type: str) -> str:
@@ -77,35 +79,32 @@ def _has_bin_type(bin_type: str) -> str:
     return whole if bin_type == "whole" else f"NOT {whole}"
 
 
-def _parse_once(histograms: DataFrame, done: DataFrame) -> DataFrame:
-    """Settle each file's status before the store changes. ``done`` holds the keys to skip."""
+def _with_status(histograms: DataFrame, done: DataFrame) -> DataFrame:
+    """Each file's ``status``, and the ``entries`` of those to load. ``done`` holds keys to skip."""
     marked = done.distinct().selectExpr("*", "true AS done")
     status = "CASE WHEN done THEN 'skipped' WHEN entries IS NULL THEN 'failed' ELSE 'loaded' END"
-    judged = histograms.join(marked, done.columns, "left").selectExpr(
+    return histograms.join(marked, done.columns, "left").selectExpr(
         "path",
         *FILE_KEY,
         f"{status} AS status",
         "entries IS NOT NULL AS readable",
         "if(done, NULL, entries) AS entries",
     )
-    return Scratch(histograms.sparkSession).keep(judged, "histogram-files")
 
 
-def _typed_rows(parsed: DataFrame, bin_type: str) -> DataFrame:
-    rows = histogram_entries(parsed.where(_has_bin_type(bin_type)))
+def _typed_rows(judged: DataFrame, bin_type: str) -> DataFrame:
+    rows = histogram_entries(judged.where(_has_bin_type(bin_type)))
     if bin_type == "fractional":
         return rows
     return rows.withColumns({name: F.expr(f"floor({name} + 0.5D)") for name in ("bin", "volume")})
 
 
-def _record_outcome(store: Store, parsed: DataFrame) -> DataFrame:
-    """Bring the backlog up to date for the files of this run, and return their statuses.
+def _update_backlog(store: Store, judged: DataFrame, settled: str, scratch: Scratch) -> None:
+    """Add the unreadable files to the backlog and take the ``settled`` ones off it.
 
-    Unreadable files of skipped metrics are listed too, so a run that stopped between writing its
-    rows and its backlog loses nothing.
+    Unreadable files of skipped metrics are added too, so a run that stopped after writing its rows
+    but before writing its backlog loses nothing.
     """
-    others = store.read(BACKLOG).join(parsed, "path", "left_anti")
-    unreadable = parsed.where("NOT readable").select("path", *FILE_KEY)
-    with Scratch(store.spark) as scratch:
-        store.replace(BACKLOG, scratch.keep(others.unionByName(unreadable), "backlog"))
-    return parsed.select("path", *FILE_KEY, "status")
+    listed = store.read(BACKLOG).unionByName(judged.where("NOT readable").select(BACKLOG.schema.names))
+    remaining = listed.join(judged.where(settled), "path", "left_anti").distinct()
+    store.replace(BACKLOG, scratch.keep(remaining, "backlog"))

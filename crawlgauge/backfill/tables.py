@@ -36,9 +36,8 @@ ARCHIVED_TIMESERIES = Table(
     small_partitions=True,
 )
 
-BACKLOG = Table("archive/backlog", "path string, metric string, lens string, date date")
+_FILE = "path string, metric string, lens string, date date"
 
-
-def bin_type_of(metric: str) -> str:
-    """``whole`` or ``fractional``."""
-    return "whole" if metric in WHOLE_BIN_METRICS else "fractional"
+# The histogram files that could not be loaded yet, and what the last run did with each of its files.
+BACKLOG = Table("archive/backlog", _FILE)
+LAST_RUN = Table("archive/last_run", f"{_FILE}, status string")

@@ -54,9 +54,8 @@ def repair(args: Namespace) -> None:
 
 def metric_reports(args: Namespace) -> None:
     """Compute, store and export the histograms and timeseries of one or more crawls."""
-    files = run_metric_reports(
-        _report_inputs(args), _store(args), args.exports, args.since or args.month, args.month, _registry(args)
-    )
+    first, last = args.since or args.month, args.month
+    files = run_metric_reports(_report_inputs(args), _store(args), args.exports, first, last, _registry(args))
     log.info("Exported %d files", len(files))
 
 
@@ -105,8 +104,7 @@ def verify_backfill(args: Namespace) -> None:
 def stream(args: Namespace) -> None:
     """Keep a live table current from the files of a running crawl."""
     store, (staged, job) = _store(args), STREAMS[args.table]
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job(arrivals(store.spark, staged, args.arrivals), store).trigger(**trigger).start().awaitTermination()
+    job(arrivals(store.spark, staged, args.arrivals), store).start(args.every).awaitTermination()
 
 
 def query(args: Namespace) -> None:
@@ -148,8 +146,9 @@ def _report_inputs(args: Namespace) -> Inputs:
 
 
 def _report_files(args: Namespace) -> DataFrame:
-    spark = build_session()
-    return read_report_folder(spark, args.files) if args.files else Inputs(spark, args.input).read(REPORT_FILES)
+    if args.files:
+        return read_report_folder(build_session(), args.files)
+    return Inputs(build_session(), args.input).read(REPORT_FILES)
 
 
 def _registry(args: Namespace) -> Registry:
@@ -180,8 +179,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], None], *options: ArgumentParser) -> ArgumentParser:
-        about = _summary(run)
-        added = commands.add_parser(run.__name__.replace("_", "-"), parents=options, help=about, description=about)
+        name, about = run.__name__.replace("_", "-"), _summary(run)
+        added = commands.add_parser(name, parents=options, help=about, description=about)
         added.set_defaults(run=run)
         return added
 

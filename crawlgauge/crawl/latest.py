@@ -1,12 +1,12 @@
 """Views of the newest crawl, for readers who do not want to track its date."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS
-from crawlgauge.functions.literals import literal
+from crawlgauge.functions.literals import is_in
 from crawlgauge.operators.history import dates_in
 from crawlgauge.sources.store import Store
 
@@ -18,20 +18,26 @@ MAX_AGE_DAYS = 61
 VIEWS = {"latest_pages": PAGES, "latest_requests": REQUESTS, "latest_css": CSS}
 
 
+def fresh_days(today: date) -> list[date]:
+    """The days on which a crawl can lie and still be shown ``today``."""
+    days = (today - timedelta(age) for age in range(MAX_AGE_DAYS + 1))
+    return [day for day in days if EARLIEST_CRAWL <= day < END_OF_CRAWLS]
+
+
 def latest_view(rows: DataFrame, today: date, dates: Iterable[date] | None = None) -> DataFrame:
     """All columns of the newest crawl up to ``today``, and no rows once that is stale.
 
     An empty view is noticed, whereas old data that passes for current is not. The date becomes a
     constant in the plan, so only its partition is read. Pass the table's ``dates`` if known.
     """
-    candidates = dates_in(rows) if dates is None else dates
-    eligible = [day for day in candidates if EARLIEST_CRAWL <= day < END_OF_CRAWLS and day <= today]
-    if not eligible or (today - max(eligible)).days > MAX_AGE_DAYS:
-        return rows.where("false")
-    return rows.where(f"date = {literal(max(eligible))}")
+    fresh = fresh_days(today)
+    if dates is None:
+        dates = dates_in(rows.where(is_in("date", fresh)))
+    newest = sorted(set(dates) & set(fresh))[-1:]
+    return rows.where(is_in("date", newest))
 
 
 def register_latest_views(store: Store, today: date) -> None:
     """Make ``latest_pages``, ``latest_requests`` and ``latest_css`` available to SQL."""
     for name, table in VIEWS.items():
-        latest_view(store.read(table), today).createOrReplaceTempView(name)
+        latest_view(store.read(table, date=fresh_days(today)), today).createOrReplaceTempView(name)

@@ -25,14 +25,20 @@ KNOWN_CLIENT = is_in("client", CLIENTS)
 
 
 def load_pages(inputs: Inputs, store: Store, months: Months, gate: Gate = ENFORCED) -> None:
-    """Check the staged pages, then publish them with their technology detections repaired.
-
-    Repairing on the way in saves rewriting the month, and no reader sees it unrepaired.
+    """Check the staged pages, then publish them.
 
     Raises:
         CheckFailed: If the gate is enforced and a check fails. Nothing is written then.
     """
     check_staging(inputs, months, gate)
+    load_checked_pages(inputs, store, months)
+
+
+def load_checked_pages(inputs: Inputs, store: Store, months: Months) -> None:
+    """Publish the staged pages with their technology detections repaired.
+
+    Repairing on the way in saves rewriting the month, and no reader sees it unrepaired.
+    """
     pages = inputs.read(STAGED_PAGES, months).where(KNOWN_CLIENT)
     with Scratch(store.spark) as scratch:
         repairs = scratch.keep(find_repairs(pages, inputs.read(TECH_CATALOG)), "repairs")

@@ -47,7 +47,7 @@ def _percentiles(metrics: Mapping[str, tuple[str, str, int | None]], cuts: tuple
     parts, offsets = cuts
 
     def picks(divisor: int | None) -> str:
-        ranked = (f"list_sort(list(v))[({k} * count(v) + {parts - 1}) // {parts}]" for k in offsets)
+        ranked = (f"list_sort(list(v))[ceil({k} / {parts} * count(v))::BIGINT]" for k in offsets)
         shown = (f"round({v} * 100 / {divisor}) / 100" if divisor else v for v in ranked)
         return ", ".join(f"{v} AS p{name}" for v, name in zip(shown, (10, 25, 50, 75, 90)))
 

@@ -66,7 +66,8 @@ class Observations:
         """Each row once per ``lens`` of its page, with the number of ``tests`` that meet it."""
         rows = self.rows
         if self.home_pages is not None:
-            rows = rows.join(self.home_pages, list(self.keys))
+            # Both sides grow with the crawl. Hashing the narrow, unique one spares sorting the other.
+            rows = rows.join(self.home_pages.hint("shuffle_hash"), list(self.keys))
         lenses = (f"{literal(lens.name)}, lens_tests[{n}]" for n, lens in enumerate(self.lenses))
         each_lens = f"stack({len(self.lenses)}, {', '.join(lenses)}) AS (lens, tests)"
         return rows.selectExpr("*", each_lens).where("tests > 0")

@@ -5,6 +5,7 @@ lab measurements fills both gaps.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +14,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from crawlgauge.concurrency import run_together
 from crawlgauge.functions import vitals
 from crawlgauge.functions.audits import audit, category_score
 from crawlgauge.functions.jsonvalues import document
@@ -117,16 +119,17 @@ def train_and_predict(pages: DataFrame, visits: DataFrame, store: Store, cutoff:
     with Scratch(store.spark) as scratch:
         rows = scratch.keep(examples(pages, visits), "examples")
         model = train(rows.where(f"date < {literal(cutoff)}"))
-        model.write().overwrite().save(f"{store.root}/{MODEL_FOLDER}")
-        predictions = store.publish(PREDICTIONS, score(model, rows.where(f"date >= {literal(cutoff)}")))
-    store.replace(QUALITY, small_frame(store.spark, [(cutoff, *_quality(predictions))], QUALITY.schema))
-    return predictions
+        scored = score(model, rows.where(f"date >= {literal(cutoff)}"))
+        save = partial(model.write().overwrite().save, f"{store.root}/{MODEL_FOLDER}")
+        run_together(store.spark, [save, partial(_publish_with_quality, scored, store, cutoff)])
+    return store.read(PREDICTIONS)
 
 
-def _quality(predictions: DataFrame) -> tuple[int, float | None]:
-    labelled = predictions.where("good_lcp IS NOT NULL")
+def _publish_with_quality(scored: DataFrame, store: Store, cutoff: date) -> None:
+    labelled = store.publish(PREDICTIONS, scored).where("good_lcp IS NOT NULL")
     total, good = labelled.selectExpr("count(*)", "count_if(good_lcp)").first()
-    if good in (0, total):
-        return total, None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return total, evaluator.evaluate(labelled.selectExpr("probability", "double(good_lcp) AS label"))
+    area = None
+    if 0 < good < total:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+        area = evaluator.evaluate(labelled.selectExpr("probability", "double(good_lcp) AS label"))
+    store.replace(QUALITY, small_frame(store.spark, [(cutoff, total, area)], QUALITY.schema))

@@ -12,7 +12,8 @@ from crawlgauge.crawl.features import FEATURE_USAGE, feature_usage
 from crawlgauge.crawl.hashes import PUBLIC_HASH_LIST, publish_hash_list
 from crawlgauge.crawl.tables import CSS, PAGES, PAGES_FLAT, REQUESTS, REQUESTS_FLAT, SAMPLES
 from crawlgauge.functions.dates import add_months
-from crawlgauge.quality.gate import ENFORCED, Gate
+from crawlgauge.quality.gate import ENFORCED, CheckFailed, Gate
+from crawlgauge.quality.staging import check_staging
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import TECH_CATALOG
 from crawlgauge.sources.store import Store
@@ -40,21 +41,21 @@ def run_crawl_month(
         CheckFailed: If the staged pages fail an enforced check. The pages and all that is derived
             from them are then left as they were; requests and stylesheets are still published.
     """
-    run_together(
-        store.spark,
-        [
-            partial(_pages_and_derived, inputs, store, export_folder, month, gate),
-            partial(_requests_and_derived, inputs, store, export_folder, month),
-            partial(_stylesheets_and_derived, inputs, store, month),
-        ],
-    )
+    unaffected = [
+        partial(_requests_and_derived, inputs, store, export_folder, month),
+        partial(_stylesheets_and_derived, inputs, store, month),
+    ]
+    try:
+        check_staging(inputs, [month], gate)
+    except CheckFailed:
+        run_together(store.spark, unaffected)
+        raise
+    run_together(store.spark, [partial(_pages_and_derived, inputs, store, export_folder, month), *unaffected])
 
 
-def _pages_and_derived(
-    inputs: Inputs, store: Store, export_folder: str, month: date, gate: Gate
-) -> None:
+def _pages_and_derived(inputs: Inputs, store: Store, export_folder: str, month: date) -> None:
     months = [month]
-    load.load_pages(inputs, store, months, gate)
+    load.load_checked_pages(inputs, store, months)
     pages = store.read(PAGES, date=months)
     two_months = store.read(PAGES, date=[add_months(month, -1), month])
     churn = technology_churn(two_months, inputs.read(TECH_CATALOG), months)

@@ -10,6 +10,7 @@ from crawlgauge.functions.duckdb_sql import (
     number,
     text,
 )
+from crawlgauge.metrics import duckdb_sql as metrics
 
 _PERCENTILES = ("p10", "p25", "p50", "p75", "p90")
 
@@ -88,6 +89,34 @@ SELECT date, count(DISTINCT device) AS cnt_devices, count(DISTINCT rank) AS cnt_
 FROM (SELECT date, device, rank FROM field_devices UNION ALL SELECT DATE '2025-06-01', NULL, NULL)
 GROUP BY date"""
 
+CHECK_CRAWL_COVERAGE = """
+SELECT yyyymm, visited.client, r.name AS rank, count(DISTINCT origin) AS origins,
+    count(DISTINCT root_page) AS crawled, crawled / origins AS coverage
+FROM (SELECT *, CASE device WHEN 'desktop' THEN 'desktop' WHEN 'phone' THEN 'mobile' END AS client
+      FROM field_devices) visited
+JOIN (VALUES ('ALL', NULL), ('Top 1k', 1e3), ('Top 10k', 1e4), ('Top 100k', 1e5), ('Top 1M', 1e6),
+    ('Top 10M', 1e7)) AS r(name, worst) ON worst IS NULL OR visited.rank <= worst
+LEFT JOIN staged_pages p ON strftime(p.date, '%Y%m')::BIGINT = yyyymm
+    AND p.client = visited.client AND root_page = origin || '/'
+WHERE visited.client IS NOT NULL
+GROUP BY yyyymm, visited.client, r.name"""
+
+CHECK_HISTOGRAM_DRIFT = f"""
+WITH bins AS (
+    FROM ({metrics.PAGE_BYTES_HISTOGRAMS}) UNION ALL FROM ({metrics.REQUEST_COUNT_HISTOGRAMS})
+    UNION ALL FROM ({metrics.LOAD_TIMING_HISTOGRAMS}) UNION ALL FROM ({metrics.SCRIPT_TIMING_HISTOGRAMS})
+    UNION ALL FROM ({metrics.BYTE_SAVINGS_HISTOGRAMS})),
+charts AS MATERIALIZED (
+    SELECT metric, date, client, lens, flatten(list(repeat([coalesce(bin, -1e99)], volume))) AS sample
+    FROM bins GROUP BY ALL)
+SELECT a.metric, a.date, a.client, a.lens, len(a.sample) AS volume, len(b.sample) AS previous_volume,
+    list_max([abs(len([v FOR v IN a.sample IF v <= cut]) / len(a.sample)
+                  - len([v FOR v IN b.sample IF v <= cut]) / len(b.sample))
+              FOR cut IN list_distinct(a.sample || b.sample)]) AS distance,
+    distance > greatest(0.05, 1.95 * sqrt(1 / volume + 1 / previous_volume)) AS failed
+FROM charts a JOIN charts b ON a.metric = b.metric AND a.client = b.client AND a.lens = b.lens
+    AND a.date = b.date + INTERVAL 1 MONTH"""
+
 CHECK_REPORT_GAPS = rf"""
 WITH files AS MATERIALIZED {HISTOGRAM_FILES},
 days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.dates import EVERY_MONTH, Months, month_number
+from crawlgauge.functions.dates import EVERY_MONTH, Months, month_number, yyyymm
 from crawlgauge.operators.frames import aggregate, small_frame, union_all
 from crawlgauge.quality.gate import Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import FIELD_COUNTRIES, FIELD_DEVICES
+from crawlgauge.technologies.segments import SITE, by_rank_group
 
 
 def check_field_data(inputs: Inputs, months: Months, gate: Gate) -> None:
     """Run both checks that guard the technology report."""
-    countries, devices = inputs.read(FIELD_COUNTRIES, months), inputs.read(FIELD_DEVICES, months)
+    countries = inputs.of_all_ranks().read(FIELD_COUNTRIES, months)
+    devices = inputs.of_all_ranks().read(FIELD_DEVICES, months)
     gate.require(
         {
             "country_coverage": country_coverage(countries, gate.min_countries, months),
@@ -48,6 +50,20 @@ def device_coverage(
     return counts.selectExpr("*", f"cnt_devices <> {devices:d} OR cnt_ranks <> {ranks:d} AS failed")
 
 
+def crawl_coverage(visits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per month, client and rank group, how many of the visited origins the crawl reached.
+
+    Reports keep only sites that are in both, so a drop here skews them without any other sign.
+
+    Args:
+        visits: From ``worldwide_visits``.
+    """
+    crawled = pages.selectExpr(f"{yyyymm('date')} AS yyyymm", "client", "root_page", "true AS crawled")
+    sites = by_rank_group(visits).select(*SITE, "rank").distinct().join(crawled.distinct(), SITE, "left")
+    counts = aggregate(sites, ["yyyymm", "client", "rank"], origins="count(*)", crawled="count(crawled)")
+    return counts.selectExpr("*", "crawled / origins AS coverage")
+
+
 def _with_months(rows: DataFrame, expected: Months) -> DataFrame:
     if expected is EVERY_MONTH:
         return rows

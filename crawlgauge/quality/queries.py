@@ -5,8 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.defaults import CRAWL_MONTH
+from crawlgauge.functions.dates import EVERY_MONTH
+from crawlgauge.metrics.compute import compute_reports
+from crawlgauge.metrics.observations import PAGES
+from crawlgauge.metrics.registry import Registry
+from crawlgauge.metrics.reports import HISTOGRAM
+from crawlgauge.metrics.tables import read_reports
 from crawlgauge.quality import field, published, staging
-from crawlgauge.sources.inputs import read_tables
+from crawlgauge.quality.drift import histogram_drift
+from crawlgauge.sources.inputs import Inputs, read_tables
 from crawlgauge.sources.report_files import histogram_entries, histogram_files
 from crawlgauge.sources.schemas import (
     FIELD_COUNTRIES,
@@ -17,6 +24,8 @@ from crawlgauge.sources.schemas import (
     TECH_CATALOG,
     TECH_CATEGORIES,
 )
+from crawlgauge.sources.store import Store
+from crawlgauge.technologies.segments import worldwide_visits
 
 
 def check_pages_per_client(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +67,20 @@ def check_device_coverage(spark: SparkSession, folder: str, awaited: date = CRAW
     return field.device_coverage(*read_tables(spark, folder, FIELD_DEVICES), expected=[awaited])
 
 
+def check_crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's visited origins that was also crawled, by client and rank group."""
+    inputs = Inputs(spark, folder)
+    return field.crawl_coverage(worldwide_visits(inputs, EVERY_MONTH), inputs.read(STAGED_PAGES, EVERY_MONTH))
+
+
+def check_histogram_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute the histograms of all page metrics, and see which jumped since the month before."""
+    reports = tuple(r for r in Registry().reports if r.kind == HISTOGRAM and r.source == PAGES)
+    store = Store.temporary(spark)
+    compute_reports(Registry(reports), Inputs(spark, folder), store, EVERY_MONTH)
+    return histogram_drift(read_reports(store, reports))
+
+
 def check_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The crawl dates for which a histogram has no usable file."""
     return published.report_gaps(*read_tables(spark, folder, REPORT_FILES))

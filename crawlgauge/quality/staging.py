@@ -22,7 +22,7 @@ _QUOTED_DECIMAL = r'\A"(-?[0-9]+(?:\.[0-9]+)?)"\z'
 
 def check_staging(inputs: Inputs, months: Months, gate: Gate) -> None:
     """Run both checks that guard the pages load."""
-    pages = inputs.read(STAGED_PAGES, months)
+    pages = inputs.of_all_ranks().read(STAGED_PAGES, months)
     catalog, categories = inputs.read(TECH_CATALOG), inputs.read(TECH_CATEGORIES)
     gate.require(
         {

@@ -42,4 +42,5 @@ class FileSystem:
             )
 
     def remove_tree(self, path: str) -> None:
+        """Only for a folder that this run has created."""
         self._system.delete(self._path(path), True)

@@ -1,6 +1,9 @@
 """Reading the input tables against their declared schemas."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
+from copy import copy
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,12 @@ class Inputs:
         self._locations = dict(locations or {})
         self._checked: set[str] = set()
 
+    def of_all_ranks(self) -> Inputs:
+        """The same inputs without the rank ceiling. Checks judge the data, not a slice of it."""
+        whole = copy(self)
+        whole._max_rank = None
+        return whole
+
     def path(self, table: Table) -> str:
         return self._locations.get(table.name, f"{self._folder}/{table.name}.parquet")
 

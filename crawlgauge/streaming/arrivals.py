@@ -11,6 +11,7 @@ from crawlgauge.sources.store import Table
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
+MIN_ROWS_PER_FILE = 5000
 
 
 def arrivals(
@@ -25,12 +26,14 @@ def arrivals(
 def replay(inputs: Inputs, table: Table, scratch: Scratch, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A staged table that is already complete, as a stream of several batches.
 
-    Use it to fill live tables afresh. The files are read where they lie, unless there are fewer
-    of them than batches; so small a table is first copied into more files.
+    Use it to fill live tables afresh. A batch is made of whole files, which are read where they
+    lie. Only a table of fewer files than batches is first copied into smaller ones.
     """
     rows, folder = inputs.read(table, EVERY_MONTH), inputs.path(table)
     if len(rows.inputFiles()) < batches:
         folder = scratch.folder("arrivals")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        batch_rows = ceil(rows.count() / batches)
+        files_per_batch = min(batch_rows // MIN_ROWS_PER_FILE, inputs.spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", ceil(batch_rows / max(files_per_batch, 1))).parquet(folder)
         rows = inputs.spark.read.schema(table.schema).parquet(folder)
     return arrivals(inputs.spark, table, folder, max(len(rows.inputFiles()) // batches, 1))

@@ -1,4 +1,4 @@
-"""The live tables. Each function returns a writer that only needs a trigger and a ``start``.
+"""The live tables. Each function describes one, and ``LiveTable.start`` keeps it current.
 
 A stream's checkpoint lies in the store beside its table. After a stop Spark delivers the
 unfinished batch again, and every update here has the same effect however often it is applied, so
@@ -6,9 +6,11 @@ nothing is lost or doubled. No watermarks are set: results arrive weeks late and
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from crawlgauge.crawl.load import publishable_requests
 from crawlgauge.functions.audits import HAS_REPORT
@@ -53,16 +55,45 @@ LIVE_WEIGHT_HISTOGRAM = Table(
 
 _STARTED_AT = document("payload")["startedDateTime"].utc_time()
 
+# Running totals are a few thousand rows at any scale. Spark would otherwise keep, and commit with
+# every batch, as many state stores as the cluster has shuffle partitions.
+STATE_PARTITIONS = 2
 
-def _updating(
-    stream: DataFrame, store: Store, table: Table, update: Callable[[DataFrame], None]
-) -> DataStreamWriter:
-    checkpoint = f"{store.root}/_checkpoints/{table.name}"
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(lambda batch, batch_id: update(batch))
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A stream and how each of its batches updates a table.
 
-def live_requests(requests: DataFrame, store: Store) -> DataStreamWriter:
+    Attributes:
+        running_totals: The stream is an aggregation, and every batch holds its complete result.
+    """
+
+    store: Store
+    table: Table
+    stream: DataFrame
+    update: Callable[[DataFrame], None]
+    running_totals: bool = False
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run a batch at an interval, such as ``"10 minutes"``; without one, catch up and stop."""
+        writer = (
+            self.stream.writeStream.foreachBatch(lambda batch, batch_id: self.update(batch))
+            .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.table.name}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        )
+        if not self.running_totals:
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        settings, name = self.stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, STATE_PARTITIONS)
+        try:
+            return writer.outputMode("complete").start()
+        finally:
+            settings.set(name, usual)
+
+
+def live_requests(requests: DataFrame, store: Store) -> LiveTable:
     """Publish requests as they arrive, storing a row that is delivered twice only once.
 
     The table itself remembers what it holds: each batch is checked against the digests of the
@@ -75,10 +106,10 @@ def live_requests(requests: DataFrame, store: Store) -> DataStreamWriter:
         arrived = batch.selectExpr("*", f"{digest} AS digest").dropDuplicates(["digest"])
         store.append(LIVE_REQUESTS, arrived.join(stored, "digest", "left_anti"))
 
-    return _updating(publishable_requests(requests), store, LIVE_REQUESTS, append_unseen)
+    return LiveTable(store, LIVE_REQUESTS, publishable_requests(requests), append_unseen)
 
 
-def latest_page_tests(pages: DataFrame, store: Store) -> DataStreamWriter:
+def latest_page_tests(pages: DataFrame, store: Store) -> LiveTable:
     """Keep the newest test of each page; an older one that arrives late does not replace it.
 
     A batch is noted in a journal, from which the months it touches are then merged. A stop in the
@@ -102,7 +133,7 @@ def latest_page_tests(pages: DataFrame, store: Store) -> DataStreamWriter:
             newest.unpersist()
         store.replace_touched(LATEST_TESTS, _newest_per_page(journal))
 
-    return _updating(results, store, LATEST_TESTS, upsert)
+    return LiveTable(store, LATEST_TESTS, results, upsert)
 
 
 def _newest_per_page(results: DataFrame) -> DataFrame:
@@ -111,7 +142,7 @@ def _newest_per_page(results: DataFrame) -> DataFrame:
     return newest.select(*page, "test.*")
 
 
-def crawl_progress(pages: DataFrame, store: Store) -> DataStreamWriter:
+def crawl_progress(pages: DataFrame, store: Store) -> LiveTable:
     """Count the tests, retries and missing audit reports of each hour of the crawl.
 
     The state is one row per hour and client, however many tests there are.
@@ -127,14 +158,11 @@ def crawl_progress(pages: DataFrame, store: Store) -> DataStreamWriter:
         retries=f"count_if({retried})",
         missing_reports=f"count_if(NOT {HAS_REPORT})",
     )
-
-    def publish(counts: DataFrame) -> None:
-        store.replace_touched(CRAWL_PROGRESS, counts)
-
-    return _updating(progress, store, CRAWL_PROGRESS, publish).outputMode("complete")
+    publish = partial(store.replace_touched, CRAWL_PROGRESS)
+    return LiveTable(store, CRAWL_PROGRESS, progress, publish, running_totals=True)
 
 
-def page_weight_histogram(pages: DataFrame, store: Store) -> DataStreamWriter:
+def page_weight_histogram(pages: DataFrame, store: Store) -> LiveTable:
     """Keep the bytesTotal histogram of every lens current. The state is one row per bin."""
     (report,) = Registry().only(["bytesTotal"], HISTOGRAM).reports
     binned = (
@@ -147,4 +175,4 @@ def page_weight_histogram(pages: DataFrame, store: Store) -> DataStreamWriter:
     def publish(bins: DataFrame) -> None:
         store.replace_touched(LIVE_WEIGHT_HISTOGRAM, with_pdf_and_cdf(bins, POINT))
 
-    return _updating(volumes, store, LIVE_WEIGHT_HISTOGRAM, publish).outputMode("complete")
+    return LiveTable(store, LIVE_WEIGHT_HISTOGRAM, volumes, publish, running_totals=True)

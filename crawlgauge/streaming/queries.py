@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.inputs import Inputs
@@ -15,40 +14,31 @@ from crawlgauge.streaming.arrivals import replay
 
 
 def _replayed(
-    spark: SparkSession,
-    folder: str,
-    staged: Table,
-    job: Callable[[DataFrame, Store], DataStreamWriter],
-) -> Store:
+    spark: SparkSession, folder: str, staged: Table, job: Callable[[DataFrame, Store], live.LiveTable]
+) -> DataFrame:
     store = Store.temporary(spark)
     with Scratch(spark) as scratch:
-        stream = replay(Inputs(spark, folder), staged, scratch)
-        job(stream, store).trigger(availableNow=True).start().awaitTermination()
-    return store
+        filled = job(replay(Inputs(spark, folder), staged, scratch), store)
+        filled.start().awaitTermination()
+    return store.read(filled.table)
 
 
 def stream_load_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the requests into a table without repeats, and count them per date, client and type."""
-    store = _replayed(spark, folder, STAGED_REQUESTS, live.live_requests)
-    return aggregate(
-        store.read(live.LIVE_REQUESTS),
-        ["date", "client", "type"],
-        request_rows="count(*)",
-        pages="count(DISTINCT page)",
-    )
+    stored = _replayed(spark, folder, STAGED_REQUESTS, live.live_requests)
+    return aggregate(stored, ["date", "client", "type"], request_rows="count(*)", pages="count(DISTINCT page)")
 
 
 def stream_latest_page_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the page tests and return the newest one of each page."""
-    return _replayed(spark, folder, STAGED_PAGES, live.latest_page_tests).read(live.LATEST_TESTS)
+    return _replayed(spark, folder, STAGED_PAGES, live.latest_page_tests)
 
 
 def stream_crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the page tests and return the crawl's progress by the hour."""
-    return _replayed(spark, folder, STAGED_PAGES, live.crawl_progress).read(live.CRAWL_PROGRESS)
+    return _replayed(spark, folder, STAGED_PAGES, live.crawl_progress)
 
 
 def stream_page_weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the page tests and return the histogram of their total weight."""
-    store = _replayed(spark, folder, STAGED_PAGES, live.page_weight_histogram)
-    return store.read(live.LIVE_WEIGHT_HISTOGRAM)
+    return _replayed(spark, folder, STAGED_PAGES, live.page_weight_histogram)

@@ -30,7 +30,7 @@ def technology_pairs(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .where("technology_a <> technology_b")
         .join(aggregate(pages, ["date"], all_sites="count(DISTINCT root_page)"), "date")
-        .selectExpr("* EXCEPT (all_sites)", "(sites / sites_a) / (sites_b / all_sites) AS lift")
+        .selectExpr("* EXCEPT (all_sites)", "1D * sites * all_sites / (1D * sites_a * sites_b) AS lift")
     )
 
 

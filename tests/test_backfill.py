@@ -80,6 +80,16 @@ def test_a_retry_loads_only_the_backlog_and_doubles_nothing(store, histograms):
         assert values_of(store.read(BACKLOG), "path") == ["reports/2019_01_01/ol.json"]
 
 
+def test_a_mended_file_of_a_skipped_metric_stays_on_the_backlog(spark, store):
+    def files(content):
+        listed = [report_file("2019_01_01/fcp.json", [{"bin": 1}]), report_file("2019_02_01/fcp.json", content)]
+        return frame(spark, REPORT_FILES, listed)
+
+    load_histograms(files(CUT), store)
+    load_histograms(files([{"bin": 2}]), store)
+    assert values_of(store.read(BACKLOG), "path") == ["reports/2019_02_01/fcp.json"]
+
+
 def test_a_timeseries_reads_back_with_its_own_columns_and_is_replaced_whole(spark, store):
     def files(metric, day, **values):
         return [report_file(f"{metric}.json", [{"client": "mobile", "date": day, "timestamp": "0", **values}])]

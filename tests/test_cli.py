@@ -42,6 +42,6 @@ def test_reports_are_built_from_the_published_crawl(spark, tmp_path):
 
 
 def test_a_query_is_saved_as_parquet(spark, sample_data, tmp_path):
-    output = tmp_path / "result"
-    assert main(["query", "check_pages_per_client", "--input", str(sample_data / "sf0.001"), "--output", str(output)]) == 0
+    folder, output = str(sample_data / "sf0.001"), str(tmp_path / "result")
+    assert main(["query", "check_pages_per_client", "--input", folder, "--output", output]) == 0
     assert pq.read_table(output).column_names == ["date", "client", "cnt_pages", "failed"]

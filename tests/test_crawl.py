@@ -121,7 +121,7 @@ def compact_json_value(text):
 )
 def test_flat_copies_hold_the_same_json_values_as_compact_text(spark, sample_data, query, table):
     def decoded(row, decode):
-        documents = {name: decode(row[name]) for name in ("payload", "summary", "lighthouse", "metadata") if name in row}
+        documents = {name: decode(row[name]) for name in row.keys() & {"payload", "summary", "lighthouse", "metadata"}}
         if "custom_metrics" in row:
             scripts = row["custom_metrics"] or dict.fromkeys(STAGED_PAGES.schema["custom_metrics"].dataType.names)
             documents["custom_metrics"] = {name: decode(text) for name, text in scripts.items()}

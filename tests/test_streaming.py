@@ -38,7 +38,7 @@ def deliver(spark, store, tmp_path):
         folder.mkdir()
 
         def catch_up(target):
-            job(arrivals(spark, table, str(folder)), target).trigger(availableNow=True).start().awaitTermination()
+            job(arrivals(spark, table, str(folder)), target).start().awaitTermination()
 
         pq.write_table(arrow_table(table, first), folder / "first.parquet")
         catch_up(store)
