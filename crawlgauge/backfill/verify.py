@@ -1,13 +1,11 @@
 """Comparing stored reports with the files they came from."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crawlgauge.backfill.histograms import read_histograms
 from crawlgauge.backfill.timeseries import read_points
-from crawlgauge.operators.frames import aggregate, union_all
+from crawlgauge.functions.literals import literal
+from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.report_files import (
     CHART,
     histogram_entries,
@@ -22,35 +20,30 @@ SHARE_TOLERANCE = 0.0001
 VALUE_TOLERANCE = 0.001
 
 
-def _same(columns: Sequence[str], *conditions: str) -> Column:
-    equal = [f"file.{column} <=> stored.{column}" for column in columns]
-    return F.expr(" AND ".join([*equal, *conditions]))
-
-
-def _close(column: str, tolerance: float) -> str:
-    ours, theirs = f"stored.{column}", f"file.{column}"
-    return f"coalesce(abs({ours} - {theirs}) < {tolerance!r}D, {ours} <=> {theirs})"
+def _close(left: str, right: str, tolerance: float) -> str:
+    return f"coalesce(abs({left} - {right}) < {literal(tolerance)}, {left} <=> {right})"
 
 
-def compare_histograms(
-    entries: DataFrame, stored: DataFrame, tolerance: float = SHARE_TOLERANCE
-) -> DataFrame:
+def compare_histograms(entries: DataFrame, stored: DataFrame, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
     """One verdict per file and client: are all of its ``entries`` stored, and nothing else?
 
     An entry is matched by a stored row with the same bin and volume whose pdf and cdf are within
-    the tolerance. Null matches only null. Repeated rows are counted before the sides are joined.
+    the tolerance; null matches only null. Copies on either side are counted, not compared.
     """
-    columns = [*CHART, "bin", "volume", "pdf", "cdf"]
-    in_file = aggregate(entries, columns, file_bins="count(*)").alias("file")
-    in_store = aggregate(stored, columns, stored_bins="count(*)").alias("stored")
-    match = _same([*CHART, "bin", "volume"], _close("pdf", tolerance), _close("cdf", tolerance))
-    unmatched = in_file.join(in_store, match, "left_anti").withColumnRenamed("file_bins", "unmatched")
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("file_bins", "stored_bins", "unmatched")}
-    return (
-        aggregate(union_all([in_file, in_store, unmatched]), CHART, **totals)
-        .where("file_bins > 0")
-        .selectExpr("*", "file_bins = stored_bins AND unmatched = 0 AS passed")
+    place = [*CHART, "bin", "volume"]
+    row = [*place, "pdf", "cdf"]
+    both = entries.selectExpr(*row, "true AS in_file").union(stored.selectExpr(*row, "false"))
+    distinct_rows = aggregate(both, row, in_file="count_if(in_file)", in_store="count_if(NOT in_file)")
+    bins = aggregate(distinct_rows, place, versions="collect_list(struct(pdf, cdf, in_file, in_store))")
+    matches = f"{_close('other.pdf', 'pdf', tolerance)} AND {_close('other.cdf', 'cdf', tolerance)}"
+    verdicts = aggregate(
+        bins.selectExpr(*CHART, "versions", "inline(versions)"),
+        CHART,
+        file_bins="sum(in_file)",
+        stored_bins="sum(in_store)",
+        unmatched=f"sum(if(exists(versions, other -> other.in_store > 0 AND {matches}), 0, in_file))",
     )
+    return verdicts.where("file_bins > 0").selectExpr("*", "file_bins = stored_bins AND unmatched = 0 AS passed")
 
 
 def first_points(entries: DataFrame) -> DataFrame:
@@ -68,21 +61,21 @@ def compare_timeseries(
     Where the store repeats a point, one copy within the tolerance is enough.
     """
     key = [*CHART, "field"]
-    paired = (
-        points.alias("file")
-        .join(stored.selectExpr("*", "true AS found").alias("stored"), _same(key), "left")
-        .selectExpr(
-            *(f"file.{column}" for column in key),
-            "if(found, 'differs', 'missing') AS problem",
-            "file.value AS file_value",
-            "stored.value AS stored_value",
-            f"found IS NOT NULL AND {_close('value', tolerance)} AS agrees",
-        )
+    both = points.selectExpr(*key, "value", "true AS in_file").union(stored.selectExpr(*key, "value", "false"))
+    paired = aggregate(
+        both,
+        key,
+        in_file="bool_or(in_file)",
+        file_value="max(if(in_file, value, NULL))",
+        copies="collect_set(if(in_file, NULL, struct(value)))",
     )
-    verdicts = aggregate(
-        paired, [*key, "problem", "file_value"], stored_value="min(stored_value)", agrees="bool_or(agrees)"
+    agrees = f"exists(copies, copy -> {_close('copy.value', 'file_value', tolerance)})"
+    return paired.where(f"in_file AND NOT {agrees}").selectExpr(
+        *key,
+        "if(size(copies) > 0, 'differs', 'missing') AS problem",
+        "file_value",
+        "array_min(copies.value) AS stored_value",
     )
-    return verdicts.where("NOT agrees").drop("agrees")
 
 
 def archive_differences(files: DataFrame, store: Store) -> dict[str, DataFrame]:

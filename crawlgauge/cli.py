@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from crawlgauge.backfill import histograms, timeseries, verify
 from crawlgauge.backfill.tables import ARCHIVED_HISTOGRAMS
-from crawlgauge.catalog import QUERIES
 from crawlgauge.crawl.repair import repair_stored_pages
 from crawlgauge.crawl.tables import STAGED
 from crawlgauge.metrics.registry import Registry
@@ -20,6 +19,7 @@ from crawlgauge.plans.crawl_month import run_crawl_month
 from crawlgauge.plans.metric_reports import run_metric_reports
 from crawlgauge.plans.tech_report import run_tech_report
 from crawlgauge.quality.gate import CheckFailed, Gate
+from crawlgauge.queries import QUERIES
 from crawlgauge.session import build_session
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.report_files import read_report_folder

@@ -111,10 +111,11 @@ FROM lines GROUP BY date, technology, line"""
 
 PUBLIC_HASH_LIST = f"""
 SELECT body_hash, type, count(host) AS num_origins,
-    sum(100000 / nullif(best_rank, 0)) AS traffic_weighted_score, min(first_url) AS sample_url
+    sum(100000 / nullif(best_rank, 0)) AS traffic_weighted_score,
+    max(last_url) FILTER (host IS NOT NULL) AS sample_url
 FROM (
     SELECT {text("payload", "_body_hash")} AS body_hash, type, {host("url")} AS host,
-        min(rank) AS best_rank, min(url) AS first_url
+        min(rank) AS best_rank, max(url) AS last_url
     FROM staged_requests
     WHERE date = '2025-06-01' AND type IN ('script', 'css', 'font', 'wasm')
         AND {text("summary", "method")} = 'GET' AND body_hash IS NOT NULL

@@ -42,14 +42,14 @@ def public_hash_list(requests: DataFrame, min_hosts: int = MIN_HOSTS) -> DataFra
         bodies.selectExpr("*", f"{host('url')} AS host"),
         ["body_hash", "type", "host"],
         rank="min(rank)",
-        url="min(url)",
+        url="max(url)",
     )
     return aggregate(
         per_host,
         ["body_hash", "type"],
         num_origins="count(host)",
         traffic_weighted_score=f"sum(try_divide({SCORE_SCALE}, rank))",
-        sample_url="min(url)",
+        sample_url="max(if(host IS NULL, NULL, url))",
     ).where(f"num_origins >= {min_hosts:d}")
 
 

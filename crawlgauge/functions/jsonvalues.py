@@ -20,8 +20,11 @@ from crawlgauge.functions.literals import literal
 _ENVELOPE_START, _ENVELOPE_END, _ENVELOPE_PATH = '[[{"v":', "}]]", "$[0][0].v"
 
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-_UP_TO_WHITE_SPACE = r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+_WHITE_SPACE = r"\s"
+
+# Whole strings and other tokens, then the gap after them. Possessive, so long texts need no stack.
+_UP_TO_WHITE_SPACE = r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,8 @@ def without_white_space(text: str) -> str:
     Nothing is decoded and written again, so key order and the digits of numbers are kept.
     """
     squeezed = f"regexp_replace({text}, {literal(_UP_TO_WHITE_SPACE)}, '$1')"
-    return f"CASE WHEN {document(text).variant} IS NOT NULL THEN {squeezed} END"
+    compact = f"if({text} RLIKE {literal(_WHITE_SPACE)}, {squeezed}, {text})"
+    return f"CASE WHEN {document(text).variant} IS NOT NULL THEN {compact} END"
 
 
 def number_in_text(text: str) -> str:

@@ -1,6 +1,7 @@
 """Kinds of home pages, such as image-heavy or script-heavy, by how their bytes are divided."""
 
 from functools import partial
+from math import ceil
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +22,8 @@ PROFILE_COUNT = 5
 # k-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
 SEEDS = (1, 2, 3)
 
+POINTS_PER_TASK = 10_000
+
 _SHARES = f"array<double> COMMENT 'Shares of {', '.join(RESOURCE_BYTES)}'"
 
 PAGE_PROFILES = Table(
@@ -47,32 +50,37 @@ def publish_profiles(pages: DataFrame, store: Store, count: int = PROFILE_COUNT)
     """Assign every home page test to a profile, and save each profile's mean shares and size."""
     with Scratch(store.spark) as scratch:
         tests = scratch.keep(weight_shares(pages), "shares")
-        if tests.selectExpr("min(shares) <=> max(shares)").first()[0]:
-            # There is nothing to tell apart, and k-means cannot fit fewer than two points.
-            assigned = tests.selectExpr("*", "0 AS profile")
-        else:
-            assigned = _best_clustering(tests, count).transform(_as_points(tests))
-        assigned = store.publish(PAGE_PROFILES, assigned)
+        assigned = store.publish(PAGE_PROFILES, _with_profiles(tests, count))
     means = ", ".join(f"avg(shares[{position}])" for position in range(len(RESOURCE_BYTES)))
     summary = aggregate(assigned, ["profile"], page_rows="count(*)", mean_shares=f"array({means})")
     store.replace(PROFILES, summary)
     return assigned
 
 
-def _as_points(rows: DataFrame) -> DataFrame:
+def _with_profiles(tests: DataFrame, count: int) -> DataFrame:
+    rows, all_alike = tests.selectExpr("count(*)", "min(shares) <=> max(shares)").first()
+    if all_alike:
+        # k-means cannot be fit to fewer than two distinct points.
+        return tests.selectExpr("*", "0 AS profile")
+    # Seeding samples by position. Laid out by value, the points give the same profiles on every
+    # run, however the input happens to be split into files.
+    points = (
+        aggregate(tests, ["shares"], tests="count(*)")
+        .repartition(ceil(rows / POINTS_PER_TASK), "shares")
+        .sortWithinPartitions("shares")
+    )
+    return _best_clustering(_with_features(points), count).transform(_with_features(tests))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("shares"))
 
 
-def _best_clustering(tests: DataFrame, count: int) -> KMeansModel:
-    spark = tests.sparkSession
-    # Seeding samples by position. Laid out by value, the points give the same profiles on every
-    # run, however the input happens to be split into files.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = aggregate(tests, ["shares"], tests="count(*)")
-    points = _as_points(distinct.repartition(tasks, "shares").sortWithinPartitions("shares")).persist()
+def _best_clustering(points: DataFrame, count: int) -> KMeansModel:
     k_means = partial(KMeans, k=count, weightCol="tests", predictionCol="profile")
+    points.persist()
     try:
-        models = run_together(spark, (partial(k_means(seed=seed).fit, points) for seed in SEEDS))
+        models = run_together(points.sparkSession, (partial(k_means(seed=seed).fit, points) for seed in SEEDS))
     finally:
         points.unpersist()
     # Equal fits differ in their last digits from run to run; the first of them has to win.

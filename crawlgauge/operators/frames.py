@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from crawlgauge.functions.jsonvalues import parsed
 from crawlgauge.functions.literals import aliased, struct_of
 
+TASKS_PER_CORE = 4
+
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType
@@ -33,6 +35,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge the splits of a huge scan, without a shuffle, into a few tasks per core.
+
+    What is kept of a crawl is often a thousandth of what is read. With a file or a sketch per
+    split, the number of those would cost more than their content.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(shuffle_partitions, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def with_parsed(rows: DataFrame, *json_columns: str) -> DataFrame:
     """Add the parsed form of JSON text columns. One that is never read is never parsed."""
     return rows.selectExpr("*", *map(parsed, json_columns))

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlgauge.operators.frames import in_few_tasks
 from crawlgauge.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,5 +57,5 @@ class Scratch:
         This computes them once, cuts their lineage and tells the optimizer their true size.
         """
         path = self.folder(purpose)
-        rows.write.parquet(path)
+        in_few_tasks(rows).write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

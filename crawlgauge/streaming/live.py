@@ -125,12 +125,12 @@ def latest_page_tests(pages: DataFrame, store: Store) -> LiveTable:
     )
 
     def upsert(batch: DataFrame) -> None:
-        newest = _newest_per_page(batch).persist()
+        batch.persist()
         try:
-            store.append(TEST_JOURNAL, newest)
-            journal = store.read(TEST_JOURNAL, date=dates_in(newest))
+            store.append(TEST_JOURNAL, _newest_per_page(batch))
+            journal = store.read(TEST_JOURNAL, date=dates_in(batch))
         finally:
-            newest.unpersist()
+            batch.unpersist()
         store.replace_touched(LATEST_TESTS, _newest_per_page(journal))
 
     return LiveTable(store, LATEST_TESTS, results, upsert)

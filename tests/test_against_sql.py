@@ -1,12 +1,13 @@
 """Every query that SQL can state, compared with that SQL on a sample crawl plus awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pyarrow.parquet as pq
 import pytest
 
-from crawlgauge.catalog import QUERIES
+from crawlgauge.queries import QUERIES
 from tests.awkward_rows import awkward_rows
 from tests.builders import INPUT_TABLES, write_tables
 from tests.comparison import assert_same_rows, duckdb_rows, rows_of
@@ -28,8 +29,17 @@ def folder(spark, sample_data, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), rows)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries, running a few at a time: on data this small each leaves cores idle."""
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: rows_of(query(spark, folder)), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, folder, name):
+def test_query_matches_its_sql(folder, results, name):
     expected = duckdb_rows(sql_of(name), folder)
     assert expected
-    assert_same_rows(rows_of(QUERIES[name](spark, folder)), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -4,8 +4,8 @@ import json
 
 import pyarrow.parquet as pq
 
-from crawlgauge.catalog import QUERIES
 from crawlgauge.cli import main
+from crawlgauge.queries import QUERIES
 from tests.builders import CATALOG, CATEGORIES, page, tech, visit, write_tables
 
 
