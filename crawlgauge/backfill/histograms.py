@@ -50,13 +50,13 @@ def load_histograms(
     done = read_histograms(store).where(f"NOT {is_in('metric', forced)}").select("metric")
 
     with Scratch(store.spark) as scratch:
-        judged = scratch.keep(_with_status(chosen, done), "files")
+        examined = scratch.keep(_with_status(chosen, done), "files")
         loads = [
-            partial(store.replace_touched, ARCHIVED_HISTOGRAMS[kind], _typed_rows(judged, kind), metric=forced)
+            partial(store.replace_touched, ARCHIVED_HISTOGRAMS[kind], _typed_rows(examined, kind), metric=forced)
             for kind in bin_types
         ]
-        backlog = partial(_update_backlog, store, judged, "status = 'loaded'", scratch)
-        run_together(store.spark, [*loads, backlog, partial(store.replace, LAST_RUN, judged)])
+        backlog = partial(_update_backlog, store, examined, "status = 'loaded'", scratch)
+        run_together(store.spark, [*loads, backlog, partial(store.replace, LAST_RUN, examined)])
     return store.read(LAST_RUN)
 
 
@@ -67,11 +67,11 @@ def retry_backlog(files: DataFrame, store: Store) -> DataFrame:
     """
     waiting = histogram_files(files.join(store.read(BACKLOG), "path", "left_semi"))
     with Scratch(store.spark) as scratch:
-        judged = scratch.keep(_with_status(waiting, read_histograms(store).select(*FILE_KEY)), "files")
+        examined = scratch.keep(_with_status(waiting, read_histograms(store).select(*FILE_KEY)), "files")
         for bin_type, table in ARCHIVED_HISTOGRAMS.items():
-            store.append(table, _typed_rows(judged, bin_type))
-        _update_backlog(store, judged, "status <> 'failed'", scratch)
-        return store.publish(LAST_RUN, judged)
+            store.append(table, _typed_rows(examined, bin_type))
+        _update_backlog(store, examined, "status <> 'failed'", scratch)
+        return store.publish(LAST_RUN, examined)
 
 
 def _has_bin_type(bin_type: str) -> str:
@@ -92,19 +92,19 @@ def _with_status(histograms: DataFrame, done: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(judged: DataFrame, bin_type: str) -> DataFrame:
-    rows = histogram_entries(judged.where(_has_bin_type(bin_type)))
+def _typed_rows(examined: DataFrame, bin_type: str) -> DataFrame:
+    rows = histogram_entries(examined.where(_has_bin_type(bin_type)))
     if bin_type == "fractional":
         return rows
     return rows.withColumns({name: F.expr(f"floor({name} + 0.5D)") for name in ("bin", "volume")})
 
 
-def _update_backlog(store: Store, judged: DataFrame, settled: str, scratch: Scratch) -> None:
+def _update_backlog(store: Store, examined: DataFrame, settled: str, scratch: Scratch) -> None:
     """Add the unreadable files to the backlog and take the ``settled`` ones off it.
 
     Unreadable files of skipped metrics are added too, so a run that stopped after writing its rows
     but before writing its backlog loses nothing.
     """
-    listed = store.read(BACKLOG).unionByName(judged.where("NOT readable").select(BACKLOG.schema.names))
-    remaining = listed.join(judged.where(settled), "path", "left_anti").distinct()
+    listed = store.read(BACKLOG).unionByName(examined.where("NOT readable").select(BACKLOG.schema.names))
+    remaining = listed.join(examined.where(settled), "path", "left_anti").distinct()
     store.replace(BACKLOG, scratch.keep(remaining, "backlog"))

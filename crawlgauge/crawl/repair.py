@@ -69,7 +69,8 @@ def repair_stored_pages(store: Store, catalog: DataFrame, months: Months) -> Dat
     """Repair months that are already published, for example after the catalog was corrected.
 
     Only months with a corrupt row are rewritten. Their changed rows are first noted in the
-    ``technology_repairs`` table, and returned from there.
+    ``technology_repairs`` table, and returned from there. Should the job be killed in the instant
+    in which a month's new files take the place of the old, load that month again from staging.
     """
     pages = store.read(PAGES, date=months)
     with Scratch(store.spark) as scratch:

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +110,11 @@ class Store:
                 self._empty(table, folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._writer(table, rows).save(self.path(table), mode="append")
+        """Add rows to the table. A stop may leave some of them added, but only in whole files."""
+        # By default all appends share one work folder, and this one would also publish whatever
+        # a killed predecessor left there.
+        writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer.save(self.path(table), mode="append")
 
     def _one_file_per_partition(
         self, table: Table, partitions: Mapping[str, Selection]

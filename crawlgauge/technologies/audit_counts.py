@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from crawlgauge.functions.literals import literal, struct_of
 from crawlgauge.operators.frames import aggregate
+from crawlgauge.technologies.segments import CELL, LABEL, SITE
 
 MAX_NUMBERED_AUDITS = 512
 
@@ -63,13 +64,8 @@ class AuditBits:
         return {"category": literal(audit[0]), "id": literal(audit[1])}
 
 
-def audits_per_cell(
-    labelled: DataFrame, segments: DataFrame, site: Sequence[str], cell: Sequence[str]
-) -> DataFrame:
+def audits_per_cell(labelled: DataFrame, segments: DataFrame) -> DataFrame:
     """The ``audits`` of the cells that have any, counted without numbering them."""
-    label = [column for column in cell if column in labelled.columns and column not in site]
-    passes = labelled.selectExpr(*site, *label, "inline(passed)").distinct()
-    counts = aggregate(
-        passes.join(segments, list(site)), [*cell, "category", "id"], pass_origins="count(*)"
-    )
-    return aggregate(counts, cell, audits="sort_array(collect_list(struct(category, id, pass_origins)))")
+    passes = labelled.selectExpr("date", *SITE, *LABEL, "inline(passed)").distinct()
+    counts = aggregate(passes.join(segments, SITE), [*CELL, "category", "id"], pass_origins="count(*)")
+    return aggregate(counts, CELL, audits="sort_array(collect_list(struct(category, id, pass_origins)))")

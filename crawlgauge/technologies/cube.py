@@ -25,22 +25,8 @@ from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
-from crawlgauge.technologies.audit_counts import (
-    AUDITS_TYPE,
-    MAX_NUMBERED_AUDITS,
-    AuditBits,
-    audits_per_cell,
-)
-from crawlgauge.technologies.segments import (
-    LABEL,
-    SEGMENT,
-    SITE,
-    by_label,
-    by_rank_group,
-    visits_by_geo,
-)
-
-CELL = ["date", "geo", "client", "rank", *LABEL]
+from crawlgauge.technologies.audit_counts import AUDITS_TYPE, MAX_NUMBERED_AUDITS, AuditBits, audits_per_cell
+from crawlgauge.technologies.segments import CELL, LABEL, SEGMENT, SITE, by_label, by_rank_group, visits_by_geo
 
 
 class Measure(Flag):
@@ -143,20 +129,16 @@ def build_cube(
         catalog: The known technologies; None for just the totals over all technologies.
         scratch: Holds what is needed more than once. The result may read from it.
     """
-    counted = VITAL_COUNTS if Measure.VITALS in measures else {}
     averaged = {
         **(MEDIAN_SCORES if Measure.LAB_SCORES in measures else {}),
         **(MEDIAN_BYTES if Measure.PAGE_WEIGHT in measures else {}),
     }
-    per_segment = {name: f"count_if({test})" for name, test in counted.items()}
+    segments, per_cell = _site_segments(visits, with_vitals=Measure.VITALS in measures)
     per_label = {name: f"avg({name})" for name in averaged}
-    per_cell = {"origins": "count(*)", **{name: f"sum({name})" for name in counted}}
-    if counted:
-        per_cell["good_cwv_share"] = "try_divide(sum(good_cwv), sum(eligible_cwv))"
 
     facts, bits = _page_facts(pages, averaged), None
     if Measure.AUDITS in measures:
-        facts = scratch.keep(_page_facts(pages, {**averaged, "passed": passed_audits()}), "pages")
+        facts = scratch.keep(facts, "pages")
         bits = AuditBits.of(facts, limits.numbered_audits)
     if bits:
         facts = facts.selectExpr("*", *aliased(bits.words()))
@@ -165,25 +147,36 @@ def build_cube(
 
     labelled = by_label(facts, catalog)
     labels = aggregate(labelled, ["date", *SITE, *LABEL], pages="count(*)", **per_label)
-    segments = aggregate(by_rank_group(visits), [*SITE, *SEGMENT], field_rows="count(*)", **per_segment)
-    if averaged:
-        may_be_crowded = _largest_segment(visits) > limits.sites_in_memory
-        limit = limits.sites_in_memory if may_be_crowded else None
-        cube = _cells_with_medians(labels, segments, list(averaged), per_cell, limit, scratch)
-    else:
+    if not averaged:
         cube = aggregate(labels.join(segments, SITE), CELL, **per_cell)
+    elif _largest_segment(visits) <= limits.sites_in_memory:
+        cube = _with_medians(labels.join(segments, SITE), list(averaged), per_cell, crowded=None)
+    else:
+        members = scratch.keep(labels, "labels").join(scratch.keep(segments, "segments"), SITE)
+        crowded = scratch.keep(crowded_groups(members, CELL, limits.sites_in_memory), "crowded")
+        cube = _with_medians(members, list(averaged), per_cell, crowded)
 
     if Measure.AUDITS in measures and not bits:
-        audits = audits_per_cell(labelled, segments, SITE, CELL)
+        audits = audits_per_cell(labelled, segments)
         cube = cube.join(audits, CELL, "left").withColumn("audits", F.expr("nvl(audits, array())"))
     return cube
 
 
-def _page_facts(pages: DataFrame, values: dict[str, str]) -> DataFrame:
-    """The little that the cube needs of each page."""
-    return with_parsed(pages, "summary", "lighthouse").selectExpr(
-        "date", f"{yyyymm('date')} AS yyyymm", "client", "root_page", "technologies", *aliased(values)
-    )
+def _site_segments(visits: DataFrame, with_vitals: bool) -> tuple[DataFrame, dict[str, str]]:
+    """One row per site and segment, and the aggregates that add such rows up to a cell."""
+    per_segment, per_cell = {"field_rows": "count(*)"}, {"origins": "count(*)"}
+    if with_vitals:
+        per_segment |= {name: f"count_if({test})" for name, test in VITAL_COUNTS.items()}
+        per_cell |= {name: f"sum({name})" for name in VITAL_COUNTS}
+        per_cell["good_cwv_share"] = "try_divide(sum(good_cwv), sum(eligible_cwv))"
+    return aggregate(by_rank_group(visits), [*SITE, *SEGMENT], **per_segment), per_cell
+
+
+def _page_facts(pages: DataFrame, averaged: dict[str, str]) -> DataFrame:
+    """The little that the cube needs of each page. Spark drops ``passed`` unless it is used."""
+    values = {"yyyymm": yyyymm("date"), **averaged, "passed": passed_audits()}
+    parsed = with_parsed(pages, "summary", "lighthouse")
+    return parsed.selectExpr("date", "client", "root_page", "technologies", *aliased(values))
 
 
 def _largest_segment(visits: DataFrame) -> int:
@@ -193,20 +186,10 @@ def _largest_segment(visits: DataFrame) -> int:
     return largest.field_rows if largest else 0
 
 
-def _cells_with_medians(
-    labels: DataFrame,
-    segments: DataFrame,
-    averaged: list[str],
-    per_cell: dict[str, str],
-    crowded_above: int | None,
-    scratch: Scratch,
+def _with_medians(
+    members: DataFrame, averaged: list[str], per_cell: dict[str, str], crowded: DataFrame | None
 ) -> DataFrame:
     """The cells with the medians of their sites' averages; a site weighs once per field row."""
-    crowded = None
-    if crowded_above is not None:
-        labels, segments = scratch.keep(labels, "labels"), scratch.keep(segments, "segments")
-        crowded = scratch.keep(crowded_groups(labels.join(segments, SITE), CELL, crowded_above), "cells")
-    members = labels.join(segments, SITE)
     cells = aggregate_with_medians(members, CELL, averaged, "field_rows", crowded, per_cell)
     whole_bytes = {name: F.expr(f"bigint(round({name}))") for name in averaged if name in MEDIAN_BYTES}
     return cells.withColumns(whole_bytes)

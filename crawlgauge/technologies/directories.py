@@ -17,7 +17,7 @@ from crawlgauge.functions.vitals import CLIENTS
 from crawlgauge.operators.frames import aggregate, small_frame, union_all
 from crawlgauge.sources.exports import export_documents
 from crawlgauge.sources.store import Store, Table
-from crawlgauge.technologies.reports import ORIGINS_TYPE
+from crawlgauge.technologies.nesting import ORIGINS
 from crawlgauge.technologies.segments import SITE
 
 _EVERYWHERE = "geo = 'ALL' AND rank = 'ALL'"
@@ -53,14 +53,14 @@ def _flattened(rows: DataFrame) -> DataFrame:
 _DETAILS = "technology string, description string, icon string, category string"
 
 TECHNOLOGIES = Directory(
-    Table("tech_directory", f"{_DETAILS}, category_obj array<string>, origins {ORIGINS_TYPE}"),
+    Table("tech_directory", f"{_DETAILS}, category_obj array<string>, origins {ORIGINS.type}"),
     "technologies",
     Table("tech_directory_flat", f"{_DETAILS}, category_obj array<string>, {_FLAT_ORIGINS}"),
 )
 CATEGORIES = Directory(
     Table(
         "tech_category_directory",
-        f"category string, description string, origins {ORIGINS_TYPE}, technologies array<string>",
+        f"category string, description string, origins {ORIGINS.type}, technologies array<string>",
     ),
     "categories",
     Table(
@@ -69,7 +69,7 @@ CATEGORIES = Directory(
     ),
 )
 VERSIONS = Directory(
-    Table("tech_versions", f"technology string, version string, origins {ORIGINS_TYPE}"), "versions"
+    Table("tech_versions", f"technology string, version string, origins {ORIGINS.type}"), "versions"
 )
 RANKS = Directory(Table("tech_ranks", "rank string, mobile_origins bigint"), "ranks")
 GEOS = Directory(Table("tech_geos", "geo string, mobile_origins bigint"), "geos")

@@ -14,10 +14,10 @@ from crawlgauge.sources.schemas import FIELD_DEVICES, STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 from crawlgauge.technologies import directories, reach, reports, trends
-from crawlgauge.technologies.cube import CELL, Measure, count_sites, cube_of, publish_cube
+from crawlgauge.technologies.cube import Measure, count_sites, cube_of, publish_cube
 from crawlgauge.technologies.directories import Directory
 from crawlgauge.technologies.reports import TechReport
-from crawlgauge.technologies.segments import visits_by_geo, worldwide_visits
+from crawlgauge.technologies.segments import CELL, visits_by_geo, worldwide_visits
 
 
 def _published_report(spark: SparkSession, folder: str, report: TechReport) -> Store:

@@ -7,7 +7,7 @@ from before versions were reported.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import Months
-from crawlgauge.functions.literals import literal, struct_of
-from crawlgauge.functions.vitals import CLIENTS
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.exports import export_monthly_documents
 from crawlgauge.sources.store import Store, Table
-from crawlgauge.technologies.cube import CELL, COLUMN_TYPES, MEDIAN_BYTES, MEDIAN_SCORES, Measure
+from crawlgauge.technologies import nesting
+from crawlgauge.technologies.cube import COLUMN_TYPES, Measure
+from crawlgauge.technologies.nesting import Nesting
+from crawlgauge.technologies.segments import CELL
 
 ROW = [column for column in CELL if column != "client"]
 
@@ -35,40 +36,33 @@ def _table(name: str, columns: Sequence[str], *more: str) -> Table:
     )
 
 
-def _of_client(client: str, column: str) -> str:
-    return f"max(if(client = '{client}', {column}, NULL))"
-
-
 @dataclass(frozen=True)
 class TechReport:
-    """A report: the cube ``columns`` that it shows, and how it nests them into one ``field``.
+    """A report: the cube measure that it shows, and how its clients are nested into one ``field``.
 
     Attributes:
-        nesting: An aggregate over the clients of a row, of the SQL type ``field_type``.
         collection: The name of its documents.
         legacy_field: What ``field`` is called in the legacy edition; None if there is none.
     """
 
     name: str
     measure: Measure
-    columns: tuple[str, ...]
+    nesting: Nesting
     field: str
-    field_type: str
-    nesting: str
     collection: str
     legacy_field: str | None
 
     @property
     def flat_table(self) -> Table:
-        return _table(f"{self.name}_flat", [*CELL, *self.columns])
+        return _table(f"{self.name}_flat", [*CELL, *self.nesting.columns])
 
     @property
     def nested_table(self) -> Table:
-        return _table(f"{self.name}_nested", ROW, f"{self.field} {self.field_type}")
+        return _table(f"{self.name}_nested", ROW, f"{self.field} {self.nesting.type}")
 
     def nested(self, cells: DataFrame) -> DataFrame:
         """The nested rows, from the cube or from the flat table."""
-        return aggregate(cells, ROW, **{self.field: self.nesting})
+        return aggregate(cells, ROW, **{self.field: self.nesting.sql})
 
     def publish_flat(self, cube: DataFrame, store: Store, months: Months) -> DataFrame:
         return store.publish(self.flat_table, cube, date=months)
@@ -89,109 +83,29 @@ class TechReport:
         return dict(zip(editions, run_together(exports.spark, writes)))
 
 
-def _listing(
-    entries: Mapping[str, Mapping[str, str]], clients: Sequence[str] = CLIENTS
-) -> dict[str, object]:
-    """The fields of a report that lists named entries, each with some cube columns per client.
-
-    A client that has no cell is null in every entry.
-    """
-
-    def entry(name: str, values: Mapping[str, str]) -> str:
-        sides = {
-            client: f"if(bool_or(client = '{client}'), "
-            f"{struct_of({key: _of_client(client, column) for key, column in values.items()})}, NULL)"
-            for client in clients
-        }
-        return struct_of({"name": literal(name), **sides})
-
-    example = next(iter(entries.values()))
-    side_type = ", ".join(f"{key}: {COLUMN_TYPES[column]}" for key, column in example.items())
-    side_types = ", ".join(f"{client}: struct<{side_type}>" for client in clients)
-    return {
-        "columns": tuple(column for values in entries.values() for column in values.values()),
-        "field_type": f"array<struct<name: string, {side_types}>>",
-        "nesting": f"array({', '.join(entry(*item) for item in entries.items())})",
-    }
-
-
-ORIGINS_TYPE = "struct<desktop: bigint, mobile: bigint>"
-
 ADOPTION = TechReport(
-    "tech_adoption",
-    Measure.NONE,
-    columns=("origins",),
-    field="adoption",
-    field_type=ORIGINS_TYPE,
-    nesting=struct_of({client: f"nvl({_of_client(client, 'origins')}, 0)" for client in CLIENTS}),
-    collection="adoption",
-    legacy_field="adoption",
+    "tech_adoption", Measure.NONE, nesting.ORIGINS, "adoption", collection="adoption", legacy_field="adoption"
 )
-
 VITALS = TechReport(
-    "tech_vitals",
-    Measure.VITALS,
-    field="vitals",
-    collection="core_web_vitals",
-    legacy_field="vitals",
-    **_listing(
-        {
-            "overall": {"good_number": "good_cwv", "tested": "eligible_cwv"},
-            **{
-                name: {"good_number": f"good_{name.lower()}", "tested": f"any_{name.lower()}"}
-                for name in ("LCP", "CLS", "FID", "FCP", "TTFB", "INP")
-            },
-        }
-    ),
+    "tech_vitals", Measure.VITALS, nesting.VITALS, "vitals", collection="core_web_vitals", legacy_field="vitals"
 )
-
 LAB_SCORES = TechReport(
     "tech_lab_scores",
     Measure.LAB_SCORES,
-    field="lighthouse",
+    nesting.LAB_SCORES,
+    "lighthouse",
     collection="lighthouse",
     legacy_field="lighthouse",
-    **_listing(
-        {column.removeprefix("median_score_"): {"median_score": column} for column in MEDIAN_SCORES}
-    ),
 )
-
 PAGE_WEIGHT = TechReport(
     "tech_page_weight",
     Measure.PAGE_WEIGHT,
-    field="page_weight",
+    nesting.PAGE_WEIGHT,
+    "page_weight",
     collection="page_weight",
     legacy_field="pageWeight",
-    **_listing(
-        {column.removeprefix("median_bytes_"): {"median_bytes": column} for column in MEDIAN_BYTES},
-        clients=("mobile", "desktop"),
-    ),
-)
-
-
-def _audits_side_by_side() -> str:
-    def passes(client: str) -> str:
-        audits = f"nvl({_of_client(client, 'audits')}, array())"
-        keyed = "audit -> struct(struct(audit.category, audit.id), audit.pass_origins)"
-        return f"map_from_entries(transform({audits}, {keyed}))"
-
-    both = """(audit, mobile, desktop) -> struct(audit.category, audit.id,
-        struct(nvl(mobile, 0) AS pass_origins) AS mobile,
-        struct(nvl(desktop, 0) AS pass_origins) AS desktop)"""
-    return f"sort_array(map_values(map_zip_with({passes('mobile')}, {passes('desktop')}, {both})))"
-
-
-AUDITS = TechReport(
-    "tech_audits",
-    Measure.AUDITS,
-    columns=("audits",),
-    field="audits",
-    field_type="""array<struct<category: string, id: string,
-        mobile: struct<pass_origins: bigint>, desktop: struct<pass_origins: bigint>>>""",
-    nesting=_audits_side_by_side(),
-    collection="audits",
-    legacy_field=None,
 )
+AUDITS = TechReport("tech_audits", Measure.AUDITS, nesting.AUDITS, "audits", collection="audits", legacy_field=None)
 
 # The audits report is larger than all of these together and is published only on request.
 MONTHLY_REPORTS = (ADOPTION, VITALS, LAB_SCORES, PAGE_WEIGHT)

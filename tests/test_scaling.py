@@ -13,7 +13,8 @@ from crawlgauge.insights.weight import weight_regressions
 from crawlgauge.metrics import builtin
 from crawlgauge.metrics.compute import measure
 from crawlgauge.metrics.observations import PAGES
-from crawlgauge.sources.schemas import STAGED_PAGES, STAGED_REQUESTS, TECH_CATALOG
+from crawlgauge.sources.inputs import Inputs
+from crawlgauge.sources.schemas import FIELD_HISTOGRAMS, STAGED_PAGES, STAGED_REQUESTS, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.technologies import trends
 from crawlgauge.technologies.cube import Measure, cube_of
@@ -87,6 +88,20 @@ def test_copies_of_a_page_weigh_in_the_metrics_without_being_paired(one_hot_site
     assert volumes(builtin.FIELD_TIMING_HISTOGRAMS) == [COPIES**2 / 2]
 
 
+def test_a_hot_origin_is_split_over_several_join_tasks(spark, one_hot_site, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    folder = str(tmp_path / "in_four_files")
+    one_hot_site.read(FIELD_HISTOGRAMS, [MAY]).repartition(4).write.parquet(folder)
+    locations = {FIELD_HISTOGRAMS.name: folder, STAGED_PAGES.name: one_hot_site.path(STAGED_PAGES)}
+
+    summary = summary_of(builtin.FIELD_TIMING_HISTOGRAMS, Inputs(session, folder, locations=locations))
+    summary.collect()
+    summary.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_copies_of_a_site_weigh_in_the_cube_without_being_paired(spark, one_hot_site):
     cube = cube_of(one_hot_site, [MAY], Measure.VITALS | Measure.PAGE_WEIGHT, Scratch(spark))
     assert values_of(cube.where("rank = 'ALL'"), "technology", "origins", "good_lcp", "median_bytes_total") == [

@@ -85,6 +85,14 @@ def test_a_failed_write_leaves_the_old_partition(spark, store):
     assert values_of(store.read(COUNTS), "n") == [1]
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, store):
+    # This is where a task's files wait when the application dies before committing its job.
+    left_behind = f"{store.path(COUNTS)}/_temporary/0/task_1_0001_m_000000"
+    counts(spark, ("a", MAY, 1)).write.partitionBy(*COUNTS.partition_by).parquet(left_behind)
+    store.append(COUNTS, counts(spark, ("a", MAY, 1)))
+    assert values_of(store.read(COUNTS), "n") == [1]
+
+
 def test_files_have_the_declared_types_descriptions_and_order(spark, store):
     ordered = replace(COUNTS, order_by=("n",))
     store.replace(ordered, spark.range(9, 0, -1, 1).selectExpr("'a' AS name", "current_date() AS date", "int(id) AS n"))
