@@ -4,22 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes output files, splits hot join keys and picks broadcasts by size.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A page with its reports can take megabytes, and Spark would read 4096 of them at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A repeated key does not make a JSON document invalid: its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session. Without ``master`` the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("crawlgauge").config(map={**SETTINGS, **(settings or {})})
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. What is given here or to spark-submit overrides ``SQL_DEFAULTS``.
+
+    Leave adaptive execution on: it sizes output files, splits hot join keys and picks broadcasts.
+    """
+    builder = SparkSession.builder.appName("crawlgauge").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not chosen.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
