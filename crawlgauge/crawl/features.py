@@ -24,7 +24,7 @@ FEATURE_USAGE = Table(
 )
 
 _CRAWL = ["date", "client"]
-_FEATURE = [*_CRAWL, "id", "feature", "type"]
+_FEATURE = ["id", "feature", "type", *_CRAWL]
 
 
 def feature_usage(pages: DataFrame, sample_size: int = SAMPLE_URLS) -> DataFrame:
@@ -36,6 +36,7 @@ def feature_usage(pages: DataFrame, sample_size: int = SAMPLE_URLS) -> DataFrame
     homes = pages.where("is_root_page AND rank IS NOT NULL")
     uses = homes.selectExpr(*_CRAWL, "page", "rank", "inline(features)")
     first_uses = first_rows(uses, _FEATURE, "rank, page", sample_size)
+    # A feature's lists are short: a count per distinct rank, and the sample.
     features = aggregate(
         union_all([_pages_by_best_rank(uses, _FEATURE), first_uses]),
         _FEATURE,
@@ -48,13 +49,12 @@ def feature_usage(pages: DataFrame, sample_size: int = SAMPLE_URLS) -> DataFrame
         .selectExpr("*", f"{num_urls} AS num_urls")
         .where("num_urls > 0")
         .selectExpr(
-            *_FEATURE,
+            "*",
             "threshold AS rank",
-            "num_urls",
-            "total_urls",
             "num_urls / total_urls AS pct_urls",
             "filter(sample, use -> use.rank <= threshold).page AS sample_urls",
         )
+        .select(FEATURE_USAGE.schema.names)
     )
 
 

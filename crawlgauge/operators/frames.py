@@ -38,8 +38,8 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Merge the splits of a huge scan, without a shuffle, into a few tasks per core.
 
-    What is kept of a crawl is often a thousandth of what is read. With a file or a sketch per
-    split, the number of those would cost more than their content.
+    What is kept of a crawl is often a thousandth of what is read. With a file, a sketch or a
+    sample per split, the number of those would cost more than their content.
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
