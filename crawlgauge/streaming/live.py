@@ -8,6 +8,7 @@ nothing is lost or doubled. No watermarks are set: results arrive weeks late and
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,7 @@ _STARTED_AT = document("payload")["startedDateTime"].utc_time()
 # Running totals are a few thousand rows at any scale. Spark would otherwise keep, and commit with
 # every batch, as many state stores as the cluster has shuffle partitions.
 STATE_PARTITIONS = 2
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -85,12 +87,13 @@ class LiveTable:
             return writer.start()
         # A query copies the session's settings as it starts.
         settings, name = self.stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, STATE_PARTITIONS)
-        try:
-            return writer.outputMode("complete").start()
-        finally:
-            settings.set(name, usual)
+        with _STARTING:
+            usual = settings.get(name)
+            settings.set(name, STATE_PARTITIONS)
+            try:
+                return writer.outputMode("complete").start()
+            finally:
+                settings.set(name, usual)
 
 
 def live_requests(requests: DataFrame, store: Store) -> LiveTable:

@@ -5,8 +5,12 @@ import json
 import pyarrow.parquet as pq
 
 from crawlgauge.cli import main
+from crawlgauge.crawl.tables import PAGES
 from crawlgauge.queries import QUERIES
-from tests.builders import CATALOG, CATEGORIES, page, tech, visit, write_tables
+from crawlgauge.sources.schemas import STAGED_PAGES
+from crawlgauge.streaming.live import CRAWL_PROGRESS
+from tests.builders import CATALOG, CATEGORIES, frame, page, tech, visit, write_tables
+from tests.comparison import values_of
 
 
 def test_listing_needs_no_data(capsys, tmp_path):
@@ -41,6 +45,20 @@ def test_reports_are_built_from_the_published_crawl(spark, tmp_path):
     assert main(["verify-backfill", *archive]) == 0
 
 
+def test_a_published_month_is_repaired_from_the_catalog(spark, store, tmp_path):
+    store.replace(PAGES, frame(spark, STAGED_PAGES, [page("a", technologies=[tech("Quill", ["Servers"])])]))
+    staged = write_tables(tmp_path, {"tech_catalog": CATALOG})
+    assert main(["repair", "--input", staged, "--store", store.root, "--month", "2025-05-01"]) == 0
+    assert values_of(store.read(PAGES), "technologies") == [[tech("Quill", ["CMS"])]]
+
+
+def test_a_stream_catches_up_and_stops(spark, store, tmp_path):
+    folder = str(tmp_path / "arrivals")
+    frame(spark, STAGED_PAGES, [page("a"), page("b")]).write.parquet(folder)
+    assert main(["stream", "progress", "--arrivals", folder, "--store", store.root]) == 0
+    assert values_of(store.read(CRAWL_PROGRESS), "tests") == [2]
+
+
 def test_a_query_is_saved_as_parquet(spark, sample_data, tmp_path):
     folder, output = str(sample_data / "sf0.001"), str(tmp_path / "result")
     assert main(["query", "check_pages_per_client", "--input", folder, "--output", output]) == 0
