@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from crawlgauge.operators.frames import aggregate
+from crawlgauge.operators.spread import spread_join
 from crawlgauge.sources.scratch import Scratch
 
 
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         )
     leaders = scratch.keep(leaders, "leaders")
     components = aggregate(leaders, ["leader"], component="min(node)", size="count(*)")
-    return leaders.join(components, "leader").drop("leader")
+    return spread_join(leaders, components, ["leader"], "node").drop("leader")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

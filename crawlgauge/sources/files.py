@@ -21,6 +21,10 @@ class FileSystem:
         """The path from the root of the file system, without scheme or host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as libraries other than Hadoop expect it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         found = self._system.globStatus(self._path(pattern)) or []

@@ -8,7 +8,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlgauge.operators.frames import in_few_tasks
 from crawlgauge.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,5 +56,12 @@ class Scratch:
         This computes them once, cuts their lineage and tells the optimizer their true size.
         """
         path = self.folder(purpose)
-        in_few_tasks(rows).write.parquet(path)
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def keep_compact(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """``keep`` for a narrow extract of a huge scan, which would leave a tiny file per split.
+
+        The scan runs at its full width, and only the extract is shuffled into files of a good size.
+        """
+        return self.keep(rows.hint("rebalance"), purpose)
