@@ -14,6 +14,10 @@ import numpy as np
 _MAX_SWEEPS = 30
 _TOLERANCE = 0.02
 
+# A term's own evidence is smoothed by this many average rows, and holds its weight with this force.
+_SMOOTHING_ROWS = 4
+_RIDGE = 0.3
+
 
 @dataclass(frozen=True)
 class Features:
@@ -76,31 +80,36 @@ def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray, penal
 
 
 def _fit(features: Features, labels: np.ndarray, chosen: np.ndarray, penalty: float) -> Linear:
-    """Adaptive lasso by coordinate descent, strongest term first, with a Newton step for the numbers.
+    """An elastic net by coordinate descent, strongest term first, with a Newton step for the numbers.
 
-    Term weights are never negative, so no amount of harmless text can outweigh an offence.
+    Term weights are never negative, so no amount of harmless text can outweigh an offence. The ridge
+    draws each towards the term's own evidence: words that mostly come together still count alone.
     """
     features, labels = features.where(chosen), labels[chosen]
     by_term = features.rows[np.argsort(features.terms, kind="stable")]
     totals = np.bincount(features.terms, minlength=features.term_count)
     members = np.split(by_term, np.cumsum(totals)[:-1])
-    # A term pays more the more often it also occurs in negative rows.
-    costs = penalty * np.sqrt(1 + np.bincount(features.terms, 1 - labels[features.rows], features.term_count))
+    positives = np.bincount(features.terms, labels[features.rows], features.term_count)
+    costs = penalty * np.sqrt(1 + totals - positives)
+    base_rate = (labels.sum() + 0.5) / (len(labels) + 1.5)
+    rates = (positives + _SMOOTHING_ROWS * base_rate) / (totals + _SMOOTHING_ROWS)
+    evidence = np.where(rates > max(0.5, base_rate), _log_odds(rates) - _log_odds(base_rate), 0)
 
     numbers = np.column_stack([features.numbers, np.ones(len(labels))])
     term_weights, number_weights = np.zeros(features.term_count), np.zeros(numbers.shape[1])
-    number_weights[-1] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
+    number_weights[-1] = _log_odds(base_rate)
     prior, ridge = number_weights.copy(), np.append(np.full(features.numbers.shape[1], 1.0), 0.1)
     margins = numbers @ number_weights
     for _ in range(_MAX_SWEEPS):
         before = _logistic(margins)
         pull = np.bincount(features.terms, (labels - before)[features.rows], features.term_count)
+        pull = pull + _RIDGE * (evidence - term_weights)
         active = np.flatnonzero((pull > costs) | (term_weights > 0))
         for term in active[np.argsort(-pull[active] / costs[active], kind="stable")]:
             rows = members[term]
             predicted = _logistic(margins[rows])
-            step = ((labels[rows] - predicted).sum() - costs[term]) / (predicted @ (1 - predicted) + 1e-3)
-            step = max(min(step, 3.0), -1.0, -term_weights[term])
+            slope = (labels[rows] - predicted).sum() + _RIDGE * (evidence[term] - term_weights[term]) - costs[term]
+            step = max(min(slope / (predicted @ (1 - predicted) + _RIDGE), 3.0), -1.0, -term_weights[term])
             term_weights[term] += step
             margins[rows] += step
 
@@ -117,3 +126,7 @@ def _fit(features: Features, labels: np.ndarray, chosen: np.ndarray, penalty: fl
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+def _log_odds(rates: np.ndarray) -> np.ndarray:
+    return np.log(rates / (1 - rates))
