@@ -6,20 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.backfill.tables import ARCHIVED_HISTOGRAMS, BACKLOG, LAST_RUN, WHOLE_BIN_METRICS
+from crawlgauge.backfill.tables import BACKLOG, HISTOGRAMS, LAST_RUN
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.literals import is_in
-from crawlgauge.operators.frames import union_all
-from crawlgauge.sources.report_files import histogram_entries, histogram_files, only_metrics
+from crawlgauge.operators.frames import aggregate, small_frame, union_all
+from crawlgauge.sources.report_files import Archive, histogram_entries, histogram_files, only_metrics
 from crawlgauge.sources.scratch import Scratch
-from crawlgauge.sources.store import Store
+from crawlgauge.sources.store import Selection, Store
 
 FILE_KEY = ["metric", "lens", "date"]
 
+# The metrics whose files have been loaded. One is listed only once all of its rows are stored.
+_LOADED = "loaded_histograms"
 
-def read_histograms(store: Store) -> DataFrame:
-    """All archived histogram rows, with bins and volumes widened to doubles."""
-    return union_all(store.read(table) for table in ARCHIVED_HISTOGRAMS.values())
+
+def read_histograms(store: Store, **partitions: Selection) -> DataFrame:
+    """The stored histogram rows of either ``source``, with bins and volumes widened to doubles."""
+    return union_all(store.read(table, **partitions) for table in HISTOGRAMS.values())
 
 
 def load_histograms(
@@ -28,10 +31,12 @@ def load_histograms(
     metrics: Sequence[str] | None = None,
     bin_type: str | None = None,
     force: Sequence[str] = (),
+    archive: Archive = Archive(),
 ) -> DataFrame:
-    """Load the histogram files of every metric that has no stored rows yet.
+    """Load the histogram files of every metric that has no archived rows yet.
 
-    A file that cannot be parsed does not fail the run; it goes on the backlog.
+    A file that cannot be parsed does not fail the run; it goes on the backlog. Rows that were
+    computed from the crawl are never replaced: the file of their lens and date is left out.
 
     Args:
         files: Report files as ``path`` and ``content``.
@@ -42,40 +47,66 @@ def load_histograms(
     Returns:
         One row per chosen file with its ``status``: ``skipped``, ``loaded`` or ``failed``.
     """
-    if bin_type is not None and bin_type not in ARCHIVED_HISTOGRAMS:
+    if bin_type is not None and bin_type not in HISTOGRAMS:
         raise ValueError(f"The bin type is whole or fractional, not {bin_type!r}")
-    bin_types = [bin_type] if bin_type else list(ARCHIVED_HISTOGRAMS)
-    forced = [metric for metric in force if metrics is None or metric in metrics]
-    chosen = only_metrics(histogram_files(files), metrics).where(" OR ".join(map(_has_bin_type, bin_types)))
-    done = read_histograms(store).where(f"NOT {is_in('metric', forced)}").select("metric")
+    bin_types = [bin_type] if bin_type else list(HISTOGRAMS)
+    forced = [
+        metric
+        for metric in force
+        if (metrics is None or metric in metrics)
+        and ("whole" if metric in archive.whole_bin_metrics else "fractional") in bin_types
+    ]
+    of_those_types = " OR ".join(_has_bin_type(kind, archive) for kind in bin_types)
+    chosen = only_metrics(histogram_files(files, archive), metrics).where(of_those_types)
+    done = [metric for metric in store.recall(_LOADED) or () if metric not in forced]
+    store.note(_LOADED, done)
 
     with Scratch(store.spark) as scratch:
-        examined = scratch.keep(_with_status(chosen, done), "files")
-        loads = [
-            partial(store.replace_touched, ARCHIVED_HISTOGRAMS[kind], _typed_rows(examined, kind), metric=forced)
-            for kind in bin_types
-        ]
+        examined = scratch.keep(_with_status(chosen, small_frame(store.spark, zip(done), "metric string")), "files")
+
+        def load(kind: str) -> None:
+            computed = store.read(HISTOGRAMS[kind]).where(f"source = 'crawl' AND NOT {is_in('metric', done)}")
+            archived = _typed_rows(examined, kind, archive).join(computed, FILE_KEY, "left_anti")
+            store.replace_touched(HISTOGRAMS[kind], archived.unionByName(only_metrics(computed, metrics)), metric=forced)
+
         backlog = partial(_update_backlog, store, examined, "status = 'loaded'", scratch)
-        run_together(store.spark, [*loads, backlog, partial(store.replace, LAST_RUN, examined)])
+        last_run = partial(store.replace, LAST_RUN, examined)
+        run_together(store.spark, [*(partial(load, kind) for kind in bin_types), backlog, last_run])
+        _note_loaded(store, examined)
     return store.read(LAST_RUN)
 
 
-def retry_backlog(files: DataFrame, store: Store) -> DataFrame:
-    """Load the files on the backlog that have become readable, and take them off it.
+def retry_backlog(files: DataFrame, store: Store, archive: Archive = Archive()) -> DataFrame:
+    """Load the files on the backlog that now have entries, and take them off it.
 
-    Returns the ``status`` of each file that was tried, as ``load_histograms`` does.
+    A broken file that has turned into an empty array is not mended, and fails again. Returns the
+    ``status`` of each file that was tried, as ``load_histograms`` does.
     """
-    waiting = histogram_files(files.join(store.read(BACKLOG), "path", "left_semi"))
+    waiting = histogram_files(files.join(store.read(BACKLOG), "path", "left_semi"), archive)
+    waiting = waiting.withColumn("entries", F.expr("if(array_size(entries) > 0, entries, NULL)"))
     with Scratch(store.spark) as scratch:
         examined = scratch.keep(_with_status(waiting, read_histograms(store).select(*FILE_KEY)), "files")
-        for bin_type, table in ARCHIVED_HISTOGRAMS.items():
-            store.append(table, _typed_rows(examined, bin_type))
+        for bin_type, table in HISTOGRAMS.items():
+            store.append(table, _typed_rows(examined, bin_type, archive))
         _update_backlog(store, examined, "status <> 'failed'", scratch)
         return store.publish(LAST_RUN, examined)
 
 
-def _has_bin_type(bin_type: str) -> str:
-    whole = is_in("metric", WHOLE_BIN_METRICS)
+def with_stored_rows(outcome: DataFrame, store: Store) -> DataFrame:
+    """Each file's ``status`` beside the number of rows that are now stored for it."""
+    stored = aggregate(read_histograms(store), FILE_KEY, stored_rows="count(*)")
+    return outcome.join(stored, FILE_KEY, "left").selectExpr(
+        "path", *FILE_KEY, "status", "coalesce(stored_rows, 0) AS stored_rows"
+    )
+
+
+def _note_loaded(store: Store, examined: DataFrame) -> None:
+    with_rows = examined.where("array_size(entries) > 0").select("metric").distinct().collect()
+    store.note(_LOADED, sorted({*store.recall(_LOADED), *(row.metric for row in with_rows)}))
+
+
+def _has_bin_type(bin_type: str, archive: Archive) -> str:
+    whole = is_in("metric", archive.whole_bin_metrics)
     return whole if bin_type == "whole" else f"NOT {whole}"
 
 
@@ -92,8 +123,8 @@ def _with_status(histograms: DataFrame, done: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(examined: DataFrame, bin_type: str) -> DataFrame:
-    rows = histogram_entries(examined.where(_has_bin_type(bin_type)))
+def _typed_rows(examined: DataFrame, bin_type: str, archive: Archive) -> DataFrame:
+    rows = histogram_entries(examined.where(_has_bin_type(bin_type, archive))).withColumn("source", F.lit("archive"))
     if bin_type == "fractional":
         return rows
     return rows.withColumns({name: F.expr(f"floor({name} + 0.5D)") for name in ("bin", "volume")})

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlgauge.backfill.histograms import FILE_KEY, load_histograms, read_histograms
+from crawlgauge.backfill.histograms import load_histograms, read_histograms, with_stored_rows
 from crawlgauge.backfill.timeseries import load_timeseries, read_points
-from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import REPORT_FILES
 from crawlgauge.sources.store import Store
@@ -14,7 +13,7 @@ def backfill_histogram_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all old histogram files and return the stored rows."""
     store = Store.temporary(spark)
     load_histograms(Inputs(spark, folder).read(REPORT_FILES), store)
-    return read_histograms(store)
+    return read_histograms(store).drop("source")
 
 
 def backfill_timeseries_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +36,4 @@ def backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
     files = Inputs(spark, folder).read(REPORT_FILES)
     store = Store.temporary(spark)
     load_histograms(files.where("startswith(substring_index(path, '/', -1), 'bytes')"), store)
-    outcome = load_histograms(files, store, force=["bytesTotal"])
-    stored = aggregate(read_histograms(store), FILE_KEY, stored_rows="count(*)")
-    return outcome.join(stored, FILE_KEY, "left").selectExpr(
-        "path", *FILE_KEY, "status", "coalesce(stored_rows, 0) AS stored_rows"
-    )
+    return with_stored_rows(load_histograms(files, store, force=["bytesTotal"]), store)

@@ -1,36 +1,32 @@
-"""The archive: backfilled history, kept per metric beside the months that are computed here."""
+"""Where backfilled history goes.
 
-from crawlgauge.sources.store import Table
-
-# The histograms whose bins and volumes are whole numbers. All others, unfamiliar ones too, keep
-# their fractions.
-WHOLE_BIN_METRICS = (
-    "bytesCss", "bytesFont", "bytesHtml", "bytesImg", "bytesJs", "bytesOther", "bytesTotal",
-    "bytesVideo", "compileJs", "evalJs", "fcp", "gzipSavings", "imgSavings", "offscreenImages",
-    "optimizedImages", "speedIndex", "tcp", "ttci",
-)
+Histograms go into the report tables themselves, in which ``source`` says whether a row came from
+the ``archive`` or was computed from the ``crawl``. Old timeseries have other fields than today's, so
+they lie apart and are merged when they are read.
+"""
 
-_PLACE = "metric string, lens string, date date, client string"
+from crawlgauge.sources.store import Table
 
 
 def _histograms(bin_type: str, number_type: str) -> Table:
     return Table(
-        f"archive/histograms_{bin_type}",
-        f"{_PLACE}, volume {number_type}, bin {number_type}, pdf double, cdf double",
-        partition_by=("metric",),
-        order_by=("date", "lens", "client", "bin"),
+        f"metrics/histogram_{bin_type}",
+        f"""metric string, lens string, date date, client string, source string,
+        volume {number_type}, bin {number_type}, pdf double, cdf double""",
+        partition_by=("metric", "date"),
+        order_by=("lens", "client", "bin"),
         small_partitions=True,
     )
 
 
-ARCHIVED_HISTOGRAMS = {
+HISTOGRAMS = {
     "whole": _histograms("whole", "bigint"),
     "fractional": _histograms("fractional", "double"),
 }
 
 ARCHIVED_TIMESERIES = Table(
     "archive/timeseries",
-    f"{_PLACE}, numbers map<string, double>",
+    "metric string, lens string, date date, client string, numbers map<string, double>",
     partition_by=("metric",),
     order_by=("lens", "date", "client"),
     small_partitions=True,

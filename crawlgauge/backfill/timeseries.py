@@ -9,8 +9,8 @@ from crawlgauge.backfill.tables import ARCHIVED_TIMESERIES
 from crawlgauge.functions.literals import array_of
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.report_files import (
-    PUBLISHED_LENSES,
     TIMESERIES_COORDINATES,
+    Archive,
     only_metrics,
     timeseries_entries,
     timeseries_files,
@@ -18,19 +18,19 @@ from crawlgauge.sources.report_files import (
 from crawlgauge.sources.store import Store
 
 
-def metric_fields(timeseries: DataFrame) -> DataFrame:
+def metric_fields(timeseries: DataFrame, archive: Archive) -> DataFrame:
     """Each metric's ``fields``: the value keys of the first entry of its most trusted file."""
     fields = f"array_except(map_keys(entries[0]), {array_of(TIMESERIES_COORDINATES)})"
-    trust = f"array_position({array_of(PUBLISHED_LENSES)}, lens)"
+    trust = f"array_position({array_of(archive.lenses)}, lens)"
     return aggregate(
         timeseries.where("array_size(entries) > 0"), ["metric"], fields=f"min_by({fields}, {trust})"
     )
 
 
 def load_timeseries(
-    files: DataFrame, store: Store, metrics: Sequence[str] | None = None
+    files: DataFrame, store: Store, metrics: Sequence[str] | None = None, archive: Archive = Archive()
 ) -> DataFrame:
-    """Replace the archived history of every metric that the files have entries for.
+    """Replace the archived history of every metric that has a readable file, even an empty one.
 
     A metric named in ``metrics`` is replaced even if nothing of it can be read. A file that
     cannot be parsed does not fail the run.
@@ -38,15 +38,16 @@ def load_timeseries(
     Returns:
         One row per metric with ``rows_loaded`` and the paths of its ``failed_files``.
     """
-    timeseries = only_metrics(timeseries_files(files), metrics)
+    timeseries = only_metrics(timeseries_files(files, archive), metrics)
     rows = (
         timeseries_entries(timeseries)
-        .join(metric_fields(timeseries), "metric")
+        .join(metric_fields(timeseries, archive), "metric")
         .withColumn(
             "numbers", F.expr("map_from_arrays(fields, transform(fields, key -> numbers[key]))")
         )
     )
-    store.replace_touched(ARCHIVED_TIMESERIES, rows, metric=metrics or [])
+    readable = timeseries.where("entries IS NOT NULL").select("metric").distinct()
+    store.replace_touched(ARCHIVED_TIMESERIES, rows, metric=metrics or [row.metric for row in readable.collect()])
     # A metric has one file per lens at most, which bounds the list.
     failures = aggregate(
         timeseries,

@@ -8,6 +8,7 @@ from crawlgauge.functions.literals import literal
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.report_files import (
     CHART,
+    Archive,
     histogram_entries,
     histogram_files,
     timeseries_entries,
@@ -78,16 +79,16 @@ def compare_timeseries(
     )
 
 
-def archive_differences(files: DataFrame, store: Store) -> dict[str, DataFrame]:
+def archive_differences(files: DataFrame, store: Store, archive: Archive = Archive()) -> dict[str, DataFrame]:
     """Where the archived ``histograms`` and ``timeseries`` depart from the report files.
 
     Timeseries are compared in the fields that the archive keeps; a metric that is not there at
     all is missing in every field.
     """
-    charts = compare_histograms(histogram_entries(histogram_files(files)), read_histograms(store))
+    charts = compare_histograms(histogram_entries(histogram_files(files, archive)), read_histograms(store))
     stored = read_points(store)
     points = (
-        first_points(timeseries_entries(timeseries_files(files)))
+        first_points(timeseries_entries(timeseries_files(files, archive)))
         .join(aggregate(stored, ["metric"], fields="collect_set(field)"), "metric", "left")
         .where("fields IS NULL OR array_contains(fields, field)")
     )

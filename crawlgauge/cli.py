@@ -11,10 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from crawlgauge.backfill import histograms, timeseries, verify
-from crawlgauge.backfill.tables import ARCHIVED_HISTOGRAMS
+from crawlgauge.backfill.tables import HISTOGRAMS
+from crawlgauge.crawl.latest import LatestViews
 from crawlgauge.crawl.repair import repair_stored_pages
-from crawlgauge.crawl.tables import STAGED
+from crawlgauge.crawl.tables import REQUESTS, STAGED
+from crawlgauge.insights import bodies
+from crawlgauge.metrics import history
 from crawlgauge.metrics.registry import Registry
+from crawlgauge.metrics.tables import report_table
 from crawlgauge.plans.crawl_month import run_crawl_month
 from crawlgauge.plans.metric_reports import run_metric_reports
 from crawlgauge.plans.tech_report import run_tech_report
@@ -22,11 +26,11 @@ from crawlgauge.quality.gate import CheckFailed, Gate
 from crawlgauge.queries import QUERIES
 from crawlgauge.session import build_session
 from crawlgauge.sources.inputs import Inputs
-from crawlgauge.sources.report_files import read_report_folder
+from crawlgauge.sources.report_files import Archive, ignored_paths, read_report_folder
 from crawlgauge.sources.schemas import REPORT_FILES, STAGED_PAGES, STAGED_REQUESTS, TECH_CATALOG
-from crawlgauge.sources.store import Store
+from crawlgauge.sources.store import MixedRanks, Store
 from crawlgauge.streaming import live
-from crawlgauge.streaming.arrivals import arrivals
+from crawlgauge.streaming.arrivals import Arrivals
 from crawlgauge.technologies.reports import AUDITS, MONTHLY_REPORTS
 
 log = logging.getLogger("crawlgauge")
@@ -77,23 +81,34 @@ def tech_report(args: Namespace) -> None:
 
 def backfill_histograms(args: Namespace) -> None:
     """Load old histogram files, skipping the metrics that are already loaded."""
-    files, store = _report_files(args), _store(args)
+    files, store, archive = _report_files(args), _store(args), _archive(args)
     if args.retry_backlog:
-        outcome = histograms.retry_backlog(files, store)
+        outcome = histograms.retry_backlog(files, store, archive)
     else:
-        outcome = histograms.load_histograms(files, store, args.metrics, args.bin_type, args.force)
+        outcome = histograms.load_histograms(files, store, args.metrics, args.bin_type, args.force, archive)
     _show(outcome.groupBy("status").count())
 
 
 def backfill_timeseries(args: Namespace) -> None:
     """Load old timeseries files, replacing the archived history of their metrics."""
-    _show(timeseries.load_timeseries(_report_files(args), _store(args), args.metrics))
+    _show(timeseries.load_timeseries(_report_files(args), _store(args), args.metrics, _archive(args)))
+
+
+def publish_history(args: Namespace) -> None:
+    """Export every histogram, backfilled or computed, and list the old files that cannot be parsed."""
+    sources = _report_files(args), _report_inputs(args)
+    _show(history.publish_history(_registry(args), *sources, _store(args), args.exports, _archive(args)))
+
+
+def fill_gaps(args: Namespace) -> None:
+    """Compute the histograms that the history lacks in a range of crawls, and list those it still lacks."""
+    _show(history.fill_gaps(_registry(args), _report_inputs(args), _store(args), args.exports, args.since, args.month))
 
 
 def verify_backfill(args: Namespace) -> None:
     """Compare the archive with the files it was loaded from."""
     failures = []
-    for kind, differences in verify.archive_differences(_report_files(args), _store(args)).items():
+    for kind, differences in verify.archive_differences(_report_files(args), _store(args), _archive(args)).items():
         if not differences.isEmpty():
             _show(differences)
             failures.append(f"archived {kind} differ from their files")
@@ -101,19 +116,26 @@ def verify_backfill(args: Namespace) -> None:
         raise CheckFailed(failures)
 
 
+def latest(args: Namespace) -> None:
+    """Run SQL over latest_pages, latest_requests and latest_css, the views of the newest crawl."""
+    _deliver(LatestViews(build_session(), args.store).sql(args.sql, args.today), args)
+
+
+def search_bodies(args: Namespace) -> None:
+    """Count the response bodies and sites of a published month that match some regular expressions."""
+    searches = [bodies.Search(**search) for search in json.loads(args.searches.read_text())]
+    _deliver(bodies.search_bodies(_store(args).read(REQUESTS, date=[args.month]), searches), args)
+
+
 def stream(args: Namespace) -> None:
     """Keep a live table current from the files of a running crawl."""
     store, (staged, job) = _store(args), STREAMS[args.table]
-    job(arrivals(store.spark, staged, args.arrivals), store).start(args.every).awaitTermination()
+    job(Arrivals(store.spark, staged, args.arrivals), store).start(args.every).awaitTermination()
 
 
 def query(args: Namespace) -> None:
     """Run a ready-made query, and show its result or save it as Parquet."""
-    result = QUERIES[args.name](build_session(), args.input)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](build_session(), args.input), args)
 
 
 def list_queries(args: Namespace) -> None:
@@ -130,6 +152,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=80)
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
 def _inputs(args: Namespace) -> Inputs:
     return Inputs(build_session(), args.input, args.max_rank)
 
@@ -139,28 +168,42 @@ def _store(args: Namespace) -> Store:
 
 
 def _report_inputs(args: Namespace) -> Inputs:
-    """Reports describe the published, repaired crawl unless they are told to read staging."""
+    """Reports describe the published, repaired crawl, with its rank ceiling, unless told to read staging."""
+    if args.from_staging:
+        return _inputs(args)
     store = _store(args)
     published = {staged.name: store.path(table) for table, staged in STAGED.items()}
-    return Inputs(store.spark, args.input, args.max_rank, None if args.from_staging else published)
+    return Inputs(store.spark, args.input, args.max_rank or store.max_rank, published)
 
 
 def _report_files(args: Namespace) -> DataFrame:
-    if args.files:
-        return read_report_folder(build_session(), args.files)
-    return Inputs(build_session(), args.input).read(REPORT_FILES)
+    spark = build_session()
+    files = read_report_folder(spark, args.files) if args.files else Inputs(spark, args.input).read(REPORT_FILES)
+    count, example = ignored_paths(files, _archive(args)).selectExpr("count(*)", "min(path)").first()
+    if count:
+        log.warning("Ignoring %d files of no known lens or crawl date, such as %s", count, example)
+    return files
+
+
+def _archive(args: Namespace) -> Archive:
+    """The published lenses and metrics, and the declared ones."""
+    registry = _declared(args)
+    lenses = dict.fromkeys([*Archive.lenses, *(lens.name for lens in registry.lenses)])
+    whole = (report.metric for report in registry.reports if report_table(report) == HISTOGRAMS["whole"])
+    return Archive(tuple(lenses), last=args.until, whole_bin_metrics=tuple(whole))
+
+
+def _declared(args: Namespace) -> Registry:
+    return Registry().with_declarations(json.loads(args.declarations.read_text()) if args.declarations else {})
 
 
 def _registry(args: Namespace) -> Registry:
-    registry = Registry()
-    if args.declarations:
-        registry = registry.with_declarations(json.loads(args.declarations.read_text()))
-    return registry.only(args.metrics) if args.metrics else registry
+    return _declared(args).only(args.metrics) if args.metrics else _declared(args)
 
 
 def _parser() -> ArgumentParser:
-    inputs, store, month, exports, warn, staging, metrics, declarations, files = (
-        ArgumentParser(add_help=False) for _ in range(9)
+    inputs, store, month, exports, warn, staging, metrics, declarations, files, until, output = (
+        ArgumentParser(add_help=False) for _ in range(11)
     )
     inputs.add_argument("--input", required=True, help="folder of input tables")
     inputs.add_argument("--max-rank", type=int, help="keep only sites of this rank or better")
@@ -174,6 +217,8 @@ def _parser() -> ArgumentParser:
     origin = files.add_mutually_exclusive_group(required=True)
     origin.add_argument("--files", help="folder that holds the reports/ tree")
     origin.add_argument("--input", help="folder that holds the report_files table")
+    until.add_argument("--until", type=date.fromisoformat, default=Archive.last, help="the last date of old files")
+    output.add_argument("--output", help="a new folder to write the result to")
 
     parser = ArgumentParser(prog="crawlgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -200,22 +245,31 @@ def _parser() -> ArgumentParser:
     technologies.add_argument("--ranks", type=int, default=Gate.ranks)
     technologies.add_argument("--audits", action="store_true", help="publish the audits report too")
 
-    backfill = command(backfill_histograms, files, store, metrics)
-    backfill.add_argument("--bin-type", choices=ARCHIVED_HISTOGRAMS, help="only metrics with such bins")
+    backfill = command(backfill_histograms, files, store, metrics, declarations, until)
+    backfill.add_argument("--bin-type", choices=HISTOGRAMS, help="only metrics with such bins")
     backfill.add_argument("--force", nargs="+", default=(), help="load these metrics again")
     backfill.add_argument("--retry-backlog", action="store_true", help="try only the files that failed")
-    command(backfill_timeseries, files, store, metrics)
-    command(verify_backfill, files, store)
+    command(backfill_timeseries, files, store, metrics, declarations, until)
+    command(verify_backfill, files, store, declarations, until)
+    whole = command(publish_history, inputs, store, exports, staging, metrics, declarations, until)
+    whole.add_argument("--files", help="folder that holds the old reports/ tree, if not the report_files table")
+    gaps = command(fill_gaps, inputs, store, exports, month, staging, metrics, declarations)
+    gaps.add_argument("--since", required=True, type=date.fromisoformat, help="the first crawl date")
+
+    views = command(latest, store, output)
+    views.add_argument("sql", help="a query")
+    views.add_argument("--today", type=date.fromisoformat, help="read as of this day")
+    search = command(search_bodies, store, month, output)
+    search.add_argument("--searches", required=True, type=Path, help="JSON list of name, pattern and optional type")
 
     streams = command(stream, store)
     streams.add_argument("table", choices=STREAMS)
     streams.add_argument("--arrivals", required=True, help="folder in which staged files appear")
     streams.add_argument("--every", help="keep running, with a batch this often, such as '10 minutes'")
 
-    queries = command(query)
+    queries = command(query, output)
     queries.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")
     queries.add_argument("--input", required=True, help="folder of input tables")
-    queries.add_argument("--output", help="a new folder to write the result to")
     command(list_queries)
     return parser
 
@@ -229,4 +283,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         log.error("Stopped by failed checks: %s", failure)
         return 1
+    except MixedRanks as refusal:
+        log.error("Refused: %s", refusal)
+        return 1
     return 0

@@ -41,7 +41,7 @@ def element_popularity(pages: DataFrame, scratch: Scratch, min_sites: int = MIN_
     named = with_parsed(pages, _COUNTS).selectExpr(
         *crawl, "root_page", "page", f"{document(_COUNTS).keys()} AS elements"
     )
-    sightings = scratch.keep(named, "elements").selectExpr("*", "explode(elements) AS element")
+    sightings = scratch.keep_compact(named, "elements").selectExpr("*", "explode(elements) AS element")
     sites = aggregate(sightings, group, pages="count(DISTINCT root_page)")
     examples = first_rows(sightings.select(*group, "page").distinct(), group, "page", SAMPLE_PAGES)
     samples = aggregate(examples, group, sample_urls="array_join(sort_array(collect_list(page)), ' ')")

@@ -24,46 +24,52 @@ FEATURE_USAGE = Table(
 )
 
 _CRAWL = ["date", "client"]
-_FEATURE = ["id", "feature", "type", *_CRAWL]
+_FEATURE = ["entry", *_CRAWL]
 
 
 def feature_usage(pages: DataFrame, sample_size: int = SAMPLE_URLS) -> DataFrame:
     """Home pages per feature, for every rank that occurs on the date taken as a threshold.
 
-    Pages are counted once, at their best rank, and sampled once. The thresholds are applied to
-    those few counts afterwards, so no page is multiplied by the number of thresholds.
+    Pages are counted once, at their best rank, and sampled once. Running sums then carry those few
+    counts to the later thresholds, so no page is multiplied by the number of thresholds.
     """
     homes = pages.where("is_root_page AND rank IS NOT NULL")
-    uses = homes.selectExpr(*_CRAWL, "page", "rank", "inline(features)")
-    first_uses = first_rows(uses, _FEATURE, "rank, page", sample_size)
-    # A feature's lists are short: a count per distinct rank, and the sample.
-    features = aggregate(
-        union_all([_pages_by_best_rank(uses, _FEATURE), first_uses]),
-        _FEATURE,
-        counts="collect_list(if(pages IS NULL, NULL, struct(rank, pages)))",
-        sample="sort_array(collect_list(if(page IS NULL, NULL, struct(rank, page))))",
+    thresholds = (
+        homes.select("date", "rank")
+        .distinct()
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY date ORDER BY rank) AS step",
+            "int(count(*) OVER (PARTITION BY date)) AS steps",
+        )
+    )
+    # As a struct, an entry with null fields still equals itself in a join.
+    uses = homes.selectExpr(*_CRAWL, "page", "rank", "inline(features)").selectExpr(
+        *_CRAWL, "page", "rank", "struct(id, feature, type) AS entry"
     )
-    num_urls = "aggregate(counts, 0L, (total, at) -> total + if(at.rank <= threshold, at.pages, 0))"
+    first_uses = first_rows(uses, _FEATURE, "rank, page", sample_size)
     return (
-        features.join(_pages_per_threshold(homes), _CRAWL)
-        .selectExpr("*", f"{num_urls} AS num_urls")
-        .where("num_urls > 0")
+        _pages_per_step(uses, _FEATURE, thresholds, "num_urls")
+        .join(_pages_per_step(homes, _CRAWL, thresholds, "total_urls"), [*_CRAWL, "step"])
+        .join(thresholds, ["date", "step"])
+        .join(aggregate(first_uses, _FEATURE, sample="sort_array(collect_list(struct(rank, page)))"), _FEATURE)
         .selectExpr(
             "*",
-            "threshold AS rank",
+            "entry.*",
             "num_urls / total_urls AS pct_urls",
-            "filter(sample, use -> use.rank <= threshold).page AS sample_urls",
+            "filter(sample, use -> use.rank <= rank).page AS sample_urls",
         )
         .select(FEATURE_USAGE.schema.names)
     )
 
 
-def _pages_by_best_rank(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+def _pages_per_step(rows: DataFrame, group: Sequence[str], thresholds: DataFrame, name: str) -> DataFrame:
+    """A group's distinct pages under each threshold ``step``, from the first that has any."""
     best = aggregate(rows, [*group, "page"], rank="min(rank)")
-    return aggregate(best, [*group, "rank"], pages="count(*)")
-
-
-def _pages_per_threshold(homes: DataFrame) -> DataFrame:
-    thresholds = homes.selectExpr("date", "rank AS threshold").distinct()
-    reached = _pages_by_best_rank(homes, _CRAWL).join(thresholds, "date").where("rank <= threshold")
-    return aggregate(reached, [*_CRAWL, "threshold"], total_urls="sum(pages)")
+    onwards = f"OVER (PARTITION BY {', '.join(group)} ORDER BY step)"
+    return (
+        aggregate(best, [*group, "rank"], pages="count(*)")
+        .join(thresholds, ["date", "rank"])
+        .selectExpr("*", f"sum(pages) {onwards} AS {name}", f"nvl(lead(step) {onwards} - 1, steps) AS last_step")
+        .selectExpr(*group, name, "explode(sequence(step, last_step)) AS step")
+    )

@@ -3,12 +3,12 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS
 from crawlgauge.functions.literals import is_in
 from crawlgauge.operators.history import dates_in
-from crawlgauge.sources.store import Store
+from crawlgauge.sources.store import Store, Table
 
 # Crawl dates outside this range are test loads or mistakes.
 EARLIEST_CRAWL, END_OF_CRAWLS = date(2025, 1, 1), date(2099, 1, 1)
@@ -37,7 +37,34 @@ def latest_view(rows: DataFrame, today: date, dates: Iterable[date] | None = Non
     return rows.where(is_in("date", newest))
 
 
-def register_latest_views(store: Store, today: date) -> None:
-    """Make ``latest_pages``, ``latest_requests`` and ``latest_css`` available to SQL."""
-    for name, table in VIEWS.items():
-        latest_view(store.read(table, date=fresh_days(today)), today).createOrReplaceTempView(name)
+def publish_latest_views(store: Store) -> None:
+    """Keep the definitions of the ``VIEWS`` with the store. They name no date, so once is enough."""
+    store.note("views", {name: [table.name, table.columns, table.partition_by] for name, table in VIEWS.items()})
+
+
+class LatestViews:
+    """The views that were published at a store's location, for a reader in any later session."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._store = Store(spark, location)
+        definitions = self._store.recall("views")
+        if definitions is None:
+            raise LookupError(f"No views have been published at {location}")
+        self._tables = {
+            view: Table(name, columns, tuple(partition_by)) for view, (name, columns, partition_by) in definitions.items()
+        }
+
+    @property
+    def names(self) -> list[str]:
+        return list(self._tables)
+
+    def read(self, name: str, today: date | None = None) -> DataFrame:
+        """The newest crawl that the view's table holds at this moment, by default as of the current date."""
+        today = today or date.today()
+        return latest_view(self._store.read(self._tables[name], date=fresh_days(today)), today)
+
+    def sql(self, query: str, today: date | None = None) -> DataFrame:
+        """Run SQL over the views, each read anew."""
+        for name in self._tables:
+            self.read(name, today).createOrReplaceTempView(name)
+        return self._store.spark.sql(query)

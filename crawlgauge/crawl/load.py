@@ -2,14 +2,14 @@
 
 A load replaces its months whole and touches no others, so it can be repeated, or started again
 after any stop, without losing or doubling a row. Repeated rows and retests are published as they
-were staged.
+were staged. A store that was filled with one rank ceiling refuses a load with another.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.crawl.repair import apply_repairs, find_repairs
+from crawlgauge.crawl.repair import repair_pages
 from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS
 from crawlgauge.functions.dates import Months
 from crawlgauge.functions.literals import is_in
@@ -18,7 +18,6 @@ from crawlgauge.quality.gate import ENFORCED, Gate
 from crawlgauge.quality.staging import check_staging
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_CSS, STAGED_PAGES, STAGED_REQUESTS, TECH_CATALOG
-from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 
 KNOWN_CLIENT = is_in("client", CLIENTS)
@@ -39,10 +38,9 @@ def load_checked_pages(inputs: Inputs, store: Store, months: Months) -> None:
 
     Repairing on the way in saves rewriting the month, and no reader sees it unrepaired.
     """
+    store.admit(inputs.max_rank)
     pages = inputs.read(STAGED_PAGES, months).where(KNOWN_CLIENT)
-    with Scratch(store.spark) as scratch:
-        repairs = scratch.keep(find_repairs(pages, inputs.read(TECH_CATALOG)), "repairs")
-        store.replace(PAGES, apply_repairs(pages, repairs), date=months)
+    store.replace(PAGES, repair_pages(pages, inputs.read(TECH_CATALOG)), date=months)
 
 
 def publishable_requests(requests: DataFrame) -> DataFrame:
@@ -52,6 +50,7 @@ def publishable_requests(requests: DataFrame) -> DataFrame:
 
 def load_requests(inputs: Inputs, store: Store, months: Months) -> None:
     """Publish the staged requests, with one read and one shuffle however large they are."""
+    store.admit(inputs.max_rank)
     store.replace(REQUESTS, publishable_requests(inputs.read(STAGED_REQUESTS, months)), date=months)
 
 
@@ -59,4 +58,5 @@ def load_stylesheets(
     inputs: Inputs, store: Store, months: Months, clients: Sequence[str] = CLIENTS
 ) -> None:
     """Publish the staged stylesheets of some clients; those of the other client stay."""
+    store.admit(inputs.max_rank)
     store.replace(CSS, inputs.read(STAGED_CSS, months), date=months, client=clients)

@@ -4,21 +4,24 @@ A page's list is corrupt if it names a technology that the catalog lacks, or giv
 that the catalog does not. Such a list keeps only its known technologies, in order, each with the
 catalog's categories and its own version texts; with none left it becomes null.
 
-Repairs are worked out per distinct list and never see the rest of a page, which is thousands of
-times larger. Kept as a table, they are broadcast when few and shuffled when not.
+The catalog is a constant of the plan and a list is repaired within its row, so pages, which can
+take megabytes each, are never shuffled for it.
 """
 
-from pyspark.sql import DataFrame
+import json
+from zlib import crc32
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.crawl.tables import PAGES
 from crawlgauge.functions.dates import Months
-from crawlgauge.operators.frames import aggregate
 from crawlgauge.operators.history import dates_in
-from crawlgauge.operators.stacks import known_technologies
-from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
 
+# The catalog is curated by hand and has a few thousand entries. Far more means a wrong table.
+MAX_CATALOG_ROWS = 100_000
+
 REPAIR_LOG = Table(
     "technology_repairs",
     """date date, client string, page string, wptid string,
@@ -29,42 +32,41 @@ REPAIR_LOG = Table(
 )
 
 
-def find_repairs(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each distinct corrupt ``technologies`` list, its ``repaired`` form and ``dropped_entries``."""
-    known = known_technologies(catalog)
-    allowed = "array_append(coalesce(listed_categories, array()), NULL)"
-    wrong = f"known IS NULL OR array_size(array_except(categories, {allowed})) > 0"
-    corrupt = (
-        pages.selectExpr("technologies", "inline(technologies)")
-        .join(known, "technology", "left")
-        .where(f"technology IS NOT NULL AND ({wrong})")
-        .select("technologies")
-        .distinct()
-    )
-    entries = (
-        corrupt.selectExpr("technologies", "posexplode(technologies) AS (position, entry)")
-        .selectExpr("technologies", "position", "entry.technology", "entry.info")
-        .join(known, "technology", "left")
-    )
-    restored = "struct(position, struct(technology, listed_categories AS categories, info) AS entry)"
-    return aggregate(
-        entries,
-        ["technologies"],
-        kept=f"sort_array(collect_list(if(known, {restored}, NULL))).entry",
-        dropped_entries="count_if(known IS NULL)",
-    ).selectExpr("technologies", "if(size(kept) > 0, kept, NULL) AS repaired", "dropped_entries")
+def repair_pages(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pages with repaired ``technologies``; ``dropped_entries`` is null where none was due."""
+    buckets, count = _hash_table(catalog)
 
+    def with_listing(entry: Column) -> Column:
+        bucket = buckets[(F.crc32(entry.technology) % count).cast("int")]
+        return entry.withField("listing", F.try_element_at(bucket, entry.technology))
 
-def apply_repairs(pages: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The pages with repaired ``technologies``; ``dropped_entries`` is null where none was due."""
-    technologies = F.expr("if(dropped_entries IS NULL, technologies, repaired)")
+    allowed = "array_append(coalesce(entry.listing.categories, array()), NULL)"
+    wrong = f"entry.listing IS NULL OR array_size(array_except(entry.categories, {allowed})) > 0"
+    restored = "struct(entry.technology, entry.listing.categories, entry.info)"
     return (
-        pages.join(repairs, "technologies", "left")
-        .withColumn("technologies", technologies)
-        .selectExpr(*pages.columns, "dropped_entries")
+        pages.withColumn("entries", F.transform("technologies", with_listing))
+        .selectExpr(
+            "*",
+            f"exists(entries, entry -> entry.technology IS NOT NULL AND ({wrong})) AS corrupt",
+            f"transform(filter(entries, entry -> entry.listing IS NOT NULL), entry -> {restored}) AS kept",
+        )
+        .withColumn("technologies", F.expr("if(corrupt, if(size(kept) > 0, kept, NULL), technologies)"))
+        .selectExpr(*pages.columns, "if(corrupt, bigint(size(entries) - size(kept)), NULL) AS dropped_entries")
     )
 
 
+def _hash_table(catalog: DataFrame) -> tuple[Column, int]:
+    """The catalog as small maps, one per hash bucket, since Spark searches a map from end to end."""
+    entries = catalog.select("name", "categories").limit(MAX_CATALOG_ROWS + 1).collect()
+    if len(entries) > MAX_CATALOG_ROWS:
+        raise ValueError(f"The technology catalog has more than {MAX_CATALOG_ROWS} rows")
+    buckets = [{} for _ in range(len(entries) // 4 + 1)]
+    for name, categories in entries:
+        buckets[crc32(name.encode()) % len(buckets)][name] = {"categories": categories}
+    schema = "array<map<string, struct<categories: array<string>>>>"
+    return F.from_json(F.lit(json.dumps(buckets)), schema), len(buckets)
+
+
 def repair_stored_pages(store: Store, catalog: DataFrame, months: Months) -> DataFrame:
     """Repair months that are already published, for example after the catalog was corrected.
 
@@ -72,11 +74,9 @@ def repair_stored_pages(store: Store, catalog: DataFrame, months: Months) -> Dat
     ``technology_repairs`` table, and returned from there. Should the job be killed in the instant
     in which a month's new files take the place of the old, load that month again from staging.
     """
-    pages = store.read(PAGES, date=months)
-    with Scratch(store.spark) as scratch:
-        repairs = scratch.keep(find_repairs(pages, catalog), "repairs")
-        corrupt = apply_repairs(pages, repairs).where("dropped_entries IS NOT NULL")
-        affected = dates_in(corrupt)
-        log = store.publish(REPAIR_LOG, corrupt, date=affected)
-        store.replace(PAGES, apply_repairs(pages, repairs), date=affected)
+    repaired = repair_pages(store.read(PAGES, date=months), catalog)
+    corrupt = repaired.where("dropped_entries IS NOT NULL")
+    affected = dates_in(corrupt)
+    log = store.publish(REPAIR_LOG, corrupt, date=affected)
+    store.replace(PAGES, repaired, date=affected)
     return log

@@ -3,31 +3,29 @@
 from dataclasses import replace
 
 from crawlgauge.sources.schemas import STAGED_CSS, STAGED_PAGES, STAGED_REQUESTS
+from crawlgauge.sources.store import Table
 
-_BY_RANK = ("client", "is_root_page", "rank")
-_BY_TYPE = ("client", "is_root_page", "type", "rank")
 
-PAGES = replace(STAGED_PAGES, name="crawl_pages", cluster_by=_BY_RANK, order_by=(*_BY_RANK, "page"))
-REQUESTS = replace(STAGED_REQUESTS, name="crawl_requests", cluster_by=_BY_TYPE, order_by=_BY_TYPE)
+def _ordered(table: Table, name: str, *order_by: str, ties: tuple[str, ...] = ()) -> Table:
+    """A table whose months are in order; ``ties`` divide a large run of equal rows among files."""
+    return replace(table, name=name, order_by=order_by, range_by=(*order_by, *ties), wide_rows=True)
+
+
+_REQUEST = ("page", "index")
+
+PAGES = _ordered(STAGED_PAGES, "crawl_pages", "client", "is_root_page", "rank", "page", ties=("wptid",))
+REQUESTS = _ordered(STAGED_REQUESTS, "crawl_requests", "client", "is_root_page", "type", "rank", ties=_REQUEST)
 
 # Divided by client too, so that one client can be loaded again on its own.
-CSS = replace(
-    STAGED_CSS,
-    name="crawl_css",
-    partition_by=("date", "client"),
-    cluster_by=("is_root_page", "rank"),
-    order_by=("is_root_page", "rank", "page"),
-)
+CSS = _ordered(replace(STAGED_CSS, partition_by=("date", "client")), "crawl_css", "is_root_page", "rank", "page")
 
+# A sample is a few percent of a month, and its filter skips the rest, so it can be read twice.
 SAMPLES = {
-    PAGES: replace(PAGES, name="pages_10k"),
-    REQUESTS: replace(REQUESTS, name="requests_10k"),
-    CSS: replace(CSS, name="css_10k"),
+    table: replace(table, name=name, wide_rows=False)
+    for table, name in ((PAGES, "pages_10k"), (REQUESTS, "requests_10k"), (CSS, "css_10k"))
 }
 
 PAGES_FLAT = replace(PAGES, name="pages_flat")
-REQUESTS_FLAT = replace(
-    REQUESTS, name="requests_flat", cluster_by=(*_BY_RANK, "type"), order_by=(*_BY_RANK, "type")
-)
+REQUESTS_FLAT = _ordered(STAGED_REQUESTS, "requests_flat", "client", "is_root_page", "rank", "type", ties=_REQUEST)
 
 STAGED = {PAGES: STAGED_PAGES, REQUESTS: STAGED_REQUESTS, CSS: STAGED_CSS}

@@ -37,6 +37,18 @@ def month_range(first: date, last: date) -> list[date]:
     return [add_months(first, offset) for offset in range(span + 1)]
 
 
+def crawl_range(first: date, last: date) -> list[date]:
+    """The scheduled crawls from ``first`` to ``last``, both included: mid-month ones too."""
+    if first > last:
+        raise ValueError(f"The first date, {first}, is after the last, {last}")
+    scheduled = (
+        month.replace(day=day)
+        for month in month_range(first.replace(day=1), last)
+        for day in ((1, 15) if month.year <= LAST_YEAR_OF_TWO_CRAWLS else (1,))
+    )
+    return [day for day in scheduled if first <= day <= last]
+
+
 def month_number(day: date) -> int:
     """The month as the number YYYYMM, which keys the field tables."""
     return day.year * 100 + day.month

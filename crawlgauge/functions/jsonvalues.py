@@ -1,30 +1,44 @@
 """Reading typed values out of schemaless JSON text.
 
-A text column is parsed once into a variant (``parsed``) and then read by path (``document``)::
+A text column is parsed once into a variant (``with_parsed``) and then read by path (``document``)::
 
-    pages.selectExpr(parsed("summary")).selectExpr(document("summary")["bytesTotal"].number())
+    with_parsed(pages, "summary").selectExpr(document("summary")["bytesTotal"].number())
 
 Crawl agents write numbers as text, leave keys out and cut documents short, so there are three
 ways to read a number: ``strict_number`` fails on a wrong type, ``number`` gives null for it and
 ``lax_number`` also accepts a quoted number. Invalid JSON reads as null in all three.
+
+Spark's parser also refuses some valid documents, which must not pass for invalid ones. Where a huge
+string is the reason, the document is parsed without its long strings, and only reading one of those
+as ``text`` is an error. A complete document that nests a thousand levels deep, has a number of a
+thousand digits or is too large even then fails the job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from secrets import token_hex
 
 from crawlgauge.functions.literals import literal
 
-# Spark stops parsing after the first value and ignores what follows. Inside this envelope,
-# trailing text is a syntax error, as it should be.
-_ENVELOPE_START, _ENVELOPE_END, _ENVELOPE_PATH = '[[{"v":', "}]]", "$[0][0].v"
+# Spark stops parsing after the first value and ignores what follows. So a text is parsed as the
+# first element of an array, and was exactly one value if the second is this seal, which it cannot know.
+_SEAL = token_hex(8)
+_LEFT_OUT = f"left out {_SEAL}"
+
+# The parser's limits: the longest key, the longest number, and a size that it always accepts.
+_LONG_STRING, _LONG_NUMBER, _SAFE_BYTES = 50_000, 1000, 16 << 20
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_UP_TO_LONG_STRING = rf'\G((?:[^"]++|"{_VALID_CHARACTER}{{0,{_LONG_STRING // 2}}}+")*+)"{_VALID_CHARACTER}*+"'
 
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _WHITE_SPACE = r"\s"
 
 # Whole strings and other tokens, then the gap after them. Possessive, so long texts need no stack.
-_UP_TO_WHITE_SPACE = r'((?:[^"\s]++|"(?:[^"\\]++|\\.)*+")*+)\s*+'
+_UP_TO_WHITE_SPACE = rf'((?:[^"\s]++|{_STRING})*+)\s*+'
 
 
 @dataclass(frozen=True)
@@ -67,7 +81,10 @@ class Json:
 
     def text(self) -> str:
         """The value if it is a JSON string."""
-        return f"CASE WHEN schema_of_variant({self.cast()}) = 'STRING' THEN {self.lax_text()} END"
+        return (
+            f"CASE WHEN {self.lax_text()} = '{_LEFT_OUT}' THEN raise_error('A JSON string is too long to read') "
+            f"WHEN schema_of_variant({self.cast()}) = 'STRING' THEN {self.lax_text()} END"
+        )
 
     def lax_text(self) -> str:
         """A string as it is, any other value but null as JSON text."""
@@ -98,15 +115,48 @@ class Json:
         return f"map_keys({self.members()})"
 
 
-def parsed(text: str) -> str:
-    """A select item that parses a JSON text column, or struct field, for ``document`` to read."""
-    wrapped = f"concat({literal(_ENVELOPE_START)}, {text}, {literal(_ENVELOPE_END)})"
-    return f"try_parse_json({wrapped}) AS {document(text).variant}"
+def parsing_steps(column: str) -> tuple[str, str, str]:
+    """Select items that, one after the other, parse a text column or struct field for ``document``."""
+    variant = document(column).variant
+    text, unchecked = f"{variant}_text", f"{variant}_unchecked"
+    attempts = (f"try_parse_json(concat('[', {source}, ',\"{_SEAL}\"]'))" for source in (text, _shortened(text)))
+    complaint = f"concat('{column} holds JSON beyond the limits of the parser: ', left({text}, 200))"
+    checked = f"""CASE
+        WHEN try_variant_get({unchecked}, '$[1]', 'string') = '{_SEAL}' THEN {unchecked}
+        WHEN {unchecked} IS NULL AND {_beyond_limits(text)} THEN raise_error({complaint}) END"""
+    return f"{column} AS {text}", f"coalesce({', '.join(attempts)}) AS {unchecked}", f"{checked} AS {variant}"
+
+
+def nests_too_deeply(text: str) -> str:
+    """Whether a text's brackets are balanced, yet even alone too deep for the parser; never null."""
+    brackets = _brackets(text)
+    as_arrays = f"concat('[', replace({brackets}, '][', '],['), ']')"
+    return f"({_balanced(brackets)} AND try_parse_json({as_arrays}) IS NULL) IS TRUE"
+
+
+def _shortened(text: str) -> str:
+    return f"regexp_replace({text}, {literal(_UP_TO_LONG_STRING)}, '$1\"{_LEFT_OUT}\"')"
+
+
+def _beyond_limits(text: str) -> str:
+    long_number = literal(rf'\A(?:[^"0-9]++|{_STRING}|[0-9.eE+-]{{1,{_LONG_NUMBER}}}+(?![0-9]))*+[0-9]')
+    oversized = f"(octet_length({_shortened(text)}) > {_SAFE_BYTES} OR {text} RLIKE {long_number})"
+    return f"({nests_too_deeply(text)} OR {oversized} AND {_balanced(_brackets(text))})"
+
+
+def _brackets(text: str) -> str:
+    """The brackets outside strings, all made square. A broken string ends them with a quote."""
+    others = literal(rf'"{_VALID_CHARACTER}*+"|[^"\[\]{{}}]++|(")(?s:.*)')
+    return f"translate(regexp_replace({text}, {others}, '$1'), '{{}}', '[]')"
+
+
+def _balanced(brackets: str) -> str:
+    return f"2 * length(replace({brackets}, ']', '')) = length({brackets})"
 
 
 def document(text: str) -> Json:
-    """The root of a JSON text column that was selected with ``parsed``."""
-    return Json(f"{text.replace('.', '_')}_parsed", _ENVELOPE_PATH)
+    """The root of a JSON text column that was passed to ``with_parsed``."""
+    return Json(f"{text.replace('.', '_')}_parsed", "$[0]")
 
 
 def has_content(text: str) -> str:

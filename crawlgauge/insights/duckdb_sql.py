@@ -84,3 +84,33 @@ QUARTERLY_WEIGHTS = f"""
 SELECT date_trunc('quarter', date)::DATE AS quarter_start, client, lens, list(weight) AS weights
 FROM (SELECT *, {number("summary", "bytesTotal")} AS weight FROM {HOME_PAGES})
 WHERE weight > 0 GROUP BY ALL"""
+
+RESPONSE_BODY_SEARCH = r"""
+WITH searches(search, wanted, pattern) AS (VALUES
+    ('doctype', 'html', '(?i)<!DOCTYPE html'), ('document_write', 'script', 'document\.write\('),
+    ('long_number', 'script', '[0-9]{3,}'), ('non_ascii', NULL, '[^\x00-\x7F]'))
+SELECT date, client, search, count(*) AS bodies, count(*) FILTER (found > 0) AS matching_bodies,
+    sum(found)::BIGINT AS matches, count(DISTINCT root_page) FILTER (found > 0) AS sites,
+    sites / count(DISTINCT root_page) AS site_share, min(url) FILTER (found > 0) AS sample_url
+FROM (SELECT *, len(regexp_extract_all(response_body, pattern)) AS found FROM staged_requests, searches
+      WHERE response_body IS NOT NULL AND (wanted IS NULL OR type = wanted))
+GROUP BY date, client, search"""
+
+RESOURCE_CACHE_LIFETIMES = rf"""
+WITH requests AS (
+    SELECT date, client, type, url, {text("payload", "_body_hash")} AS hash,
+        [lower(trim(piece, ' ')) FOR piece IN flatten([regexp_split_to_array(h.value, '[,\n]')
+            FOR h IN response_headers IF lower(h.name) = 'cache-control'])] AS pieces
+    FROM staged_requests),
+resources AS MATERIALIZED (
+    SELECT date, client, type, url, list(DISTINCT hash ORDER BY hash) AS hashes,
+        min(if(list_has_any(pieces, ['no-store', 'no-cache']), 0,
+            list_min([p[9:]::DOUBLE FOR p IN pieces IF regexp_full_match(p, 'max-age=[0-9]+')]))) AS lifetime
+    FROM requests WHERE hash IS NOT NULL GROUP BY ALL)
+SELECT a.date, a.client, a.type,
+    CASE WHEN a.lifetime IS NULL THEN 'unstated' WHEN a.lifetime = 0 THEN 'uncached'
+         WHEN a.lifetime <= 86400 THEN 'short' ELSE 'long' END AS policy,
+    count(*) AS resources, count(b.url) AS seen_again, count(*) FILTER (a.hashes = b.hashes) AS unchanged
+FROM resources a LEFT JOIN resources b ON b.date = a.date + INTERVAL 1 MONTH AND a.client = b.client
+    AND a.url = b.url AND a.type IS NOT DISTINCT FROM b.type
+GROUP BY ALL"""

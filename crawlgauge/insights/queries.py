@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.functions.lenses import LENSES
-from crawlgauge.insights import headers, hosts, linkage, stylesheets, weight
+from crawlgauge.insights import bodies, caching, headers, hosts, linkage, stylesheets, weight
 from crawlgauge.metrics.observations import REQUESTS
 from crawlgauge.sources.inputs import Inputs, read_tables
 from crawlgauge.sources.schemas import STAGED_CSS, STAGED_PAGES, STAGED_REQUESTS
@@ -32,6 +32,16 @@ def response_header_adoption(spark: SparkSession, folder: str) -> DataFrame:
     return headers.header_adoption(REQUESTS.observe(Inputs(spark, folder), EVERY_MONTH, LENSES))
 
 
+def response_body_search(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bodies and sites match each of the declared searches."""
+    return bodies.search_bodies(*read_tables(spark, folder, STAGED_REQUESTS))
+
+
+def resource_cache_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many resources of each caching policy were unchanged a month later."""
+    return caching.cache_lifetimes(*read_tables(spark, folder, STAGED_REQUESTS))
+
+
 def css_property_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The share of pages that use each CSS property."""
     return stylesheets.property_usage(*read_tables(spark, folder, STAGED_CSS), Scratch(spark))

@@ -1,9 +1,12 @@
 """Which CSS properties pages use."""
 
-from pyspark.sql import DataFrame
+import json
 
-from crawlgauge.functions.jsonvalues import Json, document
-from crawlgauge.operators.frames import aggregate, union_all, with_parsed
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crawlgauge.functions.jsonvalues import Json, document, nests_too_deeply
+from crawlgauge.operators.frames import aggregate, union_all, with_parsed, with_values
 from crawlgauge.sources.scratch import Scratch
 
 # Rules nest without limit. This many levels are read per pass; deeper rules wait for the next.
@@ -32,16 +35,41 @@ def property_usage(sheets: DataFrame, scratch: Scratch) -> DataFrame:
 
 def declared_properties(sheets: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per declaration, at any depth, with its page and the property's ``name``."""
-    passes = []
-    pending, rules = with_parsed(sheets, "css"), document("css")["stylesheet"]["rules"]
-    while True:
-        passes.append(scratch.keep(_read_levels(pending, rules), "declarations"))
-        pending, rules = passes[-1].selectExpr(*_PAGE, "explode(deeper) AS nested"), Json("nested")
-        if pending.isEmpty():
-            return union_all(found.selectExpr(*_PAGE, "explode(names) AS name") for found in passes)
+    marked = with_values(sheets, too_deep=nests_too_deeply("css")).selectExpr(
+        *_PAGE, "if(too_deep, NULL, css) AS css", "if(too_deep, css, NULL) AS refused"
+    )
+    top = _read_levels(with_parsed(marked, "css"), document("css")["stylesheet"]["rules"], "refused")
+    passes = [scratch.keep_compact(top, "declarations")]
+    while not (pending := passes[-1].selectExpr(*_PAGE, "explode(deeper) AS nested")).isEmpty():
+        passes.append(scratch.keep(_read_levels(pending, Json("nested")), "declarations"))
+    if not (refused := passes[0].where("refused IS NOT NULL")).isEmpty():
+        passes.append(refused.withColumn("names", _names_by_python("refused")))
+    return union_all(found.selectExpr(*_PAGE, "explode(names) AS name") for found in passes)
+
+
+def _names_by_python(css: str) -> Column:
+    """The property names of the rare sheet that nests more deeply than Spark's parser can go."""
+
+    def objects(parent: object, key: str) -> list[dict]:
+        listed = parent.get(key) if isinstance(parent, dict) else None
+        return [item for item in listed if isinstance(item, dict)] if isinstance(listed, list) else []
+
+    @F.udf("array<string>", useArrow=True)
+    def names(text: str) -> list[str]:
+        try:
+            sheet = json.loads(text, parse_int=float, parse_constant=int)  # int refuses NaN and Infinity.
+        except ValueError:
+            return []
+        rules = objects(sheet.get("stylesheet"), "rules") if isinstance(sheet, dict) else []
+        for rule in rules:
+            rules.extend(objects(rule, "rules"))
+        found = (declared.get("property") for rule in rules for declared in objects(rule, "declarations"))
+        return [name for name in found if isinstance(name, str)]
+
+    return names(css)
 
 
-def _read_levels(rows: DataFrame, rules: Json) -> DataFrame:
+def _read_levels(rows: DataFrame, rules: Json, *carried: str) -> DataFrame:
     """The property ``names`` in the top levels of a rule list, and the ``deeper`` lists below."""
     rules_type = "variant"
     for _ in range(LEVELS_PER_PASS):
@@ -51,6 +79,6 @@ def _read_levels(rows: DataFrame, rules: Json) -> DataFrame:
         levels.append(f"flatten(array_compact({levels[-1]}.rules))")
     declarations = ", ".join(f"flatten(array_compact({level}.declarations))" for level in levels)
     names = f"transform(concat({declarations}), declared -> {Json('declared.property').text()})"
-    return rows.selectExpr(*_PAGE, f"{rules.cast(rules_type)} AS tree").selectExpr(
-        *_PAGE, f"array_compact({names}) AS names", f"array_compact({levels[-1]}.rules) AS deeper"
+    return rows.selectExpr(*_PAGE, *carried, f"{rules.cast(rules_type)} AS tree").selectExpr(
+        *_PAGE, *carried, f"array_compact({names}) AS names", f"array_compact({levels[-1]}.rules) AS deeper"
     )

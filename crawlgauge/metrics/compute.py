@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from crawlgauge.concurrency import run_together
@@ -10,7 +11,7 @@ from crawlgauge.functions.lenses import Lens
 from crawlgauge.functions.literals import aliased
 from crawlgauge.metrics.observations import Observations
 from crawlgauge.metrics.registry import Registry
-from crawlgauge.metrics.reports import CHART, Report
+from crawlgauge.metrics.reports import CHART, HISTOGRAM, Report
 from crawlgauge.metrics.tables import grouped, metric_names, report_table
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.scratch import Scratch
@@ -18,7 +19,11 @@ from crawlgauge.sources.store import Store
 
 
 def compute_reports(registry: Registry, inputs: Inputs, store: Store, months: Months) -> None:
-    """Replace the given months of the registry's reports. Nothing else in the store changes."""
+    """Replace the given months of the registry's reports.
+
+    Nothing else in the store changes, and neither does a month without a crawl to compute it from.
+    """
+    store.admit(inputs.max_rank)
     run_together(
         store.spark,
         (
@@ -28,6 +33,11 @@ def compute_reports(registry: Registry, inputs: Inputs, store: Store, months: Mo
     )
 
 
+def computable_dates(report: Report, inputs: Inputs, months: Months) -> list[date]:
+    """The months that a run replaces. A histogram's backfilled rows give way only to home pages."""
+    return report.source.dates(inputs, months, pages="is_root_page" if report.kind == HISTOGRAM else "true")
+
+
 def measure(
     reports: Sequence[Report], lenses: Sequence[Lens], inputs: Inputs, months: Months
 ) -> Observations:
@@ -44,15 +54,17 @@ def _compute_source(
     with Scratch(store.spark) as scratch:
         if len(shapes) > 1:
             # The few numbers per row are tiny beside the JSON, which is then parsed only once.
-            measured = replace(measured, rows=scratch.keep(measured.rows, "measures"))
+            measured = replace(measured, rows=scratch.keep_compact(measured.rows, "measures"))
         run_together(
-            store.spark, (partial(_store_shape, shape, measured, store, months) for shape in shapes)
+            store.spark, (partial(_store_shape, shape, measured, inputs, store, months) for shape in shapes)
         )
 
 
 def _store_shape(
-    reports: Sequence[Report], measured: Observations, store: Store, months: Months
+    reports: Sequence[Report], measured: Observations, inputs: Inputs, store: Store, months: Months
 ) -> None:
+    if any(map(store.exists, set(map(report_table, reports)))):
+        months = computable_dates(reports[0], inputs, months)
     summary = reports[0].summarise(reports, measured)
     layouts = grouped(reports, lambda report: report.outputs())
     with Scratch(store.spark) as scratch:
@@ -61,7 +73,7 @@ def _store_shape(
 
         def write(alike: Sequence[Report]) -> None:
             values = {output.name: output.sql for output in alike[0].outputs()}
-            rows = summary.selectExpr(*CHART, *aliased(values))
+            rows = summary.selectExpr(*CHART, *aliased(values), "'crawl' AS source")
             store.replace(report_table(alike[0]), rows, metric=metric_names(alike), date=months)
 
         run_together(store.spark, (partial(write, alike) for alike in layouts))

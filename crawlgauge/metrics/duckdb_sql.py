@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from crawlgauge.backfill.duckdb_sql import BACKFILL_HISTOGRAM_FILES
 from crawlgauge.functions.duckdb_sql import (
     HAS_REPORT,
     HOME_PAGE_REQUESTS,
@@ -369,6 +370,17 @@ SELECT {_LENS_FOLDER} || 'numUrls.json' AS path,
     client, urls
 FROM ({URL_COUNT_SERIES}) AS counts"""
 
+PUBLISH_HISTOGRAM_HISTORY = f"""
+WITH computed AS MATERIALIZED (FROM ({PAGE_BYTES_HISTOGRAMS}) UNION ALL BY NAME FROM ({REQUEST_COUNT_HISTOGRAMS})),
+archived AS (
+    FROM ({BACKFILL_HISTOGRAM_FILES})
+    WHERE metric NOT IN {(*_BYTES, *_COUNTS, "tcp")} OR date NOT IN (SELECT date FROM staged_pages WHERE is_root_page))
+SELECT {_LENS_FOLDER} || strftime(date, '%Y_%m_%d') || '/' || metric || '.json' AS path,
+    row_number() OVER (PARTITION BY metric, lens, date ORDER BY client NULLS FIRST, bin NULLS FIRST,
+        volume NULLS FIRST, pdf NULLS FIRST, cdf NULLS FIRST) - 1 AS position,
+    client, volume::DOUBLE AS volume, bin::DOUBLE AS bin, pdf, cdf
+FROM (FROM computed UNION ALL BY NAME FROM archived)"""
+
 CUSTOM_METRIC_REPORT = distribution(f"""
 SELECT 'jsShare' AS metric, {_POINT}, (floor(20 * js / total) * 5)::BIGINT AS bin,
     count(*) AS volume

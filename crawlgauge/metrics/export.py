@@ -1,19 +1,21 @@
 """Publishing stored reports as the JSON files that the website reads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import to_folder_date
+from crawlgauge.functions.literals import is_in
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM, Report
-from crawlgauge.metrics.tables import grouped, read_history, read_reports, report_table
+from crawlgauge.metrics.tables import grouped, read_history, report_table
 from crawlgauge.operators.frames import small_frame, union_all
 from crawlgauge.sources.exports import export_json_arrays, json_object
-from crawlgauge.sources.report_files import HISTOGRAM_VALUES, report_path
-from crawlgauge.sources.store import Store
+from crawlgauge.sources.files import FileSystem
+from crawlgauge.sources.report_files import report_path
+from crawlgauge.sources.store import Store, Table
 
 MILLISECONDS_PER_DAY = 86_400_000
 
@@ -31,53 +33,70 @@ class ReportFile(NamedTuple):
 REPORT_FILE_COLUMNS = "kind string, metric string, lens string, date date, path string"
 
 
+def histogram_file(metric: str, lens: str, day: date) -> ReportFile:
+    return ReportFile(HISTOGRAM, metric, lens, day, report_path(metric, lens, day))
+
+
 def export_reports(
-    registry: Registry, store: Store, months: Sequence[date], folder: str
+    registry: Registry,
+    store: Store,
+    months: Sequence[date],
+    folder: str,
+    computed: Callable[[Report], Sequence[date]] | None = None,
 ) -> list[ReportFile]:
     """Write the files that change when ``months`` are computed, and list them.
 
     Those are each histogram's files of these months and each timeseries with its whole history.
-    A lens without rows gets an empty array.
+    A lens without rows gets an empty array. If only some of the months were ``computed`` for a
+    report's source, the existing files that hold none of those are left as they are.
     """
+    published = FileSystem(store.spark, folder)
 
     def export(reports: Sequence[Report]) -> list[ReportFile]:
-        lenses = [lens.name for lens in registry.lenses]
-        write = _export_histograms if reports[0].kind == HISTOGRAM else _export_timeseries
-        return write(reports, lenses, store, months, folder)
+        files, due = [], []
+        for alike in grouped(reports, lambda report: report.source):
+            fresh = computed(alike[0]) if computed else months
+            for file in _files_of(alike, [lens.name for lens in registry.lenses], months):
+                files.append(file)
+                changed = file.date in fresh if file.kind == HISTOGRAM else fresh
+                if changed or not published.exists(f"{folder}/{file.path}"):
+                    due.append(file)
+        if reports[0].kind == HISTOGRAM:
+            export_histograms(store, set(map(report_table, reports)), due, folder)
+        else:
+            _export_timeseries(store, reports, due, folder)
+        return files
 
     kinds = grouped(registry.reports, lambda report: report.kind) if months else []
     written = run_together(store.spark, (partial(export, reports) for reports in kinds))
     return [file for files in written for file in files]
 
 
-def _export_histograms(
-    reports: Sequence[Report], lenses: list[str], store: Store, months: Sequence[date], folder: str
-) -> list[ReportFile]:
-    files = [
-        ReportFile(report.kind, report.metric, lens, month, report_path(report.metric, lens, month))
-        for report in reports
-        for lens in lenses
-        for month in months
-    ]
-    entry = json_object("client", *HISTOGRAM_VALUES)
+def export_histograms(store: Store, tables: Iterable[Table], files: Sequence[ReportFile], folder: str) -> None:
+    """Write some histogram files from the rows of the ``tables``, backfilled and computed alike."""
+    whole, fractional = (
+        json_object("client", f"{volume} AS volume", "bin", "pdf", "cdf") for volume in ("bigint(volume)", "volume")
+    )
     entries = union_all(
-        read_reports(store, alike, months).selectExpr("*", f"{entry} AS entry")
-        for alike in grouped(reports, report_table)
+        store.read(table, metric=sorted({file.metric for file in files}))
+        .where(is_in("date", {file.date for file in files}))
+        .selectExpr("*", f"if(volume = try_cast(volume AS bigint), {whole}, {fractional}) AS entry")
+        for table in tables
     )
-    paths = small_frame(store.spark, files, REPORT_FILE_COLUMNS)
-    entries = entries.join(paths, ["metric", "lens", "date"])
-    export_json_arrays(entries, "client, bin", [file.path for file in files], folder)
-    return files
+    entries = entries.join(small_frame(store.spark, files, REPORT_FILE_COLUMNS), ["metric", "lens", "date"])
+    export_json_arrays(entries, "client, bin, volume, pdf, cdf", [file.path for file in files], folder)
 
 
-def _export_timeseries(
-    reports: Sequence[Report], lenses: list[str], store: Store, months: Sequence[date], folder: str
-) -> list[ReportFile]:
-    files = [
-        ReportFile(report.kind, report.metric, lens, max(months), report_path(report.metric, lens))
-        for report in reports
-        for lens in lenses
-    ]
+def _files_of(alike: Sequence[Report], lenses: Sequence[str], months: Sequence[date]) -> Iterable[ReportFile]:
+    for report in alike:
+        for lens in lenses:
+            if report.kind == HISTOGRAM:
+                yield from (histogram_file(report.metric, lens, month) for month in months)
+            else:
+                yield ReportFile(report.kind, report.metric, lens, max(months), report_path(report.metric, lens))
+
+
+def _export_timeseries(store: Store, reports: Sequence[Report], files: Sequence[ReportFile], folder: str) -> None:
     entries = union_all(
         read_history(store, alike).selectExpr(
             "metric", "lens", "date", "client", f"{_timeseries_entry(alike[0])} AS entry"
@@ -87,7 +106,6 @@ def _export_timeseries(
     paths = small_frame(store.spark, files, REPORT_FILE_COLUMNS).drop("date")
     entries = entries.join(paths, ["metric", "lens"])
     export_json_arrays(entries, "date, client DESC", [file.path for file in files], folder)
-    return files
 
 
 def _timeseries_entry(report: Report) -> str:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.dates import Months, yyyymm
+from crawlgauge.functions.dates import Months, month_number, yyyymm
+from crawlgauge.functions.jsonvalues import document
 from crawlgauge.functions.lenses import Lens
 from crawlgauge.functions.literals import literal
 from crawlgauge.functions.urls import home_page
 from crawlgauge.functions.vitals import IS_CRAWLED_DEVICE, client_of
 from crawlgauge.operators.frames import aggregate, with_parsed
+from crawlgauge.operators.history import dates_in
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import (
     CUSTOM_METRICS,
@@ -21,6 +24,7 @@ from crawlgauge.sources.schemas import (
     STAGED_PAGES,
     STAGED_REQUESTS,
 )
+from crawlgauge.sources.store import Table
 
 REQUEST_PAGE_KEY = ("date", "client", "page", "rank")
 FIELD_PAGE_KEY = ("yyyymm", "client", "page")
@@ -40,21 +44,28 @@ class Observations:
 
     ``home_pages`` has one row per key. Its array ``lens_tests`` says how many tests of the page
     meet each of the ``lenses``: repeated tests are a weight, and cannot blow up the join. Page
-    tests carry that array themselves and have no ``home_pages``.
+    tests carry that array themselves and have no ``home_pages``. The JSON columns among the
+    ``documents`` are parsed when an expression first reads from them.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     lenses: Sequence[Lens]
     home_pages: DataFrame | None = None
+    documents: Sequence[str] = ()
 
     def select(self, *expressions: str) -> Observations:
         """The keys and the given SQL expressions of every row."""
-        return replace(self, rows=self.rows.selectExpr(*self.keys, *expressions))
+        read = [name for name in self.documents if any(document(name).variant in sql for sql in expressions)]
+        return replace(self, rows=with_parsed(self.rows, *read).selectExpr(*self.keys, *expressions), documents=())
 
     def where(self, condition: str) -> Observations:
         return replace(self, rows=self.rows.where(condition))
 
+    def rebalanced(self) -> Observations:
+        """The rows in partitions of a good size. A sketch per split of the scan would outweigh them."""
+        return replace(self, rows=self.rows.hint("rebalance"))
+
     def summed_per_page(self, amounts: Sequence[str], by: Sequence[str] = ()) -> Observations:
         """Add up ``amounts`` over the rows of a page, so that pages are shuffled, not requests."""
         if self.home_pages is None:
@@ -66,8 +77,7 @@ class Observations:
         """Each row once per ``lens`` of its page, with the number of ``tests`` that meet it."""
         rows = self.rows
         if self.home_pages is not None:
-            # Both sides grow with the crawl. Hashing the narrow, unique one spares sorting the other.
-            rows = rows.join(self.home_pages.hint("shuffle_hash"), list(self.keys))
+            rows = rows.join(self.home_pages, list(self.keys))
         lenses = (f"{literal(lens.name)}, lens_tests[{n}]" for n, lens in enumerate(self.lenses))
         each_lens = f"stack({len(self.lenses)}, {', '.join(lenses)}) AS (lens, tests)"
         return rows.selectExpr("*", each_lens).where("tests > 0")
@@ -75,12 +85,21 @@ class Observations:
 
 @dataclass(frozen=True)
 class Source:
-    """A kind of observations. They are ready ``lag`` months after the crawl they describe."""
+    """A kind of observations, made of a ``table``'s rows, ready ``lag`` months after their crawl."""
 
     name: str
+    table: Table
     observe: Callable[[Inputs, Months, Sequence[Lens]], Observations]
     lag: int = 0
 
+    def dates(self, inputs: Inputs, months: Months, pages: str) -> list[date]:
+        """Those of the months that have page tests meeting the condition ``pages``, and rows of the table."""
+        crawled = dates_in(inputs.read(STAGED_PAGES, months).where(pages))
+        if self.table == STAGED_PAGES or not crawled:
+            return crawled
+        present = {key for (key,) in inputs.read(self.table, crawled).select(*self.table.partition_by).distinct().collect()}
+        return [day for day in crawled if present & {day, month_number(day)}]
+
 
 def _home_page_tests(inputs: Inputs, months: Months) -> DataFrame:
     return inputs.read(STAGED_PAGES, months).where("is_root_page")
@@ -101,13 +120,13 @@ def _pages(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observatio
     met = ", ".join(f"if({lens.condition}, 1L, 0L)" for lens in lenses)
     tests = _home_page_tests(inputs, months).selectExpr("*", f"array({met}) AS lens_tests")
     keys = ("date", "client", "page", "lens_tests")
-    return Observations(with_parsed(tests, *PAGE_DOCUMENTS), keys, lenses)
+    return Observations(tests, keys, lenses, documents=PAGE_DOCUMENTS)
 
 
 def _requests(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observations:
     rows = inputs.read(STAGED_REQUESTS, months).where("is_root_page")
-    rows = with_parsed(rows, "summary", "payload")
-    return _of_home_pages(rows, REQUEST_PAGE_KEY, _home_page_tests(inputs, months), lenses)
+    observed = _of_home_pages(rows, REQUEST_PAGE_KEY, _home_page_tests(inputs, months), lenses)
+    return replace(observed, documents=("summary", "payload"))
 
 
 def _field_devices(inputs: Inputs, months: Months, lenses: Sequence[Lens]) -> Observations:
@@ -126,9 +145,9 @@ def _field_histograms(inputs: Inputs, months: Months, lenses: Sequence[Lens]) ->
     return _of_home_pages(rows, FIELD_PAGE_KEY, _home_page_tests(inputs, months), lenses)
 
 
-PAGES = Source("pages", _pages)
-REQUESTS = Source("requests", _requests)
-VISITS = Source("visits", _field_devices, lag=1)
-VISIT_HISTOGRAMS = Source("visit_histograms", _field_histograms, lag=1)
+PAGES = Source("pages", STAGED_PAGES, _pages)
+REQUESTS = Source("requests", STAGED_REQUESTS, _requests)
+VISITS = Source("visits", FIELD_DEVICES, _field_devices, lag=1)
+VISIT_HISTOGRAMS = Source("visit_histograms", FIELD_HISTOGRAMS, _field_histograms, lag=1)
 
 SOURCES = {source.name: source for source in (PAGES, REQUESTS, VISITS, VISIT_HISTOGRAMS)}

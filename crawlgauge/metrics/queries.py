@@ -11,12 +11,13 @@ from crawlgauge.functions.numbers import above_zero, from_zero
 from crawlgauge.metrics import builtin
 from crawlgauge.metrics.compute import compute_reports
 from crawlgauge.metrics.export import export_reports
+from crawlgauge.metrics.history import publish_history
 from crawlgauge.metrics.registry import Registry, declare
 from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES, Report
 from crawlgauge.metrics.tables import read_reports
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.report_files import read_report_folder
-from crawlgauge.sources.schemas import STAGED_PAGES
+from crawlgauge.sources.schemas import REPORT_FILES, STAGED_PAGES
 from crawlgauge.sources.store import Store
 
 
@@ -169,6 +170,14 @@ def export_timeseries_files(spark: SparkSession, folder: str) -> DataFrame:
     return _exported_entries(store, "timestamp:string, date:string, client:string, urls:long")
 
 
+def publish_histogram_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all old histograms beside the computed page weights and request counts, and read the files back."""
+    inputs, store = Inputs(spark, folder), Store.temporary(spark)
+    computed = Registry((*builtin.PAGE_BYTES_HISTOGRAMS, *builtin.REQUEST_COUNT_HISTOGRAMS))
+    publish_history(computed, inputs.read(REPORT_FILES), inputs, store, store.root)
+    return _exported_entries(store, "client:string, volume:double, bin:double, pdf:double, cdf:double")
+
+
 def custom_metric_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a metric and lenses of one's own: the share of scripts in a page's weight.
 

@@ -17,7 +17,7 @@ from crawlgauge.functions.literals import array_of, literal, struct_of
 from crawlgauge.functions.numbers import percent
 from crawlgauge.metrics.observations import PAGES, VISIT_HISTOGRAMS, Observations, Source
 from crawlgauge.operators.distributions import with_pdf_and_cdf
-from crawlgauge.operators.frames import aggregate, in_few_tasks
+from crawlgauge.operators.frames import aggregate
 
 HISTOGRAM, TIMESERIES = KINDS = ("histogram", "timeseries")
 
@@ -257,7 +257,7 @@ class Percentiles(Report):
     def summarise(reports: Sequence[Percentiles], measured: Observations) -> DataFrame:
         aggregates = {name: sql for r in reports for name, sql in r._aggregates().items()}
         return (
-            aggregate(in_few_tasks(measured.by_lens()), POINT, **aggregates)
+            aggregate(measured.rebalanced().by_lens(), POINT, **aggregates)
             .selectExpr(*POINT, _per_report(reports, [report._point() for report in reports]))
             .where("has_rows")
         )

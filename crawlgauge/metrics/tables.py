@@ -1,5 +1,6 @@
 """The report tables: ``metrics/KIND/metric=NAME``, each divided by date and with its own types.
 
+Histograms are kept apart by the type of their bins, and hold backfilled dates too.
 Reports that have the same columns are written and read together, in one Spark job.
 """
 
@@ -8,7 +9,7 @@ from collections.abc import Callable, Hashable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.backfill.tables import ARCHIVED_TIMESERIES
+from crawlgauge.backfill.tables import ARCHIVED_TIMESERIES, HISTOGRAMS
 from crawlgauge.functions.dates import EVERY_MONTH, Months
 from crawlgauge.functions.literals import is_in, literal
 from crawlgauge.metrics.reports import CHART, HISTOGRAM, Report
@@ -30,21 +31,26 @@ def metric_names(reports: Iterable[Report]) -> list[str]:
 
 def report_table(report: Report) -> Table:
     """The layout of a report's table, which is one ``metric`` partition of it."""
-    values = ", ".join(f"{output.name} {output.type}" for output in report.outputs())
+    types = {output.name: output.type for output in report.outputs()}
+    if report.kind == HISTOGRAM:
+        return HISTOGRAMS["whole" if types["bin"] == "bigint" else "fractional"]
+    values = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
     return Table(
         f"metrics/{report.kind}",
         f"metric string, date date, client string, lens string, {values}",
         partition_by=("metric", "date"),
-        order_by=("lens", "client", "bin") if report.kind == HISTOGRAM else ("lens", "client"),
+        order_by=("lens", "client"),
         small_partitions=True,
     )
 
 
 def read_reports(store: Store, reports: Sequence[Report], months: Months = EVERY_MONTH) -> DataFrame:
-    """The computed rows of some reports. Mixed whole and fractional bins are read as doubles."""
+    """The stored rows of some reports. Mixed whole and fractional bins are read as doubles."""
     return union_all(
-        store.read(report_table(alike[0]), metric=metric_names(alike), date=months)
-        for alike in grouped(reports, report_table)
+        store.read(report_table(alike[0]), metric=metric_names(alike), date=months).selectExpr(
+            *CHART, *(f"try_cast({output.name} AS {output.type}) AS {output.name}" for output in alike[0].outputs())
+        )
+        for alike in grouped(reports, lambda report: report.outputs())
     )
 
 

@@ -36,7 +36,7 @@ def weight_effects(pages: DataFrame, catalog: DataFrame, penalty: float = PENALT
         "array_except(nvl(technologies.technology, array()), array(NULL)) AS stack",
     )
     with Scratch(spark) as scratch:
-        tests = scratch.keep(observed, "weights")
+        tests = scratch.keep_compact(observed, "weights")
         clients = aggregate(tests, ["client"], tests="count(*)", spread="stddev_pop(label)")
         fits = run_together(
             spark, (partial(_fit, tests, catalog, client, penalty) for client in clients.collect())

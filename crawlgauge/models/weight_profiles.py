@@ -22,7 +22,8 @@ PROFILE_COUNT = 5
 # k-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
 SEEDS = (1, 2, 3)
 
-POINTS_PER_TASK = 10_000
+# About 50 MB.
+POINTS_PER_TASK = 500_000
 
 _SHARES = f"array<double> COMMENT 'Shares of {', '.join(RESOURCE_BYTES)}'"
 
@@ -49,7 +50,7 @@ def weight_shares(pages: DataFrame) -> DataFrame:
 def publish_profiles(pages: DataFrame, store: Store, count: int = PROFILE_COUNT) -> DataFrame:
     """Assign every home page test to a profile, and save each profile's mean shares and size."""
     with Scratch(store.spark) as scratch:
-        tests = scratch.keep(weight_shares(pages), "shares")
+        tests = scratch.keep_compact(weight_shares(pages), "shares")
         assigned = store.publish(PAGE_PROFILES, _with_profiles(tests, count))
     means = ", ".join(f"avg(shares[{position}])" for position in range(len(RESOURCE_BYTES)))
     summary = aggregate(assigned, ["profile"], page_rows="count(*)", mean_shares=f"array({means})")

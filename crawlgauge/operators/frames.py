@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crawlgauge.functions.jsonvalues import parsed
+from crawlgauge.functions.jsonvalues import parsing_steps
 from crawlgauge.functions.literals import aliased, struct_of
 
-TASKS_PER_CORE = 4
-
 
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType
@@ -35,20 +33,16 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Merge the splits of a huge scan, without a shuffle, into a few tasks per core.
+def with_parsed(rows: DataFrame, *json_columns: str) -> DataFrame:
+    """Add the parsed form of JSON text columns. One that is never read is never parsed.
 
-    What is kept of a crawl is often a thousandth of what is read. With a file, a sketch or a
-    sample per split, the number of those would cost more than their content.
+    The last value of a repeated key counts. Spark offers that only as a setting of the session,
+    and would otherwise call such a document invalid, so the setting is switched on here.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(shuffle_partitions, TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-
-
-def with_parsed(rows: DataFrame, *json_columns: str) -> DataFrame:
-    """Add the parsed form of JSON text columns. One that is never read is never parsed."""
-    return rows.selectExpr("*", *map(parsed, json_columns))
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    for step in zip(*map(parsing_steps, json_columns)):
+        rows = rows.selectExpr("*", *step)
+    return rows
 
 
 def with_values(rows: DataFrame, /, **values: str) -> DataFrame:

@@ -1,109 +1,24 @@
 """Exact weighted medians for very many groups, a few of which may be huge.
 
 The median is the smallest value at or below which half of the weight lies; nulls are ignored.
-Spark's sketches take no weights, and its exact percentile holds a whole group in memory. Here a
-group of known, modest size is sorted in memory, while a *crowded* one never comes together: its
-values are counted into narrow buckets, and only the bucket that holds the middle is looked into.
+Spark's sketches take no weights, and its exact percentile holds a whole group in memory. Here every
+task first adds up the weights of equal values, and a running sum over the distinct ones finds the
+middle. Each measure of a group is a series of its own, sorted by Spark, which spills what is large.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.literals import aliased
 from crawlgauge.operators.frames import aggregate
 
-MAX_ROWS_IN_MEMORY = 25_000
 
-# Buckets per factor of e, which makes each 0.4% wide.
-_BUCKETS = 256
-
-
-def crowded_groups(rows: DataFrame, group: Sequence[str], limit: int = MAX_ROWS_IN_MEMORY) -> DataFrame:
-    """The keys of the groups with more than ``limit`` rows."""
-    return aggregate(rows, group, size="count(*)").where(f"size > {limit:d}").drop("size")
-
-
-def aggregate_with_medians(
-    rows: DataFrame,
-    group: Sequence[str],
-    values: Sequence[str],
-    weight: str,
-    crowded: DataFrame | None,
-    aggregates: Mapping[str, str],
-) -> DataFrame:
-    """Group by non-null keys, giving the median of each of ``values`` and other ``aggregates``.
-
-    Args:
-        weight: A column of positive whole numbers.
-        crowded: From ``crowded_groups``; None if the caller knows that there are none.
-    """
-    if crowded is None:
-        return _in_memory(rows, group, values, weight, "true", aggregates)
-    marked = rows.join(crowded.selectExpr("*", "true AS crowded"), list(group), "left")
-    modest = _in_memory(marked, group, values, weight, "crowded IS NULL", aggregates)
-    narrowed = _by_narrowing(marked.where("crowded"), group, values, weight)
-    medians = {value: f"coalesce({value}, medians[{n}])" for n, value in enumerate(values)}
-    return modest.join(narrowed, list(group), "left").selectExpr(*group, *aggregates, *aliased(medians))
-
-
-def _in_memory(
-    rows: DataFrame,
-    group: Sequence[str],
-    values: Sequence[str],
-    weight: str,
-    held: str,
-    aggregates: Mapping[str, str],
-) -> DataFrame:
-    # Collecting makes Spark sort by the keys, which is far quicker when the first tells them apart.
-    gathered = aggregate(
-        rows.selectExpr("*", f"xxhash64({', '.join(group)}) AS group_hash"),
-        ["group_hash", *group],
-        members=f"collect_list(if({held}, struct({', '.join(values)}, {weight}), NULL))",
-        **{f"{value}_weight": f"sum(if({value} IS NULL, 0L, {weight}))" for value in values},
-        **aggregates,
-    )
-    medians = {value: _walk_to_middle(value, weight) for value in values}
-    return gathered.selectExpr(*group, *aggregates, *aliased(medians))
-
-
-def _walk_to_middle(value: str, weight: str) -> str:
-    """Step through the sorted members until the weight passed is at least the weight ahead."""
-    return f"""if(size(members) = 1, members[0].{value}, aggregate(
-        sort_array(arrays_zip(members.{value}, members.{weight})),
-        struct({value}_weight AS excess, double(NULL) AS median),
-        (walk, next) -> if(walk.excess > 0 AND next.{value} IS NOT NULL,
-            struct(walk.excess - 2 * next.{weight} AS excess, next.{value} AS median), walk)
-    ).median)"""
-
-
-def _by_narrowing(
-    rows: DataFrame, group: Sequence[str], values: Sequence[str], weight: str
-) -> DataFrame:
-    """The ``medians`` of each group as an array, from sums that every task takes part in."""
-    series = [*group, "measure"]
-    of_series = f"PARTITION BY {', '.join(series)}"
-    points = (
-        rows.selectExpr(
-            *group, f"{weight} AS weight", f"posexplode(array({', '.join(values)})) AS (measure, value)"
-        )
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"floor(signum(value) * log1p(abs(value)) * {_BUCKETS}) AS bucket")
-    )
-    middle_buckets = (
-        aggregate(points, [*series, "bucket"], weight="sum(weight)")
-        .selectExpr(
-            "*",
-            f"sum(weight) OVER ({of_series} ORDER BY bucket) - weight AS below",
-            f"sum(weight) OVER ({of_series}) AS total",
-        )
-        .where("2 * below < total AND 2 * (below + weight) >= total")
-        .drop("weight")
-    )
-    candidates = aggregate(
-        points.join(middle_buckets, [*series, "bucket"]),
-        [*series, "below", "total", "value"],
-        weight="sum(weight)",
-    ).selectExpr("*", f"below + sum(weight) OVER ({of_series} ORDER BY value) AS reached")
-    medians = ", ".join(f"min(if(measure = {n}, value, NULL))" for n in range(len(values)))
-    return aggregate(candidates.where("2 * reached >= total"), group, medians=f"array({medians})")
+def weighted_medians(rows: DataFrame, group: Sequence[str], values: Sequence[str], weight: str) -> DataFrame:
+    """Per group with any value, the median of each of ``values``; ``weight`` holds positive whole numbers."""
+    points = rows.selectExpr(*group, weight, f"posexplode(array({', '.join(values)})) AS (measure, value)")
+    distinct = aggregate(points.where("value IS NOT NULL"), [*group, "measure", "value"], weight=f"sum({weight})")
+    series = f"PARTITION BY {', '.join(group)}, measure ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    upper_half = distinct.selectExpr(
+        "*", f"2 * sum(weight) OVER ({series} CURRENT ROW) >= sum(weight) OVER ({series} UNBOUNDED FOLLOWING) AS upper"
+    ).where("upper")
+    return aggregate(upper_half, group, **{name: f"min(if(measure = {n}, value, NULL))" for n, name in enumerate(values)})

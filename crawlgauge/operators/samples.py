@@ -4,17 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.operators.frames import aggregate, in_few_tasks, union_all
+from crawlgauge.operators.frames import aggregate, union_all
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group by an ORDER BY list, with their ``position`` from 1.
 
     Spark applies the limit inside every task before it shuffles, so no more than ``count`` rows
-    per task ever gather in one place, however large the group.
+    per task ever gather in one place, however large the group. The rows are rebalanced first, so
+    the number of those tasks follows the size of these few columns and not that of the scan.
     """
     position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
-    return in_few_tasks(rows).selectExpr("*", f"{position} AS position").where(f"position <= {count:d}")
+    return rows.hint("rebalance").selectExpr("*", f"{position} AS position").where(f"position <= {count:d}")
 
 
 def count_and_sample(

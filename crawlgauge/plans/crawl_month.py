@@ -10,6 +10,7 @@ from crawlgauge.crawl.copies import flat_pages, flat_requests, top_sites
 from crawlgauge.crawl.elements import ELEMENT_POPULARITY, publish_element_popularity
 from crawlgauge.crawl.features import FEATURE_USAGE, feature_usage
 from crawlgauge.crawl.hashes import PUBLIC_HASH_LIST, publish_hash_list
+from crawlgauge.crawl.latest import publish_latest_views
 from crawlgauge.crawl.tables import CSS, PAGES, PAGES_FLAT, REQUESTS, REQUESTS_FLAT, SAMPLES
 from crawlgauge.functions.dates import add_months
 from crawlgauge.quality.gate import ENFORCED, CheckFailed, Gate
@@ -41,6 +42,8 @@ def run_crawl_month(
         CheckFailed: If the staged pages fail an enforced check. The pages and all that is derived
             from them are then left as they were; requests and stylesheets are still published.
     """
+    store.admit(inputs.max_rank)
+    publish_latest_views(store)
     unaffected = [
         partial(_requests_and_derived, inputs, store, export_folder, month),
         partial(_stylesheets_and_derived, inputs, store, month),

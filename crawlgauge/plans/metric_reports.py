@@ -4,8 +4,8 @@ from datetime import date
 from functools import partial
 
 from crawlgauge.concurrency import run_together
-from crawlgauge.functions.dates import add_months, month_range
-from crawlgauge.metrics.compute import compute_reports
+from crawlgauge.functions.dates import add_months, crawl_range
+from crawlgauge.metrics.compute import computable_dates, compute_reports
 from crawlgauge.metrics.export import ReportFile, export_reports
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import Report
@@ -27,13 +27,20 @@ def run_metric_reports(
     Reports on field data are computed for the month before each crawl, the newest that exists
     when it ends. To regenerate part of the history, pass a range and ``registry.only(...)``:
     other months and metrics are not touched. Without an export folder only the tables change.
+    The range takes in the mid-month crawls of the early years. A date without a crawl keeps its
+    stored rows and its files.
     """
+    crawls = sorted({first, *crawl_range(first, last)})
 
     def publish(reports: list[Report]) -> list[ReportFile]:
-        months = [add_months(crawl, -reports[0].source.lag) for crawl in month_range(first, last)]
+        lag = reports[0].source.lag
+        months = [add_months(crawl, -lag) for crawl in crawls if crawl.day == 1 or not lag]
+        if not months:
+            return []
         due = Registry(tuple(reports), registry.lenses)
         compute_reports(due, inputs, store, months)
-        return export_reports(due, store, months, export_folder) if export_folder else []
+        computed = partial(computable_dates, inputs=inputs, months=months)
+        return export_reports(due, store, months, export_folder, computed) if export_folder else []
 
     by_lag = grouped(registry.reports, lambda report: report.source.lag)
     exported = run_together(store.spark, (partial(publish, reports) for reports in by_lag))

@@ -8,8 +8,6 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A page with its reports can take megabytes, and Spark would read 4096 of them at once.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # A repeated key does not make a JSON document invalid: its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crawlgauge.concurrency import MAX_ACTIONS_AT_ONCE, run_together
 from crawlgauge.functions.dates import Months
 from crawlgauge.operators.frames import small_frame
-from crawlgauge.sources.files import FileSystem
+from crawlgauge.sources.files import COLON, FileSystem
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
 
@@ -54,7 +54,7 @@ def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], fol
         def publish(first: int) -> None:
             for number in range(first, len(paths), MAX_ACTIONS_AT_ONCE):
                 part = file_system.first_matching(f"{written}/file={number}/part-*")
-                file_system.move(part, f"{folder}/{paths[number]}")
+                file_system.move(part, f"{folder}/{paths[number].replace(':', COLON)}")
 
         lanes = range(min(len(paths), MAX_ACTIONS_AT_ONCE))
         run_together(spark, (partial(publish, first) for first in lanes))

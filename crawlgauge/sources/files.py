@@ -1,15 +1,21 @@
-"""File names on whatever file system Spark is configured for. No data passes through here."""
+"""File names and short notes on whatever file system Spark is configured for. No data passes through here."""
 
 import posixpath
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Hadoop allows no colon in a file name, so published files have this in its place.
+COLON = "%3A"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._java = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path(location).getFileSystem(self._settings)
@@ -36,14 +42,32 @@ class FileSystem:
         return found[0].getPath().toString() if found else None
 
     def move(self, source: str, target: str) -> None:
-        """Give a file its final name, taking the place of an earlier file of that name."""
+        """Give a file its final name, in one step that takes the place of an earlier file of that name."""
         old, new = self._path(source), self._path(target)
         self._system.mkdirs(self._path(posixpath.dirname(target)))
         if not self._system.rename(old, new):
-            # HDFS and object stores refuse to rename onto an existing file.
-            self._java.org.apache.hadoop.fs.FileUtil.copy(
-                self._system, old, self._system, new, False, True, self._settings
-            )
+            self._rename_over(old, new)
+
+    def _rename_over(self, old: object, new: object) -> None:
+        """HDFS and object stores rename onto an existing file only through this other interface."""
+        hadoop = self._java.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._system.getUri(), self._settings).rename(old, new, options)
+
+    def read_note(self, path: str) -> str | None:
+        """The content of a short text file; None if there is none."""
+        if not self.exists(path):
+            return None
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, path: str, text: str) -> None:
+        """Write a short text file, which appears whole or not at all."""
+        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}")
+        with closing(self._system.create(self._path(unfinished))) as stream:
+            stream.write(bytearray(text.encode()))
+        self.move(unfinished, path)
 
     def remove_tree(self, path: str) -> None:
         """Only for a folder that this run has created."""

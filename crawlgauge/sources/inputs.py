@@ -37,14 +37,14 @@ class Inputs:
     ):
         self.spark = spark
         self._folder = folder.rstrip("/")
-        self._max_rank = max_rank
+        self.max_rank = max_rank
         self._locations = dict(locations or {})
         self._checked: set[str] = set()
 
     def of_all_ranks(self) -> Inputs:
         """The same inputs without the rank ceiling. Checks judge the data, not a slice of it."""
         whole = copy(self)
-        whole._max_rank = None
+        whole.max_rank = None
         return whole
 
     def path(self, table: Table) -> str:
@@ -67,8 +67,8 @@ class Inputs:
             values = [month_number(month) for month in months] if column == "yyyymm" else months
             rows = self._open(table, self._month_folders(table, values))
             rows = rows.where(is_in(column, values))
-        if self._max_rank is not None and "rank" in table.schema.names:
-            rows = rows.where(f"rank <= {self._max_rank:d}")
+        if self.max_rank is not None and "rank" in table.schema.names:
+            rows = rows.where(f"rank <= {self.max_rank:d}")
         return rows
 
     def dates(self, table: Table) -> list[date]:

@@ -6,7 +6,9 @@
 Both are JSON arrays of objects. The lens ``all`` has no folder.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote, urlsplit
 
@@ -17,7 +19,7 @@ from crawlgauge.functions.jsonvalues import document, number_in_text
 from crawlgauge.functions.lenses import ALL_PAGES
 from crawlgauge.functions.literals import is_in, literal
 from crawlgauge.operators.frames import small_frame, with_parsed, with_values
-from crawlgauge.sources.files import FileSystem
+from crawlgauge.sources.files import COLON, FileSystem
 
 # The lenses that were ever published, in the order in which their files are trusted.
 PUBLISHED_LENSES = ("all", "drupal", "magento", "top100k", "top10k", "top1k", "top1m", "wordpress")
@@ -33,8 +35,28 @@ HISTOGRAM_VALUES = ("volume", "bin", "pdf", "cdf")
 # The keys that place a timeseries entry; all other keys are its values.
 TIMESERIES_COORDINATES = ("client", "date", "timestamp")
 
-_LENS_FOLDERS = "|".join(lens for lens in PUBLISHED_LENSES if lens != ALL_PAGES.name)
-_REPORT_PATH = rf"\Areports/(?:({_LENS_FOLDERS})/)?(?:({FOLDER_DATE})/)?([^/]+)\.json\z"
+# The histograms whose bins and volumes are whole numbers. All others, unfamiliar ones too, keep
+# their fractions.
+WHOLE_BIN_METRICS = (
+    "bytesCss", "bytesFont", "bytesHtml", "bytesImg", "bytesJs", "bytesOther", "bytesTotal",
+    "bytesVideo", "compileJs", "evalJs", "fcp", "gzipSavings", "imgSavings", "offscreenImages",
+    "optimizedImages", "speedIndex", "tcp", "ttci",
+)
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Which files count as reports: their lenses, and the dates of histograms. Others are ignored."""
+
+    lenses: tuple[str, ...] = PUBLISHED_LENSES
+    first: date = FIRST_CRAWL
+    last: date = LAST_CRAWL
+    whole_bin_metrics: tuple[str, ...] = WHOLE_BIN_METRICS
+
+    @property
+    def path_pattern(self) -> str:
+        folders = "|".join(re.escape(lens) for lens in self.lenses if lens != ALL_PAGES.name)
+        return rf"\Areports/(?:({folders})/)?(?:({FOLDER_DATE})/)?([^/]+)\.json\z"
 
 
 def report_path(metric: str, lens: str = ALL_PAGES.name, day: date | None = None) -> str:
@@ -52,7 +74,7 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.text(f"{folder}/reports", wholetext=True, recursiveFileLookup=True)
     # A scan skips files of no bytes, yet those have to be reported too: the listing has them.
     root = files.absolute(folder).rstrip("/") + "/"
-    listed = [(uri, unquote(urlsplit(uri).path).removeprefix(root)) for uri in texts.inputFiles()]
+    listed = [(uri, unquote(urlsplit(uri).path).removeprefix(root).replace(COLON, ":")) for uri in texts.inputFiles()]
     contents = texts.selectExpr("input_file_name() AS uri", "value")
     return (
         small_frame(spark, listed, "uri string, path string")
@@ -73,9 +95,9 @@ def with_entries(files: DataFrame) -> DataFrame:
     return with_values(files_with_objects, entries=entries).select(*files.columns, "entries")
 
 
-def _with_path_parts(files: DataFrame) -> DataFrame:
+def _with_path_parts(files: DataFrame, archive: Archive) -> DataFrame:
     lens, day, metric = (
-        f"nullif(regexp_extract(path, {literal(_REPORT_PATH)}, {group}), '')" for group in (1, 2, 3)
+        f"nullif(regexp_extract(path, {literal(archive.path_pattern)}, {group}), '')" for group in (1, 2, 3)
     )
     named = with_values(
         files,
@@ -86,21 +108,28 @@ def _with_path_parts(files: DataFrame) -> DataFrame:
     return named.where("metric IS NOT NULL")
 
 
-def histogram_paths(files: DataFrame) -> DataFrame:
+def histogram_paths(files: DataFrame, archive: Archive = Archive()) -> DataFrame:
     """The histogram files of real crawl dates, with ``metric``, ``lens`` and ``date``."""
-    dated = _with_path_parts(files).selectExpr("*", f"{from_folder_date('date_folder')} AS date")
-    in_range = f"date BETWEEN {literal(FIRST_CRAWL)} AND {literal(LAST_CRAWL)}"
+    dated = _with_path_parts(files, archive).selectExpr("*", f"{from_folder_date('date_folder')} AS date")
+    in_range = f"date BETWEEN {literal(archive.first)} AND {literal(archive.last)}"
     return dated.where(f"{in_range} AND {is_crawl_date('date')}").drop("date_folder")
 
 
-def histogram_files(files: DataFrame) -> DataFrame:
+def histogram_files(files: DataFrame, archive: Archive = Archive()) -> DataFrame:
     """``histogram_paths`` with their ``entries``."""
-    return with_entries(histogram_paths(files))
+    return with_entries(histogram_paths(files, archive))
 
 
-def timeseries_files(files: DataFrame) -> DataFrame:
+def timeseries_files(files: DataFrame, archive: Archive = Archive()) -> DataFrame:
     """The timeseries files, with ``metric``, ``lens`` and ``entries``."""
-    return with_entries(_with_path_parts(files).where("date_folder IS NULL").drop("date_folder"))
+    return with_entries(_with_path_parts(files, archive).where("date_folder IS NULL").drop("date_folder"))
+
+
+def ignored_paths(files: DataFrame, archive: Archive = Archive()) -> DataFrame:
+    """The ``path`` of each file that is neither a histogram nor a timeseries of the archive."""
+    paths = files.select("path")
+    timeseries = _with_path_parts(paths, archive).where("date_folder IS NULL")
+    return paths.join(histogram_paths(paths, archive), "path", "left_anti").join(timeseries, "path", "left_anti")
 
 
 def only_metrics(files: DataFrame, metrics: Sequence[str] | None) -> DataFrame:

@@ -33,12 +33,14 @@ class Scratch:
     """A new, uniquely named folder, by default inside the shared folder.
 
     Used in a ``with`` block it removes itself at the end. Otherwise it stays, so that DataFrames
-    that read from it remain usable.
+    that read from it remain usable. Inside another ``parent`` it is hidden, so that what a killed
+    job leaves there is neither listed nor served.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         self.spark = spark
-        self._root = f"{parent or shared_folder(spark)}/scratch-{uuid4().hex}"
+        prefix = f"{parent}/." if parent else f"{shared_folder(spark)}/"
+        self._root = f"{prefix}scratch-{uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from secrets import randbelow
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from crawlgauge.functions.dates import Every
 from crawlgauge.functions.literals import Value, is_in
 from crawlgauge.operators.frames import small_frame
+from crawlgauge.operators.ranges import in_ranges
 from crawlgauge.sources.files import FileSystem
 from crawlgauge.sources.scratch import Scratch
 
@@ -24,6 +27,10 @@ Selection = Sequence[Value] | Every
 _ENCODED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+class MixedRanks(ValueError):
+    """A run with one rank ceiling would replace tables that were built with another."""
+
+
 @dataclass(frozen=True)
 class Table:
     """The name, columns and file layout of a table.
@@ -34,6 +41,9 @@ class Table:
         order_by: The order of the rows in every file, which lets readers skip row groups.
         cluster_by: Leading ``order_by`` columns whose equal values are brought together, so that
             each file covers few of them. A large cluster is split over as many files as it needs.
+        range_by: Instead of clusters, give each file its own range of these columns, so that a whole
+            partition is in order. They begin with ``order_by``; further ones divide its large ties.
+        wide_rows: The rows are costly to read, so the ranges are found from those columns alone.
         small_partitions: Every partition is a short summary and becomes a single file.
     """
 
@@ -42,6 +52,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    range_by: tuple[str, ...] = ()
+    wide_rows: bool = False
     small_partitions: bool = False
     format: str = "parquet"
 
@@ -73,6 +85,28 @@ class Store:
     def exists(self, table: Table) -> bool:
         return self._files.exists(self.path(table))
 
+    def recall(self, name: str) -> Any:
+        """A value that was kept with the store; None if there is none."""
+        return json.loads(self._files.read_note(f"{self.root}/_{name}.json") or "null")
+
+    def note(self, name: str, value: object) -> None:
+        """Keep a small value, which JSON can hold, with the store."""
+        self._files.write_note(f"{self.root}/_{name}.json", json.dumps(value))
+
+    @property
+    def max_rank(self) -> int | None:
+        """The rank ceiling of the runs that fill this store; None for full runs."""
+        return (self.recall("ranks") or {}).get("max_rank")
+
+    def admit(self, max_rank: int | None) -> None:
+        """Record a run's rank ceiling if it is the first, and raise ``MixedRanks`` if it differs."""
+        recorded = self.recall("ranks")
+        if recorded is None:
+            self.note("ranks", {"max_rank": max_rank})
+        elif recorded["max_rank"] != max_rank:
+            held, offered = ("all ranks" if n is None else f"ranks up to {n}" for n in (recorded["max_rank"], max_rank))
+            raise MixedRanks(f"{self.root} holds {held}, and this run covers {offered}; give it a store of its own")
+
     def read(self, table: Table, **partitions: Selection) -> DataFrame:
         """The stored rows. Only the chosen partitions are listed; a missing table is empty."""
         path = self.path(table)
@@ -116,6 +150,11 @@ class Store:
         writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.save(self.path(table), mode="append")
 
+    def clear(self, table: Table, **partitions: Selection) -> None:
+        """Replace the rows of the chosen partitions with none."""
+        for folder in self._one_file_per_partition(table, partitions):
+            self._empty(table, folder)
+
     def _one_file_per_partition(
         self, table: Table, partitions: Mapping[str, Selection]
     ) -> dict[str, str | None]:
@@ -132,6 +171,9 @@ class Store:
         rows = _conformed(rows, table.schema)
         if table.small_partitions:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
+        elif table.range_by:
+            keys = [*table.partition_by, *table.range_by]
+            rows = in_ranges(rows, keys) if table.wide_rows else rows.repartitionByRange(*keys)
         elif table.cluster_by:
             rows = rows.hint("rebalance", *table.partition_by, *table.cluster_by)
         if table.order_by:

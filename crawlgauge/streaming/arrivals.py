@@ -1,5 +1,7 @@
 """Staged tables as streams of arriving files."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +16,26 @@ REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 5000
 
 
-def arrivals(
-    spark: SparkSession, table: Table, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The rows of the Parquet files that appear in ``folder``, with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    # Agents upload results weeks late, and by default Spark ignores files older than one week.
-    return reader.option("maxFileAge", "3650d").parquet(folder)
+@dataclass(frozen=True)
+class Arrivals:
+    """The Parquet files that appear in ``folder``, with the table's declared schema."""
 
+    spark: SparkSession
+    table: Table
+    folder: str
+    files_per_batch: int = FILES_PER_BATCH
 
-def replay(inputs: Inputs, table: Table, scratch: Scratch, batches: int = REPLAY_BATCHES) -> DataFrame:
+    def open(self, settings: Mapping[str, object] | None = None) -> DataFrame:
+        """Their rows as a stream, on a copy of the session, so that ``settings`` affect nothing else."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        for name, value in (settings or {}).items():
+            session.conf.set(name, value)
+        reader = session.readStream.schema(self.table.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # Agents upload results weeks late, and by default Spark ignores files older than one week.
+        return reader.option("maxFileAge", "3650d").parquet(self.folder)
+
+
+def replay(inputs: Inputs, table: Table, scratch: Scratch, batches: int = REPLAY_BATCHES) -> Arrivals:
     """A staged table that is already complete, as a stream of several batches.
 
     Use it to fill live tables afresh. A batch is made of whole files, which are read where they
@@ -36,4 +48,4 @@ def replay(inputs: Inputs, table: Table, scratch: Scratch, batches: int = REPLAY
         files_per_batch = min(batch_rows // MIN_ROWS_PER_FILE, inputs.spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", ceil(batch_rows / max(files_per_batch, 1))).parquet(folder)
         rows = inputs.spark.read.schema(table.schema).parquet(folder)
-    return arrivals(inputs.spark, table, folder, max(len(rows.inputFiles()) // batches, 1))
+    return Arrivals(inputs.spark, table, folder, max(len(rows.inputFiles()) // batches, 1))

@@ -5,16 +5,21 @@ unfinished batch again, and every update here has the same effect however often
 nothing is lost or doubled. No watermarks are set: results arrive weeks late and still count.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
-from threading import Lock
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlgauge.concurrency import run_together
 from crawlgauge.crawl.load import publishable_requests
 from crawlgauge.functions.audits import HAS_REPORT
+from crawlgauge.functions.dates import EVERY_MONTH, Months
 from crawlgauge.functions.jsonvalues import document
 from crawlgauge.functions.lenses import lenses_met
 from crawlgauge.insights.weight import TOTAL_BYTES
@@ -25,18 +30,21 @@ from crawlgauge.operators.frames import aggregate, with_parsed
 from crawlgauge.operators.history import dates_in
 from crawlgauge.sources.schemas import STAGED_REQUESTS
 from crawlgauge.sources.store import Store, Table
+from crawlgauge.streaming.arrivals import Arrivals
 
 LIVE_REQUESTS = Table(
     "live_requests",
-    f"{STAGED_REQUESTS.columns}, digest binary COMMENT 'SHA-256 of all other columns'",
-    partition_by=("date",),
+    f"{STAGED_REQUESTS.columns}, batch bigint COMMENT 'The batch of the stream in which the row first came'",
+    partition_by=("date", "batch"),
 )
 
 _TEST_RESULT = """date date, client string, page string,
     started_at timestamp, wptid string, bytes_total double"""
 
-LATEST_TESTS = Table("latest_page_tests", _TEST_RESULT, partition_by=("date",))
-TEST_JOURNAL = Table("latest_page_tests_journal", _TEST_RESULT, partition_by=("date",))
+# A month's tests lie in layers: the journal of recent batches, and merged ones. Of those there are
+# two, so that the old one stays until the new one is whole. ``read_latest_tests`` combines them.
+LATEST_TESTS = Table("latest_page_tests", f"{_TEST_RESULT}, layer string", partition_by=("date", "layer"))
+JOURNAL, _MERGED = "journal", ("merged_a", "merged_b")
 
 CRAWL_PROGRESS = Table(
     "crawl_progress",
@@ -58,67 +66,66 @@ _STARTED_AT = document("payload")["startedDateTime"].utc_time()
 
 # Running totals are a few thousand rows at any scale. Spark would otherwise keep, and commit with
 # every batch, as many state stores as the cluster has shuffle partitions.
-STATE_PARTITIONS = 2
-_STARTING = Lock()
+_FEW_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
+
+# A digest per request outgrows any heap. This keeps them on disk and uploads only what is new.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream and how each of its batches updates a table.
+    """A stream, and how each of its numbered batches updates a table.
 
     Attributes:
-        running_totals: The stream is an aggregation, and every batch holds its complete result.
+        output_mode: ``complete`` if the stream is an aggregation and every batch holds all of it.
     """
 
     store: Store
     table: Table
     stream: DataFrame
-    update: Callable[[DataFrame], None]
-    running_totals: bool = False
+    update: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval, such as ``"10 minutes"``; without one, catch up and stop."""
-        writer = (
-            self.stream.writeStream.foreachBatch(lambda batch, batch_id: self.update(batch))
+        return (
+            self.stream.writeStream.foreachBatch(self.update)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.table.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        if not self.running_totals:
-            return writer.start()
-        # A query copies the session's settings as it starts.
-        settings, name = self.stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        with _STARTING:
-            usual = settings.get(name)
-            settings.set(name, STATE_PARTITIONS)
-            try:
-                return writer.outputMode("complete").start()
-            finally:
-                settings.set(name, usual)
-
-
-def live_requests(requests: DataFrame, store: Store) -> LiveTable:
+
+
+def live_requests(arrivals: Arrivals, store: Store) -> LiveTable:
     """Publish requests as they arrive, storing a row that is delivered twice only once.
 
-    The table itself remembers what it holds: each batch is checked against the digests of the
-    months it touches. Unlike streaming state, that costs nothing for months that are over.
+    The stream's state holds a digest of every row, so a batch never reads the table. Each batch
+    has its own folder in a month, which it replaces if it is delivered again.
     """
     digest = f"unhex(sha2(to_json(struct({', '.join(STAGED_REQUESTS.schema.names)})), 256))"
+    requests = publishable_requests(arrivals.open(_STATE_ON_DISK))
+    unseen = requests.selectExpr("*", f"{digest} AS digest").dropDuplicates(["digest"])
 
-    def append_unseen(batch: DataFrame) -> None:
-        stored = store.read(LIVE_REQUESTS, date=dates_in(batch)).select("digest")
-        arrived = batch.selectExpr("*", f"{digest} AS digest").dropDuplicates(["digest"])
-        store.append(LIVE_REQUESTS, arrived.join(stored, "digest", "left_anti"))
+    def publish(batch: DataFrame, number: int) -> None:
+        store.replace_touched(LIVE_REQUESTS, batch.withColumn("batch", F.lit(number)))
 
-    return LiveTable(store, LIVE_REQUESTS, publishable_requests(requests), append_unseen)
+    return LiveTable(store, LIVE_REQUESTS, unseen, publish)
 
 
-def latest_page_tests(pages: DataFrame, store: Store) -> LiveTable:
+def latest_page_tests(arrivals: Arrivals, store: Store) -> LiveTable:
     """Keep the newest test of each page; an older one that arrives late does not replace it.
 
-    A batch is noted in a journal, from which the months it touches are then merged. A stop in the
-    middle of replacing a month can therefore lose nothing.
+    A batch is only added to its months' journals. A journal is merged and emptied when it has
+    outgrown the rest of its month, so over a whole crawl each row is rewritten about twice.
     """
-    results = with_parsed(pages, "payload", "summary").selectExpr(
+    results = with_parsed(arrivals.open(), "payload", "summary").selectExpr(
         "date",
         "client",
         "page",
@@ -127,32 +134,46 @@ def latest_page_tests(pages: DataFrame, store: Store) -> LiveTable:
         f"{TOTAL_BYTES.number()} AS bytes_total",
     )
 
-    def upsert(batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            store.append(TEST_JOURNAL, _newest_per_page(batch))
-            journal = store.read(TEST_JOURNAL, date=dates_in(batch))
-        finally:
-            batch.unpersist()
-        store.replace_touched(LATEST_TESTS, _newest_per_page(journal))
+    def upsert(batch: DataFrame, number: int) -> None:
+        store.append(LATEST_TESTS, _newest_per_page(batch).withColumn("layer", F.lit(JOURNAL)))
+        _merge_journals(store, dates_in(batch))
 
     return LiveTable(store, LATEST_TESTS, results, upsert)
 
 
+def read_latest_tests(store: Store, months: Months = EVERY_MONTH) -> DataFrame:
+    """One row per date, client and page: what ``latest_page_tests`` has stored so far."""
+    return _newest_per_page(store.read(LATEST_TESTS, date=months))
+
+
+def _merge_journals(store: Store, months: list[date]) -> None:
+    """Rows are added before any are cleared, and copies do no harm, so a stop anywhere loses nothing."""
+    counted = store.read(LATEST_TESTS, date=months).groupBy("date", "layer").count().collect()
+    sizes = Counter({(month, layer): rows for month, layer, rows in counted})
+    due = [month for month in months if all(sizes[month, JOURNAL] > sizes[month, layer] for layer in _MERGED)]
+    if not due:
+        return
+    spare = {month: min(_MERGED, key=lambda layer: sizes[month, layer]) for month in due}
+    spare_layer = F.create_map(*map(F.lit, chain(*spare.items())))[F.col("date")]
+    store.append(LATEST_TESTS, read_latest_tests(store, due).withColumn("layer", spare_layer))
+    merged = [(month, layer) for month, layer in sizes if spare.get(month, layer) != layer]
+    run_together(store.spark, (partial(store.clear, LATEST_TESTS, date=[day], layer=[layer]) for day, layer in merged))
+
+
 def _newest_per_page(results: DataFrame) -> DataFrame:
     page = ["date", "client", "page"]
     newest = aggregate(results, page, test="max(struct(started_at, wptid, bytes_total))")
     return newest.select(*page, "test.*")
 
 
-def crawl_progress(pages: DataFrame, store: Store) -> LiveTable:
+def crawl_progress(arrivals: Arrivals, store: Store) -> LiveTable:
     """Count the tests, retries and missing audit reports of each hour of the crawl.
 
     The state is one row per hour and client, however many tests there are.
     """
     retried = f"{document('metadata')['retry_count'].number()} > 0"
     hour = f"timestamp_seconds(floor(unix_seconds({_STARTED_AT}) / 3600) * 3600)"
-    tests = with_parsed(pages, "payload", "metadata", "lighthouse")
+    tests = with_parsed(arrivals.open(_FEW_PARTITIONS), "payload", "metadata", "lighthouse")
     progress = aggregate(
         tests.selectExpr("*", f"{hour} AS hour_start"),
         ["date", "client", "hour_start"],
@@ -161,21 +182,24 @@ def crawl_progress(pages: DataFrame, store: Store) -> LiveTable:
         retries=f"count_if({retried})",
         missing_reports=f"count_if(NOT {HAS_REPORT})",
     )
-    publish = partial(store.replace_touched, CRAWL_PROGRESS)
-    return LiveTable(store, CRAWL_PROGRESS, progress, publish, running_totals=True)
+
+    def publish(hours: DataFrame, number: int) -> None:
+        store.replace_touched(CRAWL_PROGRESS, hours)
+
+    return LiveTable(store, CRAWL_PROGRESS, progress, publish, "complete")
 
 
-def page_weight_histogram(pages: DataFrame, store: Store) -> LiveTable:
+def page_weight_histogram(arrivals: Arrivals, store: Store) -> LiveTable:
     """Keep the bytesTotal histogram of every lens current. The state is one row per bin."""
     (report,) = Registry().only(["bytesTotal"], HISTOGRAM).reports
     binned = (
-        with_parsed(pages.where("is_root_page"), "summary")
+        with_parsed(arrivals.open(_FEW_PARTITIONS).where("is_root_page"), "summary")
         .selectExpr("*", f"{report.measures()['bin']} AS bin")
         .selectExpr("*", f"explode({lenses_met()}) AS lens")
     )
     volumes = aggregate(binned, [*POINT, "bin"], volume="count(*)")
 
-    def publish(bins: DataFrame) -> None:
+    def publish(bins: DataFrame, number: int) -> None:
         store.replace_touched(LIVE_WEIGHT_HISTOGRAM, with_pdf_and_cdf(bins, POINT))
 
-    return LiveTable(store, LIVE_WEIGHT_HISTOGRAM, volumes, publish, running_totals=True)
+    return LiveTable(store, LIVE_WEIGHT_HISTOGRAM, volumes, publish, "complete")

@@ -10,35 +10,34 @@ from crawlgauge.sources.schemas import STAGED_PAGES, STAGED_REQUESTS
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
 from crawlgauge.streaming import live
-from crawlgauge.streaming.arrivals import replay
+from crawlgauge.streaming.arrivals import Arrivals, replay
 
 
 def _replayed(
-    spark: SparkSession, folder: str, staged: Table, job: Callable[[DataFrame, Store], live.LiveTable]
-) -> DataFrame:
+    spark: SparkSession, folder: str, staged: Table, job: Callable[[Arrivals, Store], live.LiveTable]
+) -> Store:
     store = Store.temporary(spark)
     with Scratch(spark) as scratch:
-        filled = job(replay(Inputs(spark, folder), staged, scratch), store)
-        filled.start().awaitTermination()
-    return store.read(filled.table)
+        job(replay(Inputs(spark, folder), staged, scratch), store).start().awaitTermination()
+    return store
 
 
 def stream_load_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the requests into a table without repeats, and count them per date, client and type."""
-    stored = _replayed(spark, folder, STAGED_REQUESTS, live.live_requests)
+    stored = _replayed(spark, folder, STAGED_REQUESTS, live.live_requests).read(live.LIVE_REQUESTS)
     return aggregate(stored, ["date", "client", "type"], request_rows="count(*)", pages="count(DISTINCT page)")
 
 
 def stream_latest_page_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the page tests and return the newest one of each page."""
-    return _replayed(spark, folder, STAGED_PAGES, live.latest_page_tests)
+    return live.read_latest_tests(_replayed(spark, folder, STAGED_PAGES, live.latest_page_tests))
 
 
 def stream_crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the page tests and return the crawl's progress by the hour."""
-    return _replayed(spark, folder, STAGED_PAGES, live.crawl_progress)
+    return _replayed(spark, folder, STAGED_PAGES, live.crawl_progress).read(live.CRAWL_PROGRESS)
 
 
 def stream_page_weight_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the page tests and return the histogram of their total weight."""
-    return _replayed(spark, folder, STAGED_PAGES, live.page_weight_histogram)
+    return _replayed(spark, folder, STAGED_PAGES, live.page_weight_histogram).read(live.LIVE_WEIGHT_HISTOGRAM)

@@ -1,71 +1,39 @@
 """Counting the sites of each cube cell that pass each audit.
 
 A site passes about a hundred audits and belongs to about a hundred cells, so a row per site, cell
-and audit would dwarf the rest of the cube. Instead the audits are numbered, a site carries its
-passes as bits, and each cell adds up those bits. Should there ever be too many audits to number,
-``audits_per_cell`` gives the same answer by rows.
+and audit would dwarf the rest of the cube. Instead the audits are numbered, and a site carries its
+passes as the bits of words, a row per word. Each cell adds up those bits. More audits only mean
+more words.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.literals import literal, struct_of
 from crawlgauge.operators.frames import aggregate
-from crawlgauge.technologies.segments import CELL, LABEL, SITE
-
-MAX_NUMBERED_AUDITS = 512
+from crawlgauge.sources.scratch import Scratch
+from crawlgauge.technologies.segments import CELL_KEY, LABEL, SITE, by_label, members_of
 
 AUDITS_TYPE = "array<struct<category: string, id: string, pass_origins: bigint>>"
 
-_BITS_PER_WORD = 63
-
-
-@dataclass(frozen=True)
-class AuditBits:
-    """A numbering of audits, as (category, id), and the SQL that packs and counts by it."""
-
-    audits: Sequence[tuple[str, str]]
-
-    @classmethod
-    def of(cls, pages: DataFrame, limit: int = MAX_NUMBERED_AUDITS) -> AuditBits | None:
-        """Number the audits in the pages' ``passed`` column; None if there are over ``limit``."""
-        found = pages.selectExpr("inline(passed)").distinct().limit(limit + 1).collect()
-        return cls(sorted(map(tuple, found))) if len(found) <= limit else None
-
-    def words(self) -> dict[str, str]:
-        """Columns that hold a page's ``passed`` audits as bits."""
-        bits: dict[str, list[str]] = {}
-        for number, audit in enumerate(self.audits):
-            word, bit = self._place(number)
-            passes = f"array_contains(passed, {struct_of(self._fields(audit))})"
-            bits.setdefault(word, []).append(f"if({passes}, {1 << bit}L, 0L)")
-        return {word: " | ".join(terms) for word, terms in bits.items()}
-
-    def counts(self) -> str:
-        """An aggregate over sites: the audits that any passes, each with the number that do."""
-        counted = []
-        for number, audit in enumerate(self.audits):
-            word, bit = self._place(number)
-            sites = f"sum(getbit({word}, {bit}))"
-            counted.append(struct_of({**self._fields(audit), "pass_origins": sites}))
-        every_audit = f"CAST(array({', '.join(counted)}) AS {AUDITS_TYPE})"
-        return f"filter({every_audit}, audit -> audit.pass_origins > 0)"
-
-    @staticmethod
-    def _place(number: int) -> tuple[str, int]:
-        return f"passes_{number // _BITS_PER_WORD}", number % _BITS_PER_WORD
-
-    @staticmethod
-    def _fields(audit: tuple[str, str]) -> dict[str, str]:
-        return {"category": literal(audit[0]), "id": literal(audit[1])}
-
-
-def audits_per_cell(labelled: DataFrame, segments: DataFrame) -> DataFrame:
-    """The ``audits`` of the cells that have any, counted without numbering them."""
-    passes = labelled.selectExpr("date", *SITE, *LABEL, "inline(passed)").distinct()
-    counts = aggregate(passes.join(segments, SITE), [*CELL, "category", "id"], pass_origins="count(*)")
-    return aggregate(counts, CELL, audits="sort_array(collect_list(struct(category, id, pass_origins)))")
+_BITS_PER_WORD = 48
+
+
+def audits_per_cell(pages: DataFrame, catalog: DataFrame | None, segments: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``audits`` that any site of a cell has ``passed``, in order, each with the sites that have."""
+    number = "row_number() OVER (ORDER BY audit) - 1 AS number"
+    numbered = pages.selectExpr("explode(passed) AS audit").distinct().selectExpr("audit", number)
+    places = scratch.keep(
+        numbered.selectExpr("audit", f"number div {_BITS_PER_WORD} AS word", f"number % {_BITS_PER_WORD} AS bit"), "audits"
+    )
+
+    stack = ["date", *SITE, "technologies"]
+    passes = pages.selectExpr(*stack, "explode(passed) AS audit").join(places, "audit")
+    of_stacks = aggregate(passes, [*stack, "word"], bits="bit_or(shiftleft(1L, bit))")
+    of_labels = aggregate(by_label(of_stacks, catalog), ["date", *SITE, *LABEL, "word"], bits="bit_or(bits)")
+    sums = ", ".join(f"sum(getbit(bits, {bit}))" for bit in range(_BITS_PER_WORD))
+    counts = aggregate(members_of(of_labels, segments), [*CELL_KEY, "word"], sites=f"array({sums})")
+
+    counted = "(audit, bit) -> struct(audit.category, audit.id, sites[bit] AS pass_origins)"
+    named = counts.join(aggregate(places, ["word"], names="sort_array(collect_list(audit))"), "word").selectExpr(
+        *CELL_KEY, f"filter(transform(names, {counted}), audit -> audit.pass_origins > 0) AS audits"
+    )
+    return aggregate(named, CELL_KEY, audits="flatten(sort_array(collect_list(audits)))")

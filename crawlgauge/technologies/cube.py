@@ -3,30 +3,41 @@
 Pages are first reduced to one row per site and label, and field rows to one per site and segment.
 Their join then has exactly one row per site and cell. Counting sites needs no distinct, a site
 with millions of pages joins as few rows as any other, and the cells that nearly every site belongs
-to are summed inside each task before anything is shuffled.
+to are summed inside each task before anything is shuffled. The plan is the same at every size.
 """
 
-from dataclasses import dataclass
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlgauge.concurrency import run_together
 from crawlgauge.functions import vitals
 from crawlgauge.functions.audits import category_score, passed_audits
 from crawlgauge.functions.dates import Months, yyyymm
 from crawlgauge.functions.jsonvalues import document
 from crawlgauge.functions.literals import aliased
 from crawlgauge.operators.frames import aggregate, with_parsed
-from crawlgauge.operators.medians import MAX_ROWS_IN_MEMORY, aggregate_with_medians, crowded_groups
+from crawlgauge.operators.medians import weighted_medians
 from crawlgauge.quality.field import check_field_data
 from crawlgauge.quality.gate import ENFORCED, Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
-from crawlgauge.technologies.audit_counts import AUDITS_TYPE, MAX_NUMBERED_AUDITS, AuditBits, audits_per_cell
-from crawlgauge.technologies.segments import CELL, LABEL, SEGMENT, SITE, by_label, by_rank_group, visits_by_geo
+from crawlgauge.technologies.audit_counts import AUDITS_TYPE, audits_per_cell
+from crawlgauge.technologies.segments import (
+    CELL,
+    CELL_KEY,
+    LABEL,
+    SEGMENT,
+    SITE,
+    by_label,
+    by_rank_group,
+    members_of,
+    visits_by_geo,
+)
 
 
 class Measure(Flag):
@@ -40,14 +51,6 @@ class Measure(Flag):
     ALL = VITALS | LAB_SCORES | PAGE_WEIGHT | AUDITS
 
 
-@dataclass(frozen=True)
-class Limits:
-    """Sizes beyond which the cube is built by slower means. The result is the same either way."""
-
-    numbered_audits: int = MAX_NUMBERED_AUDITS
-    sites_in_memory: int = MAX_ROWS_IN_MEMORY
-
-
 # The month from which this report judges responsiveness by inp instead of fid.
 _INP_SINCE = 202401
 
@@ -86,7 +89,7 @@ CUBE = Table(
     "tech_cube",
     ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items()),
     partition_by=("date",),
-    cluster_by=("geo", "client", "rank"),
+    range_by=("geo", "client", "rank", "technology"),
     order_by=("geo", "client", "rank", "technology"),
 )
 
@@ -98,6 +101,7 @@ def publish_cube(inputs: Inputs, store: Store, months: Months, gate: Gate = ENFO
         CheckFailed: If the gate is enforced and a check fails. Nothing is written then.
     """
     check_field_data(inputs, months, gate)
+    store.admit(inputs.max_rank)
     with Scratch(store.spark) as scratch:
         return store.publish(CUBE, cube_of(inputs, months, Measure.ALL, scratch), date=months)
 
@@ -114,12 +118,7 @@ def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None)
 
 
 def build_cube(
-    pages: DataFrame,
-    visits: DataFrame,
-    catalog: DataFrame | None,
-    measures: Measure,
-    scratch: Scratch,
-    limits: Limits = Limits(),
+    pages: DataFrame, visits: DataFrame, catalog: DataFrame | None, measures: Measure, scratch: Scratch
 ) -> DataFrame:
     """One row per cell that has a site both crawled and visited, with the chosen measures.
 
@@ -134,32 +133,23 @@ def build_cube(
         **(MEDIAN_BYTES if Measure.PAGE_WEIGHT in measures else {}),
     }
     segments, per_cell = _site_segments(visits, with_vitals=Measure.VITALS in measures)
-    per_label = {name: f"avg({name})" for name in averaged}
-
-    facts, bits = _page_facts(pages, averaged), None
+    facts = _page_facts(pages, averaged)
+    if Measure.AUDITS in measures:
+        kept = (partial(scratch.keep_compact, facts, "pages"), partial(scratch.keep, segments, "segments"))
+        facts, segments = run_together(scratch.spark, kept)
+    means = {name: f"avg({name})" for name in averaged}
+    labels = aggregate(by_label(facts, catalog), ["date", *SITE, *LABEL], pages="count(*)", **means)
+
+    members = members_of(labels, segments)
+    cube = aggregate(members, [*CELL_KEY, *CELL], **per_cell)
+    if averaged:
+        whole_bytes = {name: F.expr(f"bigint(round({name}))") for name in averaged if name in MEDIAN_BYTES}
+        medians = weighted_medians(members, CELL_KEY, list(averaged), "field_rows")
+        cube = cube.join(medians, CELL_KEY, "left").withColumns(whole_bytes)
     if Measure.AUDITS in measures:
-        facts = scratch.keep(facts, "pages")
-        bits = AuditBits.of(facts, limits.numbered_audits)
-    if bits:
-        facts = facts.selectExpr("*", *aliased(bits.words()))
-        per_label |= {word: f"bit_or({word})" for word in bits.words()}
-        per_cell["audits"] = bits.counts()
-
-    labelled = by_label(facts, catalog)
-    labels = aggregate(labelled, ["date", *SITE, *LABEL], pages="count(*)", **per_label)
-    if not averaged:
-        cube = aggregate(labels.join(segments, SITE), CELL, **per_cell)
-    elif _largest_segment(visits) <= limits.sites_in_memory:
-        cube = _with_medians(labels.join(segments, SITE), list(averaged), per_cell, crowded=None)
-    else:
-        members = scratch.keep(labels, "labels").join(scratch.keep(segments, "segments"), SITE)
-        crowded = scratch.keep(crowded_groups(members, CELL, limits.sites_in_memory), "crowded")
-        cube = _with_medians(members, list(averaged), per_cell, crowded)
-
-    if Measure.AUDITS in measures and not bits:
-        audits = audits_per_cell(labelled, segments)
-        cube = cube.join(audits, CELL, "left").withColumn("audits", F.expr("nvl(audits, array())"))
-    return cube
+        audits = audits_per_cell(facts, catalog, segments, scratch)
+        cube = cube.join(audits, CELL_KEY, "left").withColumn("audits", F.expr("nvl(audits, array())"))
+    return cube.drop(*CELL_KEY)
 
 
 def _site_segments(visits: DataFrame, with_vitals: bool) -> tuple[DataFrame, dict[str, str]]:
@@ -177,19 +167,3 @@ def _page_facts(pages: DataFrame, averaged: dict[str, str]) -> DataFrame:
     values = {"yyyymm": yyyymm("date"), **averaged, "passed": passed_audits()}
     parsed = with_parsed(pages, "summary", "lighthouse")
     return parsed.selectExpr("date", "client", "root_page", "technologies", *aliased(values))
-
-
-def _largest_segment(visits: DataFrame) -> int:
-    """An upper bound on the sites in any one cell."""
-    sizes = aggregate(visits, ["yyyymm", "client", "geo"], field_rows="count(*)")
-    largest = sizes.orderBy(F.desc("field_rows")).first()
-    return largest.field_rows if largest else 0
-
-
-def _with_medians(
-    members: DataFrame, averaged: list[str], per_cell: dict[str, str], crowded: DataFrame | None
-) -> DataFrame:
-    """The cells with the medians of their sites' averages; a site weighs once per field row."""
-    cells = aggregate_with_medians(members, CELL, averaged, "field_rows", crowded, per_cell)
-    whole_bytes = {name: F.expr(f"bigint(round({name}))") for name in averaged if name in MEDIAN_BYTES}
-    return cells.withColumns(whole_bytes)

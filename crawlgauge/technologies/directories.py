@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.concurrency import run_together
-from crawlgauge.crawl.repair import apply_repairs, find_repairs
+from crawlgauge.crawl.repair import repair_pages
 from crawlgauge.functions.dates import yyyymm
 from crawlgauge.functions.literals import struct_of
 from crawlgauge.functions.vitals import CLIENTS
@@ -125,7 +125,7 @@ def category_origins(pages: DataFrame, visits: DataFrame, catalog: DataFrame) ->
     stacks = pages.selectExpr(f"{yyyymm('date')} AS yyyymm", "client", "root_page", "technologies")
     visited = stacks.distinct().join(visits.select(*SITE).distinct(), SITE)
     listed = "array_compact(flatten(array_compact(technologies.categories)))"
-    memberships = apply_repairs(visited, find_repairs(stacks, catalog)).selectExpr(
+    memberships = repair_pages(visited, catalog).selectExpr(
         "client", "root_page", f"explode(array_append(nvl({listed}, array()), NULL)) AS category"
     )
     # Even a month without any site has its total.

@@ -98,6 +98,31 @@ TECH_PAGE_WEIGHT = _medians(
     shown="round({})::BIGINT",
 )
 
+
+def _nested_editions(flat: str, field: str, value: str, names: list[str], clients: list[str]) -> str:
+    def entry(name: str) -> str:
+        sides = (f"{client}: any_value({{{value}: {value}_{name}}}) FILTER (client = '{client}')" for client in clients)
+        return f"{{name: '{name}', {', '.join(sides)}}}"
+
+    return f"""
+SELECT * REPLACE (if(edition = 'legacy', NULL, version) AS version)
+FROM (VALUES ('table'), ('current'), ('legacy')) AS editions(edition),
+    (SELECT {_ROW}, [{", ".join(map(entry, names))}] AS {field} FROM ({flat}) GROUP BY ALL)
+WHERE edition <> 'legacy' OR version = 'ALL'"""
+
+
+TECH_LAB_SCORES_NESTED = _nested_editions(
+    TECH_LAB_SCORES,
+    "lighthouse",
+    "median_score",
+    ["accessibility", "best_practices", "performance", "seo"],
+    ["desktop", "mobile"],
+)
+
+TECH_PAGE_WEIGHT_NESTED = _nested_editions(
+    TECH_PAGE_WEIGHT, "page_weight", "median_bytes", ["total", "js", "images"], ["mobile", "desktop"]
+)
+
 TECH_AUDITS = f"""
 WITH categories AS (
     SELECT lighthouse, unnest(json_keys({extract("lighthouse", "categories")})) AS category

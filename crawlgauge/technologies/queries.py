@@ -1,5 +1,6 @@
 """The technology reports, run over a folder of input tables into a temporary store."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,18 @@ def _published_report(spark: SparkSession, folder: str, report: TechReport) -> S
     return store
 
 
+def _editions(documents: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(rows.selectExpr(f"{literal(edition)} AS edition", "*") for edition, rows in documents.items())
+
+
+def _table_and_documents(spark: SparkSession, folder: str, report: TechReport) -> DataFrame:
+    store = _published_report(spark, folder, report)
+    nested = store.read(report.nested_table)
+    documents = report.export(nested, store, EVERY_MONTH)
+    documents["legacy"] = documents["legacy"].withColumnRenamed(report.legacy_field, report.field)
+    return _editions({"table": nested, **documents})
+
+
 def _published_directory(directory: Directory, rows: DataFrame) -> DataFrame:
     store = Store.temporary(rows.sparkSession)
     return directory.publish(rows, store, exports=store)
@@ -66,6 +79,16 @@ def tech_page_weight(spark: SparkSession, folder: str) -> DataFrame:
     return _published_report(spark, folder, reports.PAGE_WEIGHT).read(reports.PAGE_WEIGHT.flat_table)
 
 
+def tech_lab_scores_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """The median audit scores with desktop beside mobile: the table and both editions of its documents."""
+    return _table_and_documents(spark, folder, reports.LAB_SCORES)
+
+
+def tech_page_weight_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """The median page weights with mobile beside desktop: the table and both editions of its documents."""
+    return _table_and_documents(spark, folder, reports.PAGE_WEIGHT)
+
+
 def tech_audits(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and export how many sites of each technology pass each audit."""
     store = Store.temporary(spark)
@@ -81,10 +104,7 @@ def export_tech_documents(spark: SparkSession, folder: str, month: date = FIELD_
     with Scratch(spark) as scratch:
         cube = cube_of(Inputs(spark, folder), [month], Measure.ALL & ~Measure.AUDITS, scratch)
         documents = reports.export_all(scratch.keep(cube, "cube"), Store.temporary(spark), [month])
-    return union_all(
-        rows.selectExpr(f"{literal(edition)} AS edition", "*")
-        for edition, rows in documents[reports.VITALS].items()
-    )
+    return _editions(documents[reports.VITALS])
 
 
 def tech_directory(spark: SparkSession, folder: str, month: date = FIELD_MONTH) -> DataFrame:

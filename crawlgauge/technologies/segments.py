@@ -20,6 +20,9 @@ SEGMENT = ["geo", "rank"]
 LABEL = ["technology", "version"]
 CELL = ["date", "geo", "client", "rank", *LABEL]
 
+# Two hashes that stand in for the six texts of a cell where rows are many.
+CELL_KEY = ["cell_hash", "cell_check"]
+
 # The rank groups and the worst rank that each takes in.
 RANK_GROUPS = {
     "Top 1k": 1_000,
@@ -79,3 +82,10 @@ def by_label(pages: DataFrame, catalog: DataFrame | None) -> DataFrame:
         .selectExpr(*pages.columns, "technology", f"{version} AS version")
         .where("version <> ''")
     )
+
+
+def members_of(labels: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each site's labels with each of its segments, which is a row per site and cell, with the ``CELL_KEY``."""
+    labels = labels.selectExpr("*", f"xxhash64(date, {', '.join(LABEL)}) AS label_hash")
+    segments = segments.selectExpr("*", f"xxhash64(client, {', '.join(SEGMENT)}) AS cell_check")
+    return labels.join(segments, SITE).selectExpr("*", "label_hash ^ cell_check AS cell_hash")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from crawlgauge.backfill.histograms import load_histograms, read_histograms, retry_backlog
-from crawlgauge.backfill.tables import ARCHIVED_HISTOGRAMS, BACKLOG
+from crawlgauge.backfill.tables import BACKLOG, HISTOGRAMS
 from crawlgauge.backfill.timeseries import load_timeseries, read_timeseries
 from crawlgauge.backfill.verify import archive_differences, compare_histograms
 from crawlgauge.metrics.registry import Registry
@@ -16,6 +16,7 @@ from crawlgauge.quality import published
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.report_files import read_report_folder
 from crawlgauge.sources.schemas import REPORT_FILES
+from crawlgauge.sources.store import Store
 from tests.builders import JUNE, MAY, frame, report_file
 from tests.comparison import assert_same_rows, rows_of, values_of
 
@@ -43,7 +44,7 @@ def stored_bins(store):
 def test_bins_are_stored_with_the_type_of_their_metric(spark, store, histograms):
     load_histograms(histograms(fcp=2.5, dcl=2.5), store)
     for bin_type, expected in (("whole", ("fcp", "bigint", 3)), ("fractional", ("dcl", "double", 2.5))):
-        on_disk = spark.read.parquet(store.path(ARCHIVED_HISTOGRAMS[bin_type]))
+        on_disk = spark.read.parquet(store.path(HISTOGRAMS[bin_type]))
         assert values_of(on_disk, "metric", "typeof(bin)", "bin") == [expected]
 
 
@@ -105,6 +106,13 @@ def test_a_timeseries_reads_back_with_its_own_columns_and_is_replaced_whole(spar
     assert read_timeseries(store, "ol").dtypes[-2:] == [("p10", "double"), ("p50", "double")]
 
 
+def test_a_timeseries_whose_file_was_emptied_reads_back_empty(spark, store):
+    point = [{"client": "mobile", "date": "2019_01_01", "percent": 5}]
+    for h2, h3 in ((point, point), ([], CUT)):
+        load_timeseries(frame(spark, REPORT_FILES, [report_file("h2.json", h2), report_file("h3.json", h3)]), store)
+    assert (read_timeseries(store, "h2").count(), read_timeseries(store, "h3").count()) == (0, 1)
+
+
 def test_verification_reports_what_is_beyond_the_tolerance(spark, store):
     def files(pdf, cdf, p10, p50, *more):
         charts = [{"client": "desktop", "bin": 1, "pdf": pdf}, {"client": None, "bin": None, "cdf": cdf}]
@@ -126,11 +134,13 @@ def test_exported_reports_pass_the_checks_and_backfill_to_the_same_rows(spark, s
     registry = Registry().only(["bytesTotal", "reqCss", "numUrls"])
     run_metric_reports(Inputs(spark, str(sample_data / "sf0.001")), store, store.root, MAY, JUNE, registry)
     files = read_report_folder(spark, store.root)
-    load_histograms(files, store)
+    other = Store(spark, f"{store.root}/other")
+    load_histograms(files, other)
+    loaded = read_histograms(other).drop("source")
 
     computed = read_reports(store, [report for report in registry.reports if report.kind == HISTOGRAM])
-    assert_same_rows(rows_of(read_histograms(store)), rows_of(computed.withColumn("volume", computed.volume * 1.0)))
-    assert set(values_of(compare_histograms(computed, read_histograms(store)), "passed")) == {True}
+    assert_same_rows(rows_of(loaded), rows_of(computed.withColumn("volume", computed.volume * 1.0)))
+    assert set(values_of(compare_histograms(computed, loaded), "passed")) == {True}
     assert set(values_of(published.cdf_integrity(computed), "passed")) == {True}
     assert set(values_of(published.volume_totals(files), "status")) == {"ok"}
     assert published.unordered_percentiles(files).isEmpty()

@@ -5,11 +5,11 @@ import json
 import pyarrow.parquet as pq
 
 from crawlgauge.cli import main
-from crawlgauge.crawl.tables import PAGES
+from crawlgauge.crawl.tables import PAGES, REQUESTS
 from crawlgauge.queries import QUERIES
-from crawlgauge.sources.schemas import STAGED_PAGES
+from crawlgauge.sources.schemas import STAGED_PAGES, STAGED_REQUESTS
 from crawlgauge.streaming.live import CRAWL_PROGRESS
-from tests.builders import CATALOG, CATEGORIES, frame, page, tech, visit, write_tables
+from tests.builders import CATALOG, CATEGORIES, frame, page, report_file, request, tech, visit, write_tables
 from tests.comparison import values_of
 
 
@@ -30,6 +30,10 @@ def test_reports_are_built_from_the_published_crawl(spark, tmp_path):
     month = ["--input", staged, *store, "--exports", str(exports), "--month", "2025-05-01"]
 
     assert main(["crawl-month", *month, "--max-rank", "1000", "--min-pages-per-client", "1"]) == 0
+    assert main(["crawl-month", *month, "--min-pages-per-client", "1"]) == 1
+    newest = ["SELECT page FROM latest_pages", "--today", "2025-05-20", "--output", str(tmp_path / "newest")]
+    assert main(["latest", *store, *newest]) == 0
+    assert len(pq.read_table(tmp_path / "newest")) == 2
     assert main(["metric-reports", *month, "--metrics", "numUrls", "reqCss"]) == 0
     assert [row["urls"] for row in json.loads((exports / "reports/numUrls.json").read_text())] == [1, 1]
 
@@ -45,6 +49,34 @@ def test_reports_are_built_from_the_published_crawl(spark, tmp_path):
     assert main(["verify-backfill", *archive]) == 0
 
 
+def test_later_dates_and_declared_lenses_are_backfilled_verified_and_published_on_request(spark, tmp_path, caplog):
+    paths = ("2026_08_01/ol.json", "secure/2019_01_01/ol.json")
+    entry = {"client": "mobile", "volume": 1.5, "bin": 1.0, "pdf": 1.0, "cdf": 1.0}
+    staged = write_tables(tmp_path, {"report_files": [report_file(path, [entry]) for path in paths]})
+    (tmp_path / "lenses.json").write_text(json.dumps({"lenses": {"secure": "true"}}))
+    where = ["--input", staged, "--store", str(tmp_path / "store")]
+    later, declared = ["--until", "2026-08-01"], ["--declarations", str(tmp_path / "lenses.json")]
+
+    assert main(["verify-backfill", *where]) == 0
+    assert "Ignoring 2 files" in caplog.text
+    assert main(["verify-backfill", *where, *later]) == main(["verify-backfill", *where, *declared]) == 1
+    assert main(["backfill-histograms", *where, *later, *declared]) == 0
+    assert main(["verify-backfill", *where, *later, *declared]) == 0
+
+    publishing = [*where, *declared, "--exports", str(tmp_path / "site"), "--from-staging", "--metrics", "ol"]
+    assert main(["publish-history", *publishing, *later]) == 0
+    assert main(["fill-gaps", *publishing, "--since", "2019-01-01", "--month", "2019-02-01"]) == 0
+    assert [json.loads((tmp_path / "site/reports" / path).read_text()) for path in paths] == [[entry]] * 2
+
+
+def test_bodies_are_searched_for_declared_patterns(spark, store, tmp_path):
+    store.replace(REQUESTS, frame(spark, STAGED_REQUESTS, [request("a", "x", type="css", response_body="@import @import")]))
+    (tmp_path / "searches.json").write_text(json.dumps([{"name": "imports", "pattern": "@import", "type": "css"}]))
+    files = ["--searches", str(tmp_path / "searches.json"), "--output", str(tmp_path / "found")]
+    assert main(["search-bodies", "--store", store.root, "--month", "2025-05-01", *files]) == 0
+    assert pq.read_table(tmp_path / "found")["matches"].to_pylist() == [2]
+
+
 def test_a_published_month_is_repaired_from_the_catalog(spark, store, tmp_path):
     store.replace(PAGES, frame(spark, STAGED_PAGES, [page("a", technologies=[tech("Quill", ["Servers"])])]))
     staged = write_tables(tmp_path, {"tech_catalog": CATALOG})

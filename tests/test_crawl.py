@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlgauge.crawl import load, queries
-from crawlgauge.crawl.latest import register_latest_views
-from crawlgauge.crawl.repair import repair_stored_pages
-from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS
+from crawlgauge.crawl.latest import LatestViews, publish_latest_views
+from crawlgauge.crawl.repair import repair_pages, repair_stored_pages
+from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS, STAGED
 from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.quality.gate import WARN_ONLY, CheckFailed, Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
+from crawlgauge.sources.store import MixedRanks, Store
 from tests.builders import APRIL, CATALOG, CATEGORIES, JUNE, MAY, arrow_table, frame, page, request, tech
 from tests.comparison import assert_same_rows, rows_of, values_of
 
@@ -94,12 +95,51 @@ def test_repair_updates_corrupt_rows_and_nothing_else(spark, store):
     assert repair_stored_pages(store, catalog, EVERY_MONTH).isEmpty()
 
 
+def test_repairing_shuffles_nothing_even_if_every_list_is_corrupt(stage, capsys):
+    pages = [page("a", technologies=[tech(f"Unknown{n}"), tech("Bare", ["CMS"])]) for n in range(50)]
+    inputs = stage(staged_pages=pages, tech_catalog=CATALOG)
+    repaired = repair_pages(inputs.read(STAGED_PAGES, [MAY]), inputs.read(TECH_CATALOG))
+    repaired.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert [row["technologies"] for row in rows_of(repaired)] == [[tech("Bare")]] * 50
+
+
+@pytest.mark.parametrize("table", [PAGES, REQUESTS], ids=["pages", "requests"])
+def test_the_files_of_a_month_hold_ranges_that_do_not_overlap(spark, sample_data, tmp_path, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 13)
+    staged = Inputs(session, str(sample_data / "sf0.01")).read(STAGED[table], [JUNE])
+    store = Store(session, str(tmp_path))
+    store.replace(table, staged.repartition(20), date=[JUNE])
+
+    def keys(file):
+        rows = pq.ParquetFile(file).read(columns=table.order_by).to_pylist()
+        return [[(row[name] is not None, row[name]) for name in table.order_by] for row in rows]
+
+    files = [keys(file) for file in files_of(store, table)]
+    in_file_order = [key for file in files for key in file]
+    assert len(files) == 13 and max(map(len, files)) < 2 * len(in_file_order) / 13
+    assert in_file_order == sorted(in_file_order) and len(in_file_order) == staged.count()
+
+
+def test_a_capped_load_cannot_replace_a_full_month(stage, store):
+    inputs = stage(staged_requests=[request("a", "x"), request("b", "x", rank=5000)])
+    load.load_requests(inputs, store, [MAY])
+    inputs.max_rank = 1000
+    with pytest.raises(MixedRanks, match="holds all ranks"):
+        load.load_requests(inputs, store, [MAY])
+    assert store.read(REQUESTS).count() == 2
+
+
 def test_latest_views_show_the_newest_crawl_until_it_is_stale(spark, store):
+    publish_latest_views(store)
+    views = LatestViews(spark.newSession(), store.root)
     store.replace(PAGES, frame(spark, STAGED_PAGES, [page("a", APRIL), page("b"), page("c", date(2025, 9, 1))]))
     for today, expected in ((date(2025, 7, 1), [MAY]), (date(2025, 7, 2), [])):
-        register_latest_views(store, today)
-        assert values_of(spark.table("latest_pages"), "date") == expected
-    assert spark.table("latest_requests").columns == REQUESTS.schema.names
+        assert values_of(views.sql("SELECT * FROM latest_pages", today), "date") == expected
+    store.clear(PAGES, date=[MAY])
+    assert values_of(views.read("latest_pages", JUNE), "date") == [APRIL]
+    assert views.read("latest_requests").columns == REQUESTS.schema.names
 
 
 def json_value(text):

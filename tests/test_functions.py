@@ -23,9 +23,11 @@ VALUE = document("text")["a.b"]
 @pytest.fixture
 def evaluate(spark):
     """Map each text to the value of an expression over the column ``text``, parsed as JSON."""
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
     def values(expression, texts, column="text"):
-        rows = with_parsed(small_frame(spark, ([text] for text in texts), f"{column} string"), column)
+        rows = with_parsed(small_frame(plain, ([text] for text in texts), f"{column} string"), column)
         return {row[column]: row["value"] for row in rows_of(rows.selectExpr(column, f"{expression} AS value"))}
 
     return values
@@ -70,6 +72,35 @@ def test_invalid_json_has_no_values(evaluate):
     assert evaluate(VALUE.number(), broken) == dict.fromkeys(broken)
 
 
+def test_a_fragment_cannot_pass_for_a_document(evaluate):
+    fragments = ['{"a.b":1},"b":2', '{"a.b":1},2', '{"a.b":1}]', '{"a.b":1},"x"] [', '{"a.b":1}}]] [[{"v":1', "[" * 2000]
+    assert evaluate(without_white_space("text"), fragments) == dict.fromkeys(fragments)
+
+
+def test_a_huge_string_or_key_hides_nothing_else(evaluate):
+    huge = json.dumps({"x": 'é\\"' + "y" * 21_000_000, "a.b": 7, "z": "kept"})
+    texts = [huge, json.dumps({"k" * 60_000: 1, "a.b": 7, "z": "kept"}), huge[:-1], huge.replace("yy", "\t", 1)]
+    read = f"struct({VALUE.number()} AS n, {document('text')['z'].text()} AS z, length({without_white_space('text')}) AS l)"
+    assert [tuple(found.values()) for found in evaluate(read, texts).values()] == [
+        *((7, "kept", len(text) - 5) for text in texts[:2]),
+        *[(None, None, None)] * 2,
+    ]
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('{"x": ' + '[{"y": ' * 510 + "1" + "}]" * 510 + "}", "beyond the limits"),
+        ('{"x": ' + "9" * 1500 + "}", "beyond the limits"),
+        ('{"a.b": "' + "y" * 21_000_000 + '"}', "too long to read"),
+    ],
+    ids=["deep", "long_number", "huge_text"],
+)
+def test_valid_json_that_cannot_be_read_fails_loudly(evaluate, text, complaint):
+    with pytest.raises(SparkRuntimeException, match=complaint):
+        evaluate(VALUE.text(), [text])
+
+
 def test_the_last_of_repeated_keys_counts(evaluate):
     assert list(evaluate(VALUE.number(), ['{"a.b": 1, "a.b": 2}']).values()) == [2.0]
 
@@ -128,6 +159,7 @@ def test_the_calendar_has_two_crawls_a_month_until_2019(spark):
     calendar = dates.crawl_dates("DATE'2018-11-15'", "DATE'2019-02-14'")
     days = [day.isoformat() for day in spark.sql(f"SELECT {calendar}").first()[0]]
     assert days == ["2018-11-15", "2018-12-01", "2018-12-15", "2019-01-01", "2019-02-01"]
+    assert [day.isoformat() for day in dates.crawl_range(date(2018, 11, 15), date(2019, 2, 14))] == days
 
 
 def test_lenses_nest_by_rank_and_match_technologies_exactly(spark):

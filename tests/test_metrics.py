@@ -3,18 +3,21 @@
 import json
 from collections import Counter
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from crawlgauge.backfill.tables import WHOLE_BIN_METRICS
+from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.timeseries import load_timeseries
 from crawlgauge.functions.lenses import ALL_PAGES, Lens
 from crawlgauge.metrics.compute import compute_reports
+from crawlgauge.metrics.history import fill_gaps, publish_history
 from crawlgauge.metrics.registry import Registry, declare
 from crawlgauge.metrics.reports import HISTOGRAM, Count, Histogram
 from crawlgauge.metrics.tables import read_reports
 from crawlgauge.plans.metric_reports import run_metric_reports
+from crawlgauge.sources.report_files import WHOLE_BIN_METRICS
 from crawlgauge.sources.schemas import REPORT_FILES
 from tests.builders import APRIL, JUNE, MAY, frame, page, report_file, request, visit
 from tests.comparison import values_of
@@ -62,7 +65,7 @@ def test_each_metric_has_its_own_table_and_bin_type(spark, stage, store):
     inputs = stage(staged_pages=[page("a", summary={"reqCss": 2.5, "_connections": 3})])
     compute_reports(Registry().only(["reqCss", "tcp"], HISTOGRAM), inputs, store, [MAY])
     for metric, bin_type, expected in (("reqCss", "double", 2.5), ("tcp", "bigint", 3)):
-        table = spark.read.parquet(f"{store.root}/metrics/histogram/metric={metric}").where("lens = 'all'")
+        table = spark.read.parquet(f"{store.root}/metrics/histogram_*/metric={metric}").where("lens = 'all'")
         assert values_of(table, "date", "typeof(bin)", "bin") == [(MAY, bin_type, expected)]
 
 
@@ -121,6 +124,52 @@ def test_a_timeseries_file_holds_backfilled_and_computed_months(spark, stage, st
     ]
 
 
+OLD_BIN = {"client": "mobile", "volume": 7, "bin": 300, "pdf": 1.0, "cdf": 1.0}
+NEW_BIN = {**OLD_BIN, "volume": 1, "bin": None}
+TOTAL_BYTES = Registry(Registry().only(["bytesTotal"], HISTOGRAM).reports, Registry().lenses[:2])
+DECEMBER, MID_DECEMBER, JANUARY = date(2018, 12, 1), date(2018, 12, 15), date(2019, 1, 1)
+
+
+@pytest.fixture
+def old_files(spark):
+    paths = ("2018_12_01/bytesTotal.json", "2018_12_15/bytesTotal.json", "2018_12_15/unfamiliar.json")
+    cut = report_file("top1k/2018_12_15/bytesTotal.json", "[{")
+    return frame(spark, REPORT_FILES, [cut, *(report_file(path, [OLD_BIN]) for path in paths)])
+
+
+def test_a_range_covers_mid_month_crawls_and_spares_dates_without_one(stage, store, old_files):
+    load_histograms(old_files, store)
+    by_hand = Path(store.root, "reports/2019_01_01/bytesTotal.json")
+    by_hand.parent.mkdir(parents=True)
+    by_hand.write_text(json.dumps([OLD_BIN]))
+    run_metric_reports(stage(staged_pages=[page("a", MID_DECEMBER)]), store, store.root, DECEMBER, JANUARY, TOTAL_BYTES)
+    days = ("2018_12_01", "2018_12_15", "2019_01_01")
+    assert [exported(store, f"{day}/bytesTotal.json") for day in days] == [[OLD_BIN], [NEW_BIN], [OLD_BIN]]
+
+
+def test_the_history_prefers_computed_rows_even_after_a_forced_backfill(stage, store, old_files):
+    inputs = stage(staged_pages=[page("a", MID_DECEMBER), page("a", DECEMBER, is_root_page=False)])
+    for _ in range(2):
+        unparsed = publish_history(TOTAL_BYTES, old_files, inputs, store, store.root)
+        assert values_of(unparsed, "path") == ["reports/top1k/2018_12_15/bytesTotal.json"]
+    assert exported(store, "2018_12_15/unfamiliar.json") == [OLD_BIN]
+    load_histograms(old_files, store, force=["bytesTotal"])
+    assert values_of(read_histograms(store, metric=["bytesTotal"]), "date", "lens", "source") == [
+        (DECEMBER, "all", "archive"),
+        (MID_DECEMBER, "all", "crawl"),
+        (MID_DECEMBER, "top1k", "crawl"),
+    ]
+
+
+def test_only_gaps_are_filled_and_exported(stage, store, old_files):
+    load_histograms(old_files, store)
+    for _ in range(2):
+        still_open = fill_gaps(TOTAL_BYTES, stage(staged_pages=[page("a", MID_DECEMBER)]), store, store.root, DECEMBER, MID_DECEMBER)
+        assert values_of(still_open, "lens", "date") == [("top1k", DECEMBER)]
+        assert values_of(read_histograms(store), "lens", "volume") == [("all", 7)] * 3 + [("top1k", 1)]
+    assert [json.loads(file.read_text()) for file in Path(store.root, "reports").rglob("*.json")] == [[NEW_BIN]]
+
+
 def test_field_reports_run_a_month_behind_the_crawl(stage, store):
     inputs = stage(staged_pages=[page("a"), page("a", JUNE)], field_devices=[visit("a", lcp=(0.8, 0.1, 0.1))])
     registry = Registry().only(["cruxFastLcp", "numUrls"])

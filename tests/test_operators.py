@@ -13,9 +13,10 @@ from crawlgauge.operators.components import connected_components
 from crawlgauge.operators.distributions import with_pdf_and_cdf
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.operators.history import beside_previous_month
-from crawlgauge.operators.medians import aggregate_with_medians, crowded_groups
+from crawlgauge.operators.medians import weighted_medians
 from crawlgauge.operators.pagerank import page_rank
 from crawlgauge.operators.samples import count_and_sample
+from crawlgauge.operators.spread import numbered, spread_join
 from crawlgauge.sources.scratch import Scratch
 from tests.builders import APRIL, JUNE, MAY
 from tests.comparison import duckdb_rows, values_of
@@ -46,8 +47,7 @@ def test_months_pair_only_with_the_month_just_before(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", [None, 0, 20], ids=["in_memory", "all_crowded", "mixed"])
-def test_weighted_medians_equal_those_of_the_repeated_rows(spark, limit):
+def test_weighted_medians_equal_those_of_the_repeated_rows(spark):
     draw = random.Random(1)
     rows = [("nulls", None, None, 1), ("lone", 4.0, None, 1), ("even", 1.0, 0.0, 2), ("even", 2.0, -0.0, 2)]
     for _ in range(900):
@@ -55,19 +55,40 @@ def test_weighted_medians_equal_those_of_the_repeated_rows(spark, limit):
         spread = draw.choice([None, draw.uniform(-1e6, 1e6), 1 + draw.random() / 1e6])
         rows.append((key, spread, float(draw.randrange(4)), draw.choice([1, 1, 2, 300])))
     frame = small_frame(spark, rows, "key string, x double, y double, w bigint")
-    crowded = None if limit is None else crowded_groups(frame, ["key"], limit)
 
     def median(key, column):
         repeated = [row[column] for row in rows if row[0] == key and row[column] is not None for _ in range(row[3])]
         return median_low(repeated) if repeated else None
 
-    found = aggregate_with_medians(frame, ["key"], ["x", "y"], "w", crowded, {"n": "count(*)"})
-    sizes = Counter(row[0] for row in rows)
-    assert values_of(found, "key", "n", "x", "y") == [
-        (key, sizes[key], median(key, 1), median(key, 2)) for key in sorted(sizes)
+    assert values_of(weighted_medians(frame, ["key"], ["x", "y"], "w"), "key", "x", "y") == [
+        (key, median(key, 1), median(key, 2)) for key in sorted({row[0] for row in rows} - {"nulls"})
     ]
 
 
+@pytest.fixture
+def hot_rows(spark):
+    """Rows that mostly share a key, in a session that neither broadcasts nor merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return session.range(3000).selectExpr("id", "if(id < 2700, 0, id % 3 + 1) AS key")
+
+
+def test_a_spread_join_divides_a_hot_key_and_loses_nothing(hot_rows):
+    lookup = small_frame(hot_rows.sparkSession, [(0, "hot"), (1, "a"), (1, "b"), (9, "unused")], "key long, name string")
+    joined = spread_join(hot_rows, lookup, ["key"], "id", "left")
+    assert values_of(joined, "id", "name") == values_of(hot_rows.join(lookup, "key", "left"), "id", "name")
+    assert max(Counter(values_of(joined, "spark_partition_id()")).values()) < 1000
+
+
+def test_rows_are_numbered_without_gaps_in_many_tasks(hot_rows):
+    found = numbered(hot_rows, ["key"], "id", "n")
+    in_one_task = "row_number() OVER (PARTITION BY key ORDER BY xxhash64(id)) - 1"
+    assert values_of(found, "id", "n") == values_of(hot_rows, "id", in_one_task)
+    assert max(Counter(task for task, _ in values_of(found, "spark_partition_id()", "n")).values()) < 1000
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     draw = random.Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(5000, 5000)]

@@ -7,14 +7,20 @@ from pathlib import Path
 
 import pytest
 
+from crawlgauge.backfill.tables import HISTOGRAMS
 from crawlgauge.crawl import duckdb_sql as crawl_sql
 from crawlgauge.crawl.tables import PAGES, PAGES_FLAT, SAMPLES
 from crawlgauge.metrics import duckdb_sql as metrics_sql
+from crawlgauge.metrics.registry import Registry
 from crawlgauge.plans import crawl_month, queries
+from crawlgauge.plans.metric_reports import run_metric_reports
+from crawlgauge.plans.tech_report import run_tech_report
 from crawlgauge.quality.gate import WARN_ONLY, CheckFailed
 from crawlgauge.sources.store import Store
 from crawlgauge.technologies import duckdb_sql as technologies_sql
-from tests.builders import APRIL, CATALOG, JUNE, MAY, page, request, tech, write_tables
+from crawlgauge.technologies.cube import CUBE
+from crawlgauge.technologies.reports import ADOPTION
+from tests.builders import APRIL, CATALOG, JUNE, MAY, page, request, tech, visit, write_tables
 from tests.comparison import duckdb_rows, rows_of, values_of
 
 
@@ -93,6 +99,7 @@ def two_crawls(stage):
         staged_pages=[home(number, month) for number in range(11) for month in (APRIL, MAY)],
         staged_requests=[script(n, body) for body, hosts in (("a", 100), ("b", 120), ("c", 99)) for n in range(hosts)],
         staged_css=[page("site0")],
+        field_devices=[visit("site0")],
         tech_catalog=CATALOG,
     )
 
@@ -105,16 +112,46 @@ def test_a_failed_check_blocks_the_pages_and_what_depends_on_them(two_crawls, st
 
 
 class StoreWithFullDisk(Store):
+    """Fails to write one table, while the others of the run are written."""
+
+    def __init__(self, store, failing):
+        super().__init__(store.spark, store.root)
+        self.failing = failing
+
     def replace(self, table, rows, **partitions):
-        if table == PAGES_FLAT:
+        if table == self.failing:
             raise OSError("No space left")
         super().replace(table, rows, **partitions)
 
 
-def test_a_stopped_crawl_month_is_started_again_and_leaves_other_months(spark, two_crawls, store):
+def test_stopped_metric_reports_are_started_again(two_crawls, store):
+    registry = Registry().only(["reqCss", "numUrls"])
+    with pytest.raises(OSError, match="No space"):
+        run_metric_reports(two_crawls, StoreWithFullDisk(store, HISTOGRAMS["fractional"]), store.root, APRIL, MAY, registry)
+    assert not Path(store.root, "reports").exists()
+    run_metric_reports(two_crawls, store, store.root, APRIL, MAY, registry)
+
+    assert [row["urls"] for row in json.loads(Path(store.root, "reports/numUrls.json").read_text())] == [11, 11]
+    assert [row["volume"] for row in json.loads(Path(store.root, "reports/2025_05_01/reqCss.json").read_text())] == [11]
+
+
+def test_a_stopped_technology_report_is_started_again(two_crawls, store):
+    with pytest.raises(OSError, match="No space"):
+        run_tech_report(two_crawls, StoreWithFullDisk(store, ADOPTION.nested_table), store.root, MAY, WARN_ONLY, [ADOPTION])
+    assert store.exists(ADOPTION.flat_table)
+    run_tech_report(two_crawls, store, store.root, MAY, WARN_ONLY, [ADOPTION])
+
+    cells = ["ALL"] * 6 + ["Loom"] * 6
+    for table in (CUBE, ADOPTION.flat_table, ADOPTION.nested_table):
+        assert values_of(store.read(table), "technology") == cells
+    documents = Path(store.root, "documents/current/adoption").rglob("part-*")
+    assert sorted(json.loads(line)["technology"] for file in documents for line in file.read_text().splitlines()) == cells
+
+
+def test_a_stopped_crawl_month_is_started_again_and_leaves_other_months(two_crawls, store):
     crawl_month.run_crawl_month(two_crawls, store, store.root, APRIL, WARN_ONLY)
     with pytest.raises(OSError, match="No space"):
-        crawl_month.run_crawl_month(two_crawls, StoreWithFullDisk(spark, store.root), store.root, MAY, WARN_ONLY)
+        crawl_month.run_crawl_month(two_crawls, StoreWithFullDisk(store, PAGES_FLAT), store.root, MAY, WARN_ONLY)
     crawl_month.run_crawl_month(two_crawls, store, store.root, MAY, WARN_ONLY)
 
     assert Counter(values_of(store.read(PAGES), "date")) == {APRIL: 11, MAY: 11}

@@ -58,9 +58,9 @@ def test_a_job_reads_and_parses_only_what_it_needs_and_only_once(stage, capsys,
     read = " ".join(re.findall(r"ReadSchema: .*", plan))
     heavy = r"lighthouse|other|payload|summary|wpt_bodies|response_body"
     assert sorted(re.findall(rf"\b({heavy}):", read)) == documents
-    assert plan.count("parseJson") == len(documents)
+    assert len(re.findall(r"AS \w+_parsed_unchecked", plan)) == len(documents)
     assert "EqualTo(date,2025-05-01)" in plan
-    assert not re.search("Python|InPandas|CartesianProduct|NestedLoop", plan)
+    assert not re.search("Python|InPandas|CartesianProduct|NestedLoop|Coalesce|ShuffledHashJoin", plan)
 
 
 COPIES = 40_000
@@ -90,6 +90,7 @@ def test_copies_of_a_page_weigh_in_the_metrics_without_being_paired(one_hot_site
 
 def test_a_hot_origin_is_split_over_several_join_tasks(spark, one_hot_site, tmp_path, capsys):
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     folder = str(tmp_path / "in_four_files")

@@ -12,7 +12,7 @@ from crawlgauge.sources.schemas import STAGED_PAGES, STAGED_REQUESTS
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 from crawlgauge.streaming import live
-from crawlgauge.streaming.arrivals import arrivals, replay
+from crawlgauge.streaming.arrivals import Arrivals, replay
 from tests.builders import APRIL, MAY, arrow_table, page, request
 from tests.comparison import values_of
 
@@ -38,7 +38,7 @@ def deliver(spark, store, tmp_path):
         folder.mkdir()
 
         def catch_up(target):
-            job(arrivals(spark, table, str(folder)), target).start().awaitTermination()
+            job(Arrivals(spark, table, str(folder)), target).start().awaitTermination()
 
         pq.write_table(arrow_table(table, first), folder / "first.parquet")
         catch_up(store)
@@ -72,7 +72,50 @@ def test_an_older_test_that_arrives_late_does_not_replace_a_newer_one(deliver, s
     first = [result("a", "12:00", "newer"), page("b", wptid="untimed"), page("c", APRIL, wptid="only")]
     second = [result("a", "11:00", "older"), result("b", "09:00", "tie1"), result("b", "09:00", "tie2")]
     deliver(live.latest_page_tests, STAGED_PAGES, first, second)
-    assert values_of(store.read(live.LATEST_TESTS), "wptid") == ["newer", "only", "tie2"]
+    assert values_of(live.read_latest_tests(store), "wptid") == ["newer", "only", "tie2"]
+
+
+@pytest.fixture
+def send(spark, store, tmp_path_factory):
+    """Deliver rows as one more batch, and return the data files that the store then holds."""
+    folder = tmp_path_factory.mktemp("arrivals")
+
+    def run(job, table, rows):
+        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        job(Arrivals(spark, table, str(folder)), store).start().awaitTermination()
+        return set(Path(store.root).rglob("*.parquet"))
+
+    return run
+
+
+def test_a_late_request_is_checked_without_reading_or_rewriting_its_month(send):
+    month = send(live.live_requests, STAGED_REQUESTS, [request("a", str(number)) for number in range(100)])
+    for file in month:
+        file.write_text("made unreadable for the test")
+    (added,) = send(live.live_requests, STAGED_REQUESTS, [request("a", "7"), request("a", "late")]) - month
+    assert pq.ParquetFile(added).read()["url"].to_pylist() == ["late"]
+    assert all(file.exists() for file in month)
+
+
+def test_a_small_batch_leaves_its_month_alone_and_a_grown_journal_is_merged(send, store):
+    def results(count, time):
+        return send(live.latest_page_tests, STAGED_PAGES, [page(f"site{n}", payload=started(time), wptid=time) for n in range(count)])
+
+    month = results(20, "10:00")
+    with_late_one = results(1, "11:00")
+    assert month < with_late_one and sum(pq.read_metadata(file).num_rows for file in with_late_one - month) == 1
+    results(20, "10:30")
+    assert values_of(store.read(live.LATEST_TESTS), "wptid") == ["10:30"] * 19 + ["11:00"]
+    assert store.read(live.LATEST_TESTS, date=[MAY], layer=[live.JOURNAL]).isEmpty()
+
+
+def test_a_stream_has_its_own_settings_and_inherits_the_rest(spark, store, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    before = session.conf.getAll
+    own = live.crawl_progress(Arrivals(session, STAGED_PAGES, str(tmp_path)), store).stream.sparkSession.conf
+    assert (own.get("spark.sql.shuffle.partitions"), own.get("spark.sql.session.timeZone")) == ("2", "Asia/Kolkata")
+    assert session.conf.getAll == before
 
 
 def test_progress_counts_late_tests_in_their_own_hour(deliver, store):
@@ -101,7 +144,7 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, sample_data, tmp_
         folder = tmp_path
         pages.write.partitionBy("date").parquet(str(folder / "staged_pages.parquet"))
     batches = []
-    writer = replay(Inputs(spark, str(folder)), STAGED_PAGES, Scratch(spark)).writeStream
+    writer = replay(Inputs(spark, str(folder)), STAGED_PAGES, Scratch(spark)).open().writeStream
     writer.foreachBatch(lambda batch, _: batches.append(values_of(batch, "date", "page")))
     writer.trigger(availableNow=True).start(checkpointLocation=str(Path(tmp_path, "progress"))).awaitTermination()
     assert len(batches) >= 3

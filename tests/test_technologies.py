@@ -5,18 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.plans.tech_report import run_tech_report
 from crawlgauge.quality.gate import WARN_ONLY, CheckFailed, Gate
 from crawlgauge.sources.inputs import Inputs
-from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 from crawlgauge.technologies import directories, reports
-from crawlgauge.technologies.cube import CUBE, Limits, Measure, build_cube, cube_of
-from crawlgauge.technologies.segments import visits_by_geo
+from crawlgauge.technologies.cube import CUBE, Measure, cube_of
 from tests.builders import APRIL, CATALOG, CATEGORIES, MAY, page, tech, visit, write_tables
-from tests.comparison import assert_same_rows, rows_of, values_of
+from tests.comparison import values_of
 
 GOOD, POOR = (0.8, 0.1, 0.1), (0.1, 0.1, 0.8)
 LOOM = {"date": "2025-05-01", "geo": "ALL", "rank": "ALL", "technology": "Loom"}
@@ -124,20 +121,17 @@ def test_incomplete_field_data_stops_the_run_before_any_write(stage, store, gate
     assert not Path(store.root).exists()
 
 
-def test_the_cube_is_the_same_beyond_its_size_limits(spark, sample_data):
-    inputs = Inputs(spark, str(sample_data / "sf0.001"))
-    tables = inputs.read(STAGED_PAGES, EVERY_MONTH), visits_by_geo(inputs, EVERY_MONTH), inputs.read(TECH_CATALOG)
-    tight = Limits(numbered_audits=3, sites_in_memory=2)
-    assert_same_rows(
-        rows_of(build_cube(*tables, Measure.ALL, Scratch(spark), tight)),
-        rows_of(build_cube(*tables, Measure.ALL, Scratch(spark))),
-    )
+def test_a_cell_of_thirty_thousand_sites_has_its_exact_median(spark, stage):
+    pages = [page(f"site{number}", summary={"bytesTotal": number * 7 % 30_000}) for number in range(30_000)]
+    visits = [visit(f"site{number}") for number in range(30_000)] + [visit("site0")] * 1000
+    cell = cube_of(stage(staged_pages=pages, field_devices=visits), [MAY], Measure.PAGE_WEIGHT, Scratch(spark))
+    assert values_of(cell.where("rank = 'ALL'"), "origins", "median_bytes_total") == [(30_000, 14_499)]
 
 
 def test_more_audits_than_fit_in_one_word(spark, stage):
-    audits = [f"audit{number:03}" for number in range(130)]
+    audits = [f"audit{number:03}" for number in range(600)]
     pages = [page("a", lighthouse=audit_report(1, *audits)), page("b", lighthouse=audit_report(1, *audits[::7]))]
     inputs = stage(staged_pages=pages, field_devices=[visit("a"), visit("b")])
     cell = cube_of(inputs, [MAY], Measure.AUDITS, Scratch(spark)).where("rank = 'ALL'")
-    expected = [1 if number % 7 else 2 for number in range(130)]
+    expected = [1 if number % 7 else 2 for number in range(600)]
     assert values_of(cell, "audits.id", "audits.pass_origins") == [(audits, expected)]
