@@ -20,8 +20,9 @@ from crawlgauge.sources.scratch import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain, learned from the labelled documents, finds toxic. Without labels all stay."""
-    return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")), ["toxic"])
+    """Drop what a chain, learned from the folder's labelled documents, finds toxic. Without labels all stay."""
+    model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model, ["toxic"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

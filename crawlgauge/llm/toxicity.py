@@ -70,7 +70,7 @@ def train_toxicity(
     """Fit a chain over ``categories``, which are 0/1 columns of ``labels``, in that order.
 
     It learns from the ``max_examples`` labelled ids with the smallest hashes. A null label leaves a
-    row out of that category only, labels of a repeated id are merged by their maximum, and labels
+    row out of that category only, a repeated id has its greatest labels and its greatest text, and labels
     without an id or a document are unused. Copies of a text count once and share a fold. A category
     without positive examples, or with no labels at all, is never predicted. Other columns are ignored.
     """
@@ -108,7 +108,7 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit
         .limit(limit)
     )
     examples = docs.selectExpr(DOC_ID, "text").join(F.broadcast(chosen), "doc_id")  # At most `limit` rows.
-    distinct = examples.selectExpr(f"{TEXT} AS text", "labels").distinct()
+    distinct = aggregate(examples, ["doc_id", "labels"], text=f"max({TEXT})").drop("doc_id").distinct()
     return distinct.selectExpr("*", f"int(pmod(xxhash64(text), {folds})) AS fold")
 
 
