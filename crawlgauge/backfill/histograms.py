@@ -67,7 +67,8 @@ def load_histograms(
         def load(kind: str) -> None:
             computed = store.read(HISTOGRAMS[kind]).where(f"source = 'crawl' AND NOT {is_in('metric', done)}")
             archived = _typed_rows(examined, kind, archive).join(computed, FILE_KEY, "left_anti")
-            store.replace_touched(HISTOGRAMS[kind], archived.unionByName(only_metrics(computed, metrics)), metric=forced)
+            rows = archived.unionByName(only_metrics(computed, metrics))
+            store.replace_touched(HISTOGRAMS[kind], rows, metric=forced)
 
         backlog = partial(_update_backlog, store, examined, "status = 'loaded'", scratch)
         last_run = partial(store.replace, LAST_RUN, examined)

@@ -51,7 +51,9 @@ class LatestViews:
         if definitions is None:
             raise LookupError(f"No views have been published at {location}")
         self._tables = {
-            view: Table(name, columns, tuple(partition_by)) for view, (name, columns, partition_by) in definitions.items()
+            view: Table(name, columns, tuple(partition_by)) for view, (
+                name, columns, partition_by
+            ) in definitions.items()
         }
 
     @property

@@ -1,6 +1,6 @@
 """Reading a page's audit report, in both its current and its older format.
 
-The expressions need the ``lighthouse`` column selected with ``jsonvalues.parsed``.
+The expressions need the ``lighthouse`` column parsed by ``with_parsed``.
 """
 
 from crawlgauge.functions.jsonvalues import Json, document, has_content

@@ -24,9 +24,9 @@ def cache_lifetimes(requests: DataFrame) -> DataFrame:
     resource = ["date", "client", "type", "url"]
     hashed = with_values(with_parsed(requests, "payload"), body_hash=BODY_HASH).where("body_hash IS NOT NULL")
     # A request speaks for its own month, and tells the month before it what came later.
-    both_months = f"stack(2, date, {_policy_number()}, false, add_months(date, -1), NULL, true) AS (month, policy, later)"
+    both_months = f"stack(2, date, {_policy_number()}, false, add_months(date, -1), NULL, true)"
     sightings = (
-        hashed.selectExpr(*resource, "body_hash", both_months)
+        hashed.selectExpr(*resource, "body_hash", f"{both_months} AS (month, policy, later)")
         .where("NOT later OR day(month) = day(date)")
         .selectExpr("* EXCEPT (date)", "month AS date")
     )

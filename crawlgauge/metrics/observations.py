@@ -97,7 +97,8 @@ class Source:
         crawled = dates_in(inputs.read(STAGED_PAGES, months).where(pages))
         if self.table == STAGED_PAGES or not crawled:
             return crawled
-        present = {key for (key,) in inputs.read(self.table, crawled).select(*self.table.partition_by).distinct().collect()}
+        keys = inputs.read(self.table, crawled).select(*self.table.partition_by).distinct()
+        present = {key for (key,) in keys.collect()}
         return [day for day in crawled if present & {day, month_number(day)}]
 
 

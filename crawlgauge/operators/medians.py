@@ -21,4 +21,5 @@ def weighted_medians(rows: DataFrame, group: Sequence[str], values: Sequence[str
     upper_half = distinct.selectExpr(
         "*", f"2 * sum(weight) OVER ({series} CURRENT ROW) >= sum(weight) OVER ({series} UNBOUNDED FOLLOWING) AS upper"
     ).where("upper")
-    return aggregate(upper_half, group, **{name: f"min(if(measure = {n}, value, NULL))" for n, name in enumerate(values)})
+    medians = {name: f"min(if(measure = {number}, value, NULL))" for number, name in enumerate(values)}
+    return aggregate(upper_half, group, **medians)

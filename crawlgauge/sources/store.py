@@ -96,16 +96,17 @@ class Store:
     @property
     def max_rank(self) -> int | None:
         """The rank ceiling of the runs that fill this store; None for full runs."""
-        return (self.recall("ranks") or {}).get("max_rank")
+        return self.recall("max_rank")
 
     def admit(self, max_rank: int | None) -> None:
-        """Record a run's rank ceiling if it is the first, and raise ``MixedRanks`` if it differs."""
-        recorded = self.recall("ranks")
-        if recorded is None:
-            self.note("ranks", {"max_rank": max_rank})
-        elif recorded["max_rank"] != max_rank:
-            held, offered = ("all ranks" if n is None else f"ranks up to {n}" for n in (recorded["max_rank"], max_rank))
+        """Raise ``MixedRanks`` unless a run has the store's rank ceiling. An empty store takes the run's."""
+        held = self.max_rank
+        if held == max_rank:
+            return
+        if self._files.first_matching(f"{self.root}/*"):
+            held, offered = ("all ranks" if rank is None else f"ranks up to {rank}" for rank in (held, max_rank))
             raise MixedRanks(f"{self.root} holds {held}, and this run covers {offered}; give it a store of its own")
+        self.note("max_rank", max_rank)
 
     def read(self, table: Table, **partitions: Selection) -> DataFrame:
         """The stored rows. Only the chosen partitions are listed; a missing table is empty."""

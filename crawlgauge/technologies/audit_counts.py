@@ -21,9 +21,8 @@ def audits_per_cell(pages: DataFrame, catalog: DataFrame | None, segments: DataF
     """The ``audits`` that any site of a cell has ``passed``, in order, each with the sites that have."""
     number = "row_number() OVER (ORDER BY audit) - 1 AS number"
     numbered = pages.selectExpr("explode(passed) AS audit").distinct().selectExpr("audit", number)
-    places = scratch.keep(
-        numbered.selectExpr("audit", f"number div {_BITS_PER_WORD} AS word", f"number % {_BITS_PER_WORD} AS bit"), "audits"
-    )
+    word_and_bit = f"number div {_BITS_PER_WORD} AS word", f"number % {_BITS_PER_WORD} AS bit"
+    places = scratch.keep(numbered.selectExpr("audit", *word_and_bit), "audits")
 
     stack = ["date", *SITE, "technologies"]
     passes = pages.selectExpr(*stack, "explode(passed) AS audit").join(places, "audit")

@@ -56,7 +56,9 @@ def test_feature_usage_accumulates_over_the_ranks_of_both_clients(run):
         page("d", rank=5000, client="desktop"),
         page("d", rank=None, features=[grid]),
     ]
-    assert values_of(run("feature_usage", staged_pages=pages), "feature", "rank", "num_urls", "total_urls", "sample_urls") == [
+    assert values_of(
+        run("feature_usage", staged_pages=pages), "feature", "rank", "num_urls", "total_urls", "sample_urls"
+    ) == [
         (None, 9000, 1, 3, [A]),
         ("Grid", 1000, 1, 2, [B, B]),
         ("Grid", 5000, 1, 2, [B, B]),
@@ -69,7 +71,9 @@ def test_technology_churn_tells_changed_sites_from_new_and_lost_ones(run):
     after = [using(site, MAY, "Loom") for site in "ade"] + [using("b", MAY, "Relay"), using("c", MAY, "Unknown")]
     counts = ("persisted", "adopted_existing", "adopted_new", "deprecated_existing", "deprecated_gone")
     found = run("technology_churn", staged_pages=before + after).where(f"date = '{MAY}'")
-    assert values_of(found, "technology", *(f"total_origins_{name}" for name in counts), "sample_origins_adopted_existing") == [
+    assert values_of(
+        found, "technology", *(f"total_origins_{name}" for name in counts), "sample_origins_adopted_existing"
+    ) == [
         ("Bare", 0, 0, 0, 0, 0, ""),
         ("Loom", 1, 1, 1, -1, -1, D),
         ("Quill", 0, 0, 0, -1, 0, ""),
@@ -85,7 +89,12 @@ def test_technology_pairs_span_the_pages_of_a_site(run):
 
 
 def test_technology_migrations_stay_within_a_category_and_a_month(run):
-    pages = [using("a", APRIL, "Loom"), using("a", MAY, "Quill", "Relay"), using("b", APRIL, "Loom"), using("b", JUNE, "Quill")]
+    pages = [
+        using("a", APRIL, "Loom"),
+        using("a", MAY, "Quill", "Relay"),
+        using("b", APRIL, "Loom"),
+        using("b", JUNE, "Quill"),
+    ]
     found = run("technology_migrations", staged_pages=pages * 2)
     assert values_of(found, *found.columns) == [(MAY, "CMS", "Loom", "Quill", 1)]
 
@@ -102,10 +111,14 @@ def test_versions_are_compared_as_numbers(run):
 
 
 def test_vitals_after_adoption_use_the_best_phone_value(run):
-    pages = [*(using(site, APRIL, "Quill") for site in "abc"), using("a", MAY, "Loom"), using("b", MAY, "Loom", "Quill")]
+    pages = [
+        *(using(site, APRIL, "Quill") for site in "abc"), using("a", MAY, "Loom"), using("b", MAY, "Loom", "Quill")
+    ]
     visits = [visit(site, APRIL, p75_lcp=2000) for site in "abc"]
     visits += [visit("a", p75_lcp=1500), visit("a", p75_lcp=4000), visit("b", p75_lcp=2100), visit("c", p75_lcp=1)]
-    found = run("vitals_after_adoption", staged_pages=pages, field_devices=[*visits, visit("b", device="desktop", p75_lcp=1)])
+    found = run(
+        "vitals_after_adoption", staged_pages=pages, field_devices=[*visits, visit("b", device="desktop", p75_lcp=1)]
+    )
     assert values_of(found, "technology", "movement", "sites", "improved", "mean_change_ms") == [
         ("Loom", "adopted", 2, 1, -200),
         ("Quill", "dropped", 1, 1, -500),
@@ -143,10 +156,17 @@ def test_css_properties_are_found_at_any_depth(run):
 
 
 def test_third_party_hosts_include_subdomains(run):
-    fetched = [("https://u@CDN.example:8/x", 10), ("//cdn.example/", 99), ("https://A.example/", 99), ("https://x.a.example", -1)]
+    fetched = [
+        ("https://u@CDN.example:8/x", 10),
+        ("//cdn.example/", 99),
+        ("https://A.example/", 99),
+        ("https://x.a.example", -1),
+    ]
     requests = [request("a", url, payload={"_bytesIn": size}) for url, size in fetched]
     requests += [requests[0], request("b", "http://cdn.example", payload={"_bytesIn": "7"})]
-    assert values_of(run("third_party_hosts", staged_requests=requests), "host", "requests", "sites", "site_share", "bytes") == [
+    assert values_of(
+        run("third_party_hosts", staged_requests=requests), "host", "requests", "sites", "site_share", "bytes"
+    ) == [
         ("cdn.example", 3, 2, 1.0, 20),
         ("x.a.example", 1, 1, 0.5, 0),
     ]
@@ -156,7 +176,9 @@ def test_weight_regressions_look_back_to_the_last_weight(run):
     weights = [("a", APRIL, 100), ("a", MAY, 0), ("a", JUNE, 150), ("a", JUNE, 120), ("b", MAY, 10), ("b", JUNE, 60)]
     weights += [("c", MAY, 1), ("c", JUNE, 900), ("d", MAY, 9), ("d", JUNE, 9)]
     pages = [page(site, month, summary={"bytesTotal": weight}) for site, month, weight in weights]
-    assert values_of(run("page_weight_regressions", staged_pages=pages), "position", "page", "previous_date", "growth") == [
+    assert values_of(
+        run("page_weight_regressions", staged_pages=pages), "position", "page", "previous_date", "growth"
+    ) == [
         (1, C, MAY, 899),
         (2, A, APRIL, 50),
         (3, B, MAY, 50),
@@ -169,7 +191,9 @@ def test_sites_are_linked_only_by_rare_scripts_and_styles_that_they_host(run):
 
     requests = [hosted("a", "one"), hosted("b", "one"), hosted("b", "two", "css"), hosted("c", "two", "css")]
     requests += [hosted("d", "one", "image"), hosted("d", "two", host="a")]
-    requests += [hosted(f"{body}{number}", body) for body, sites in (("ten", 10), ("eleven", 11)) for number in range(sites)]
+    requests += [
+        hosted(f"{body}{number}", body) for body, sites in (("ten", 10), ("eleven", 11)) for number in range(sites)
+    ]
     groups = run("linked_site_groups", staged_requests=requests).where("group_size > 1")
     assert values_of(groups, "group_id", "group_size") == [(A, 3)] * 3 + [(url_of("ten0"), 10)] * 10
 
@@ -214,7 +238,9 @@ def test_cache_policies_follow_the_shortest_lifetime(run):
 
 def test_page_keys_count_repeats_orphans_and_mismatches(run):
     pages = [page("a"), page("a", rank=5000), page("b", rank=None), page("c")]
-    requests = [request("a", "x", rank=5000), request("a", "x", rank=9), request("b", "x", rank=None), request("d", "x")]
+    requests = [
+        request("a", "x", rank=5000), request("a", "x", rank=9), request("b", "x", rank=None), request("d", "x")
+    ]
     found = run("check_page_keys", staged_pages=pages, staged_requests=requests)
     assert values_of(found, *found.columns) == [(MAY, "mobile", 4, 3, 1, 1, 4, 1, 2)]
 
@@ -222,7 +248,9 @@ def test_page_keys_count_repeats_orphans_and_mismatches(run):
 def test_json_values_are_counted_by_kind(run):
     summaries = [{"a.b": value, "n": 1} for value in (2.5, "-3", "1e3", None, True)] + ['{"a.b": 1', "[1]"]
     found = run("check_json_values", staged_pages=[page("a", summary=summary) for summary in summaries])
-    assert values_of(found, *found.columns[2:]) == [("a.b", 1, 1, 1, 2, 2.5, -0.5, False), ("n", 5, 0, 0, 0, 5, 5, True)]
+    assert values_of(found, *found.columns[2:]) == [
+        ("a.b", 1, 1, 1, 2, 2.5, -0.5, False), ("n", 5, 0, 0, 0, 5, 5, True)
+    ]
 
 
 def test_report_gaps_follow_the_crawl_calendar(run):
@@ -259,13 +287,17 @@ def test_audits_are_tested_on_any_report_or_only_where_scored(run):
     def report(score, **more):
         return {"audits": {"canonical": {"score": score}, "hreflang": {"score": score}}, **more}
 
-    reports = [report(1.0, screenshot="x" * 21_000_000), report("true"), report(0.9), report(None), report([1]), {}, "{"]
+    reports = [
+        report(1.0, screenshot="x" * 21_000_000), report("true"), report(0.9), report(None), report([1]), {}, "{"
+    ]
     found = run("audit_pass_series", staged_pages=[page("a", lighthouse=content) for content in reports])
     assert values_of(found.where("percent > 0"), "metric", "percent") == [("canonical", 40), ("hreflang", 66.67)]
 
 
 def test_feature_adoption_counts_every_matching_entry(run):
-    entries = [{"id": "2726", "feature": "Other"}, {"id": "1", "feature": "BadgeSet"}, {"id": None, "feature": "BadgeSet"}]
+    entries = [
+        {"id": "2726", "feature": "Other"}, {"id": "1", "feature": "BadgeSet"}, {"id": None, "feature": "BadgeSet"}
+    ]
     pages = [page("a", features=entries), *(page(site) for site in "bcd")]
     found = run("feature_adoption_series", staged_pages=pages).where("metric LIKE 'badge%'")
     assert values_of(found, "metric", "num_urls", "percent") == [("badgeClear", 0, 0), ("badgeSet", 2, 33.33333)]
@@ -277,7 +309,9 @@ def test_page_practices_count_rows_for_one_metric_and_pages_for_the_other(run):
         return page(site, custom_metrics={"other": json.dumps(other)})
 
     pages = [measured("a", True, [1, "LAZY"]), measured("a", "true", []), measured("b", 1, "lazy"), page("c")]
-    assert values_of(run("page_practice_series", staged_pages=pages), "metric", "percent") == [("imgLazy", 33.33), ("llmsTxt", 25)]
+    assert values_of(run("page_practice_series", staged_pages=pages), "metric", "percent") == [
+        ("imgLazy", 33.33), ("llmsTxt", 25)
+    ]
 
 
 def test_http3_is_observed_once_per_offer(run):
@@ -294,8 +328,14 @@ def test_core_vitals_pass_without_an_interaction_value_but_not_with_a_poor_one(r
     def measured(site, **changes):
         return visit(site, **{"lcp": GOOD, "cls": GOOD, "p75_lcp": 1, "p75_cls": 0.0, **changes})
 
-    visits = [measured("a"), measured("a", lcp=POOR), measured("b", inp=POOR, p75_inp=1), measured("c", cls=(0.0, 0.0, 0.0))]
-    found = run("field_vitals_series", staged_pages=list(map(page, "abcd")), field_devices=[*visits, measured("d", p75_lcp=None)])
+    visits = [
+        measured("a"), measured("a", lcp=POOR), measured("b", inp=POOR, p75_inp=1), measured("c", cls=(0.0, 0.0, 0.0))
+    ]
+    found = run(
+        "field_vitals_series",
+        staged_pages=list(map(page, "abcd")),
+        field_devices=[*visits, measured("d", p75_lcp=None)],
+    )
     assert values_of(found, "percent") == [33.33]
 
 

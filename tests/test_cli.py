@@ -70,7 +70,9 @@ def test_later_dates_and_declared_lenses_are_backfilled_verified_and_published_o
 
 
 def test_bodies_are_searched_for_declared_patterns(spark, store, tmp_path):
-    store.replace(REQUESTS, frame(spark, STAGED_REQUESTS, [request("a", "x", type="css", response_body="@import @import")]))
+    store.replace(
+        REQUESTS, frame(spark, STAGED_REQUESTS, [request("a", "x", type="css", response_body="@import @import")])
+    )
     (tmp_path / "searches.json").write_text(json.dumps([{"name": "imports", "pattern": "@import", "type": "css"}]))
     files = ["--searches", str(tmp_path / "searches.json"), "--output", str(tmp_path / "found")]
     assert main(["search-bodies", "--store", store.root, "--month", "2025-05-01", *files]) == 0

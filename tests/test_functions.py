@@ -73,14 +73,16 @@ def test_invalid_json_has_no_values(evaluate):
 
 
 def test_a_fragment_cannot_pass_for_a_document(evaluate):
-    fragments = ['{"a.b":1},"b":2', '{"a.b":1},2', '{"a.b":1}]', '{"a.b":1},"x"] [', '{"a.b":1}}]] [[{"v":1', "[" * 2000]
+    fragments = [
+        '{"a.b":1},"b":2', '{"a.b":1},2', '{"a.b":1}]', '{"a.b":1},"x"] [', '{"a.b":1}}]] [[{"v":1', "[" * 2000
+    ]
     assert evaluate(without_white_space("text"), fragments) == dict.fromkeys(fragments)
 
 
 def test_a_huge_string_or_key_hides_nothing_else(evaluate):
     huge = json.dumps({"x": 'é\\"' + "y" * 21_000_000, "a.b": 7, "z": "kept"})
     texts = [huge, json.dumps({"k" * 60_000: 1, "a.b": 7, "z": "kept"}), huge[:-1], huge.replace("yy", "\t", 1)]
-    read = f"struct({VALUE.number()} AS n, {document('text')['z'].text()} AS z, length({without_white_space('text')}) AS l)"
+    read = f"struct({VALUE.number()}, {document('text')['z'].text()}, length({without_white_space('text')}))"
     assert [tuple(found.values()) for found in evaluate(read, texts).values()] == [
         *((7, "kept", len(text) - 5) for text in texts[:2]),
         *[(None, None, None)] * 2,

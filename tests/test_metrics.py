@@ -164,7 +164,9 @@ def test_the_history_prefers_computed_rows_even_after_a_forced_backfill(stage, s
 def test_only_gaps_are_filled_and_exported(stage, store, old_files):
     load_histograms(old_files, store)
     for _ in range(2):
-        still_open = fill_gaps(TOTAL_BYTES, stage(staged_pages=[page("a", MID_DECEMBER)]), store, store.root, DECEMBER, MID_DECEMBER)
+        still_open = fill_gaps(
+            TOTAL_BYTES, stage(staged_pages=[page("a", MID_DECEMBER)]), store, store.root, DECEMBER, MID_DECEMBER
+        )
         assert values_of(still_open, "lens", "date") == [("top1k", DECEMBER)]
         assert values_of(read_histograms(store), "lens", "volume") == [("all", 7)] * 3 + [("top1k", 1)]
     assert [json.loads(file.read_text()) for file in Path(store.root, "reports").rglob("*.json")] == [[NEW_BIN]]

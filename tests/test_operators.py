@@ -76,7 +76,9 @@ def hot_rows(spark):
 
 
 def test_a_spread_join_divides_a_hot_key_and_loses_nothing(hot_rows):
-    lookup = small_frame(hot_rows.sparkSession, [(0, "hot"), (1, "a"), (1, "b"), (9, "unused")], "key long, name string")
+    lookup = small_frame(
+        hot_rows.sparkSession, [(0, "hot"), (1, "a"), (1, "b"), (9, "unused")], "key long, name string"
+    )
     joined = spread_join(hot_rows, lookup, ["key"], "id", "left")
     assert values_of(joined, "id", "name") == values_of(hot_rows.join(lookup, "key", "left"), "id", "name")
     assert max(Counter(values_of(joined, "spark_partition_id()")).values()) < 1000

@@ -127,7 +127,9 @@ class StoreWithFullDisk(Store):
 def test_stopped_metric_reports_are_started_again(two_crawls, store):
     registry = Registry().only(["reqCss", "numUrls"])
     with pytest.raises(OSError, match="No space"):
-        run_metric_reports(two_crawls, StoreWithFullDisk(store, HISTOGRAMS["fractional"]), store.root, APRIL, MAY, registry)
+        run_metric_reports(
+            two_crawls, StoreWithFullDisk(store, HISTOGRAMS["fractional"]), store.root, APRIL, MAY, registry
+        )
     assert not Path(store.root, "reports").exists()
     run_metric_reports(two_crawls, store, store.root, APRIL, MAY, registry)
 
@@ -137,7 +139,9 @@ def test_stopped_metric_reports_are_started_again(two_crawls, store):
 
 def test_a_stopped_technology_report_is_started_again(two_crawls, store):
     with pytest.raises(OSError, match="No space"):
-        run_tech_report(two_crawls, StoreWithFullDisk(store, ADOPTION.nested_table), store.root, MAY, WARN_ONLY, [ADOPTION])
+        run_tech_report(
+            two_crawls, StoreWithFullDisk(store, ADOPTION.nested_table), store.root, MAY, WARN_ONLY, [ADOPTION]
+        )
     assert store.exists(ADOPTION.flat_table)
     run_tech_report(two_crawls, store, store.root, MAY, WARN_ONLY, [ADOPTION])
 
@@ -145,7 +149,9 @@ def test_a_stopped_technology_report_is_started_again(two_crawls, store):
     for table in (CUBE, ADOPTION.flat_table, ADOPTION.nested_table):
         assert values_of(store.read(table), "technology") == cells
     documents = Path(store.root, "documents/current/adoption").rglob("part-*")
-    assert sorted(json.loads(line)["technology"] for file in documents for line in file.read_text().splitlines()) == cells
+    assert sorted(
+        json.loads(line)["technology"] for file in documents for line in file.read_text().splitlines()
+    ) == cells
 
 
 def test_a_stopped_crawl_month_is_started_again_and_leaves_other_months(two_crawls, store):

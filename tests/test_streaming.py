@@ -99,7 +99,11 @@ def test_a_late_request_is_checked_without_reading_or_rewriting_its_month(send):
 
 def test_a_small_batch_leaves_its_month_alone_and_a_grown_journal_is_merged(send, store):
     def results(count, time):
-        return send(live.latest_page_tests, STAGED_PAGES, [page(f"site{n}", payload=started(time), wptid=time) for n in range(count)])
+        return send(
+            live.latest_page_tests,
+            STAGED_PAGES,
+            [page(f"site{n}", payload=started(time), wptid=time) for n in range(count)],
+        )
 
     month = results(20, "10:00")
     with_late_one = results(1, "11:00")
