@@ -22,7 +22,9 @@ def vectors(spark, rows):
 def brute_force(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id]
+        scored = [
+            (-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id
+        ]
         found += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return sorted(found)
 

@@ -61,7 +61,9 @@ def test_layout_hides_nothing_and_neighbouring_documents_do_not_add_up(spark, sc
         (2, item[:32]),
         (3, item[32:]),
     ]
-    found = find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, [(8, item), (8, item), (None, item)]), scratch)
+    found = find_leaks(
+        documents(spark, rows).coalesce(1), benchmark(spark, [(8, item), (8, item), (None, item)]), scratch
+    )
     assert pairs(found, "document.doc_id") == [(1, None, 1.0), (1, 8, 1.0)]
 
 

@@ -122,5 +122,7 @@ def test_averaged_tasks_learn_word_order_from_training_rows_only(spark, scratch)
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark, scratch):
     untrained = score_documents(documents(spark, [(1, "a b")]), scratch, held_out="true")
-    assert values_of(untrained, "n_tokens", "n_known", "train_tokens", "base_score", "score < 0") == [(3, 0, 0, 0, True)]
+    assert values_of(
+        untrained, "n_tokens", "n_known", "train_tokens", "base_score", "score < 0"
+    ) == [(3, 0, 0, 0, True)]
     assert score_documents(documents(spark, []), scratch).isEmpty()

@@ -61,7 +61,9 @@ def test_odd_rows_are_assembled_into_sequences_without_loss(spark, scratch):
     packed = pack_pieces(cut_pieces(documents(spark, ODD_ROWS), tokenizer_file(PACKING_TOKENIZER), 64), scratch, 64)
     rows = rows_of(packed)
     assert Counter(tuple(row.values())[:5] for row in rows) == Counter(plain_pieces(ODD_ROWS, 64))
-    expected = {number: b"".join(row["ids"] for row in pieces) for number, pieces in checked_sequences(rows, 64).items()}
+    expected = {
+        number: b"".join(row["ids"] for row in pieces) for number, pieces in checked_sequences(rows, 64).items()
+    }
     assert sorted(values_of(assemble_sequences(packed), "ids")) == sorted(expected.values())
 
 

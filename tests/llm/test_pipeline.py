@@ -24,7 +24,9 @@ LEAKING = {500: f"{prose(500, 3000)} {QUESTION} {prose(501, 50)}"}
 def folder(tmp_path_factory):
     texts = CLEAN | TOXIC | WITH_PASSAGE | COPIES | LEAKING
     tables = {
-        "documents": [{"doc_id": n, "text": text, "lang": "en", "source": None, "n_chars": len(text)} for n, text in texts.items()],
+        "documents": [
+            {"doc_id": n, "text": text, "lang": "en", "source": None, "n_chars": len(text)} for n, text in texts.items()
+        ],
         "labels": [{"doc_id": n, "quality": 1, "toxic": int(n in TOXIC)} for n in texts if n % 3],
         "benchmark": [{"item_id": 1, "text": QUESTION}],
     }
@@ -46,7 +48,9 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, folder):
     for (_, stage), expected in zip(STAGES, after_each):
         docs = spark.createDataFrame(stage(spark, docs, folder).toArrow())
         assert docs.dtypes == original.dtypes
-        assert values_of(docs, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in sorted(expected.items())]
+        assert values_of(docs, "doc_id", "text", "n_chars") == [
+            (n, text, len(text)) for n, text in sorted(expected.items())
+        ]
     assert values_of(run(spark, folder), "doc_id", "piece", "start", "length", "ids", "ids_crc32") == [
         (*piece, crc32(piece[-1])) for piece in plain_pieces(sorted(cleaned.items()), 2048)
     ]

@@ -48,7 +48,9 @@ def test_no_pair_is_lost_in_a_dense_cluster_or_on_a_common_part(spark, distance,
     centre, scattered = draw.getrandbits(64), [draw.getrandbits(64) for _ in range(150)]
     values = {0, 2**64 - 1, *(near(centre, 4) for _ in range(900)), *(draw.getrandbits(14) for _ in range(400))}
     values |= {near(value, 3) for value in scattered * 2}
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    expected = [
+        sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    ]
     frame = small_frame(spark, ([signed(value)] for value in values), "fingerprint long")
     assert values_of(close_pairs(frame, distance, parts), "a", "b") == sorted(map(tuple, expected))
 
@@ -63,9 +65,13 @@ def test_the_allocation_is_the_cheapest_of_all_valid_ones():
 def test_a_fingerprint_skips_the_part_in_which_it_is_common():
     masks = group_bits(np.zeros((64, 64)), 3)
     nothing = np.array([], np.uint64), np.array([], np.int64)
-    parts = [Part(masks[0], np.array([0], np.uint64), np.array([10**6]), 1000), *(Part(m, *nothing, 1000) for m in masks[1:])]
+    parts = [
+        Part(masks[0], np.array([0], np.uint64), np.array([10**6]), 1000), *(Part(m, *nothing, 1000) for m in masks[1:])
+    ]
     values = np.array([0, 2**64 - 1], np.uint64)
-    assert allocate_thresholds(np.stack([part.costs(values, 2) for part in parts])).T.tolist() == [[-1, 1, 0], [0, 0, 0]]
+    assert allocate_thresholds(
+        np.stack([part.costs(values, 2) for part in parts])
+    ).T.tolist() == [[-1, 1, 0], [0, 0, 0]]
 
 
 def test_correlated_bits_share_a_part_and_a_huge_corpus_gets_wider_parts():
@@ -87,7 +93,11 @@ def test_a_large_group_of_near_copies_leaves_one_document_per_group(spark, scrat
 def test_odd_rows(spark, scratch):
     docs = documents(spark, ODD_ROWS)
     expected = [
-        {"doc_id": doc_id, "fingerprint": signed(plain_fingerprint(text)), "component_id": doc_id if ascii_words(text) else 1}
+        {
+            "doc_id": doc_id,
+            "fingerprint": signed(plain_fingerprint(text)),
+            "component_id": doc_id if ascii_words(text) else 1,
+        }
         for doc_id, text in ODD_ROWS
     ]
     assert_same_rows(rows_of(near_duplicate_groups(docs, scratch)), expected)

@@ -18,13 +18,17 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
     # Some junk documents are labelled toxic although no offensive word is left in them.
     held_out = labels.where("doc_id % 4 = 0 AND (quality = 1 OR toxic = 0)")
     unseen = docs.join(held_out, "doc_id").select("toxic", model.probabilities().alias("p"))
-    rejected = dict(unseen.selectExpr("toxic", "int(p.toxic > 0.5) AS rejected").groupBy("toxic").avg("rejected").collect())
+    rejected = dict(
+        unseen.selectExpr("toxic", "int(p.toxic > 0.5) AS rejected").groupBy("toxic").avg("rejected").collect()
+    )
     assert rejected[1] > 0.9 and rejected[0] < 0.01
 
 
 def test_every_document_is_scored_without_a_shuffle(spark, corpus, texts):
     result = toxicity_scores(spark, corpus)
-    assert values_of(result, "doc_id", "toxic = (toxic_probability > 0.5)") == [(doc_id, True) for doc_id in sorted(texts)]
+    assert values_of(result, "doc_id", "toxic = (toxic_probability > 0.5)") == [
+        (doc_id, True) for doc_id in sorted(texts)
+    ]
     assert "Exchange" not in plan_of(result) and plan_of(result).count("EvalPython") == 1
 
 
