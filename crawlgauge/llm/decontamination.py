@@ -9,7 +9,8 @@ sketch length, a little more than the shingles its largest item may lack, and it
 below which a document is sketched to probe it. A leak then always shows in the sketch, so the search
 misses nothing. Every candidate is verified on the words themselves.
 
-The corpus is never shuffled. The index is broadcast in blocks of bounded size, one scan per block.
+The index is broadcast in blocks of bounded size, and each block costs one scan. The first is searched
+in place, without a shuffle. Of any further ones only the finds are kept, and joined back once.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from crawlgauge.llm.batches import Words, broadcast, plain_words, slices
 from crawlgauge.llm.columns import TEXT
-from crawlgauge.operators.frames import aggregate
+from crawlgauge.operators.frames import aggregate, union_all
 from crawlgauge.sources.scratch import Scratch
 
 # A candidate must share at least this many sketch values, which keeps stock phrases from matching.
@@ -60,15 +61,21 @@ def find_leaks(
     """
     if shingle_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("shingle_words must be positive and min_containment in (0, 1]")
-    rows = docs.selectExpr("struct(*) AS document", f"cast(array() AS {_LEAKS}) AS leaks")
-    for number, block in enumerate(_item_blocks(items, scratch, index_bytes)):
-        if number:
-            rows = scratch.keep(rows, "searched")  # So that no task needs two blocks at once.
-        index = broadcast(docs.sparkSession, ContainmentIndex(block, shingle_words, min_containment))
-        rows = rows.selectExpr("*", "document.text AS text").select(
-            "document", F.sort_array(F.concat("leaks", _leaks_in_text(index))).alias("leaks")
-        )
-    return rows
+    searches = (
+        _leaks_in_text(broadcast(docs.sparkSession, ContainmentIndex(block, shingle_words, min_containment)))
+        for block in _item_blocks(items, scratch, index_bytes)
+    )
+    digest = F.expr(f"md5({TEXT}) AS digest")
+    first = next(searches, F.array().cast(_LEAKS))
+    rows = docs.select(F.struct("*").alias("document"), digest, first.alias("leaks"))
+    further = [
+        scratch.keep(docs.select(digest, F.explode(leaks).alias("leak")).distinct(), "leaks") for leaks in searches
+    ]
+    if further:
+        found = aggregate(union_all(further), ["digest"], more="collect_list(leak)")
+        rows = rows.join(scratch.keep(found, "leaks"), "digest", "left")
+        rows = rows.withColumn("leaks", F.expr("concat(leaks, nvl(more, array()))"))
+    return rows.selectExpr("document", "array_distinct(sort_array(leaks)) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, scratch: Scratch, **settings: float) -> DataFrame:
