@@ -39,10 +39,11 @@ class Architecture:
 class Network:
     """Named views of one flat vector of weights. The gates are in the order reset, update, candidate."""
 
-    def __init__(self, architecture: Architecture, weights: np.ndarray | None = None):
+    def __init__(self, architecture: Architecture, weights: np.ndarray | float = 0.0):
         ends = np.cumsum([prod(shape) for shape in architecture.shapes])
         self.architecture = architecture
-        self.weights = np.zeros(ends[-1], np.float32) if weights is None else np.array(weights, np.float32)
+        # Not a plain copy: that keeps an unpickled array's own dtype, with which np.add.at is 30 times slower.
+        self.weights = np.full(ends[-1], weights, np.float32)
         views = map(np.reshape, np.split(self.weights, ends[:-1]), architecture.shapes)
         self.embedding, self.recurrent, self.to_class, self.class_bias, self.to_symbol, self.symbol_bias = views
 
