@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.functions.dates import EVERY_MONTH
+from crawlgauge.operators.spread import shuffle_partitions
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Table
@@ -18,16 +19,22 @@ MIN_ROWS_PER_FILE = 5000
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The Parquet files that appear in ``folder``, with the table's declared schema."""
+    """The Parquet files that appear in ``folder``, with the table's declared schema.
+
+    Attributes:
+        partitions: The shuffle and state partitions of a stream over them; by default the session's.
+    """
 
     spark: SparkSession
     table: Table
     folder: str
     files_per_batch: int = FILES_PER_BATCH
+    partitions: int | None = None
 
     def open(self, settings: Mapping[str, object] | None = None) -> DataFrame:
         """Their rows as a stream, on a copy of the session, so that ``settings`` affect nothing else."""
         session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.shuffle.partitions", self.partitions or shuffle_partitions(self.spark))
         for name, value in (settings or {}).items():
             session.conf.set(name, value)
         reader = session.readStream.schema(self.table.schema).option("maxFilesPerTrigger", self.files_per_batch)
@@ -48,4 +55,6 @@ def replay(inputs: Inputs, table: Table, scratch: Scratch, batches: int = REPLAY
         files_per_batch = min(batch_rows // MIN_ROWS_PER_FILE, inputs.spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", ceil(batch_rows / max(files_per_batch, 1))).parquet(folder)
         rows = inputs.spark.read.schema(table.schema).parquet(folder)
-    return Arrivals(inputs.spark, table, folder, max(len(rows.inputFiles()) // batches, 1))
+    # Every partition has a state store to open and commit, so a small table should not get hundreds.
+    partitions = min(rows.rdd.getNumPartitions(), shuffle_partitions(inputs.spark))
+    return Arrivals(inputs.spark, table, folder, max(len(rows.inputFiles()) // batches, 1), partitions)

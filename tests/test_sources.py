@@ -12,6 +12,7 @@ import pytest
 from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.exports import export_csv, export_json_arrays
+from crawlgauge.sources.files import FileSystem
 from crawlgauge.sources.inputs import Inputs, SchemaMismatch
 from crawlgauge.sources.report_files import read_report_folder
 from crawlgauge.sources.schemas import FIELD_DEVICES, STAGED_CSS, STAGED_PAGES
@@ -130,6 +131,23 @@ def test_json_arrays_are_ordered_complete_and_replace_earlier_files(spark, tmp_p
     assert [folder.name for folder in tmp_path.iterdir() if folder.is_dir()] == ["a"]
 
 
+def test_a_file_is_swapped_and_not_overwritten_where_a_plain_rename_is_refused(spark, tmp_path):
+    public, new = tmp_path / "public.json", tmp_path / "new.json"
+    public.write_text("old")
+    new.write_text("new")
+    files = FileSystem(spark, str(tmp_path))
+    local = files._system
+    files._system = SimpleNamespace(mkdirs=local.mkdirs, getUri=local.getUri, rename=lambda old, new: False)
+    with public.open() as reader:
+        files.move(str(new), str(public))
+        assert (reader.read(), public.read_text(), new.exists()) == ("old", "new", False)
+
+
+def test_what_a_killed_export_leaves_behind_is_hidden(spark, tmp_path):
+    Scratch(spark, parent=str(tmp_path)).keep(spark.range(1), "arrays")
+    assert [folder.name[0] for folder in tmp_path.iterdir()] == ["."]
+
+
 def test_csv_can_be_read_by_a_standard_reader(spark, tmp_path):
     text = ' a "quoted", text'
     export_csv(small_frame(spark, [[text]], "text string").coalesce(1), str(tmp_path / "out"))
