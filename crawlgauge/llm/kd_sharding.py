@@ -12,6 +12,7 @@ that holds a third of the rows is divided like any other range. Everything runs
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row
@@ -67,8 +68,7 @@ class ShardTree:
         """Each ``row`` as a struct, with its ``shard``. Nothing is shuffled, and rows may be new."""
         points = rows.select(F.struct("*").alias("row"), *_measures(rows, self.dimensions, self.size))
         at_leaves = _descend(_positioned(points, self.ranges), self.levels)
-        shard = f"int({longs(leaf.first for leaf in self.leaves)}[node])"
-        return with_values(at_leaves, shard=shard).select("row", "shard")
+        return at_leaves.selectExpr("row", f"int({longs(leaf.first for leaf in self.leaves)}[node]) AS shard")
 
 
 def fit_shard_tree(
@@ -151,12 +151,13 @@ def _positioned(points: DataFrame, ranges: Sequence[tuple[float, float]]) -> Dat
 
 
 def _descend(points: DataFrame, levels: Sequence[Sequence[_Node]]) -> DataFrame:
-    points = points.withColumn("node", F.lit(0))
-    for nodes in levels:
-        position = f"positions[int({longs(node.axis for node in nodes)}[node])]"
-        goes_right = f"{position} > {longs(node.bound for node in nodes)}[node]"
-        points = points.withColumn("node", F.expr(f"2 * node + int({goes_right})"))
-    return points
+    """Add each point's ``node`` below the levels. Within the loop, nodes are numbered as in a heap."""
+    if not levels:
+        return points.withColumn("node", F.lit(0))
+    heap = list(chain(*levels))
+    goes_right = f"positions[int({longs(node.axis for node in heap)}[at])] > {longs(node.bound for node in heap)}[at]"
+    reached = f"aggregate(sequence(1, {len(levels)}), 0, (at, level) -> 2 * at + 1 + int({goes_right}))"
+    return with_values(points, node=f"{reached} - {len(heap)}")
 
 
 def _extent(column: str, axes: int) -> dict[str, str]:
@@ -196,7 +197,6 @@ def _median_buckets(weights: DataFrame, targets: Sequence[int], spans: dict[int,
     closed = (_LAST_POSITION + 1, _LAST_POSITION + 1)
     lows, highs = zip(*(spans.get(node, closed) for node in range(len(targets))))
     low, step = longs(lows), longs((high - low) // _BUCKETS + 1 for low, high in zip(lows, highs))
-    target = f"{longs(target if node in spans else -1 for node, target in enumerate(targets))}[node]"
     bucket = f"if(position < {low}[node], -1, least((position - {low}[node]) div {step}[node], {_BUCKETS}))"
     buckets = aggregate(
         weights.selectExpr("*", f"{bucket} AS bucket"),
@@ -205,5 +205,9 @@ def _median_buckets(weights: DataFrame, targets: Sequence[int], spans: dict[int,
         low="min(position)",
         high="max(position)",
     )
-    running = buckets.selectExpr("*", "sum(bytes) OVER (PARTITION BY node ORDER BY bucket) AS through")
-    return running.where(f"through - bytes <= {target} AND {target} < through").collect()
+    start = "struct(0L AS low, 0L AS high, 0L AS bytes, 0L AS through)"
+    onward = "struct(next.low, next.high, next.bytes, at.through + next.bytes AS through)"
+    median = f"aggregate(histogram, {start}, (at, next) -> if(at.through > {longs(targets)}[node], at, {onward}))"
+    histograms = aggregate(buckets, ["node"], histogram="sort_array(collect_list(struct(low, high, bytes)))")
+    found = histograms.selectExpr("node", f"inline(array({median}))").collect()
+    return [bucket for bucket in found if bucket.node in spans]

@@ -28,7 +28,9 @@ def test_the_sample_corpus_gets_equal_shards_without_python(spark, corpus, texts
     rows, sizes = rows_of(result), Counter()
     for row in rows:
         text = texts[row["doc_id"]].encode()
-        assert (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) == (len(text) + 8, crc32(text), "bytes", None)
+        assert (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) == (
+            len(text) + 8, crc32(text), "bytes", None
+        )
         sizes[row["shard"]] += row["size"]
     assert sorted(row["doc_id"] for row in rows) == sorted(texts) and sorted(sizes) == list(range(24))
     assert all(abs(size - sizes.total() / 24) <= max(row["size"] for row in rows) for size in sizes.values())
@@ -63,6 +65,12 @@ def test_a_hot_source_is_divided_until_the_target_size_and_written(spark, scratc
     assert Counter(values_of(spark.read.parquet(path), "shard")) == dict.fromkeys(range(4), 750)
 
 
+def test_a_deep_tree_of_hundreds_of_shards(spark, scratch):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "'' AS text")
+    placed = assign_shards(docs, fit_shard_tree(docs, scratch, ["doc_id"], shards=600))
+    assert values_of(placed, "doc_id", "shard") == [(number, number // 2) for number in range(1200)]
+
+
 def test_odd_rows_and_values_with_more_shards_than_fit(spark, scratch):
     values = [(None, None, None), (float("nan"), date(1, 1, 1), ""), (float("inf"), None, "x"), (-1e308, date.max, "é")]
     rows = [(*row, *values[number % 4]) for number, row in enumerate(ODD_ROWS)] + [(9, "", 1e308, None, None)]
