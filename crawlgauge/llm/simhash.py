@@ -68,10 +68,13 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other.
     """
     groups = _groups(_fingerprints(docs, scratch, shingle_words), scratch, max_distance)
-    keepers = aggregate(groups, ["group"], first="min(first)").select("first")
-    rows = docs.selectExpr(f"struct(doc_id IS NULL AS unnamed, {DOC_ID}, {_VERSION}) AS first", "struct(*) AS row")
-    repeat_number = "row_number() OVER (PARTITION BY first ORDER BY first)"
-    return rows.join(keepers, "first").selectExpr("row", f"{repeat_number} AS n").where("n = 1").select("row.*")
+    keepers = aggregate(groups, ["group"], first="min(first)").select("first.*")
+    # Plain keys without nulls let the window reuse the partitions of the join, so texts move once.
+    key = ["doc_id IS NULL AS unnamed", "nvl(bigint(doc_id), 0) AS id"]
+    rows = docs.selectExpr(*key, _VERSION, "struct(*) AS row")
+    kept = rows.join(keepers.selectExpr(*key, "version"), ["id", "version", "unnamed"])
+    repeat_number = "row_number() OVER (PARTITION BY id, version, unnamed ORDER BY id) AS n"
+    return kept.selectExpr("row", repeat_number).where("n = 1").select("row.*")
 
 
 def _fingerprints(docs: DataFrame, scratch: Scratch, shingle_words: int) -> DataFrame:

@@ -11,8 +11,9 @@ from crawlgauge.llm.pigeonhole import Part, allocate_thresholds, best_part_count
 from crawlgauge.llm.queries import simhash_groups
 from crawlgauge.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from crawlgauge.operators.frames import small_frame
+from crawlgauge.sources.scratch import Scratch
 from tests.comparison import assert_same_rows, rows_of, values_of
-from tests.llm.samples import ODD_ROWS, ascii_words, documents, prose
+from tests.llm.samples import ODD_ROWS, ascii_words, documents, plan_of, prose
 
 
 def plain_fingerprint(text):
@@ -90,6 +91,13 @@ def test_a_large_group_of_near_copies_leaves_one_document_per_group(spark, scrat
     assert values_of(kept, "doc_id") == sorted({component for component, _ in groups}) == [0, 2000]
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_duplicates(documents(session, ODD_ROWS), Scratch(session)))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_odd_rows(spark, scratch):
     docs = documents(spark, ODD_ROWS)
     expected = [
