@@ -17,14 +17,17 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 6 << 20
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
+def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of about equal size, each at most ``limit`` bytes plus one text."""
     if not len(texts):
-        return []
+        return
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
     marks = np.linspace(0, ends[-1], -(-ends[-1] // limit) + 1)[1:-1]
     cuts = sorted({0, *(np.searchsorted(ends, marks) + 1).tolist(), len(texts)})
-    return [slice(start, stop) for start, stop in pairwise(cuts)]
+    for start, stop in pairwise(cuts):
+        yield slice(start, stop)
+        # Arrow would hold on to what the slice has used, where numpy cannot use it for the next.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
