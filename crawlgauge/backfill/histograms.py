@@ -89,6 +89,7 @@ def retry_backlog(files: DataFrame, store: Store, archive: Archive = Archive())
         examined = scratch.keep(_with_status(waiting, read_histograms(store).select(*FILE_KEY)), "files")
         for bin_type, table in HISTOGRAMS.items():
             store.append(table, _typed_rows(examined, bin_type, archive))
+        _note_loaded(store, examined)
         _update_backlog(store, examined, "status <> 'failed'", scratch)
         return store.publish(LAST_RUN, examined)
 
@@ -103,7 +104,7 @@ def with_stored_rows(outcome: DataFrame, store: Store) -> DataFrame:
 
 def _note_loaded(store: Store, examined: DataFrame) -> None:
     with_rows = examined.where("array_size(entries) > 0").select("metric").distinct().collect()
-    store.note(_LOADED, sorted({*store.recall(_LOADED), *(row.metric for row in with_rows)}))
+    store.note(_LOADED, sorted({*(store.recall(_LOADED) or ()), *(row.metric for row in with_rows)}))
 
 
 def _has_bin_type(bin_type: str, archive: Archive) -> str:

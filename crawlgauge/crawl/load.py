@@ -49,7 +49,7 @@ def publishable_requests(requests: DataFrame) -> DataFrame:
 
 
 def load_requests(inputs: Inputs, store: Store, months: Months) -> None:
-    """Publish the staged requests, with one read and one shuffle however large they are."""
+    """Publish the staged requests, reading and shuffling their wide columns only once."""
     store.admit(inputs.max_rank)
     store.replace(REQUESTS, publishable_requests(inputs.read(STAGED_REQUESTS, months)), date=months)
 

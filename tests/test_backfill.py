@@ -79,6 +79,7 @@ def test_a_retry_loads_only_the_backlog_and_doubles_nothing(store, histograms):
         retry_backlog(histograms(fcp=2, dcl=2, ol=CUT, tcp=2), store)
         assert stored_bins(store) == [("dcl", 2), ("fcp", 1)]
         assert values_of(store.read(BACKLOG), "path") == ["reports/2019_01_01/ol.json"]
+    assert values_of(load_histograms(histograms(dcl=3), store), "status") == ["skipped"]
 
 
 def test_a_mended_file_of_a_skipped_metric_stays_on_the_backlog(spark, store):
