@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with block-at-a-time pruning.
 
-Candidates are cut into blocks of consecutive ids. A block keeps the maximum of every term, where a
-term is a dimension with a sign, so the sum of a query's weights times those maxima bounds every
-score in the block. A query visits blocks by falling bound, scores them from their forward index,
-and stops when the next bound is below its k-th score (Mallia, Suel and Tonellotto, SIGIR 2024).
-The more alike neighbouring ids are, or the sparser the vectors, the more is skipped.
+Candidates are renumbered by recursive bisection, so that neighbours are alike, and cut into ranges
+called blocks. A block keeps the maximum of every term, where a term is a dimension with a sign, so
+the sum of a query's weights times those maxima bounds every score in the block. A query visits
+blocks by falling bound, scores them from their forward index, and stops when the next bound is
+below its k-th score (Mallia, Suel and Tonellotto, SIGIR 2024). The more clustered or sparse the
+vectors are, the more is skipped, whatever their ids.
 
 Neither side is broadcast, since both grow. Spark meets each group of queries with each segment of
 candidates, both of bounded size, and merges the segments' top lists.
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.scratch import Scratch
 
-# Ids are dealt to segments in runs of this length, which keeps the blocks ranges of ids.
+# Ids are dealt to segments in runs of this length, since neighbouring ids are often related.
 _RUN_OF_IDS = 64
 _QUERIES_AT_ONCE = 64
 _BLOCKS_AT_ONCE = 16
+_POWER_ITERATIONS = 4
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -82,11 +84,12 @@ def top_k(
 
 
 class BlockIndex:
-    """Vectors in ascending id order, as a forward index per block and each block's term maxima."""
+    """Vectors in bisection order, as a forward index per block and each block's term maxima."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
-        self._ids = ids
-        padded = np.pad(vectors, [(0, -len(ids) % block_size), (0, 0)], "edge")
+        order = bisection_order(vectors, block_size)
+        self._ids = ids[order]
+        padded = np.pad(vectors[order], [(0, -len(ids) % block_size), (0, 0)], "edge")
         self._forward = padded.reshape(-1, block_size, vectors.shape[1])
         self._maxima = np.hstack([self._forward.max(1), -self._forward.min(1)])
         self.blocks_scored = 0
@@ -119,6 +122,35 @@ class BlockIndex:
         return best_ids, best_scores
 
 
+def bisection_order(vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """The rows in an order that fills blocks with alike vectors. It affects the work, never the result.
+
+    A range is sorted along its principal direction and cut between two blocks, where the sides' means
+    differ most surely. Each side gets at least an eighth, which keeps the depth logarithmic.
+    """
+    points, order = vectors.astype(np.float64), np.arange(len(vectors))
+    ranges = [order]
+    while ranges:
+        rows = ranges.pop()
+        if len(rows) <= block_size:
+            continue
+        along = _principal_coordinates(points[rows])
+        rows[:] = rows[np.argsort(along, kind="stable")]
+        cuts = np.arange(block_size, len(rows), block_size)
+        cuts = cuts[len(cuts) // 8 : len(cuts) - len(cuts) // 8]
+        separation = np.cumsum(np.sort(along))[cuts - 1] ** 2 / (cuts * (len(rows) - cuts))
+        ranges += np.split(rows, [cuts[separation.argmax()]])
+    return order
+
+
+def _principal_coordinates(points: np.ndarray) -> np.ndarray:
+    centred = points - points.mean(0)
+    along = centred @ centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    for _ in range(_POWER_ITERATIONS):
+        along = centred @ (along / (np.abs(along).max() or 1) @ centred)
+    return along
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     rows = np.arange(len(ids))[:, None]
     by_id = np.argsort(ids, axis=1)
@@ -151,13 +183,15 @@ def _search_tile(asked: pa.Table, segment: pa.Table, k: int, block_size: int) ->
 
 
 def _matrices(queries: pa.ListArray, vectors: pa.ListArray) -> list[np.ndarray]:
-    """Both sides padded to one width: as doubles where those are exact, else as Python integers."""
+    """Both sides padded to one width, in the narrowest type that holds every partial sum exactly."""
     lengths = [side.value_lengths().to_numpy() for side in (queries, vectors)]
     width = max(1, *(int(side.max()) for side in lengths))
-    matrices, largest_score = [], width
+    matrices = []
     for side, side_lengths in zip((queries, vectors), lengths):
         matrix = np.zeros((len(side), width), np.int64)
         matrix[np.arange(width) < side_lengths[:, None]] = side.flatten().to_numpy()
         matrices.append(matrix)
-        largest_score *= max(int(matrix.max()), -int(matrix.min()))
-    return [matrix.astype(np.float64 if largest_score < 1 << 53 else object) for matrix in matrices]
+    query_sizes, vector_sizes = (np.abs(matrix.astype(np.float64)) for matrix in matrices)
+    largest_sum = (query_sizes @ vector_sizes.max(0)).max()
+    exact = next((kind for kind in (np.float32, np.float64) if largest_sum < 2.0 ** np.finfo(kind).nmant), object)
+    return [matrix.astype(exact) for matrix in matrices]

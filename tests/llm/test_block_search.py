@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from crawlgauge.llm.block_search import BlockIndex, quantise, top_k
+from crawlgauge.llm.block_search import BlockIndex, bisection_order, quantise, top_k
 from crawlgauge.llm.duckdb_sql import NEAREST_EMBEDDINGS
 from crawlgauge.llm.queries import nearest_embeddings
 from crawlgauge.operators.frames import small_frame
@@ -52,6 +52,30 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.05 * len(asked) * 1000
 
 
+def test_most_blocks_are_skipped_when_alike_vectors_have_scattered_ids():
+    draw = np.random.default_rng(3)
+    clustered = draw.integers(-500, 500, (125, 64)).repeat(64, axis=0) + draw.integers(-50, 50, (8000, 64))
+    points, asked = draw.permutation(clustered) * 1.0, np.arange(50)
+    index = BlockIndex(np.arange(8000), points, block_size=8)
+    ids, _ = index.search(asked, points[asked], 10)
+    scores = points[asked] @ points.T
+    scores[asked, asked] = -np.inf
+    assert np.array_equal(ids, np.argsort(-scores, axis=1, kind="stable")[:, :10])
+    assert index.blocks_scored < 0.05 * len(asked) * 1000
+
+
+@pytest.mark.parametrize("rows", [1, 8, 9, 1001])
+def test_bisection_keeps_every_row_of_copies_and_outliers(rows):
+    for points in (np.ones((rows, 3)), 1.04 ** np.arange(rows)[:, None]):
+        assert sorted(bisection_order(points, 8)) == list(range(rows))
+
+
+def test_scores_beyond_single_precision_stay_exact(spark, scratch):
+    rows = [(number, [2**12, 1 + number % 7, number % 2]) for number in range(1, 300)]
+    found = top_k(vectors(spark, rows[:3]), vectors(spark, rows), scratch)
+    assert values_of(found, *RESULT) == brute_force(rows[:3], rows, 10)
+
+
 def test_scores_beyond_double_precision_stay_exact(spark, scratch):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [2**62, 0])]
     found = top_k(vectors(spark, rows[:1]), vectors(spark, rows), scratch)
