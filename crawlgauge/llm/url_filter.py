@@ -6,10 +6,11 @@ once, and names each branch in one of these ways:
 
     {n} {id}   a number; a long hexadecimal or dashed identifier
     *          a variable segment: too few URLs share it to be part of the site's structure
-    ~name      the branches whose labels cannot be told from those of their largest sibling, name
-    name       a branch that differs from its siblings, or has none
+    ~name      a class of siblings that are alike, of which name has the most labels
+    name       a branch that has too few labels, or no sibling to be compared with
 
-Where there is a well-labelled ``*`` branch, the siblings that resemble it merge into that instead.
+Siblings are alike if most paths below them have the same layout, and a test cannot tell their shares
+of bad labels apart. The siblings that resemble a well-labelled ``*`` branch merge into that.
 A template is rejected when its smoothed share of bad labels is high, which also decides its
 unlabelled URLs. Everything runs inside the JVM, and no host has to fit in a task.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlgauge.llm.columns import ascii_lower
-from crawlgauge.operators.frames import aggregate
+from crawlgauge.operators.frames import aggregate, union_all
 from crawlgauge.operators.spread import spread_join
 from crawlgauge.sources.scratch import Scratch
 
@@ -30,6 +31,7 @@ _IDENTIFIER = r"(?i)(?<![0-9a-z-])(?=[a-f-]*[0-9])[0-9a-f-]{16,}+(?![a-z])"
 _SHAPE = f"regexp_replace(regexp_replace(path, r'{_IDENTIFIER}', '{{id}}'), '[0-9]+', '{{n}}')"
 _SEGMENTS = "regexp_extract_all(shape, '[^/]+', 0)"
 _MARKUP_AND_SPACE = r"(?is)\s+|<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>"
+_BRANCH = ["host", "template", "segment"]
 _TOTALS = {name: f"sum({name})" for name in ("urls", "labelled", "bad")}
 
 
@@ -136,32 +138,50 @@ def _templates(located: DataFrame, scratch: Scratch, settings: TreeSettings) ->
 
 def _descend(shapes: DataFrame, level: int, scratch: Scratch, settings: TreeSettings) -> DataFrame:
     """Extend each shape's ``template`` by the name of the branch that its next segment takes."""
-    keys = ["host", "template", "segment"]
     shapes = shapes.selectExpr("*", f"get(segments, {level}) AS segment")
-    literal = aggregate(shapes.where("segment IS NOT NULL"), keys, **_TOTALS)
+    below = f"slice(segments, {level + 2}, {settings.max_depth})"
+    layout = F.expr(f"concat_ws('', transform({below}, part -> '/' || regexp_extract(part, '[{{](n|id)[}}]')))")
+    literal = _branches(shapes.where("segment IS NOT NULL").withColumn("layout", layout))
     generalised = literal.withColumn("segment", F.expr(f"if(urls < {settings.min_support}, '*', segment)"))
-    branches = scratch.keep(aggregate(generalised, keys, **_TOTALS), "branches")
-    named = spread_join(shapes, _merged_names(branches, settings), keys, "shape", "left")
+    branches = scratch.keep(_branches(generalised), "branches")
+    named = spread_join(shapes, _merged_names(branches, scratch, settings), _BRANCH, "shape", "left")
     longer = "if(segment IS NULL, template, concat(template, '/', nvl(name, '*')))"
     return named.withColumn("template", F.expr(longer)).drop("segment", "name")
 
 
-def _merged_names(branches: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Test every branch against one sibling, not against all, and give those that pass its name."""
-    supported = f"labelled >= {settings.min_support}"
+def _branches(rows: DataFrame) -> DataFrame:
+    """The totals of each branch, and its commonest ``layout``: the kinds of the segments below it."""
+    by_layout = aggregate(rows, [*_BRANCH, "layout"], **_TOTALS)
+    return aggregate(by_layout, _BRANCH, layout="max(struct(urls, layout)).layout", **_TOTALS)
+
+
+def _merged_names(branches: DataFrame, scratch: Scratch, settings: TreeSettings) -> DataFrame:
+    """Sort the siblings of each layout into classes as quicksort would, without testing all pairs."""
+    supported = F.col("labelled") >= max(1, settings.min_support)
+    names = [branches.where(~supported).selectExpr(*_BRANCH, "segment AS name")]
+    unnamed = branches.where(supported).withColumn("side", F.lit(""))
+    while not unnamed.isEmpty():
+        compared = scratch.keep(_compared_with_anchors(unnamed, settings.max_z), "compared")
+        names.append(compared.where("name IS NOT NULL").select(*_BRANCH, "name"))
+        unnamed = compared.where("name IS NULL").drop("name")
+    return union_all(names)
+
+
+def _compared_with_anchors(branches: DataFrame, max_z: float) -> DataFrame:
+    """A group's anchor gives its ``name`` to those like it. The others go to its better or worse ``side``."""
+    group = ["host", "template", "layout", "side"]
     anchors = aggregate(
-        branches,
-        ["host", "template"],
-        anchor=f"max(struct(segment = '*' AND {supported} AS variable, labelled, segment, bad))",
-        siblings=f"count_if({supported})",
+        branches, group, anchor="max(struct(segment = '*' AS variable, labelled, segment, bad))", siblings="count(*)"
     )
+    excess = "(bad / labelled - anchor.bad / anchor.labelled)"
     pooled = "((bad + anchor.bad) / (labelled + anchor.labelled))"
     variance = f"{pooled} * (1 - {pooled}) * (1 / labelled + 1 / anchor.labelled)"
     name = f"""
-        CASE WHEN siblings < 2 OR NOT {supported} THEN segment
-             WHEN abs(bad / labelled - anchor.bad / anchor.labelled) > {settings.max_z} * sqrt({variance}) THEN segment
+        CASE WHEN siblings < 2 THEN segment
+             WHEN segment <> anchor.segment AND abs({excess}) > {max_z} * sqrt({variance}) THEN NULL
              WHEN anchor.variable THEN '*'
              ELSE '~' || anchor.segment
         END AS name"""
-    compared = spread_join(branches, anchors, ["host", "template"], "segment")
-    return compared.selectExpr("host", "template", "segment", name)
+    side = f"side || if({excess} > 0, '+', '-') AS side"
+    compared = spread_join(branches, anchors, group, "segment")
+    return compared.selectExpr(*_BRANCH, "layout", "labelled", "bad", side, name)
