@@ -4,8 +4,15 @@ Every stage takes (spark, docs, sf_dir): the documents that the stage before it
 that holds ``labels`` and ``benchmark``. All but the last return the columns they were given, whatever
 those are called. An empty table passes through all of them. Null, empty and very long texts, and
 null or repeated ids, are treated as each operator's docstring says.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
+
+keeps every stage's result under OUTPUT. Started again after a stop, it skips the finished stages.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +21,10 @@ from crawlgauge.llm.line_dedup import dedup_lines
 from crawlgauge.llm.packing import cut_pieces, pack_pieces
 from crawlgauge.llm.queries import PACKING_TOKENIZER, fit_toxicity_model, read_table
 from crawlgauge.llm.simhash import drop_near_duplicates
+from crawlgauge.llm.stages import StagedRun
 from crawlgauge.llm.tokenizer import tokenizer_file
 from crawlgauge.llm.toxicity import drop_toxic
+from crawlgauge.session import build_session
 from crawlgauge.sources.scratch import Scratch
 
 
@@ -60,9 +69,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read again."""
-    scratch = Scratch(spark)
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch.keep(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``. Each result is written to scratch space and read again."""
+    return build(spark, sf_dir, Scratch(spark).folder("corpus"))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """``run``, with the results kept in ``output``. Stages that are finished there are not repeated."""
+    return StagedRun(spark, output).complete(STAGES, read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; name it again to resume a stopped run")
+    args = parser.parse_args(arguments)
+    spark = build_session()
+    build(spark, args.corpus, args.output)
+    for stage, table, rows in StagedRun(spark, args.output).finished():
+        print(f"{stage}: {rows} rows in {args.output}/{table}")
+
+
+if __name__ == "__main__":
+    main()

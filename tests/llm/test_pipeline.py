@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
+from crawlgauge.llm.stages import StagedRun
 from tests.comparison import rows_of, values_of
 from tests.llm.samples import CLASHING_NAMES, ODD_ROWS, documents, prose
 from tests.llm.test_packing import plain_pieces
@@ -56,6 +57,33 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, folder):
     ]
 
 
+def test_the_command_resumes_after_the_last_finished_stage(spark, folder, tmp_path, capsys):
+    def only_clean(spark, docs, sf_dir):
+        return docs.where("doc_id < 150")
+
+    def dies_while_writing(spark, docs, sf_dir):
+        return docs.selectExpr("if(doc_id < 140, doc_id, raise_error('stopped')) AS doc_id")
+
+    *earlier, last = dict(STAGES)
+    stages = [*((name, only_clean) for name in earlier), (last, dies_while_writing)]
+    staged, docs = StagedRun(spark, str(tmp_path)), spark.read.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        staged.complete(stages, docs, folder)
+    before = staged.finished()
+    assert [(done.stage, done.rows) for done in before] == [(name, 50) for name in earlier]
+
+    main([folder, str(tmp_path)])
+    *unchanged, packed = staged.finished()
+    assert unchanged == before
+    assert values_of(staged.read(packed), "doc_id") == list(range(100, 150))
+    assert f"packing: 50 rows in {tmp_path}/{packed.table}" in capsys.readouterr().out
+    assert staged.complete(stages, docs, f"{folder}/").count() == 50
+
+    for other_stages, other_folder in ((stages[1:], folder), (stages, f"{folder}/other")):
+        with pytest.raises(ValueError, match="output of its own"):
+            staged.complete(other_stages, docs, other_folder)
+
+
 @pytest.mark.parametrize(("stage", "rows"), list(zip(dict(STAGES).values(), (13, 13, 9, 13, None))), ids=dict(STAGES))
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, stage, rows):
     docs = documents(spark, ODD_ROWS)
