@@ -3,19 +3,19 @@
 A plain average would blame a light library for the heavy framework that it ships with. A ridge
 regression of log weight on all technologies at once separates them: an ``effect`` of 0.1 means
 about 10% more bytes.
-"""
 
-from functools import partial
+Spark sums the normal equations of all clients in one pass, counting equal stacks first. Their size
+follows the catalog, not the crawl, so one task per client solves them exactly.
+"""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crawlgauge.concurrency import run_together
-from crawlgauge.functions.literals import literal
 from crawlgauge.insights.weight import weighed_home_pages
 from crawlgauge.operators.frames import aggregate, small_frame
-from crawlgauge.sources.scratch import Scratch
 
 # The weight of the squared effects beside the squared errors. It pulls the effects of rare
 # technologies towards zero and splits an effect evenly among inseparable ones.
@@ -25,42 +25,39 @@ _COLUMNS = "client string, technology string, page_rows bigint, effect double, i
 
 
 def weight_effects(pages: DataFrame, catalog: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Per client and known technology in use: its home page tests, effect and the intercept.
-
-    Only the model leaves the cluster, and that has one coefficient per catalog entry at most.
-    """
-    spark = pages.sparkSession
-    observed = weighed_home_pages(pages).selectExpr(
-        "client",
-        "ln(bytes) AS label",
-        "array_except(nvl(technologies.technology, array()), array(NULL)) AS stack",
-    )
-    with Scratch(spark) as scratch:
-        tests = scratch.keep_compact(observed, "weights")
-        clients = aggregate(tests, ["client"], tests="count(*)", spread="stddev_pop(label)")
-        fits = run_together(
-            spark, (partial(_fit, tests, catalog, client, penalty) for client in clients.collect())
+    """Per client and known technology in use: its home page tests, effect and the intercept."""
+    if penalty <= 0:
+        raise ValueError("penalty must be positive, or inseparable technologies have no single best fit")
+
+    def solve(cells: pa.Table) -> pa.Table:
+        names = cells["technology"].drop_null().unique().sort()
+        # The intercept has no name, and takes the last place.
+        row, column = (pc.index_in(cells[side], names).fill_null(-1).to_numpy() for side in ("technology", "other"))
+        products, totals = np.zeros((len(names) + 1,) * 2), np.zeros(len(names) + 1)
+        products[row, column] = cells["tests"].to_numpy()
+        products[np.diag_indices(len(names))] += penalty
+        totals[row[column < 0]] = cells["total"].to_numpy()[column < 0]
+        fit = np.linalg.solve(products, totals)
+        return pa.table(
+            {
+                "client": cells["client"][: len(names)],
+                "technology": names,
+                "page_rows": products[:-1, -1].astype(np.int64),
+                "effect": fit[:-1],
+                "intercept": np.full(len(names), fit[-1]),
+            }
         )
-    return small_frame(spark, (row for fit in fits for row in fit), _COLUMNS)
+
+    return _normal_equations(pages, catalog).groupBy("client").applyInArrow(solve, _COLUMNS)
 
 
-def _fit(tests: DataFrame, catalog: DataFrame, client: Row, penalty: float) -> list[tuple]:
-    own = tests.where(f"client = {literal(client.client)}")
-    uses = own.selectExpr("explode(stack) AS name").join(catalog, "name", "left_semi")
-    page_rows = dict(sorted(aggregate(uses, ["name"], page_rows="count(*)").collect()))
-    if not page_rows:
-        return []
-    indicators = CountVectorizerModel.from_vocabulary(list(page_rows), "stack", "features")
-    # MLlib averages the squared errors, and divides the penalty by the label's deviation.
-    regression = LinearRegression(
-        regParam=penalty * client.spread / client.tests,
-        standardization=False,
-        tol=1e-12,
-        maxIter=1000,
-    )
-    model = regression.fit(indicators.transform(own))
-    intercept = model.intercept
-    return [
-        (client.client, technology, rows, float(effect), intercept)
-        for (technology, rows), effect in zip(page_rows.items(), model.coefficients.toArray())
-    ]
+def _normal_equations(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``tests`` that have both of two terms, and the ``total`` of their log weights. Null is the intercept."""
+    stack = "array_except(nvl(technologies.technology, array()), array(NULL))"
+    observed = weighed_home_pages(pages).selectExpr("client", "bytes", f"sort_array({stack}) AS stack")
+    cells = aggregate(observed, ["client", "stack"], tests="count(*)", total="sum(ln(bytes))")
+    terms = catalog.select("name").union(small_frame(pages.sparkSession, [(None,)], "name string"))
+    for side in ("technology", "other"):
+        listed = cells.withColumn(side, F.expr("explode(array_append(stack, NULL))"))
+        cells = listed.join(terms, F.expr(f"{side} <=> name"), "left_semi")
+    return aggregate(cells, ["client", "technology", "other"], tests="sum(tests)", total="sum(total)")

@@ -74,6 +74,21 @@ def test_weight_effects_equal_the_closed_form_ridge_fit(spark):
     assert values_of(effects, *effects.columns) == sorted(expected, key=lambda row: row[:2])
 
 
+def test_weight_effects_of_many_clients_and_of_none(spark):
+    stacks, catalog = [["Loom"], ["Loom", "Quill"], []], frame(spark, TECH_CATALOG, CATALOG)
+    pages, expected = [], []
+    for number in range(300):
+        client, sizes = f"client{number:03d}", [1000 + number, 90_000, 50]
+        for stack, size in zip(stacks, sizes):
+            pages.append(page("a", client=client, summary={"bytesTotal": size}, technologies=[*map(tech, stack)]))
+        _, loom, quill = ridge_fit(stacks, sizes, ["Loom", "Quill"])
+        expected += [(client, "Loom", pytest.approx(loom)), (client, "Quill", pytest.approx(quill))]
+
+    effects = weight_effects(frame(spark, STAGED_PAGES, pages), catalog)
+    assert values_of(effects, "client", "technology", "effect") == expected
+    assert weight_effects(frame(spark, STAGED_PAGES, []), catalog).isEmpty()
+
+
 def test_profiles_explain_most_of_the_variation_however_the_input_is_split(spark, store, sample_data):
     (pages,) = read_tables(spark, str(sample_data / "sf0.01"), STAGED_PAGES)
     rows = rows_of(weight_profiles.publish_profiles(pages, store))
