@@ -20,25 +20,45 @@ from crawlgauge.sources.store import Store
 SHARE_TOLERANCE = 0.0001
 VALUE_TOLERANCE = 0.001
 
+# The side of a cell of the grid over pdf and cdf.
+_CELL_TOLERANCES = 8
+
 
 def _close(left: str, right: str, tolerance: float) -> str:
     return f"coalesce(abs({left} - {right}) < {literal(tolerance)}, {left} <=> {right})"
 
 
+def _in_cells_within_reach(rows: DataFrame, tolerance: float) -> DataFrame:
+    """Each row in every grid cell that can hold a match for it. In one of those it is ``at_home``."""
+
+    def cell(share: str, shift: float = 0.0) -> str:
+        return f"floor(try_divide(double({share}) + {literal(shift)}, {literal(_CELL_TOLERANCES * tolerance)}))"
+
+    for share in ("pdf", "cdf"):
+        reached = ", ".join(cell(share, shift) for shift in (-tolerance, 0.0, tolerance))
+        rows = rows.selectExpr("*", f"explode(array_distinct(array({reached}))) AS {share}_cell")
+    return rows.selectExpr("*", f"pdf_cell <=> {cell('pdf')} AND cdf_cell <=> {cell('cdf')} AS at_home")
+
+
 def compare_histograms(entries: DataFrame, stored: DataFrame, tolerance: float = SHARE_TOLERANCE) -> DataFrame:
     """One verdict per file and client: are all of its ``entries`` stored, and nothing else?
 
     An entry is matched by a stored row with the same bin and volume whose pdf and cdf are within
-    the tolerance; null matches only null. Copies on either side are counted, not compared.
+    the tolerance; null matches only null. Copies on either side are counted, not compared, and
+    the differing versions of a bin meet only those whose shares lie near their own.
     """
     place = [*CHART, "bin", "volume"]
     row = [*place, "pdf", "cdf"]
     both = entries.selectExpr(*row, "true AS in_file").union(stored.selectExpr(*row, "false"))
     distinct_rows = aggregate(both, row, in_file="count_if(in_file)", in_store="count_if(NOT in_file)")
-    bins = aggregate(distinct_rows, place, versions="collect_list(struct(pdf, cdf, in_file, in_store))")
+    cells = aggregate(
+        _in_cells_within_reach(distinct_rows, tolerance),
+        [*place, "pdf_cell", "cdf_cell"],
+        versions="collect_list(struct(pdf, cdf, in_file, in_store, at_home))",
+    )
     matches = f"{_close('other.pdf', 'pdf', tolerance)} AND {_close('other.cdf', 'cdf', tolerance)}"
     verdicts = aggregate(
-        bins.selectExpr(*CHART, "versions", "inline(versions)"),
+        cells.selectExpr(*CHART, "versions", "inline(versions)").where("at_home"),
         CHART,
         file_bins="sum(in_file)",
         stored_bins="sum(in_store)",

@@ -1,5 +1,6 @@
 """Backfilling old report files. The cut and emptied files here are made up for the tests."""
 
+import random
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from crawlgauge.backfill.verify import archive_differences, compare_histograms
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM
 from crawlgauge.metrics.tables import read_reports
+from crawlgauge.operators.frames import small_frame
 from crawlgauge.plans.metric_reports import run_metric_reports
 from crawlgauge.quality import published
 from crawlgauge.sources.inputs import Inputs
@@ -145,3 +147,30 @@ def test_exported_reports_pass_the_checks_and_backfill_to_the_same_rows(spark, s
     assert set(values_of(published.cdf_integrity(computed), "passed")) == {True}
     assert set(values_of(published.volume_totals(files), "status")) == {"ok"}
     assert published.unordered_percentiles(files).isEmpty()
+
+
+def verdict_on_one_bin(spark, in_file, in_store):
+    columns = "metric string, lens string, date date, client string, bin double, volume double, pdf double, cdf double"
+    place = ("bytesTotal", "all", MAY, None, 0.0, 1.0)
+    sides = (small_frame(spark, [(*place, *shares) for shares in side], columns) for side in (in_file, in_store))
+    (verdict,) = values_of(compare_histograms(*sides), "file_bins", "stored_bins", "unmatched")
+    return verdict
+
+
+def test_versions_of_a_bin_match_as_if_all_pairs_were_compared(spark):
+    draw = random.Random(1)
+    shares = [None, 0.0, -0.0, 1e300, *(step * 0.00005 for step in range(-40, 40))]
+    in_file, in_store = ([draw.choices(shares, k=2) for _ in range(count)] for count in (900, 500))
+
+    def close(one, other):
+        return one == other if None in (one, other) else abs(one - other) < 0.0001
+
+    unmatched = sum(not any(all(map(close, entry, row)) for row in in_store) for entry in in_file)
+    assert 0 < unmatched < 900
+    assert verdict_on_one_bin(spark, in_file, in_store) == (900, 500, unmatched)
+
+
+def test_a_bin_with_too_many_versions_to_pair(spark):
+    in_file = [(number / 30_000, 0.5) for number in range(30_000)]
+    in_store = [(pdf, 0.5002) for pdf, _ in in_file]
+    assert verdict_on_one_bin(spark, in_file, in_store) == (30_000, 30_000, 30_000)
