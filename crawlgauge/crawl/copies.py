@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.jsonvalues import without_white_space
+from crawlgauge.functions.jsontext import without_white_space
 from crawlgauge.functions.literals import aliased, struct_of
-from crawlgauge.operators.frames import with_parsed
 from crawlgauge.sources.schemas import CUSTOM_METRICS
 
 SAMPLE_RANK = 10_000
@@ -22,23 +21,22 @@ def flat_pages(pages: DataFrame) -> DataFrame:
 
     It suits readers without a JSON type. Missing and invalid documents become the text ``null``.
     """
-    documents = ("payload", "summary", "lighthouse", "metadata")
     scripts = {name: f"custom_metrics.{name}" for name in CUSTOM_METRICS}
-    columns = _compacted(pages.columns, documents)
-    columns["custom_metrics"] = struct_of({name: _compact(at) for name, at in scripts.items()})
-    return with_parsed(pages, *documents, *scripts.values()).selectExpr(*aliased(columns))
+    compacted, texts = _compacted(pages, ["payload", "summary", "lighthouse", "metadata", *scripts.values()])
+    texts["custom_metrics"] = struct_of({name: texts[field] for name, field in scripts.items()})
+    return compacted.selectExpr(*aliased({column: texts.get(column, column) for column in pages.columns}))
 
 
 def flat_requests(requests: DataFrame) -> DataFrame:
     """The requests with their JSON as in ``flat_pages``."""
-    documents = ("payload", "summary")
-    columns = _compacted(requests.columns, documents)
-    return with_parsed(requests, *documents).selectExpr(*aliased(columns))
+    compacted, texts = _compacted(requests, ["payload", "summary"])
+    return compacted.selectExpr(*aliased({column: texts.get(column, column) for column in requests.columns}))
 
 
-def _compact(column: str) -> str:
-    return f"coalesce({without_white_space(column)}, 'null')"
+def _compacted(rows: DataFrame, documents: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with an array of their compact documents, and where each of them is in it.
 
-
-def _compacted(columns: Sequence[str], documents: Sequence[str]) -> dict[str, str]:
-    return {column: _compact(column) if column in documents else column for column in columns}
+    One expression is mapped over the array, so the plan and its code do not grow with the documents.
+    """
+    texts = f"transform(array({', '.join(documents)}), text -> coalesce({without_white_space('text')}, 'null'))"
+    return rows.selectExpr("*", f"{texts} AS texts"), {name: f"texts[{nth}]" for nth, name in enumerate(documents)}

@@ -35,7 +35,7 @@ def public_hash_list(requests: DataFrame, min_hosts: int = MIN_HOSTS) -> DataFra
     Requests collapse to one row per body and host before they are shuffled, so a script that
     every site loads costs no more than any other.
     """
-    fetched = f"if({document('summary')['method'].lax_text()} = 'GET', {BODY_HASH}, NULL)"
+    fetched = f"if({document('summary')['method'].reads_as('GET')}, {BODY_HASH}, NULL)"
     shareable = with_parsed(requests.where(is_in("type", SHAREABLE_TYPES)), "summary", "payload")
     bodies = with_values(shareable, body_hash=fetched).where("body_hash IS NOT NULL")
     per_host = aggregate(

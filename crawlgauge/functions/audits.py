@@ -3,8 +3,8 @@
 The expressions need the ``lighthouse`` column parsed by ``with_parsed``.
 """
 
-from crawlgauge.functions.jsonvalues import Json, document, has_content
-from crawlgauge.functions.literals import is_in
+from crawlgauge.functions.jsonvalues import Json, Scalar, document, has_content
+from crawlgauge.functions.literals import is_in, let
 
 REPORT = document("lighthouse")
 HAS_REPORT = has_content("lighthouse")
@@ -29,7 +29,7 @@ def category_score(category: str) -> Json:
 
 def audit_passes(audit_id: str) -> str:
     """Whether the audit has a full score."""
-    return is_in(audit(audit_id)["score"].compact(), PASSING_SCORES)
+    return audit(audit_id)["score"].is_written(PASSING_SCORES)
 
 
 def audit_savings(audit_id: str) -> str:
@@ -41,22 +41,19 @@ def audit_savings(audit_id: str) -> str:
 
 def accessibility_score() -> str:
     """The accessibility score from 0 to 100; older reports list their categories by name."""
-    is_accessibility = f"{Json('category')['name'].lax_text()} = 'Accessibility'"
+    is_accessibility = Scalar("category")["name"].reads_as("Accessibility")
     named = f"filter({REPORT['reportCategories'].elements()}, category -> {is_accessibility})"
-    older = Json(f"get({named}, 0)")["score"].number()
+    older = Scalar(f"get({named}, 0)")["score"].number()
     return f"coalesce(100 * {category_score('accessibility').lax_number()}, {older})"
 
 
 def passed_audits() -> str:
     """The (category, id) of each graded audit that a category lists and whose score is 1."""
-    categories = REPORT["categories"].cast(
-        "map<string,struct<auditRefs:array<struct<id:string,group:string>>>>"
-    )
-    results = REPORT["audits"].cast("map<string,struct<score:variant>>")
+    categories = REPORT["categories"].members("struct<auditRefs:array<struct<id:string,group:string>>>")
+    results = REPORT["audits"].members("struct<score:variant>")
     graded = f"({is_in('ref.group', UNGRADED_GROUPS)}) IS NOT TRUE"
     full_score = is_in("to_json(results[ref.id].score)", FULL_SCORES)
     passed = f"filter(nvl(category.value.auditRefs, array()), ref -> {graded} AND {full_score})"
     named = f"transform({passed}, ref -> struct(category.key AS category, ref.id AS id))"
     of_all_categories = f"flatten(transform(map_entries({categories}), category -> {named}))"
-    # The one-element array binds the results to a name, so they are converted once per page.
-    return f"transform(array({results}), results -> {of_all_categories})[0]"
+    return let(of_all_categories, results=results)

@@ -6,74 +6,49 @@ A text column is parsed once into a variant (``with_parsed``) and then read by p
 
 Crawl agents write numbers as text, leave keys out and cut documents short, so there are three
 ways to read a number: ``strict_number`` fails on a wrong type, ``number`` gives null for it and
-``lax_number`` also accepts a quoted number. Invalid JSON reads as null in all three.
+``lax_number`` also accepts a quoted number. Invalid JSON, of any length, reads as null in all three.
 
-Spark's parser also refuses some valid documents, which must not pass for invalid ones. Where a huge
-string is the reason, the document is parsed without its long strings, and only reading one of those
-as ``text`` is an error. A complete document that nests a thousand levels deep, has a number of a
-thousand digits or is too large even then fails the job.
+Strings, keys and numbers may have any length. A valid document never passes for an invalid one: if it
+nests a thousand levels deep or outgrows a variant's 128 MB, it fails the job.
 """
 
-from __future__ import annotations
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import Self
 
-from dataclasses import dataclass
-from secrets import token_hex
+from crawlgauge.functions import jsontext
+from crawlgauge.functions.literals import is_in, literal
 
-from crawlgauge.functions.literals import literal
-
-# Spark stops parsing after the first value and ignores what follows. So a text is parsed as the
-# first element of an array, and was exactly one value if the second is this seal, which it cannot know.
-_SEAL = token_hex(8)
-_LEFT_OUT = f"left out {_SEAL}"
-
-# The parser's limits: the longest key, the longest number, and a size that it always accepts.
-_LONG_STRING, _LONG_NUMBER, _SAFE_BYTES = 50_000, 1000, 16 << 20
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_UP_TO_LONG_STRING = rf'\G((?:[^"]++|"{_VALID_CHARACTER}{{0,{_LONG_STRING // 2}}}+")*+)"{_VALID_CHARACTER}*+"'
-
-_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_ONLY_A_NUMBER = rf"\A{jsontext.NUMBER}\z"
 _UTC_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-_WHITE_SPACE = r"\s"
-
-# Whole strings and other tokens, then the gap after them. Possessive, so long texts need no stack.
-_UP_TO_WHITE_SPACE = rf'((?:[^"\s]++|{_STRING})*+)\s*+'
 
 
 @dataclass(frozen=True)
-class Json:
-    """A place inside a variant. Index it by key to go deeper; dots in keys are ordinary."""
+class Scalar:
+    """A place inside a variant, read as a single value. Index it by key to go deeper; dots in keys are ordinary."""
 
     variant: str
     path: str = "$"
 
-    def __getitem__(self, key: str) -> Json:
-        return Json(self.variant, f'{self.path}["{key}"]')
+    def __getitem__(self, key: str) -> Self:
+        return replace(self, path=f'{self.path}["{key}"]')
 
     def cast(self, data_type: str = "variant") -> str:
-        """The value converted to a Spark type; the parts that do not fit are null."""
+        """The value converted to a Spark type; the parts that do not fit are null. For maps, see ``Json``."""
         return f"try_variant_get({self.variant}, {literal(self.path)}, '{data_type}')"
 
-    def compact(self) -> str:
-        """The value as JSON text without white space, null if it is missing."""
-        return f"to_json({self.cast()})"
-
     def number(self) -> str:
         """The value as a double if it is a JSON number."""
-        return f"try_cast({self.compact()} AS double)"
+        return f"try_cast({self._written()} AS double)"
 
     def strict_number(self) -> str:
         """Like ``number``, but a value of another type fails the job."""
-        complaint = f"concat('Not a JSON number: ', {self.compact()})"
-        return (
-            f"CASE WHEN {self.compact()} <> 'null' "
-            f"THEN coalesce({self.number()}, raise_error({complaint})) END"
-        )
+        complaint = f"concat('Not a JSON number: ', {self._written()})"
+        return f"CASE WHEN {self._written()} <> 'null' THEN coalesce({self.number()}, raise_error({complaint})) END"
 
     def lax_number(self) -> str:
         """The value as a double if it is a JSON number, quoted or not."""
-        return number_in_text(self.lax_text())
+        return number_in_text(self.cast("string"))
 
     def whole(self) -> str:
         """The value as a bigint if it is a JSON number without a fraction; 3.0 is whole."""
@@ -81,77 +56,78 @@ class Json:
 
     def text(self) -> str:
         """The value if it is a JSON string."""
-        return (
-            f"CASE WHEN {self.lax_text()} = '{_LEFT_OUT}' THEN raise_error('A JSON string is too long to read') "
-            f"WHEN schema_of_variant({self.cast()}) = 'STRING' THEN {self.lax_text()} END"
-        )
-
-    def lax_text(self) -> str:
-        """A string as it is, any other value but null as JSON text."""
-        return self.cast("string")
+        return f"CASE WHEN schema_of_variant({self.cast()}) = 'STRING' THEN {self.cast('string')} END"
 
     def utc_time(self) -> str:
         """The value as a timestamp if it is a real time written YYYY-MM-DDTHH:MM:SSZ."""
-        return f"try_cast(regexp_extract({self.lax_text()}, {literal(_UTC_TIME)}, 0) AS timestamp)"
+        return f"try_cast(regexp_extract({self.cast('string')}, {literal(_UTC_TIME)}, 0) AS timestamp)"
+
+    def reads_as(self, *texts: str) -> str:
+        """Whether the value, quoted or not, is one of the texts; null if it is missing or null."""
+        return is_in(self.cast("string"), texts)
+
+    def is_written(self, spellings: Iterable[str]) -> str:
+        """Whether the value as compact JSON is one of the spellings; null if it is missing."""
+        return is_in(self._written(), spellings)
 
     def is_true(self) -> str:
         """Whether the value is the JSON boolean true; never null."""
-        return f"({self.compact()} <=> 'true')"
+        return f"({self._written()} <=> 'true')"
 
     def is_scalar(self) -> str:
         """Whether the value is a number, a boolean or a string; never null."""
-        return f"coalesce(left({self.compact()}, 1) NOT IN ('n', '[', '{{'), false)"
+        return f"coalesce(left({self._written()}, 1) NOT IN ('n', '[', '{{'), false)"
+
+    def _written(self) -> str:
+        return f"to_json({self.cast()})"
+
+
+class Json(Scalar):
+    """A place inside a whole document. Only that knows the long keys, so only here can keys be read."""
+
+    def compact(self) -> str:
+        """The value as JSON text without white space, null if it is missing."""
+        return jsontext.restored_text(self._written(), self.variant)
+
+    def lax_text(self) -> str:
+        """A string as it is, any other value but null as JSON text."""
+        return jsontext.restored_text(self.cast("string"), self.variant)
 
     def elements(self) -> str:
         """The variants of an array, null for anything else."""
         return self.cast("array<variant>")
 
-    def members(self) -> str:
-        """An object as a map from key to variant, null for anything else."""
-        return self.cast("map<string,variant>")
+    def members(self, value_type: str = "variant") -> str:
+        """An object as a map from key to value, null for anything else."""
+        return self._with_long_keys(self.cast(f"map<string,{value_type}>"))
 
     def keys(self) -> str:
         """The keys of an object, null for anything else."""
-        return f"map_keys({self.members()})"
+        numbered = f"map_keys({self.cast('map<string,variant>')})"
+        return f"transform({numbered}, key -> {jsontext.restored_key('key', self.variant)})"
+
+    def records(self) -> str:
+        """An array's objects as maps from key to ``lax_text``, and its other elements as null."""
+        texts = f"transform_values(record, (key, text) -> {jsontext.restored_text('text', self.variant)})"
+        records, has_long_keys = self.cast("array<map<string,string>>"), Scalar(self.variant, "$[2]").cast()
+        return f"if({has_long_keys} IS NULL, {records}, transform({records}, record -> {self._with_long_keys(texts)}))"
 
+    def _with_long_keys(self, members: str) -> str:
+        return f"transform_keys({members}, (key, value) -> {jsontext.restored_key('key', self.variant)})"
 
-def parsing_steps(column: str) -> tuple[str, str, str]:
+
+def parsing_steps(column: str, fail_beyond_limits: bool = True) -> tuple[str, str, str]:
     """Select items that, one after the other, parse a text column or struct field for ``document``."""
     variant = document(column).variant
     text, unchecked = f"{variant}_text", f"{variant}_unchecked"
-    attempts = (f"try_parse_json(concat('[', {source}, ',\"{_SEAL}\"]'))" for source in (text, _shortened(text)))
-    complaint = f"concat('{column} holds JSON beyond the limits of the parser: ', left({text}, 200))"
+    again = jsontext.parse_patiently(text)
+    if fail_beyond_limits:
+        complaint = f"concat('{column} holds JSON beyond the limits of the parser: ', left({text}, 200))"
+        again = f"coalesce({again}, raise_error({complaint}))"
     checked = f"""CASE
-        WHEN try_variant_get({unchecked}, '$[1]', 'string') = '{_SEAL}' THEN {unchecked}
-        WHEN {unchecked} IS NULL AND {_beyond_limits(text)} THEN raise_error({complaint}) END"""
-    return f"{column} AS {text}", f"coalesce({', '.join(attempts)}) AS {unchecked}", f"{checked} AS {variant}"
-
-
-def nests_too_deeply(text: str) -> str:
-    """Whether a text's brackets are balanced, yet even alone too deep for the parser; never null."""
-    brackets = _brackets(text)
-    as_arrays = f"concat('[', replace({brackets}, '][', '],['), ']')"
-    return f"({_balanced(brackets)} AND try_parse_json({as_arrays}) IS NULL) IS TRUE"
-
-
-def _shortened(text: str) -> str:
-    return f"regexp_replace({text}, {literal(_UP_TO_LONG_STRING)}, '$1\"{_LEFT_OUT}\"')"
-
-
-def _beyond_limits(text: str) -> str:
-    long_number = literal(rf'\A(?:[^"0-9]++|{_STRING}|[0-9.eE+-]{{1,{_LONG_NUMBER}}}+(?![0-9]))*+[0-9]')
-    oversized = f"(octet_length({_shortened(text)}) > {_SAFE_BYTES} OR {text} RLIKE {long_number})"
-    return f"({nests_too_deeply(text)} OR {oversized} AND {_balanced(_brackets(text))})"
-
-
-def _brackets(text: str) -> str:
-    """The brackets outside strings, all made square. A broken string ends them with a quote."""
-    others = literal(rf'"{_VALID_CHARACTER}*+"|[^"\[\]{{}}]++|(")(?s:.*)')
-    return f"translate(regexp_replace({text}, {others}, '$1'), '{{}}', '[]')"
-
-
-def _balanced(brackets: str) -> str:
-    return f"2 * length(replace({brackets}, ']', '')) = length({brackets})"
+        WHEN {jsontext.is_sealed(unchecked)} THEN {unchecked}
+        WHEN {jsontext.follows_grammar(text)} THEN {again} END"""
+    return f"{column} AS {text}", f"{jsontext.parse_quickly(text)} AS {unchecked}", f"{checked} AS {variant}"
 
 
 def document(text: str) -> Json:
@@ -165,16 +141,6 @@ def has_content(text: str) -> str:
     return f"({document(text).variant} IS NOT NULL AND {beyond_braces})"
 
 
-def without_white_space(text: str) -> str:
-    """A parsed column's own text with no white space outside strings; null if it is invalid.
-
-    Nothing is decoded and written again, so key order and the digits of numbers are kept.
-    """
-    squeezed = f"regexp_replace({text}, {literal(_UP_TO_WHITE_SPACE)}, '$1')"
-    compact = f"if({text} RLIKE {literal(_WHITE_SPACE)}, {squeezed}, {text})"
-    return f"CASE WHEN {document(text).variant} IS NOT NULL THEN {compact} END"
-
-
 def number_in_text(text: str) -> str:
     """The double that a text spells in JSON notation, null for any other text."""
-    return f"CAST(nullif(regexp_extract({text}, {literal(_JSON_NUMBER)}, 0), '') AS double)"
+    return f"CAST(nullif(regexp_extract({text}, {literal(_ONLY_A_NUMBER)}, 0), '') AS double)"

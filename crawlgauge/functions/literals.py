@@ -39,3 +39,10 @@ def struct_of(fields: Mapping[str, str]) -> str:
 def aliased(columns: Mapping[str, str]) -> list[str]:
     """Named expressions as arguments for ``selectExpr``."""
     return [f"{expression} AS `{name}`" for name, expression in columns.items()]
+
+
+def let(body: str, /, **values: str) -> str:
+    """``body``, in which each name stands for its value, computed once. Later values may use earlier names."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

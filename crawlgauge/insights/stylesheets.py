@@ -5,8 +5,9 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.functions.jsonvalues import Json, document, nests_too_deeply
-from crawlgauge.operators.frames import aggregate, union_all, with_parsed, with_values
+from crawlgauge.functions.jsontext import follows_grammar
+from crawlgauge.functions.jsonvalues import Scalar, document
+from crawlgauge.operators.frames import aggregate, union_all, with_parsed
 from crawlgauge.sources.scratch import Scratch
 
 # Rules nest without limit. This many levels are read per pass; deeper rules wait for the next.
@@ -35,13 +36,14 @@ def property_usage(sheets: DataFrame, scratch: Scratch) -> DataFrame:
 
 def declared_properties(sheets: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per declaration, at any depth, with its page and the property's ``name``."""
-    marked = with_values(sheets, too_deep=nests_too_deeply("css")).selectExpr(
-        *_PAGE, "if(too_deep, NULL, css) AS css", "if(too_deep, css, NULL) AS refused"
+    sheet = document("css")
+    marked = with_parsed(sheets, "css", fail_beyond_limits=False).selectExpr(
+        "*", f"if({sheet.variant} IS NULL AND {follows_grammar('css')}, css, NULL) AS refused"
     )
-    top = _read_levels(with_parsed(marked, "css"), document("css")["stylesheet"]["rules"], "refused")
+    top = _read_levels(marked, sheet["stylesheet"]["rules"], "refused")
     passes = [scratch.keep_compact(top, "declarations")]
     while not (pending := passes[-1].selectExpr(*_PAGE, "explode(deeper) AS nested")).isEmpty():
-        passes.append(scratch.keep(_read_levels(pending, Json("nested")), "declarations"))
+        passes.append(scratch.keep(_read_levels(pending, Scalar("nested")), "declarations"))
     if not (refused := passes[0].where("refused IS NOT NULL")).isEmpty():
         passes.append(refused.withColumn("names", _names_by_python("refused")))
     return union_all(found.selectExpr(*_PAGE, "explode(names) AS name") for found in passes)
@@ -69,7 +71,7 @@ def _names_by_python(css: str) -> Column:
     return names(css)
 
 
-def _read_levels(rows: DataFrame, rules: Json, *carried: str) -> DataFrame:
+def _read_levels(rows: DataFrame, rules: Scalar, *carried: str) -> DataFrame:
     """The property ``names`` in the top levels of a rule list, and the ``deeper`` lists below."""
     rules_type = "variant"
     for _ in range(LEVELS_PER_PASS):
@@ -78,7 +80,7 @@ def _read_levels(rows: DataFrame, rules: Json, *carried: str) -> DataFrame:
     while len(levels) < LEVELS_PER_PASS:
         levels.append(f"flatten(array_compact({levels[-1]}.rules))")
     declarations = ", ".join(f"flatten(array_compact({level}.declarations))" for level in levels)
-    names = f"transform(concat({declarations}), declared -> {Json('declared.property').text()})"
+    names = f"transform(concat({declarations}), declared -> {Scalar('declared.property').text()})"
     return rows.selectExpr(*_PAGE, *carried, f"{rules.cast(rules_type)} AS tree").selectExpr(
         *_PAGE, *carried, f"array_compact({names}) AS names", f"array_compact({levels[-1]}.rules) AS deeper"
     )

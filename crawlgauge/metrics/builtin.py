@@ -16,7 +16,7 @@ from crawlgauge.functions.audits import (
     audit_savings,
 )
 from crawlgauge.functions.jsonvalues import document
-from crawlgauge.functions.literals import is_in, literal
+from crawlgauge.functions.literals import literal
 from crawlgauge.functions.numbers import above_zero, binned, from_zero
 from crawlgauge.metrics.observations import REQUESTS, VISITS
 from crawlgauge.metrics.reports import (
@@ -244,11 +244,11 @@ SCRIPT_EVAL_HISTOGRAMS = (
     ),
 )
 
-_PROTOCOL = SUMMARY["respHttpVersion"].lax_text()
+_PROTOCOL = SUMMARY["respHttpVersion"]
 
 REQUEST_PROTOCOL_SERIES = (
     Share("pctHttps", "startswith(url, 'https')", source=REQUESTS),
-    Share("h2", f"{_PROTOCOL} = 'HTTP/2'", source=REQUESTS),
+    Share("h2", _PROTOCOL.reads_as("HTTP/2"), source=REQUESTS),
 )
 
 
@@ -259,7 +259,7 @@ def _http3_support(protocols: Sequence[str], offer: str) -> Share:
     # Agents append later headers to a value, on new lines or as ", name = value".
     own_value = f"split(substring_index(header.value, '\\n', 1), {literal(', [^ ]* = ')}, 2)[0]"
     offers = f"array_size(filter({headers}, header -> {own_value} RLIKE {literal(offer)}))"
-    hits = f"if({is_in(_PROTOCOL, protocols)}, {observations}, {offers})"
+    hits = f"if({_PROTOCOL.reads_as(*protocols)}, {observations}, {offers})"
     return Share("h3", hits, total=observations, source=REQUESTS)
 
 

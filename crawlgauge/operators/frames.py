@@ -33,14 +33,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
 
 
-def with_parsed(rows: DataFrame, *json_columns: str) -> DataFrame:
+def with_parsed(rows: DataFrame, *json_columns: str, fail_beyond_limits: bool = True) -> DataFrame:
     """Add the parsed form of JSON text columns. One that is never read is never parsed.
 
     The last value of a repeated key counts. Spark offers that only as a setting of the session,
     and would otherwise call such a document invalid, so the setting is switched on here.
+    A caller with another way to read documents that are too deep or large may ask for null instead.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    for step in zip(*map(parsing_steps, json_columns)):
+    for step in zip(*(parsing_steps(column, fail_beyond_limits) for column in json_columns)):
         rows = rows.selectExpr("*", *step)
     return rows
 

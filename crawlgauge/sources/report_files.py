@@ -14,7 +14,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlgauge.functions.dates import FOLDER_DATE, from_folder_date, is_crawl_date
+from crawlgauge.functions.dates import FOLDER_DATE, from_folder_date, is_crawl_date, to_folder_date
 from crawlgauge.functions.jsonvalues import document, number_in_text
 from crawlgauge.functions.lenses import ALL_PAGES
 from crawlgauge.functions.literals import is_in, literal
@@ -66,6 +66,18 @@ def report_path(metric: str, lens: str = ALL_PAGES.name, day: date | None = None
     return f"reports/{lens_folder}{date_folder}{metric}.json"
 
 
+def path_of_report(day: str | None = None) -> str:
+    """``report_path`` as SQL over the columns ``metric`` and ``lens``, and the date expression ``day``."""
+    lens_folder = f"nullif(lens, {literal(ALL_PAGES.name)})"
+    return f"concat_ws('/', 'reports', {lens_folder}, {to_folder_date(day) if day else 'NULL'}, metric || '.json')"
+
+
+def without_lens(path: str) -> str:
+    """What the files of one report and date have in common: ``[YYYY_MM_DD/]METRIC.json``."""
+    *_, folder, name = path.split("/")
+    return f"{folder}/{name}" if re.fullmatch(FOLDER_DATE, folder) else name
+
+
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under ``folder/reports`` as ``path`` and ``content``, like the input table."""
     files = FileSystem(spark, folder)
@@ -89,7 +101,7 @@ def with_entries(files: DataFrame) -> DataFrame:
     It is null unless the content is a JSON array of objects, so a cut file gives nothing rather
     than a misleading part.
     """
-    objects = document("content").cast("array<map<string,string>>")
+    objects = document("content").records()
     files_with_objects = with_parsed(files, "content").selectExpr("*", f"{objects} AS objects")
     entries = "if(forall(objects, entry -> entry IS NOT NULL), objects, NULL)"
     return with_values(files_with_objects, entries=entries).select(*files.columns, "entries")

@@ -1,13 +1,16 @@
 """Row-level expressions."""
 
 import json
+import random
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from crawlgauge.functions import audits, dates, vitals
-from crawlgauge.functions.jsonvalues import document, has_content, without_white_space
+from crawlgauge.functions.jsontext import follows_grammar, without_white_space
+from crawlgauge.functions.jsonvalues import document, has_content
 from crawlgauge.functions.lenses import lenses_met
 from crawlgauge.functions.literals import literal
 from crawlgauge.functions.numbers import percent
@@ -89,18 +92,87 @@ def test_a_huge_string_or_key_hides_nothing_else(evaluate):
     ]
 
 
-@pytest.mark.parametrize(
-    ("text", "complaint"),
-    [
-        ('{"x": ' + '[{"y": ' * 510 + "1" + "}]" * 510 + "}", "beyond the limits"),
-        ('{"x": ' + "9" * 1500 + "}", "beyond the limits"),
-        ('{"a.b": "' + "y" * 21_000_000 + '"}', "too long to read"),
-    ],
-    ids=["deep", "long_number", "huge_text"],
-)
-def test_valid_json_that_cannot_be_read_fails_loudly(evaluate, text, complaint):
-    with pytest.raises(SparkRuntimeException, match=complaint):
+def test_valid_json_that_nests_too_deeply_fails_loudly_but_can_be_flattened(spark, evaluate):
+    text = '{"x": ' + '[{"y": ' * 510 + "1" + "}]" * 510 + "}"
+    with pytest.raises(SparkRuntimeException, match="beyond the limits"):
         evaluate(VALUE.text(), [text])
+    flat = small_frame(spark, [[text]], "text string").selectExpr(without_white_space("text"))
+    assert flat.first()[0] == text.replace(" ", "")
+
+
+def test_huge_strings_and_numbers_are_read(evaluate):
+    texts = ['{"a.b": "' + "y" * 21_000_000 + '"}', '{"x": ' + "9" * 1500 + ', "a.b": 0.25' + "0" * 1500 + "}"]
+    found = evaluate(f"coalesce(length({VALUE.text()}), {VALUE.number()})", texts)
+    assert list(found.values()) == [21_000_000, 0.25]
+
+
+def test_invalid_text_is_null_however_far_beyond_the_limits_it_goes(evaluate):
+    # Made-up junk, each with something that the parser refuses even in valid documents.
+    junk = [
+        "error id " + "7" * 1001,
+        '{"a.b": 1, "x": 0' + "7" * 1001 + "}",
+        "x" * 17_000_000,
+        "[" * 3_000_000 + "x" + "]" * 3_000_000,
+        "[" * 3_000_000 + "1",
+        "[" * 2000 + "]" * 2000 + "[]",
+        "[" * 2000 + '{"k": [1}]' + "]" * 2000,
+        "[" * 2000 + '1, "k": 2' + "]" * 2000,
+        '{"a.b": 1, "' + "k" * 60_000 + '"}',
+    ]
+    assert set(evaluate(f"{document('text').variant} IS NULL", junk).values()) == {True}
+
+
+def is_json(text):
+    try:
+        json.loads(text, parse_constant=int)  # int refuses NaN and Infinity.
+    except ValueError:
+        return False
+    return True
+
+
+def test_the_grammar_agrees_with_another_parser_on_mutated_documents(evaluate):
+    draw = random.Random(1)
+    pieces = [*'[]{},:"\\ \n\t\f-+.e01', '"k"', '"k":', "true", "nul", "NaN", "\\u00e9", "\\u12", "é", "[]", "{}", ""]
+
+    def value(depth):
+        children = [value(depth - 1) for _ in range(draw.randrange(3))] if depth else []
+        return draw.choice([-1.5e-7, 0, 'é"\n', None, False, children, children, dict(zip("ab", children))])
+
+    def mutated(text):
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(pieces) + text[at + draw.randrange(2) :]
+        return text
+
+    texts = {mutated(json.dumps(value(4))) for _ in range(20_000)}
+    structure = ["[", "]", '{"k":', "}", ",", ',"k":', "1"]
+    texts |= {"".join(tokens) for size in range(7) for tokens in product(structure, repeat=size)}
+    expected = {text: is_json(text) for text in texts}
+    assert sum(expected.values()) > 1000
+    assert evaluate(follows_grammar("text"), texts) == expected
+
+
+def test_long_keys_come_back_unchanged(evaluate):
+    inner = {"🙂" * 25_001: [1], "short": None}
+    members = {"k" * 60_000: 1, "j" * 30_000: 2, 'é"\n' * 20_000: inner, "k" * 25_000: "v" * 60_000, "a.b": inner}
+    root, text = document("text"), json.dumps(members)
+    read = f"struct({root.keys()}, {VALUE.keys()}, {root.members('int')}, {root.compact()}, {VALUE.lax_text()})"
+    keys, inner_keys, numbers, whole, part = evaluate(read, [text])[text].values()
+    assert sorted(keys) == sorted(members) and sorted(inner_keys) == sorted(inner)
+    assert dict(numbers) == {key: value if value in (1, 2) else None for key, value in members.items()}
+    assert json.loads(whole) == members and json.loads(part) == inner
+
+    (records,) = evaluate(root.records(), [json.dumps([{"k" * 60_000: inner}, 3])]).values()
+    assert [record and {key: json.loads(value) for key, value in record} for record in records] == [
+        {"k" * 60_000: inner},
+        None,
+    ]
+
+
+@pytest.mark.parametrize("length", [20_000, 60_000])
+def test_two_spellings_of_a_long_key_are_one_key(evaluate, length):
+    text = '{"' + "k" * length + '": 1, "' + "j" * 60_000 + '": 2, "' + "\\u006b" * length + '" : 3}'
+    assert dict(evaluate(document("text").members("int"), [text])[text]) == {"k" * length: 3, "j" * 60_000: 2}
 
 
 def test_the_last_of_repeated_keys_counts(evaluate):
