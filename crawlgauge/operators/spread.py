@@ -1,15 +1,17 @@
-"""Joins and row numbers that stay parallel when one key holds a large share of the rows.
+"""Joins, row numbers and running totals that stay parallel when one key holds a large share of the rows.
 
-Both cut every key into as many stripes as there are shuffle partitions. What is then gathered per
-key is one row per stripe, however many rows the key has. Both read ``rows`` twice, so pass rows
+The first two cut every key into as many stripes as there are shuffle partitions. What is then gathered
+per key is one row per stripe, however many rows the key has. Both read ``rows`` twice, so pass rows
 that are stored or cheap, and the same on every reading.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlgauge.operators.frames import aggregate
+from crawlgauge.sources.scratch import Scratch
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,6 +49,28 @@ def numbered(rows: DataFrame, keys: Sequence[str], identity: str, name: str) ->
     )
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """For each amount, add ``AMOUNT_before``, its sum over the group's earlier rows, and ``AMOUNT_total``.
+
+    Keys must not be null, and ``order`` must tell the rows of a group apart. The rows are cut into ranges
+    of about equal size whatever their groups, and only one subtotal per range and group is brought together.
+    """
+    # The bounds of the ranges are sampled anew by every job, so the rows are stored with theirs.
+    ranged = scratch.keep(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    part = [*keys, "_range"]
+    of_group = f"PARTITION BY {', '.join(keys) or 'NULL'}"
+    subtotals = aggregate(ranged, part, **{name: f"sum({name})" for name in amounts}).selectExpr(
+        *part,
+        *(f"sum({name}) OVER ({of_group} ORDER BY _range) - {name} AS {name}_before" for name in amounts),
+        *(f"sum({name}) OVER ({of_group}) AS {name}_total" for name in amounts),
+    )
+    within = f"PARTITION BY {', '.join(part)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    before = {f"{name}_before": F.expr(f"{name}_before + sum({name}) OVER ({within}) - {name}") for name in amounts}
+    return ranged.join(subtotals, part).withColumns(before).drop("_range")
+
+
 def _stripe(rows: DataFrame, identity: str) -> str:
     """A stripe number that never falls as the hash of ``identity`` rises."""
     return f"int(shiftright(shiftright(xxhash64({identity}), 32) * {shuffle_partitions(rows.sparkSession)}, 32))"

@@ -7,7 +7,7 @@ from crawlgauge.operators.frames import aggregate, small_frame, union_all
 from crawlgauge.quality.gate import Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import FIELD_COUNTRIES, FIELD_DEVICES
-from crawlgauge.technologies.segments import SITE, by_rank_group
+from crawlgauge.technologies.segments import SITE, by_rank_group, with_band
 
 
 def check_field_data(inputs: Inputs, months: Months, gate: Gate) -> None:
@@ -59,7 +59,7 @@ def crawl_coverage(visits: DataFrame, pages: DataFrame) -> DataFrame:
         visits: From ``worldwide_visits``.
     """
     crawled = pages.selectExpr(f"{yyyymm('date')} AS yyyymm", "client", "root_page", "true AS crawled")
-    sites = by_rank_group(visits).select(*SITE, "rank").distinct().join(crawled.distinct(), SITE, "left")
+    sites = by_rank_group(with_band(visits)).select(*SITE, "rank").distinct().join(crawled.distinct(), SITE, "left")
     counts = aggregate(sites, ["yyyymm", "client", "rank"], origins="count(*)", crawled="count(crawled)")
     return counts.selectExpr("*", "crawled / origins AS coverage")
 

@@ -2,37 +2,59 @@
 
 A site passes about a hundred audits and belongs to about a hundred cells, so a row per site, cell
 and audit would dwarf the rest of the cube. Instead the audits are numbered, and a site carries its
-passes as the bits of words, a row per word. Each cell adds up those bits. More audits only mean
-more words.
+passes as the ``bits`` of words, a row per ``word``. The row of word 0 is the one that carries the site's
+other measures, so audits need no join of their own. More audits only mean more words.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from crawlgauge.functions.literals import let, literal
 from crawlgauge.operators.frames import aggregate
-from crawlgauge.sources.scratch import Scratch
-from crawlgauge.technologies.segments import CELL_KEY, LABEL, SITE, by_label, members_of
+from crawlgauge.technologies.segments import CELL
 
 AUDITS_TYPE = "array<struct<category: string, id: string, pass_origins: bigint>>"
 
-_BITS_PER_WORD = 48
-
-
-def audits_per_cell(pages: DataFrame, catalog: DataFrame | None, segments: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``audits`` that any site of a cell has ``passed``, in order, each with the sites that have."""
-    number = "row_number() OVER (ORDER BY audit) - 1 AS number"
-    numbered = pages.selectExpr("explode(passed) AS audit").distinct().selectExpr("audit", number)
-    word_and_bit = f"number div {_BITS_PER_WORD} AS word", f"number % {_BITS_PER_WORD} AS bit"
-    places = scratch.keep(numbered.selectExpr("audit", *word_and_bit), "audits")
-
-    stack = ["date", *SITE, "technologies"]
-    passes = pages.selectExpr(*stack, "explode(passed) AS audit").join(places, "audit")
-    of_stacks = aggregate(passes, [*stack, "word"], bits="bit_or(shiftleft(1L, bit))")
-    of_labels = aggregate(by_label(of_stacks, catalog), ["date", *SITE, *LABEL, "word"], bits="bit_or(bits)")
-    sums = ", ".join(f"sum(getbit(bits, {bit}))" for bit in range(_BITS_PER_WORD))
-    counts = aggregate(members_of(of_labels, segments), [*CELL_KEY, "word"], sites=f"array({sums})")
-
-    counted = "(audit, bit) -> struct(audit.category, audit.id, sites[bit] AS pass_origins)"
-    named = counts.join(aggregate(places, ["word"], names="sort_array(collect_list(audit))"), "word").selectExpr(
-        *CELL_KEY, f"filter(transform(names, {counted}), audit -> audit.pass_origins > 0) AS audits"
-    )
-    return aggregate(named, CELL_KEY, audits="flatten(sort_array(collect_list(audits)))")
+_BITS = 64
+
+
+class AuditBits:
+    """A number for every audit that any of the ``pages`` has ``passed``.
+
+    The list of names becomes a constant of the plan. The cube's cell of all sites lists them as well, so
+    it is about as large as one row of the result, whatever the number of pages.
+    """
+
+    def __init__(self, pages: DataFrame):
+        names = sorted(pages.selectExpr("inline(passed)").distinct().collect())
+        listed = literal(json.dumps([name.asDict() for name in names]))
+        self._names = f"from_json({listed}, 'array<struct<category: string, id: string>>')"
+        self._last = max(0, len(names) - 1)
+
+    @property
+    def flags(self) -> dict[str, str]:
+        """A column for each bit in use, which a cell has to add up."""
+        return {f"bit_{bit}": f"getbit(bits, {bit})" for bit in range(min(self._last + 1, _BITS))}
+
+    def by_word(self, pages: DataFrame) -> DataFrame:
+        """Each page once for word 0, and once for every further word in which it has a pass."""
+        numbers = f"transform(nvl(passed, array()), audit -> int(array_position({self._names}, audit)) - 1)"
+        with_bit = f"(bits, number) -> if(number div {_BITS} = word, bits | shiftleft(1L, number % {_BITS}), bits)"
+        words = f"transform(sequence(0, {self._last // _BITS}), word -> aggregate(numbers, 0L, {with_bit}))"
+        each_word = f"posexplode({let(words, numbers=numbers)}) AS (word, bits)"
+        return pages.selectExpr("* EXCEPT (passed)", each_word).where("word = 0 OR bits <> 0")
+
+    def named(self, words: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """From the summed ``flags`` per cell and word: each cell's other ``measures``, and its ``audits`` in order."""
+        passed = ", ".join(f"if({flag} > 0, {bit}, -1)" for bit, flag in enumerate(self.flags))
+        name = f"{self._names}[word * {_BITS} + bit]"
+        counted = f"bit -> named_struct('category', {name}.category, 'id', {name}.id, 'pass_origins', sites[bit])"
+        sites = f"array({', '.join(self.flags)})"
+        audits = let(f"transform(array_remove(array({passed}), -1), {counted})", sites=sites)
+        words = words.selectExpr(*CELL, *measures, "word", f"{audits} AS audits")
+        if self._last < _BITS:
+            return words.drop("word")
+        of_first_word = {name: f"max(if(word = 0, {name}, NULL))" for name in measures}
+        return aggregate(words, CELL, **of_first_word, audits="flatten(sort_array(collect_list(audits)))")

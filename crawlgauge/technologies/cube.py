@@ -1,16 +1,16 @@
 """The technology cube: lab and field results of sites by country, client, rank and technology.
 
-Pages are first reduced to one row per site and label, and field rows to one per site and segment.
-Their join then has exactly one row per site and cell. Counting sites needs no distinct, a site
-with millions of pages joins as few rows as any other, and the cells that nearly every site belongs
-to are summed inside each task before anything is shuffled. The plan is the same at every size.
+Pages are first reduced to one row per site and label, and field rows to one per site, country and rank
+band. Those are joined once, for all measures. Counting sites needs no distinct, and a site with millions
+of pages joins as few rows as any other. The join is reduced to a mergeable state per band, of sums and
+quantile summaries, and only those states are copied into the rank groups that take them in.
 """
 
+from collections.abc import Sequence
 from enum import Flag, auto
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions import vitals
@@ -19,25 +19,15 @@ from crawlgauge.functions.dates import Months, yyyymm
 from crawlgauge.functions.jsonvalues import document
 from crawlgauge.functions.literals import aliased
 from crawlgauge.operators.frames import aggregate, with_parsed
-from crawlgauge.operators.medians import weighted_medians
+from crawlgauge.operators.quantiles import Summariser
 from crawlgauge.quality.field import check_field_data
 from crawlgauge.quality.gate import ENFORCED, Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
-from crawlgauge.technologies.audit_counts import AUDITS_TYPE, audits_per_cell
-from crawlgauge.technologies.segments import (
-    CELL,
-    CELL_KEY,
-    LABEL,
-    SEGMENT,
-    SITE,
-    by_label,
-    by_rank_group,
-    members_of,
-    visits_by_geo,
-)
+from crawlgauge.technologies.audit_counts import AUDITS_TYPE, AuditBits
+from crawlgauge.technologies.segments import CELL, LABEL, SITE, by_label, by_rank_group, visits_by_geo, with_band
 
 
 class Measure(Flag):
@@ -89,7 +79,6 @@ CUBE = Table(
     "tech_cube",
     ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items()),
     partition_by=("date",),
-    range_by=("geo", "client", "rank", "technology"),
     order_by=("geo", "client", "rank", "technology"),
 )
 
@@ -103,13 +92,16 @@ def publish_cube(inputs: Inputs, store: Store, months: Months, gate: Gate = ENFO
     check_field_data(inputs, months, gate)
     store.admit(inputs.max_rank)
     with Scratch(store.spark) as scratch:
-        return store.publish(CUBE, cube_of(inputs, months, Measure.ALL, scratch), date=months)
+        cube = cube_of(inputs, months, Measure.ALL, scratch, ranges=(*CUBE.partition_by, *CUBE.order_by))
+        return store.publish(CUBE, cube, date=months)
 
 
-def cube_of(inputs: Inputs, months: Months, measures: Measure, scratch: Scratch) -> DataFrame:
+def cube_of(
+    inputs: Inputs, months: Months, measures: Measure, scratch: Scratch, ranges: Sequence[str] = ()
+) -> DataFrame:
     """``build_cube`` over all countries and technologies of the inputs."""
     pages, catalog = inputs.read(STAGED_PAGES, months), inputs.read(TECH_CATALOG)
-    return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch)
+    return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch, ranges)
 
 
 def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -118,48 +110,83 @@ def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None)
 
 
 def build_cube(
-    pages: DataFrame, visits: DataFrame, catalog: DataFrame | None, measures: Measure, scratch: Scratch
+    pages: DataFrame,
+    visits: DataFrame,
+    catalog: DataFrame | None,
+    measures: Measure,
+    scratch: Scratch,
+    ranges: Sequence[str] = (),
 ) -> DataFrame:
     """One row per cell that has a site both crawled and visited, with the chosen measures.
 
+    Counts are exact. A median is the average of one of the cell's sites, whose rank among them is
+    between 0.499 and 0.501; it is exact in cells of up to 4,000 sites.
+
     Args:
         pages: Page tests, inner pages included.
         visits: Field rows from ``visits_by_geo`` or ``worldwide_visits``.
         catalog: The known technologies; None for just the totals over all technologies.
         scratch: Holds what is needed more than once. The result may read from it.
+        ranges: Deliver the cells in consecutive ranges of these columns, at no further shuffle.
     """
     averaged = {
         **(MEDIAN_SCORES if Measure.LAB_SCORES in measures else {}),
         **(MEDIAN_BYTES if Measure.PAGE_WEIGHT in measures else {}),
     }
-    segments, per_cell = _site_segments(visits, with_vitals=Measure.VITALS in measures)
+    counted = VITAL_COUNTS if Measure.VITALS in measures else {}
     facts = _page_facts(pages, averaged)
+    label, per_label = LABEL, {"pages": "count(*)", **{name: f"avg({name})" for name in averaged}}
+    audits, flags, weight = None, {}, "field_rows"
     if Measure.AUDITS in measures:
-        kept = (partial(scratch.keep_compact, facts, "pages"), partial(scratch.keep, segments, "segments"))
-        facts, segments = run_together(scratch.spark, kept)
-    means = {name: f"avg({name})" for name in averaged}
-    labels = aggregate(by_label(facts, catalog), ["date", *SITE, *LABEL], pages="count(*)", **means)
-
-    members = members_of(labels, segments)
-    cube = aggregate(members, [*CELL_KEY, *CELL], **per_cell)
-    if averaged:
-        whole_bytes = {name: F.expr(f"bigint(round({name}))") for name in averaged if name in MEDIAN_BYTES}
-        medians = weighted_medians(members, CELL_KEY, list(averaged), "field_rows")
-        cube = cube.join(medians, CELL_KEY, "left").withColumns(whole_bytes)
-    if Measure.AUDITS in measures:
-        audits = audits_per_cell(facts, catalog, segments, scratch)
-        cube = cube.join(audits, CELL_KEY, "left").withColumn("audits", F.expr("nvl(audits, array())"))
-    return cube.drop(*CELL_KEY)
-
-
-def _site_segments(visits: DataFrame, with_vitals: bool) -> tuple[DataFrame, dict[str, str]]:
-    """One row per site and segment, and the aggregates that add such rows up to a cell."""
-    per_segment, per_cell = {"field_rows": "count(*)"}, {"origins": "count(*)"}
-    if with_vitals:
-        per_segment |= {name: f"count_if({test})" for name, test in VITAL_COUNTS.items()}
-        per_cell |= {name: f"sum({name})" for name in VITAL_COUNTS}
-        per_cell["good_cwv_share"] = "try_divide(sum(good_cwv), sum(eligible_cwv))"
-    return aggregate(by_rank_group(visits), [*SITE, *SEGMENT], **per_segment), per_cell
+        first_passes = partial(scratch.keep_compact, facts, "pages"), partial(_most_sites, visits)
+        facts, most_sites = run_together(scratch.spark, first_passes)
+        audits = AuditBits(facts)
+        facts, flags, weight = audits.by_word(facts), audits.flags, "if(word = 0, field_rows, NULL)"
+        label, per_label["bits"] = [*LABEL, "word"], "bit_or(bits)"
+    else:
+        most_sites = _most_sites(visits) if averaged else 0
+
+    labels = aggregate(by_label(facts, catalog), ["date", *SITE, *label], **per_label)
+    bands = _site_bands(visits, counted) if averaged or counted else _best_bands(visits)
+    members = labels.join(bands, SITE).selectExpr("*", *aliased(flags))
+
+    summariser, axes = Summariser(list(averaged), ["origins", *counted, *flags]), ["date", "geo", "client", *label]
+    states = by_rank_group(summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites))
+    cells = summariser.merge(states.repartitionByRange(*ranges) if ranges else states, [*axes, "rank"])
+
+    results = _results(summariser, counted)
+    if audits:
+        return audits.named(cells.selectExpr(*CELL, "word", *flags, *aliased(results)), list(results))
+    return cells.selectExpr(*CELL, *aliased(results))
+
+
+def _results(summariser: Summariser, counted: dict[str, str]) -> dict[str, str]:
+    """The measures of a cell, other than audits, as SQL over its merged state."""
+    results = {name: name for name in ("origins", *counted)}
+    if counted:
+        results["good_cwv_share"] = "try_divide(good_cwv, eligible_cwv)"
+    for name in summariser.values:
+        median = summariser.quantile(name)
+        results[name] = f"bigint(round({median}))" if name in MEDIAN_BYTES else median
+    return results
+
+
+def _site_bands(visits: DataFrame, counted: dict[str, str]) -> DataFrame:
+    """The field rows of each site, country and band, counted. The site is one of the ``origins`` of its best band."""
+    counts = {name: f"count_if({test})" for name, test in counted.items()}
+    bands = aggregate(with_band(visits), [*SITE, "geo", "band"], field_rows="count(*)", **counts)
+    is_best = f"row_number() OVER (PARTITION BY {', '.join(SITE)}, geo ORDER BY band) = 1"
+    return bands.repartition(*SITE).selectExpr("*", f"bigint({is_best}) AS origins")
+
+
+def _best_bands(visits: DataFrame) -> DataFrame:
+    """Those rows of ``_site_bands`` that matter when only sites are counted."""
+    return aggregate(with_band(visits), [*SITE, "geo"], band="min(band)", origins="1L")
+
+
+def _most_sites(visits: DataFrame) -> int:
+    """No cell has more sites than this."""
+    return aggregate(visits, ["yyyymm", "client", "geo"], rows="count(*)").selectExpr("nvl(max(rows), 0)").first()[0]
 
 
 def _page_facts(pages: DataFrame, averaged: dict[str, str]) -> DataFrame:

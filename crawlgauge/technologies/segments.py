@@ -2,12 +2,15 @@
 
 The field data puts a site into *segments*, a country and a rank group. Its pages give it
 *labels*, a technology and a version. Every axis also has the value ``ALL``.
+
+Rank groups nest. A *band* holds the ranks that one group adds to the group before it, so bands do not
+overlap, and a group is the sum of the bands up to its own.
 """
 
 from pyspark.sql import DataFrame
 
 from crawlgauge.functions.dates import Months
-from crawlgauge.functions.literals import literal
+from crawlgauge.functions.literals import array_of, literal
 from crawlgauge.functions.urls import home_page
 from crawlgauge.functions.vitals import IS_CRAWLED_DEVICE, client_of
 from crawlgauge.operators.frames import union_all
@@ -16,13 +19,9 @@ from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import COUNTRY_NAMES, FIELD_COUNTRIES, FIELD_DEVICES
 
 SITE = ["yyyymm", "client", "root_page"]
-SEGMENT = ["geo", "rank"]
 LABEL = ["technology", "version"]
 CELL = ["date", "geo", "client", "rank", *LABEL]
 
-# Two hashes that stand in for the six texts of a cell where rows are many.
-CELL_KEY = ["cell_hash", "cell_check"]
-
 # The rank groups and the worst rank that each takes in.
 RANK_GROUPS = {
     "Top 1k": 1_000,
@@ -52,14 +51,16 @@ def _keyed_like_the_crawl(visits: DataFrame, geo: str) -> DataFrame:
     )
 
 
-def by_rank_group(visits: DataFrame) -> DataFrame:
-    """Each field row once per rank group that it falls into, with ``rank`` naming the group."""
-    groups = ", ".join(
-        f"if(site_rank <= {worst}, {literal(name)}, '')" for name, worst in RANK_GROUPS.items()
-    )
-    return visits.withColumnRenamed("rank", "site_rank").selectExpr(
-        "*", f"explode(array_remove(array('ALL', {groups}), '')) AS rank"
-    )
+def with_band(visits: DataFrame) -> DataFrame:
+    """The field rows with the number of their ``band`` in place of their rank. No rank means the last band."""
+    bands = " ".join(f"WHEN rank <= {worst} THEN {band}" for band, worst in enumerate(RANK_GROUPS.values()))
+    return visits.selectExpr("* EXCEPT (rank)", f"CASE {bands} ELSE {len(RANK_GROUPS)} END AS band")
+
+
+def by_rank_group(rows: DataFrame) -> DataFrame:
+    """Each row once per rank group that takes in its ``band``, with ``rank`` naming the group."""
+    groups = [*RANK_GROUPS, "ALL"]
+    return rows.selectExpr("* EXCEPT (band)", f"explode(slice({array_of(groups)}, band + 1, {len(groups)})) AS rank")
 
 
 def by_label(pages: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -82,10 +83,3 @@ def by_label(pages: DataFrame, catalog: DataFrame | None) -> DataFrame:
         .selectExpr(*pages.columns, "technology", f"{version} AS version")
         .where("version <> ''")
     )
-
-
-def members_of(labels: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each site's labels with each of its segments, which is a row per site and cell, with the ``CELL_KEY``."""
-    labels = labels.selectExpr("*", f"xxhash64(date, {', '.join(LABEL)}) AS label_hash")
-    segments = segments.selectExpr("*", f"xxhash64(client, {', '.join(SEGMENT)}) AS cell_check")
-    return labels.join(segments, SITE).selectExpr("*", "label_hash ^ cell_check AS cell_hash")

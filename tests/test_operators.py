@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product, starmap
 from statistics import median_low
 
 import pytest
@@ -13,10 +14,10 @@ from crawlgauge.operators.components import connected_components
 from crawlgauge.operators.distributions import with_pdf_and_cdf
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.operators.history import beside_previous_month
-from crawlgauge.operators.medians import weighted_medians
 from crawlgauge.operators.pagerank import page_rank
+from crawlgauge.operators.quantiles import Summariser
 from crawlgauge.operators.samples import count_and_sample
-from crawlgauge.operators.spread import numbered, spread_join
+from crawlgauge.operators.spread import numbered, running_totals, spread_join
 from crawlgauge.sources.scratch import Scratch
 from tests.builders import APRIL, JUNE, MAY
 from tests.comparison import duckdb_rows, values_of
@@ -47,9 +48,14 @@ def test_months_pair_only_with_the_month_just_before(spark):
     ]
 
 
+def medians(summariser, states):
+    return values_of(states, "key", *(f"{summariser.quantile(name)} AS {name}" for name in summariser.values))
+
+
 def test_weighted_medians_equal_those_of_the_repeated_rows(spark):
     draw = random.Random(1)
     rows = [("nulls", None, None, 1), ("lone", 4.0, None, 1), ("even", 1.0, 0.0, 2), ("even", 2.0, -0.0, 2)]
+    rows += [("unweighted", float(n), None if n else 5.0, 1) for n in range(4)]
     for _ in range(900):
         key = draw.choice(["hot", f"group{draw.randrange(40)}"])
         spread = draw.choice([None, draw.uniform(-1e6, 1e6), 1 + draw.random() / 1e6])
@@ -60,9 +66,36 @@ def test_weighted_medians_equal_those_of_the_repeated_rows(spark):
         repeated = [row[column] for row in rows if row[0] == key and row[column] is not None for _ in range(row[3])]
         return median_low(repeated) if repeated else None
 
-    assert values_of(weighted_medians(frame, ["key"], ["x", "y"], "w"), "key", "x", "y") == [
-        (key, median(key, 1), median(key, 2)) for key in sorted({row[0] for row in rows} - {"nulls"})
-    ]
+    summariser = Summariser(["x", "y"])
+    for most_rows in (len(rows), 10**7):
+        assert medians(summariser, summariser.summarise(frame, ["key"], "w", "x, y", most_rows)) == [
+            (key, median(key, 1), median(key, 2)) for key in sorted({row[0] for row in rows})
+        ]
+
+
+@pytest.mark.parametrize(("rank_error", "stripe_rows", "count"), [(0.0009, 20_000, 150_000), (0.05, 200, 40_000)])
+def test_quantiles_of_a_huge_group_stay_within_the_error_in_bounded_states(spark, rank_error, stripe_rows, count):
+    rows = spark.range(count).selectExpr(
+        "id",
+        "'hot' AS key",
+        "least(id % 10, 2) AS band",
+        "exp(pmod(xxhash64(id), 1000003) / 5e4) AS skewed",
+        "if(id % 97 = 0, double(id), NULL) AS rare",
+        "double(pmod(hash(id), 5)) AS tied",
+        "if(id % 5000 = 7, 9000, 1 + id % 3) AS w",
+    )
+    summariser = Summariser(["skewed", "rare", "tied"], ["w"], rank_error, stripe_rows)
+    state = summariser.merge(summariser.summarise(rows, ["key", "band"], "w", "id", count), ["key"])
+    asked = list(product(summariser.values, (0.1, 0.5, 0.99)))
+    size, total, *found = state.selectExpr("size(points)", "w", *starmap(summariser.quantile, asked)).first()
+
+    table = rows.toPandas()
+    assert size < 3 * stripe_rows and size < count / 10 and total == table.w.sum()
+    for (name, share), value in zip(asked, found):
+        values, weight = table[name], table.w[table[name].notna()].sum()
+        assert (values == value).any()
+        assert table.w[values < value].sum() / weight < share + rank_error
+        assert table.w[values <= value].sum() / weight >= share - rank_error
 
 
 @pytest.fixture
@@ -91,6 +124,14 @@ def test_rows_are_numbered_without_gaps_in_many_tasks(hot_rows):
     assert max(Counter(task for task, _ in values_of(found, "spark_partition_id()", "n")).values()) < 1000
 
 
+def test_running_totals_of_a_hot_key_are_those_of_one_window(hot_rows):
+    rows = hot_rows.selectExpr("*", "id % 7 AS n")
+    found = running_totals(rows, ["key"], ["id"], ["n"], Scratch(rows.sparkSession))
+    in_one_task = "sum(n) OVER (PARTITION BY key ORDER BY id) - n", "sum(n) OVER (PARTITION BY key)"
+    assert values_of(found, "id", "n_before", "n_total") == values_of(rows, "id", *in_one_task)
+    assert max(Counter(task for task, _ in values_of(found, "spark_partition_id()", "n_before")).values()) < 1000
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     draw = random.Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(5000, 5000)]
