@@ -40,7 +40,7 @@ def load_checked_pages(inputs: Inputs, store: Store, months: Months) -> None:
     """
     store.admit(inputs.max_rank)
     pages = inputs.read(STAGED_PAGES, months).where(KNOWN_CLIENT)
-    store.replace(PAGES, repair_pages(pages, inputs.read(TECH_CATALOG)), date=months)
+    store.replace(PAGES, repair_pages(pages, inputs.read(TECH_CATALOG)), sized_like=pages, date=months)
 
 
 def publishable_requests(requests: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def publishable_requests(requests: DataFrame) -> DataFrame:
 
 
 def load_requests(inputs: Inputs, store: Store, months: Months) -> None:
-    """Publish the staged requests, reading and shuffling their wide columns only once."""
+    """Publish the staged requests, shuffling their wide columns only once."""
     store.admit(inputs.max_rank)
     store.replace(REQUESTS, publishable_requests(inputs.read(STAGED_REQUESTS, months)), date=months)
 

@@ -157,13 +157,13 @@ def top_sites_sample(spark: SparkSession, folder: str, month: date = CRAWL_MONTH
 def flatten_pages_json(spark: SparkSession, folder: str, month: date = CRAWL_MONTH) -> DataFrame:
     """Publish a month's pages with their JSON as compact text."""
     pages = Inputs(spark, folder).read(STAGED_PAGES, [month]).where(load.KNOWN_CLIENT)
-    return Store.temporary(spark).publish(tables.PAGES_FLAT, copies.flat_pages(pages))
+    return Store.temporary(spark).publish(tables.PAGES_FLAT, copies.flat_pages(pages), sized_like=pages)
 
 
 def flatten_requests_json(spark: SparkSession, folder: str, month: date = CRAWL_MONTH) -> DataFrame:
     """Publish a month's requests with their JSON as compact text."""
     requests = Inputs(spark, folder).read(STAGED_REQUESTS, [month]).where(load.KNOWN_CLIENT)
-    return Store.temporary(spark).publish(tables.REQUESTS_FLAT, copies.flat_requests(requests))
+    return Store.temporary(spark).publish(tables.REQUESTS_FLAT, copies.flat_requests(requests), sized_like=requests)
 
 
 def feature_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,5 +78,5 @@ def repair_stored_pages(store: Store, catalog: DataFrame, months: Months) -> Dat
     corrupt = repaired.where("dropped_entries IS NOT NULL")
     affected = dates_in(corrupt)
     log = store.publish(REPAIR_LOG, corrupt, date=affected)
-    store.replace(PAGES, repaired, date=affected)
+    store.replace(PAGES, repaired, sized_like=store.read(PAGES, date=affected), date=affected)
     return log

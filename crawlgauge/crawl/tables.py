@@ -5,10 +5,13 @@ from dataclasses import replace
 from crawlgauge.sources.schemas import STAGED_CSS, STAGED_PAGES, STAGED_REQUESTS
 from crawlgauge.sources.store import Table
 
+# Bytes before compression, which is what the task that sorts and writes a file has to handle.
+FILE_BYTES = 256 << 20
+
 
 def _ordered(table: Table, name: str, *order_by: str, ties: tuple[str, ...] = ()) -> Table:
     """A table whose months are in order; ``ties`` divide a large run of equal rows among files."""
-    return replace(table, name=name, order_by=order_by, range_by=(*order_by, *ties), wide_rows=True)
+    return replace(table, name=name, order_by=order_by, range_by=(*order_by, *ties), file_bytes=FILE_BYTES)
 
 
 _REQUEST = ("page", "index")
@@ -19,9 +22,8 @@ REQUESTS = _ordered(STAGED_REQUESTS, "crawl_requests", "client", "is_root_page",
 # Divided by client too, so that one client can be loaded again on its own.
 CSS = _ordered(replace(STAGED_CSS, partition_by=("date", "client")), "crawl_css", "is_root_page", "rank", "page")
 
-# A sample is a few percent of a month, and its filter skips the rest, so it can be read twice.
 SAMPLES = {
-    table: replace(table, name=name, wide_rows=False)
+    table: replace(table, name=name)
     for table, name in ((PAGES, "pages_10k"), (REQUESTS, "requests_10k"), (CSS, "css_10k"))
 }
 

@@ -1,31 +1,70 @@
-"""Range partitioning for rows that are far too wide to read twice.
+"""Range partitioning by bytes, for rows whose sizes differ a thousandfold.
 
-``repartitionByRange`` runs its whole input once more to sample it. Here only the key columns are
-read for the bounds, and each row finds its range by a binary search in them.
+``repartitionByRange`` makes as many ranges as the session has shuffle partitions and gives each the
+same number of rows. Here the data decides both: one scan draws *marks* from the rows with a chance
+in proportion to their bytes, so equally many marks span equally many bytes wherever the heavy rows
+lie. Only the marks are shuffled for that, and each row then finds its range by a binary search.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from crawlgauge.functions.literals import struct_of
 from crawlgauge.operators.frames import aggregate
-from crawlgauge.operators.spread import shuffle_partitions
 
+# With this many marks, the size of a range has a standard error of 5%.
+_MARKS_PER_RANGE = 400
 
-def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows in consecutive ranges of ``keys``: one per input split, at most one per shuffle partition."""
-    narrow, key = rows.select(*keys), f"struct({', '.join(keys)})"
-    ranges = min(narrow.rdd.getNumPartitions(), shuffle_partitions(rows.sparkSession))
-    if ranges <= 1:
-        return rows.repartition(1)
-    numbered = narrow.repartitionByRange(ranges, *keys).withColumn("_range", F.spark_partition_id())
-    firsts = [first for _, first in sorted(aggregate(numbered, ["_range"], first=f"to_json(min({key}))").collect())]
-    starts = F.from_json(F.lit(f"[{','.join(firsts)}]"), ArrayType(narrow.schema))
 
+def in_ranges(
+    rows: DataFrame, group: Sequence[str], keys: Sequence[str], range_bytes: int, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """The rows of each ``group`` in consecutive ranges of ``keys``, a partition of about ``range_bytes`` each.
+
+    Bytes are counted before compression. Rows that are equal in all keys stay in one range.
+
+    Args:
+        sized_like: Rows with the same keys and about the same sizes that are cheaper to compute,
+            such as those that ``rows`` are derived from. The ranges are found from these.
+    """
+    starts = _range_starts(rows if sized_like is None else sized_like, group, keys, range_bytes)
+    if len(starts) <= 1:
+        return rows.repartition(1)
+    key = F.struct(*group, *keys)
+    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(rows.select(*group, *keys).schema)))
     placed, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
-    for bit in reversed(range(len(firsts[1:]).bit_length())):
+    for bit in reversed(range(len(starts[1:]).bit_length())):
         further = found + (1 << bit)
-        placed = placed.withColumn("_range", F.when(F.get(starts, further) <= F.expr(key), further).otherwise(found))
-    return placed.repartitionById(ranges, "_range").drop("_range")
+        placed = placed.withColumn("_range", F.when(F.get(bounds, further) <= key, further).otherwise(found))
+    return placed.repartitionById(len(starts), "_range").drop("_range")
+
+
+def _range_starts(rows: DataFrame, group: Sequence[str], keys: Sequence[str], range_bytes: int) -> list[str]:
+    """The first key of each range, as JSON. That of a group's first range is null, which precedes all its rows."""
+    step = max(1, range_bytes // _MARKS_PER_RANGE)
+    size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    marks = (
+        rows.selectExpr(*group, *keys, f"{size} AS bytes", "rand(0) AS draw")
+        .where(f"draw * {step} < bytes")
+        .withColumn("bytes", F.expr(f"greatest(bytes, {step})"))
+    )
+    in_order = f"PARTITION BY {', '.join(group) or 'NULL'} ORDER BY {', '.join(keys)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    middle = f"sum(bytes) OVER ({in_order} AND CURRENT ROW) - bytes / 2"
+    total = f"sum(bytes) OVER ({in_order} AND UNBOUNDED FOLLOWING)"
+    unless_first = {name: f"if(middle > bytes / 2, {name}, NULL)" for name in keys}
+    key = struct_of({name: name for name in group} | unless_first)
+    placed = marks.selectExpr("*", f"{middle} AS middle", f"{total} AS total").selectExpr(
+        *group, f"floor(middle / total * greatest(1, round(total / {range_bytes}))) AS range", f"{key} AS key"
+    )
+    return sorted({row.start for row in aggregate(placed, [*group, "range"], start="to_json(min(key))").collect()})
+
+
+def _bytes(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    if isinstance(data_type, StringType | BinaryType | ArrayType | MapType):
+        return f"coalesce(octet_length(string({value})), 0L)"
+    return "8L"

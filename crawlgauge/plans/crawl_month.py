@@ -66,7 +66,7 @@ def _pages_and_derived(inputs: Inputs, store: Store, export_folder: str, month:
         store.spark,
         [
             partial(store.replace, SAMPLES[PAGES], top_sites(pages)),
-            partial(store.replace, PAGES_FLAT, flat_pages(pages)),
+            partial(store.replace, PAGES_FLAT, flat_pages(pages), sized_like=pages),
             partial(store.replace, FEATURE_USAGE, feature_usage(pages), date=months),
             partial(store.replace, TECHNOLOGY_CHURN, churn, date=months),
             partial(publish_element_popularity, pages, store, months, export_folder),
@@ -81,7 +81,7 @@ def _requests_and_derived(inputs: Inputs, store: Store, export_folder: str, mont
         store.spark,
         [
             partial(store.replace, SAMPLES[REQUESTS], top_sites(requests)),
-            partial(store.replace, REQUESTS_FLAT, flat_requests(requests)),
+            partial(store.replace, REQUESTS_FLAT, flat_requests(requests), sized_like=requests),
             partial(publish_hash_list, requests, store, export_folder),
         ],
     )

@@ -19,6 +19,12 @@ def json_object(*columns: str) -> str:
     return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
 
 
+def json_number(value: str) -> str:
+    """SQL for a double as JSON text: without a fraction where it is whole, never quoted, and ``null`` if missing."""
+    whole = f"try_cast({value} AS bigint)"
+    return f"coalesce(if({value} = {whole}, string({whole}), replace(string({value}), 'Infinity', '1e999')), 'null')"
+
+
 def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], folder: str) -> None:
     """Write one JSON array at each of ``paths`` under ``folder``, empty if it has no entries.
 
@@ -53,7 +59,7 @@ def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], fol
 
         def publish(first: int) -> None:
             for number in range(first, len(paths), MAX_ACTIONS_AT_ONCE):
-                part = file_system.first_matching(f"{written}/file={number}/part-*")
+                part = file_system.first_child(f"{written}/file={number}", "part-*")
                 file_system.move(part, f"{folder}/{paths[number].replace(':', COLON)}")
 
         lanes = range(min(len(paths), MAX_ACTIONS_AT_ONCE))

@@ -1,6 +1,8 @@
 """File names and short notes on whatever file system Spark is configured for. No data passes through here."""
 
 import posixpath
+import re
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -31,16 +33,19 @@ class FileSystem:
         """The path with its scheme and host, as libraries other than Hadoop expect it."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+    def children(self, folder: str, pattern: str) -> list[str]:
+        """The paths in a folder whose names match a glob pattern."""
+        return [status.getPath().toString() for status in self._glob(folder, pattern)]
 
-    def first_matching(self, pattern: str) -> str | None:
-        """The first path that matches a glob pattern, if any does."""
-        found = self._system.globStatus(self._path(pattern))
+    def first_child(self, folder: str, pattern: str) -> str | None:
+        """The first of the ``children``, if there is any."""
+        found = self._glob(folder, pattern)
         return found[0].getPath().toString() if found else None
 
+    def _glob(self, folder: str, pattern: str) -> Sequence:
+        as_it_stands = re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", folder)
+        return self._system.globStatus(self._path(f"{as_it_stands}/{pattern}")) or []
+
     def move(self, source: str, target: str) -> None:
         """Give a file its final name, in one step that takes the place of an earlier file of that name."""
         old, new = self._path(source), self._path(target)

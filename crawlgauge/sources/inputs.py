@@ -78,7 +78,7 @@ class Inputs:
     def _month_folders(self, table: Table, values: Selection) -> list[str]:
         path, column = self.path(table), table.partition_by[0]
         files = FileSystem(self.spark, path)
-        if files.first_matching(f"{path}/{column}=*") is None:
+        if files.first_child(path, f"{column}=*") is None:
             return [path]
         return partition_folders(files, path, table, {column: values})
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from secrets import randbelow
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,15 @@ from crawlgauge.sources.scratch import Scratch
 
 Selection = Sequence[Value] | Every
 
+# The values of a partition's columns, as text.
+Partition = tuple[str, ...]
+
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# By type, a partition value that no real row has.
+_PLACEHOLDERS = {"date": "1970-01-01", "string": "none"}
+
 
 class MixedRanks(ValueError):
     """A run with one rank ceiling would replace tables that were built with another."""
@@ -43,8 +50,12 @@ class Table:
             each file covers few of them. A large cluster is split over as many files as it needs.
         range_by: Instead of clusters, give each file its own range of these columns, so that a whole
             partition is in order. They begin with ``order_by``; further ones divide its large ties.
-        wide_rows: The rows are costly to read, so the ranges are found from those columns alone.
+        file_bytes: Cut those ranges so that a file holds about this many bytes before compression,
+            whatever the session's settings. Without it, Spark cuts them by rows.
         small_partitions: Every partition is a short summary and becomes a single file.
+        swapped: The table is only ever replaced whole, and in one step: the new rows go into the spare of
+            two copies, which then becomes the current one. A stop leaves the old rows, so the new ones
+            may be derived from them.
     """
 
     name: str
@@ -53,8 +64,9 @@ class Table:
     order_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     range_by: tuple[str, ...] = ()
-    wide_rows: bool = False
+    file_bytes: int | None = None
     small_partitions: bool = False
+    swapped: bool = False
     format: str = "parquet"
 
     @cached_property
@@ -80,11 +92,18 @@ class Store:
         return cls(spark, Scratch(spark).folder("store"))
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+        copy = f"/{self.recall(table.name) or 'unwritten'}" if table.swapped else ""
+        return f"{self.root}/{table.name}{copy}"
 
     def exists(self, table: Table) -> bool:
         return self._files.exists(self.path(table))
 
+    def create(self, table: Table) -> None:
+        """Give a partitioned table that has no folder of rows yet an empty one, from which SQL learns its columns."""
+        if not self._files.first_child(self.path(table), f"{table.partition_by[0]}=*"):
+            folders = (f"{name}={_PLACEHOLDERS[table.schema[name].dataType.typeName()]}" for name in table.partition_by)
+            self._empty(table, "/".join([self.path(table), *folders]))
+
     def recall(self, name: str) -> Any:
         """A value that was kept with the store; None if there is none."""
         return json.loads(self._files.read_note(f"{self.root}/_{name}.json") or "null")
@@ -103,7 +122,7 @@ class Store:
         held = self.max_rank
         if held == max_rank:
             return
-        if self._files.first_matching(f"{self.root}/*"):
+        if self._files.first_child(self.root, "*"):
             held, offered = ("all ranks" if rank is None else f"ranks up to {rank}" for rank in (held, max_rank))
             raise MixedRanks(f"{self.root} holds {held}, and this run covers {offered}; give it a store of its own")
         self.note("max_rank", max_rank)
@@ -115,34 +134,60 @@ class Store:
         rows = read_folders(self.spark, path, folders, table)
         return _within(rows, partitions)
 
-    def replace(self, table: Table, rows: DataFrame, **partitions: Selection) -> None:
+    def replace(
+        self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
+    ) -> None:
         """Make ``rows`` the content of the chosen partitions, or of the whole table.
 
-        Rows outside the chosen partitions are not written.
+        Rows outside the chosen partitions are not written. A table with ``file_bytes`` measures its rows
+        first; if those are costly to derive, pass their source as ``sized_like``.
         """
         if partitions:
-            self.replace_touched(table, _within(rows, partitions), **partitions)
+            self.replace_touched(table, _within(rows, partitions), sized_like, **partitions)
+            return
+        writer = self._writer(table, rows, sized_like).option("partitionOverwriteMode", "static").mode("overwrite")
+        if table.swapped:
+            spare = "b" if self.recall(table.name) == "a" else "a"
+            writer.save(f"{self.root}/{table.name}/{spare}")
+            self.note(table.name, spare)
         else:
-            writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-            writer.save(self.path(table), mode="overwrite")
+            writer.save(self.path(table))
 
-    def publish(self, table: Table, rows: DataFrame, **partitions: Selection) -> DataFrame:
+    def publish(
+        self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
+    ) -> DataFrame:
         """``replace``, then ``read``: later steps build on the table, not on its recipe."""
-        self.replace(table, rows, **partitions)
+        self.replace(table, rows, sized_like, **partitions)
         return self.read(table, **partitions)
 
-    def replace_touched(self, table: Table, rows: DataFrame, **partitions: Selection) -> None:
+    def replace_touched(
+        self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
+    ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty chosen ones that get none.
 
         A partition keeps its old files until all new ones are complete, so ``rows`` may be
         derived from the table itself.
         """
-        old_files = self._one_file_per_partition(table, partitions) if partitions else {}
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        _, untouched = self.overwrite(table, rows, sized_like, **partitions)
+        for values in untouched:
+            self.clear(table, **{column: [value] for column, value in zip(table.partition_by, values)})
+
+    def overwrite(
+        self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
+    ) -> tuple[set[Partition], set[Partition]]:
+        """Replace the partitions that ``rows`` fall into, and no others.
+
+        Returns those of the chosen partitions that were written, and those that are there untouched.
+        """
+        before = self._one_file_per_partition(table, partitions) if partitions else {}
+        writer = self._writer(table, rows, sized_like).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table), mode="overwrite")
-        for folder, old_file in old_files.items():
-            if old_file and self._files.exists(old_file):
-                self._empty(table, folder)
+        written, untouched = set(), set()
+        for folder, file in (self._one_file_per_partition(table, partitions) if partitions else {}).items():
+            values = tuple(unquote(name.partition("=")[2]) for name in folder.split("/")[-len(table.partition_by) :])
+            if file:
+                (untouched if file == before.get(folder) else written).add(values)
+        return written, untouched
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table. A stop may leave some of them added, but only in whole files."""
@@ -162,19 +207,20 @@ class Store:
         folders = [self.path(table)]
         for column in table.partition_by:
             folders = _subfolders(self._files, folders, column, partitions.get(column, Every.VALUE))
-        return {folder: self._files.first_matching(f"{folder}/part-*") for folder in folders}
+        return {folder: self._files.first_child(folder, "part-*") for folder in folders}
 
     def _empty(self, table: Table, folder: str) -> None:
         nothing = small_frame(self.spark, [], table.schema).drop(*table.partition_by)
         nothing.write.save(folder, format=table.format, mode="overwrite")
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrameWriter:
         rows = _conformed(rows, table.schema)
         if table.small_partitions:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
+        elif table.file_bytes:
+            rows = in_ranges(rows, table.partition_by, table.range_by, table.file_bytes, sized_like)
         elif table.range_by:
-            keys = [*table.partition_by, *table.range_by]
-            rows = in_ranges(rows, keys) if table.wide_rows else rows.repartitionByRange(*keys)
+            rows = rows.repartitionByRange(*table.partition_by, *table.range_by)
         elif table.cluster_by:
             rows = rows.hint("rebalance", *table.partition_by, *table.cluster_by)
         if table.order_by:
@@ -207,7 +253,7 @@ def read_folders(spark: SparkSession, path: str, folders: list[str], table: Tabl
 
 def _subfolders(files: FileSystem, parents: list[str], column: str, values: Selection) -> list[str]:
     if isinstance(values, Every):
-        return [folder for parent in parents for folder in files.matching(f"{parent}/{column}=*")]
+        return [folder for parent in parents for folder in files.children(parent, f"{column}=*")]
     names = dict.fromkeys(_folder_name(column, value) for value in values)
     candidates = (f"{parent}/{name}" for parent in parents for name in names)
     return [folder for folder in candidates if files.exists(folder)]
