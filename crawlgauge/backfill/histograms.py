@@ -1,4 +1,9 @@
-"""Loading old histogram files, in runs that can be stopped, resumed and retried."""
+"""Loading old histogram files, in runs that can be stopped, resumed and retried.
+
+What is left to do is read from the report tables: a metric is done when it has archived rows, and a date
+belongs to the crawl when all its rows were computed. The ledger is written *before* the rows and says
+which dates to expect, so a metric whose load was cut off half-way does not pass for done.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,23 +11,33 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.backfill.tables import BACKLOG, HISTOGRAMS, LAST_RUN
+from crawlgauge.backfill.tables import ARCHIVE, CRAWL, HISTOGRAMS, IS_BIN, LEDGER
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.literals import is_in
-from crawlgauge.operators.frames import aggregate, small_frame, union_all
-from crawlgauge.sources.report_files import Archive, histogram_entries, histogram_files, only_metrics
+from crawlgauge.operators.frames import aggregate, union_all
+from crawlgauge.sources.report_files import Archive, histogram_entries, histogram_paths, only_metrics, with_entries
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Selection, Store
 
 FILE_KEY = ["metric", "lens", "date"]
 
-# The metrics whose files have been loaded. One is listed only once all of its rows are stored.
-_LOADED = "loaded_histograms"
+_SLICE = ["metric", "date"]
+_FILE = ["path", *FILE_KEY]
 
 
 def read_histograms(store: Store, **partitions: Selection) -> DataFrame:
     """The stored histogram rows of either ``source``, with bins and volumes widened to doubles."""
-    return union_all(store.read(table, **partitions) for table in HISTOGRAMS.values())
+    return _all_rows(store, **partitions).where(IS_BIN)
+
+
+def crawl_dates(store: Store) -> DataFrame:
+    """The ``metric`` and ``date`` of the histograms that belong to the crawl."""
+    return _owners(_all_rows(store)).where("NOT archived").select(*_SLICE)
+
+
+def read_backlog(store: Store) -> DataFrame:
+    """The histogram files that could not be parsed, and have not been loaded since."""
+    return store.read(LEDGER).where("waiting").select(*_FILE)
 
 
 def load_histograms(
@@ -36,13 +51,14 @@ def load_histograms(
     """Load the histogram files of every metric that has no archived rows yet.
 
     A file that cannot be parsed does not fail the run; it goes on the backlog. Rows that were
-    computed from the crawl are never replaced: the file of their lens and date is left out.
+    computed from the crawl are never replaced, and a date that has only such rows is skipped in all
+    lenses. So the tables come out the same whether the backfill runs before the reports or after.
 
     Args:
         files: Report files as ``path`` and ``content``.
         metrics: Load only these metrics.
         bin_type: Load only the metrics with ``whole``, or with ``fractional``, bins.
-        force: Metrics that are emptied and loaded again even though they have rows.
+        force: Metrics whose archived rows are dropped and loaded again.
 
     Returns:
         One row per chosen file with its ``status``: ``skipped``, ``loaded`` or ``failed``.
@@ -56,55 +72,71 @@ def load_histograms(
         if (metrics is None or metric in metrics)
         and ("whole" if metric in archive.whole_bin_metrics else "fractional") in bin_types
     ]
+    is_forced = is_in("metric", forced)
     of_those_types = " OR ".join(_has_bin_type(kind, archive) for kind in bin_types)
-    chosen = only_metrics(histogram_files(files, archive), metrics).where(of_those_types)
-    done = [metric for metric in store.recall(_LOADED) or () if metric not in forced]
-    store.note(_LOADED, done)
+    chosen = only_metrics(histogram_paths(files, archive), metrics).where(of_those_types)
 
-    with Scratch(store.spark) as scratch:
-        examined = scratch.keep(_with_status(chosen, small_frame(store.spark, zip(done), "metric string")), "files")
+    skips = []
+    if any(map(store.exists, HISTOGRAMS.values())):
+        stored = _all_rows(store)
+        done = _finished_metrics(stored, store.read(LEDGER)).where(f"NOT {is_forced}")
+        skips = [done, crawl_dates(store), stored.where(f"source = '{CRAWL}'").select(*FILE_KEY)]
+    _record(store, _with_status(with_entries(chosen), skips), settled="status = 'loaded'", forget=is_forced)
+    outcome = _last_run(store)
 
-        def load(kind: str) -> None:
-            computed = store.read(HISTOGRAMS[kind]).where(f"source = 'crawl' AND NOT {is_in('metric', done)}")
-            archived = _typed_rows(examined, kind, archive).join(computed, FILE_KEY, "left_anti")
-            rows = archived.unionByName(only_metrics(computed, metrics))
-            store.replace_touched(HISTOGRAMS[kind], rows, metric=forced)
+    def load(kind: str) -> None:
+        due = outcome.where(f"status = 'loaded' AND {_has_bin_type(kind, archive)}")
+        rows = _typed_rows(with_entries(files.select("path", "content").join(due, "path")), kind)
+        if store.exists(HISTOGRAMS[kind]):
+            computed = store.read(HISTOGRAMS[kind]).where(f"source = '{CRAWL}'")
+            beside_new_rows = computed.where(f"NOT {is_forced}").join(rows, _SLICE, "left_semi")
+            rows = union_all([rows, beside_new_rows, computed.where(is_forced)])
+        store.replace_touched(HISTOGRAMS[kind], rows, metric=forced)
 
-        backlog = partial(_update_backlog, store, examined, "status = 'loaded'", scratch)
-        last_run = partial(store.replace, LAST_RUN, examined)
-        run_together(store.spark, [*(partial(load, kind) for kind in bin_types), backlog, last_run])
-        _note_loaded(store, examined)
-    return store.read(LAST_RUN)
+    run_together(store.spark, (partial(load, kind) for kind in bin_types))
+    return outcome
 
 
 def retry_backlog(files: DataFrame, store: Store, archive: Archive = Archive()) -> DataFrame:
     """Load the files on the backlog that now have entries, and take them off it.
 
-    A broken file that has turned into an empty array is not mended, and fails again. Returns the
-    ``status`` of each file that was tried, as ``load_histograms`` does.
+    A broken file that has turned into an empty array is not mended, and fails again. One whose rows
+    are there by now, or whose date has been computed since, is skipped. Returns the ``status`` of each
+    file that was tried, as ``load_histograms`` does.
     """
-    waiting = histogram_files(files.join(store.read(BACKLOG), "path", "left_semi"), archive)
+    waiting = with_entries(histogram_paths(files.join(read_backlog(store), "path", "left_semi"), archive))
     waiting = waiting.withColumn("entries", F.expr("if(array_size(entries) > 0, entries, NULL)"))
+    stored = _all_rows(store)
     with Scratch(store.spark) as scratch:
-        examined = scratch.keep(_with_status(waiting, read_histograms(store).select(*FILE_KEY)), "files")
-        for bin_type, table in HISTOGRAMS.items():
-            store.append(table, _typed_rows(examined, bin_type, archive))
-        _note_loaded(store, examined)
-        _update_backlog(store, examined, "status <> 'failed'", scratch)
-        return store.publish(LAST_RUN, examined)
+        examined = scratch.keep(_with_status(waiting, [stored.select(*FILE_KEY), crawl_dates(store)]), "files")
+        for kind, table in HISTOGRAMS.items():
+            due = examined.where(f"status = 'loaded' AND {_has_bin_type(kind, archive)}")
+            store.append(table, _typed_rows(due, kind))
+        _record(store, examined, settled="status <> 'failed'")
+    return _last_run(store)
 
 
 def with_stored_rows(outcome: DataFrame, store: Store) -> DataFrame:
     """Each file's ``status`` beside the number of rows that are now stored for it."""
     stored = aggregate(read_histograms(store), FILE_KEY, stored_rows="count(*)")
     return outcome.join(stored, FILE_KEY, "left").selectExpr(
-        "path", *FILE_KEY, "status", "coalesce(stored_rows, 0) AS stored_rows"
+        *_FILE, "status", "coalesce(stored_rows, 0) AS stored_rows"
     )
 
 
-def _note_loaded(store: Store, examined: DataFrame) -> None:
-    with_rows = examined.where("array_size(entries) > 0").select("metric").distinct().collect()
-    store.note(_LOADED, sorted({*(store.recall(_LOADED) or ()), *(row.metric for row in with_rows)}))
+def _all_rows(store: Store, **partitions: Selection) -> DataFrame:
+    return union_all(store.read(table, **partitions) for table in HISTOGRAMS.values())
+
+
+def _owners(stored: DataFrame) -> DataFrame:
+    """Whether each stored date is ``archived``. Computed rows that only fill its gaps do not change that."""
+    return aggregate(stored, _SLICE, archived=f"bool_or(source = '{ARCHIVE}')")
+
+
+def _finished_metrics(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    owners = _owners(stored)
+    cut_off = ledger.where("expected").join(owners, _SLICE, "left_anti")
+    return owners.where("archived").join(cut_off, "metric", "left_anti").select("metric")
 
 
 def _has_bin_type(bin_type: str, archive: Archive) -> str:
@@ -112,32 +144,32 @@ def _has_bin_type(bin_type: str, archive: Archive) -> str:
     return whole if bin_type == "whole" else f"NOT {whole}"
 
 
-def _with_status(histograms: DataFrame, done: DataFrame) -> DataFrame:
-    """Each file's ``status``, and the ``entries`` of those to load. ``done`` holds keys to skip."""
-    marked = done.distinct().selectExpr("*", "true AS done")
-    status = "CASE WHEN done THEN 'skipped' WHEN entries IS NULL THEN 'failed' ELSE 'loaded' END"
-    return histograms.join(marked, done.columns, "left").selectExpr(
-        "path",
-        *FILE_KEY,
-        f"{status} AS status",
-        "entries IS NOT NULL AS readable",
-        "if(done, NULL, entries) AS entries",
-    )
+def _with_status(histograms: DataFrame, skips: Sequence[DataFrame]) -> DataFrame:
+    """Each file with its ``entries`` and ``status``. A file is skipped if any of ``skips`` has its keys."""
+    histograms = histograms.withColumn("skip", F.lit(False))
+    for keys in skips:
+        marked = histograms.join(keys.distinct().withColumn("listed", F.lit(True)), keys.columns, "left")
+        histograms = marked.withColumn("skip", F.expr("skip OR listed IS NOT NULL")).drop("listed")
+    status = "CASE WHEN skip THEN 'skipped' WHEN entries IS NULL THEN 'failed' ELSE 'loaded' END"
+    return histograms.selectExpr(*_FILE, "entries", f"{status} AS status")
 
 
-def _typed_rows(examined: DataFrame, bin_type: str, archive: Archive) -> DataFrame:
-    rows = histogram_entries(examined.where(_has_bin_type(bin_type, archive))).withColumn("source", F.lit("archive"))
+def _typed_rows(histograms: DataFrame, bin_type: str) -> DataFrame:
+    rows = histogram_entries(histograms).withColumn("source", F.lit(ARCHIVE))
     if bin_type == "fractional":
         return rows
     return rows.withColumns({name: F.expr(f"floor({name} + 0.5D)") for name in ("bin", "volume")})
 
 
-def _update_backlog(store: Store, examined: DataFrame, settled: str, scratch: Scratch) -> None:
-    """Add the unreadable files to the backlog and take the ``settled`` ones off it.
+def _record(store: Store, examined: DataFrame, settled: str, forget: str = "false") -> None:
+    """Enter a run into the ledger: unreadable files join the backlog, and ``settled`` ones leave it."""
+    earlier = store.read(LEDGER).drop("status")
+    merged = examined.selectExpr(*_FILE, "status", "array_size(entries) AS entries").join(earlier, _FILE, "full")
+    waiting = f"(waiting OR status IS NOT NULL AND entries IS NULL) AND ({settled}) IS NOT TRUE"
+    expected = f"if(status IN ('loaded', 'failed'), entries > 0, expected AND NOT {forget})"
+    flags = f"({waiting}) IS TRUE AS waiting", f"{expected} IS TRUE AS expected"
+    store.replace(LEDGER, merged.selectExpr(*_FILE, "status", *flags))
 
-    Unreadable files of skipped metrics are added too, so a run that stopped after writing its rows
-    but before writing its backlog loses nothing.
-    """
-    listed = store.read(BACKLOG).unionByName(examined.where("NOT readable").select(BACKLOG.schema.names))
-    remaining = listed.join(examined.where(settled), "path", "left_anti").distinct()
-    store.replace(BACKLOG, scratch.keep(remaining, "backlog"))
+
+def _last_run(store: Store) -> DataFrame:
+    return store.read(LEDGER).where("status IS NOT NULL").select(*_FILE, "status")

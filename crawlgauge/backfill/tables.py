@@ -1,11 +1,20 @@
-"""Where backfilled history goes.
+"""The report tables that backfilled and computed history share.
 
-Histograms go into the report tables themselves, in which ``source`` says whether a row came from
-the ``archive`` or was computed from the ``crawl``. Old timeseries have other fields than today's, so
-they lie apart and are merged when they are read.
+A row's ``source`` says whether it came from the ``archive`` or was computed from the ``crawl``. The unit
+of ownership is one date of one metric, in all lenses, which is also a partition. Computing a date takes
+it from the archive, and a backfill leaves computed dates alone, so the order of the two does not matter.
 """
 
-from crawlgauge.sources.store import Table
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from hashlib import sha256
+
+from pyspark.sql import DataFrame
+
+from crawlgauge.sources.store import Store, Table
+
+ARCHIVE, CRAWL = "archive", "crawl"
 
 
 def _histograms(bin_type: str, number_type: str) -> Table:
@@ -24,16 +33,73 @@ HISTOGRAMS = {
     "fractional": _histograms("fractional", "double"),
 }
 
-ARCHIVED_TIMESERIES = Table(
-    "archive/timeseries",
-    "metric string, lens string, date date, client string, numbers map<string, double>",
-    partition_by=("metric",),
-    order_by=("lens", "date", "client"),
-    small_partitions=True,
+# A crawl that gives a histogram no bins at all still owns its date, by one row without a lens.
+IS_BIN = "lens IS NOT NULL"
+
+LEDGER = Table(
+    "archive/ledger",
+    """path string COMMENT 'A histogram file that any run has seen', metric string, lens string, date date,
+    status string COMMENT 'What the last run did with it; null if that did not cover it',
+    waiting boolean COMMENT 'It could not be parsed, and is on the backlog',
+    expected boolean COMMENT 'A run set out to store rows for it'""",
+    swapped=True,
 )
 
-_FILE = "path string, metric string, lens string, date date"
+_TIMESERIES_KEYS = {"metric": "string", "date": "date", "client": "string", "lens": "string", "source": "string"}
+
+
+def field_column(field: str) -> str:
+    """The column of a timeseries field. Spark ignores case, so all but plain names are marked by a digest."""
+    if re.fullmatch("[a-z][a-z0-9_]{0,99}", field) and field not in _TIMESERIES_KEYS:
+        return f"`{field}`"
+    return f"`_{re.sub('[^A-Za-z0-9]', '_', field[:40])}_{sha256(field.encode()).hexdigest()[:12]}`"
+
+
+def timeseries_table(fields: Iterable[str] = ()) -> Table:
+    """The table of the metrics that have these fields. A date that was stored without one has nulls there."""
+    columns = _TIMESERIES_KEYS | {field_column(field): "double" for field in fields}
+    return Table(
+        "metrics/timeseries",
+        ", ".join(f"{name} {data_type}" for name, data_type in columns.items()),
+        partition_by=("metric", "date"),
+        order_by=("lens", "client"),
+        small_partitions=True,
+    )
+
+
+def alike_in_fields(fields: Mapping[str, Sequence[str]]) -> dict[tuple[str, ...], list[str]]:
+    """The metrics that have each list of fields. They are read and written together, in one job."""
+    groups = defaultdict(list)
+    for metric, names in fields.items():
+        groups[tuple(names)].append(metric)
+    return groups
+
+
+class TimeseriesFields:
+    """Which fields each stored timeseries has. Old files name others than today's reports, and both are kept."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._by_source = {source: store.recall(f"{source}_fields") or {} for source in (CRAWL, ARCHIVE)}
+
+    def metrics(self, sources: Sequence[str] = (CRAWL, ARCHIVE)) -> list[str]:
+        return sorted({metric for source in sources for metric in self._by_source[source]})
+
+    def of(self, metric: str, sources: Sequence[str] = (CRAWL, ARCHIVE)) -> list[str]:
+        return list(dict.fromkeys(field for source in sources for field in self._by_source[source].get(metric, ())))
+
+    def record(self, source: str, fields: Mapping[str, list[str]]) -> None:
+        updated = self._by_source[source] | fields
+        if updated != self._by_source[source]:
+            self._store.note(f"{source}_fields", updated)
+            self._by_source[source] = updated
 
-# The histogram files that could not be loaded yet, and what the last run did with each of its files.
-BACKLOG = Table("archive/backlog", _FILE)
-LAST_RUN = Table("archive/last_run", f"{_FILE}, status string")
+    def read(
+        self, metrics: Sequence[str], sources: Sequence[str] = (CRAWL, ARCHIVE)
+    ) -> list[tuple[DataFrame, dict[str, str]]]:
+        """For each group of alike metrics, and at least once: its rows, and the column of each of its fields."""
+        groups = alike_in_fields({metric: self.of(metric, sources) for metric in metrics}) or {(): []}
+        return [
+            (self._store.read(timeseries_table(fields), metric=alike), {name: field_column(name) for name in fields})
+            for fields, alike in groups.items()
+        ]

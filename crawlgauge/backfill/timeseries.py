@@ -1,21 +1,25 @@
 """Loading old timeseries files, whose value columns differ from metric to metric."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.backfill.tables import ARCHIVED_TIMESERIES
-from crawlgauge.functions.literals import array_of
-from crawlgauge.operators.frames import aggregate
+from crawlgauge.backfill.tables import ARCHIVE, CRAWL, TimeseriesFields, alike_in_fields, field_column, timeseries_table
+from crawlgauge.concurrency import run_together
+from crawlgauge.functions.literals import array_of, is_in, literal
+from crawlgauge.operators.frames import aggregate, union_all
 from crawlgauge.sources.report_files import (
+    CHART,
     TIMESERIES_COORDINATES,
     Archive,
     only_metrics,
     timeseries_entries,
     timeseries_files,
 )
-from crawlgauge.sources.store import Store
+from crawlgauge.sources.scratch import Scratch
+from crawlgauge.sources.store import Selection, Store
 
 
 def metric_fields(timeseries: DataFrame, archive: Archive) -> DataFrame:
@@ -33,21 +37,21 @@ def load_timeseries(
     """Replace the archived history of every metric that has a readable file, even an empty one.
 
     A metric named in ``metrics`` is replaced even if nothing of it can be read. A file that
-    cannot be parsed does not fail the run.
+    cannot be parsed does not fail the run. Dates that were computed from the crawl stay as they are.
 
     Returns:
         One row per metric with ``rows_loaded`` and the paths of its ``failed_files``.
     """
     timeseries = only_metrics(timeseries_files(files, archive), metrics)
-    rows = (
-        timeseries_entries(timeseries)
-        .join(metric_fields(timeseries, archive), "metric")
-        .withColumn(
-            "numbers", F.expr("map_from_arrays(fields, transform(fields, key -> numbers[key]))")
-        )
-    )
-    readable = timeseries.where("entries IS NOT NULL").select("metric").distinct()
-    store.replace_touched(ARCHIVED_TIMESERIES, rows, metric=metrics or [row.metric for row in readable.collect()])
+    with Scratch(store.spark) as scratch:
+        readable = scratch.keep(timeseries.where("entries IS NOT NULL").select("metric", "lens", "entries"), "files")
+        entries = timeseries_entries(readable)
+        inferred = metric_fields(readable, archive).join(entries, "metric", "left_semi")
+        found = readable.select("metric").distinct().join(inferred, "metric", "left").collect()
+        fields = {metric: [] for metric in metrics or ()} | {row.metric: sorted(row.fields or ()) for row in found}
+        TimeseriesFields(store).record(ARCHIVE, fields)
+        groups = alike_in_fields(fields).items()
+        run_together(store.spark, (partial(_replace_archived, entries, store, *group) for group in groups))
     # A metric has one file per lens at most, which bounds the list.
     failures = aggregate(
         timeseries,
@@ -61,16 +65,34 @@ def load_timeseries(
 
 
 def read_timeseries(store: Store, metric: str) -> DataFrame:
-    """One archived metric with a double column for each of its fields."""
-    rows = store.read(ARCHIVED_TIMESERIES, metric=[metric])
-    example = rows.select("numbers").first()
-    fields = sorted(example.numbers) if example else []
-    values = (F.col("numbers")[field].alias(field) for field in fields)
-    return rows.select("metric", "lens", "date", "client", *values)
+    """All stored dates of one metric, with a double column for each of its fields."""
+    ((rows, columns),) = TimeseriesFields(store).read([metric])
+    return rows.select(*CHART, *(F.col(column).alias(field) for field, column in columns.items()))
 
 
 def read_points(store: Store) -> DataFrame:
-    """All archived metrics, with one row per entry and ``field``."""
-    return store.read(ARCHIVED_TIMESERIES).selectExpr(
-        "metric", "lens", "date", "client", "explode(numbers) AS (field, value)"
-    )
+    """The archived entries of all metrics, with one row per entry and ``field``."""
+
+    def points(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        pairs = ", ".join(f"{literal(field)}, {column}" for field, column in columns.items())
+        each_field = f"explode(CAST(map({pairs}) AS map<string, double>)) AS (field, value)"
+        return rows.where(f"source = '{ARCHIVE}'").selectExpr(*CHART, each_field)
+
+    fields = TimeseriesFields(store)
+    return union_all(points(*alike) for alike in fields.read(fields.metrics([ARCHIVE]), [ARCHIVE]))
+
+
+def computed_dates(store: Store, **partitions: Selection) -> DataFrame:
+    """The ``metric`` and ``date`` of the timeseries entries that come from the crawl."""
+    return store.read(timeseries_table(), **partitions).where(f"source = '{CRAWL}'").select("metric", "date").distinct()
+
+
+def _replace_archived(entries: DataFrame, store: Store, fields: Sequence[str], metrics: Sequence[str]) -> None:
+    table, computed = timeseries_table(fields), computed_dates(store, metric=metrics)
+    values = (f"numbers[{literal(field)}] AS {field_column(field)}" for field in fields)
+    rows = entries.where(is_in("metric", metrics)).join(computed, ["metric", "date"], "left_anti")
+    _, untouched = store.overwrite(table, rows.selectExpr(*CHART, f"'{ARCHIVE}' AS source", *values), metric=metrics)
+    if untouched:
+        kept = computed_dates(store, metric=metrics).selectExpr("metric", "string(date)").collect()
+        for metric, day in untouched - set(map(tuple, kept)):
+            store.clear(table, metric=[metric], date=[day])

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.backfill.histograms import read_histograms
-from crawlgauge.backfill.timeseries import read_points
+from crawlgauge.backfill.histograms import crawl_dates, read_histograms
+from crawlgauge.backfill.timeseries import computed_dates, read_points
 from crawlgauge.functions.literals import literal
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.report_files import (
@@ -103,12 +103,14 @@ def archive_differences(files: DataFrame, store: Store, archive: Archive = Archi
     """Where the archived ``histograms`` and ``timeseries`` depart from the report files.
 
     Timeseries are compared in the fields that the archive keeps; a metric that is not there at
-    all is missing in every field.
+    all is missing in every field. Dates that the crawl has taken over are not compared.
     """
     charts = compare_histograms(histogram_entries(histogram_files(files, archive)), read_histograms(store))
+    charts = charts.join(crawl_dates(store), ["metric", "date"], "left_anti")
     stored = read_points(store)
     points = (
         first_points(timeseries_entries(timeseries_files(files, archive)))
+        .join(computed_dates(store), ["metric", "date"], "left_anti")
         .join(aggregate(stored, ["metric"], fields="collect_set(field)"), "metric", "left")
         .where("fields IS NULL OR array_contains(fields, field)")
     )

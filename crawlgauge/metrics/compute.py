@@ -1,41 +1,58 @@
 """Computing any set of reports with one pass over each source."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from crawlgauge.backfill.tables import ARCHIVE, CRAWL, TimeseriesFields
 from crawlgauge.concurrency import run_together
-from crawlgauge.functions.dates import Months
+from crawlgauge.functions.dates import EVERY_MONTH, Months
 from crawlgauge.functions.lenses import Lens
-from crawlgauge.functions.literals import aliased
-from crawlgauge.metrics.observations import Observations
+from crawlgauge.functions.literals import aliased, is_in
+from crawlgauge.metrics.observations import Calendar, Observations, Source
 from crawlgauge.metrics.registry import Registry
-from crawlgauge.metrics.reports import CHART, HISTOGRAM, Report
-from crawlgauge.metrics.tables import grouped, metric_names, report_table
+from crawlgauge.metrics.reports import CHART, HISTOGRAM, TIMESERIES, Report
+from crawlgauge.metrics.tables import column_of, grouped, metric_names, report_table
+from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 
 
-def compute_reports(registry: Registry, inputs: Inputs, store: Store, months: Months) -> None:
-    """Replace the given months of the registry's reports.
+class Slice(NamedTuple):
+    """One date of one report in all lenses, the unit in which reports are replaced."""
+
+    kind: str
+    metric: str
+    date: date
+
 
-    Nothing else in the store changes, and neither does a month without a crawl to compute it from.
+def compute_reports(registry: Registry, inputs: Inputs, store: Store, months: Months) -> set[Slice]:
+    """Replace the given months of the registry's reports, and return the slices that were replaced.
+
+    Nothing else in the store changes, and neither does a month without a crawl to compute it from. A
+    backfilled histogram gives way to any crawl with home pages, a backfilled timeseries only to rows.
     """
-    store.admit(inputs.max_rank)
-    run_together(
-        store.spark,
-        (
-            partial(_compute_source, reports, registry.lenses, inputs, store, months)
-            for reports in grouped(registry.reports, lambda report: report.source)
-        ),
-    )
+    return compute_sources(registry, inputs, store, lambda source: months)
 
 
-def computable_dates(report: Report, inputs: Inputs, months: Months) -> list[date]:
-    """The months that a run replaces. A histogram's backfilled rows give way only to home pages."""
-    return report.source.dates(inputs, months, pages="is_root_page" if report.kind == HISTOGRAM else "true")
+def compute_sources(registry: Registry, inputs: Inputs, store: Store, months: Callable[[Source], Months]) -> set[Slice]:
+    """``compute_reports`` with months that depend on the source of a report."""
+    store.admit(inputs.max_rank)
+    calendar = Calendar(inputs)
+    sources = grouped(registry.reports, lambda report: report.source)
+    runs = [_SourceRun(reports, store, due, calendar) for reports in sources if (due := months(reports[0].source))]
+    run_together(store.spark, (partial(run.compute, registry.lenses, inputs) for run in runs))
+
+    filled = {metric for run in runs for kind, metric, _ in run.filled if kind == TIMESERIES}
+    series = (report for report in registry.reports if report.kind == TIMESERIES and report.metric in filled)
+    TimeseriesFields(store).record(CRAWL, {r.metric: [output.name for output in r.outputs()] for r in series})
+    return {piece for run in runs for piece in run.filled | run.emptied}
 
 
 def measure(
@@ -46,34 +63,62 @@ def measure(
     return reports[0].source.observe(inputs, months, lenses).select(*aliased(measures))
 
 
-def _compute_source(
-    reports: Sequence[Report], lenses: Sequence[Lens], inputs: Inputs, store: Store, months: Months
-) -> None:
-    measured = measure(reports, lenses, inputs, months)
-    shapes = grouped(reports, lambda report: report.summarise)
-    with Scratch(store.spark) as scratch:
-        if len(shapes) > 1:
-            # The few numbers per row are tiny beside the JSON, which is then parsed only once.
-            measured = replace(measured, rows=scratch.keep_compact(measured.rows, "measures"))
-        run_together(
-            store.spark, (partial(_store_shape, shape, measured, inputs, store, months) for shape in shapes)
-        )
+class _SourceRun:
+    """The reports of one source on their way into the store, and the slices they have ``filled`` or ``emptied``."""
+
+    def __init__(self, reports: Sequence[Report], store: Store, months: Months, calendar: Calendar):
+        self._reports, self._store, self._months = reports, store, months
+        self._crawled = partial(calendar.dates, reports[0].source, months)
+        self.filled: set[Slice] = set()
+        self.emptied: set[Slice] = set()
 
+    def compute(self, lenses: Sequence[Lens], inputs: Inputs) -> None:
+        measured = measure(self._reports, lenses, inputs, self._months)
+        shapes = grouped(self._reports, lambda report: report.summarise)
+        with Scratch(inputs.spark) as scratch:
+            if len(shapes) > 1:
+                # The few numbers per row are tiny beside the JSON, which is then parsed only once.
+                measured = replace(measured, rows=scratch.keep_compact(measured.rows, "measures"))
+            actions = [partial(self._store_shape, shape, measured, scratch) for shape in shapes]
+            if self._months is EVERY_MONTH and any(report.kind == HISTOGRAM for report in self._reports):
+                actions.append(self._crawled)
+            run_together(inputs.spark, actions)
 
-def _store_shape(
-    reports: Sequence[Report], measured: Observations, inputs: Inputs, store: Store, months: Months
-) -> None:
-    if any(map(store.exists, set(map(report_table, reports)))):
-        months = computable_dates(reports[0], inputs, months)
-    summary = reports[0].summarise(reports, measured)
-    layouts = grouped(reports, lambda report: report.outputs())
-    with Scratch(store.spark) as scratch:
+    def _store_shape(self, reports: Sequence[Report], measured: Observations, scratch: Scratch) -> None:
+        summary = reports[0].summarise(reports, measured)
+        layouts = grouped(reports, lambda report: report.outputs())
         if len(layouts) > 1:
             summary = scratch.keep(summary, "summary")
+        run_together(scratch.spark, (partial(self._write, alike, summary) for alike in layouts))
+
+    def _write(self, alike: Sequence[Report], summary: DataFrame) -> None:
+        """Store the rows. Which dates were crawled matters only for slices that got none, and is rarely asked."""
+        report, metrics = alike[0], metric_names(alike)
+        values = (f"{output.sql} AS {column_of(report, output.name)}" for output in report.outputs())
+        rows = summary.where(is_in("metric", metrics)).selectExpr(*CHART, *values, f"'{CRAWL}' AS source")
+        written, untouched = (
+            {Slice(report.kind, metric, date.fromisoformat(day)) for metric, day in partitions if day >= str(date.min)}
+            for partitions in self._store.overwrite(report_table(report), rows, metric=metrics, date=self._months)
+        )
+        self.filled.update(written)
+        if report.kind == TIMESERIES:
+            self._drop_computed(report, untouched)
+        elif self._months is EVERY_MONTH or len(written) < len(metrics) * len(self._months):
+            crawled = {Slice(HISTOGRAM, *key) for key in product(metrics, self._crawled(home_pages=True))}
+            self._claim_without_bins(report, crawled - written)
 
-        def write(alike: Sequence[Report]) -> None:
-            values = {output.name: output.sql for output in alike[0].outputs()}
-            rows = summary.selectExpr(*CHART, *aliased(values), "'crawl' AS source")
-            store.replace(report_table(alike[0]), rows, metric=metric_names(alike), date=months)
+    def _claim_without_bins(self, report: Report, slices: set[Slice]) -> None:
+        if slices:
+            table = report_table(report)
+            claims = ((metric, None, day, None, CRAWL) for _, metric, day in slices)
+            self._store.overwrite(table, small_frame(self._store.spark, claims, table.schema))
+            self.emptied.update(slices)
 
-        run_together(store.spark, (partial(write, alike) for alike in layouts))
+    def _drop_computed(self, report: Report, untouched: set[Slice]) -> None:
+        """Where a crawl now gives no rows, what an earlier version of it gave must go. Backfilled rows stay."""
+        table = report_table(report)
+        for piece in (piece for piece in untouched if piece.date in self._crawled()):
+            where = {"metric": [piece.metric], "date": [piece.date]}
+            if self._store.read(table, **where).where(f"source = '{ARCHIVE}'").isEmpty():
+                self._store.clear(table, **where)
+                self.emptied.add(piece)

@@ -7,6 +7,8 @@ from crawlgauge.functions.duckdb_sql import (
     HAS_REPORT,
     HOME_PAGE_REQUESTS,
     HOME_PAGES,
+    TIMESERIES_ENTRIES,
+    TIMESERIES_FILES,
     distribution,
     extract,
     lax_number,
@@ -381,6 +383,34 @@ SELECT {_LENS_FOLDER} || strftime(date, '%Y_%m_%d') || '/' || metric || '.json'
     client, volume::DOUBLE AS volume, bin::DOUBLE AS bin, pdf, cdf
 FROM (FROM computed UNION ALL BY NAME FROM archived)"""
 
+_SERIES = (
+    PAGE_BYTES_SERIES, REQUEST_COUNT_SERIES, LOAD_TIMING_SERIES, SCRIPT_TIMING_SERIES, BYTE_SAVINGS_SERIES,
+    ACCESSIBILITY_SCORE_SERIES, URL_COUNT_SERIES, AUDIT_PASS_SERIES, FEATURE_ADOPTION_SERIES, PAGE_PRACTICE_SERIES,
+    REQUEST_PROTOCOL_SERIES, HTTP3_SUPPORT_SERIES, FIELD_THRESHOLD_SERIES, FIELD_VITALS_SERIES,
+)
+_COMPUTED_ENTRIES = " UNION ALL ".join(f"SELECT metric, {_POINT}, to_json(s) AS e FROM ({sql}) s" for sql in _SERIES)
+
+PUBLISH_TIMESERIES_HISTORY = f"""
+WITH computed AS MATERIALIZED ({_COMPUTED_ENTRIES}),
+archived AS MATERIALIZED (SELECT metric, {_POINT}, e FROM {TIMESERIES_ENTRIES}),
+examples AS (
+    SELECT metric, json_keys(entries[1]) AS keys FROM {TIMESERIES_FILES} SEMI JOIN archived USING (metric)
+    WHERE len(entries) > 0 QUALIFY row_number() OVER (PARTITION BY metric ORDER BY lens) = 1
+    UNION SELECT metric, [key FOR key IN json_keys(e) IF key NOT IN ('metric', 'lens')] FROM computed),
+fields AS (
+    SELECT DISTINCT metric, field FROM (SELECT metric, unnest(keys) AS field FROM examples)
+    WHERE field NOT IN ('client', 'date', 'timestamp')),
+entries AS (
+    SELECT metric, {_POINT}, id, list(field ORDER BY field) AS names,
+        list({lax_number("json_extract(e, '/' || field)")} ORDER BY field) AS numbers
+    FROM (SELECT *, row_number() OVER () AS id
+          FROM (FROM computed UNION ALL FROM archived ANTI JOIN computed USING (metric, date)))
+    JOIN fields USING (metric) GROUP BY ALL)
+SELECT {_LENS_FOLDER} || metric || '.json' AS path, position, unnest(names) AS field,
+    epoch_ms(date)::VARCHAR AS timestamp, strftime(date, '%Y_%m_%d') AS date, client, unnest(numbers) AS value
+FROM (SELECT *, row_number() OVER (PARTITION BY metric, lens ORDER BY date, client DESC NULLS LAST,
+          [(v IS NOT NULL, v) FOR v IN numbers]) - 1 AS position FROM entries)"""
+
 CUSTOM_METRIC_REPORT = distribution(f"""
 SELECT 'jsShare' AS metric, {_POINT}, (floor(20 * js / total) * 5)::BIGINT AS bin,
     count(*) AS volume

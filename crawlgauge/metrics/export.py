@@ -1,24 +1,31 @@
 """Publishing stored reports as the JSON files that the website reads."""
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from crawlgauge.backfill.tables import HISTOGRAMS, IS_BIN, TimeseriesFields
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import to_folder_date
-from crawlgauge.functions.literals import is_in
+from crawlgauge.functions.literals import literal
+from crawlgauge.metrics.compute import Slice
 from crawlgauge.metrics.registry import Registry
-from crawlgauge.metrics.reports import HISTOGRAM, Report
-from crawlgauge.metrics.tables import grouped, read_history, report_table
-from crawlgauge.operators.frames import small_frame, union_all
-from crawlgauge.sources.exports import export_json_arrays, json_object
-from crawlgauge.sources.files import FileSystem
-from crawlgauge.sources.report_files import report_path
-from crawlgauge.sources.store import Store, Table
+from crawlgauge.metrics.reports import HISTOGRAM
+from crawlgauge.operators.frames import union_all
+from crawlgauge.sources.exports import json_number, json_object
+from crawlgauge.sources.report_files import path_of_report, report_path, without_lens
+from crawlgauge.sources.site import Site
+from crawlgauge.sources.store import Selection, Store
 
 MILLISECONDS_PER_DAY = 86_400_000
 
+HISTOGRAM_ORDER = "client, bin, volume, pdf, cdf"
+TIMESERIES_ORDER = "date, client DESC, numbers"
+
 
 class ReportFile(NamedTuple):
     """An exported file. A timeseries holds all dates; ``date`` is the last one just computed."""
@@ -33,85 +40,71 @@ class ReportFile(NamedTuple):
 REPORT_FILE_COLUMNS = "kind string, metric string, lens string, date date, path string"
 
 
-def histogram_file(metric: str, lens: str, day: date) -> ReportFile:
-    return ReportFile(HISTOGRAM, metric, lens, day, report_path(metric, lens, day))
+def files_of(slices: Iterable[Slice], lenses: Iterable[str]) -> list[ReportFile]:
+    """The files that hold some slices of the reports."""
+    files = (
+        ReportFile(kind, metric, lens, day, report_path(metric, lens, day if kind == HISTOGRAM else None))
+        for lens in lenses
+        for kind, metric, day in sorted(slices)
+    )
+    return list({file.path: file for file in files}.values())
 
 
 def export_reports(
-    registry: Registry,
-    store: Store,
-    months: Sequence[date],
-    folder: str,
-    computed: Callable[[Report], Sequence[date]] | None = None,
+    registry: Registry, store: Store, folder: str, replaced: Collection[Slice], asked: Collection[Slice] = ()
 ) -> list[ReportFile]:
-    """Write the files that change when ``months`` are computed, and list them.
+    """Write the files of the slices that a run has ``replaced``, and list them.
 
-    Those are each histogram's files of these months and each timeseries with its whole history.
-    A lens without rows gets an empty array. If only some of the months were ``computed`` for a
-    report's source, the existing files that hold none of those are left as they are.
+    Those are each histogram's files of these dates and each timeseries with its whole history. A lens
+    without rows gets an empty array, even one that the registry no longer has. Slices that were
+    ``asked`` for but had no crawl get files only where there are none yet.
     """
-    published = FileSystem(store.spark, folder)
-
-    def export(reports: Sequence[Report]) -> list[ReportFile]:
-        files, due = [], []
-        for alike in grouped(reports, lambda report: report.source):
-            fresh = computed(alike[0]) if computed else months
-            for file in _files_of(alike, [lens.name for lens in registry.lenses], months):
-                files.append(file)
-                changed = file.date in fresh if file.kind == HISTOGRAM else fresh
-                if changed or not published.exists(f"{folder}/{file.path}"):
-                    due.append(file)
-        if reports[0].kind == HISTOGRAM:
-            export_histograms(store, set(map(report_table, reports)), due, folder)
-        else:
-            _export_timeseries(store, reports, due, folder)
-        return files
-
-    kinds = grouped(registry.reports, lambda report: report.kind) if months else []
-    written = run_together(store.spark, (partial(export, reports) for reports in kinds))
-    return [file for files in written for file in files]
-
-
-def export_histograms(store: Store, tables: Iterable[Table], files: Sequence[ReportFile], folder: str) -> None:
-    """Write some histogram files from the rows of the ``tables``, backfilled and computed alike."""
+    site, lenses = Site(store.spark, folder), [lens.name for lens in registry.lenses]
+    changed = {without_lens(file.path) for file in files_of(replaced, lenses)}
+    files = files_of({*replaced, *asked}, lenses)
+
+    def is_changed(path: str) -> bool:
+        return without_lens(path) in changed
+
+    def export(kind: str) -> None:
+        due = [file for file in files if file.kind == kind and (is_changed(file.path) or not site.has(file.path))]
+        metrics, paths = sorted({file.metric for file in due}), [file.path for file in due]
+        if due and kind == HISTOGRAM:
+            entries = histogram_entries(store, metric=metrics, date=sorted({file.date for file in due}))
+            site.reconcile(entries, HISTOGRAM_ORDER, is_changed, paths)
+        elif due:
+            site.reconcile(timeseries_entries(store, metrics), TIMESERIES_ORDER, is_changed, paths)
+
+    run_together(store.spark, (partial(export, kind) for kind in {file.kind for file in files}))
+    return files
+
+
+def histogram_entries(store: Store, **partitions: Selection) -> DataFrame:
+    """The ``path`` and ``entry`` of the stored histogram rows, backfilled and computed alike."""
     whole, fractional = (
         json_object("client", f"{volume} AS volume", "bin", "pdf", "cdf") for volume in ("bigint(volume)", "volume")
     )
-    entries = union_all(
-        store.read(table, metric=sorted({file.metric for file in files}))
-        .where(is_in("date", {file.date for file in files}))
-        .selectExpr("*", f"if(volume = try_cast(volume AS bigint), {whole}, {fractional}) AS entry")
-        for table in tables
+    path, entry = path_of_report("date"), f"if(volume = try_cast(volume AS bigint), {whole}, {fractional})"
+    return union_all(
+        store.read(table, **partitions).where(IS_BIN).selectExpr("*", f"{path} AS path", f"{entry} AS entry")
+        for table in HISTOGRAMS.values()
     )
-    entries = entries.join(small_frame(store.spark, files, REPORT_FILE_COLUMNS), ["metric", "lens", "date"])
-    export_json_arrays(entries, "client, bin, volume, pdf, cdf", [file.path for file in files], folder)
-
-
-def _files_of(alike: Sequence[Report], lenses: Sequence[str], months: Sequence[date]) -> Iterable[ReportFile]:
-    for report in alike:
-        for lens in lenses:
-            if report.kind == HISTOGRAM:
-                yield from (histogram_file(report.metric, lens, month) for month in months)
-            else:
-                yield ReportFile(report.kind, report.metric, lens, max(months), report_path(report.metric, lens))
 
 
-def _export_timeseries(store: Store, reports: Sequence[Report], files: Sequence[ReportFile], folder: str) -> None:
-    entries = union_all(
-        read_history(store, alike).selectExpr(
-            "metric", "lens", "date", "client", f"{_timeseries_entry(alike[0])} AS entry"
-        )
-        for alike in grouped(reports, report_table)
+def timeseries_entries(store: Store, metrics: Sequence[str]) -> DataFrame:
+    """The ``path`` and ``entry`` of all stored dates of some timeseries, each with all fields of its metric."""
+    place = json_object(
+        f"string(unix_date(date) * {MILLISECONDS_PER_DAY}L) AS timestamp", f"{to_folder_date('date')} AS date", "client"
     )
-    paths = small_frame(store.spark, files, REPORT_FILE_COLUMNS).drop("date")
-    entries = entries.join(paths, ["metric", "lens"])
-    export_json_arrays(entries, "date, client DESC", [file.path for file in files], folder)
 
+    def entries(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+        members = (f"{literal(f',{json.dumps(field)}:')}, {json_number(column)}, " for field, column in columns.items())
+        return rows.selectExpr(
+            f"{path_of_report()} AS path",
+            "date",
+            "client",
+            f"CAST(array({', '.join(columns[field] for field in sorted(columns))}) AS array<double>) AS numbers",
+            f"concat(trim(TRAILING '}}' FROM {place}), {''.join(members)}'}}') AS entry",
+        )
 
-def _timeseries_entry(report: Report) -> str:
-    return json_object(
-        f"string(unix_date(date) * {MILLISECONDS_PER_DAY}L) AS timestamp",
-        f"{to_folder_date('date')} AS date",
-        "client",
-        *(output.name for output in report.outputs()),
-    )
+    return union_all(entries(*alike) for alike in TimeseriesFields(store).read(metrics))

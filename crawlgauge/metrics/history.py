@@ -1,39 +1,92 @@
-"""The whole history of the histograms: backfilled dates beside computed ones, and the gaps between."""
+"""The whole history of the reports: backfilled dates beside computed ones, corrections, and the gaps between.
+
+Every job here stores rows first and then brings the files up to date with the tables, or the other way
+round where it says so. After a stop at any point, running it again finishes the work and doubles nothing.
+"""
 
 from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.backfill.histograms import FILE_KEY, load_histograms, read_histograms
-from crawlgauge.backfill.tables import BACKLOG, HISTOGRAMS
-from crawlgauge.functions.dates import EVERY_MONTH, crawl_range
+from crawlgauge.backfill.histograms import FILE_KEY, load_histograms, read_backlog, read_histograms
+from crawlgauge.backfill.tables import HISTOGRAMS, TimeseriesFields
+from crawlgauge.backfill.timeseries import load_timeseries
+from crawlgauge.functions.dates import EVERY_MONTH, Months, crawl_range
 from crawlgauge.metrics.compute import compute_reports
-from crawlgauge.metrics.export import export_histograms, histogram_file
+from crawlgauge.metrics.export import HISTOGRAM_ORDER, TIMESERIES_ORDER, files_of, histogram_entries, timeseries_entries
 from crawlgauge.metrics.registry import Registry
-from crawlgauge.metrics.reports import HISTOGRAM
+from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES
 from crawlgauge.metrics.tables import metric_names
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.inputs import Inputs
-from crawlgauge.sources.report_files import Archive
+from crawlgauge.sources.report_files import Archive, report_path, without_lens
 from crawlgauge.sources.scratch import Scratch
+from crawlgauge.sources.site import Site
 from crawlgauge.sources.store import Selection, Store
 
 _FILE_KEY_COLUMNS = "metric string, lens string, date date"
 
 
 def publish_history(
-    registry: Registry, files: DataFrame, inputs: Inputs, store: Store, folder: str, archive: Archive = Archive()
+    registry: Registry,
+    files: DataFrame,
+    inputs: Inputs | None,
+    store: Store,
+    folder: str,
+    archive: Archive = Archive(),
 ) -> DataFrame:
-    """Backfill the old ``files``, compute the registry's histograms for every crawl, and export all.
+    """Backfill the old ``files``, compute the registry's histograms for every crawl of ``inputs``, and export all.
 
     A crawled date replaces the backfilled rows of those metrics, and other dates keep theirs. Each
-    metric, lens and date that has rows gets a file. Returns the old files that could not be parsed.
+    metric, lens and date that has rows gets a file, and a file whose rows were replaced by none
+    becomes an empty array. Returns the old files that could not be parsed.
     """
+    site = Site(store.spark, folder)
     load_histograms(files, store, archive=archive)
-    compute_reports(_histograms_of(registry), inputs, store, EVERY_MONTH)
-    export_histograms(store, HISTOGRAMS.values(), [histogram_file(*key) for key in _stored_keys(store)], folder)
-    return store.read(BACKLOG)
+    replaced = compute_reports(_of_kind(registry, HISTOGRAM), inputs, store, EVERY_MONTH) if inputs else ()
+    outdated = (file.path for file in files_of(replaced, _lenses(registry, archive)) if site.has(file.path))
+    site.reconcile(histogram_entries(store), HISTOGRAM_ORDER, _is_histogram, outdated, renew_all=True)
+    return read_backlog(store)
+
+
+def republish(registry: Registry, delivery: Inputs, store: Store, folder: str) -> int:
+    """Bring the published histograms up to date with a late or corrected crawl; return the files written.
+
+    Each date of the ``delivery`` that has home pages replaces the registry's histograms of that date, from
+    the delivery alone, and gets a new file in every lens, empty where there are no rows. Other published
+    files are written only if they differ from their rows, as after an earlier run that was stopped.
+    """
+    replaced = compute_reports(_of_kind(registry, HISTOGRAM), delivery, store, EVERY_MONTH)
+    renewed = (file.path for file in files_of(replaced, _lenses(registry)))
+    return Site(store.spark, folder).reconcile(histogram_entries(store), HISTOGRAM_ORDER, _is_histogram, renewed)
+
+
+def publish_timeseries_history(
+    registry: Registry,
+    files: DataFrame | None,
+    inputs: Inputs,
+    store: Store,
+    folder: str,
+    months: Months = EVERY_MONTH,
+    archive: Archive = Archive(),
+) -> DataFrame:
+    """Backfill the old ``files``, if given, continue the registry's timeseries for ``months``, and export all.
+
+    A date with computed rows replaces the backfilled entries of that metric in all lenses. Every stored
+    metric, also one that only the archive knows, gets a file per lens with all its dates and the fields
+    of both sources. Returns the ``path`` of the old files that could not be parsed.
+    """
+    unparsed = small_frame(store.spark, [], "path string")
+    if files is not None:
+        unparsed = load_timeseries(files, store, archive=archive).selectExpr("explode(failed_files) AS path")
+    compute_reports(_of_kind(registry, TIMESERIES), inputs, store, months)
+    metrics = TimeseriesFields(store).metrics()
+    paths = (report_path(*key) for key in product(metrics, _lenses(registry, archive)))
+    Site(store.spark, folder).reconcile(
+        timeseries_entries(store, metrics), TIMESERIES_ORDER, lambda path: not _is_histogram(path), paths
+    )
+    return unparsed
 
 
 def fill_gaps(registry: Registry, inputs: Inputs, store: Store, folder: str, first: date, last: date) -> DataFrame:
@@ -42,9 +95,9 @@ def fill_gaps(registry: Registry, inputs: Inputs, store: Store, folder: str, fir
     Stored rows never change. Returns the gaps that stay open, because the crawl gives no rows either.
     """
     store.admit(inputs.max_rank)
-    registry = _histograms_of(registry)
-    metrics, lenses = metric_names(registry.reports), [lens.name for lens in registry.lenses]
-    gaps = set(product(metrics, lenses, crawl_range(first, last))) - _stored_keys(store, metric=metrics)
+    registry = _of_kind(registry, HISTOGRAM)
+    metrics, crawls = metric_names(registry.reports), crawl_range(first, last)
+    gaps = set(product(metrics, _lenses(registry), crawls)) - _stored_keys(store, metric=metrics, date=crawls)
     with Scratch(store.spark) as scratch:
         fresh = Store(store.spark, scratch.folder("store"))
         if gaps:
@@ -52,17 +105,26 @@ def fill_gaps(registry: Registry, inputs: Inputs, store: Store, folder: str, fir
             compute_reports(lacking, inputs, fresh, sorted({day for _, _, day in gaps}))
         filled = gaps & _stored_keys(fresh)
         # Files come first: once its rows are stored, a restart no longer sees the gap.
-        export_histograms(fresh, HISTOGRAMS.values(), [histogram_file(*key) for key in filled], folder)
+        paths = {report_path(*key) for key in filled}
+        Site(store.spark, folder).reconcile(histogram_entries(fresh), HISTOGRAM_ORDER, paths.__contains__, paths)
         wanted = small_frame(store.spark, filled, _FILE_KEY_COLUMNS)
         for table in filter(fresh.exists, HISTOGRAMS.values()):
             store.append(table, fresh.read(table).join(wanted, FILE_KEY, "left_semi"))
     return small_frame(store.spark, sorted(gaps - filled), _FILE_KEY_COLUMNS)
 
 
-def _histograms_of(registry: Registry) -> Registry:
-    return Registry(tuple(report for report in registry.reports if report.kind == HISTOGRAM), registry.lenses)
+def _of_kind(registry: Registry, kind: str) -> Registry:
+    return Registry(tuple(report for report in registry.reports if report.kind == kind), registry.lenses)
+
+
+def _lenses(registry: Registry, archive: Archive | None = None) -> list[str]:
+    return sorted({*(lens.name for lens in registry.lenses), *(archive.lenses if archive else ())})
+
+
+def _is_histogram(path: str) -> bool:
+    return "/" in without_lens(path)
 
 
 def _stored_keys(store: Store, **partitions: Selection) -> set[tuple[str, str, date]]:
-    """One key per file of the website, so metrics, lenses and the calendar bound their number."""
+    """One key per file, so the caller's metrics, lenses and dates bound their number."""
     return set(map(tuple, read_histograms(store, **partitions).select(*FILE_KEY).distinct().collect()))

@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.dates import Months, month_number, yyyymm
+from crawlgauge.functions.dates import EVERY_MONTH, Months, month_number, yyyymm
 from crawlgauge.functions.jsonvalues import document
 from crawlgauge.functions.lenses import Lens
 from crawlgauge.functions.literals import literal
 from crawlgauge.functions.urls import home_page
 from crawlgauge.functions.vitals import IS_CRAWLED_DEVICE, client_of
 from crawlgauge.operators.frames import aggregate, with_parsed
-from crawlgauge.operators.history import dates_in
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import (
     CUSTOM_METRICS,
@@ -92,14 +92,31 @@ class Source:
     observe: Callable[[Inputs, Months, Sequence[Lens]], Observations]
     lag: int = 0
 
-    def dates(self, inputs: Inputs, months: Months, pages: str) -> list[date]:
-        """Those of the months that have page tests meeting the condition ``pages``, and rows of the table."""
-        crawled = dates_in(inputs.read(STAGED_PAGES, months).where(pages))
-        if self.table == STAGED_PAGES or not crawled:
+
+class Calendar:
+    """The dates for which the inputs hold a crawl. Each table is scanned once, and only when first asked about."""
+
+    def __init__(self, inputs: Inputs):
+        self._inputs = inputs
+        self._found: dict[tuple, set[tuple]] = {}
+        self._lock = Lock()
+
+    def dates(self, source: Source, months: Months, home_pages: bool = False) -> set[date]:
+        """Those of the months that have page tests, or tests of ``home_pages``, and rows of the source."""
+        tested = self._distinct(STAGED_PAGES, months, "date", "is_root_page")
+        crawled = {day for day, is_home in tested if is_home or not home_pages}
+        if source.table == STAGED_PAGES or not crawled:
             return crawled
-        keys = inputs.read(self.table, crawled).select(*self.table.partition_by).distinct()
-        present = {key for (key,) in keys.collect()}
-        return [day for day in crawled if present & {day, month_number(day)}]
+        present = self._distinct(source.table, months, source.table.partition_by[0])
+        return {day for day in crawled if present & {(day,), (month_number(day),)}}
+
+    def _distinct(self, table: Table, months: Months, *columns: str) -> set[tuple]:
+        key = (table.name, months if months is EVERY_MONTH else tuple(months))
+        with self._lock:
+            if key not in self._found:
+                rows = self._inputs.read(table, months).select(*columns).distinct()
+                self._found[key] = set(map(tuple, rows.collect()))
+            return self._found[key]
 
 
 def _home_page_tests(inputs: Inputs, months: Months) -> DataFrame:

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.functions.lenses import ALL_PAGES, Lens
+from crawlgauge.functions.literals import is_in
 from crawlgauge.functions.numbers import above_zero, from_zero
-from crawlgauge.metrics import builtin
+from crawlgauge.metrics import builtin, history
 from crawlgauge.metrics.compute import compute_reports
 from crawlgauge.metrics.export import export_reports
-from crawlgauge.metrics.history import publish_history
 from crawlgauge.metrics.registry import Registry, declare
 from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES, Report
 from crawlgauge.metrics.tables import read_reports
 from crawlgauge.sources.inputs import Inputs
-from crawlgauge.sources.report_files import read_report_folder
-from crawlgauge.sources.schemas import REPORT_FILES, STAGED_PAGES
+from crawlgauge.sources.report_files import TIMESERIES_COORDINATES, read_report_folder, with_entries
+from crawlgauge.sources.schemas import REPORT_FILES
 from crawlgauge.sources.store import Store
 
 
@@ -29,8 +29,7 @@ def _computed(spark: SparkSession, folder: str, reports: tuple[Report, ...]) ->
 
 def _published(spark: SparkSession, folder: str, registry: Registry) -> Store:
     inputs, store = Inputs(spark, folder), Store.temporary(spark)
-    compute_reports(registry, inputs, store, EVERY_MONTH)
-    export_reports(registry, store, inputs.dates(STAGED_PAGES), store.root)
+    export_reports(registry, store, store.root, compute_reports(registry, inputs, store, EVERY_MONTH))
     return store
 
 
@@ -174,10 +173,24 @@ def publish_histogram_history(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all old histograms beside the computed page weights and request counts, and read the files back."""
     inputs, store = Inputs(spark, folder), Store.temporary(spark)
     computed = Registry((*builtin.PAGE_BYTES_HISTOGRAMS, *builtin.REQUEST_COUNT_HISTOGRAMS))
-    publish_history(computed, inputs.read(REPORT_FILES), inputs, store, store.root)
+    history.publish_history(computed, inputs.read(REPORT_FILES), inputs, store, store.root)
     return _exported_entries(store, "client:string, volume:double, bin:double, pdf:double, cdf:double")
 
 
+def publish_timeseries_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Continue the old timeseries with all computed ones, and read the files back, a row per entry and field."""
+    inputs, store = Inputs(spark, folder), Store.temporary(spark)
+    history.publish_timeseries_history(Registry(), inputs.read(REPORT_FILES), inputs, store, store.root)
+    coordinates = (f"entry.{name}" for name in ("timestamp", "date", "client"))
+    return (
+        with_entries(read_report_folder(spark, store.root))
+        .selectExpr("path", "posexplode(entries) AS (position, entry)")
+        .selectExpr("*", "explode(entry) AS (field, value)")
+        .where(f"NOT {is_in('field', TIMESERIES_COORDINATES)}")
+        .selectExpr("path", "bigint(position) AS position", "field", *coordinates, "double(value) AS value")
+    )
+
+
 def custom_metric_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a metric and lenses of one's own: the share of scripts in a page's weight.
 

@@ -1,6 +1,6 @@
 """The report tables: ``metrics/KIND/metric=NAME``, each divided by date and with its own types.
 
-Histograms are kept apart by the type of their bins, and hold backfilled dates too.
+Histograms are kept apart by the type of their bins. Both kinds hold backfilled dates too.
 Reports that have the same columns are written and read together, in one Spark job.
 """
 
@@ -9,9 +9,9 @@ from collections.abc import Callable, Hashable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.backfill.tables import ARCHIVED_TIMESERIES, HISTOGRAMS
+from crawlgauge.backfill.tables import HISTOGRAMS, IS_BIN, field_column, timeseries_table
 from crawlgauge.functions.dates import EVERY_MONTH, Months
-from crawlgauge.functions.literals import is_in, literal
+from crawlgauge.functions.literals import aliased
 from crawlgauge.metrics.reports import CHART, HISTOGRAM, Report
 from crawlgauge.operators.frames import union_all
 from crawlgauge.sources.store import Store, Table
@@ -34,41 +34,21 @@ def report_table(report: Report) -> Table:
     types = {output.name: output.type for output in report.outputs()}
     if report.kind == HISTOGRAM:
         return HISTOGRAMS["whole" if types["bin"] == "bigint" else "fractional"]
-    values = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    return Table(
-        f"metrics/{report.kind}",
-        f"metric string, date date, client string, lens string, {values}",
-        partition_by=("metric", "date"),
-        order_by=("lens", "client"),
-        small_partitions=True,
-    )
+    return timeseries_table(types)
+
+
+def column_of(report: Report, output: str) -> str:
+    """The column of the report's table that holds one of its outputs."""
+    return output if report.kind == HISTOGRAM else field_column(output)
 
 
 def read_reports(store: Store, reports: Sequence[Report], months: Months = EVERY_MONTH) -> DataFrame:
-    """The stored rows of some reports. Mixed whole and fractional bins are read as doubles."""
-    return union_all(
-        store.read(report_table(alike[0]), metric=metric_names(alike), date=months).selectExpr(
-            *CHART, *(f"try_cast({output.name} AS {output.type}) AS {output.name}" for output in alike[0].outputs())
-        )
-        for alike in grouped(reports, lambda report: report.outputs())
-    )
-
-
-def read_history(store: Store, alike: Sequence[Report]) -> DataFrame:
-    """Timeseries with the same columns, from their beginning.
-
-    Backfilled rows stand in for the dates that were not computed from the crawl.
-    """
-    computed = read_reports(store, alike)
-    if not store.exists(ARCHIVED_TIMESERIES):
-        return computed
-    values = (
-        f"try_cast(numbers[{literal(output.name)}] AS {output.type}) AS {output.name}"
-        for output in alike[0].outputs()
-    )
-    archived = (
-        store.read(ARCHIVED_TIMESERIES)
-        .where(is_in("metric", metric_names(alike)))
-        .join(computed, ["metric", "date"], "left_anti")
-    )
-    return computed.unionByName(archived.selectExpr(*CHART, *values))
+    """The stored rows of some reports, backfilled ones too. Mixed whole and fractional bins are read as doubles."""
+
+    def read(alike: Sequence[Report]) -> DataFrame:
+        report = alike[0]
+        rows = store.read(report_table(report), metric=metric_names(alike), date=months).where(IS_BIN)
+        typed = {out.name: f"try_cast({column_of(report, out.name)} AS {out.type})" for out in report.outputs()}
+        return rows.selectExpr(*CHART, *aliased(typed))
+
+    return union_all(map(read, grouped(reports, lambda report: report.outputs())))

@@ -1,15 +1,12 @@
 """The run that computes, stores and exports every metric report for a range of crawls."""
 
 from datetime import date
-from functools import partial
 
-from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import add_months, crawl_range
-from crawlgauge.metrics.compute import computable_dates, compute_reports
+from crawlgauge.metrics.compute import Slice, compute_sources
 from crawlgauge.metrics.export import ReportFile, export_reports
+from crawlgauge.metrics.observations import Source
 from crawlgauge.metrics.registry import Registry
-from crawlgauge.metrics.reports import Report
-from crawlgauge.metrics.tables import grouped
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.store import Store
 
@@ -30,19 +27,11 @@ def run_metric_reports(
     The range takes in the mid-month crawls of the early years. A date without a crawl keeps its
     stored rows and its files.
     """
-    store.admit(inputs.max_rank)
     crawls = sorted({first, *crawl_range(first, last)})
 
-    def publish(reports: list[Report]) -> list[ReportFile]:
-        lag = reports[0].source.lag
-        months = [add_months(crawl, -lag) for crawl in crawls if crawl.day == 1 or not lag]
-        if not months:
-            return []
-        due = Registry(tuple(reports), registry.lenses)
-        compute_reports(due, inputs, store, months)
-        computed = partial(computable_dates, inputs=inputs, months=months)
-        return export_reports(due, store, months, export_folder, computed) if export_folder else []
+    def months(source: Source) -> list[date]:
+        return [add_months(crawl, -source.lag) for crawl in crawls if crawl.day == 1 or not source.lag]
 
-    by_lag = grouped(registry.reports, lambda report: report.source.lag)
-    exported = run_together(store.spark, (partial(publish, reports) for reports in by_lag))
-    return [file for files in exported for file in files]
+    replaced = compute_sources(registry, inputs, store, months)
+    asked = {Slice(report.kind, report.metric, day) for report in registry.reports for day in months(report.source)}
+    return export_reports(registry, store, export_folder, replaced, asked) if export_folder else []

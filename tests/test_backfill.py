@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from crawlgauge.backfill.histograms import load_histograms, read_histograms, retry_backlog
-from crawlgauge.backfill.tables import BACKLOG, HISTOGRAMS
+from crawlgauge.backfill.histograms import load_histograms, read_backlog, read_histograms, retry_backlog
+from crawlgauge.backfill.tables import HISTOGRAMS, LEDGER
 from crawlgauge.backfill.timeseries import load_timeseries, read_timeseries
 from crawlgauge.backfill.verify import archive_differences, compare_histograms
 from crawlgauge.metrics.registry import Registry
@@ -73,14 +73,14 @@ def test_loaded_metrics_are_skipped_unless_forced(store, histograms):
 
 def test_a_retry_loads_only_the_backlog_and_doubles_nothing(store, histograms):
     load_histograms(histograms(fcp=1, dcl=CUT, ol=CUT), store)
-    backlog = frame(store.spark, BACKLOG, rows_of(store.read(BACKLOG)))
-    assert values_of(backlog, "metric") == ["dcl", "ol"]
+    ledger = frame(store.spark, LEDGER, rows_of(store.read(LEDGER)))
+    assert values_of(read_backlog(store), "metric") == ["dcl", "ol"]
     for _ in range(2):
-        # Putting the old backlog back is what a stop just before its update would leave behind.
-        store.replace(BACKLOG, backlog)
+        # Putting the old ledger back is what a stop just before its update would leave behind.
+        store.replace(LEDGER, ledger)
         retry_backlog(histograms(fcp=2, dcl=2, ol=CUT, tcp=2), store)
         assert stored_bins(store) == [("dcl", 2), ("fcp", 1)]
-        assert values_of(store.read(BACKLOG), "path") == ["reports/2019_01_01/ol.json"]
+        assert values_of(read_backlog(store), "path") == ["reports/2019_01_01/ol.json"]
     assert values_of(load_histograms(histograms(dcl=3), store), "status") == ["skipped"]
 
 
@@ -91,7 +91,7 @@ def test_a_mended_file_of_a_skipped_metric_stays_on_the_backlog(spark, store):
 
     load_histograms(files(CUT), store)
     load_histograms(files([{"bin": 2}]), store)
-    assert values_of(store.read(BACKLOG), "path") == ["reports/2019_02_01/fcp.json"]
+    assert values_of(read_backlog(store), "path") == ["reports/2019_02_01/fcp.json"]
 
 
 def test_a_timeseries_reads_back_with_its_own_columns_and_is_replaced_whole(spark, store):

@@ -118,10 +118,10 @@ class StoreWithFullDisk(Store):
         super().__init__(store.spark, store.root)
         self.failing = failing
 
-    def replace(self, table, rows, **partitions):
+    def _writer(self, table, *rows):
         if table == self.failing:
             raise OSError("No space left")
-        super().replace(table, rows, **partitions)
+        return super()._writer(table, *rows)
 
 
 def test_stopped_metric_reports_are_started_again(two_crawls, store):
