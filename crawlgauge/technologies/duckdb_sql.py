@@ -256,3 +256,14 @@ FROM moves JOIN changes USING (date, root_page) WHERE change IS NOT NULL GROUP B
 EXACT_TECHNOLOGY_REACH = f"""
 SELECT technology, period, count(DISTINCT root_page) AS sites
 FROM (SELECT *, unnest([date::VARCHAR, 'ALL']) AS period FROM {SITE_USES}) GROUP BY ALL"""
+
+SITE_TECHNOLOGY_HISTORY = f"""
+WITH crawls AS (
+    SELECT *, row_number() OVER site AS nth, lead(date) OVER site AS following
+    FROM (SELECT DISTINCT root_page, date FROM staged_pages) WINDOW site AS (PARTITION BY root_page ORDER BY date)),
+uses AS (
+    SELECT *, nth - row_number() OVER (PARTITION BY root_page, technology ORDER BY date) AS period
+    FROM {SITE_USES} JOIN crawls USING (root_page, date))
+SELECT root_page, technology, min(date) AS first_seen, max(date) AS last_seen, count(*) AS crawls,
+    arg_max_null(following, date) AS ended_on
+FROM uses GROUP BY root_page, technology, period"""

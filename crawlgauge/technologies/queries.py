@@ -14,7 +14,7 @@ from crawlgauge.sources.inputs import Inputs, read_tables
 from crawlgauge.sources.schemas import FIELD_DEVICES, STAGED_PAGES, TECH_CATALOG, TECH_CATEGORIES
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
-from crawlgauge.technologies import directories, reach, reports, trends
+from crawlgauge.technologies import directories, periods, reach, reports, trends
 from crawlgauge.technologies.cube import Measure, count_sites, cube_of, publish_cube
 from crawlgauge.technologies.directories import Directory
 from crawlgauge.technologies.reports import TechReport
@@ -175,3 +175,11 @@ def approx_technology_reach(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.temporary(spark)
     reach.store_reach_sketches(pages, catalog, store, EVERY_MONTH)
     return reach.technology_reach(store)
+
+
+def site_technology_history(spark: SparkSession, folder: str, late: date = FIELD_MONTH) -> DataFrame:
+    """The periods in which each site used each technology, built crawl by crawl; one comes last, and twice."""
+    inputs, store = Inputs(spark, folder), Store.temporary(spark)
+    for day in (*(day for day in inputs.dates(STAGED_PAGES) if day != late), late, late):
+        periods.apply_crawl(inputs, store, day)
+    return periods.read_periods(store)
