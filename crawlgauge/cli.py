@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from crawlgauge.backfill import histograms, timeseries, verify
 from crawlgauge.backfill.tables import HISTOGRAMS
-from crawlgauge.crawl.latest import LatestViews
+from crawlgauge.crawl.catalog import NEWEST_CRAWL_SUMMARY, open_catalog
 from crawlgauge.crawl.repair import repair_stored_pages
 from crawlgauge.crawl.tables import REQUESTS, STAGED
+from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.insights import bodies
 from crawlgauge.metrics import history
 from crawlgauge.metrics.registry import Registry
@@ -31,6 +32,7 @@ from crawlgauge.sources.schemas import REPORT_FILES, STAGED_PAGES, STAGED_REQUES
 from crawlgauge.sources.store import MixedRanks, Store
 from crawlgauge.streaming import live
 from crawlgauge.streaming.arrivals import Arrivals
+from crawlgauge.technologies.periods import apply_crawl
 from crawlgauge.technologies.reports import AUDITS, MONTHLY_REPORTS
 
 log = logging.getLogger("crawlgauge")
@@ -100,6 +102,18 @@ def publish_history(args: Namespace) -> None:
     _show(history.publish_history(_registry(args), *sources, _store(args), args.exports, _archive(args)))
 
 
+def republish(args: Namespace) -> None:
+    """Bring the published histograms up to date with the late or corrected crawls in a folder."""
+    log.info("Exported %d files", history.republish(_registry(args), _inputs(args), _store(args), args.exports))
+
+
+def publish_timeseries(args: Namespace) -> None:
+    """Continue the timeseries, after loading any old files given, and export each with its whole history."""
+    sources = _report_files(args) if args.files else None, _report_inputs(args)
+    options = [args.month] if args.month else EVERY_MONTH, _archive(args)
+    _show(history.publish_timeseries_history(_registry(args), *sources, _store(args), args.exports, *options))
+
+
 def fill_gaps(args: Namespace) -> None:
     """Compute the histograms that the history lacks in a range of crawls, and list those it still lacks."""
     _show(history.fill_gaps(_registry(args), _report_inputs(args), _store(args), args.exports, args.since, args.month))
@@ -117,8 +131,15 @@ def verify_backfill(args: Namespace) -> None:
 
 
 def latest(args: Namespace) -> None:
-    """Run SQL over latest_pages, latest_requests and latest_css, the views of the newest crawl."""
-    _deliver(LatestViews(build_session(), args.store).sql(args.sql, args.today), args)
+    """Run SQL over crawl_pages, crawl_requests and crawl_css, and over latest_pages and its like."""
+    spark = build_session()
+    open_catalog(spark, args.store, args.today)
+    _deliver(spark.sql(args.sql), args)
+
+
+def site_history(args: Namespace) -> None:
+    """Enter one crawl, new, late or corrected, into the history of every site's technologies."""
+    apply_crawl(_report_inputs(args), _store(args), args.month)
 
 
 def search_bodies(args: Namespace) -> None:
@@ -253,12 +274,17 @@ def _parser() -> ArgumentParser:
     command(verify_backfill, files, store, declarations, until)
     whole = command(publish_history, inputs, store, exports, staging, metrics, declarations, until)
     whole.add_argument("--files", help="folder that holds the old reports/ tree, if not the report_files table")
+    command(republish, inputs, store, exports, metrics, declarations)
+    series = command(publish_timeseries, inputs, store, exports, staging, metrics, declarations, until)
+    series.add_argument("--files", help="folder that holds the old reports/ tree")
+    series.add_argument("--month", type=date.fromisoformat, help="compute only this month")
     gaps = command(fill_gaps, inputs, store, exports, month, staging, metrics, declarations)
     gaps.add_argument("--since", required=True, type=date.fromisoformat, help="the first crawl date")
 
     views = command(latest, store, output)
-    views.add_argument("sql", help="a query")
+    views.add_argument("sql", nargs="?", default=NEWEST_CRAWL_SUMMARY, help="a query; by default a summary")
     views.add_argument("--today", type=date.fromisoformat, help="read as of this day")
+    command(site_history, inputs, store, month, staging)
     search = command(search_bodies, store, month, output)
     search.add_argument("--searches", required=True, type=Path, help="JSON list of name, pattern and optional type")
 

@@ -1,4 +1,4 @@
-"""Views of the newest crawl, for readers who do not want to track its date."""
+"""Views of the newest crawl, for readers who do not want to track its date. For SQL, see ``catalog``."""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -51,9 +51,8 @@ class LatestViews:
         if definitions is None:
             raise LookupError(f"No views have been published at {location}")
         self._tables = {
-            view: Table(name, columns, tuple(partition_by)) for view, (
-                name, columns, partition_by
-            ) in definitions.items()
+            view: Table(name, columns, tuple(partition_by))
+            for view, (name, columns, partition_by) in definitions.items()
         }
 
     @property
@@ -64,9 +63,3 @@ class LatestViews:
         """The newest crawl that the view's table holds at this moment, by default as of the current date."""
         today = today or date.today()
         return latest_view(self._store.read(self._tables[name], date=fresh_days(today)), today)
-
-    def sql(self, query: str, today: date | None = None) -> DataFrame:
-        """Run SQL over the views, each read anew."""
-        for name in self._tables:
-            self.read(name, today).createOrReplaceTempView(name)
-        return self._store.spark.sql(query)

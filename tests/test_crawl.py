@@ -1,13 +1,16 @@
 """Loading, repairing and copying crawl tables."""
 
 import json
-from datetime import date
+import random
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from crawlgauge.crawl import load, queries
+from crawlgauge.crawl.catalog import open_catalog
 from crawlgauge.crawl.latest import LatestViews, publish_latest_views
 from crawlgauge.crawl.repair import repair_pages, repair_stored_pages
 from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS, STAGED
@@ -16,7 +19,7 @@ from crawlgauge.quality.gate import WARN_ONLY, CheckFailed, Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.store import MixedRanks, Store
-from tests.builders import APRIL, CATALOG, CATEGORIES, JUNE, MAY, arrow_table, frame, page, request, tech
+from tests.builders import APRIL, CATALOG, CATEGORIES, JUNE, MAY, arrow_table, frame, page, request, tech, url_of
 from tests.comparison import assert_same_rows, rows_of, values_of
 
 
@@ -107,10 +110,10 @@ def test_repairing_shuffles_nothing_even_if_every_list_is_corrupt(stage, capsys)
 @pytest.mark.parametrize("table", [PAGES, REQUESTS], ids=["pages", "requests"])
 def test_the_files_of_a_month_hold_ranges_that_do_not_overlap(spark, sample_data, tmp_path, table):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 13)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
     staged = Inputs(session, str(sample_data / "sf0.01")).read(STAGED[table], [JUNE])
     store = Store(session, str(tmp_path))
-    store.replace(table, staged.repartition(20), date=[JUNE])
+    store.replace(replace(table, file_bytes=300_000), staged.repartition(20), date=[JUNE])
 
     def keys(file):
         rows = pq.ParquetFile(file).read(columns=table.order_by).to_pylist()
@@ -118,10 +121,33 @@ def test_the_files_of_a_month_hold_ranges_that_do_not_overlap(spark, sample_data
 
     files = [keys(file) for file in files_of(store, table)]
     in_file_order = [key for file in files for key in file]
-    assert len(files) == 13 and max(map(len, files)) < 2 * len(in_file_order) / 13
+    assert len(files) > 4
     assert in_file_order == sorted(in_file_order) and len(in_file_order) == staged.count()
 
 
+@pytest.mark.parametrize("shuffle_partitions", [1, 500])
+def test_files_are_near_their_target_size_however_the_bytes_are_spread(spark, tmp_path, shuffle_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    draw, target = random.Random(1), 500_000
+
+    def body(size):
+        return draw.randbytes(size // 2).hex()
+
+    # A twentieth of the rows, which sort together, hold most of the bytes. Random digits do not compress.
+    requests = [
+        request(f"site{n}", "x", month, type=kind, index=n, response_body=body(size))
+        for month, sites in ((MAY, 1), (JUNE, 3))
+        for kind, size, count in (("html", 20_000, 100), ("image", 800, 2000))
+        for n in range(sites * count)
+    ]
+    store, table = Store(session, str(tmp_path)), replace(REQUESTS, file_bytes=target)
+    store.replace(table, frame(session, STAGED[REQUESTS], requests), date=[MAY, JUNE])
+    sizes = [Path(file).stat().st_size for file in files_of(store, table)]
+    assert 0.6 * target < min(sizes) and max(sizes) < 1.3 * target
+    assert store.read(table).count() == len(requests)
+
+
 def test_a_capped_load_cannot_replace_a_full_month(stage, store):
     inputs = stage(staged_requests=[request("a", "x"), request("b", "x", rank=5000)])
     load.load_requests(inputs, store, [MAY])
@@ -136,12 +162,43 @@ def test_latest_views_show_the_newest_crawl_until_it_is_stale(spark, store):
     views = LatestViews(spark.newSession(), store.root)
     store.replace(PAGES, frame(spark, STAGED_PAGES, [page("a", APRIL), page("b"), page("c", date(2025, 9, 1))]))
     for today, expected in ((date(2025, 7, 1), [MAY]), (date(2025, 7, 2), [])):
-        assert values_of(views.sql("SELECT * FROM latest_pages", today), "date") == expected
+        assert values_of(views.read("latest_pages", today), "date") == expected
+        open_catalog(reader := spark.newSession(), store.root, today)
+        assert values_of(reader.sql("SELECT * FROM latest_pages"), "date") == expected
     store.clear(PAGES, date=[MAY])
     assert values_of(views.read("latest_pages", JUNE), "date") == [APRIL]
     assert views.read("latest_requests").columns == REQUESTS.schema.names
 
 
+def test_an_open_catalog_follows_loads_and_withdrawals_from_an_empty_store_on(spark, store):
+    reader = spark.newSession()
+    today = reader.sql("SELECT current_date()").first()[0]
+    older, newer, future = (today + timedelta(days) for days in (-40, -10, 10))
+    names = open_catalog(reader, store.root)
+    assert [reader.table(name).schema.simpleString() for name in names] == [
+        table.schema.simpleString() for table in STAGED for _ in ("table", "view")
+    ]
+
+    def shown():
+        return [values_of(reader.sql(f"SELECT * FROM {name}"), "page") for name in ("latest_css", "crawl_css")]
+
+    assert shown() == [[], []]
+    for site, day in (("a", older), ("b", newer), ("c", future), ("d", newer)):
+        store.replace(CSS, frame(spark, STAGED[CSS], [page(site, day)]), date=[day])
+    assert shown() == [[url_of("d")], [*map(url_of, "acd")]]
+    store.clear(CSS, date=[newer])
+    assert shown() == [[url_of("a")], [*map(url_of, "ac")]]
+
+
+def test_a_latest_view_opens_no_file_of_an_old_month(spark, store):
+    pages = [page("a", date(2024, 1, 1)), page("a", date(2024, 2, 1)), page("b")]
+    store.replace(PAGES, frame(spark, STAGED_PAGES, pages))
+    (old_file,) = Path(store.path(PAGES), "date=2024-02-01").glob("part-*")
+    old_file.write_text("Made up for the test: no Parquet.")
+    open_catalog(reader := spark.newSession(), store.root, JUNE)
+    assert values_of(reader.table("latest_pages"), "page") == [url_of("b")]
+
+
 def json_value(text):
     try:
         return json.dumps(json.loads(text or ""), sort_keys=True)
