@@ -19,8 +19,11 @@ class Search:
 
     def matches(self) -> str:
         """The non-overlapping matches in a request's body; null if the search does not cover it."""
+        pattern = literal(self.pattern)
         covered = "true" if self.type is None else f"type = {literal(self.type)}"
-        return f"if({covered}, bigint(regexp_count(response_body, {literal(self.pattern)})), NULL)"
+        # ``regexp_count`` would build a list of the matches, a hundred bytes each. This needs two bytes.
+        twice, once = (f"octet_length(regexp_replace(response_body, {pattern}, '{mark}'))" for mark in ("xx", "x"))
+        return f"if({covered}, if(response_body RLIKE {pattern}, {twice} - {once}, 0L), NULL)"
 
 
 SEARCHES = (

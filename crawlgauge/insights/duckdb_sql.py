@@ -114,3 +114,15 @@ SELECT a.date, a.client, a.type,
 FROM resources a LEFT JOIN resources b ON b.date = a.date + INTERVAL 1 MONTH AND a.client = b.client
     AND a.url = b.url AND a.type IS NOT DISTINCT FROM b.type
 GROUP BY ALL"""
+
+_STANDING_VALUES = " UNION ALL ".join(
+    f"SELECT *, '{metric}' AS metric, {number('summary', key)} AS v FROM staged_pages WHERE is_root_page"
+    for metric, key in dict(bytesTotal="bytesTotal", bytesJs="bytesJS", reqTotal="reqTotal", ol="onLoad").items()
+)
+
+PAGE_PEER_STANDING = f"""
+SELECT metric, date, client, lens, page, value, count(*) OVER peer_group AS peers,
+    rank() OVER (peer_group ORDER BY value) - 1 AS smaller, 100 * smaller / peers AS percentile
+FROM (SELECT metric, date, client, page, max(v) AS value FROM ({_STANDING_VALUES}) WHERE v > 0 GROUP BY ALL)
+JOIN (SELECT DISTINCT date, client, page, lens FROM {HOME_PAGES}) USING (date, client, page)
+WINDOW peer_group AS (PARTITION BY metric, date, client, lens)"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.functions.lenses import LENSES
-from crawlgauge.insights import bodies, caching, headers, hosts, linkage, stylesheets, weight
+from crawlgauge.insights import bodies, caching, headers, hosts, linkage, standing, stylesheets, weight
 from crawlgauge.metrics.observations import REQUESTS
 from crawlgauge.sources.inputs import Inputs, read_tables
 from crawlgauge.sources.schemas import STAGED_CSS, STAGED_PAGES, STAGED_REQUESTS
@@ -52,6 +52,11 @@ def page_weight_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return weight.weight_regressions(*read_tables(spark, folder, STAGED_PAGES))
 
 
+def page_peer_standing(spark: SparkSession, folder: str) -> DataFrame:
+    """The percentile of every home page in each of its lenses, by weight, scripts, requests and load time."""
+    return standing.peer_standing(*read_tables(spark, folder, STAGED_PAGES), Scratch(spark))
+
+
 def quarterly_weight_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch the page weights of every crawl, then estimate their percentiles per quarter."""
     store = Store.temporary(spark)
