@@ -85,6 +85,11 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def matrix_of(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this package with its code. A worker keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))
