@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.llm.block_search import quantise, top_k
+from crawlgauge.llm.clustering import k_means
 from crawlgauge.llm.decontamination import find_leaks
 from crawlgauge.llm.kd_sharding import DOCUMENT_BYTES, assign_shards, fit_shard_tree
 from crawlgauge.llm.line_dedup import dedup_lines
 from crawlgauge.llm.lm_scoring import score_documents
+from crawlgauge.llm.merkle import build_manifest
 from crawlgauge.llm.packing import cut_pieces, pack_pieces
+from crawlgauge.llm.quality import train_quality
 from crawlgauge.llm.simhash import near_duplicate_groups
 from crawlgauge.llm.token_files import read_token_files, write_token_files
 from crawlgauge.llm.tokenizer import tokenizer_file
@@ -19,6 +22,7 @@ from crawlgauge.sources.scratch import Scratch
 FILE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
+MIN_QUALITY = 0.7
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -120,3 +124,34 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "chain.toxic AS toxic_probability",
         "chain.junk AS junk_probability",
     )
+
+
+def audit_digests(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """Whether each ``presented`` document belongs to the manifest of ``docs``, with a digest of its proof."""
+    siblings = "array_join(transform(proof, step -> step.left || step.right), '')"
+    audited = build_manifest(docs, Scratch(docs.sparkSession)).audit(presented)
+    return audited.selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, by a model that has seen the labels of three quarters."""
+    docs, held_out = read_table(spark, folder, "documents"), "(crc32(string(doc_id)) % 4 <=> 2)"
+    model = train_quality(docs, read_table(spark, folder, "labels").where(f"NOT {held_out}"))
+    return docs.select("doc_id", model.score().alias("score")).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {MIN_QUALITY}D) AS predicted"
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds of k-means, with distances and a digest of its centroid."""
+    found = k_means(quantise(read_table(spark, folder, "embeddings")), Scratch(spark), k=8, dimensions=64, seed=3)
+    clusters = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        f"{found.inertia}L AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")  # Eight rows.
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
