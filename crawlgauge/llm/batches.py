@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 # A task works on this much text at a time, and needs about ten times as much memory for it.
 SLICE_BYTES = 6 << 20
 
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of about equal size, each at most ``limit`` bytes plus one text."""
@@ -64,11 +66,11 @@ class Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits, in any script."""
+    """The lower-cased runs of letters and digits, in any script. In one without spaces, each character."""
     split = pc.ascii_split_whitespace(texts)
     chunks = Words.of(split.values, split.offsets.to_numpy())
     spaced = pc.replace_substring_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pM\pN]+", " ")
-    runs = pc.ascii_split_whitespace(spaced)
+    runs = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, _UNSPACED_CHARACTER, r" \0 "))
     filled = pc.binary_length(runs.values).to_numpy() > 0
     words = Words.of(runs.values.filter(filled), offsets_of(filled)[runs.offsets.to_numpy()])
     return Words(words.vocabulary, *chunks.expand(pa.ListArray.from_arrays(words.offsets, words.codes)))

@@ -9,36 +9,44 @@ sketch length, a little more than the shingles its largest item may lack, and it
 below which a document is sketched to probe it. A leak then always shows in the sketch, so the search
 misses nothing. Every candidate is verified on the words themselves.
 
-The index is broadcast in blocks of bounded size, and each block costs one scan. The first is searched
-in place, without a shuffle. Of any further ones only the finds are kept, and joined back once.
+The corpus is scanned once. A benchmark of a checked, small size is broadcast and searched in place.
+Of a larger one only a bitmap of bounded size is, which sifts the hashes that are joined to the sketches.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cache, partial
 from itertools import pairwise, starmap
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from crawlgauge.llm.batches import Words, broadcast, plain_words, slices
+from crawlgauge.llm.batches import Words, broadcast, offsets_of, plain_words, sliced, slices
 from crawlgauge.llm.columns import TEXT
-from crawlgauge.operators.frames import aggregate, union_all
+from crawlgauge.operators.frames import aggregate
+from crawlgauge.operators.spread import spread_join
 from crawlgauge.sources.scratch import Scratch
 
 # A candidate must share at least this many sketch values, which keeps stock phrases from matching.
 SPARE_HASHES = 3
 
+# The sifting bitmap has at most 32 MB. The fuller it is, the more hashes are joined in vain.
+_MAX_SIEVE_BITS = 1 << 28
+
 _LEAKS = "array<struct<item_id: bigint, containment: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Leaks = list[tuple[int | None, float]]
+
 
 def find_leaks(
     docs: DataFrame,
@@ -50,31 +58,25 @@ def find_leaks(
 ) -> DataFrame:
     """Per row: ``document`` (the row as it was) and its ``leaks``, each an item id and a containment.
 
-    ``items`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits, so
-    case, punctuation and layout hide nothing. A block of the index covers at most ``index_bytes``
-    of item text, plus one item.
+    ``items`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits, so case,
+    punctuation and layout hide nothing; in scripts without spaces every character is a word. An item
+    with fewer words than a shingle is one shingle, and has to occur whole. Items of at most
+    ``index_bytes`` in all are broadcast, which changes nothing but the speed.
 
-    Texts and items that are null or shorter than a shingle match nothing. Texts of any length are
+    Texts and items that are null or have no words match nothing. Texts of any length are
     searched whole. Each row is judged by its text alone, so ids may be null or repeated; repeated
     items count once. Without items nothing leaks, and without documents there are no rows. Other
     columns pass through inside ``document`` whatever their names.
     """
     if shingle_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("shingle_words must be positive and min_containment in (0, 1]")
-    searches = (
-        _leaks_in_text(broadcast(docs.sparkSession, ContainmentIndex(block, shingle_words, min_containment)))
-        for block in _item_blocks(items, scratch, index_bytes)
-    )
-    digest = F.expr(f"md5({TEXT}) AS digest")
-    first = next(searches, F.array().cast(_LEAKS))
-    rows = docs.select(F.struct("*").alias("document"), digest, first.alias("leaks"))
-    further = [
-        scratch.keep(docs.select(digest, F.explode(leaks).alias("leak")).distinct(), "leaks") for leaks in searches
-    ]
-    if further:
-        found = aggregate(union_all(further), ["digest"], more="collect_list(leak)")
-        rows = rows.join(scratch.keep(found, "leaks"), "digest", "left")
-        rows = rows.withColumn("leaks", F.expr("concat(leaks, nvl(more, array()))"))
+    rule = Containment(shingle_words, min_containment)
+    distinct = items.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
+    items = scratch.keep(distinct.withColumn("item", F.monotonically_increasing_id()), "items")
+    if items.selectExpr("nvl(sum(octet_length(text) + 8), 0)").first()[0] <= index_bytes:
+        rows = docs.select(F.struct("*").alias("document"), _searched_in_place(items, rule).alias("leaks"))
+    else:
+        rows = _searched_by_join(docs, items, rule, scratch)
     return rows.selectExpr("document", "array_distinct(sort_array(leaks)) AS leaks")
 
 
@@ -83,52 +85,81 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, scratch: Scratch, **set
     return find_leaks(docs, items, scratch, **settings).where("size(leaks) = 0").select("document.*")
 
 
+class Sketch(NamedTuple):
+    """An item's smallest shingle ``hashes``, of which a text that holds the item ``must_share`` so many."""
+
+    item: int
+    width: int
+    size_class: int
+    hashes: np.ndarray
+    must_share: int
+
+
+@dataclass(frozen=True)
+class Containment:
+    """What it takes for a text to hold an item."""
+
+    shingle_words: int
+    min_share: float
+
+    def sketches(self, items: Words) -> Iterator[Sketch]:
+        hashes = cache(partial(_shingle_hashes, _word_hashes(items)))
+        for item, (start, stop) in enumerate(pairwise(items.offsets.tolist())):
+            if width := min(self.shingle_words, stop - start):
+                distinct = np.unique(hashes(width)[start : stop - width + 1])
+                size_class = len(distinct).bit_length()
+                smallest = distinct[: self._may_lack(2**size_class - 1) + SPARE_HASHES]
+                yield Sketch(item, width, size_class, smallest, len(smallest) - self._may_lack(len(distinct)))
+
+    def verify(self, words: Words, text: int, items: Words, item_ids: list, candidates: Iterable[int]) -> Leaks:
+        """The (item id, containment) of those candidates that one of the texts really holds."""
+        present, leaks = cache(partial(_shingles, words, text)), []
+        for item in candidates:
+            width = min(self.shingle_words, int(items.offsets[item + 1] - items.offsets[item]))
+            wanted = _shingles(items, item, width)
+            if (shared := len(wanted & present(width))) >= len(wanted) - self._may_lack(len(wanted)):
+                leaks.append((item_ids[item], shared / len(wanted)))
+        return leaks
+
+    def _may_lack(self, shingles: int) -> int:
+        return shingles - max(1, ceil(shingles * self.min_share - 1e-9))
+
+
 class ContainmentIndex:
     """The sketches of some benchmark items, and their words for verification."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, min_containment: float):
+    def __init__(self, items: pa.Table, rule: Containment):
         self._item_ids = items["item_id"].to_pylist()
         self._words = plain_words(items["text"].combine_chunks())
-        self._width = shingle_words
-        self._min_containment = min_containment
-        hashes = _shingle_hashes(self._words, shingle_words)
-        by_size: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-        for item, (start, stop) in enumerate(pairwise(self._words.offsets)):
-            if stop - start >= shingle_words:
-                distinct = np.unique(hashes[start : stop - shingle_words + 1])
-                by_size[len(distinct).bit_length()][item] = distinct
-        self._partitions = [_SizePartition(members, min_containment) for members in by_size.values()]
-
-    def search(self, texts: pa.Array) -> list[list[tuple[int | None, float]]]:
+        self._rule = rule
+        by_size = defaultdict(list)
+        for sketch in rule.sketches(self._words):
+            by_size[sketch.width, sketch.size_class].append(sketch)
+        self._partitions = [(width, _SizePartition(members)) for (width, _), members in by_size.items()]
+
+    def search(self, texts: pa.Array) -> list[Leaks]:
         """For each text, the (item id, containment) of the items that it holds."""
         words = plain_words(texts)
-        hashes = _shingle_hashes(words, self._width)
-        candidates = defaultdict(list)
-        for partition in self._partitions:
-            for text, item in partition.candidates(words, hashes):
+        hashes = cache(partial(_shingle_hashes, _word_hashes(words)))
+        candidates = [[] for _ in range(len(texts))]
+        for width, partition in self._partitions:
+            for text, item in partition.candidates(words, hashes(width)):
                 candidates[text].append(item)
-        leaks = [[] for _ in range(len(texts))]
-        for text, items in candidates.items():
-            present = _shingles(words, text, self._width)
-            for item in items:
-                wanted = _shingles(self._words, item, self._width)
-                if (shared := len(wanted & present)) >= _needed(len(wanted), self._min_containment):
-                    leaks[text].append((self._item_ids[item], shared / len(wanted)))
-        return leaks
+        return [
+            items and self._rule.verify(words, text, self._words, self._item_ids, items)
+            for text, items in enumerate(candidates)
+        ]
 
 
 class _SizePartition:
     """An inverted index of the smallest shingle hashes of items of about the same size."""
 
-    def __init__(self, members: dict[int, np.ndarray], min_containment: float):
-        may_lack = {item: len(hashes) - _needed(len(hashes), min_containment) for item, hashes in members.items()}
-        length = max(may_lack.values()) + SPARE_HASHES
-        sketches = {item: hashes[:length] for item, hashes in members.items()}
-        self._must_share = {item: len(sketch) - may_lack[item] for item, sketch in sketches.items()}
-        values = np.concatenate(list(sketches.values()))
+    def __init__(self, sketches: list[Sketch]):
+        self._must_share = {sketch.item: sketch.must_share for sketch in sketches}
+        values = np.concatenate([sketch.hashes for sketch in sketches])
         order = np.argsort(values)
         self._values = values[order]
-        self._items = np.repeat(list(sketches), [len(sketch) for sketch in sketches.values()])[order]
+        self._items = np.repeat(list(self._must_share), [len(sketch.hashes) for sketch in sketches])[order]
         # One flag per hash prefix, mostly unset, spares nearly all probes the binary search.
         prefix_bits = len(values).bit_length() + 5
         self._shift = np.uint64(64 - prefix_bits)
@@ -149,14 +180,82 @@ class _SizePartition:
             yield from ((text, item) for item, count in shared.items() if count >= self._must_share[item])
 
 
-def _needed(shingles: int, min_containment: float) -> int:
-    return max(1, ceil(shingles * min_containment - 1e-9))
+def _searched_in_place(items: DataFrame, rule: Containment) -> Column:
+    index = broadcast(items.sparkSession, ContainmentIndex(items.toArrow(), rule))
+
+    @F.arrow_udf(_LEAKS)
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array([leaks for part in slices(texts) for leaks in index.value.search(texts[part])], _ARROW_LEAKS)
+
+    return search(F.expr(TEXT))
 
 
-def _shingle_hashes(words: Words, width: int) -> np.ndarray:
-    """The hash of the shingle at each position. Those that run into the next text do no harm."""
+def _searched_by_join(docs: DataFrame, items: DataFrame, rule: Containment, scratch: Scratch) -> DataFrame:
+    """Rows meet their finds again by a number of their own, so copies of a text are no hot key."""
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            if sketches := list(rule.sketches(plain_words(batch["text"]))):
+                places, widths, _, hashes, must_share = zip(*sketches)
+                numbers, signed = batch["item"].take(list(places)), [values.view(np.int64) for values in hashes]
+                yield pa.record_batch({"item": numbers, "width": widths, "must_share": must_share, "hashes": signed})
+
+    @F.arrow_udf(_LEAKS)
+    def verify(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        leaks = []
+        for part in slices(texts):
+            listed, words = candidates[part].flatten(), plain_words(texts[part])
+            wanted = plain_words(listed.field("text")), listed.field("item_id").to_pylist()
+            bounds = pairwise(offsets_of(candidates[part].value_lengths().to_numpy()))
+            leaks += (rule.verify(words, text, *wanted, range(*own)) for text, own in enumerate(bounds))
+        return pa.array(leaks, _ARROW_LEAKS)
+
+    sketched = items.mapInArrow(post, "item long, width long, must_share long, hashes array<long>")
+    postings = scratch.keep(sketched.selectExpr("* EXCEPT (hashes)", "explode(hashes) AS hash"), "postings")
+    numbered = F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")
+    rows = scratch.keep(docs.select(*numbered, _sifted_hashes(postings).alias("hashes")), "documents")
+
+    hits = spread_join(rows.selectExpr("row", "explode(hashes) AS hash"), postings, ["hash"], "row")
+    candidates = aggregate(hits, ["row", "item", "must_share"], shared="count(*)").where("shared >= must_share")
+    with_words = spread_join(scratch.keep(candidates, "candidates"), items, ["item"], "row")
+    wanted = aggregate(with_words, ["row"], items="collect_list(struct(item_id, text))")
+    suspects = rows.select("row", "document.text").join(wanted, "row")
+    found = scratch.keep(suspects.select("row", verify(F.expr(TEXT), "items").alias("leaks")), "leaks")
+    return rows.join(found, "row", "left").selectExpr("document", "coalesce(leaks, array()) AS leaks")
+
+
+def _sifted_hashes(postings: DataFrame) -> Column:
+    """The distinct shingle hashes of ``text`` that may be in a sketch."""
+    count, widths = postings.selectExpr("count(*)", "collect_set(width)").first()
+    mask = min(_MAX_SIEVE_BITS, 512 << count.bit_length()) - 1
+    marked = postings.selectExpr(f"shiftright(hash & {mask}, 6) AS word", "shiftleft(1L, int(hash & 63)) AS bit")
+    words = aggregate(marked, ["word"], bits="bit_or(bit)").toArrow()
+    bitmap = np.zeros(mask // 64 + 1, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    sieve = postings.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("array<long>")
+    def sift(texts: pa.Array) -> pa.Array:
+        passed = [set() for _ in range(len(texts))]
+        for part in slices(texts):
+            split = plain_words(texts[part])
+            for hashes in map(partial(_shingle_hashes, _word_hashes(split)), widths):
+                hashes = hashes.view(np.int64)
+                positions = np.flatnonzero(sieve.value[(hashes & mask) >> 6] >> (hashes & 63) & 1)
+                for text, value in zip(split.text_at(positions).tolist(), hashes[positions].tolist()):
+                    passed[part.start + text].add(value)
+        return pa.array(map(list, passed), pa.list_(pa.int64()))
+
+    return sift(F.expr(TEXT))
+
+
+def _word_hashes(words: Words) -> np.ndarray:
     spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    of_words = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
+
+
+def _shingle_hashes(of_words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the shingle at each position. Those that run into the next text do no harm."""
     hashes = np.zeros(max(0, len(of_words) - width + 1), np.uint64)
     for place in range(width):
         hashes += of_words[place : place + len(hashes)]
@@ -168,27 +267,3 @@ def _shingles(words: Words, text: int, width: int) -> set[tuple[str, ...]]:
     codes = words.codes[words.offsets[text] : words.offsets[text + 1]]
     spelled = words.vocabulary.take(codes).to_numpy(zero_copy_only=False).tolist()
     return set(zip(*(spelled[place:] for place in range(width))))
-
-
-def _leaks_in_text(index: Broadcast) -> Column:
-    @F.arrow_udf(_LEAKS)
-    def search(texts: pa.Array) -> pa.Array:
-        return pa.array([leaks for part in slices(texts) for leaks in index.value.search(texts[part])], _ARROW_LEAKS)
-
-    return search(F.expr(TEXT))
-
-
-def _item_blocks(items: DataFrame, scratch: Scratch, limit: int) -> Iterable[pa.Table]:
-    """The distinct items, dealt by hash into blocks whose measured sizes are within the limit."""
-    distinct = items.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
-    sized = distinct.selectExpr("*", "octet_length(text) + 8 AS bytes", "xxhash64(item_id, text) AS hash")
-    sized = scratch.keep(sized, "items")
-    total, longest = sized.selectExpr("nvl(sum(bytes), 0)", "max(bytes)").first()
-    blocks = ceil(total / limit)
-    while blocks > 1:
-        sizes = aggregate(sized.withColumn("block", F.pmod("hash", blocks)), ["block"], bytes="sum(bytes)")
-        if sizes.where(F.col("bytes") > limit + longest).isEmpty():
-            break
-        blocks += ceil(blocks / 4)
-    for block in range(blocks):
-        yield sized.where(F.pmod("hash", blocks) == block).select("item_id", "text").toArrow()

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 import pytest
 
@@ -17,13 +18,20 @@ def benchmark(spark, items):
 
 
 def brute_force(docs, items):
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", text.lower())
-        return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
-
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
-    present = [(doc_id, shingles(text)) for doc_id, text in docs]
-    shares = [(doc_id, item_id, len(item & doc) / len(item)) for doc_id, doc in present for item_id, item in wanted]
+    def words_of(text):
+        return re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", text.lower())
+
+    @cache
+    def shingles(text, width):
+        words = words_of(text)
+        return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
+
+    shares = [
+        (doc_id, item_id, len(shingles(item, width) & shingles(doc, width)) / len(shingles(item, width)))
+        for item_id, item in items
+        if (width := min(5, len(words_of(item))))
+        for doc_id, doc in docs
+    ]
     return sorted(found for found in shares if found[2] >= 0.8)
 
 
@@ -40,7 +48,11 @@ def test_the_sample_corpus_is_searched_completely_without_a_shuffle(spark, corpu
     assert "Exchange" not in plan_of(result) and plan_of(result).count("EvalPython") == 1
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 3000], ids=["one_block", "several_blocks"])
+@pytest.fixture(params=[1 << 20, 0], ids=["broadcast", "joined"])
+def index_bytes(request):
+    return request.param
+
+
 def test_no_leak_near_the_threshold_is_missed_at_any_item_size(spark, scratch, index_bytes):
     draw = random.Random(1)
     items = [(words, prose(words, words)) for words in (5, 6, 9, 14, 19, 20, 36, 54, 130, 260, 700)]
@@ -54,6 +66,16 @@ def test_no_leak_near_the_threshold_is_missed_at_any_item_size(spark, scratch, i
     assert 200 < len(expected) < 550 and pairs(found, "document.doc_id") == expected
 
 
+def test_items_shorter_than_a_shingle_and_without_spaces_are_found(spark, scratch, index_bytes):
+    chinese = "下列哪一种气体在空气中的含量最高请选择正确答案"
+    items = list(enumerate(["Photosynthesis", "Moby Dick", "wrote Moby Dick", "Who wrote Moby Dick?", chinese, "气体"]))
+    texts = [f"{prose(1, 500)} WHO wrote Moby-Dick", "who wrote moby", "dick photosynthesis2", "photosynthesis!"]
+    rows = list(enumerate([*texts, chinese, f"第1题：{chinese[:-2]}。其他内容", chinese[::-1]]))
+    found = find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, items), scratch, index_bytes=index_bytes)
+    expected = brute_force(rows, items)
+    assert len(expected) == 8 and pairs(found, "document.doc_id") == expected
+
+
 def test_layout_hides_nothing_and_neighbouring_documents_do_not_add_up(spark, scratch):
     item = "Où est la gare, s'il vous plaît? Tout droit, puis à gauche."
     rows = [
@@ -67,14 +89,14 @@ def test_layout_hides_nothing_and_neighbouring_documents_do_not_add_up(spark, sc
     assert pairs(found, "document.doc_id") == [(1, None, 1.0), (1, 8, 1.0)]
 
 
-def test_odd_rows_and_items(spark, scratch):
+def test_odd_rows_and_items(spark, scratch, index_bytes):
     items = benchmark(spark, [(1, None), (2, ""), (3, "two words"), (4, prose(8, 20)), (5, prose(9, 20))])
-    clean = [row for row in ODD_ROWS if row[1] not in (prose(8, 40), prose(9, 40))]
-    kept = drop_contaminated(documents(spark, ODD_ROWS), items, scratch)
+    clean = [row for row in ODD_ROWS if row[1] not in (prose(8, 40), prose(9, 40), "two words")]
+    kept = drop_contaminated(documents(spark, ODD_ROWS), items, scratch, index_bytes=index_bytes)
     assert_same_rows(rows_of(kept), rows_of(documents(spark, clean)))
 
 
-def test_empty_tables(spark, scratch):
-    assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, []), scratch).count() == len(ODD_ROWS)
-    assert drop_contaminated(documents(spark, [(1, None)]), benchmark(spark, [(1, None)]), scratch).count() == 1
-    assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1, 9))]), scratch).isEmpty()
+def test_empty_tables(spark, scratch, index_bytes):
+    for rows, items in ((ODD_ROWS, []), ([(1, None)], [(1, None)]), ([], [(1, prose(1, 9))])):
+        kept = drop_contaminated(documents(spark, rows), benchmark(spark, items), scratch, index_bytes=index_bytes)
+        assert kept.count() == len(rows)
