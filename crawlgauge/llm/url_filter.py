@@ -1,8 +1,8 @@
 """Judging URLs by a tree of path templates per host, under hand-written rules.
 
 Sites make pages from patterns, and pages of one pattern are alike: ``/tag/*/page/{n}`` is filler on
-a host whose ``/article/{n}`` is prose. The tree is grown one path level at a time, for all hosts at
-once, and names each branch in one of these ways:
+a host whose ``/article/{n}`` is prose. The tree is grown for all hosts at once and to any depth, from
+fork to fork: a stretch of any length without one is a single step. Each branch is named in one of these ways:
 
     {n} {id}   a number; a long hexadecimal or dashed identifier
     *          a variable segment: too few URLs share it to be part of the site's structure
@@ -31,7 +31,8 @@ _IDENTIFIER = r"(?i)(?<![0-9a-z-])(?=[a-f-]*[0-9])[0-9a-f-]{16,}+(?![a-z])"
 _SHAPE = f"regexp_replace(regexp_replace(path, r'{_IDENTIFIER}', '{{id}}'), '[0-9]+', '{{n}}')"
 _SEGMENTS = "regexp_extract_all(shape, '[^/]+', 0)"
 _MARKUP_AND_SPACE = r"(?is)\s+|<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>"
-_BRANCH = ["host", "template", "segment"]
+_NODE = ["host", "template"]
+_BRANCH = [*_NODE, "segment"]
 _TOTALS = {name: f"sum({name})" for name in ("urls", "labelled", "bad")}
 
 
@@ -50,14 +51,12 @@ class TreeSettings:
     Attributes:
         min_support: URLs that a segment needs to stay literal, and labels that a branch needs to merge.
         max_z: Branches are alike if a two-proportion test of their bad shares stays within this.
-        max_depth: Deeper segments are variable, and are written ``**`` together.
         smoothing: The weight, in labels, that pulls a template towards the bad share of all URLs.
         min_purity: The smoothed bad share from which a template with labels is rejected.
     """
 
     min_support: int = 5
     max_z: float = 1.96
-    max_depth: int = 8
     smoothing: float = 2.0
     min_purity: float = 0.7
 
@@ -119,15 +118,17 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 def _templates(located: DataFrame, scratch: Scratch, settings: TreeSettings) -> DataFrame:
     """For each ``host`` and path ``shape``: its ``template``, that one's ``purity``, and ``rejected``."""
     counts = aggregate(located, ["host", "shape"], urls="count(*)", labelled="count(bad)", bad="count_if(bad)")
-    shapes = scratch.keep(counts.selectExpr("*", f"{_SEGMENTS} AS segments", "'' AS template"), "shapes")
-    depth, prior = shapes.selectExpr(
-        "nvl(max(size(segments)), 0)", "double(nvl(try_divide(sum(bad), sum(labelled)), 0))"
-    ).first()
-    for level in range(min(depth, settings.max_depth)):
-        shapes = scratch.keep(_descend(shapes, level, scratch, settings), "shapes")
-
-    ending = f"CASE WHEN size(segments) > {settings.max_depth} THEN '/**' WHEN template = '' THEN '/' ELSE '' END"
-    shapes = shapes.withColumn("template", F.expr(f"template || {ending}"))
+    growing = scratch.keep(counts.selectExpr("*", f"{_SEGMENTS} AS rest", "'' AS template"), "shapes")
+    (prior,) = growing.selectExpr("double(nvl(try_divide(sum(bad), sum(labelled)), 0))").first()
+    finished = []
+    while True:
+        advanced = scratch.keep(_advance_to_forks(growing, settings), "shapes")
+        finished.append(advanced.where("size(rest) = 0"))
+        if (at_forks := advanced.where("size(rest) > 0")).isEmpty():
+            break
+        growing = scratch.keep(_descend(at_forks, scratch, settings), "shapes")
+
+    shapes = union_all(finished).withColumn("template", F.expr("if(template = '', '/', template)"))
     purity = (F.col("bad") + settings.smoothing * prior) / F.nullifzero(F.col("labelled") + settings.smoothing)
     rejected = (F.col("labelled") > 0) & (purity >= settings.min_purity)
     verdicts = aggregate(shapes, ["host", "template"], **_TOTALS).select(
@@ -136,17 +137,33 @@ def _templates(located: DataFrame, scratch: Scratch, settings: TreeSettings) ->
     return spread_join(shapes.select("host", "shape", "template"), verdicts, ["host", "template"], "shape")
 
 
-def _descend(shapes: DataFrame, level: int, scratch: Scratch, settings: TreeSettings) -> DataFrame:
+def _advance_to_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move segments from each shape's ``rest`` to its ``template``, for as long as its node has only one branch."""
+    segments = shapes.selectExpr(*_NODE, "urls", "posexplode(rest) AS (level, segment)")
+    branches = aggregate(segments, [*_BRANCH, "level"], urls="sum(urls)")
+    name = _generalised(settings)
+    levels = aggregate(branches, [*_NODE, "level"], name=f"min({name})", forks=f"min({name}) <> max({name})")
+    until_fork = "coalesce(min(if(forks, level, NULL)), max(level) + 1)"
+    in_order = "sort_array(collect_list(struct(level, name))).name"
+    stretches = aggregate(levels, _NODE, stretch=f"slice({in_order}, 1, {until_fork})")
+    longer = F.expr("array_join(concat(array(template), slice(nvl(stretch, array()), 1, size(rest))), '/')")
+    shorter = F.expr("slice(rest, size(nvl(stretch, array())) + 1, size(rest))")
+    joined = spread_join(shapes, stretches, _NODE, "shape", "left")
+    return joined.withColumns({"template": longer, "rest": shorter}).drop("stretch")
+
+
+def _descend(shapes: DataFrame, scratch: Scratch, settings: TreeSettings) -> DataFrame:
     """Extend each shape's ``template`` by the name of the branch that its next segment takes."""
-    shapes = shapes.selectExpr("*", f"get(segments, {level}) AS segment")
-    below = f"slice(segments, {level + 2}, {settings.max_depth})"
-    layout = F.expr(f"concat_ws('', transform({below}, part -> '/' || regexp_extract(part, '[{{](n|id)[}}]')))")
-    literal = _branches(shapes.where("segment IS NOT NULL").withColumn("layout", layout))
-    generalised = literal.withColumn("segment", F.expr(f"if(urls < {settings.min_support}, '*', segment)"))
+    shapes = shapes.withColumns({"segment": F.expr("rest[0]"), "rest": F.expr("slice(rest, 2, size(rest))")})
+    layout = F.expr("concat_ws('', transform(rest, part -> '/' || regexp_extract(part, '[{](n|id)[}]')))")
+    generalised = _branches(shapes.withColumn("layout", layout)).withColumn("segment", F.expr(_generalised(settings)))
     branches = scratch.keep(_branches(generalised), "branches")
     named = spread_join(shapes, _merged_names(branches, scratch, settings), _BRANCH, "shape", "left")
-    longer = "if(segment IS NULL, template, concat(template, '/', nvl(name, '*')))"
-    return named.withColumn("template", F.expr(longer)).drop("segment", "name")
+    return named.withColumn("template", F.expr("concat(template, '/', nvl(name, '*'))")).drop("segment", "name")
+
+
+def _generalised(settings: TreeSettings) -> str:
+    return f"if(urls < {settings.min_support}, '*', segment)"
 
 
 def _branches(rows: DataFrame) -> DataFrame:
