@@ -6,6 +6,8 @@ distinct ones are linked by ``pigeonhole.close_pairs``, and a group is whatever
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -25,6 +27,10 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# A text is read in pieces of about this many bytes, which end between words.
+_PIECE_BYTES = 1 << 18
+_GAP = re.compile(rb"\s|\Z")
+
 # Tells apart rows that share an id, or have none.
 _VERSION = "xxhash64(string(text)) AS version"
 
@@ -35,11 +41,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     Words lie between ASCII white space, with A-Z in lower case. Repeated shingles all count. A text
     with fewer words than a shingle is one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = zip(*(islice(words, place, None) for place in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, shingles = np.zeros(64, np.int64), 0
+    for hashes in _shingle_hashes(text, shingle_words):
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint32)
+        shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > shingles // 2).tobytes(), "little", signed=True)
+
+
+def _shingle_hashes(text: bytes, width: int) -> Iterator[np.ndarray]:
+    """The hashes piece by piece, so that the memory beside the text itself does not grow with it."""
+    words, start, has_shingles = [], 0, False
+    while start < len(text):
+        stop = _GAP.search(text, start + _PIECE_BYTES).end()
+        words, start = words[max(0, len(words) - width + 1) :] + text[start:stop].lower().split(), stop
+        has_shingles |= len(words) >= width
+        shingles = zip(*(islice(words, place, None) for place in range(width)))
+        yield np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+    if words and not has_shingles:
+        yield np.array([xxh64_intdigest(b" ".join(words), HASH_SEED)], "<u8")
 
 
 def near_duplicate_groups(

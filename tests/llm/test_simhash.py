@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from crawlgauge.llm.pigeonhole import Part, allocate_thresholds, best_part_count, close_pairs, group_bits
 from crawlgauge.llm.queries import simhash_groups
-from crawlgauge.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from crawlgauge.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.scratch import Scratch
 from tests.comparison import assert_same_rows, rows_of, values_of
@@ -27,6 +27,13 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 1000])
+def test_reading_in_pieces_loses_no_shingle_between_them(monkeypatch, piece_bytes):
+    monkeypatch.setattr("crawlgauge.llm.simhash._PIECE_BYTES", piece_bytes)
+    for text in [*(text or "" for _, text in ODD_ROWS), "a b c", "a" + " " * 50 + "b"]:
+        assert fingerprint(text.encode()) == signed(plain_fingerprint(text))
+
+
 def test_the_sample_corpus_has_the_groups_of_all_pairs(spark, corpus, texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     groups = {doc_id: {doc_id} for doc_id in prints}
