@@ -1,6 +1,8 @@
-"""Line deduplication, against SQL and by hand."""
+"""Line deduplication, against SQL, a plain version and rows worked out by hand."""
 
 import re
+from collections import defaultdict
+from hashlib import sha256
 
 from crawlgauge.llm.duckdb_sql import DEDUPLICATED_LINES
 from crawlgauge.llm.line_dedup import dedup_lines
@@ -19,6 +21,21 @@ def test_the_sample_corpus_matches_its_sql_without_python(spark, corpus):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_the_sample_corpus_matches_a_plain_version(spark, corpus, texts):
+    split, holders = {doc_id: text.encode().split(b"\n") for doc_id, text in texts.items()}, defaultdict(set)
+    for doc_id, lines in split.items():
+        for line in lines:
+            holders[line.strip().lower()].add(doc_id)
+
+    def stays(doc_id, key):
+        return len(key.decode()) < 40 or len(holders[key]) < 5 or doc_id == max(holders[key])
+
+    kept = {doc_id: [line for line in split[doc_id] if stays(doc_id, line.strip().lower())] for doc_id in sorted(split)}
+    assert values_of(deduplicated_lines(spark, corpus), "doc_id", "n_dropped", "kept_sha256") == [
+        (doc_id, len(split[doc_id]) - len(rest), sha256(b"\n".join(rest)).hexdigest()) for doc_id, rest in kept.items()
+    ]
+
+
 def test_a_shared_line_stays_only_in_the_largest_id(spark, scratch):
     rows = [
         (1, FOOTER),
