@@ -3,11 +3,13 @@
 Every stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the folder
 that holds ``labels`` and ``benchmark``. All but the last return the columns they were given, whatever
 those are called. An empty table passes through all of them. Null, empty and very long texts, and
-null or repeated ids, are treated as each operator's docstring says.
+null or repeated ids, are treated as each operator's docstring says. A stage's result reads from its
+``scratch``; a caller that passes one can remove it once that result is written.
 
     spark-submit corpus_pipeline.py CORPUS OUTPUT
 
-keeps every stage's result under OUTPUT. Started again after a stop, it skips the finished stages.
+keeps every stage's result under OUTPUT, and then the assembled sequences. Started again after a stop, it
+skips the finished stages.
 """
 
 from argparse import ArgumentParser
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.llm.decontamination import drop_contaminated
 from crawlgauge.llm.line_dedup import dedup_lines
-from crawlgauge.llm.packing import cut_pieces, pack_pieces
+from crawlgauge.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from crawlgauge.llm.queries import PACKING_TOKENIZER, fit_toxicity_model, read_table
 from crawlgauge.llm.simhash import drop_near_duplicates
 from crawlgauge.llm.stages import StagedRun
@@ -28,35 +30,45 @@ from crawlgauge.session import build_session
 from crawlgauge.sources.scratch import Scratch
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:
     """Drop what a chain, learned from the folder's labelled documents, finds toxic. Without labels all stay."""
     model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, ["toxic"])
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_repeated_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Drop boilerplate lines and bring ``n_chars`` up to date. Every row stays, even if emptied."""
-    cleaned, document = dedup_lines(docs, Scratch(spark)), F.col("document")
+    cleaned, document = dedup_lines(docs, scratch or Scratch(spark)), F.col("document")
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_dropped") > 0, F.length(document.text)).otherwise(document.n_chars)
         cleaned = cleaned.withColumn("document", document.withField("n_chars", length))
     return cleaned.select("document.*")
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Keep the row with the smallest id of each SimHash group. Texts without words are one group."""
-    return drop_near_duplicates(docs, Scratch(spark), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, scratch or Scratch(spark), shingle_words=3, max_distance=2)
 
 
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of a benchmark item's five-word shingles."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), Scratch(spark))
+def remove_benchmark_leaks(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Drop the documents that hold 80% of a benchmark item's five-word shingles, or all of a shorter item."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), scratch or Scratch(spark))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ``ids`` and its place in a 2048-token sequence."""
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None) -> DataFrame:
+    """Every piece of every document, with its token ``ids`` and its place in a 2048-token sequence.
+
+    A null or empty text is one piece, of just the end id, and a long one is cut. Every row is packed,
+    also with a null or repeated id. Columns other than ``doc_id`` and ``text`` are left behind.
+    """
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), Scratch(spark))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), scratch or Scratch(spark))
 
 
 STAGES = [
@@ -70,12 +82,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to scratch space and read again."""
-    return build(spark, sf_dir, Scratch(spark).folder("corpus"))
+    staged = StagedRun(spark, Scratch(spark).folder("corpus"))
+    return staged.complete(STAGES, read_table(spark, sf_dir, "documents"), sf_dir)
 
 
 def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """``run``, with the results kept in ``output``. Stages that are finished there are not repeated."""
-    return StagedRun(spark, output).complete(STAGES, read_table(spark, sf_dir, "documents"), sf_dir)
+    """The stages, and then whole sequences for a trainer, kept in ``output``. What is finished there is not redone."""
+    assembly = ("sequences", lambda spark, pieces, sf_dir, scratch: assemble_sequences(pieces))
+    return StagedRun(spark, output).complete([*STAGES, assembly], read_table(spark, sf_dir, "documents"), sf_dir)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
