@@ -2,6 +2,7 @@
 
 Every attempt at a stage writes a folder of its own. Only when that is complete does it enter the
 run's journal, which is swapped in one step. What a killed attempt leaves behind is never read.
+A stage gets scratch space for its intermediate tables, which is removed as soon as its result is written.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.sources.files import FileSystem
+from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 
-Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str, Scratch], DataFrame]]
 
 
 class Finished(NamedTuple):
@@ -50,8 +52,9 @@ class StagedRun:
         for name, stage in stages[len(done) :]:
             table = f"{name}-{uuid4().hex[:8]}"
             path = f"{self._store.root}/{table}"
-            result = stage(self._spark, docs, folder)
-            result.write.parquet(path)
+            with Scratch(self._spark) as scratch:
+                result = stage(self._spark, docs, folder, scratch)
+                result.write.parquet(path)
             docs = self._spark.read.schema(result.schema).parquet(path)
             done.append(Finished(name, table, docs.count()))
             self._store.note("finished", [entry._asdict() for entry in done])

@@ -1,5 +1,6 @@
 """The corpus pipeline on planted cases. The offensive word is made up for the test."""
 
+from pathlib import Path
 from zlib import crc32
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from corpus_pipeline import STAGES, main, run
 from crawlgauge.llm.stages import StagedRun
+from crawlgauge.sources.scratch import shared_folder
 from tests.comparison import rows_of, values_of
 from tests.llm.samples import CLASHING_NAMES, ODD_ROWS, documents, prose
 from tests.llm.test_packing import plain_pieces
@@ -18,7 +20,7 @@ CLEAN = {number: prose(number, 80) for number in range(100, 200)}
 TOXIC = {number: f"{prose(number, 80)} grobnik" for number in range(200, 230)}
 WITH_PASSAGE = {number: f"{prose(number, 80)}\n{PASSAGE}" for number in range(300, 306)}
 COPIES = {400: CLEAN[100], 401: CLEAN[100].upper(), 299: f"{PASSAGE}\n{CLEAN[101]}"}
-LEAKING = {500: f"{prose(500, 3000)} {QUESTION} {prose(501, 50)}"}
+LEAKING = {500: f"{prose(500, 3000)} {QUESTION} {prose(501, 50)}", 502: f"{prose(502, 80)} Who wrote Moby Dick"}
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,7 @@ def folder(tmp_path_factory):
             {"doc_id": n, "text": text, "lang": "en", "source": None, "n_chars": len(text)} for n, text in texts.items()
         ],
         "labels": [{"doc_id": n, "quality": 1, "toxic": int(n in TOXIC)} for n in texts if n % 3],
-        "benchmark": [{"item_id": 1, "text": QUESTION}],
+        "benchmark": [{"item_id": 1, "text": QUESTION}, {"item_id": 2, "text": "Who wrote Moby Dick?"}],
     }
     path = tmp_path_factory.mktemp("corpus")
     for name, rows in tables.items():
@@ -58,26 +60,29 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, folder):
 
 
 def test_the_command_resumes_after_the_last_finished_stage(spark, folder, tmp_path, capsys):
-    def only_clean(spark, docs, sf_dir):
+    def only_clean(spark, docs, sf_dir, scratch):
         return docs.where("doc_id < 150")
 
-    def dies_while_writing(spark, docs, sf_dir):
+    def dies_while_writing(spark, docs, sf_dir, scratch):
         return docs.selectExpr("if(doc_id < 140, doc_id, raise_error('stopped')) AS doc_id")
 
     *earlier, last = dict(STAGES)
-    stages = [*((name, only_clean) for name in earlier), (last, dies_while_writing)]
+    stages = [*((name, only_clean) for name in earlier), (last, dies_while_writing), ("sequences", None)]
     staged, docs = StagedRun(spark, str(tmp_path)), spark.read.parquet(f"{folder}/documents.parquet")
     with pytest.raises(Exception, match="stopped"):
         staged.complete(stages, docs, folder)
     before = staged.finished()
     assert [(done.stage, done.rows) for done in before] == [(name, 50) for name in earlier]
 
+    in_shared_folder = set(Path(shared_folder(spark)).iterdir())
     main([folder, str(tmp_path)])
-    *unchanged, packed = staged.finished()
+    assert set(Path(shared_folder(spark)).iterdir()) == in_shared_folder
+    *unchanged, packed, sequences = staged.finished()
+    assert sequences.rows == len(set(values_of(staged.read(packed), "sequence_id")))
     assert unchanged == before
     assert values_of(staged.read(packed), "doc_id") == list(range(100, 150))
     assert f"packing: 50 rows in {tmp_path}/{packed.table}" in capsys.readouterr().out
-    assert staged.complete(stages, docs, f"{folder}/").count() == 50
+    assert staged.complete(stages, docs, f"{folder}/").count() == sequences.rows
 
     for other_stages, other_folder in ((stages[1:], folder), (stages, f"{folder}/other")):
         with pytest.raises(ValueError, match="output of its own"):
