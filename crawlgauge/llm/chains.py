@@ -2,12 +2,12 @@
 
 A later model must learn how far to trust an earlier one on unseen text. It is therefore trained on
 out-of-fold predictions, never on the true labels or on predictions for rows that were learned from
-(Read et al. 2011; Senge, del Coz and Huellermeier 2013).
+(Read et al. 2011; Senge, del Coz and Huellermeier 2013). The same predictions choose each threshold.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -18,6 +18,9 @@ _TOLERANCE = 0.02
 _SMOOTHING_ROWS = 4
 _RIDGE = 0.3
 
+# Letting an offensive text through is as bad as rejecting this many harmless ones.
+_COST_OF_A_MISS = 2
+
 
 @dataclass(frozen=True)
 class Features:
@@ -39,11 +42,12 @@ class Features:
 
 @dataclass(frozen=True)
 class Linear:
-    """One logistic model."""
+    """One logistic model, and the probability above which it says yes."""
 
     term_weights: np.ndarray
     number_weights: np.ndarray
     bias: float
+    threshold: float = 0.5
 
     def predict(self, features: Features) -> np.ndarray:
         of_terms = np.bincount(features.rows, self.term_weights[features.terms], len(features.numbers))
@@ -63,12 +67,23 @@ def fit_chain(features: Features, labels: np.ndarray, folds: np.ndarray, penalty
     """A model per column of ``labels``, which holds 0, 1, or NaN where a row is not labelled."""
     chain = []
     for category in labels.T:
-        chain.append(_fit(features, category, ~np.isnan(category), penalty))
-        if len(chain) < labels.shape[1]:
-            features = features.with_number(out_of_fold(features, category, folds, penalty))
+        unseen = out_of_fold(features, category, folds, penalty)
+        model = _fit(features, category, ~np.isnan(category), penalty)
+        chain.append(replace(model, threshold=best_threshold(unseen, category)))
+        features = features.with_number(unseen)
     return chain
 
 
+def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
+    """The one at which misses and false alarms cost least; among equals, the nearest to a half."""
+
+    def cost(threshold: float) -> tuple[float, float]:
+        flagged = probabilities > threshold
+        return _COST_OF_A_MISS * np.sum(labels[~flagged] == 1) + np.sum(labels[flagged] == 0), abs(threshold - 0.5)
+
+    return min((step / 20 for step in range(1, 20)), key=cost)
+
+
 def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray, penalty: float) -> np.ndarray:
     """Each row's probability by a model that has seen no label of the row's fold."""
     probabilities = np.zeros(len(labels))

@@ -15,7 +15,7 @@ from crawlgauge.llm.quality import train_quality
 from crawlgauge.llm.simhash import near_duplicate_groups
 from crawlgauge.llm.token_files import read_token_files, write_token_files
 from crawlgauge.llm.tokenizer import tokenizer_file
-from crawlgauge.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
+from crawlgauge.llm.toxicity import ToxicityModel, train_toxicity
 from crawlgauge.llm.url_filter import Rule, judge_urls, label_junk
 from crawlgauge.sources.scratch import Scratch
 
@@ -120,7 +120,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity_model(docs, read_table(spark, folder, "labels"))
     return docs.select("doc_id", model.probabilities().alias("chain")).selectExpr(
         "doc_id",
-        f"chain.toxic > {THRESHOLD} AS toxic",
+        f"chain.toxic > {model.threshold('toxic')} AS toxic",
         "chain.toxic AS toxic_probability",
         "chain.junk AS junk_probability",
     )

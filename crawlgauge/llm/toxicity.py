@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from crawlgauge.llm.batches import Words, plain_words, sliced, slices
+from crawlgauge.llm.batches import Words, matrix_of, plain_words, sliced, slices
 from crawlgauge.llm.chains import Features, Linear, fit_chain, predict_chain
 from crawlgauge.llm.columns import DOC_ID, TEXT
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.scratch import Scratch
 
-THRESHOLD = 0.5
-
 # Stems of these lengths let a word vouch for its inflections.
 _STEM_LENGTHS = (4, 6)
 _STYLE_CHARACTERS = (ascii_uppercase.encode(), digits.encode(), punctuation.encode())
@@ -41,6 +39,10 @@ class ToxicityModel:
     terms: pa.Array
     chain: list[Linear]
 
+    def threshold(self, category: str) -> float:
+        """The probability above which a text is in the category, as chosen on out-of-fold predictions."""
+        return self.chain[self.categories.index(category)].threshold
+
     def probabilities(self) -> Column:
         """A struct with the probability of each category, from the whole of the column ``text``.
 
@@ -50,7 +52,8 @@ class ToxicityModel:
 
         @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in self.categories]))
         def classify(texts: pa.Array) -> pa.Array:
-            parts = [predict_chain(self.chain, _features(texts[part], self.terms)) for part in slices(texts)]
+            described = (_features(texts[part], self.terms) for part in slices(texts))
+            parts = [predict_chain(self.chain, features) for features in described]
             columns = np.hstack([np.empty((len(self.chain), 0)), *parts])
             return pa.StructArray.from_arrays(list(columns), self.categories)
 
@@ -83,19 +86,21 @@ def train_toxicity(
         found.value_parent_indices().to_numpy(),
         found.flatten().to_numpy(),
         len(terms),
-        _matrix(numbers, _STYLE_NUMBERS),
+        matrix_of(numbers, _STYLE_NUMBERS),
     )
-    chain = fit_chain(features, _matrix(labelled, len(categories)), fold.to_numpy(), penalty)
+    chain = fit_chain(features, matrix_of(labelled, len(categories)), fold.to_numpy(), penalty)
     return ToxicityModel(tuple(categories), terms, chain)
 
 
-def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, categories: Sequence[str], threshold: float = THRESHOLD
-) -> DataFrame:
-    """The rows, unchanged, that do not exceed ``threshold`` in any of the ``categories``."""
+def drop_toxic(docs: DataFrame, model: ToxicityModel, categories: Sequence[str]) -> DataFrame:
+    """The rows that exceed the model's threshold in none of the ``categories``.
+
+    Each row is judged by its whole text alone, a null one as empty, so repeats stay or go together and ids
+    may be null. Rows keep all their columns, whatever those are called. An empty table stays empty.
+    """
     judged = docs.select(F.struct("*").alias("row"), model.probabilities().alias("probabilities"))
-    worst = F.array_max(F.array(*(judged.probabilities[name] for name in categories)))
-    return judged.where(worst <= threshold).select("row.*")
+    excess = F.array_max(F.array(*(judged.probabilities[name] - model.threshold(name) for name in categories)))
+    return judged.where(excess <= 0).select("row.*")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, folds: int) -> DataFrame:
@@ -137,7 +142,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch], categories: int) -> Iterator
         words = plain_words(batch["text"])
         terms = pa.concat_arrays(_terms_of(words)).unique()
         rows, found = _occurrences(words, terms)
-        labels = _matrix(batch["labels"], categories)[rows]
+        labels = matrix_of(batch["labels"], categories)[rows]
         texts, positives = (
             _lists(np.column_stack([np.bincount(found, column, len(terms)) for column in counted.T]))
             for counted in (labels >= 0, labels == 1)
@@ -188,9 +193,5 @@ def _occurrences(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return distinct >> 32, distinct & 0xFFFFFFFF
 
 
-def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
 def _lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel().astype(np.float64))

@@ -1,10 +1,14 @@
 """The classifier chain on held-out rows. The offensive words here are made up for the tests."""
 
+import math
 import random
+import re
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
+import pytest
 
-from crawlgauge.llm.chains import Features, fit_chain, out_of_fold, predict_chain
+from crawlgauge.llm.chains import Features, best_threshold, fit_chain, out_of_fold, predict_chain
 from crawlgauge.llm.queries import fit_toxicity_model, read_table, toxicity_scores
 from crawlgauge.llm.toxicity import drop_toxic, train_toxicity
 from crawlgauge.operators.frames import small_frame
@@ -15,23 +19,44 @@ from tests.llm.samples import ODD_ROWS, documents, plan_of, prose, with_clashes
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
     docs, labels = (read_table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
     model = fit_toxicity_model(docs, labels.where("doc_id % 4 > 0"))
-    # Some junk documents are labelled toxic although no offensive word is left in them.
-    held_out = labels.where("doc_id % 4 = 0 AND (quality = 1 OR toxic = 0)")
-    unseen = docs.join(held_out, "doc_id").select("toxic", model.probabilities().alias("p"))
-    rejected = dict(
-        unseen.selectExpr("toxic", "int(p.toxic > 0.5) AS rejected").groupBy("toxic").avg("rejected").collect()
-    )
+    flagged = (model.probabilities().toxic > model.threshold("toxic")).cast("int").alias("rejected")
+    unseen = docs.join(labels.where("doc_id % 4 = 0"), "doc_id").select("toxic", flagged)
+    rejected = dict(unseen.groupBy("toxic").avg("rejected").collect())
     assert rejected[1] > 0.9 and rejected[0] < 0.01
 
 
 def test_every_document_is_scored_without_a_shuffle(spark, corpus, texts):
     result = toxicity_scores(spark, corpus)
-    assert values_of(result, "doc_id", "toxic = (toxic_probability > 0.5)") == [
-        (doc_id, True) for doc_id in sorted(texts)
-    ]
+    _, flags, ids = zip(*values_of(result, "toxic_probability", "toxic", "doc_id"))
+    assert sorted(ids) == sorted(texts) and list(flags) == sorted(flags) and set(flags) == {False, True}
     assert "Exchange" not in plan_of(result) and plan_of(result).count("EvalPython") == 1
 
 
+def test_probabilities_equal_those_of_a_plain_walk_along_the_chain(spark, corpus, texts):
+    docs = read_table(spark, corpus, "documents")
+    model = fit_toxicity_model(docs, read_table(spark, corpus, "labels"))
+    places = {term: place for place, term in enumerate(model.terms.to_pylist())}
+
+    def plain_chain(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        terms = {form for word in words for form in (word, f"{word[:4]}-", f"{word[:6]}-")} & places.keys()
+        counts = (sum(map(text.count, kind)) for kind in (ascii_uppercase, digits, punctuation))
+        numbers = [*(math.sqrt(count / (len(text.encode()) + 1)) for count in counts), (1 + len(words)) ** -0.5]
+        for link in model.chain:
+            margin = sum(link.term_weights[places[term]] for term in terms) + link.number_weights @ numbers + link.bias
+            numbers.append(0.5 + 0.5 * math.tanh(margin / 2))
+        return numbers[-len(model.chain) :]
+
+    for doc_id, found in docs.select("doc_id", model.probabilities()).collect():
+        assert list(found) == pytest.approx(plain_chain(texts[doc_id]), abs=1e-6)
+
+
+def test_a_threshold_is_the_cheapest_and_otherwise_a_half():
+    probabilities = np.array([0.01, 0.12, 0.22, 0.33, 0.9])
+    assert best_threshold(probabilities, np.array([0, 0, 1, 0, 1])) == 0.2
+    assert best_threshold(probabilities, np.array([0, np.nan, 0, 0, 1])) == 0.5
+
+
 def one_term_each(terms):
     return Features(np.arange(len(terms)), terms, terms.max() + 1, np.empty((len(terms), 0)))
 
