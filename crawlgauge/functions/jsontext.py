@@ -96,6 +96,10 @@ def parse_patiently(text: str) -> str:
     return f"from_json({wrapped}, 'all variant', {limits}).all"
 
 
+def may_have_long_keys(root: str) -> str:
+    return f"(try_variant_get({root}, '$[2]') IS NOT NULL)"
+
+
 def restored_key(key: str, root: str) -> str:
     """A key of the variant ``root`` as its document has it."""
     long_key = f"try_variant_get({root}, concat('$[2][', replace({key}, '{_SEAL}'), ']'), 'string')"

@@ -99,18 +99,21 @@ class Json(Scalar):
 
     def members(self, value_type: str = "variant") -> str:
         """An object as a map from key to value, null for anything else."""
-        return self._with_long_keys(self.cast(f"map<string,{value_type}>"))
+        members = self.cast(f"map<string,{value_type}>")
+        return self._if_long_keys(self._with_long_keys(members), members)
 
     def keys(self) -> str:
         """The keys of an object, null for anything else."""
-        numbered = f"map_keys({self.cast('map<string,variant>')})"
-        return f"transform({numbered}, key -> {jsontext.restored_key('key', self.variant)})"
+        return f"map_keys({self.members()})"
 
     def records(self) -> str:
         """An array's objects as maps from key to ``lax_text``, and its other elements as null."""
+        records = self.cast("array<map<string,string>>")
         texts = f"transform_values(record, (key, text) -> {jsontext.restored_text('text', self.variant)})"
-        records, has_long_keys = self.cast("array<map<string,string>>"), Scalar(self.variant, "$[2]").cast()
-        return f"if({has_long_keys} IS NULL, {records}, transform({records}, record -> {self._with_long_keys(texts)}))"
+        return self._if_long_keys(f"transform({records}, record -> {self._with_long_keys(texts)})", records)
+
+    def _if_long_keys(self, restored: str, otherwise: str) -> str:
+        return f"if({jsontext.may_have_long_keys(self.variant)}, {restored}, {otherwise})"
 
     def _with_long_keys(self, members: str) -> str:
         return f"transform_keys({members}, (key, value) -> {jsontext.restored_key('key', self.variant)})"

@@ -8,7 +8,6 @@ quantile summaries, and only those states are copied into the rank groups that t
 
 from collections.abc import Sequence
 from enum import Flag, auto
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -134,20 +133,24 @@ def build_cube(
         **(MEDIAN_BYTES if Measure.PAGE_WEIGHT in measures else {}),
     }
     counted = VITAL_COUNTS if Measure.VITALS in measures else {}
-    facts = _page_facts(pages, averaged)
     label, per_label = LABEL, {"pages": "count(*)", **{name: f"avg({name})" for name in averaged}}
     audits, flags, weight = None, {}, "field_rows"
     if Measure.AUDITS in measures:
-        first_passes = partial(scratch.keep_compact, facts, "pages"), partial(_most_sites, visits)
-        facts, most_sites = run_together(scratch.spark, first_passes)
+        # The audits have to be known first, so the pages' JSON is read now, and the field data beside it.
+        first_passes = (
+            lambda: scratch.keep_compact(_page_facts(pages, averaged), "pages"),
+            lambda: scratch.keep(_site_bands(visits, counted), "bands"),
+            lambda: _most_sites(visits),
+        )
+        facts, bands, most_sites = run_together(scratch.spark, first_passes)
         audits = AuditBits(facts)
         facts, flags, weight = audits.by_word(facts), audits.flags, "if(word = 0, field_rows, NULL)"
         label, per_label["bits"] = [*LABEL, "word"], "bit_or(bits)"
     else:
-        most_sites = _most_sites(visits) if averaged else 0
+        facts, most_sites = _page_facts(pages, averaged), _most_sites(visits) if averaged else 0
+        bands = _site_bands(visits, counted) if measures else _best_bands(visits)
 
     labels = aggregate(by_label(facts, catalog), ["date", *SITE, *label], **per_label)
-    bands = _site_bands(visits, counted) if averaged or counted else _best_bands(visits)
     members = labels.join(bands, SITE).selectExpr("*", *aliased(flags))
 
     summariser, axes = Summariser(list(averaged), ["origins", *counted, *flags]), ["date", "geo", "client", *label]
