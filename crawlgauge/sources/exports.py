@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from functools import partial
+from string import digits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.concurrency import MAX_ACTIONS_AT_ONCE, run_together
+from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import Months
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.files import COLON, FileSystem
@@ -57,13 +58,12 @@ def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], fol
         written = scratch.folder("arrays")
         lines.write.option("maxRecordsPerFile", 0).partitionBy("file").text(written)
 
-        def publish(first: int) -> None:
-            for number in range(first, len(paths), MAX_ACTIONS_AT_ONCE):
-                part = file_system.first_child(f"{written}/file={number}", "part-*")
+        def publish(last_digit: str) -> None:
+            for part in file_system.children(written, f"file=*{last_digit}/part-*"):
+                number = int(part.split("/")[-2].removeprefix("file="))
                 file_system.move(part, f"{folder}/{paths[number].replace(':', COLON)}")
 
-        lanes = range(min(len(paths), MAX_ACTIONS_AT_ONCE))
-        run_together(spark, (partial(publish, first) for first in lanes))
+        run_together(spark, (partial(publish, digit) for digit in digits[: len(paths)]))
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:

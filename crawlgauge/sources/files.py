@@ -21,6 +21,7 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path(location).getFileSystem(self._settings)
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -35,21 +36,23 @@ class FileSystem:
 
     def children(self, folder: str, pattern: str) -> list[str]:
         """The paths in a folder whose names match a glob pattern."""
-        return [status.getPath().toString() for status in self._glob(folder, pattern)]
+        return [status.getPath().toString() for status in self._glob(folder, pattern) or ()]
 
     def first_child(self, folder: str, pattern: str) -> str | None:
         """The first of the ``children``, if there is any."""
         found = self._glob(folder, pattern)
         return found[0].getPath().toString() if found else None
 
-    def _glob(self, folder: str, pattern: str) -> Sequence:
+    def _glob(self, folder: str, pattern: str) -> Sequence | None:
         as_it_stands = re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", folder)
-        return self._system.globStatus(self._path(f"{as_it_stands}/{pattern}")) or []
+        return self._system.globStatus(self._path(f"{as_it_stands}/{pattern}"))
 
     def move(self, source: str, target: str) -> None:
         """Give a file its final name, in one step that takes the place of an earlier file of that name."""
-        old, new = self._path(source), self._path(target)
-        self._system.mkdirs(self._path(posixpath.dirname(target)))
+        old, new, folder = self._path(source), self._path(target), posixpath.dirname(target)
+        if folder not in self._made:
+            self._system.mkdirs(self._path(folder))
+            self._made.add(folder)
         if not self._system.rename(old, new):
             self._rename_over(old, new)
 
