@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,13 @@ from crawlgauge.llm.columns import TEXT
 
 _SLICE_BYTES = 2 << 20
 _SLOTS_PER_BLOCK = 256
-_SHAPE_RULES = ((r"[\p{Lu}\p{Lt}]", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\pM]", "a"), (r"\pN", "0"))
+
+# In a shape, letters and digits stand for their kind, and any other character for the first of its UTF-8
+# bytes, which tells scripts and symbols apart.
+_KINDS = {b"A": ascii_uppercase.encode(), b"a": ascii_lowercase.encode(), b"0": digits.encode(), b"_": range(128, 192)}
+_TO_SHAPE = bytes.maketrans(
+    b"".join(map(bytes, _KINDS.values())), b"".join(kind * len(members) for kind, members in _KINDS.items())
+)
 
 
 @dataclass(frozen=True)
@@ -54,9 +61,9 @@ class Space:
         split = pc.ascii_split_whitespace(texts)
         filled = pc.binary_length(split.values).to_numpy() > 0
         words = Words.of(split.values.filter(filled), offsets_of(filled)[split.offsets.to_numpy()])
-        shapes = words.vocabulary
-        for pattern, letter in _SHAPE_RULES:
-            shapes = pc.replace_substring_regex(shapes, pattern, letter)
+        _, offsets, spelled = words.vocabulary.cast(pa.binary()).buffers()
+        translated = pa.py_buffer(spelled.to_pybytes().translate(_TO_SHAPE))
+        shapes = pa.Array.from_buffers(pa.binary(), len(words.vocabulary), [None, offsets, translated])
         shapes = shapes.dictionary_encode()
         hashes = np.stack([_hashes(words.vocabulary), _hashes(shapes.dictionary)[shapes.indices.to_numpy()]])
         slots = np.stack([hashes[0] % self.word_slots, self.word_slots + hashes[1] % self.shape_slots])
@@ -84,10 +91,11 @@ class WordVectors:
             words, _, slots = self.space.read(texts[part])
             for pool, (start, stop) in zip(pools[part], pairwise(words.offsets.tolist())):
                 distinct, counts = np.unique(words.codes[start:stop], return_counts=True)
-                weights = np.array([counts, counts > 0], np.float32)
+                weights = np.array([counts, counts > 0], np.float32) / max(1, stop - start)
                 for first in range(0, len(distinct), self.space.word_slots):
                     some = slice(first, first + self.space.word_slots)
-                    pool[:, :-1] += weights[:, some] @ self.table[slots[:, distinct[some]]].sum(axis=0) / (stop - start)
+                    for of_kind in slots:
+                        pool[:, :-1] += weights[:, some] @ self.table.take(of_kind[distinct[some]], axis=0)
                 pool[:, -1] = np.log1p([stop - start, len(distinct)])
         return pools.reshape(len(texts), self.width)
 
