@@ -25,6 +25,9 @@ from crawlgauge.llm.columns import DOC_ID, TEXT
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.sources.scratch import Scratch
 
+# Terms and stems take far more memory than the text they come from.
+_SLICE_BYTES = 2 << 20
+
 # Stems of these lengths let a word vouch for its inflections.
 _STEM_LENGTHS = (4, 6)
 _STYLE_CHARACTERS = (ascii_uppercase.encode(), digits.encode(), punctuation.encode())
@@ -52,7 +55,7 @@ class ToxicityModel:
 
         @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in self.categories]))
         def classify(texts: pa.Array) -> pa.Array:
-            described = (_features(texts[part], self.terms) for part in slices(texts))
+            described = (_features(texts[part], self.terms) for part in slices(texts, _SLICE_BYTES))
             parts = [predict_chain(self.chain, features) for features in described]
             columns = np.hstack([np.empty((len(self.chain), 0)), *parts])
             return pa.StructArray.from_arrays(list(columns), self.categories)
@@ -138,7 +141,7 @@ def _telling_terms(sample: DataFrame, categories: int, limit: int) -> pa.Array:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch], categories: int) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, _SLICE_BYTES):
         words = plain_words(batch["text"])
         terms = pa.concat_arrays(_terms_of(words)).unique()
         rows, found = _occurrences(words, terms)
@@ -151,7 +154,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch], categories: int) -> Iterator
 
 
 def _describe(batches: Iterable[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, _SLICE_BYTES):
         features = _features(batch["text"], terms)
         offsets = np.searchsorted(features.rows, np.arange(len(batch) + 1))
         yield pa.record_batch(
