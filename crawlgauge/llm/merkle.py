@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.llm.rank_index import RankIndex
 from crawlgauge.operators.frames import aggregate, union_all
 from crawlgauge.operators.spread import running_totals
 from crawlgauge.sources.scratch import Scratch
+from crawlgauge.sources.store import Store
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 16
@@ -37,7 +38,7 @@ _PROOF_OF_SLOT = f"""concat(if(lone, array(), array(named_struct(
 
 @dataclass(frozen=True)
 class Manifest:
-    """The trees of a corpus, as tables in scratch space.
+    """The trees of a corpus, as tables. Those of a new manifest lie in scratch space until it is saved.
 
     Attributes:
         root: The hash of the whole corpus; None if it is empty.
@@ -51,6 +52,23 @@ class Manifest:
     index: RankIndex
     fields: Sequence[str]
 
+    def save(self, folder: str) -> None:
+        """Write the manifest into a new folder. The root comes last, so a save that was stopped cannot be loaded."""
+        tables = dict(subroots=self.subroots, runs=self.runs, words=self.index.words, crowded=self.index.crowded)
+        present = [name for name, rows in tables.items() if rows is not None]
+        for name in present:
+            tables[name].write.parquet(f"{folder}/{name}")
+        Store(self.runs.sparkSession, folder).note("manifest", dict(root=self.root, fields=self.fields, tables=present))
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> Manifest:
+        saved = Store(spark, folder).recall("manifest")
+        if saved is None:
+            raise LookupError(f"No manifest has been saved at {folder}")
+        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in saved["tables"]}
+        index = RankIndex(tables["words"], tables.get("crowded"))
+        return Manifest(saved["root"], tables["subroots"], tables["runs"], index, saved["fields"])
+
     def audit(self, docs: DataFrame) -> DataFrame:
         """Check any documents, a few or all, against the manifest. There is one row for each.
 

@@ -6,7 +6,7 @@ from itertools import batched, groupby
 
 import pytest
 
-from crawlgauge.llm.merkle import LEAF_FIELDS, build_manifest
+from crawlgauge.llm.merkle import LEAF_FIELDS, Manifest, build_manifest
 from crawlgauge.llm.rank_index import RankIndex
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.scratch import Scratch
@@ -93,8 +93,11 @@ def test_roots_and_proofs_equal_those_of_a_plain_tree(spark, scratch, name):
     assert sum(values_of(manifest.subroots, "documents")) == len(docs)
 
 
-def test_changed_moved_and_unknown_documents_are_not_verified(spark, scratch):
-    manifest = build_manifest(table(spark, [doc(n, "a") for n in range(0, 80, 2)] + [doc(1, "b", None)]), scratch)
+def test_a_saved_manifest_verifies_no_changed_moved_or_unknown_document(spark, tmp_path):
+    docs = [doc(n, "a") for n in range(0, 80, 2)] + [doc(1, "b", None)]
+    with Scratch(spark) as scratch:
+        build_manifest(table(spark, docs), scratch).save(str(tmp_path))
+    manifest = Manifest.load(spark, str(tmp_path))
     shown = [doc(0, "a"), doc(1, "b", ""), doc(2, "a", "Text"), doc(3, "a"), doc(4, "b"), doc(None, "a"), doc(6, "c")]
     assert values_of(manifest.audit(table(spark, shown)), "doc_id", "verified", "proof IS NOT NULL") == [
         (None, False, False),
