@@ -72,7 +72,7 @@ class Summariser:
         nth = self.values.index(name)
         start = struct_of({"lacking": f"{share!r}D * {_total(f'points.weight{nth}')}", "value": "double(NULL)"})
         onward = struct_of({"lacking": "walk.lacking - pair.weight", "value": "pair.value"})
-        step = f"(walk, pair) -> if(walk.lacking > 0 OR walk.value IS NULL, {onward}, walk)"
+        step = f"(walk, pair) -> if(pair.weight > 0 AND (walk.lacking > 0 OR walk.value IS NULL), {onward}, walk)"
         weighed = f"aggregate({_in_order(nth)}, {start}, {step}).value"
         present = f"array_remove(points.value{nth}, {_MISSING})"
         counted = f"get(sort_array({present}), greatest(0, int(ceil({share!r}D * size({present}))) - 1))"

@@ -151,7 +151,8 @@ def build_cube(
         bands = _site_bands(visits, counted) if measures else _best_bands(visits)
 
     labels = aggregate(by_label(facts, catalog), ["date", *SITE, *label], **per_label)
-    members = labels.join(bands, SITE).selectExpr("*", *aliased(flags))
+    once_per_site = {name: f"origins * {flag}" for name, flag in flags.items()}
+    members = labels.join(bands, SITE).selectExpr("*", *aliased(once_per_site))
 
     summariser, axes = Summariser(list(averaged), ["origins", *counted, *flags]), ["date", "geo", "client", *label]
     states = by_rank_group(summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites))

@@ -1,6 +1,8 @@
 """What the jobs ask of Spark: narrow scans, one parse per row, and no work that a hot key multiplies."""
 
+import random
 import re
+from bisect import bisect_left, bisect_right
 
 import pytest
 
@@ -8,7 +10,9 @@ from crawlgauge.crawl.churn import technology_churn
 from crawlgauge.crawl.features import feature_usage
 from crawlgauge.crawl.hashes import public_hash_list
 from crawlgauge.functions.lenses import LENSES
+from crawlgauge.insights.bodies import search_bodies
 from crawlgauge.insights.hosts import third_party_hosts
+from crawlgauge.insights.standing import peer_standing
 from crawlgauge.insights.weight import weight_regressions
 from crawlgauge.metrics import builtin
 from crawlgauge.metrics.compute import measure
@@ -18,7 +22,7 @@ from crawlgauge.sources.schemas import FIELD_HISTOGRAMS, STAGED_PAGES, STAGED_RE
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.technologies import trends
 from crawlgauge.technologies.cube import Measure, cube_of
-from tests.builders import CATALOG, MAY, histogram, page, request, tech, visit
+from tests.builders import CATALOG, MAY, histogram, page, request, tech, url_of, visit
 from tests.comparison import values_of
 
 
@@ -109,3 +113,52 @@ def test_copies_of_a_site_weigh_in_the_cube_without_being_paired(spark, one_hot_
         ("ALL", 3, COPIES, 9),
         ("Loom", 1, COPIES, 9),
     ]
+
+
+def test_the_medians_of_huge_cells_are_within_a_thousandth_after_one_join(spark, stage, capsys):
+    draw = random.Random(1)
+    sites = [
+        (f"site{n}", draw.choice([1000, 50_000, None]), round(draw.lognormvariate(14, 2)), 1 + 2000 * (n % 9000 == 0))
+        for n in range(30_000)
+    ]
+    inputs = stage(
+        staged_pages=[page(site, summary={"bytesTotal": size}) for site, _, size, _ in sites],
+        field_devices=[visit(site, rank=rank) for site, rank, _, rows in sites for _ in range(rows)],
+    )
+    cube = cube_of(inputs, [MAY], Measure.VITALS | Measure.PAGE_WEIGHT, Scratch(spark))
+    medians = dict(values_of(cube, "rank", "median_bytes_total"))
+    for group, ranks in (("Top 1k", {1000}), ("Top 1M", {1000, 50_000}), ("ALL", {1000, 50_000, None})):
+        sizes = sorted(size for _, rank, size, rows in sites if rank in ranks for _ in range(rows))
+        below, up_to = (find(sizes, medians[group]) / len(sizes) for find in (bisect_left, bisect_right))
+        assert below < up_to and below < 0.501 and up_to >= 0.499
+
+    cube.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Join \[[^\]]*root_page", plan)) == 1
+    assert all("root_page" in window for window in re.findall(r"windowspecdefinition\(.*", plan))
+
+
+def test_a_site_with_field_rows_in_several_bands_is_one_origin_of_each_rank_group(spark, stage):
+    visits = [visit("a", rank=rank, lcp=(0.8, 0.1, 0.1)) for rank in (10_000, 10_000, 1_000_000, None)]
+    report = {"categories": {"seo": {"auditRefs": [{"id": "title"}]}}, "audits": {"title": {"score": 1}}}
+    inputs = stage(staged_pages=[page("a", lighthouse=report)], field_devices=visits)
+    counted = {"Top 10k": 2, "Top 100k": 2, "Top 1M": 3, "Top 10M": 3, "ALL": 4}
+    cube = cube_of(inputs, [MAY], Measure.ALL, Scratch(spark))
+    assert values_of(cube, "rank", "origins", "audits.pass_origins", "good_lcp") == sorted(
+        (rank, 1, [1], rows) for rank, rows in counted.items()
+    )
+
+
+def test_copies_of_a_page_are_one_peer(spark, one_hot_site):
+    standing = peer_standing(pages(one_hot_site), Scratch(spark)).where("lens = 'top1k'")
+    assert values_of(standing, "page", "peers", "smaller", "percentile") == [
+        (url_of("a"), 3, 0, 0),
+        (url_of("b"), 3, 0, 0),
+        (url_of("hot"), 3, 2, 200 / 3),
+    ]
+
+
+def test_thirty_million_matches_in_one_body_are_counted_without_being_listed(spark):
+    place = ("DATE'2025-05-01' AS date", *(f"'x' AS {name}" for name in ("client", "root_page", "url", "type")))
+    requests = spark.range(1).selectExpr(*place, "repeat('é', int(30000000 + id)) AS response_body")
+    assert values_of(search_bodies(requests), "search", "matches") == [("non_ascii", 30_000_000)]
