@@ -11,7 +11,8 @@ FILE_BYTES = 256 << 20
 
 def _ordered(table: Table, name: str, *order_by: str, ties: tuple[str, ...] = ()) -> Table:
     """A table whose months are in order; ``ties`` divide a large run of equal rows among files."""
-    return replace(table, name=name, order_by=order_by, range_by=(*order_by, *ties), file_bytes=FILE_BYTES)
+    sized = replace(table, file_bytes=FILE_BYTES, alike_by=tuple(column for column in order_by if column != "page"))
+    return replace(sized, name=name, order_by=order_by, range_by=(*order_by, *ties))
 
 
 _REQUEST = ("page", "index")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +28,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str | Column], /, **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute the named SQL aggregates."""
     return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
 

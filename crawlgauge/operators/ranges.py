@@ -4,23 +4,39 @@
 same number of rows. Here the data decides both: one scan draws *marks* from the rows with a chance
 in proportion to their bytes, so equally many marks span equally many bytes wherever the heavy rows
 lie. Only the marks are shuffled for that, and each row then finds its range by a binary search.
+
+Weighing a row means reading all of it. So of an input of many files only a few are weighed, and the scan
+for marks reads just the keys, giving each row the mean size of the weighed rows that are like it.
 """
 
+import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from crawlgauge.functions.literals import struct_of
+from crawlgauge.functions.literals import literal, struct_of
 from crawlgauge.operators.frames import aggregate
 
 # With this many marks, the size of a range has a standard error of 5%.
 _MARKS_PER_RANGE = 400
 
+# At least so many files are weighed, and at least one in so many.
+_FEWEST_FILES, _WIDEST_STRIDE = 64, 32
+
+# Kinds of rows are hashed to this many, which bounds the table of their sizes.
+_KINDS = 1 << 16
+
 
 def in_ranges(
-    rows: DataFrame, group: Sequence[str], keys: Sequence[str], range_bytes: int, sized_like: DataFrame | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    keys: Sequence[str],
+    range_bytes: int,
+    sized_like: DataFrame | None = None,
+    alike_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of each ``group`` in consecutive ranges of ``keys``, a partition of about ``range_bytes`` each.
 
@@ -29,8 +45,10 @@ def in_ranges(
     Args:
         sized_like: Rows with the same keys and about the same sizes that are cheaper to compute,
             such as those that ``rows`` are derived from. The ranges are found from these.
+        alike_by: The columns on which the size of a row mostly depends. Without any, every row is weighed.
     """
-    starts = _range_starts(rows if sized_like is None else sized_like, group, keys, range_bytes)
+    source = rows if sized_like is None else sized_like
+    starts = _range_starts(source, row_size(source, alike_by), group, keys, range_bytes)
     if len(starts) <= 1:
         return rows.repartition(1)
     key = F.struct(*group, *keys)
@@ -42,10 +60,29 @@ def in_ranges(
     return placed.repartitionById(len(starts), "_range").drop("_range")
 
 
-def _range_starts(rows: DataFrame, group: Sequence[str], keys: Sequence[str], range_bytes: int) -> list[str]:
+def row_size(rows: DataFrame, alike_by: Sequence[str]) -> str:
+    """SQL for the bytes of a row: measured, or estimated from a sample of the files that the rows are read from."""
+    measured = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    stride = min(_WIDEST_STRIDE, len(rows.inputFiles()) // _FEWEST_FILES) if alike_by else 1
+    if stride <= 1:
+        return measured
+    try:
+        weighed = rows.where(F.xxhash64(rows.metadataColumn("_metadata").file_path) % stride == 0)
+    except AnalysisException:  # After a join or an aggregate, rows no longer know their files.
+        return measured
+    kind = f"pmod(xxhash64({', '.join(alike_by)}), {_KINDS})"
+    kinds = aggregate(weighed, [F.expr(kind)], rows="count(*)", bytes=f"sum({measured})").collect()
+    if not kinds:
+        return measured
+    sizes = [sum(found.bytes for found in kinds) // sum(found.rows for found in kinds)] * _KINDS
+    for number, count, total in kinds:
+        sizes[number] = total // count
+    return f"from_json({literal(json.dumps(sizes))}, 'array<bigint>')[{kind}]"
+
+
+def _range_starts(rows: DataFrame, size: str, group: Sequence[str], keys: Sequence[str], range_bytes: int) -> list[str]:
     """The first key of each range, as JSON. That of a group's first range is null, which precedes all its rows."""
     step = max(1, range_bytes // _MARKS_PER_RANGE)
-    size = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     marks = (
         rows.selectExpr(*group, *keys, f"{size} AS bytes", "rand(0) AS draw")
         .where(f"draw * {step} < bytes")

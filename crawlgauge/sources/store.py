@@ -52,6 +52,7 @@ class Table:
             partition is in order. They begin with ``order_by``; further ones divide its large ties.
         file_bytes: Cut those ranges so that a file holds about this many bytes before compression,
             whatever the session's settings. Without it, Spark cuts them by rows.
+        alike_by: The columns on which the size of a row mostly depends, so that a sample can tell it.
         small_partitions: Every partition is a short summary and becomes a single file.
         swapped: The table is only ever replaced whole, and in one step: the new rows go into the spare of
             two copies, which then becomes the current one. A stop leaves the old rows, so the new ones
@@ -65,6 +66,7 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     range_by: tuple[str, ...] = ()
     file_bytes: int | None = None
+    alike_by: tuple[str, ...] = ()
     small_partitions: bool = False
     swapped: bool = False
     format: str = "parquet"
@@ -218,7 +220,7 @@ class Store:
         if table.small_partitions:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
         elif table.file_bytes:
-            rows = in_ranges(rows, table.partition_by, table.range_by, table.file_bytes, sized_like)
+            rows = in_ranges(rows, table.partition_by, table.range_by, table.file_bytes, sized_like, table.alike_by)
         elif table.range_by:
             rows = rows.repartitionByRange(*table.partition_by, *table.range_by)
         elif table.cluster_by:

@@ -15,6 +15,7 @@ from crawlgauge.crawl.latest import LatestViews, publish_latest_views
 from crawlgauge.crawl.repair import repair_pages, repair_stored_pages
 from crawlgauge.crawl.tables import CSS, PAGES, REQUESTS, STAGED
 from crawlgauge.functions.dates import EVERY_MONTH
+from crawlgauge.operators.ranges import row_size
 from crawlgauge.quality.gate import WARN_ONLY, CheckFailed, Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
@@ -125,8 +126,8 @@ def test_the_files_of_a_month_hold_ranges_that_do_not_overlap(spark, sample_data
     assert in_file_order == sorted(in_file_order) and len(in_file_order) == staged.count()
 
 
-@pytest.mark.parametrize("shuffle_partitions", [1, 500])
-def test_files_are_near_their_target_size_however_the_bytes_are_spread(spark, tmp_path, shuffle_partitions):
+@pytest.mark.parametrize(("shuffle_partitions", "files"), [(1, 3), (500, 3), (4, 200)])
+def test_files_are_near_their_target_size_however_the_bytes_are_spread(spark, tmp_path, shuffle_partitions, files):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
     draw, target = random.Random(1), 500_000
@@ -142,7 +143,12 @@ def test_files_are_near_their_target_size_however_the_bytes_are_spread(spark, tm
         for n in range(sites * count)
     ]
     store, table = Store(session, str(tmp_path)), replace(REQUESTS, file_bytes=target)
-    store.replace(table, frame(session, STAGED[REQUESTS], requests), date=[MAY, JUNE])
+    (staging := tmp_path / "staged_requests.parquet").mkdir()
+    for number in range(files):
+        pq.write_table(arrow_table(REQUESTS, requests[number::files]), staging / f"{number}.parquet")
+    staged = Inputs(session, str(tmp_path)).read(STAGED[REQUESTS], [MAY, JUNE])
+    assert ("response_body" in row_size(staged, table.alike_by)) == (files < 100)
+    store.replace(table, staged, date=[MAY, JUNE])
     sizes = [Path(file).stat().st_size for file in files_of(store, table)]
     assert 0.6 * target < min(sizes) and max(sizes) < 1.3 * target
     assert store.read(table).count() == len(requests)
