@@ -21,7 +21,7 @@ from crawlgauge.metrics.tables import column_of, grouped, metric_names, report_t
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.scratch import Scratch
-from crawlgauge.sources.store import Store
+from crawlgauge.sources.store import Partition, Store
 
 
 class Slice(NamedTuple):
@@ -63,6 +63,11 @@ def measure(
     return reports[0].source.observe(inputs, months, lenses).select(*aliased(measures))
 
 
+def _slices(kind: str, partitions: set[Partition]) -> set[Slice]:
+    """An old file may name the year 0, which Python cannot hold and no crawl can replace."""
+    return {Slice(kind, metric, date.fromisoformat(day)) for metric, day in partitions if day >= str(date.min)}
+
+
 class _SourceRun:
     """The reports of one source on their way into the store, and the slices they have ``filled`` or ``emptied``."""
 
@@ -96,10 +101,8 @@ class _SourceRun:
         report, metrics = alike[0], metric_names(alike)
         values = (f"{output.sql} AS {column_of(report, output.name)}" for output in report.outputs())
         rows = summary.where(is_in("metric", metrics)).selectExpr(*CHART, *values, f"'{CRAWL}' AS source")
-        written, untouched = (
-            {Slice(report.kind, metric, date.fromisoformat(day)) for metric, day in partitions if day >= str(date.min)}
-            for partitions in self._store.overwrite(report_table(report), rows, metric=metrics, date=self._months)
-        )
+        outcome = self._store.overwrite(report_table(report), rows, metric=metrics, date=self._months)
+        written, untouched = (_slices(report.kind, partitions) for partitions in outcome)
         self.filled.update(written)
         if report.kind == TIMESERIES:
             self._drop_computed(report, untouched)

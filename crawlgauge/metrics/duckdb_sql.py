@@ -383,12 +383,12 @@ SELECT {_LENS_FOLDER} || strftime(date, '%Y_%m_%d') || '/' || metric || '.json'
     client, volume::DOUBLE AS volume, bin::DOUBLE AS bin, pdf, cdf
 FROM (FROM computed UNION ALL BY NAME FROM archived)"""
 
-_SERIES = (
+_TIMESERIES = (
     PAGE_BYTES_SERIES, REQUEST_COUNT_SERIES, LOAD_TIMING_SERIES, SCRIPT_TIMING_SERIES, BYTE_SAVINGS_SERIES,
     ACCESSIBILITY_SCORE_SERIES, URL_COUNT_SERIES, AUDIT_PASS_SERIES, FEATURE_ADOPTION_SERIES, PAGE_PRACTICE_SERIES,
     REQUEST_PROTOCOL_SERIES, HTTP3_SUPPORT_SERIES, FIELD_THRESHOLD_SERIES, FIELD_VITALS_SERIES,
 )
-_COMPUTED_ENTRIES = " UNION ALL ".join(f"SELECT metric, {_POINT}, to_json(s) AS e FROM ({sql}) s" for sql in _SERIES)
+_COMPUTED_ENTRIES = " UNION ALL ".join(f"SELECT metric, {_POINT}, to_json(s) AS e FROM ({sql}) s" for sql in _TIMESERIES)
 
 PUBLISH_TIMESERIES_HISTORY = f"""
 WITH computed AS MATERIALIZED ({_COMPUTED_ENTRIES}),

@@ -8,7 +8,9 @@ from crawlgauge.cli import main
 from crawlgauge.crawl.tables import PAGES, REQUESTS
 from crawlgauge.queries import QUERIES
 from crawlgauge.sources.schemas import STAGED_PAGES, STAGED_REQUESTS
+from crawlgauge.sources.store import Store
 from crawlgauge.streaming.live import CRAWL_PROGRESS
+from crawlgauge.technologies.periods import read_periods
 from tests.builders import CATALOG, CATEGORIES, frame, page, report_file, request, tech, visit, write_tables
 from tests.comparison import values_of
 
@@ -42,7 +44,10 @@ def test_reports_are_built_from_the_published_crawl(spark, tmp_path):
     geos = "".join(file.read_text() for file in (exports / "documents/current/geos").glob("part-*"))
     assert json.loads(geos) == {"geo": "ALL", "mobile_origins": 1}
 
-    archive = ["--files", str(exports), *store]
+    assert main(["site-history", "--input", staged, *store, "--month", "2025-05-01"]) == 0
+    assert values_of(read_periods(Store(spark, store[1])), "technology", "crawls") == [("Loom", 1)]
+
+    archive = ["--files", str(exports), "--store", f"{tmp_path}/restored"]
     assert main(["backfill-histograms", *archive]) == 0
     assert main(["verify-backfill", *archive]) == 1
     assert main(["backfill-timeseries", *archive]) == 0
@@ -69,6 +74,19 @@ def test_later_dates_and_declared_lenses_are_backfilled_verified_and_published_o
     assert [json.loads((tmp_path / "site/reports" / path).read_text()) for path in paths] == [[entry]] * 2
 
 
+def test_a_delivery_is_republished_and_a_timeseries_continued(spark, tmp_path):
+    (old_file := tmp_path / "old/reports/numUrls.json").parent.mkdir(parents=True)
+    old_file.write_text(json.dumps([{"date": "2019_01_01", "client": "mobile", "urls": 7}]))
+    staged, site = write_tables(tmp_path, {"staged_pages": [page("a")]}), tmp_path / "site"
+    where = ["--input", staged, "--store", str(tmp_path / "store"), "--exports", str(site)]
+
+    assert main(["republish", *where, "--metrics", "reqCss"]) == 0
+    assert len(list(site.glob("reports/**/2025_05_01/reqCss.json"))) == 8
+    continuing = ["--files", str(tmp_path / "old"), "--from-staging", "--metrics", "numUrls", "--month", "2025-05-01"]
+    assert main(["publish-timeseries", *where, *continuing]) == 0
+    assert [row["urls"] for row in json.loads((site / "reports/numUrls.json").read_text())] == [7, 1]
+
+
 def test_bodies_are_searched_for_declared_patterns(spark, store, tmp_path):
     store.replace(
         REQUESTS, frame(spark, STAGED_REQUESTS, [request("a", "x", type="css", response_body="@import @import")])

@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from crawlgauge.crawl.elements import element_popularity
 from crawlgauge.functions import audits, dates, vitals
 from crawlgauge.functions.jsontext import follows_grammar, without_white_space
 from crawlgauge.functions.jsonvalues import document, has_content
@@ -16,8 +17,10 @@ from crawlgauge.functions.literals import literal
 from crawlgauge.functions.numbers import percent
 from crawlgauge.functions.urls import host
 from crawlgauge.operators.frames import small_frame, with_parsed
+from crawlgauge.quality.staging import json_values
 from crawlgauge.sources.schemas import FIELD_DEVICES, STAGED_PAGES
-from tests.builders import frame, page, tech, visit
+from crawlgauge.sources.scratch import Scratch
+from tests.builders import MAY, frame, page, tech, visit
 from tests.comparison import rows_of
 
 VALUE = document("text")["a.b"]
@@ -175,6 +178,15 @@ def test_two_spellings_of_a_long_key_are_one_key(evaluate, length):
     assert dict(evaluate(document("text").members("int"), [text])[text]) == {"k" * length: 3, "j" * 60_000: 2}
 
 
+def test_jobs_report_long_keys_and_go_on_after_junk(spark, stage):
+    counts = {"k" * 60_000: 1, "j" * 30_000: 2}
+    texts = [json.dumps(counts), "error id " + "7" * 1001]  # The second is made-up junk.
+    rows = [page("a", summary=text, custom_metrics={"element_count": text}) for text in texts]
+    pages = stage(staged_pages=rows).read(STAGED_PAGES, [MAY])
+    assert dict(values_of(json_values(pages), "json_key", "safe_sum")) == counts
+    assert values_of(element_popularity(pages, Scratch(spark), min_sites=1), "element") == sorted(counts)
+
+
 def test_the_last_of_repeated_keys_counts(evaluate):
     assert list(evaluate(VALUE.number(), ['{"a.b": 1, "a.b": 2}']).values()) == [2.0]
 
