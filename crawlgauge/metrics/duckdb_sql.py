@@ -388,7 +388,7 @@ _TIMESERIES = (
     ACCESSIBILITY_SCORE_SERIES, URL_COUNT_SERIES, AUDIT_PASS_SERIES, FEATURE_ADOPTION_SERIES, PAGE_PRACTICE_SERIES,
     REQUEST_PROTOCOL_SERIES, HTTP3_SUPPORT_SERIES, FIELD_THRESHOLD_SERIES, FIELD_VITALS_SERIES,
 )
-_COMPUTED_ENTRIES = " UNION ALL ".join(f"SELECT metric, {_POINT}, to_json(s) AS e FROM ({sql}) s" for sql in _TIMESERIES)
+_COMPUTED_ENTRIES = " UNION ALL ".join(f"SELECT metric, {_POINT}, to_json(s) e FROM ({sql}) s" for sql in _TIMESERIES)
 
 PUBLISH_TIMESERIES_HISTORY = f"""
 WITH computed AS MATERIALIZED ({_COMPUTED_ENTRIES}),
