@@ -19,7 +19,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlgauge.functions.literals import let, struct_of
+from crawlgauge.functions.literals import aliased, let, struct_of
 from crawlgauge.operators.frames import aggregate
 
 # A missing value has no weight. Unlike null, NaN leaves the values an array of plain doubles.
@@ -67,6 +67,15 @@ class Summariser:
             return aggregate(states, group, **self._totals)
         return self._gather(states, group, "flatten(collect_list(points))")
 
+    def accumulate(self, states: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+        """Merge each of a group's few states with those before it. ``following`` is the next one's ``order``."""
+        window = f"PARTITION BY {', '.join(group)} ORDER BY {order}"
+        so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        merged = {name: f"{total} {so_far}" for name, total in self._totals.items()}
+        if self.values:
+            merged["points"] = f"flatten(collect_list(points) {so_far})"
+        return states.selectExpr(*group, order, f"lead({order}) OVER ({window}) AS following", *aliased(merged))
+
     def quantile(self, name: str, share: float = 0.5) -> str:
         """SQL over a state: the smallest value at or below which ``share`` of the weight lies; null without any."""
         nth = self.values.index(name)

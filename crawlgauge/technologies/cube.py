@@ -3,10 +3,9 @@
 Pages are first reduced to one row per site and label, and field rows to one per site, country and rank
 band. Those are joined once, for all measures. Counting sites needs no distinct, and a site with millions
 of pages joins as few rows as any other. The join is reduced to a mergeable state per band, of sums and
-quantile summaries, and only those states are copied into the rank groups that take them in.
+quantile summaries, and the rank groups are those states accumulated band by band.
 """
 
-from collections.abc import Sequence
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
@@ -78,6 +77,7 @@ CUBE = Table(
     "tech_cube",
     ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items()),
     partition_by=("date",),
+    range_by=("geo", "client", "rank", "technology"),
     order_by=("geo", "client", "rank", "technology"),
 )
 
@@ -91,16 +91,15 @@ def publish_cube(inputs: Inputs, store: Store, months: Months, gate: Gate = ENFO
     check_field_data(inputs, months, gate)
     store.admit(inputs.max_rank)
     with Scratch(store.spark) as scratch:
-        cube = cube_of(inputs, months, Measure.ALL, scratch, ranges=(*CUBE.partition_by, *CUBE.order_by))
+        # Spark reads the cells twice to order them: better from a shuffle than by computing them again.
+        cube = cube_of(inputs, months, Measure.ALL, scratch).hint("rebalance")
         return store.publish(CUBE, cube, date=months)
 
 
-def cube_of(
-    inputs: Inputs, months: Months, measures: Measure, scratch: Scratch, ranges: Sequence[str] = ()
-) -> DataFrame:
+def cube_of(inputs: Inputs, months: Months, measures: Measure, scratch: Scratch) -> DataFrame:
     """``build_cube`` over all countries and technologies of the inputs."""
     pages, catalog = inputs.read(STAGED_PAGES, months), inputs.read(TECH_CATALOG)
-    return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch, ranges)
+    return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch)
 
 
 def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -109,12 +108,7 @@ def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None)
 
 
 def build_cube(
-    pages: DataFrame,
-    visits: DataFrame,
-    catalog: DataFrame | None,
-    measures: Measure,
-    scratch: Scratch,
-    ranges: Sequence[str] = (),
+    pages: DataFrame, visits: DataFrame, catalog: DataFrame | None, measures: Measure, scratch: Scratch
 ) -> DataFrame:
     """One row per cell that has a site both crawled and visited, with the chosen measures.
 
@@ -126,7 +120,6 @@ def build_cube(
         visits: Field rows from ``visits_by_geo`` or ``worldwide_visits``.
         catalog: The known technologies; None for just the totals over all technologies.
         scratch: Holds what is needed more than once. The result may read from it.
-        ranges: Deliver the cells in consecutive ranges of these columns, at no further shuffle.
     """
     averaged = {
         **(MEDIAN_SCORES if Measure.LAB_SCORES in measures else {}),
@@ -155,13 +148,11 @@ def build_cube(
     members = labels.join(bands, SITE).selectExpr("*", *aliased(once_per_site))
 
     summariser, axes = Summariser(list(averaged), ["origins", *counted, *flags]), ["date", "geo", "client", *label]
-    states = by_rank_group(summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites))
-    cells = summariser.merge(states.repartitionByRange(*ranges) if ranges else states, [*axes, "rank"])
-
+    states = summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites)
     results = _results(summariser, counted)
-    if audits:
-        return audits.named(cells.selectExpr(*CELL, "word", *flags, *aliased(results)), list(results))
-    return cells.selectExpr(*CELL, *aliased(results))
+    up_to_band = summariser.accumulate(states, axes, "band")
+    cells = by_rank_group(up_to_band.selectExpr(*axes, "band", "following", *flags, *aliased(results)), "following")
+    return audits.named(cells, list(results)) if audits else cells.select(*CELL, *results)
 
 
 def _results(summariser: Summariser, counted: dict[str, str]) -> dict[str, str]:

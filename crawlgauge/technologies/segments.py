@@ -57,10 +57,11 @@ def with_band(visits: DataFrame) -> DataFrame:
     return visits.selectExpr("* EXCEPT (rank)", f"CASE {bands} ELSE {len(RANK_GROUPS)} END AS band")
 
 
-def by_rank_group(rows: DataFrame) -> DataFrame:
-    """Each row once per rank group that takes in its ``band``, with ``rank`` naming the group."""
+def by_rank_group(rows: DataFrame, until: str = "NULL") -> DataFrame:
+    """Each row once per rank group that takes in its ``band`` but not the band ``until``; ``rank`` names the group."""
     groups = [*RANK_GROUPS, "ALL"]
-    return rows.selectExpr("* EXCEPT (band)", f"explode(slice({array_of(groups)}, band + 1, {len(groups)})) AS rank")
+    chosen = f"slice({array_of(groups)}, band + 1, coalesce({until}, {len(groups)}) - band)"
+    return rows.selectExpr("* EXCEPT (band)", f"explode({chosen}) AS rank")
 
 
 def by_label(pages: DataFrame, catalog: DataFrame | None) -> DataFrame:

@@ -135,7 +135,7 @@ def test_the_medians_of_huge_cells_are_within_a_thousandth_after_one_join(spark,
     cube.explain()
     plan = capsys.readouterr().out
     assert len(re.findall(r"Join \[[^\]]*root_page", plan)) == 1
-    assert all("root_page" in window for window in re.findall(r"windowspecdefinition\(.*", plan))
+    assert set(re.findall(r"(\w+)#\d+ ASC NULLS FIRST, specifiedwindowframe", plan)) == {"band"}
 
 
 def test_a_site_with_field_rows_in_several_bands_is_one_origin_of_each_rank_group(spark, stage):
