@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from crawlgauge.crawl.latest import EARLIEST_CRAWL, END_OF_CRAWLS, MAX_AGE_DAYS, VIEWS
-from crawlgauge.functions.literals import literal
+from crawlgauge.functions.literals import aliased, literal
 from crawlgauge.sources.store import Store
 
 # Per client: the pages of the newest crawl, those never seen before, and their requests and stylesheets.
@@ -42,7 +42,9 @@ def open_catalog(spark: SparkSession, location: str, today: date | None = None)
     statements = {}
     for view, table in VIEWS.items():
         store.create(table)
-        columns = ", ".join(f"`{name}`" for name in table.schema.names)
+        # Spark guesses the types of partition columns from folder names.
+        typed = {key: f"CAST({key} AS {table.schema[key].dataType.simpleString()})" for key in table.partition_by}
+        columns = ", ".join(aliased({name: typed.get(name, f"`{name}`") for name in table.schema.names}))
         statements[table.name] = f"SELECT {columns} FROM {table.format}.`{store.path(table).replace('`', '``')}`"
         statements[view] = f"SELECT * FROM {table.name} WHERE date = (SELECT max(date) FROM {table.name} WHERE {fresh})"
     for name, select in statements.items():
