@@ -75,13 +75,13 @@ def fit_chain(features: Features, labels: np.ndarray, folds: np.ndarray, penalty
 
 
 def best_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
-    """The one at which misses and false alarms cost least; among equals, the nearest to a half."""
+    """The highest one at which misses and false alarms cost least. A miss is worse, so it is at most a half."""
 
-    def cost(threshold: float) -> tuple[float, float]:
+    def cost(threshold: float) -> float:
         flagged = probabilities > threshold
-        return _COST_OF_A_MISS * np.sum(labels[~flagged] == 1) + np.sum(labels[flagged] == 0), abs(threshold - 0.5)
+        return _COST_OF_A_MISS * np.sum(labels[~flagged] == 1) + np.sum(labels[flagged] == 0)
 
-    return min((step / 20 for step in range(1, 20)), key=cost)
+    return min((step / 20 for step in range(10, 0, -1)), key=cost)
 
 
 def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray, penalty: float) -> np.ndarray:

@@ -55,6 +55,7 @@ def test_a_threshold_is_the_cheapest_and_otherwise_a_half():
     probabilities = np.array([0.01, 0.12, 0.22, 0.33, 0.9])
     assert best_threshold(probabilities, np.array([0, 0, 1, 0, 1])) == 0.2
     assert best_threshold(probabilities, np.array([0, np.nan, 0, 0, 1])) == 0.5
+    assert best_threshold(probabilities, np.zeros(5)) == 0.5
 
 
 def one_term_each(terms):
