@@ -2,12 +2,14 @@
 
 ``try_parse_json`` answers null both for invalid text and for valid documents beyond its limits. Here
 the two are told apart, and the valid ones are parsed again without the limits on strings and numbers.
-The limit on keys cannot be lifted, so long keys are numbered and travel beside the document::
+The limits on keys and depth cannot be lifted, so long keys and deep branches are numbered, and travel
+beside the document as text::
 
-    [DOCUMENT, SEAL, [LONG KEY, ...]]
+    [DOCUMENT, SEAL, [LONG KEY, ...], [DEEP BRANCH, ...]]
 
 Spark stops parsing after the first value and ignores what follows. The seal, which no text can know,
-is in second place only if the text was exactly one value. A numbered key reads SEAL NUMBER SEAL.
+is in second place only if the text was exactly one value. A numbered key reads SEAL NUMBER SEAL, and
+a branch is replaced by the string SEAL -NUMBER SEAL.
 
 All patterns are possessive, so they take linear time and no stack however long a text is.
 """
@@ -24,6 +26,9 @@ _UNLIMITED = 2**31 - 1
 # The parser takes keys of 50,000 UTF-16 units, and a character may need two.
 _LONGEST_KEY = 25_000
 
+# The parser takes a thousand levels. Of a deeper document, paths reach this many.
+PARSED_LEVELS = 200
+
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _KEY = f"{_STRING}{_SPACE}:{_SPACE}"
@@ -36,6 +41,7 @@ _TOKENS_IN_ORDER = rf"\A{_SPACE}{_ITEM}(?:,{_SPACE}(?:{_KEY})?+{_ITEM})*+\z"
 
 _LONG_KEY = rf'"(?:[^"\\]|\\.){{{_LONGEST_KEY},}}+"{_SPACE}:'
 _UP_TO_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING})*+)({_STRING})'
+_UP_TO_BRACKET = rf'\G((?:[^"\[\]{{}}]++|{_STRING})*+)([\[\]{{}}])'
 _UP_TO_WHITE_SPACE = rf'((?:[^"\s]++|{_STRING})*+)\s*+'
 
 # Valid JSON holds no raw control character, so this one can mark where to cut it.
@@ -80,18 +86,50 @@ def is_sealed(variant: str) -> str:
     return f"(try_variant_get({variant}, '$[1]', 'string') <=> '{_SEAL}')"
 
 
-def parse_patiently(text: str) -> str:
+def parse_patiently(text: str, any_depth: bool = True) -> str:
     """The variant of a valid document with strings, keys and numbers of any length.
 
-    It is null if the document nests a thousand levels deep or outgrows a variant's 128 MB.
+    It is null if the document outgrows a variant's 128 MB, and without ``any_depth`` also if it nests a
+    thousand levels deep. Branches are cut off only after the parser has refused the document whole.
+    """
+    if not any_depth:
+        return _parse_with_long_keys(text, "'[]'")
+    trunk = f"concat_ws('', transform(parts, (part, nth) -> if(nth % 2 = 1, {_numbered('-nth')}, part)))"
+    branches = "to_json(transform(parts, (part, nth) -> if(nth % 2 = 1, part, NULL)))"
+    attempt = let(_parse_with_long_keys(trunk, branches), parts=f"if(cut, {_trunk_and_branches(text)}, array({text}))")
+    return f"aggregate(array(false, true), CAST(NULL AS variant), (parsed, cut) -> coalesce(parsed, {attempt}))"
+
+
+def _trunk_and_branches(text: str) -> str:
+    """A valid document in consecutive parts, of which every second is an array or object below ``PARSED_LEVELS``.
+
+    Brackets are the odd tokens. A bracket's level follows from its place among all brackets and its place
+    among those that face the same way, so no stack or running count is needed.
     """
+    squeezed = f"regexp_replace({text}, {literal(_UP_TO_WHITE_SPACE)}, '$1')"
+    tokens = f"split(regexp_replace({squeezed}, {literal(_UP_TO_BRACKET)}, '$1{_CUT}$2{_CUT}'), '{_CUT}')"
+    places = "sequence(0, size(tokens) - 1)"
+    opening, closing = (f"filter({places}, n -> tokens[n] IN ('{a}', '{b}'))" for a, b in ("[{", "]}"))
+    firsts = f"filter({opening}, (n, nth) -> 2 * nth - n div 2 = {PARSED_LEVELS})"
+    lasts = f"filter({closing}, (n, nth) -> n div 2 - 2 * nth = {PARSED_LEVELS + 1})"
+    cuts = f"concat(array(0), flatten(zip_with({firsts}, {lasts}, (a, b) -> array(a, b + 1))), array(size(tokens)))"
+    part = "concat_ws('', slice(tokens, cuts[n - 1] + 1, cuts[n] - cuts[n - 1]))"
+    return let(f"transform(sequence(1, size(cuts) - 1), n -> {part})", tokens=tokens, cuts=cuts)
+
+
+def _numbered(number: str) -> str:
+    return f"concat('\"{_SEAL}', {number}, '{_SEAL}\"')"
+
+
+def _parse_with_long_keys(text: str, branches: str) -> str:
     pieces = f"split(regexp_replace({text}, {literal(_UP_TO_LONG_KEY)}, '$1{_CUT}$2{_CUT}'), '{_CUT}')"
     # Keys are measured and numbered when decoded, since escapes can spell one key in many ways.
     decoded = "from_json(concat('[', piece, ']'), 'array<string>')[0]"
     keys = f"transform(pieces, (piece, nth) -> if(nth % 2 = 1, {decoded}, NULL))"
-    numbered = f"concat('\"{_SEAL}', array_position(keys, key) - 1, '{_SEAL}\"')"
+    numbered = _numbered("array_position(keys, key) - 1")
     body = f"concat_ws('', zip_with(pieces, keys, (piece, key) -> if(length(key) > {_LONGEST_KEY}, {numbered}, piece)))"
-    wrapped = let(f"concat('{{\"all\":[', {body}, ',\"{_SEAL}\",', to_json(keys), ']}}')", pieces=pieces, keys=keys)
+    whole = f"concat('{{\"all\":[', {body}, ',\"{_SEAL}\",', to_json(keys), ',', {branches}, ']}}')"
+    wrapped = let(whole, pieces=pieces, keys=keys)
     limits = f"map('maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}')"
     return f"from_json({wrapped}, 'all variant', {limits}).all"
 
@@ -107,7 +145,9 @@ def restored_key(key: str, root: str) -> str:
 
 
 def restored_text(text: str, root: str) -> str:
-    """JSON text that was written from the variant ``root``, with the keys that its document has."""
+    """JSON text that was written from the variant ``root``, with the keys and branches that its document has."""
     long_key = f"to_json(try_variant_get({root}, concat('$[2][', piece, ']')))"
+    branch = f"try_variant_get({root}, concat('$[3][', substring(piece, 2), ']'), 'string')"
+    restored = f"CASE WHEN nth % 2 = 0 THEN piece WHEN startswith(piece, '-') THEN {branch} ELSE {long_key} END"
     pieces = f"split({text}, '\"{_SEAL}|{_SEAL}\"')"
-    return f"array_join(transform({pieces}, (piece, nth) -> if(nth % 2 = 1, {long_key}, piece)), '')"
+    return f"array_join(transform({pieces}, (piece, nth) -> {restored}), '')"

@@ -8,8 +8,9 @@ Crawl agents write numbers as text, leave keys out and cut documents short, so t
 ways to read a number: ``strict_number`` fails on a wrong type, ``number`` gives null for it and
 ``lax_number`` also accepts a quoted number. Invalid JSON, of any length, reads as null in all three.
 
-Strings, keys and numbers may have any length. A valid document never passes for an invalid one: if it
-nests a thousand levels deep or outgrows a variant's 128 MB, it fails the job.
+Strings, keys and numbers may have any length, and documents any depth. Of one that nests a thousand levels
+deep, paths reach ``jsontext.PARSED_LEVELS``; what lies below is in the text of the values above it.
+A valid document never passes for an invalid one: if it outgrows a variant's 128 MB, it fails the job.
 """
 
 from collections.abc import Iterable
@@ -123,7 +124,7 @@ def parsing_steps(column: str, fail_beyond_limits: bool = True) -> tuple[str, st
     """Select items that, one after the other, parse a text column or struct field for ``document``."""
     variant = document(column).variant
     text, unchecked = f"{variant}_text", f"{variant}_unchecked"
-    again = jsontext.parse_patiently(text)
+    again = jsontext.parse_patiently(text, any_depth=fail_beyond_limits)
     if fail_beyond_limits:
         complaint = f"concat('{column} holds JSON beyond the limits of the parser: ', left({text}, 200))"
         again = f"coalesce({again}, raise_error({complaint}))"

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from crawlgauge.crawl.elements import element_popularity
 from crawlgauge.functions import audits, dates, vitals
-from crawlgauge.functions.jsontext import follows_grammar, without_white_space
+from crawlgauge.functions.jsontext import PARSED_LEVELS, follows_grammar, without_white_space
 from crawlgauge.functions.jsonvalues import document, has_content
 from crawlgauge.functions.lenses import lenses_met
 from crawlgauge.functions.literals import literal
@@ -95,12 +95,29 @@ def test_a_huge_string_or_key_hides_nothing_else(evaluate):
     ]
 
 
-def test_valid_json_that_nests_too_deeply_fails_loudly_but_can_be_flattened(spark, evaluate):
-    text = '{"x": ' + '[{"y": ' * 510 + "1" + "}]" * 510 + "}"
-    with pytest.raises(SparkRuntimeException, match="beyond the limits"):
-        evaluate(VALUE.text(), [text])
-    flat = small_frame(spark, [[text]], "text string").selectExpr(without_white_space("text"))
-    assert flat.first()[0] == text.replace(" ", "")
+def test_json_of_any_depth_is_read_and_comes_back_whole(evaluate):
+    long_key = "k" * 60_000
+    values = [
+        '[{"y": ' * 510 + "1" + "}]" * 510,
+        "[" * 200_000 + "]" * 200_000,
+        '["]}\\"[", ' * 1200 + "{}" + ', {"a": [2]}]' * 1200,
+        f'{{"{long_key}": ' + "[" * 1500 + f'{{"{long_key}": "é"}}' + "]" * 1500 + "}",
+        # A hundred thousand branches right at the level of the cut, beside one that is too deep.
+        "[" * (PARSED_LEVELS - 1) + "[], " * 100_000 + "[" * 1000 + "]" * (PARSED_LEVELS + 999),
+    ]
+    texts = [f'{{"before": "kept", "x": {value}, "a.b": 7}}' for value in values]
+    root = document("text")
+    read = root["before"].text(), VALUE.number(), root.keys(), root["x"].compact(), without_white_space("text")
+    assert [tuple(found.values()) for found in evaluate(f"struct({', '.join(read)})", texts).values()] == [
+        ("kept", 7, ["a.b", "before", "x"], value.replace(" ", ""), text.replace(" ", ""))
+        for value, text in zip(values, texts)
+    ]
+
+
+def test_a_deep_value_in_a_record_is_its_own_text(evaluate):
+    value = "[" * 1100 + "]" * 1100
+    text = f'[{{"bin": 3, "extra": {value}}}]'
+    assert evaluate(f"map_values({document('text').records()}[0])", [text]) == {text: ["3", value]}
 
 
 def test_huge_strings_and_numbers_are_read(evaluate):
