@@ -3,7 +3,8 @@
 ``repartitionByRange`` makes as many ranges as the session has shuffle partitions and gives each the
 same number of rows. Here the data decides both: one scan draws *marks* from the rows with a chance
 in proportion to their bytes, so equally many marks span equally many bytes wherever the heavy rows
-lie. Only the marks are shuffled for that, and each row then finds its range by a binary search.
+lie. Only the marks are shuffled for that, and they too are summed range by range, so that no task sorts
+all those of a group. Each row then finds its range by a binary search.
 
 Weighing a row means reading all of it. So of an input of many files only a few are weighed, and the scan
 for marks reads just the keys, giving each row the mean size of the weighed rows that are like it.
@@ -19,6 +20,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from crawlgauge.functions.literals import literal, struct_of
 from crawlgauge.operators.frames import aggregate
+from crawlgauge.operators.spread import running_totals
+from crawlgauge.sources.scratch import Scratch
 
 # With this many marks, the size of a range has a standard error of 5%.
 _MARKS_PER_RANGE = 400
@@ -88,15 +91,25 @@ def _range_starts(rows: DataFrame, size: str, group: Sequence[str], keys: Sequen
         .where(f"draw * {step} < bytes")
         .withColumn("bytes", F.expr(f"greatest(bytes, {step})"))
     )
-    in_order = f"PARTITION BY {', '.join(group) or 'NULL'} ORDER BY {', '.join(keys)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    middle = f"sum(bytes) OVER ({in_order} AND CURRENT ROW) - bytes / 2"
-    total = f"sum(bytes) OVER ({in_order} AND UNBOUNDED FOLLOWING)"
-    unless_first = {name: f"if(middle > bytes / 2, {name}, NULL)" for name in keys}
-    key = struct_of({name: name for name in group} | unless_first)
-    placed = marks.selectExpr("*", f"{middle} AS middle", f"{total} AS total").selectExpr(
-        *group, f"floor(middle / total * greatest(1, round(total / {range_bytes}))) AS range", f"{key} AS key"
-    )
-    return sorted({row.start for row in aggregate(placed, [*group, "range"], start="to_json(min(key))").collect()})
+    first = struct_of({name: name for name in group} | dict.fromkeys(keys, "NULL"))
+    marks.persist()
+    try:
+        groups = aggregate(marks, group, start=f"to_json({first})", bytes="nvl(sum(bytes), 0)").collect()
+        starts = {found.start for found in groups}
+        if any(found.bytes >= 1.5 * range_bytes for found in groups):  # Less rounds to a single range.
+            starts |= _later_starts(marks, group, keys, range_bytes)
+    finally:
+        marks.unpersist()
+    return sorted(starts)
+
+
+def _later_starts(marks: DataFrame, group: Sequence[str], keys: Sequence[str], range_bytes: int) -> set[str]:
+    number = f"floor((bytes_before + bytes / 2) / bytes_total * round(bytes_total / {range_bytes})) AS range"
+    start = f"to_json(min(struct({', '.join([*group, *keys])})))"
+    with Scratch(marks.sparkSession) as scratch:
+        placed = running_totals(marks, group, [*keys, "draw"], ["bytes"], scratch).selectExpr("*", number)
+        later = placed.where("range > 0 AND bytes_before > 0")
+        return {row.start for row in aggregate(later, [*group, "range"], start=start).collect()}
 
 
 def _bytes(value: str, data_type: DataType) -> str:
