@@ -14,7 +14,8 @@ MAX_SITES_OF_RARE_BODY = 10
 def site_links(requests: DataFrame, max_sites: int = MAX_SITES_OF_RARE_BODY) -> DataFrame:
     """Edges (``a``, ``b``) that connect the sites of each rare body.
 
-    Linking every site to the body's first one connects them as well as all pairs would.
+    Linking every site to the body's first one connects them as well as all pairs would. One site more than
+    ``max_sites`` proves that a body is not rare, so no task passes on more, however popular the body is.
     """
     own = requests.where("type IN ('script', 'css') AND startswith(url, root_page)")
     hosted = (
@@ -23,11 +24,11 @@ def site_links(requests: DataFrame, max_sites: int = MAX_SITES_OF_RARE_BODY) ->
         .select("body_hash", "root_page")
         .distinct()
     )
-    bodies = aggregate(hosted, ["body_hash"], sites="count(*)", first_site="min(root_page)")
-    return (
-        hosted.join(bodies.where(f"sites BETWEEN 2 AND {max_sites:d}"), "body_hash")
-        .where("root_page <> first_site")
-        .selectExpr("first_site AS a", "root_page AS b")
+    nth = "row_number() OVER (PARTITION BY body_hash ORDER BY root_page) AS nth"
+    enough = hosted.selectExpr("*", nth).where(f"nth <= {max_sites + 1:d}")
+    bodies = aggregate(enough, ["body_hash"], sites="sort_array(collect_list(root_page))")
+    return bodies.where(f"size(sites) <= {max_sites:d}").selectExpr(
+        "sites[0] AS a", f"explode(slice(sites, 2, {max_sites:d})) AS b"
     )
 
 

@@ -4,6 +4,9 @@ In every pass each node merges into the neighbour, or itself, that has the small
 graph shrinks by a constant factor whatever its shape, so even a chain of millions of nodes needs
 only a few dozen passes, each smaller than the last. See Boegeholz, Brand and Todor, "In-database
 connected component analysis", ICDE 2020.
+
+Edges are dealt into stripes, and a node learns which stripes it has edges in while it picks its leader.
+Joins are then on node and stripe, so the edges of a hub never meet in one task.
 """
 
 from itertools import count
@@ -11,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from crawlgauge.operators.frames import aggregate
-from crawlgauge.operators.spread import spread_join
+from crawlgauge.operators.spread import spread_join, stripe_of
 from crawlgauge.sources.scratch import Scratch
 
 
@@ -23,15 +26,17 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     merges = []
     edges = scratch.keep(edges, "edges")
     for seed in count():
-        merges.append(scratch.keep(_leaders(edges, seed), "leaders"))
-        edges = scratch.keep(_between_leaders(edges, merges[-1]), "edges")
+        striped = edges.selectExpr("a", "b", f"{stripe_of(edges, 'a, b')} AS stripe")
+        merges.append(scratch.keep(_leaders(striped, seed), "leaders"))
+        edges = scratch.keep(_between_leaders(striped, merges[-1]), "edges")
         if edges.isEmpty():
             break
 
+    merges = [merge.drop("stripes") for merge in merges]
     leaders = merges.pop()
     for earlier in reversed(merges):
         later = leaders.selectExpr("node AS leader", "leader AS final_leader")
-        leaders = earlier.join(later, "leader", "left").selectExpr(
+        leaders = spread_join(earlier, later, ["leader"], "node", "left").selectExpr(
             "node", "nvl(final_leader, leader) AS leader"
         )
     leaders = scratch.keep(leaders, "leaders")
@@ -41,8 +46,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     smaller_end = f"least({_by_hash('a', seed)}, {_by_hash('b', seed)})"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{smaller_end} AS offer")
-    return aggregate(offers, ["node"], leader="min(offer).node")
+    offers = edges.selectExpr("explode(array(a, b)) AS node", "stripe", f"{smaller_end} AS offer")
+    return aggregate(offers, ["node"], leader="min(offer).node", stripes="collect_set(stripe)")
 
 
 def _by_hash(node: str, seed: int) -> str:
@@ -50,10 +55,11 @@ def _by_hash(node: str, seed: int) -> str:
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in "ab":
+        copies = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}", "explode(stripes) AS stripe")
+        edges = edges.join(copies, [end, "stripe"])
     return (
-        edges.join(leaders.selectExpr("node AS a", "leader AS leader_a"), "a")
-        .join(leaders.selectExpr("node AS b", "leader AS leader_b"), "b")
-        .where("leader_a <> leader_b")
+        edges.where("leader_a <> leader_b")
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )

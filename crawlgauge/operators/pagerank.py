@@ -7,6 +7,9 @@ base of k iterations earlier times the weight of all walks of length k that end
 Those weights do not depend on the bases, and a walk can only continue through a node that has
 outgoing edges. So the loop runs on the edges into such nodes alone, and ends as soon as no longer
 walk exists. The result is that of the textbook iteration.
+
+Edges are dealt into stripes, and each node lists the stripes of its edges. Joins are on node and
+stripe, so a node that a third of all edges leave or reach is shared among all tasks.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from crawlgauge.functions.literals import array_of, literal
 from crawlgauge.operators.frames import aggregate, union_all
+from crawlgauge.operators.spread import stripe_of
 from crawlgauge.sources.scratch import Scratch
 
 
@@ -28,39 +32,46 @@ def page_rank(
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
     edges = scratch.keep(edges, "edges")
-    ends = edges.selectExpr("posexplode(array(source, target)) AS (end, node)")
-    nodes = scratch.keep(
-        aggregate(ends, ["node"], out_edges="count_if(end = 0)", in_edges="count_if(end = 1)"),
-        "nodes",
+    edges = edges.selectExpr("source", "target", f"{stripe_of(edges, 'source, target')} AS stripe")
+    nodes = aggregate(
+        edges.selectExpr("posexplode(array(source, target)) AS (end, node)", "stripe"),
+        ["node"],
+        out_edges="count_if(end = 0)",
+        in_edges="count_if(end = 1)",
+        out_stripes="collect_set(stripe) FILTER (WHERE end = 0)",
+        in_stripes="collect_set(stripe) FILTER (WHERE end = 1)",
     )
-    senders = nodes.where("out_edges > 0")
-    shares = senders.selectExpr("node AS source", f"{literal(damping)} / out_edges AS share")
-    links = edges.join(shares, "source")
+    nodes = scratch.keep(nodes, "nodes")
+    senders = nodes.where("out_edges > 0").selectExpr("*", f"{literal(damping)} / out_edges AS share")
 
-    walks = _walks_to_senders(links, senders, iterations - 1, scratch)
+    walks = _walks_to_senders(edges, senders, iterations - 1, scratch)
     weights = dict(aggregate(walks, ["length"], weight="sum(weight)").collect())
     bases = _bases([weights.get(k, 0.0) for k in range(iterations)], nodes.count(), damping)
 
     before_last = aggregate(walks, ["node"], weight=f"sum(weight * {array_of(bases[-2::-1])}[length])")
-    return nodes.join(_follow(before_last, links), "node", "left").selectExpr(
+    return nodes.join(_follow(before_last, senders, edges), "node", "left").selectExpr(
         "node", "in_edges", f"{literal(bases[-1])} + nvl(weight, 0) AS score"
     )
 
 
-def _follow(weights: DataFrame, links: DataFrame) -> DataFrame:
-    """Send each node's ``weight`` one step along its links."""
-    sent = links.join(weights.selectExpr("node AS source", "weight"), "source")
-    return aggregate(sent.withColumnRenamed("target", "node"), ["node"], weight="sum(weight * share)")
+def _follow(weights: DataFrame, senders: DataFrame, edges: DataFrame) -> DataFrame:
+    """Send each node's ``weight`` one step along its edges."""
+    offered = weights.join(senders, "node").selectExpr(
+        "node AS source", "explode(out_stripes) AS stripe", "weight * share AS weight"
+    )
+    sent = edges.join(offered, ["source", "stripe"])
+    return aggregate(sent.withColumnRenamed("target", "node"), ["node"], weight="sum(weight)")
 
 
 def _walks_to_senders(
-    links: DataFrame, senders: DataFrame, max_length: int, scratch: Scratch
+    edges: DataFrame, senders: DataFrame, max_length: int, scratch: Scratch
 ) -> DataFrame:
     """The ``weight`` of the walks of each ``length`` that end at each node with outgoing edges."""
-    relays = scratch.keep(links.join(senders.selectExpr("node AS target"), "target"), "relays")
+    reached = senders.selectExpr("node AS target", "explode(in_stripes) AS stripe")
+    relays = scratch.keep(edges.join(reached, ["target", "stripe"]), "relays")
     walks = [senders.selectExpr("node", "1D AS weight")]
     while len(walks) <= max_length:
-        longer = scratch.keep(_follow(walks[-1], relays), "walks")
+        longer = scratch.keep(_follow(walks[-1], senders, relays), "walks")
         if longer.isEmpty():
             break
         walks.append(longer)

@@ -25,7 +25,7 @@ def spread_join(
 
     A row of ``lookup`` is copied only to the stripes in which its key occurs.
     """
-    rows = rows.selectExpr("*", f"{_stripe(rows, spread_by)} AS _stripe")
+    rows = rows.selectExpr("*", f"{stripe_of(rows, spread_by)} AS _stripe")
     striped_keys = [*keys, "_stripe"]
     copies = rows.select(*striped_keys).distinct().join(lookup, list(keys))
     return rows.join(copies, striped_keys, how).drop("_stripe")
@@ -36,7 +36,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], identity: str, name: str) ->
 
     The order is that of the hash of the SQL expressions ``identity``, whatever the partitioning.
     """
-    rows = rows.selectExpr("*", f"{_stripe(rows, identity)} AS _stripe")
+    rows = rows.selectExpr("*", f"{stripe_of(rows, identity)} AS _stripe")
     group = ", ".join(keys)
     earlier = aggregate(rows, [*keys, "_stripe"], _rows="count(*)").selectExpr(
         *keys, "_stripe", f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _stripe) - _rows AS _earlier"
@@ -71,6 +71,6 @@ def running_totals(
     return ranged.join(subtotals, part).withColumns(before).drop("_range")
 
 
-def _stripe(rows: DataFrame, identity: str) -> str:
-    """A stripe number that never falls as the hash of ``identity`` rises."""
+def stripe_of(rows: DataFrame, identity: str) -> str:
+    """SQL for a stripe number that never falls as the hash of ``identity`` rises."""
     return f"int(shiftright(shiftright(xxhash64({identity}), 32) * {shuffle_partitions(rows.sparkSession)}, 32))"

@@ -1,6 +1,8 @@
 """The general operators, compared with brute-force versions."""
 
+import json
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import product, starmap
 from statistics import median_low
@@ -9,6 +11,7 @@ import pytest
 
 from crawlgauge.concurrency import run_together
 from crawlgauge.insights import duckdb_sql
+from crawlgauge.insights.linkage import site_links
 from crawlgauge.insights.queries import host_dependency_rank
 from crawlgauge.operators.components import connected_components
 from crawlgauge.operators.distributions import with_pdf_and_cdf
@@ -147,6 +150,42 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     )
 
 
+class WatchedScratch(Scratch):
+    """Notes the keys of every join behind the rows that it keeps."""
+
+    def __init__(self, spark, capsys):
+        super().__init__(spark)
+        self.capsys, self.join_keys = capsys, set()
+
+    def keep(self, rows, purpose):
+        rows.explain()
+        for keys in re.findall(r"Join \[([^\]]*)\]", self.capsys.readouterr().out):
+            self.join_keys.add(tuple(re.findall(r"(\w+)#", keys)))
+        return super().keep(rows, purpose)
+
+
+def test_the_edges_of_a_hub_are_joined_stripe_by_stripe(spark, capsys):
+    edges = [(0, n) for n in range(1, 400)] + [(n, 0) for n in range(200, 600)]
+    scratch = WatchedScratch(spark, capsys)
+    found = connected_components(small_frame(spark, edges, "a int, b int"), scratch)
+    assert values_of(found, "node", "component", "size") == [(node, 0, 600) for node in range(600)]
+    ranks = page_rank(small_frame(spark, edges, "source int, target int"), scratch, iterations=3)
+    assert dict(values_of(ranks, "node", "score")) == pytest.approx(textbook_page_rank(edges, 3))
+    on_ends = {keys for keys in scratch.join_keys if keys[0] in ("a", "b", "source", "target")}
+    assert on_ends == {(end, "stripe") for end in ("a", "b", "source", "target")}
+
+
+def test_only_bodies_of_two_to_ten_sites_link_them_and_popular_ones_are_cut_in_each_task(spark, capsys):
+    counts = (1, 2, 10, 11, 3000)
+    hosted = [(f"{sites}-{n:04}/", json.dumps({"_body_hash": str(sites)})) for sites in counts for n in range(sites)]
+    requests = small_frame(spark, hosted * 2, "root_page string, payload string")
+    links = site_links(requests.selectExpr("*", "'css' AS type", "root_page AS url"))
+    assert values_of(links, "a", "b") == [*(("10-0000/", f"10-{n:04}/") for n in range(1, 10)), ("2-0000/", "2-0001/")]
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and re.search("WindowGroupLimit.*Partial", plan)
+
+
 def textbook_page_rank(edges, iterations=20):
     nodes = {node for edge in edges for node in edge}
     out_edges = Counter(source for source, _ in edges)
