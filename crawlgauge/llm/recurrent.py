@@ -19,6 +19,9 @@ END = 0
 
 _TRAINING_LANES = 256
 _SCORING_LANES = 512
+_SHORTEST_LANE = 256
+# States lie between -1 and 1, and single precision alone can put them this far apart.
+_SAME_STATE = 1e-6
 # A short stream is cut into fewer lanes, so that it still gives this many updates.
 _MIN_UPDATES = 60
 
@@ -66,21 +69,29 @@ class Network:
         return network
 
     def log_likelihoods(self, stream: np.ndarray, offsets: np.ndarray, window: int = 16) -> np.ndarray:
-        """The natural log probability of each document, whose state lasts from its start to its end."""
-        marks = np.linspace(0, len(stream), _SCORING_LANES + 1)
-        cuts = np.unique(offsets[np.searchsorted(offsets, marks)])
-        longest_first = np.argsort(-np.diff(cuts))
-        starts, lengths = cuts[longest_first], np.diff(cuts)[longest_first]
-        state = np.zeros((len(starts), self.architecture.hidden), np.float32)
-        per_token = np.empty(len(stream), np.float32)
-        for first in range(0, lengths[0], window):
-            lanes = np.count_nonzero(lengths > first)
-            steps = np.arange(first, first + window)[:, None]
-            places, inside = starts[:lanes] + steps, steps < lengths[:lanes]
-            states = self._unroll(stream.take(places - 1, mode="wrap"), state[:lanes])[0]
-            state, places = states[-1], places[inside]
-            per_token[places] = self._predict(states[inside], stream[places])[0]
-        return np.add.reduceat(per_token, offsets[:-1], dtype=np.float64)
+        """The natural log probability of each document, whose state lasts from its start to its end.
+
+        Lanes begin at even distances, also in the middle of a document, from an empty state. A lane runs on
+        into the stretch of the next, scoring it again, until it brings a window the state with which that was
+        last scored. So in the end every window has the state that its predecessor left, and a long document
+        takes few steps, as far as the network forgets.
+        """
+        hidden, windows = self.architecture.hidden, -(-len(stream) // window)
+        lanes = np.arange(0, windows, max(-(-windows // _SCORING_LANES), _SHORTEST_LANE // window))
+        entering = np.full((windows, hidden), np.inf, np.float32)
+        entering[lanes] = 0
+        per_token = np.empty(windows * window, np.float32)
+        while len(lanes):
+            places = lanes * window + np.arange(-1, window)[:, None]
+            symbols = stream.take(places, mode="wrap")
+            states = self._unroll(symbols[:-1], entering[lanes])[0]
+            per_token[places[1:].ravel()] = self._predict(states.reshape(-1, hidden), symbols[1:].ravel())[0]
+            lanes = lanes[lanes < windows - 1] + 1
+            left = states[-1, : len(lanes)]
+            news = np.abs(left - entering[lanes]).max(axis=1) > _SAME_STATE
+            lanes = lanes[news]
+            entering[lanes] = left[news]
+        return np.add.reduceat(per_token[: len(stream)], offsets[:-1], dtype=np.float64)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[Network, np.ndarray]:
         """The gradient of one window's summed loss, truncated at ``state``, and the state after it."""
