@@ -34,13 +34,16 @@ from crawlgauge.sources.scratch import Scratch
 
 _DOCUMENTS = "doc_id array<long>, held_out array<boolean>, offsets array<int>"
 _CODED_BLOCK = f"{_DOCUMENTS}, codes binary, word array<string>, count array<long>"
-_SYMBOL_BLOCK = f"{_DOCUMENTS}, symbols binary, n_known array<long>, base array<double>, spelling array<double>"
+_FROM_COUNTS = "n_known array<long>, base array<double>, spelling array<double>"
+_SYMBOL_BLOCK = f"block long, {_DOCUMENTS}, symbols binary, {_FROM_COUNTS}"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 _WEIGHTS = "part int, tokens long, weighted binary"
 
 # The weights of the tasks are summed in this many parts, so that no task receives them all.
 _WEIGHT_PARTS = 16
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
+# monotonically_increasing_id leaves room for this many rows in each partition.
+_BLOCKS_OF_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,7 @@ class ModelSettings:
         phases: Where each phase ends, as a share of the training documents, and its learning rate.
             The early ones are short, so that the tasks agree on a direction before they go far.
         block_bytes: The text that a task codes at a time.
+        task_tokens: Shuffles have a task for so many tokens, and at least one per partition of the input.
     """
 
     hidden: int = 16
@@ -63,6 +67,7 @@ class ModelSettings:
     window: int = 16
     phases: tuple[tuple[float, float], ...] = ((0.05, 0.03), (0.2, 0.02), (0.5, 0.012), (1.0, 0.006))
     block_bytes: int = 24 << 20
+    task_tokens: int = 16 << 20
 
     def __post_init__(self) -> None:
         if self.spelling_groups < 1 or self.frequent_words + self.spelling_groups >= 1 << 16:
@@ -85,6 +90,26 @@ class _Symbols:
         return np.log10(self.tokens + 0.5 * outcomes)
 
 
+@dataclass(frozen=True)
+class _Tasks:
+    """How many tasks the corpus is shuffled into, whatever the session's setting, and how many per input partition."""
+
+    count: int
+    per_partition: int
+
+    @staticmethod
+    def of(coded: DataFrame, task_tokens: int) -> _Tasks:
+        sizes = f"nvl(max(block div {_BLOCKS_OF_PARTITION}), 0) + 1", "nvl(sum(element_at(offsets, -1)), 1)"
+        partitions, tokens = coded.selectExpr(*sizes).first()
+        per_partition = -(-tokens // (task_tokens * partitions))
+        return _Tasks(partitions * per_partition, per_partition)
+
+    def deal(self, rows: DataFrame, block: str = "block") -> DataFrame:
+        """Add each row's ``task`` and send it there. Blocks are dealt in turn; a hash would heap up so few."""
+        turn = f"{block} div {_BLOCKS_OF_PARTITION} * {self.per_partition} + {block} % {_BLOCKS_OF_PARTITION}"
+        return rows.selectExpr("*", f"int(({turn}) % {self.count}) AS task").repartitionById(self.count, "task")
+
+
 def score_documents(
     docs: DataFrame, scratch: Scratch, held_out: str = "false", settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
@@ -103,14 +128,15 @@ def score_documents(
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text", f"({held_out}) IS TRUE AS held_out")
     coded = texts.mapInArrow(partial(_code_blocks, limit=settings.block_bytes), _CODED_BLOCK)
     coded = scratch.keep(coded.withColumn("block", F.monotonically_increasing_id()), "coded")
-    entries = coded.selectExpr("inline(arrays_zip(word, count))").where("count > 0")
+    tasks = _Tasks.of(coded, settings.task_tokens)
+    entries = coded.selectExpr("inline(arrays_zip(word, count))").where("count > 0").repartition(tasks.count, "word")
     vocabulary = scratch.keep(aggregate(entries, ["word"], count="sum(count)"), "vocabulary")
 
     symbols = _choose_symbols(vocabulary, settings)
-    blocks = scratch.keep(_symbol_blocks(coded, vocabulary, symbols, settings), "symbols")
+    blocks = scratch.keep(_symbol_blocks(coded, vocabulary, symbols, tasks, settings), "symbols")
     network = _train(blocks, Network.initial(symbols.tokens, settings.hidden), settings)
     score = partial(_score_blocks, architecture=network.architecture, weights=network.weights)
-    return blocks.mapInArrow(score, _SCORES).selectExpr(
+    return tasks.deal(blocks).mapInArrow(score, _SCORES).selectExpr(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -164,12 +190,15 @@ def _choose_symbols(vocabulary: DataFrame, settings: ModelSettings) -> _Symbols:
     return _Symbols(numbers, of_group, *np.array([sizes[key] for key in ranked]).T)
 
 
-def _symbol_blocks(coded: DataFrame, vocabulary: DataFrame, symbols: _Symbols, settings: ModelSettings) -> DataFrame:
+def _symbol_blocks(
+    coded: DataFrame, vocabulary: DataFrame, symbols: _Symbols, tasks: _Tasks, settings: ModelSettings
+) -> DataFrame:
     """The blocks as streams of symbols, with all of each document's score that counts alone decide."""
     frequent = small_frame(coded.sparkSession, symbols.of_word.items(), "word string, symbol long")
     looked_up = (
         coded.selectExpr("block AS owner", "posexplode(word) AS (code, word)")
-        .join(vocabulary, "word", "left")
+        .repartition(tasks.count, "word")
+        .join(vocabulary.repartition(tasks.count, "word"), "word", "left")
         .join(F.broadcast(frequent), "word", "left")  # At most frequent_words + 1 rows.
         .selectExpr(
             "owner",
@@ -183,7 +212,8 @@ def _symbol_blocks(coded: DataFrame, vocabulary: DataFrame, symbols: _Symbols, s
         (block,) = _blocks(blocks.to_batches())
         return pa.Table.from_batches([_translate(block, words.sort_by("code"), symbols)])
 
-    together = coded.drop("word", "count").groupBy("block").cogroup(looked_up.groupBy("owner"))
+    texts, words = tasks.deal(coded.drop("word", "count")), tasks.deal(looked_up, "owner")
+    together = texts.groupBy("task", "block").cogroup(words.groupBy("task", "owner"))
     return together.applyInArrow(translate, _SYMBOL_BLOCK)
 
 
@@ -193,6 +223,7 @@ def _translate(block: dict, words: pa.Table, symbols: _Symbols) -> pa.RecordBatc
     log_counts = np.log10(counts + 0.5)
     log_total = np.log10(symbols.tokens.sum() + 0.5 * (symbols.words.sum() + 1))
     return _block(
+        block=block["block"],
         doc_id=block["doc_id"],
         held_out=block["held_out"],
         offsets=block["offsets"],
@@ -273,11 +304,11 @@ def _score_blocks(
         )
 
 
-def _block(**columns: bytes | np.ndarray | pa.Array) -> pa.RecordBatch:
+def _block(**columns: int | bytes | np.ndarray | pa.Array) -> pa.RecordBatch:
     """One row, in which every array is a list."""
     return pa.record_batch(
         {
-            name: [value] if isinstance(value, bytes) else pa.ListArray.from_arrays([0, len(value)], value)
+            name: [value] if isinstance(value, int | bytes) else pa.ListArray.from_arrays([0, len(value)], value)
             for name, value in columns.items()
         }
     )

@@ -53,6 +53,25 @@ def test_state_is_carried_across_windows_and_reset_between_documents(network):
         assert network.log_likelihoods(stream, offsets, window) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_long_document_is_scored_in_many_lanes_at_once(network, monkeypatch):
+    text = np.append(np.random.default_rng(5).integers(1, SYMBOLS, 20_000), END).astype(np.uint16)
+    steps, unroll = [], network._unroll
+    monkeypatch.setattr(network, "_unroll", lambda inputs, state: steps.append(len(inputs)) or unroll(inputs, state))
+    (found,) = network.log_likelihoods(text, np.array([0, len(text)]))
+    assert found == pytest.approx(stepwise(network, text).sum(), rel=1e-6)
+    assert sum(steps) < 1000
+
+
+def test_a_state_that_is_never_forgotten_reaches_the_last_lane(network):
+    network.embedding[1] = 30  # The update gate stays shut, except after symbol 1.
+    network.embedding[1, 1] = -30
+    rest = [*np.random.default_rng(6).integers(2, SYMBOLS, 3000), END]
+    texts = [[1, *rest], [2, *rest]]
+    found = network.log_likelihoods(np.concatenate(texts).astype(np.uint16), np.array([0, 3002, 6004]))
+    assert found == pytest.approx([stepwise(network, text).sum() for text in texts], rel=1e-6)
+    assert abs(found[0] - found[1]) > 50
+
+
 def test_the_gradient_agrees_with_finite_differences(network):
     lanes = np.array([[END, 3, 39, 3, END, 17, 1, 25], [END, END, 8, 8, 30, 2, 12, END]], np.uint16)
     gradient, _ = network.gradient(lanes.T[:-1], lanes.T[1:], np.zeros((2, 5), np.float32))
@@ -120,6 +139,16 @@ def test_averaged_tasks_learn_word_order_from_training_rows_only(spark, scratch)
     assert -0.5 < by_text[False] < 0 and by_text[True] < -8
 
 
+def test_one_large_partition_is_scored_in_tasks_of_equally_many_tokens(spark, scratch):
+    rows = [(number, f"word{number:04} " * 9) for number in range(600)]
+    settings = ModelSettings(block_bytes=2100, task_tokens=1000, phases=((1.0, 0.01),))
+    scores = score_documents(documents(spark, rows).coalesce(1), scratch, settings=settings)
+    found = rows_of(scores.selectExpr("* EXCEPT (score, perplexity)", "spark_partition_id() AS task"))
+    per_task = Counter(row.pop("task") for row in found)
+    assert len(per_task) == 6 and max(per_task.values()) <= 125
+    assert_same_rows(found, counted(rows, lambda doc_id: False))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, scratch):
     untrained = score_documents(documents(spark, [(1, "a b")]), scratch, held_out="true")
     assert values_of(
