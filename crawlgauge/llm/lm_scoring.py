@@ -62,7 +62,7 @@ class ModelSettings:
     """
 
     hidden: int = 16
-    frequent_words: int = 255
+    frequent_words: int = 1023
     spelling_groups: int = 256
     window: int = 16
     phases: tuple[tuple[float, float], ...] = ((0.05, 0.03), (0.2, 0.02), (0.5, 0.012), (1.0, 0.006))
