@@ -17,7 +17,7 @@ from crawlgauge.functions.literals import is_in
 from crawlgauge.operators.frames import aggregate, union_all
 from crawlgauge.sources.report_files import Archive, histogram_entries, histogram_paths, only_metrics, with_entries
 from crawlgauge.sources.scratch import Scratch
-from crawlgauge.sources.store import Selection, Store
+from crawlgauge.sources.store import Selection, Store, Table
 
 FILE_KEY = ["metric", "lens", "date"]
 
@@ -87,11 +87,7 @@ def load_histograms(
     def load(kind: str) -> None:
         due = outcome.where(f"status = 'loaded' AND {_has_bin_type(kind, archive)}")
         rows = _typed_rows(with_entries(files.select("path", "content").join(due, "path")), kind)
-        if store.exists(HISTOGRAMS[kind]):
-            computed = store.read(HISTOGRAMS[kind]).where(f"source = '{CRAWL}'")
-            beside_new_rows = computed.where(f"NOT {is_forced}").join(rows, _SLICE, "left_semi")
-            rows = union_all([rows, beside_new_rows, computed.where(is_forced)])
-        store.replace_touched(HISTOGRAMS[kind], rows, metric=forced)
+        _replace_archived(store, HISTOGRAMS[kind], rows, forced)
 
     run_together(store.spark, (partial(load, kind) for kind in bin_types))
     return outcome
@@ -124,6 +120,18 @@ def with_stored_rows(outcome: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _replace_archived(store: Store, table: Table, rows: DataFrame, forced: Sequence[str]) -> None:
+    """Computed rows in the replaced partitions are carried over. No file could restore them, so that takes one step."""
+    if store.exists(table):
+        computed, is_forced = store.read(table).where(f"source = '{CRAWL}'"), is_in("metric", forced)
+        beside_new_rows = computed.where(f"NOT {is_forced}").join(rows, _SLICE, "left_semi")
+        carried = union_all([beside_new_rows, computed.where(is_forced)])
+        if not carried.isEmpty():
+            store.rewrite(table, union_all([rows, carried]), metric=forced)
+            return
+    store.replace_touched(table, rows, metric=forced)
+
+
 def _all_rows(store: Store, **partitions: Selection) -> DataFrame:
     return union_all(store.read(table, **partitions) for table in HISTOGRAMS.values())
 

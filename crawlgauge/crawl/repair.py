@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crawlgauge.crawl.tables import PAGES
 from crawlgauge.functions.dates import Months
+from crawlgauge.functions.literals import is_in
 from crawlgauge.operators.history import dates_in
 from crawlgauge.sources.store import Store, Table
 
@@ -71,12 +72,12 @@ def repair_stored_pages(store: Store, catalog: DataFrame, months: Months) -> Dat
     """Repair months that are already published, for example after the catalog was corrected.
 
     Only months with a corrupt row are rewritten. Their changed rows are first noted in the
-    ``technology_repairs`` table, and returned from there. Should the job be killed in the instant
-    in which a month's new files take the place of the old, load that month again from staging.
+    ``technology_repairs`` table, and returned from there. All months change in one step, so a stop
+    loses nothing, even when staging no longer has them, and running the job again finishes it.
     """
     repaired = repair_pages(store.read(PAGES, date=months), catalog)
     corrupt = repaired.where("dropped_entries IS NOT NULL")
     affected = dates_in(corrupt)
     log = store.publish(REPAIR_LOG, corrupt, date=affected)
-    store.replace(PAGES, repaired, sized_like=store.read(PAGES, date=affected), date=affected)
+    store.rewrite(PAGES, repaired.where(is_in("date", affected)))
     return log

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 from secrets import randbelow
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlgauge.functions.dates import Every
-from crawlgauge.functions.literals import Value, is_in
+from crawlgauge.functions.literals import Value, array_of, is_in
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.operators.ranges import in_ranges
 from crawlgauge.sources.files import FileSystem
@@ -75,6 +77,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns).toNullable()
 
+    def unordered(self) -> Table:
+        """The same columns and partitions, for a copy whose rows need not be sorted or cut into ranges."""
+        return Table(self.name, self.columns, self.partition_by, small_partitions=self.small_partitions)
+
 
 class Store:
     """A folder of tables.
@@ -87,6 +93,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._catching_up = Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -133,8 +140,13 @@ class Store:
         """The stored rows. Only the chosen partitions are listed; a missing table is empty."""
         path = self.path(table)
         folders = partition_folders(self._files, path, table, partitions)
-        rows = read_folders(self.spark, path, folders, table)
-        return _within(rows, partitions)
+        rows = _within(read_folders(self.spark, path, folders, table), partitions)
+        if pending := self.recall(_pending_note(table)):
+            replaced = ", ".join(map(array_of, pending["filled"] + pending["emptied"]))
+            partition = ", ".join(f"string({column})" for column in table.partition_by)
+            copy = Store(self.spark, self.root + pending["copy"]).read(table, **partitions)
+            return rows.where(f"array({partition}) NOT IN ({replaced})").union(copy)
+        return rows
 
     def replace(
         self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
@@ -147,6 +159,7 @@ class Store:
         if partitions:
             self.replace_touched(table, _within(rows, partitions), sized_like, **partitions)
             return
+        self._catch_up(table)
         writer = self._writer(table, rows, sized_like).option("partitionOverwriteMode", "static").mode("overwrite")
         if table.swapped:
             spare = "b" if self.recall(table.name) == "a" else "a"
@@ -167,12 +180,32 @@ class Store:
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty chosen ones that get none.
 
-        A partition keeps its old files until all new ones are complete, so ``rows`` may be
-        derived from the table itself.
+        A partition keeps its old files until all new ones are complete. A stop while they change places
+        may leave it with neither, so rows that are derived from the table itself belong in ``rewrite``.
         """
         _, untouched = self.overwrite(table, rows, sized_like, **partitions)
-        for values in untouched:
-            self.clear(table, **{column: [value] for column, value in zip(table.partition_by, values)})
+        self._empty_each(table, untouched)
+
+    def rewrite(self, table: Table, rows: DataFrame, **partitions: Selection) -> None:
+        """``replace_touched`` in one step, for rows that no input could give again. Partition values must not be null.
+
+        The rows go to a hidden copy first, and a note then makes that the truth for its partitions. After a
+        stop, ``read`` therefore gives either all old rows or all new ones, and the next write to the table
+        first brings its folder up to date. The copy that a stopped run leaves behind is not removed.
+        """
+        self._catch_up(table)
+        with ExitStack() as unfinished:
+            scratch = unfinished.enter_context(Scratch(self.spark, parent=self.root))
+            copy = Store(self.spark, scratch.folder("rewrite"))
+            copy.replace(table.unordered(), rows)
+            filled = copy._partitions(table, {})
+            emptied = self._partitions(table, partitions) - filled if partitions else set()
+            removal = unfinished.pop_all()
+        if filled or emptied:
+            place = copy.root.removeprefix(self.root)
+            self.note(_pending_note(table), {"copy": place, "filled": sorted(filled), "emptied": sorted(emptied)})
+            self._catch_up(table)
+        removal.close()
 
     def overwrite(
         self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
@@ -181,18 +214,18 @@ class Store:
 
         Returns those of the chosen partitions that were written, and those that are there untouched.
         """
+        self._catch_up(table)
         before = self._one_file_per_partition(table, partitions) if partitions else {}
-        writer = self._writer(table, rows, sized_like).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(table), mode="overwrite")
+        self._write_partitions(table, rows, sized_like)
         written, untouched = set(), set()
         for folder, file in (self._one_file_per_partition(table, partitions) if partitions else {}).items():
-            values = tuple(unquote(name.partition("=")[2]) for name in folder.split("/")[-len(table.partition_by) :])
             if file:
-                (untouched if file == before.get(folder) else written).add(values)
+                (untouched if file == before.get(folder) else written).add(_partition_of(folder, table))
         return written, untouched
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table. A stop may leave some of them added, but only in whole files."""
+        self._catch_up(table)
         # By default all appends share one work folder, and this one would also publish whatever
         # a killed predecessor left there.
         writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", randbelow(2**31))
@@ -200,9 +233,29 @@ class Store:
 
     def clear(self, table: Table, **partitions: Selection) -> None:
         """Replace the rows of the chosen partitions with none."""
+        self._catch_up(table)
         for folder in self._one_file_per_partition(table, partitions):
             self._empty(table, folder)
 
+    def _catch_up(self, table: Table) -> None:
+        """Carry a noted ``rewrite`` over into the table's own folder. Doing so twice does no harm."""
+        with self._catching_up:
+            if pending := self.recall(_pending_note(table)):
+                self._write_partitions(table, Store(self.spark, self.root + pending["copy"]).read(table))
+                self._empty_each(table, pending["emptied"])
+                self.note(_pending_note(table), None)
+
+    def _write_partitions(self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        writer = self._writer(table, rows, sized_like).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(table), mode="overwrite")
+
+    def _empty_each(self, table: Table, partitions: Iterable[Partition]) -> None:
+        for values in partitions:
+            self._empty(table, "/".join([self.path(table), *map(_folder_name, table.partition_by, values)]))
+
+    def _partitions(self, table: Table, partitions: Mapping[str, Selection]) -> set[Partition]:
+        return {_partition_of(folder, table) for folder in self._one_file_per_partition(table, partitions)}
+
     def _one_file_per_partition(
         self, table: Table, partitions: Mapping[str, Selection]
     ) -> dict[str, str | None]:
@@ -266,6 +319,14 @@ def _folder_name(column: str, value: Value) -> str:
     return f"{column}={encoded}"
 
 
+def _partition_of(folder: str, table: Table) -> Partition:
+    return tuple(unquote(name.partition("=")[2]) for name in folder.split("/")[-len(table.partition_by) :])
+
+
+def _pending_note(table: Table) -> str:
+    return f"rewrites/{table.name}"
+
+
 def _within(rows: DataFrame, partitions: Mapping[str, Selection]) -> DataFrame:
     for column, values in partitions.items():
         if not isinstance(values, Every):
