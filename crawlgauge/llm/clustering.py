@@ -4,6 +4,8 @@ A vector x is nearer to centroid j than to i exactly if 2(cj - ci)·x > |cj|² -
 integers, and the normal and the threshold of every pair are computed once per round. Centroid 0 begins as
 champion, and each later one challenges it with that one sign test, so k - 1 tests decide. A tie leaves the
 champion, which has the smaller number, in place. Only the winner's distance is ever computed.
+The table of normals grows with k², so beyond a thousand centroids it holds the first of them, and a later
+challenger forms its normals against the champions of each batch. The tests are the same.
 
 A round is one scan of the stored vectors: each task sends back its sums per centroid, and Spark adds them
 up, so no vector is shuffled and a huge cluster is no hot key. Nothing is rounded except by the floor of the
@@ -18,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,11 @@ from crawlgauge.sources.scratch import Scratch
 
 _LARGEST_LONG = 2**63 - 1
 
-# Every task holds a normal for each pair of centroids: at most 256 MB, or 1,024 centroids of 64 components.
-MAX_NORMAL_NUMBERS = 1 << 25
+# A task's table of normals takes at most 256 MB: all pairs of 1,024 centroids of 64 components.
+TABLE_NUMBERS = 1 << 25
+
+# The centroids travel to every task: at most 32 MB, or 65,536 centroids of 64 components.
+MAX_CENTROID_NUMBERS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -59,22 +65,22 @@ def k_means(
     with a repeated or null id; as a start, a null id comes last, and equal ids go by their vectors. With
     fewer than ``k`` vectors there are as many centroids as vectors, so none for an empty table.
     """
-    if k < 1 or dimensions < 1 or k * (k - 1) // 2 * dimensions > MAX_NORMAL_NUMBERS:
-        raise ValueError(f"k and dimensions must be positive, and their normals at most {MAX_NORMAL_NUMBERS} numbers")
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    kept = scratch.keep(typed.where(f"size(vector) = {dimensions:d} AND forall(vector, x -> x IS NOT NULL)"), "vectors")
+    if k < 1 or dimensions < 1 or k * dimensions > MAX_CENTROID_NUMBERS:
+        raise ValueError(f"k and dimensions must be positive, and the centroids at most {MAX_CENTROID_NUMBERS} numbers")
+    kept = scratch.keep(_usable(vectors, dimensions), "vectors")
     starts = kept.orderBy(F.expr(f"sha2('{seed:d}:' || vec_id, 256)").asc_nulls_last(), "vector").limit(k)
-    centroids = [row.vector for row in starts.collect()]
+    # Stored first, so that the tasks' candidates are merged on an executor and not all sent to the driver.
+    first = scratch.keep(starts.select("vector", F.monotonically_increasing_id().alias("number")), "starts")
+    centroids = matrix_of(first.toArrow().sort_by("number")["vector"].combine_chunks(), dimensions)
     for _ in range(rounds):
         centroids, before = _moved(kept, centroids), centroids
-        if centroids == before:
+        if np.array_equal(centroids, before):
             break
 
-    assigned = kept.mapInArrow(partial(_assign, centroids=centroids), "vec_id long, cluster int, distance long")
-    members = scratch.keep(assigned, "members")
+    members = scratch.keep(assign_clusters(kept, centroids), "members")
     totals = aggregate(members, ["cluster"], size="count(*)", inertia="sum(CAST(distance AS decimal(38)))").collect()
     found = {row.cluster: (row.size, min(int(row.inertia), _LARGEST_LONG)) for row in totals}
-    clusters = ((number, centroid, *found.get(number, (0, 0))) for number, centroid in enumerate(centroids))
+    clusters = ((number, centroid, *found.get(number, (0, 0))) for number, centroid in enumerate(centroids.tolist()))
     return Clustering(
         members,
         small_frame(scratch.spark, clusters, "cluster int, centroid array<bigint>, size bigint, inertia bigint"),
@@ -82,23 +88,38 @@ def k_means(
     )
 
 
+def assign_clusters(vectors: DataFrame, centroids: ArrayLike) -> DataFrame:
+    """The ``members`` of given centroids, such as those fitted on an earlier crawl. Rows count as in ``k_means``."""
+    centroids = np.array(centroids, np.int64, ndmin=2)
+    usable = _usable(vectors, centroids.shape[1])
+    return usable.mapInArrow(partial(_assign, centroids=centroids), "vec_id long, cluster int, distance long")
+
+
 class Tournament:
-    """The bisectors of all pairs of some centroids: entry i of list j separates challenger j from centroid i."""
+    """The bisectors of some centroids: row i of the table's entry j separates challenger j from centroid i."""
 
-    def __init__(self, centroids: list[list[int]]):
+    def __init__(self, centroids: ArrayLike, table_numbers: int = TABLE_NUMBERS):
         self._centroids = _wide_enough(np.array(centroids, np.int64, ndmin=2))
-        squares = (self._centroids * self._centroids).sum(axis=1)
-        self._normals = [2 * (centroid - self._centroids[:j]) for j, centroid in enumerate(self._centroids)]
-        self._thresholds = [square - squares[:j] for j, square in enumerate(squares)]
+        self._squares = (self._centroids * self._centroids).sum(axis=1)
+        count, width = self._centroids.shape
+        tabled = (j for j in range(count) if j * (j + 1) // 2 * width <= table_numbers)
+        self._table = [self._bisectors(j, np.arange(j)) for j in tabled]
 
     def winners(self, vectors: np.ndarray) -> np.ndarray:
         """The number of the centroid that is nearest to each vector."""
         vectors, champions = _wide_enough(vectors), np.zeros(len(vectors), np.int32)
         for challenger in range(1, len(self._centroids)):
-            sides = (vectors * self._normals[challenger][champions]).sum(axis=1)
-            champions[sides > self._thresholds[challenger][champions]] = challenger
+            if challenger < len(self._table):
+                normals, thresholds = (column[champions] for column in self._table[challenger])
+            else:
+                normals, thresholds = self._bisectors(challenger, champions)
+            champions[(vectors * normals).sum(axis=1) > thresholds] = challenger
         return champions
 
+    def _bisectors(self, challenger: int, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        normals = 2 * (self._centroids[challenger] - self._centroids[rivals])
+        return normals, self._squares[challenger] - self._squares[rivals]
+
     def distances(self, vectors: np.ndarray, winners: np.ndarray) -> np.ndarray:
         gaps = _wide_enough(vectors) - self._centroids[winners]
         return np.minimum((gaps * gaps).sum(axis=1), _LARGEST_LONG).astype(np.int64)
@@ -110,25 +131,32 @@ def _wide_enough(vectors: np.ndarray) -> np.ndarray:
     return vectors if 4 * largest**2 * vectors.shape[1] <= _LARGEST_LONG else vectors.astype(object)
 
 
-def _moved(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
+def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    return typed.where(f"size(vector) = {dimensions:d} AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     of_tasks = vectors.select("vector").mapInArrow(
         partial(_add_up, centroids=centroids), "cluster int, dimension int, total decimal(38), size long"
     )
-    moved = [list(centroid) for centroid in centroids]
-    for row in aggregate(of_tasks, ["cluster", "dimension"], total="sum(total)", size="sum(size)").collect():
-        moved[row.cluster][row.dimension] = int(row.total) // row.size
+    floor_of_mean = "(sum(total) - pmod(sum(total), sum(size))) div sum(size)"
+    means = aggregate(of_tasks, ["cluster", "dimension"], mean=floor_of_mean).toArrow()
+    moved = centroids.copy()
+    moved[means["cluster"].to_numpy(), means["dimension"].to_numpy()] = means["mean"].to_numpy()
     return moved
 
 
-def _add_up(batches: Iterable[pa.RecordBatch], centroids: list[list[int]]) -> Iterator[pa.RecordBatch]:
-    tournament, shape = Tournament(centroids), np.array(centroids, ndmin=2).shape
+def _add_up(batches: Iterable[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    tournament, shape = Tournament(centroids), centroids.shape
     totals, sizes = np.zeros(shape, object), np.zeros(shape[0], np.int64)
     for batch in batches:
         vectors = _wide_enough(matrix_of(batch["vector"], shape[1]))
         winners = tournament.winners(vectors)
-        sizes += np.bincount(winners, minlength=len(sizes))
-        for cluster in np.unique(winners):
-            totals[cluster] += vectors[winners == cluster].sum(axis=0).astype(object)
+        order = np.argsort(winners)
+        found, firsts, counts = np.unique(winners[order], return_index=True, return_counts=True)
+        sizes[found] += counts
+        totals[found] += np.add.reduceat(vectors[order], firsts).astype(object)
     clusters, dimensions = np.nonzero(np.broadcast_to(sizes[:, None], shape))
     yield pa.record_batch(
         {
@@ -140,7 +168,7 @@ def _add_up(batches: Iterable[pa.RecordBatch], centroids: list[list[int]]) -> It
     )
 
 
-def _assign(batches: Iterable[pa.RecordBatch], centroids: list[list[int]]) -> Iterator[pa.RecordBatch]:
+def _assign(batches: Iterable[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
     tournament = Tournament(centroids)
     for batch in batches:
         vectors = matrix_of(batch["vector"], len(centroids[0]))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crawlgauge.llm.block_search import quantise
-from crawlgauge.llm.clustering import Tournament, k_means
+from crawlgauge.llm.clustering import Tournament, assign_clusters, k_means
 from crawlgauge.llm.queries import embedding_clusters
 from crawlgauge.operators.frames import small_frame
 from tests.comparison import values_of
@@ -48,7 +48,7 @@ def test_the_winner_is_the_nearest_centroid_with_the_smallest_number(data, centr
         data.draw(st.lists(st.lists(st.integers(-size, size), min_size=3, max_size=3), min_size=1, max_size=9))
         for size in (centroid_size, vector_size)
     )
-    tournament = Tournament(centroids)
+    tournament = Tournament(centroids, table_numbers=data.draw(st.sampled_from([1000, 20, 0])))
     winners = tournament.winners(np.array(points))
     found = zip(tournament.distances(np.array(points), winners).tolist(), winners.tolist())
     assert list(found) == [(min(gap, LARGEST), n) for gap, n in (nearest(point, centroids) for point in points)]
@@ -87,5 +87,26 @@ def test_fewer_vectors_than_centroids_and_none(spark, scratch):
     assert values_of(found.clusters, "centroid", "size") == [([-1, 512], 1)]
     nothing = k_means(vectors(spark, []), scratch, 8, 2)
     assert nothing.members.isEmpty() and nothing.clusters.isEmpty() and nothing.inertia == 0
-    with pytest.raises(ValueError, match="normals"):
-        k_means(vectors(spark, []), scratch, 5000, 64)
+    with pytest.raises(ValueError, match="centroids"):
+        k_means(vectors(spark, []), scratch, 65_537, 64)
+
+
+def test_more_centroids_than_the_table_of_normals_holds(spark, scratch):
+    points = np.random.default_rng(1).integers(-2, 2, (1500, 64))
+
+    def winners(centroids):
+        return ((centroids**2).sum(axis=1) - 2 * points @ centroids.T).argmin(axis=1)
+
+    centroids = points[sorted(range(1500), key=lambda n: sha256(f"0:{n}".encode()).hexdigest())[:1200]]
+    first = winners(centroids)
+    for number in set(first):
+        centroids[number] = points[first == number].sum(axis=0) // (first == number).sum()
+    found = k_means(vectors(spark, enumerate(points.tolist())), scratch, 1200, 64, rounds=1)
+    assert values_of(found.clusters, "cluster", "centroid") == list(enumerate(centroids.tolist()))
+    assert values_of(found.members, "vec_id", "cluster") == list(enumerate(winners(centroids)))
+
+
+def test_later_vectors_join_given_centroids(spark):
+    later = vectors(spark, [(1, [1, 0]), (2, [3, 1]), (3, [1]), (4, None)])
+    members = assign_clusters(later, [[0, 0], [2, 0]])
+    assert values_of(members, "vec_id", "cluster", "distance") == [(1, 0, 1), (2, 1, 2)]
