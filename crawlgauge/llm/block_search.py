@@ -8,11 +8,14 @@ below its k-th score (Mallia, Suel and Tonellotto, SIGIR 2024). The more cluster
 vectors are, the more is skipped, whatever their ids.
 
 Neither side is broadcast, since both grow. Spark meets each group of queries with each segment of
-candidates, both of bounded size, and merges the segments' top lists.
+candidates, both of bounded size. A segment is put in order once, for all groups. Segments are searched
+in waves of growing size, and a query carries its k-th score from wave to wave as a floor. So later
+segments skip blocks from the start, and return only the few candidates that can still count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -27,6 +30,10 @@ _RUN_OF_IDS = 64
 _QUERIES_AT_ONCE = 64
 _BLOCKS_AT_ONCE = 16
 _POWER_ITERATIONS = 4
+_WAVE_GROWTH = 8
+
+# Lower scores are reported as this one too, so as a floor it excludes nothing.
+_NO_FLOOR = -(1 << 63)
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -64,38 +71,71 @@ def top_k(
     candidates, count, width = _stored(candidates, scratch)
     tile_rows = max(1, tile_numbers // max(1, width, query_width))
     groups = max(1, ceil(query_count / tile_rows))
-    segments = max(1, ceil(count / tile_rows), scratch.spark.sparkContext.defaultParallelism // groups)
+    first_wave = max(1, scratch.spark.sparkContext.defaultParallelism // groups)
+    segments = max(ceil(count / tile_rows), first_wave)
+    arranged = scratch.keep(_in_segments(candidates, segments, block_size), "segments")
+    grouped = queries.selectExpr("*", f"int(pmod(xxhash64(vec_id), {groups})) AS group")
 
     def search(asked: pa.Table, segment: pa.Table) -> pa.Table:
         return _search_tile(asked, segment, k, block_size)
 
-    asking = queries.selectExpr(
-        "*", f"int(pmod(xxhash64(vec_id), {groups})) AS group", f"explode(sequence(0, {segments - 1})) AS segment"
-    )
-    offered = candidates.selectExpr(
-        "*",
-        f"explode(sequence(0, {groups - 1})) AS group",
-        f"int(pmod(xxhash64(vec_id div {_RUN_OF_IDS}), {segments})) AS segment",
-    )
-    tiles = asking.groupBy("group", "segment").cogroup(offered.groupBy("group", "segment"))
+    def searched(wave: range, asking: DataFrame) -> DataFrame:
+        asking = asking.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS segment")
+        offered = arranged.where(f"segment BETWEEN {wave[0]} AND {wave[-1]}")
+        offered = offered.selectExpr("*", f"explode(sequence(0, {groups - 1})) AS group")
+        tiles = asking.groupBy("group", "segment").cogroup(offered.groupBy("group", "segment"))
+        return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+
+    first, *later = _waves(first_wave, segments)
+    found = searched(first, grouped.selectExpr("*", "bigint(NULL) AS floor"))
+    for wave in later:
+        best = scratch.keep(_ranked(found, k), "best")
+        floors = best.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
+        found = best.drop("rank").union(searched(wave, grouped.join(floors, "vec_id", "left")))
+    return _ranked(found, k)
+
+
+def _in_segments(candidates: DataFrame, segments: int, block_size: int) -> DataFrame:
+    """Add each candidate's ``segment``, and its ``place`` in the bisection order there."""
+
+    def arrange(segment: pa.Table) -> pa.Table:
+        segment = segment.sort_by("vec_id")
+        (vectors,) = _padded(segment["vector"].combine_chunks())
+        places = pa.array(np.arange(len(segment), dtype=np.int32))
+        return segment.take(bisection_order(vectors, block_size)).append_column("place", places)
+
+    dealt = candidates.selectExpr("*", f"int(pmod(xxhash64(vec_id div {_RUN_OF_IDS}), {segments})) AS segment")
+    return dealt.groupBy("segment").applyInArrow(arrange, "vec_id long, vector array<long>, segment int, place int")
+
+
+def _waves(first: int, segments: int) -> Iterator[range]:
+    start, stop = 0, first
+    while start < segments:
+        yield range(start, min(stop, segments))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 class BlockIndex:
     """Vectors in bisection order, as a forward index per block and each block's term maxima."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
-        order = bisection_order(vectors, block_size)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int, order: np.ndarray | None = None):
+        order = bisection_order(vectors, block_size) if order is None else order
         self._ids = ids[order]
         padded = np.pad(vectors[order], [(0, -len(ids) % block_size), (0, 0)], "edge")
         self._forward = padded.reshape(-1, block_size, vectors.shape[1])
         self._maxima = np.hstack([self._forward.max(1), -self._forward.min(1)])
         self.blocks_scored = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the ids and scores of its best ``k``. Unfilled places score minus infinity."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the ids and scores of its best ``k`` from its floor up. Unfilled places score minus infinity."""
+        floors = np.broadcast_to(floors, len(queries))
         blocks, block_size, width = self._forward.shape
         bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self._maxima.T
         order = np.argsort(-bounds, axis=1)
@@ -104,7 +144,8 @@ class BlockIndex:
         active = np.arange(len(queries))
         for first in range(0, blocks, _BLOCKS_AT_ONCE):
             # A block whose bound equals the k-th score may still hold a smaller id.
-            active = active[bounds[active, order[active, first]] >= best_scores[active, -1]]
+            needed = np.maximum(best_scores[:, -1], floors)
+            active = active[bounds[active, order[active, first]] >= needed[active]]
             if not len(active):
                 break
             visited = order[active, first : first + _BLOCKS_AT_ONCE]
@@ -113,8 +154,9 @@ class BlockIndex:
             rows = (visited[..., None] * block_size + np.arange(block_size)).reshape(len(active), -1)
             ids = self._ids.take(rows, mode="clip")
             scores[(rows >= len(self._ids)) | (ids == query_ids[active, None])] = -np.inf
+            scores[scores < needed[active, None]] = -np.inf
 
-            improves = scores.max(1) >= best_scores[active, -1]
+            improves = scores.max(1) > -np.inf
             changed = active[improves]
             best_ids[changed], best_scores[changed] = _best(
                 np.hstack([best_ids[changed], ids[improves]]), np.hstack([best_scores[changed], scores[improves]]), k
@@ -169,28 +211,35 @@ def _stored(vectors: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
 def _search_tile(asked: pa.Table, segment: pa.Table, k: int, block_size: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(asked) and len(segment):
-        segment = segment.sort_by("vec_id")
         query_ids = asked["vec_id"].to_numpy()
         queries, vectors = _matrices(asked["vector"].combine_chunks(), segment["vector"].combine_chunks())
-        index = BlockIndex(segment["vec_id"].to_numpy(), vectors, block_size)
+        index = BlockIndex(segment["vec_id"].to_numpy(), vectors, block_size, np.argsort(segment["place"].to_numpy()))
+        known = asked["floor"].fill_null(_NO_FLOOR).to_numpy()
+        floors = np.where(known == _NO_FLOOR, -np.inf, known.astype(queries.dtype))
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            ids, scores = index.search(query_ids[some], queries[some], k)
+            ids, scores = index.search(query_ids[some], queries[some], k, floors[some])
             filled = scores > -np.inf
             longs = np.clip(scores[filled], -(1 << 63), (1 << 63) - 1).astype(np.int64)
             found.append(np.stack([np.repeat(query_ids[some], filled.sum(1)), ids[filled], longs]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
-def _matrices(queries: pa.ListArray, vectors: pa.ListArray) -> list[np.ndarray]:
-    """Both sides padded to one width, in the narrowest type that holds every partial sum exactly."""
-    lengths = [side.value_lengths().to_numpy() for side in (queries, vectors)]
+def _padded(*sides: pa.ListArray) -> list[np.ndarray]:
+    """The lists as matrices of one width."""
+    lengths = [side.value_lengths().to_numpy() for side in sides]
     width = max(1, *(int(side.max()) for side in lengths))
     matrices = []
-    for side, side_lengths in zip((queries, vectors), lengths):
+    for side, side_lengths in zip(sides, lengths):
         matrix = np.zeros((len(side), width), np.int64)
         matrix[np.arange(width) < side_lengths[:, None]] = side.flatten().to_numpy()
         matrices.append(matrix)
+    return matrices
+
+
+def _matrices(queries: pa.ListArray, vectors: pa.ListArray) -> list[np.ndarray]:
+    """Both sides padded to one width, in the narrowest type that holds every partial sum exactly."""
+    matrices = _padded(queries, vectors)
     query_sizes, vector_sizes = (np.abs(matrix.astype(np.float64)) for matrix in matrices)
     largest_sum = (query_sizes @ vector_sizes.max(0)).max()
     exact = next((kind for kind in (np.float32, np.float64) if largest_sum < 2.0 ** np.finfo(kind).nmant), object)

@@ -64,6 +64,26 @@ def test_most_blocks_are_skipped_when_alike_vectors_have_scattered_ids():
     assert index.blocks_scored < 0.05 * len(asked) * 1000
 
 
+def test_a_floor_from_earlier_segments_skips_blocks_and_keeps_its_ties():
+    draw = np.random.default_rng(4)
+    points = (draw.integers(-9, 9, (100, 8)).repeat(40, axis=0) + draw.integers(-3, 3, (4000, 8))) * 1.0
+    queries, strangers = draw.integers(-9, 9, (50, 8)) * 1.0, np.full(50, -1)
+    scores = queries @ points.T
+    alone, helped = (BlockIndex(np.arange(4000), points, block_size=8) for _ in range(2))
+    alone.search(strangers, queries, 100)
+    ids, found = helped.search(strangers, queries, 100, floors=scores.max(axis=1))
+    for of_query, best, their_scores in zip(scores, ids, found):
+        assert np.array_equal(best[their_scores > -np.inf], np.flatnonzero(of_query == of_query.max()))
+    assert helped.blocks_scored < 0.6 * alone.blocks_scored
+
+
+@pytest.mark.parametrize("size", [2**12, 2**30], ids=["beyond_single_precision", "beyond_double_precision"])
+def test_floors_are_exact_between_tiles_of_different_magnitudes(spark, scratch, size):
+    rows = [(64 * n, [size if n % 3 == 0 else -1, n % 5]) for n in range(30)]
+    found = top_k(vectors(spark, rows[:3]), vectors(spark, rows), scratch, k=2, tile_numbers=4)
+    assert values_of(found, *RESULT) == brute_force(rows[:3], rows, 2)
+
+
 @pytest.mark.parametrize("rows", [1, 8, 9, 1001])
 def test_bisection_keeps_every_row_of_copies_and_outliers(rows):
     for points in (np.ones((rows, 3)), 1.04 ** np.arange(rows)[:, None]):
