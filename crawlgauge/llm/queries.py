@@ -16,7 +16,8 @@ from crawlgauge.llm.simhash import near_duplicate_groups
 from crawlgauge.llm.token_files import read_token_files, write_token_files
 from crawlgauge.llm.tokenizer import tokenizer_file
 from crawlgauge.llm.toxicity import ToxicityModel, train_toxicity
-from crawlgauge.llm.url_filter import Rule, judge_urls, label_junk
+from crawlgauge.llm.url_filter import Rule, judge_urls, label_from, label_junk
+from crawlgauge.sources.files import FileSystem
 from crawlgauge.sources.scratch import Scratch
 
 FILE_TOKENIZER = "byte_bpe_50k.json"
@@ -85,8 +86,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every URL: by the rules, or else by whether its path template yields junk."""
-    return judge_urls(label_junk(read_table(spark, folder, "pages")), Scratch(spark), URL_RULES)
+    """Allow or block every URL: by the rules, or else by whether its path template yields junk.
+
+    What is junk comes from the table ``page_labels`` if the folder has one, and else from the pages' HTML.
+    """
+    pages = read_table(spark, folder, "pages")
+    has_labels = FileSystem(spark, folder).exists(f"{folder}/page_labels.parquet")
+    labelled = label_from(pages, read_table(spark, folder, "page_labels")) if has_labels else label_junk(pages)
+    return judge_urls(labelled, Scratch(spark), URL_RULES)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

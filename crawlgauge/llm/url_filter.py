@@ -72,6 +72,15 @@ def label_junk(pages: DataFrame, min_letters: int = 200, min_letter_share: float
     return visible.select("page_id", "url", (letters < enough).alias("bad"))
 
 
+def label_from(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``bad``, as ``labels`` of ``page_id`` and ``bad`` have it for some of the pages.
+
+    Every page stays, once. One with several labels is bad if any says so; null ids and labels say nothing.
+    """
+    verdicts = aggregate(labels, ["page_id"], bad="bool_or(boolean(bad))")
+    return spread_join(pages.select("page_id", "url"), verdicts, ["page_id"], "url", "left")
+
+
 def judge_urls(
     urls: DataFrame, scratch: Scratch, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
