@@ -69,6 +69,14 @@ class Manifest:
         index = RankIndex(tables["words"], tables.get("crowded"))
         return Manifest(saved["root"], tables["subroots"], tables["runs"], index, saved["fields"])
 
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``source`` of what the manifest has and ``docs`` lack, which no ``audit`` can show.
+
+        Only those two columns are read. A repeated or null id is listed once, and only if all its rows are gone.
+        """
+        absent = self.index.absent(docs.selectExpr(_GROUP, "bigint(doc_id) AS id"))
+        return absent.selectExpr("id AS doc_id", _SOURCE)
+
     def audit(self, docs: DataFrame) -> DataFrame:
         """Check any documents, a few or all, against the manifest. There is one row for each.
 

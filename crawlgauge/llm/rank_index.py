@@ -23,7 +23,8 @@ from crawlgauge.sources.scratch import Scratch
 _RADIX_BITS = 16
 
 # Null ids have a word of their own, just before that of the smallest long.
-_WORD = f"coalesce(shiftright(id, 6), {-(2**57) - 1}) AS word"
+_NULL_WORD = -(2**57) - 1
+_WORD = f"coalesce(shiftright(id, 6), {_NULL_WORD}) AS word"
 _BIT = "coalesce(shiftleft(1L, int(id & 63)), 0L)"
 _LOWER_BITS = "~shiftleft(-1L, int(id & 63))"
 
@@ -68,6 +69,14 @@ class RankIndex:
             offset = f"if(surplus > 0, coalesce(offset, first_offset), {offset})"
         return found.selectExpr(*rows.columns[:-1], f"before + {offset} AS rank", "size")
 
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The ``group`` and ``id`` of the indexed ids that no row has: its bitmaps AND NOT those of the rows."""
+        seen = aggregate(rows.selectExpr("*", _WORD), ["group", "word"], seen=f"bit_or({_BIT})")
+        words = self.words.join(seen, ["group", "word"], "left").selectExpr("*", "bits & ~nvl(seen, 0L) AS unseen")
+        places = "filter(sequence(0, 63), place -> bit_get(unseen, place) = 1)"
+        ids = f"if(word = {_NULL_WORD}, array(bigint(NULL)), transform({places}, place -> shiftleft(word, 6) + place))"
+        return words.where("unseen <> 0 OR seen IS NULL").selectExpr("group", f"explode({ids}) AS id")
+
     def enumerate(self, rows: DataFrame) -> DataFrame:
         """``group``, ``tie``, ``rank`` and ``size`` of the indexed rows, where even exact repeats differ in rank."""
         key, columns = ["group", "word"], ["group", "tie", "rank", "size"]

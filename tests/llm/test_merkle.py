@@ -108,6 +108,17 @@ def test_a_saved_manifest_verifies_no_changed_moved_or_unknown_document(spark, t
     ]
 
 
+def test_lost_documents_are_named_from_the_bitmaps(spark, scratch):
+    ids = [None, -65, -64, -1, 0, 5, 5, 63, 64, 900]
+    docs = [doc(doc_id, source) for doc_id in ids for source in (None, "", "lost")]
+    manifest = build_manifest(table(spark, docs), scratch)
+    left = [doc(doc_id, None) for doc_id in ids[::2]] + [doc(doc_id, "") for doc_id in (-1, 63, 7)] + [doc(0, "new")]
+    for shown in (docs, left, []):
+        lost = {(row["doc_id"], row["source"]) for row in docs if row not in shown}
+        found = values_of(manifest.missing(table(spark, shown).drop("text")), "doc_id", "source")
+        assert len(found) == len(lost) and set(found) == lost
+
+
 def test_an_empty_table_has_no_root_and_vouches_for_nothing(spark, scratch):
     manifest = build_manifest(table(spark, []), scratch)
     assert manifest.root is None and manifest.audit(table(spark, [])).isEmpty()
