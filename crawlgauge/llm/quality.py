@@ -8,19 +8,20 @@ size its settings fix, then scores every row in place. No text is ever shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlgauge.llm.batches import broadcast, matrix_of
 from crawlgauge.llm.columns import DOC_ID, TEXT
 from crawlgauge.llm.network import Network, fit_network
-from crawlgauge.llm.random_indexing import Space, learn_word_vectors
-from crawlgauge.operators.frames import aggregate
+from crawlgauge.llm.random_indexing import Space, WordVectors, learn_word_vectors
+from crawlgauge.operators.frames import aggregate, small_frame
 
 # One text in so many is kept from the network, to calibrate it.
 _CALIBRATION_SHARE = 5
@@ -33,6 +34,20 @@ class QualityModel:
     vectors: Broadcast
     network: Network
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder, as one row, so that later crawls are scored on the same scale."""
+        learned, network, packed = self.vectors.value, self.network, BytesIO()
+        named = dict(centre=network.centre, scale=network.scale, temperature=network.temperature)
+        np.savez(packed, *network.weights, space=astuple(learned.space), table=learned.table, **named)
+        small_frame(spark, [[packed.getvalue()]], "arrays binary").write.parquet(folder)
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> QualityModel:
+        saved = np.load(BytesIO(spark.read.parquet(folder).first().arrays))
+        weights = tuple(saved[f"arr_{layer}"] for layer in range(4))
+        network = Network(saved["centre"], saved["scale"], weights, float(saved["temperature"]))
+        return QualityModel(broadcast(spark, WordVectors(Space(*saved["space"].tolist()), saved["table"])), network)
+
     def score(self) -> Column:
         """The probability that the whole of the column ``text`` is good.
 

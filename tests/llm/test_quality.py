@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from crawlgauge.llm.network import Network, fit_network, fit_temperature, gradients, log_loss
-from crawlgauge.llm.quality import train_quality
+from crawlgauge.llm.quality import QualityModel, train_quality
 from crawlgauge.llm.queries import quality_scores, read_table
 from crawlgauge.llm.random_indexing import Space, index_marks, learn_word_vectors
 from crawlgauge.operators.frames import small_frame
@@ -113,6 +113,15 @@ def test_odd_rows_and_junk_at_the_end_of_a_long_text(spark):
     assert scores[late_junk[1]] < 0.3 and scores[prose(6, 30_000)] > 0.7
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    rows = [(n, prose(n, 40) if n % 2 else prose(n, 40).upper()) for n in range(100)]
+    model = train_quality(documents(spark, rows), labelled(spark, [(n, n % 2) for n, _ in rows]), SMALL)
+    model.save(spark, folder := str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, folder)
+    scores = documents(spark, rows + ODD_ROWS).select(model.score(), loaded.score()).collect()
+    assert all(first == again for first, again in scores) and len(set(scores)) > 50
+
+
 def test_without_two_kinds_of_labels_every_text_gets_their_share(spark):
     docs, empty = documents(spark, ODD_ROWS), documents(spark, [])
     for examples, labels, share in ((empty, [(1, 1)], 0.5), (docs, [], 0.5), (docs, [(4, 1), (6, 1)], 0.75)):
