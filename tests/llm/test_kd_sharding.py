@@ -38,6 +38,14 @@ def test_the_sample_corpus_gets_equal_shards_without_python(spark, corpus, texts
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_a_corpus_with_null_and_empty_texts(spark, tmp_path):
+    rows = [(1, None, None, None), (2, "", "en", "a"), (3, "é", None, "a")]
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = values_of(document_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32")
+    assert found == [(1, 8, 0), (2, 8, 0), (3, 10, crc32("é".encode()))]
+
+
 def leaves(points, shards):
     """A k-d tree over (id, x, y, size) whose x and y have the same range."""
     if shards == 1:
