@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from crawlgauge.backfill import histograms, timeseries, verify
-from crawlgauge.backfill.tables import HISTOGRAMS
+from crawlgauge.backfill.tables import HISTOGRAMS, timeseries_table
 from crawlgauge.crawl.catalog import NEWEST_CRAWL_SUMMARY, open_catalog
 from crawlgauge.crawl.repair import repair_stored_pages
 from crawlgauge.crawl.tables import REQUESTS, STAGED
@@ -29,6 +29,8 @@ from crawlgauge.session import build_session
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.report_files import Archive, ignored_paths, read_report_folder
 from crawlgauge.sources.schemas import REPORT_FILES, STAGED_PAGES, STAGED_REQUESTS, TECH_CATALOG
+from crawlgauge.sources.scratch import Scratch
+from crawlgauge.sources.site import IS_DAMAGED
 from crawlgauge.sources.store import MixedRanks, Store
 from crawlgauge.streaming import live
 from crawlgauge.streaming.arrivals import Arrivals
@@ -130,6 +132,21 @@ def verify_backfill(args: Namespace) -> None:
         raise CheckFailed(failures)
 
 
+def verify_site(args: Namespace) -> None:
+    """Compare the exported report files with the tables, and list those that are missing or differ."""
+    store = _store(args)
+    if not any(store.exists(table) for table in (*HISTOGRAMS.values(), timeseries_table())):
+        raise CheckFailed([f"{store.root} has no report tables"])
+    if args.mend:
+        log.info("Exported %d files", history.mend_site(store, args.exports))
+    with Scratch(store.spark) as scratch:
+        files = scratch.keep(history.audit_site(store, args.exports), "audit")
+        _show(files.groupBy("status").count())
+        if not files.where(IS_DAMAGED).isEmpty():
+            _show(files.where(IS_DAMAGED))
+            raise CheckFailed(["published files differ from their tables"])
+
+
 def latest(args: Namespace) -> None:
     """Run SQL over crawl_pages, crawl_requests and crawl_css, and over latest_pages and its like."""
     spark = build_session()
@@ -280,6 +297,8 @@ def _parser() -> ArgumentParser:
     series.add_argument("--month", type=date.fromisoformat, help="compute only this month")
     gaps = command(fill_gaps, inputs, store, exports, month, staging, metrics, declarations)
     gaps.add_argument("--since", required=True, type=date.fromisoformat, help="the first crawl date")
+    site = command(verify_site, store, exports)
+    site.add_argument("--mend", action="store_true", help="write those files again first")
 
     views = command(latest, store, output)
     views.add_argument("sql", nargs="?", default=NEWEST_CRAWL_SUMMARY, help="a query; by default a summary")

@@ -383,6 +383,9 @@ SELECT {_LENS_FOLDER} || strftime(date, '%Y_%m_%d') || '/' || metric || '.json'
     client, volume::DOUBLE AS volume, bin::DOUBLE AS bin, pdf, cdf
 FROM (FROM computed UNION ALL BY NAME FROM archived)"""
 
+CHECK_PUBLISHED_FILES = f"""
+SELECT path, count(*) AS entries, 'current' AS status FROM ({PUBLISH_HISTOGRAM_HISTORY}) GROUP BY path"""
+
 _TIMESERIES = (
     PAGE_BYTES_SERIES, REQUEST_COUNT_SERIES, LOAD_TIMING_SERIES, SCRIPT_TIMING_SERIES, BYTE_SAVINGS_SERIES,
     ACCESSIBILITY_SCORE_SERIES, URL_COUNT_SERIES, AUDIT_PASS_SERIES, FEATURE_ADOPTION_SERIES, PAGE_PRACTICE_SERIES,

@@ -22,7 +22,7 @@ from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.report_files import Archive, report_path, without_lens
 from crawlgauge.sources.scratch import Scratch
-from crawlgauge.sources.site import Site
+from crawlgauge.sources.site import IS_DAMAGED, Site
 from crawlgauge.sources.store import Selection, Store
 
 _FILE_KEY_COLUMNS = "metric string, lens string, date date"
@@ -113,6 +113,29 @@ def fill_gaps(registry: Registry, inputs: Inputs, store: Store, folder: str, fir
     return small_frame(store.spark, sorted(gaps - filled), _FILE_KEY_COLUMNS)
 
 
+def audit_site(store: Store, folder: str) -> DataFrame:
+    """``Site.audit`` of all histograms and timeseries: whether the files in ``folder`` say what the tables say."""
+    return Site(store.spark, folder).audit(_all_entries(store).values())
+
+
+def mend_site(store: Store, folder: str) -> int:
+    """Write the published files that are missing or differ from their rows again, and return how many."""
+    site, reports, written = Site(store.spark, folder), _all_entries(store), 0
+    with Scratch(store.spark) as scratch:
+        damaged = scratch.keep(site.audit(reports.values()).where(IS_DAMAGED).select("path"), "damaged")
+        for kind, (entries, order) in reports.items():
+            paths = (row.path for row in damaged.toLocalIterator() if _is_histogram(row.path) == (kind == HISTOGRAM))
+            written += site.reconcile(entries, order, lambda path: False, paths)
+    return written
+
+
+def _all_entries(store: Store) -> dict[str, tuple[DataFrame, str]]:
+    return {
+        HISTOGRAM: (histogram_entries(store), HISTOGRAM_ORDER),
+        TIMESERIES: (timeseries_entries(store, TimeseriesFields(store).metrics()), TIMESERIES_ORDER),
+    }
+
+
 def _of_kind(registry: Registry, kind: str) -> Registry:
     return Registry(tuple(report for report in registry.reports if report.kind == kind), registry.lenses)
 

@@ -169,14 +169,25 @@ def export_timeseries_files(spark: SparkSession, folder: str) -> DataFrame:
     return _exported_entries(store, "timestamp:string, date:string, client:string, urls:long")
 
 
-def publish_histogram_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish all old histograms beside the computed page weights and request counts, and read the files back."""
+def _histogram_history(spark: SparkSession, folder: str) -> Store:
     inputs, store = Inputs(spark, folder), Store.temporary(spark)
     computed = Registry((*builtin.PAGE_BYTES_HISTOGRAMS, *builtin.REQUEST_COUNT_HISTOGRAMS))
     history.publish_history(computed, inputs.read(REPORT_FILES), inputs, store, store.root)
+    return store
+
+
+def publish_histogram_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all old histograms beside the computed page weights and request counts, and read the files back."""
+    store = _histogram_history(spark, folder)
     return _exported_entries(store, "client:string, volume:double, bin:double, pdf:double, cdf:double")
 
 
+def check_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the histogram history, and report for every file whether it holds exactly its stored rows."""
+    store = _histogram_history(spark, folder)
+    return history.audit_site(store, store.root)
+
+
 def publish_timeseries_history(spark: SparkSession, folder: str) -> DataFrame:
     """Continue the old timeseries with all computed ones, and read the files back, a row per entry and field."""
     inputs, store = Inputs(spark, folder), Store.temporary(spark)

@@ -26,21 +26,11 @@ def json_number(value: str) -> str:
     return f"coalesce(if({value} = {whole}, string({whole}), replace(string({value}), 'Infinity', '1e999')), 'null')"
 
 
-def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], folder: str) -> None:
-    """Write one JSON array at each of ``paths`` under ``folder``, empty if it has no entries.
-
-    Executors stream the entries into the files, a line each. A file takes its public name only
-    when it is complete, so the website never reads half an array.
-
-    Args:
-        entries: Rows with the ``path`` of their file and the JSON text of their ``entry``.
-        order: The SQL ORDER BY list that arranges the entries of a file.
-    """
-    spark = entries.sparkSession
-    files = small_frame(spark, enumerate(paths), "file int, path string")
+def array_lines(entries: DataFrame, order: str, files: DataFrame) -> DataFrame:
+    """For ``files`` with a ``path`` and a key ``file``, the ``text`` of each ``line`` of their arrays, in order."""
     closed = entries.join(files, "path").unionByName(files, allowMissingColumns=True)
-    lines = (
-        closed.repartition(spark.sparkContext.defaultParallelism, "file")
+    return (
+        closed.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file")
         .selectExpr(
             "file",
             "entry",
@@ -49,10 +39,25 @@ def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], fol
         .sortWithinPartitions("file", "line")
         .selectExpr(
             "file",
+            "line",
             "CASE WHEN line = 1 THEN '[' WHEN entry IS NULL THEN '' ELSE ',' END "
             "|| coalesce(entry, ']') AS text",
         )
     )
+
+
+def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], folder: str) -> None:
+    """Write one JSON array at each of ``paths`` under ``folder``, empty if it has no entries.
+
+    Executors stream the entries into the files, a line each. A file takes its public name only
+    when it is complete, so the website never reads half an array.
+
+    Args:
+        entries: Rows with the ``path`` of their file and the JSON text of their ``entry``.
+        order: The SQL ORDER BY list that arranges the entries of a file.
+    """
+    spark = entries.sparkSession
+    lines = array_lines(entries, order, small_frame(spark, enumerate(paths), "file int, path string")).drop("line")
     file_system = FileSystem(spark, folder)
     with Scratch(spark, parent=folder) as scratch:
         written = scratch.folder("arrays")

@@ -78,12 +78,16 @@ def without_lens(path: str) -> str:
     return f"{folder}/{name}" if re.fullmatch(FOLDER_DATE, folder) else name
 
 
-def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder/reports`` as ``path`` and ``content``, like the input table."""
+def read_report_folder(spark: SparkSession, folder: str, tolerate_damage: bool = False) -> DataFrame:
+    """The files under ``folder/reports`` as ``path`` and ``content``, like the input table.
+
+    A file that cannot be read, as after a checksum error, fails the job; with ``tolerate_damage`` it is empty.
+    """
     files = FileSystem(spark, folder)
     if not files.exists(f"{folder}/reports"):
         return small_frame(spark, [], "path string, content string")
-    texts = spark.read.text(f"{folder}/reports", wholetext=True, recursiveFileLookup=True)
+    reader = spark.read.option("ignoreCorruptFiles", tolerate_damage)
+    texts = reader.text(f"{folder}/reports", wholetext=True, recursiveFileLookup=True)
     # A scan skips files of no bytes, yet those have to be reported too: the listing has them.
     root = files.absolute(folder).rstrip("/") + "/"
     listed = [(uri, unquote(urlsplit(uri).path).removeprefix(root).replace(COLON, ":")) for uri in texts.inputFiles()]

@@ -7,6 +7,8 @@ a digest of its entries, so comparing it with the table finds new, changed and e
 A file is entered without a digest *before* it is written, and gets its digest afterwards. Wherever a
 run stops, the manifest therefore never vouches for a file that holds something else. It is divided
 into sections, one per crawl date and one for the timeseries, which are compared one at a time.
+
+The manifest cannot know what happens to a file afterwards. An audit therefore reads the files themselves.
 """
 
 import json
@@ -20,13 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.functions.dates import FOLDER_DATE
 from crawlgauge.functions.literals import literal
-from crawlgauge.operators.frames import aggregate
-from crawlgauge.sources.exports import export_json_arrays
+from crawlgauge.operators.frames import aggregate, small_frame, union_all
+from crawlgauge.sources.exports import array_lines, export_json_arrays
 from crawlgauge.sources.files import COLON, FileSystem
+from crawlgauge.sources.report_files import read_report_folder
 
 # Each batch of files is one Spark job, and is finished for good before the next begins.
 FILES_AT_ONCE = 20_000
 
+# The findings of an audit that writing the file again puts right.
+IS_DAMAGED = "status IN ('missing', 'differs')"
+
 _DATE_IN_PATH = f"/({FOLDER_DATE})/"
 _UNDATED = "timeseries"
 _NO_ENTRIES = "0:0"
@@ -37,6 +43,7 @@ class Site:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder.rstrip("/")
+        self._spark = spark
         self._files = FileSystem(spark, folder)
 
     def has(self, path: str) -> bool:
@@ -69,13 +76,38 @@ class Site:
             written += len(batch)
         return written
 
+    def audit(self, reports: Iterable[tuple[DataFrame, str]]) -> DataFrame:
+        """Compare every file, line by line, with what ``reports`` of entries and their order would put there.
+
+        Returns each ``path`` that is stored, served or was ever published, with its number of stored ``entries``
+        and a ``status``. That is ``current`` if the file holds exactly those. Otherwise a published file is
+        ``missing`` or ``differs``, and any other path is ``unpublished`` or, if someone put a file there, ``foreign``.
+        """
+        stored = union_all(_fingerprints(entries, order) for entries, order in reports)
+        files = read_report_folder(self._spark, self.folder, tolerate_damage=True)
+        served = files.selectExpr("path", f"{_fingerprint('content')} AS served")
+        status = f"""CASE
+            WHEN served = coalesce(stored, {_fingerprint("'[]'")}) THEN 'current'
+            WHEN published THEN if(served IS NULL, 'missing', 'differs')
+            ELSE if(served IS NULL, 'unpublished', 'foreign') END"""
+        compared = stored.join(served, "path", "full").join(self._published(), "path", "full")
+        return compared.selectExpr("path", "coalesce(entries, 0) AS entries", f"{status} AS status")
+
+    def _published(self) -> DataFrame:
+        notes = self._notes()
+        sections = self._spark.read.text(notes) if notes else small_frame(self._spark, [], "value string")
+        paths = "map_keys(from_json(value, 'map<string, string>'))"
+        return sections.selectExpr(f"explode({paths}) AS path", "true AS published")
+
+    def _notes(self) -> list[str]:
+        return self._files.children(f"{self.folder}/_manifest", "*.json")
+
     def _due(
         self, entries: DataFrame, covers: Callable[[str], bool], renew: Iterable[str], renew_all: bool
     ) -> Iterator[tuple[str, str]]:
         """Each file to write, with the digest that it will have."""
         renewed = _by_section(dict.fromkeys(renew))
-        notes = self._files.children(f"{self.folder}/_manifest", "*.json")
-        known = {*renewed, *(posixpath.basename(note).removesuffix(".json") for note in notes)}
+        known = {*renewed, *(posixpath.basename(note).removesuffix(".json") for note in self._notes())}
         for section, stored in _digests(entries, known):
             differing = (
                 path for path, digest in self._listed(section).items() if digest != stored.get(path, _NO_ENTRIES)
@@ -94,6 +126,19 @@ class Site:
             self._files.write_note(self._note(section), json.dumps(self._listed(section) | changes))
 
 
+def _fingerprints(entries: DataFrame, order: str) -> DataFrame:
+    """Per ``path``, its number of ``entries`` and, as ``stored``, the ``_fingerprint`` of the file they would give."""
+    lines = array_lines(entries, order, entries.selectExpr("path", "path AS file").distinct())
+    files = aggregate(lines, ["file"], entries="count(*) - 1", stored="bit_xor(xxhash64(line, text))")
+    return files.withColumnRenamed("file", "path")
+
+
+def _fingerprint(content: str) -> str:
+    """Lines are hashed with their numbers, so that their order and their repeats count."""
+    lines = rf"split(trim(TRAILING '\n' FROM {content}), '\n')"
+    return f"aggregate(transform({lines}, (text, nth) -> xxhash64(nth + 1, text)), 0L, (so_far, more) -> so_far ^ more)"
+
+
 def _by_section(digests: Mapping[str, str | None]) -> dict[str, dict[str, str | None]]:
     sections = defaultdict(dict)
     for path, digest in digests.items():

@@ -13,10 +13,11 @@ from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.tables import HISTOGRAMS
 from crawlgauge.backfill.timeseries import load_timeseries, read_timeseries
 from crawlgauge.backfill.verify import archive_differences
+from crawlgauge.cli import main
 from crawlgauge.functions.dates import EVERY_MONTH
 from crawlgauge.functions.lenses import LENSES
 from crawlgauge.metrics.compute import compute_reports
-from crawlgauge.metrics.history import fill_gaps, publish_history, publish_timeseries_history, republish
+from crawlgauge.metrics.history import audit_site, fill_gaps, publish_history, publish_timeseries_history, republish
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES
 from crawlgauge.sources.files import FileSystem
@@ -208,6 +209,43 @@ def test_a_timeseries_backfill_leaves_computed_dates_alone(stage, store, old_ser
         ]
 
 
+def test_files_that_change_after_publishing_are_found_and_only_those_are_mended(stage, store, old_files, old_series):
+    publish_history(WEIGHT_AND_CONNECTIONS, old_files, None, store, store.root)
+    publish_timeseries_history(COUNT_AND_LOAD_TIME, old_series, stage(), store, store.root)
+    published, reports = served(store), Path(store.root, "reports")
+    bystander = reports / "2019_05_01/other.json"
+    written_at = bystander.stat().st_mtime_ns
+
+    # Damage made up for the test: a file lost, one cut, one filled, one reordered, and a stranger.
+    (reports / "2019_05_01/tcp.json").unlink()
+    (reports / "2019_04_01/bytesTotal.json").write_text("")
+    (reports / "top1m/ol.json").write_text("[{}]")
+    lines = (reports / "numUrls.json").read_text().splitlines(keepends=True)
+    lines[2], lines[3] = lines[3], lines[2]
+    FileSystem(store.spark, store.root).write_note(f"{reports}/numUrls.json", "".join(lines))
+    (reports / "stranger.json").write_text("[1]")
+    load_histograms(frame(store.spark, REPORT_FILES, [report_file("2019_05_01/later.json", [OLD_BIN])]), store)
+
+    assert values_of(audit_site(store, store.root).where("status <> 'current'"), "path", "entries", "status") == [
+        ("reports/2019_04_01/bytesTotal.json", 1, "differs"),
+        ("reports/2019_05_01/later.json", 1, "unpublished"),
+        ("reports/2019_05_01/tcp.json", 1, "missing"),
+        ("reports/numUrls.json", 5, "differs"),
+        ("reports/stranger.json", 0, "foreign"),
+        ("reports/top1m/ol.json", 0, "differs"),
+    ]
+    verify = ["verify-site", "--exports", store.root, "--store"]
+    assert main([*verify, f"{store.root}/mistyped", "--mend"]) == 1
+    assert main([*verify, store.root]) == 1
+    assert main([*verify, store.root, "--mend"]) == 0
+    assert served(store) == published | {"reports/stranger.json": [1]}
+    assert bystander.stat().st_mtime_ns == written_at
+
+
+def test_an_empty_site_has_nothing_to_audit(store):
+    assert audit_site(store, store.root).isEmpty()
+
+
 def periods_by_hand(crawls):
     found = []
     for site in sorted({site for stacks in crawls.values() for site in stacks}):
