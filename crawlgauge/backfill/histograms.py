@@ -121,15 +121,16 @@ def with_stored_rows(outcome: DataFrame, store: Store) -> DataFrame:
 
 
 def _replace_archived(store: Store, table: Table, rows: DataFrame, forced: Sequence[str]) -> None:
-    """Computed rows in the replaced partitions are carried over. No file could restore them, so that takes one step."""
-    if store.exists(table):
-        computed, is_forced = store.read(table).where(f"source = '{CRAWL}'"), is_in("metric", forced)
-        beside_new_rows = computed.where(f"NOT {is_forced}").join(rows, _SLICE, "left_semi")
-        carried = union_all([beside_new_rows, computed.where(is_forced)])
-        if not carried.isEmpty():
-            store.rewrite(table, union_all([rows, carried]), metric=forced)
-            return
-    store.replace_touched(table, rows, metric=forced)
+    """Computed rows stay, and so do the archived ones of other dates unless their metric is forced."""
+    if not store.exists(table):
+        store.replace_touched(table, rows)
+        return
+    with Scratch(store.spark) as scratch:
+        rows = scratch.keep(rows, "rows")
+        loaded = rows.select(*_SLICE).distinct().withColumn("loaded", F.lit(True))
+        stays = f"source = '{CRAWL}' OR loaded IS NULL AND NOT {is_in('metric', forced)}"
+        metrics = sorted({*forced, *(row.metric for row in rows.select("metric").distinct().collect())})
+        store.splice(table, rows, lambda stored: stored.join(loaded, _SLICE, "left").where(stays), metric=metrics)
 
 
 def _all_rows(store: Store, **partitions: Selection) -> DataFrame:

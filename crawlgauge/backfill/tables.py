@@ -1,8 +1,10 @@
 """The report tables that backfilled and computed history share.
 
 A row's ``source`` says whether it came from the ``archive`` or was computed from the ``crawl``. The unit
-of ownership is one date of one metric, in all lenses, which is also a partition. Computing a date takes
-it from the archive, and a backfill leaves computed dates alone, so the order of the two does not matter.
+of ownership is one date of one metric, in all lenses. Computing a date takes it from the archive, and a
+backfill leaves computed dates alone, so the order of the two does not matter.
+
+A date has only a few rows, so a histogram's dates share a partition, in which they stand in order.
 """
 
 import re
@@ -22,8 +24,8 @@ def _histograms(bin_type: str, number_type: str) -> Table:
         f"metrics/histogram_{bin_type}",
         f"""metric string, lens string, date date, client string, source string,
         volume {number_type}, bin {number_type}, pdf double, cdf double""",
-        partition_by=("metric", "date"),
-        order_by=("lens", "client", "bin"),
+        partition_by=("metric",),
+        order_by=("date", "lens", "client", "bin"),
         small_partitions=True,
     )
 

@@ -13,15 +13,17 @@ from crawlgauge.backfill.tables import ARCHIVE, CRAWL, TimeseriesFields
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import EVERY_MONTH, Months
 from crawlgauge.functions.lenses import Lens
-from crawlgauge.functions.literals import aliased, is_in
+from crawlgauge.functions.literals import aliased, is_in, literal
 from crawlgauge.metrics.observations import Calendar, Observations, Source
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import CHART, HISTOGRAM, TIMESERIES, Report
 from crawlgauge.metrics.tables import column_of, grouped, metric_names, report_table
-from crawlgauge.operators.frames import small_frame
+from crawlgauge.operators.frames import small_frame, union_all
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.scratch import Scratch
-from crawlgauge.sources.store import Partition, Store
+from crawlgauge.sources.store import Store
+
+_SLICE = ["metric", "date"]
 
 
 class Slice(NamedTuple):
@@ -63,9 +65,10 @@ def measure(
     return reports[0].source.observe(inputs, months, lenses).select(*aliased(measures))
 
 
-def _slices(kind: str, partitions: set[Partition]) -> set[Slice]:
-    """An old file may name the year 0, which Python cannot hold and no crawl can replace."""
-    return {Slice(kind, metric, date.fromisoformat(day)) for metric, day in partitions if day >= str(date.min)}
+def _slices(kind: str, rows: DataFrame, months: Months) -> set[Slice]:
+    """The slices of those months that have rows. Python cannot hold the year 0."""
+    chosen = f"date >= {literal(date.min)}" if months is EVERY_MONTH else is_in("date", months)
+    return {Slice(kind, *key) for key in rows.where(chosen).select(*_SLICE).distinct().collect()}
 
 
 class _SourceRun:
@@ -90,38 +93,41 @@ class _SourceRun:
             run_together(inputs.spark, actions)
 
     def _store_shape(self, reports: Sequence[Report], measured: Observations, scratch: Scratch) -> None:
-        summary = reports[0].summarise(reports, measured)
+        summary = scratch.keep(reports[0].summarise(reports, measured), "summary")
         layouts = grouped(reports, lambda report: report.outputs())
-        if len(layouts) > 1:
-            summary = scratch.keep(summary, "summary")
         run_together(scratch.spark, (partial(self._write, alike, summary) for alike in layouts))
 
     def _write(self, alike: Sequence[Report], summary: DataFrame) -> None:
-        """Store the rows. Which dates were crawled matters only for slices that got none, and is rarely asked."""
-        report, metrics = alike[0], metric_names(alike)
+        """Store the rows in the place of their slices, and carry the other dates of those metrics over."""
+        report, metrics, table = alike[0], metric_names(alike), report_table(alike[0])
         values = (f"{output.sql} AS {column_of(report, output.name)}" for output in report.outputs())
         rows = summary.where(is_in("metric", metrics)).selectExpr(*CHART, *values, f"'{CRAWL}' AS source")
-        outcome = self._store.overwrite(report_table(report), rows, metric=metrics, date=self._months)
-        written, untouched = (_slices(report.kind, partitions) for partitions in outcome)
+        written = _slices(report.kind, rows, self._months)
+        emptied = self._without_rows(report, metrics, written)
+        replaced = rows.select(*_SLICE)
+        if emptied:
+            keys = small_frame(self._store.spark, (piece[1:] for piece in emptied), "metric string, date date")
+            replaced = replaced.union(keys)
+            if report.kind == HISTOGRAM:
+                rows = union_all([rows, keys.selectExpr("*", f"'{CRAWL}' AS source")])
+        changed = [row.metric for row in replaced.select("metric").distinct().collect()]
+        self._store.splice(table, rows, lambda stored: stored.join(replaced, _SLICE, "left_anti"), metric=changed)
         self.filled.update(written)
-        if report.kind == TIMESERIES:
-            self._drop_computed(report, untouched)
-        elif self._months is EVERY_MONTH or len(written) < len(metrics) * len(self._months):
-            crawled = {Slice(HISTOGRAM, *key) for key in product(metrics, self._crawled(home_pages=True))}
-            self._claim_without_bins(report, crawled - written)
-
-    def _claim_without_bins(self, report: Report, slices: set[Slice]) -> None:
-        if slices:
-            table = report_table(report)
-            claims = ((metric, None, day, None, CRAWL) for _, metric, day in slices)
-            self._store.overwrite(table, small_frame(self._store.spark, claims, table.schema))
-            self.emptied.update(slices)
-
-    def _drop_computed(self, report: Report, untouched: set[Slice]) -> None:
-        """Where a crawl now gives no rows, what an earlier version of it gave must go. Backfilled rows stay."""
+        self.emptied.update(emptied)
+
+    def _without_rows(self, report: Report, metrics: Sequence[str], written: set[Slice]) -> set[Slice]:
+        """The crawled slices that got no rows, but for those of a timeseries that is backfilled there or not stored.
+
+        Which dates were crawled matters only here, and is rarely asked.
+        """
+        if self._months is not EVERY_MONTH and len(written) >= len(metrics) * len(self._months):
+            return set()
+        if report.kind == HISTOGRAM:
+            return {Slice(HISTOGRAM, *key) for key in product(metrics, self._crawled(home_pages=True))} - written
         table = report_table(report)
-        for piece in (piece for piece in untouched if piece.date in self._crawled()):
-            where = {"metric": [piece.metric], "date": [piece.date]}
-            if self._store.read(table, **where).where(f"source = '{ARCHIVE}'").isEmpty():
-                self._store.clear(table, **where)
-                self.emptied.add(piece)
+        stored = [metric for metric in metrics if self._store.exists(table, metric=[metric])]
+        lacking = {Slice(TIMESERIES, metric, day) for metric in stored for day in self._crawled()} - written
+        if not lacking:
+            return lacking
+        archived = self._store.read(table, metric=stored).where(f"source = '{ARCHIVE}'")
+        return lacking - _slices(TIMESERIES, archived, sorted(self._crawled()))

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from crawlgauge.backfill.tables import HISTOGRAMS, IS_BIN, TimeseriesFields
 from crawlgauge.concurrency import run_together
 from crawlgauge.functions.dates import to_folder_date
-from crawlgauge.functions.literals import literal
+from crawlgauge.functions.lenses import ALL_PAGES
+from crawlgauge.functions.literals import is_in, literal
 from crawlgauge.metrics.compute import Slice
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM
 from crawlgauge.operators.frames import union_all
 from crawlgauge.sources.exports import json_number, json_object
 from crawlgauge.sources.report_files import path_of_report, report_path, without_lens
-from crawlgauge.sources.site import Site
+from crawlgauge.sources.site import DATED, UNDATED, Site
 from crawlgauge.sources.store import Selection, Store
 
 MILLISECONDS_PER_DAY = 86_400_000
@@ -60,20 +61,19 @@ def export_reports(
     ``asked`` for but had no crawl get files only where there are none yet.
     """
     site, lenses = Site(store.spark, folder), [lens.name for lens in registry.lenses]
-    changed = {without_lens(file.path) for file in files_of(replaced, lenses)}
+    changed = {file.path for file in files_of(replaced, lenses)}
+    in_any_lens = (file.path for file in files_of(replaced, [ALL_PAGES.name]))
+    is_changed = is_in(f"('reports/' || {without_lens('path')})", in_any_lens)
     files = files_of({*replaced, *asked}, lenses)
 
-    def is_changed(path: str) -> bool:
-        return without_lens(path) in changed
-
     def export(kind: str) -> None:
-        due = [file for file in files if file.kind == kind and (is_changed(file.path) or not site.has(file.path))]
+        due = [file for file in files if file.kind == kind and (file.path in changed or not site.has(file.path))]
         metrics, paths = sorted({file.metric for file in due}), [file.path for file in due]
         if due and kind == HISTOGRAM:
             entries = histogram_entries(store, metric=metrics, date=sorted({file.date for file in due}))
-            site.reconcile(entries, HISTOGRAM_ORDER, is_changed, paths)
+            site.reconcile(DATED, entries, HISTOGRAM_ORDER, paths, is_changed)
         elif due:
-            site.reconcile(timeseries_entries(store, metrics), TIMESERIES_ORDER, is_changed, paths)
+            site.reconcile(UNDATED, timeseries_entries(store, metrics), TIMESERIES_ORDER, paths, is_changed)
 
     run_together(store.spark, (partial(export, kind) for kind in {file.kind for file in files}))
     return files

@@ -22,7 +22,7 @@ from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.report_files import Archive, report_path, without_lens
 from crawlgauge.sources.scratch import Scratch
-from crawlgauge.sources.site import IS_DAMAGED, Site
+from crawlgauge.sources.site import DATED, IS_DAMAGED, UNDATED, Site
 from crawlgauge.sources.store import Selection, Store
 
 _FILE_KEY_COLUMNS = "metric string, lens string, date date"
@@ -46,7 +46,7 @@ def publish_history(
     load_histograms(files, store, archive=archive)
     replaced = compute_reports(_of_kind(registry, HISTOGRAM), inputs, store, EVERY_MONTH) if inputs else ()
     outdated = (file.path for file in files_of(replaced, _lenses(registry, archive)) if site.has(file.path))
-    site.reconcile(histogram_entries(store), HISTOGRAM_ORDER, _is_histogram, outdated, renew_all=True)
+    site.reconcile(DATED, histogram_entries(store), HISTOGRAM_ORDER, outdated, renew_all=True)
     return read_backlog(store)
 
 
@@ -59,7 +59,7 @@ def republish(registry: Registry, delivery: Inputs, store: Store, folder: str) -
     """
     replaced = compute_reports(_of_kind(registry, HISTOGRAM), delivery, store, EVERY_MONTH)
     renewed = (file.path for file in files_of(replaced, _lenses(registry)))
-    return Site(store.spark, folder).reconcile(histogram_entries(store), HISTOGRAM_ORDER, _is_histogram, renewed)
+    return Site(store.spark, folder).reconcile(DATED, histogram_entries(store), HISTOGRAM_ORDER, renewed)
 
 
 def publish_timeseries_history(
@@ -83,9 +83,7 @@ def publish_timeseries_history(
     compute_reports(_of_kind(registry, TIMESERIES), inputs, store, months)
     metrics = TimeseriesFields(store).metrics()
     paths = (report_path(*key) for key in product(metrics, _lenses(registry, archive)))
-    Site(store.spark, folder).reconcile(
-        timeseries_entries(store, metrics), TIMESERIES_ORDER, lambda path: not _is_histogram(path), paths
-    )
+    Site(store.spark, folder).reconcile(UNDATED, timeseries_entries(store, metrics), TIMESERIES_ORDER, paths)
     return unparsed
 
 
@@ -106,7 +104,7 @@ def fill_gaps(registry: Registry, inputs: Inputs, store: Store, folder: str, fir
         filled = gaps & _stored_keys(fresh)
         # Files come first: once its rows are stored, a restart no longer sees the gap.
         paths = {report_path(*key) for key in filled}
-        Site(store.spark, folder).reconcile(histogram_entries(fresh), HISTOGRAM_ORDER, paths.__contains__, paths)
+        Site(store.spark, folder).reconcile(DATED, histogram_entries(fresh), HISTOGRAM_ORDER, paths, covers="false")
         wanted = small_frame(store.spark, filled, _FILE_KEY_COLUMNS)
         for table in filter(fresh.exists, HISTOGRAMS.values()):
             store.append(table, fresh.read(table).join(wanted, FILE_KEY, "left_semi"))
@@ -123,16 +121,16 @@ def mend_site(store: Store, folder: str) -> int:
     site, reports, written = Site(store.spark, folder), _all_entries(store), 0
     with Scratch(store.spark) as scratch:
         damaged = scratch.keep(site.audit(reports.values()).where(IS_DAMAGED).select("path"), "damaged")
-        for kind, (entries, order) in reports.items():
-            paths = (row.path for row in damaged.toLocalIterator() if _is_histogram(row.path) == (kind == HISTOGRAM))
-            written += site.reconcile(entries, order, lambda path: False, paths)
+        for section, (entries, order) in reports.items():
+            paths = damaged.where(f"contains({without_lens('path')}, '/') = {section == DATED}")
+            written += site.reconcile(section, entries, order, paths, covers="false")
     return written
 
 
 def _all_entries(store: Store) -> dict[str, tuple[DataFrame, str]]:
     return {
-        HISTOGRAM: (histogram_entries(store), HISTOGRAM_ORDER),
-        TIMESERIES: (timeseries_entries(store, TimeseriesFields(store).metrics()), TIMESERIES_ORDER),
+        DATED: (histogram_entries(store), HISTOGRAM_ORDER),
+        UNDATED: (timeseries_entries(store, TimeseriesFields(store).metrics()), TIMESERIES_ORDER),
     }
 
 
@@ -144,10 +142,6 @@ def _lenses(registry: Registry, archive: Archive | None = None) -> list[str]:
     return sorted({*(lens.name for lens in registry.lenses), *(archive.lenses if archive else ())})
 
 
-def _is_histogram(path: str) -> bool:
-    return "/" in without_lens(path)
-
-
 def _stored_keys(store: Store, **partitions: Selection) -> set[tuple[str, str, date]]:
     """One key per file, so the caller's metrics, lenses and dates bound their number."""
     return set(map(tuple, read_histograms(store, **partitions).select(*FILE_KEY).distinct().collect()))

@@ -1,4 +1,4 @@
-"""The report tables: ``metrics/KIND/metric=NAME``, each divided by date and with its own types.
+"""The report tables: ``metrics/KIND/metric=NAME``, each replaced date by date and with its own types.
 
 Histograms are kept apart by the type of their bins. Both kinds hold backfilled dates too.
 Reports that have the same columns are written and read together, in one Spark job.

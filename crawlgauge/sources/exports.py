@@ -13,6 +13,10 @@ from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.files import COLON, FileSystem
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
+from crawlgauge.sources.trees import FEW_FILES, Tree
+
+# Where tasks cannot publish files themselves, the driver takes about this many paths at a time.
+FILES_AT_ONCE = 20_000
 
 
 def json_object(*columns: str) -> str:
@@ -71,6 +75,32 @@ def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], fol
         run_together(spark, (partial(publish, digit) for digit in digits[: len(paths)]))
 
 
+def export_listed_arrays(entries: DataFrame, order: str, paths: DataFrame, count: int, folder: str) -> None:
+    """``export_json_arrays`` for any number of files, given as ``count`` rows with distinct ``path``."""
+    spark = entries.sparkSession
+    if count <= FEW_FILES:
+        export_json_arrays(entries, order, [row.path for row in paths.collect()], folder)
+    elif tree := Tree.at(spark, folder):
+        lines = array_lines(entries, order, paths.selectExpr("path", "path AS file"))
+        named = lines.selectExpr(f"replace(file, ':', '{COLON}') AS name", "text")
+        file_system = FileSystem(spark, folder)
+        with Scratch(spark, parent=folder) as scratch:
+            unmoved = scratch.keep(tree.write(named, scratch.folder("arrays").removeprefix(f"{folder}/")), "unmoved")
+            for draft, name in unmoved.toLocalIterator():
+                file_system.move(f"{folder}/{draft}", f"{folder}/{name}")
+    else:
+        batches = -(-count // FILES_AT_ONCE)
+        batch = f"pmod(xxhash64(path), {batches})"
+        with Scratch(spark) as scratch:
+            # Divided once, so that each batch reads only its own entries.
+            divided = entries.join(paths, "path", "left_semi").selectExpr("*", f"{batch} AS batch")
+            divided.hint("rebalance", "batch").write.partitionBy("batch").parquet(copy := scratch.folder("entries"))
+            divided = spark.read.schema(divided.schema).parquet(copy)
+            for number in range(batches):
+                due = [row.path for row in paths.where(f"{batch} = {number}").collect()]
+                export_json_arrays(divided.where(f"batch = {number}"), order, due, folder)
+
+
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write standard CSV with a header. Part files, in name order, keep the order of the rows."""
     rows.write.csv(

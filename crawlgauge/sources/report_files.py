@@ -20,6 +20,7 @@ from crawlgauge.functions.lenses import ALL_PAGES
 from crawlgauge.functions.literals import is_in, literal
 from crawlgauge.operators.frames import small_frame, with_parsed, with_values
 from crawlgauge.sources.files import COLON, FileSystem
+from crawlgauge.sources.trees import Tree
 
 # The lenses that were ever published, in the order in which their files are trusted.
 PUBLISHED_LENSES = ("all", "drupal", "magento", "top100k", "top10k", "top1k", "top1m", "wordpress")
@@ -73,9 +74,9 @@ def path_of_report(day: str | None = None) -> str:
 
 
 def without_lens(path: str) -> str:
-    """What the files of one report and date have in common: ``[YYYY_MM_DD/]METRIC.json``."""
-    *_, folder, name = path.split("/")
-    return f"{folder}/{name}" if re.fullmatch(FOLDER_DATE, folder) else name
+    """SQL for what the files of one report and date have in common: ``[YYYY_MM_DD/]METRIC.json``."""
+    ending = literal(rf"/((?:{FOLDER_DATE}/)?[^/]*)\z")
+    return f"regexp_extract({path}, {ending})"
 
 
 def read_report_folder(spark: SparkSession, folder: str, tolerate_damage: bool = False) -> DataFrame:
@@ -86,6 +87,9 @@ def read_report_folder(spark: SparkSession, folder: str, tolerate_damage: bool =
     files = FileSystem(spark, folder)
     if not files.exists(f"{folder}/reports"):
         return small_frame(spark, [], "path string, content string")
+    tree = Tree.at(spark, f"{folder}/reports")
+    if tree and tree.is_large():
+        return tree.read(tolerate_damage).selectExpr(f"'reports/' || replace(name, '{COLON}', ':') AS path", "content")
     reader = spark.read.option("ignoreCorruptFiles", tolerate_damage)
     texts = reader.text(f"{folder}/reports", wholetext=True, recursiveFileLookup=True)
     # A scan skips files of no bytes, yet those have to be reported too: the listing has them.

@@ -5,36 +5,32 @@ that its file is out of date. The manifest does. It lists every file that was ev
 a digest of its entries, so comparing it with the table finds new, changed and emptied files alike.
 
 A file is entered without a digest *before* it is written, and gets its digest afterwards. Wherever a
-run stops, the manifest therefore never vouches for a file that holds something else. It is divided
-into sections, one per crawl date and one for the timeseries, which are compared one at a time.
+run stops, the manifest therefore never vouches for a file that holds something else. It is a table
+per section of the site, so histograms and timeseries can be published side by side.
 
 The manifest cannot know what happens to a file afterwards. An audit therefore reads the files themselves.
 """
 
-import json
-import posixpath
-import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlgauge.functions.dates import FOLDER_DATE
-from crawlgauge.functions.literals import literal
 from crawlgauge.operators.frames import aggregate, small_frame, union_all
-from crawlgauge.sources.exports import array_lines, export_json_arrays
+from crawlgauge.sources.exports import array_lines, export_listed_arrays
 from crawlgauge.sources.files import COLON, FileSystem
 from crawlgauge.sources.report_files import read_report_folder
+from crawlgauge.sources.scratch import Scratch
+from crawlgauge.sources.store import Store, Table
 
-# Each batch of files is one Spark job, and is finished for good before the next begins.
-FILES_AT_ONCE = 20_000
+# The sections of a site: the files in date folders, and the others.
+DATED, UNDATED = "dated", "undated"
 
 # The findings of an audit that writing the file again puts right.
 IS_DAMAGED = "status IN ('missing', 'differs')"
 
-_DATE_IN_PATH = f"/({FOLDER_DATE})/"
-_UNDATED = "timeseries"
+_MANIFESTS = {section: Table(section, "path string, digest string", swapped=True) for section in (DATED, UNDATED)}
+# Earlier versions kept the manifest in these notes. They count until the section is next published.
+_NOTES = {DATED: "????_??_??.json", UNDATED: "timeseries.json"}
 _NO_ENTRIES = "0:0"
 
 
@@ -45,16 +41,18 @@ class Site:
         self.folder = folder.rstrip("/")
         self._spark = spark
         self._files = FileSystem(spark, folder)
+        self._manifest = Store(spark, f"{self.folder}/_manifest")
 
     def has(self, path: str) -> bool:
         return self._files.exists(f"{self.folder}/{path.replace(':', COLON)}")
 
     def reconcile(
         self,
+        section: str,
         entries: DataFrame,
         order: str,
-        covers: Callable[[str], bool],
-        renew: Iterable[str] = (),
+        renew: Iterable[str] | DataFrame = (),
+        covers: str = "true",
         renew_all: bool = False,
     ) -> int:
         """Rewrite the published files that differ from ``entries``, and return how many files were written.
@@ -62,19 +60,35 @@ class Site:
         A file without entries becomes an empty array; none is ever removed.
 
         Args:
+            section: Whether the files are ``DATED`` or ``UNDATED``.
             entries: Rows with the ``path`` of their file and the JSON text of their ``entry``.
             order: The SQL ORDER BY list that arranges the entries of a file.
-            covers: Whether ``entries`` are the truth about a published path.
-            renew: Paths to write in any case.
+            renew: Paths to write in any case, or rows with such a ``path``.
+            covers: SQL for whether ``entries`` are the truth about a published ``path``.
             renew_all: Write every file that has entries in any case.
         """
-        written = 0
-        for batch in map(dict, batched(self._due(entries, covers, renew, renew_all), FILES_AT_ONCE)):
-            self._enter(dict.fromkeys(batch))
-            export_json_arrays(entries, order, list(batch), self.folder)
-            self._enter(batch)
-            written += len(batch)
-        return written
+        if not isinstance(renew, DataFrame):
+            renew = small_frame(self._spark, zip(renew), "path string")
+        facts = [
+            aggregate(entries, ["path"], stored="count(*) || ':' || sum(CAST(xxhash64(entry) AS decimal(20)))"),
+            self._listed(section).selectExpr("path", "digest", "true AS published"),
+            renew.selectExpr("path", "true AS renewed"),
+        ]
+        known = {name: f"max({name})" for name in ("stored", "digest", "published", "renewed")}
+        wanted = f"coalesce(stored, '{_NO_ENTRIES}')"
+        differs = f"published AND ({covers}) AND NOT digest <=> {wanted}"
+        due = f"(renewed OR {differs} OR {renew_all} AND stored IS NOT NULL) IS TRUE"
+        files = aggregate(union_all(facts), ["path"], **known).selectExpr(
+            "path", "digest", "published", f"{wanted} AS wanted", f"{due} AS due"
+        )
+        with Scratch(self._spark) as scratch:
+            files = scratch.keep(files.where("published OR due"), "files")
+            paths = files.where("due").select("path")
+            if count := paths.count():
+                self._enter(section, files, "NULL")
+                export_listed_arrays(entries, order, paths, count, self.folder)
+                self._enter(section, files, "wanted")
+        return count
 
     def audit(self, reports: Iterable[tuple[DataFrame, str]]) -> DataFrame:
         """Compare every file, line by line, with what ``reports`` of entries and their order would put there.
@@ -94,36 +108,17 @@ class Site:
         return compared.selectExpr("path", "coalesce(entries, 0) AS entries", f"{status} AS status")
 
     def _published(self) -> DataFrame:
-        notes = self._notes()
-        sections = self._spark.read.text(notes) if notes else small_frame(self._spark, [], "value string")
-        paths = "map_keys(from_json(value, 'map<string, string>'))"
-        return sections.selectExpr(f"explode({paths}) AS path", "true AS published")
-
-    def _notes(self) -> list[str]:
-        return self._files.children(f"{self.folder}/_manifest", "*.json")
-
-    def _due(
-        self, entries: DataFrame, covers: Callable[[str], bool], renew: Iterable[str], renew_all: bool
-    ) -> Iterator[tuple[str, str]]:
-        """Each file to write, with the digest that it will have."""
-        renewed = _by_section(dict.fromkeys(renew))
-        known = {*renewed, *(posixpath.basename(note).removesuffix(".json") for note in self._notes())}
-        for section, stored in _digests(entries, known):
-            differing = (
-                path for path, digest in self._listed(section).items() if digest != stored.get(path, _NO_ENTRIES)
-            )
-            for path in sorted({*filter(covers, differing), *renewed[section], *(stored if renew_all else ())}):
-                yield path, stored.get(path, _NO_ENTRIES)
-
-    def _note(self, section: str) -> str:
-        return f"{self.folder}/_manifest/{section}.json"
-
-    def _listed(self, section: str) -> dict[str, str | None]:
-        return json.loads(self._files.read_note(self._note(section)) or "{}")
-
-    def _enter(self, digests: Mapping[str, str | None]) -> None:
-        for section, changes in _by_section(digests).items():
-            self._files.write_note(self._note(section), json.dumps(self._listed(section) | changes))
+        return union_all(map(self._listed, _MANIFESTS)).selectExpr("path", "true AS published")
+
+    def _listed(self, section: str) -> DataFrame:
+        table = _MANIFESTS[section]
+        if not self._manifest.exists(table) and (notes := self._files.children(self._manifest.root, _NOTES[section])):
+            listing = "explode(from_json(value, 'map<string, string>')) AS (path, digest)"
+            return self._spark.read.text(notes).selectExpr(listing)
+        return self._manifest.read(table)
+
+    def _enter(self, section: str, files: DataFrame, digest: str) -> None:
+        self._manifest.replace(_MANIFESTS[section], files.selectExpr("path", f"if(due, {digest}, digest) AS digest"))
 
 
 def _fingerprints(entries: DataFrame, order: str) -> DataFrame:
@@ -137,23 +132,3 @@ def _fingerprint(content: str) -> str:
     """Lines are hashed with their numbers, so that their order and their repeats count."""
     lines = rf"split(trim(TRAILING '\n' FROM {content}), '\n')"
     return f"aggregate(transform({lines}, (text, nth) -> xxhash64(nth + 1, text)), 0L, (so_far, more) -> so_far ^ more)"
-
-
-def _by_section(digests: Mapping[str, str | None]) -> dict[str, dict[str, str | None]]:
-    sections = defaultdict(dict)
-    for path, digest in digests.items():
-        dated = re.search(_DATE_IN_PATH, path)
-        sections[dated[1] if dated else _UNDATED][path] = digest
-    return sections
-
-
-def _digests(entries: DataFrame, known: set[str]) -> Iterator[tuple[str, dict[str, str]]]:
-    """The digest of each file that has entries, section by section; then the ``known`` sections without any."""
-    files = aggregate(entries, ["path"], digest="count(*) || ':' || sum(CAST(xxhash64(entry) AS decimal(20)))")
-    section = f"coalesce(nullif(regexp_extract(path, {literal(_DATE_IN_PATH)}), ''), '{_UNDATED}') AS section"
-    listing = "to_json(map_from_entries(collect_list(struct(path, digest))))"
-    unseen = set(known)
-    for name, digests in aggregate(files.selectExpr("*", section), ["section"], files=listing).toLocalIterator():
-        unseen.discard(name)
-        yield name, json.loads(digests)
-    yield from ((name, {}) for name in sorted(unseen))

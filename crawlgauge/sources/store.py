@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from secrets import randbelow
-from threading import Lock
+from threading import RLock
 from typing import Any
 from urllib.parse import unquote
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from crawlgauge.functions.dates import Every
 from crawlgauge.functions.literals import Value, array_of, is_in
-from crawlgauge.operators.frames import small_frame
+from crawlgauge.operators.frames import small_frame, union_all
 from crawlgauge.operators.ranges import in_ranges
 from crawlgauge.sources.files import FileSystem
 from crawlgauge.sources.scratch import Scratch
@@ -93,7 +93,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        self._catching_up = Lock()
+        self._catching_up = RLock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -104,8 +104,8 @@ class Store:
         copy = f"/{self.recall(table.name) or 'unwritten'}" if table.swapped else ""
         return f"{self.root}/{table.name}{copy}"
 
-    def exists(self, table: Table) -> bool:
-        return self._files.exists(self.path(table))
+    def exists(self, table: Table, **partitions: Selection) -> bool:
+        return bool(partition_folders(self._files, self.path(table), table, partitions))
 
     def create(self, table: Table) -> None:
         """Give a partitioned table that has no folder of rows yet an empty one, from which SQL learns its columns."""
@@ -141,7 +141,9 @@ class Store:
         path = self.path(table)
         folders = partition_folders(self._files, path, table, partitions)
         rows = _within(read_folders(self.spark, path, folders, table), partitions)
-        if pending := self.recall(_pending_note(table)):
+        with self._catching_up:
+            pending = self.recall(_pending_note(table))
+        if pending:
             replaced = ", ".join(map(array_of, pending["filled"] + pending["emptied"]))
             partition = ", ".join(f"string({column})" for column in table.partition_by)
             copy = Store(self.spark, self.root + pending["copy"]).read(table, **partitions)
@@ -183,8 +185,12 @@ class Store:
         A partition keeps its old files until all new ones are complete. A stop while they change places
         may leave it with neither, so rows that are derived from the table itself belong in ``rewrite``.
         """
-        _, untouched = self.overwrite(table, rows, sized_like, **partitions)
-        self._empty_each(table, untouched)
+        self._catch_up(table)
+        before = self._one_file_per_partition(table, partitions) if partitions else {}
+        self._write_partitions(table, rows, sized_like)
+        for folder, file in before.items():
+            if file and file == self._files.first_child(folder, "part-*"):
+                self._empty(table, folder)
 
     def rewrite(self, table: Table, rows: DataFrame, **partitions: Selection) -> None:
         """``replace_touched`` in one step, for rows that no input could give again. Partition values must not be null.
@@ -202,11 +208,33 @@ class Store:
             emptied = self._partitions(table, partitions) - filled if partitions else set()
             removal = unfinished.pop_all()
         if filled or emptied:
-            place = copy.root.removeprefix(self.root)
-            self.note(_pending_note(table), {"copy": place, "filled": sorted(filled), "emptied": sorted(emptied)})
-            self._catch_up(table)
+            place = {"copy": copy.root.removeprefix(self.root), "columns": table.columns}
+            with self._catching_up:
+                self._catch_up(table)
+                self.note(_pending_note(table), place | {"filled": sorted(filled), "emptied": sorted(emptied)})
+                self._catch_up(table)
         removal.close()
 
+    def splice(
+        self, table: Table, rows: DataFrame, staying: Callable[[DataFrame], DataFrame], **partitions: Selection
+    ) -> None:
+        """Make ``rows`` the content of the chosen partitions, beside the stored rows that ``staying`` selects.
+
+        Those survive a stop, and keep all their columns, also ones that ``table`` does not declare.
+        """
+        self._catch_up(table)
+        path = self.path(table)
+        if partition_folders(self._files, path, table, partitions):
+            holders = staying(self.read(table, **partitions)).select(*table.partition_by).distinct().collect()
+            if folders := [self._folder(table, values) for values in holders]:
+                found = self.spark.read.load(folders, table.format, mergeSchema=True, recursiveFileLookup=True).schema
+                if further := [field for field in found if field.name not in table.schema.names]:
+                    table = replace(table, columns=f"{table.columns}, {StructType(further).toDDL()}")
+                kept = staying(read_folders(self.spark, path, folders, table))
+                self.rewrite(table, union_all([rows, kept]), **partitions)
+                return
+        self.replace_touched(table, rows, **partitions)
+
     def overwrite(
         self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
     ) -> tuple[set[Partition], set[Partition]]:
@@ -232,7 +260,12 @@ class Store:
         writer.save(self.path(table), mode="append")
 
     def clear(self, table: Table, **partitions: Selection) -> None:
-        """Replace the rows of the chosen partitions with none."""
+        """Replace the rows of the chosen partitions with none. Other columns may narrow the choice."""
+        whole = {column: values for column, values in partitions.items() if column in table.partition_by}
+        if whole != partitions:
+            nothing = small_frame(self.spark, [], table.schema)
+            self.splice(table, nothing, lambda stored: stored.exceptAll(_within(stored, partitions)), **whole)
+            return
         self._catch_up(table)
         for folder in self._one_file_per_partition(table, partitions):
             self._empty(table, folder)
@@ -241,6 +274,7 @@ class Store:
         """Carry a noted ``rewrite`` over into the table's own folder. Doing so twice does no harm."""
         with self._catching_up:
             if pending := self.recall(_pending_note(table)):
+                table = replace(table, columns=pending.get("columns", table.columns))
                 self._write_partitions(table, Store(self.spark, self.root + pending["copy"]).read(table))
                 self._empty_each(table, pending["emptied"])
                 self.note(_pending_note(table), None)
@@ -251,7 +285,10 @@ class Store:
 
     def _empty_each(self, table: Table, partitions: Iterable[Partition]) -> None:
         for values in partitions:
-            self._empty(table, "/".join([self.path(table), *map(_folder_name, table.partition_by, values)]))
+            self._empty(table, self._folder(table, values))
+
+    def _folder(self, table: Table, partition: Partition) -> str:
+        return "/".join([self.path(table), *map(_folder_name, table.partition_by, partition)])
 
     def _partitions(self, table: Table, partitions: Mapping[str, Selection]) -> set[Partition]:
         return {_partition_of(folder, table) for folder in self._one_file_per_partition(table, partitions)}
@@ -259,6 +296,8 @@ class Store:
     def _one_file_per_partition(
         self, table: Table, partitions: Mapping[str, Selection]
     ) -> dict[str, str | None]:
+        if others := sorted(partitions.keys() - set(table.partition_by)):
+            raise ValueError(f"{table.name} is not divided by {', '.join(others)}")
         folders = [self.path(table)]
         for column in table.partition_by:
             folders = _subfolders(self._files, folders, column, partitions.get(column, Every.VALUE))
