@@ -13,7 +13,7 @@ from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.files import COLON, FileSystem
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
-from crawlgauge.sources.trees import FEW_FILES, Tree
+from crawlgauge.sources.trees import FEW_FILES, FILES_PER_TASK, Tree
 
 # Where tasks cannot publish files themselves, the driver takes about this many paths at a time.
 FILES_AT_ONCE = 20_000
@@ -30,24 +30,18 @@ def json_number(value: str) -> str:
     return f"coalesce(if({value} = {whole}, string({whole}), replace(string({value}), 'Infinity', '1e999')), 'null')"
 
 
-def array_lines(entries: DataFrame, order: str, files: DataFrame) -> DataFrame:
+def array_lines(entries: DataFrame, order: str, files: DataFrame, min_tasks: int = 1) -> DataFrame:
     """For ``files`` with a ``path`` and a key ``file``, the ``text`` of each ``line`` of their arrays, in order."""
     closed = entries.join(files, "path").unionByName(files, allowMissingColumns=True)
-    return (
-        closed.repartition(entries.sparkSession.sparkContext.defaultParallelism, "file")
-        .selectExpr(
-            "file",
-            "entry",
-            f"row_number() OVER (PARTITION BY file ORDER BY entry IS NULL, {order}) AS line",
-        )
-        .sortWithinPartitions("file", "line")
-        .selectExpr(
-            "file",
-            "line",
-            "CASE WHEN line = 1 THEN '[' WHEN entry IS NULL THEN '' ELSE ',' END "
-            "|| coalesce(entry, ']') AS text",
-        )
-    )
+    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, min_tasks)
+    return numbered_lines(closed.repartition(tasks, "file"), order).sortWithinPartitions("file", "line")
+
+
+def numbered_lines(entries: DataFrame, order: str) -> DataFrame:
+    """The ``line`` and ``text`` that each ``entry`` has in its ``file``. A null entry closes the array."""
+    line = f"row_number() OVER (PARTITION BY file ORDER BY entry IS NULL, {order}) AS line"
+    text = "CASE WHEN line = 1 THEN '[' WHEN entry IS NULL THEN '' ELSE ',' END || coalesce(entry, ']') AS text"
+    return entries.selectExpr("file", "entry", line).selectExpr("file", "line", text)
 
 
 def export_json_arrays(entries: DataFrame, order: str, paths: Sequence[str], folder: str) -> None:
@@ -81,7 +75,7 @@ def export_listed_arrays(entries: DataFrame, order: str, paths: DataFrame, count
     if count <= FEW_FILES:
         export_json_arrays(entries, order, [row.path for row in paths.collect()], folder)
     elif tree := Tree.at(spark, folder):
-        lines = array_lines(entries, order, paths.selectExpr("path", "path AS file"))
+        lines = array_lines(entries, order, paths.selectExpr("path", "path AS file"), count // FILES_PER_TASK)
         named = lines.selectExpr(f"replace(file, ':', '{COLON}') AS name", "text")
         file_system = FileSystem(spark, folder)
         with Scratch(spark, parent=folder) as scratch:

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlgauge.operators.frames import aggregate, small_frame, union_all
-from crawlgauge.sources.exports import array_lines, export_listed_arrays
+from crawlgauge.sources.exports import export_listed_arrays, numbered_lines
 from crawlgauge.sources.files import COLON, FileSystem
 from crawlgauge.sources.report_files import read_report_folder
 from crawlgauge.sources.scratch import Scratch
@@ -123,8 +123,9 @@ class Site:
 
 def _fingerprints(entries: DataFrame, order: str) -> DataFrame:
     """Per ``path``, its number of ``entries`` and, as ``stored``, the ``_fingerprint`` of the file they would give."""
-    lines = array_lines(entries, order, entries.selectExpr("path", "path AS file").distinct())
-    files = aggregate(lines, ["file"], entries="count(*) - 1", stored="bit_xor(xxhash64(line, text))")
+    lines = numbered_lines(entries.withColumnRenamed("path", "file"), order)
+    closing = "xxhash64(int(count(*) + 1), ']')"
+    files = aggregate(lines, ["file"], entries="count(*)", stored=f"bit_xor(xxhash64(line, text)) ^ {closing}")
     return files.withColumnRenamed("file", "path")
 
 

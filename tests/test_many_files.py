@@ -8,7 +8,7 @@ import pytest
 
 from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.tables import HISTOGRAMS
-from crawlgauge.metrics.history import publish_history
+from crawlgauge.metrics.history import audit_site, mend_site, publish_history
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM
 from crawlgauge.sources import exports
@@ -92,3 +92,20 @@ def test_a_manifest_that_was_kept_in_notes_is_taken_over(spark, store):
     nothing = spark.range(0).selectExpr("'' AS path", "'' AS entry")
     assert [Site(spark, store.root).reconcile(UNDATED, nothing, "entry") for _ in range(2)] == [1, 0]
     assert served(store) == {"reports/ol.json": []}
+
+
+def test_tasks_audit_a_large_site_in_one_pass_over_its_rows(spark, store):
+    publish_history(TOTAL_BYTES, as_table(spark, ARCHIVE), None, store, store.root)
+    # Damage made up for the test: one file cut and one lost.
+    cut, lost = (report_path("tcp", day=day) for day in MONTHS[:2])
+    Path(store.root, cut).write_text("[")
+    Path(store.root, lost).unlink()
+    audit = audit_site(store, store.root)
+    assert not any(file.endswith(".json") for file in audit.inputFiles())
+    assert audit._jdf.queryExecution().sparkPlan().toString().count("ReadSchema: struct<lens:") == len(HISTOGRAMS)
+    assert dict(values_of(audit.where("entries = 2"), "path", "status")) == {
+        **dict.fromkeys(ARCHIVE, "current"),
+        cut: "differs",
+        lost: "missing",
+    }
+    assert mend_site(store, store.root) == 2 and served(store) == ARCHIVE
