@@ -83,7 +83,8 @@ class Site:
         )
         with Scratch(self._spark) as scratch:
             files = scratch.keep(files.where("published OR due"), "files")
-            paths = files.where("due").select("path")
+            # Kept apart, so that Spark sees when they are few and does not shuffle the entries of the other files.
+            paths = scratch.keep(files.where("due").select("path"), "due")
             if count := paths.count():
                 self._enter(section, files, "NULL")
                 export_listed_arrays(entries, order, paths, count, self.folder)

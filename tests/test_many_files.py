@@ -8,7 +8,7 @@ import pytest
 
 from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.tables import HISTOGRAMS
-from crawlgauge.metrics.history import audit_site, mend_site, publish_history
+from crawlgauge.metrics.history import audit_site, mend_site, publish_history, republish
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM
 from crawlgauge.sources import exports
@@ -17,7 +17,7 @@ from crawlgauge.sources.report_files import PUBLISHED_LENSES, read_report_folder
 from crawlgauge.sources.schemas import REPORT_FILES
 from crawlgauge.sources.site import UNDATED, Site
 from crawlgauge.sources.trees import FEW_FILES, Tree
-from tests.builders import frame
+from tests.builders import frame, page
 from tests.comparison import values_of
 
 MONTHS = [date(2019, month, 1) for month in range(1, 13)]
@@ -109,3 +109,20 @@ def test_tasks_audit_a_large_site_in_one_pass_over_its_rows(spark, store):
         lost: "missing",
     }
     assert mend_site(store, store.root) == 2 and served(store) == ARCHIVE
+
+
+def test_tasks_republish_a_large_delivery_and_leave_the_rest_untouched(spark, stage, store, moved_by_the_driver):
+    def bystanders():
+        files = [Path(store.root, report_path("bytesTotal", day=MONTHS[0]))]
+        files += Path(store.path(HISTOGRAMS["whole"]), "metric=tcp").iterdir()
+        return {file: file.stat().st_mtime_ns for file in files}
+
+    registry = Registry().only(["bytesTotal", "bytesCss", "bytesJs"], HISTOGRAM)
+    publish_history(registry, as_table(spark, ARCHIVE), None, store, store.root)
+    before, delivery = bystanders(), stage(staged_pages=[page("a", day) for day in MONTHS[1:]])
+    assert republish(registry, delivery, store, store.root) == 3 * 11 * 8
+    assert bystanders() == before and not moved_by_the_driver
+    files = served(store)
+    assert [files[report_path("bytesTotal", "drupal", day)] for day in MONTHS] == [BINS] + [[]] * 11
+    stored = read_histograms(store, metric=["bytesTotal"])
+    assert values_of(stored.where("source = 'archive'"), "date") == [MONTHS[0]] * 16
