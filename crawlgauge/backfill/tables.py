@@ -4,7 +4,7 @@ A row's ``source`` says whether it came from the ``archive`` or was computed fro
 of ownership is one date of one metric, in all lenses. Computing a date takes it from the archive, and a
 backfill leaves computed dates alone, so the order of the two does not matter.
 
-A date has only a few rows, so a histogram's dates share a partition, in which they stand in order.
+A date has only a few rows, so a metric's dates share a partition, in which they stand in order.
 """
 
 import re
@@ -63,8 +63,8 @@ def timeseries_table(fields: Iterable[str] = ()) -> Table:
     return Table(
         "metrics/timeseries",
         ", ".join(f"{name} {data_type}" for name, data_type in columns.items()),
-        partition_by=("metric", "date"),
-        order_by=("lens", "client"),
+        partition_by=("metric",),
+        order_by=("date", "lens", "client"),
         small_partitions=True,
     )
 

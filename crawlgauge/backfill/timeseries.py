@@ -91,8 +91,5 @@ def _replace_archived(entries: DataFrame, store: Store, fields: Sequence[str], m
     table, computed = timeseries_table(fields), computed_dates(store, metric=metrics)
     values = (f"numbers[{literal(field)}] AS {field_column(field)}" for field in fields)
     rows = entries.where(is_in("metric", metrics)).join(computed, ["metric", "date"], "left_anti")
-    _, untouched = store.overwrite(table, rows.selectExpr(*CHART, f"'{ARCHIVE}' AS source", *values), metric=metrics)
-    if untouched:
-        kept = computed_dates(store, metric=metrics).selectExpr("metric", "string(date)").collect()
-        for metric, day in untouched - set(map(tuple, kept)):
-            store.clear(table, metric=[metric], date=[day])
+    rows = rows.selectExpr(*CHART, f"'{ARCHIVE}' AS source", *values)
+    store.splice(table, rows, lambda stored: stored.where(f"source = '{CRAWL}'"), metric=metrics)

@@ -13,6 +13,7 @@ from crawlgauge.backfill.histograms import FILE_KEY, load_histograms, read_backl
 from crawlgauge.backfill.tables import HISTOGRAMS, TimeseriesFields
 from crawlgauge.backfill.timeseries import load_timeseries
 from crawlgauge.functions.dates import EVERY_MONTH, Months, crawl_range
+from crawlgauge.functions.literals import array_of
 from crawlgauge.metrics.compute import compute_reports
 from crawlgauge.metrics.export import HISTOGRAM_ORDER, TIMESERIES_ORDER, files_of, histogram_entries, timeseries_entries
 from crawlgauge.metrics.registry import Registry
@@ -20,7 +21,7 @@ from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES
 from crawlgauge.metrics.tables import metric_names
 from crawlgauge.operators.frames import small_frame
 from crawlgauge.sources.inputs import Inputs
-from crawlgauge.sources.report_files import Archive, report_path, without_lens
+from crawlgauge.sources.report_files import Archive, path_of_report, report_path, without_lens
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.site import DATED, IS_DAMAGED, UNDATED, Site
 from crawlgauge.sources.store import Selection, Store
@@ -82,7 +83,9 @@ def publish_timeseries_history(
         unparsed = load_timeseries(files, store, archive=archive).selectExpr("explode(failed_files) AS path")
     compute_reports(_of_kind(registry, TIMESERIES), inputs, store, months)
     metrics = TimeseriesFields(store).metrics()
-    paths = (report_path(*key) for key in product(metrics, _lenses(registry, archive)))
+    lens = f"explode({array_of(_lenses(registry, archive))}) AS lens"
+    reports = small_frame(store.spark, zip(metrics), "metric string").selectExpr("metric", lens)
+    paths = reports.selectExpr(f"{path_of_report()} AS path")
     Site(store.spark, folder).reconcile(UNDATED, timeseries_entries(store, metrics), TIMESERIES_ORDER, paths)
     return unparsed
 

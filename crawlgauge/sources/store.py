@@ -235,22 +235,6 @@ class Store:
                 return
         self.replace_touched(table, rows, **partitions)
 
-    def overwrite(
-        self, table: Table, rows: DataFrame, sized_like: DataFrame | None = None, **partitions: Selection
-    ) -> tuple[set[Partition], set[Partition]]:
-        """Replace the partitions that ``rows`` fall into, and no others.
-
-        Returns those of the chosen partitions that were written, and those that are there untouched.
-        """
-        self._catch_up(table)
-        before = self._one_file_per_partition(table, partitions) if partitions else {}
-        self._write_partitions(table, rows, sized_like)
-        written, untouched = set(), set()
-        for folder, file in (self._one_file_per_partition(table, partitions) if partitions else {}).items():
-            if file:
-                (untouched if file == before.get(folder) else written).add(_partition_of(folder, table))
-        return written, untouched
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table. A stop may leave some of them added, but only in whole files."""
         self._catch_up(table)

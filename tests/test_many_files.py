@@ -8,14 +8,16 @@ import pytest
 
 from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.tables import HISTOGRAMS
-from crawlgauge.metrics.history import audit_site, mend_site, publish_history, republish
+from crawlgauge.backfill.timeseries import read_timeseries
+from crawlgauge.metrics.history import audit_site, mend_site, publish_history, publish_timeseries_history, republish
 from crawlgauge.metrics.registry import Registry
-from crawlgauge.metrics.reports import HISTOGRAM
+from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES
 from crawlgauge.sources import exports
 from crawlgauge.sources.files import FileSystem
 from crawlgauge.sources.report_files import PUBLISHED_LENSES, read_report_folder, report_path
 from crawlgauge.sources.schemas import REPORT_FILES
 from crawlgauge.sources.site import UNDATED, Site
+from crawlgauge.sources.store import Store
 from crawlgauge.sources.trees import FEW_FILES, Tree
 from tests.builders import frame, page
 from tests.comparison import values_of
@@ -25,6 +27,7 @@ METRICS = ["bytesTotal", "tcp", "é a:b%"]
 TOTAL_BYTES = Registry().only(["bytesTotal"], HISTOGRAM)
 BINS = [{"client": "mobile", "volume": 7, "bin": n, "pdf": 0.5, "cdf": n / 2} for n in (1, 2)]
 ARCHIVE = {report_path(metric, lens, day): BINS for metric in METRICS for lens in PUBLISHED_LENSES for day in MONTHS}
+POINTS = [{"date": f"{day:%Y_%m_%d}", "client": "mobile", "old": day.month} for day in MONTHS]
 
 
 def as_table(spark, files):
@@ -126,3 +129,22 @@ def test_tasks_republish_a_large_delivery_and_leave_the_rest_untouched(spark, st
     assert [files[report_path("bytesTotal", "drupal", day)] for day in MONTHS] == [BINS] + [[]] * 11
     stored = read_histograms(store, metric=["bytesTotal"])
     assert values_of(stored.where("source = 'archive'"), "date") == [MONTHS[0]] * 16
+
+
+def test_the_dates_of_a_timeseries_share_a_file_and_keep_their_fields_after_a_stop(spark, stage, store, monkeypatch):
+    def publish(files, *pages):
+        registry = Registry().only(["numUrls"], TIMESERIES)
+        publish_timeseries_history(registry, files, stage(staged_pages=list(pages)), store, store.root)
+
+    def lose_the_rows(store, table, rows):
+        store._empty_each(table, [("numUrls",)])
+        raise InterruptedError
+
+    publish(as_table(spark, {report_path("numUrls"): POINTS}))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "_write_partitions", lose_the_rows)
+        publish(None, page("a", MONTHS[-1]))
+    publish(None, page("a", MONTHS[-1]))
+    assert len(read_timeseries(store, "numUrls").inputFiles()) == 1
+    entries = [(entry["old"], entry["urls"]) for entry in served(store)[report_path("numUrls")]]
+    assert entries == [*((month, None) for month in range(1, 12)), (None, 1)]
