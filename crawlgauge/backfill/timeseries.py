@@ -44,24 +44,16 @@ def load_timeseries(
     """
     timeseries = only_metrics(timeseries_files(files, archive), metrics)
     with Scratch(store.spark) as scratch:
-        readable = scratch.keep(timeseries.where("entries IS NOT NULL").select("metric", "lens", "entries"), "files")
+        parsed = scratch.keep(timeseries.select("path", "metric", "lens", "entries"), "files")
+        readable = parsed.where("entries IS NOT NULL")
         entries = timeseries_entries(readable)
-        inferred = metric_fields(readable, archive).join(entries, "metric", "left_semi")
+        inferred = metric_fields(readable, archive).join(entries.select("metric").distinct(), "metric", "left_semi")
         found = readable.select("metric").distinct().join(inferred, "metric", "left").collect()
         fields = {metric: [] for metric in metrics or ()} | {row.metric: sorted(row.fields or ()) for row in found}
         TimeseriesFields(store).record(ARCHIVE, fields)
         groups = alike_in_fields(fields).items()
         run_together(store.spark, (partial(_replace_archived, entries, store, *group) for group in groups))
-    # A metric has one file per lens at most, which bounds the list.
-    failures = aggregate(
-        timeseries,
-        ["metric"],
-        failed_files="sort_array(collect_list(if(entries IS NULL, path, NULL)))",
-    )
-    loaded = aggregate(timeseries_entries(timeseries), ["metric"], rows_loaded="count(*)")
-    return failures.join(loaded, "metric", "left").selectExpr(
-        "metric", "coalesce(rows_loaded, 0) AS rows_loaded", "failed_files"
-    )
+        return Scratch(store.spark).keep(_summary(parsed), "summary")
 
 
 def read_timeseries(store: Store, metric: str) -> DataFrame:
@@ -87,6 +79,19 @@ def computed_dates(store: Store, **partitions: Selection) -> DataFrame:
     return store.read(timeseries_table(), **partitions).where(f"source = '{CRAWL}'").select("metric", "date").distinct()
 
 
+def _summary(timeseries: DataFrame) -> DataFrame:
+    # A metric has one file per lens at most, which bounds the list.
+    failures = aggregate(
+        timeseries,
+        ["metric"],
+        failed_files="sort_array(collect_list(if(entries IS NULL, path, NULL)))",
+    )
+    loaded = aggregate(timeseries_entries(timeseries), ["metric"], rows_loaded="count(*)")
+    return failures.join(loaded, "metric", "left").selectExpr(
+        "metric", "coalesce(rows_loaded, 0) AS rows_loaded", "failed_files"
+    )
+
+
 def _replace_archived(entries: DataFrame, store: Store, fields: Sequence[str], metrics: Sequence[str]) -> None:
     table, computed = timeseries_table(fields), computed_dates(store, metric=metrics)
     values = (f"numbers[{literal(field)}] AS {field_column(field)}" for field in fields)

@@ -8,7 +8,7 @@ import pytest
 
 from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.tables import HISTOGRAMS
-from crawlgauge.backfill.timeseries import read_timeseries
+from crawlgauge.backfill.timeseries import load_timeseries, read_timeseries
 from crawlgauge.metrics.history import audit_site, mend_site, publish_history, publish_timeseries_history, republish
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES
@@ -148,3 +148,11 @@ def test_the_dates_of_a_timeseries_share_a_file_and_keep_their_fields_after_a_st
     assert len(read_timeseries(store, "numUrls").inputFiles()) == 1
     entries = [(entry["old"], entry["urls"]) for entry in served(store)[report_path("numUrls")]]
     assert entries == [*((month, None) for month in range(1, 12)), (None, 1)]
+
+
+def test_the_summary_of_a_backfill_does_not_parse_the_files_again(spark, store, tmp_path):
+    files = {report_path("ol"): POINTS, report_path("ol", "top1k"): "no array"}
+    as_table(spark, files).write.parquet(source := str(tmp_path / "archive"))
+    summary = load_timeseries(spark.read.parquet(source), store)
+    assert not any(source in file for file in summary.inputFiles())
+    assert list(map(tuple, summary.collect())) == [("ol", 12, ["reports/top1k/ol.json"])]
