@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # Hadoop allows no colon in a file name, so published files have this in its place.
 COLON = "%3A"
 
+_SINGLE_LOOKUPS = 32
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
@@ -38,6 +40,24 @@ class FileSystem:
         """The paths in a folder whose names match a glob pattern."""
         return [status.getPath().toString() for status in self._glob(folder, pattern) or ()]
 
+    def present(self, folder: str, names: Sequence[str]) -> list[str]:
+        """Those of the names that a folder has. Many are looked up in one listing."""
+        if len(names) <= _SINGLE_LOOKUPS:
+            return [name for name in names if self.exists(f"{folder}/{name}")]
+        if not self.exists(folder):
+            return []
+        found = self._names_in(folder)
+        return [name for name in names if name in found]
+
+    def _names_in(self, folder: str) -> set[str]:
+        """They leave the JVM as one text, since each item of an array would cost a call."""
+        java, hadoop = self._java.java, self._java.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        items = self._gateway.new_array(java.lang.Object, len(paths))
+        java.lang.System.arraycopy(paths, 0, items, 0, len(paths))
+        listing = hadoop.util.StringUtils.join("\0", java.util.Arrays.asList(items))
+        return set(map(posixpath.basename, listing.split("\0")))
+
     def first_child(self, folder: str, pattern: str) -> str | None:
         """The first of the ``children``, if there is any."""
         found = self._glob(folder, pattern)

@@ -332,9 +332,8 @@ def read_folders(spark: SparkSession, path: str, folders: list[str], table: Tabl
 def _subfolders(files: FileSystem, parents: list[str], column: str, values: Selection) -> list[str]:
     if isinstance(values, Every):
         return [folder for parent in parents for folder in files.children(parent, f"{column}=*")]
-    names = dict.fromkeys(_folder_name(column, value) for value in values)
-    candidates = (f"{parent}/{name}" for parent in parents for name in names)
-    return [folder for folder in candidates if files.exists(folder)]
+    names = list(dict.fromkeys(_folder_name(column, value) for value in values))
+    return [f"{parent}/{name}" for parent in parents for name in files.present(parent, names)]
 
 
 def _folder_name(column: str, value: Value) -> str:

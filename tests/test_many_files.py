@@ -8,7 +8,7 @@ import pytest
 
 from crawlgauge.backfill.histograms import load_histograms, read_histograms
 from crawlgauge.backfill.tables import HISTOGRAMS
-from crawlgauge.backfill.timeseries import load_timeseries, read_timeseries
+from crawlgauge.backfill.timeseries import load_timeseries, read_points, read_timeseries
 from crawlgauge.metrics.history import audit_site, mend_site, publish_history, publish_timeseries_history, republish
 from crawlgauge.metrics.registry import Registry
 from crawlgauge.metrics.reports import HISTOGRAM, TIMESERIES
@@ -156,3 +156,13 @@ def test_the_summary_of_a_backfill_does_not_parse_the_files_again(spark, store,
     summary = load_timeseries(spark.read.parquet(source), store)
     assert not any(source in file for file in summary.inputFiles())
     assert list(map(tuple, summary.collect())) == [("ol", 12, ["reports/top1k/ol.json"])]
+
+
+def test_many_timeseries_are_stored_and_found_without_a_lookup_each(spark, store, monkeypatch):
+    metrics, asked, exists = [*METRICS, *(f"m{number}" for number in range(40))], [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: asked.append(path) or exists(files, path))
+    load_timeseries(as_table(spark, {report_path(metric): POINTS for metric in metrics}), store)
+    points = read_points(store)
+    assert values_of(points, "metric", "value") == sorted((metric, day.month) for metric in metrics for day in MONTHS)
+    assert len(points.inputFiles()) == len(metrics)
+    assert not any("metric=" in path for path in asked)
