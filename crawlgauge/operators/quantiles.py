@@ -12,7 +12,7 @@ follow a hash of the rows, so results do not depend on partitions or retries. Gr
 thinning, which is nearly all of them, have exact quantiles.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -41,23 +41,36 @@ class Summariser:
     rank_error: float = 0.0009
     stripe_rows: int = 1 << 17
 
-    def summarise(self, rows: DataFrame, group: Sequence[str], weight: str, identity: str, most_rows: int) -> DataFrame:
+    def summarise(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        weight: str,
+        identity: str,
+        most_rows: int,
+        addends: Mapping[str, str] | None = None,
+        together: Sequence[str] = (),
+    ) -> DataFrame:
         """One state per group. Values that are null or NaN are ignored.
 
         Args:
             weight: SQL for a positive whole number; where it is null, the row counts only in the sums.
             identity: SQL expressions that tell the rows of a group apart.
             most_rows: No fewer than the rows of the largest group. Too few cost memory, not accuracy.
+            addends: SQL for what a row adds to those ``sums`` that are not among its columns.
+            together: The coarser group that ``accumulate`` will get, which then needs no shuffle of its own.
+                ``most_rows`` has to cover that group.
         """
+        totals = self._totals | {name: f"sum({addend})" for name, addend in (addends or {}).items()}
         if not self.values:
-            return self.merge(rows, group)
+            return aggregate(rows, group, **totals)
         levels, steps = self._tree(most_rows)
         present = (f"coalesce(double({name}), {_MISSING})" for name in self.values)
         point = _point((value, f"if(isnan({value}), 0D, {weight})") for value in present)
-        striped = rows.withColumn("_stripe", F.expr(f"pmod(xxhash64({identity}), {levels[0]})"))
-        states = self._gather(striped, [*group, "_stripe"], f"collect_list(if({weight} > 0, {point}, NULL))")
+        striped = _dealt(rows, together or group, f"xxhash64({identity})", levels[0])
+        states = self._gather(striped, [*group, "_stripe"], f"collect_list(if({weight} > 0, {point}, NULL))", totals)
         for stripes in levels[1:]:
-            thin = self._thinned(states, steps).withColumn("_stripe", F.col("_stripe") % stripes)
+            thin = _dealt(self._thinned(states, steps), together or group, "_stripe", stripes)
             states = self.merge(thin, [*group, "_stripe"])
         return self._thinned(states, steps).drop("_stripe")
 
@@ -65,7 +78,7 @@ class Summariser:
         """Merge the few states of each group, without further loss."""
         if not self.values:
             return aggregate(states, group, **self._totals)
-        return self._gather(states, group, "flatten(collect_list(points))")
+        return self._gather(states, group, "flatten(collect_list(points))", self._totals)
 
     def accumulate(self, states: DataFrame, group: Sequence[str], order: str) -> DataFrame:
         """Merge each of a group's few states with those before it. ``following`` is the next one's ``order``."""
@@ -103,10 +116,10 @@ class Summariser:
                 return levels, steps
             depth = len(levels)
 
-    def _gather(self, rows: DataFrame, group: Sequence[str], points: str) -> DataFrame:
+    def _gather(self, rows: DataFrame, group: Sequence[str], points: str, totals: Mapping[str, str]) -> DataFrame:
         # Collecting makes Spark sort by the keys, which is far quicker when the first tells them apart.
         keys = [F.expr(f"xxhash64({', '.join(group)}) AS _hash"), *group]
-        return aggregate(rows, keys, points=points, **self._totals).drop("_hash")
+        return aggregate(rows, keys, points=points, **totals).drop("_hash")
 
     def _thinned(self, states: DataFrame, steps: int) -> DataFrame:
         measures = range(len(self.values))
@@ -117,6 +130,12 @@ class Summariser:
         return states.withColumn("points", F.expr(f"if(size(points) > {2 * steps}, {side_by_side}, points)"))
 
 
+def _dealt(rows: DataFrame, group: Sequence[str], number: str, stripes: int) -> DataFrame:
+    """The rows with their ``_stripe``, shuffled as they are: collecting them first would only make them wider."""
+    striped = rows.withColumn("_stripe", F.expr(f"pmod({number}, {stripes})"))
+    return striped.repartition(*group, "_stripe") if stripes > 1 else striped.repartition(*group)
+
+
 def _point(pairs: Iterable[tuple[str, str]]) -> str:
     return struct_of(
         {f"{part}{nth}": sql for nth, pair in enumerate(pairs) for part, sql in zip(("value", "weight"), pair)}

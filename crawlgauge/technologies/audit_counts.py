@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crawlgauge.functions.literals import let, literal
+from crawlgauge.functions.literals import let, literal, struct_of
 from crawlgauge.operators.frames import aggregate
 from crawlgauge.technologies.segments import CELL
 
@@ -46,15 +46,18 @@ class AuditBits:
         each_word = f"posexplode({let(words, numbers=numbers)}) AS (word, bits)"
         return pages.selectExpr("* EXCEPT (passed)", each_word).where("word = 0 OR bits <> 0")
 
-    def named(self, words: DataFrame, measures: Sequence[str]) -> DataFrame:
-        """From the summed ``flags`` per cell and word: each cell's other ``measures``, and its ``audits`` in order."""
-        passed = ", ".join(f"if({flag} > 0, {bit}, -1)" for bit, flag in enumerate(self.flags))
-        name = f"{self._names}[word * {_BITS} + bit]"
-        counted = f"bit -> named_struct('category', {name}.category, 'id', {name}.id, 'pass_origins', sites[bit])"
-        sites = f"array({', '.join(self.flags)})"
-        audits = let(f"transform(array_remove(array({passed}), -1), {counted})", sites=sites)
-        words = words.selectExpr(*CELL, *measures, "word", f"{audits} AS audits")
+    def by_cell(self, words: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """From the summed ``flags`` per cell and word: each cell's other ``measures``, and its ``words`` in order."""
+        sums = struct_of({"word": "word", "sites": f"array({', '.join(self.flags)})"})
         if self._last < _BITS:
-            return words.drop("word")
+            return words.selectExpr(*CELL, *measures, f"array({sums}) AS words")
         of_first_word = {name: f"max(if(word = 0, {name}, NULL))" for name in measures}
-        return aggregate(words, CELL, **of_first_word, audits="flatten(sort_array(collect_list(audits)))")
+        return aggregate(words, CELL, **of_first_word, words=f"sort_array(collect_list({sums}))")
+
+    def named(self, cells: DataFrame) -> DataFrame:
+        """The cells with their ``audits`` in place of their ``words``. Names make a row several times as large."""
+        passed = f"filter(sequence(0, {len(self.flags) - 1}), bit -> sums.sites[bit] > 0)"
+        name = f"{self._names}[sums.word * {_BITS} + bit]"
+        counted = struct_of({"category": f"{name}.category", "id": f"{name}.id", "pass_origins": "sums.sites[bit]"})
+        audits = f"flatten(transform(words, sums -> transform({passed}, bit -> {counted})))"
+        return cells.selectExpr("* EXCEPT (words)", f"{audits} AS audits")

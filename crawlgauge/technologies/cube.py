@@ -15,9 +15,10 @@ from crawlgauge.functions import vitals
 from crawlgauge.functions.audits import category_score, passed_audits
 from crawlgauge.functions.dates import Months, yyyymm
 from crawlgauge.functions.jsonvalues import document
-from crawlgauge.functions.literals import aliased
-from crawlgauge.operators.frames import aggregate, with_parsed
+from crawlgauge.functions.literals import aliased, is_in
+from crawlgauge.operators.frames import aggregate, union_all, with_parsed
 from crawlgauge.operators.quantiles import Summariser
+from crawlgauge.operators.spread import shuffle_partitions
 from crawlgauge.quality.field import check_field_data
 from crawlgauge.quality.gate import ENFORCED, Gate
 from crawlgauge.sources.inputs import Inputs
@@ -25,7 +26,16 @@ from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store, Table
 from crawlgauge.technologies.audit_counts import AUDITS_TYPE, AuditBits
-from crawlgauge.technologies.segments import CELL, LABEL, SITE, by_label, by_rank_group, visits_by_geo, with_band
+from crawlgauge.technologies.segments import (
+    CELL,
+    DETECTIONS,
+    LABEL,
+    SITE,
+    by_label,
+    by_rank_group,
+    visits_by_geo,
+    with_band,
+)
 
 
 class Measure(Flag):
@@ -42,6 +52,9 @@ class Measure(Flag):
 # The month from which this report judges responsiveness by inp instead of fid.
 _INP_SINCE = 202401
 
+# The pages that one task may get of a single site, and how many sites with more are set apart.
+_CROWDED_PAGES, _MOST_CROWDED = 2_000, 1_000
+
 # Column: the field rows that it counts.
 VITAL_COUNTS = {
     "good_cwv": f"if(yyyymm >= {_INP_SINCE}, {vitals.passes_core_vitals('inp', 'fast_inp')}, "
@@ -91,15 +104,15 @@ def publish_cube(inputs: Inputs, store: Store, months: Months, gate: Gate = ENFO
     check_field_data(inputs, months, gate)
     store.admit(inputs.max_rank)
     with Scratch(store.spark) as scratch:
-        # Spark reads the cells twice to order them: better from a shuffle than by computing them again.
-        cube = cube_of(inputs, months, Measure.ALL, scratch).hint("rebalance")
-        return store.publish(CUBE, cube, date=months)
+        # The cells come in the table's order, so the store need not shuffle them again.
+        cube = cube_of(inputs, months, Measure.ALL, scratch, ordered=True)
+        return store.publish(CUBE.unordered(), cube, date=months)
 
 
-def cube_of(inputs: Inputs, months: Months, measures: Measure, scratch: Scratch) -> DataFrame:
+def cube_of(inputs: Inputs, months: Months, measures: Measure, scratch: Scratch, ordered: bool = False) -> DataFrame:
     """``build_cube`` over all countries and technologies of the inputs."""
     pages, catalog = inputs.read(STAGED_PAGES, months), inputs.read(TECH_CATALOG)
-    return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch)
+    return build_cube(pages, visits_by_geo(inputs, months), catalog, measures, scratch, ordered)
 
 
 def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None) -> DataFrame:
@@ -108,7 +121,12 @@ def count_sites(pages: DataFrame, visits: DataFrame, catalog: DataFrame | None)
 
 
 def build_cube(
-    pages: DataFrame, visits: DataFrame, catalog: DataFrame | None, measures: Measure, scratch: Scratch
+    pages: DataFrame,
+    visits: DataFrame,
+    catalog: DataFrame | None,
+    measures: Measure,
+    scratch: Scratch,
+    ordered: bool = False,
 ) -> DataFrame:
     """One row per cell that has a site both crawled and visited, with the chosen measures.
 
@@ -120,6 +138,7 @@ def build_cube(
         visits: Field rows from ``visits_by_geo`` or ``worldwide_visits``.
         catalog: The known technologies; None for just the totals over all technologies.
         scratch: Holds what is needed more than once. The result may read from it.
+        ordered: Give the cells the ranges and the order of the table ``CUBE``.
     """
     averaged = {
         **(MEDIAN_SCORES if Measure.LAB_SCORES in measures else {}),
@@ -129,30 +148,57 @@ def build_cube(
     label, per_label = LABEL, {"pages": "count(*)", **{name: f"avg({name})" for name in averaged}}
     audits, flags, weight = None, {}, "field_rows"
     if Measure.AUDITS in measures:
-        # The audits have to be known first, so the pages' JSON is read now, and the field data beside it.
+        # The audits have to be known first, so the pages' JSON is read now, and the sites are counted beside it.
         first_passes = (
             lambda: scratch.keep_compact(_page_facts(pages, averaged), "pages"),
-            lambda: scratch.keep(_site_bands(visits, counted), "bands"),
+            lambda: _crowded_sites(pages),
             lambda: _most_sites(visits),
         )
-        facts, bands, most_sites = run_together(scratch.spark, first_passes)
+        facts, crowded, most_sites = run_together(scratch.spark, first_passes)
         audits = AuditBits(facts)
         facts, flags, weight = audits.by_word(facts), audits.flags, "if(word = 0, field_rows, NULL)"
         label, per_label["bits"] = [*LABEL, "word"], "bit_or(bits)"
+        parts = _by_site(facts, crowded)
     else:
-        facts, most_sites = _page_facts(pages, averaged), _most_sites(visits) if averaged else 0
-        bands = _site_bands(visits, counted) if measures else _best_bands(visits)
+        parts, most_sites = [_page_facts(pages, averaged)], _most_sites(visits) if averaged else 0
 
-    labels = aggregate(by_label(facts, catalog), ["date", *SITE, *label], **per_label)
+    bands = _site_bands(visits, counted) if measures else _best_bands(visits)
+    labels = (aggregate(by_label(part, catalog), ["date", *SITE, *label], **per_label) for part in parts)
+    members = union_all(part.join(bands, SITE) for part in labels)
     once_per_site = {name: f"origins * {flag}" for name, flag in flags.items()}
-    members = labels.join(bands, SITE).selectExpr("*", *aliased(once_per_site))
 
     summariser, axes = Summariser(list(averaged), ["origins", *counted, *flags]), ["date", "geo", "client", *label]
-    states = summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites)
+    states = summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites, once_per_site, axes)
     results = _results(summariser, counted)
     up_to_band = summariser.accumulate(states, axes, "band")
-    cells = by_rank_group(up_to_band.selectExpr(*axes, "band", "following", *flags, *aliased(results)), "following")
-    return audits.named(cells, list(results)) if audits else cells.select(*CELL, *results)
+    cells = up_to_band.selectExpr(*axes, "band", "following", *flags, *aliased(results))
+    if ordered:
+        # Spark reads the cells twice to cut ranges: better from files than by computing them again.
+        cells = by_rank_group(scratch.keep(cells, "cells"), "following")
+        cells = cells.repartitionByRange(*CUBE.partition_by, *CUBE.range_by)
+    else:
+        cells = by_rank_group(cells, "following")
+    cells = audits.by_cell(cells, list(results)) if audits else cells.select(*CELL, *results)
+    if ordered:
+        cells = cells.sortWithinPartitions(*CUBE.partition_by, *CUBE.order_by)
+    return audits.named(cells) if audits else cells
+
+
+def _crowded_sites(pages: DataFrame) -> list[str]:
+    """The sites with too many pages for one task. Of very many such sites, the rest spread evenly enough."""
+    sites = aggregate(pages, ["root_page"], pages="count(*)").where(f"pages > {_CROWDED_PAGES}")
+    largest = sites.where("root_page IS NOT NULL").orderBy("pages", ascending=False).limit(_MOST_CROWDED)
+    return [site.root_page for site in largest.collect()]
+
+
+def _by_site(facts: DataFrame, crowded: list[str]) -> list[DataFrame]:
+    """The pages in parts. The first has each site in one partition, so its many labels are never shuffled.
+
+    The pages of ``crowded`` sites stay where they are, and every task sums up the labels of its share.
+    """
+    is_crowded = is_in("root_page", crowded)
+    gathered = facts.where(f"NOT ({is_crowded})").repartition(shuffle_partitions(facts.sparkSession), *SITE)
+    return [gathered, facts.where(is_crowded)] if crowded else [gathered]
 
 
 def _results(summariser: Summariser, counted: dict[str, str]) -> dict[str, str]:
@@ -186,6 +232,6 @@ def _most_sites(visits: DataFrame) -> int:
 
 def _page_facts(pages: DataFrame, averaged: dict[str, str]) -> DataFrame:
     """The little that the cube needs of each page. Spark drops ``passed`` unless it is used."""
-    values = {"yyyymm": yyyymm("date"), **averaged, "passed": passed_audits()}
+    values = {"technologies": DETECTIONS, "yyyymm": yyyymm("date"), **averaged, "passed": passed_audits()}
     parsed = with_parsed(pages, "summary", "lighthouse")
-    return parsed.selectExpr("date", "client", "root_page", "technologies", *aliased(values))
+    return parsed.selectExpr("date", "client", "root_page", *aliased(values))

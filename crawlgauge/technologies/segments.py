@@ -22,6 +22,9 @@ SITE = ["yyyymm", "client", "root_page"]
 LABEL = ["technology", "version"]
 CELL = ["date", "geo", "client", "rank", *LABEL]
 
+# The parts of a page's technologies that its labels come from.
+DETECTIONS = "arrays_zip(technologies.technology, technologies.info)"
+
 # The rank groups and the worst rank that each takes in.
 RANK_GROUPS = {
     "Top 1k": 1_000,
@@ -65,14 +68,14 @@ def by_rank_group(rows: DataFrame, until: str = "NULL") -> DataFrame:
 
 
 def by_label(pages: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    """Each page once per occurrence of a label.
+    """Each page once per occurrence of a label. Its ``technologies`` are the ``DETECTIONS``.
 
     A page has the label (ALL, ALL) and, for each detection that the catalog knows, (name, ALL)
     and (name, version) per version text. Without a catalog it has only the first.
     """
     if catalog is None:
         return pages.selectExpr("*", "'ALL' AS technology", "'ALL' AS version")
-    everything = "named_struct('technology', 'ALL', 'categories', NULL, 'info', NULL)"
+    everything = "named_struct('technology', 'ALL', 'info', NULL)"
     detections = f"concat(array({everything}), coalesce(technologies, array()))"
     version = f"if(nth = 0, text, regexp_extract(text, {literal(VERSION_PATTERN)}, 0))"
     return (
