tech_cube: set the page extract aside without shuffling it

Symptom: tech_cube shuffled 231 MB for 0.05 GB of input.
Evidence: 50 MB of that only rebalanced the page extract, audit names included, into scratch files that the next step shuffles by site anyway.
Fix: keep_compact can now avoid tiny files by letting a task scan up to 16 splits instead of shuffling, and the cube asks for that. Other callers keep the rebalance.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1905 -> 1731 s, shuffle 5.75 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.61 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 336 -> 173 MB; at 6 GB of input CPU 11584 -> 10822 s, shuffle 30.29 -> 11.98 GB, spill 1.92 -> 0.00 GB, read 3.18 -> 3.28 GB, longest task 126 -> 143 s, peak JVM execution memory of a task 1812 -> 338 MB; with hot keys, at 1 GB of input CPU 1703 -> 1504 s, shuffle 5.61 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.60 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 336 -> 173 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from math import ceil
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
@@ -12,6 +13,9 @@ from crawlgauge.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without a shuffle, up to so many splits share a file, as long as that leaves every core so many tasks.
+_SPLITS_PER_FILE, _TASKS_PER_CORE = 16, 4
+
 
 @cache
 def _local_folder() -> TemporaryDirectory:
@@ -61,9 +65,14 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_compact(self, rows: DataFrame, purpose: str) -> DataFrame:
+    def keep_compact(self, rows: DataFrame, purpose: str, shuffle: bool = True) -> DataFrame:
         """``keep`` for a narrow extract of a huge scan, which would leave a tiny file per split.
 
         The scan runs at its full width, and only the extract is shuffled into files of a good size.
+        An extract that its reader shuffles anyway can do without ``shuffle``: a task then scans several splits.
         """
-        return self.keep(rows.hint("rebalance"), purpose)
+        if shuffle:
+            return self.keep(rows.hint("rebalance"), purpose)
+        files = ceil(rows.select().rdd.getNumPartitions() / _SPLITS_PER_FILE)
+        fewest = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.keep(rows.coalesce(max(files, fewest)), purpose)

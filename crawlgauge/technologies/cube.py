@@ -150,7 +150,7 @@ def build_cube(
     if Measure.AUDITS in measures:
         # The audits have to be known first, so the pages' JSON is read now, and the sites are counted beside it.
         first_passes = (
-            lambda: scratch.keep_compact(_page_facts(pages, averaged), "pages"),
+            lambda: scratch.keep_compact(_page_facts(pages, averaged), "pages", shuffle=False),
             lambda: _crowded_sites(pages),
             lambda: _most_sites(visits),
         )

@@ -149,6 +149,42 @@ def test_a_site_with_field_rows_in_several_bands_is_one_origin_of_each_rank_grou
     )
 
 
+class WatchedScratch(Scratch):
+    """Remembers by purpose the rows that it was given to keep."""
+
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.given = {}
+
+    def keep(self, rows, purpose):
+        self.given[purpose] = rows
+        return super().keep(rows, purpose)
+
+
+def test_the_cube_sets_its_pages_aside_without_a_shuffle(spark, stage, capsys):
+    report = {"categories": {"seo": {"auditRefs": [{"id": "title"}]}}, "audits": {"title": {"score": 1}}}
+    tested = page("a", lighthouse=report, summary={"bytesTotal": 5}, technologies=[tech("Loom"), tech(None), None])
+    inputs = stage(
+        staged_pages=[tested, tested, page("b"), page("c", root_page=None)],
+        field_devices=[visit("a"), visit("a"), visit("b", rank=None), visit("c", origin=None)],
+        tech_catalog=CATALOG,
+    )
+    cube = cube_of(inputs, [MAY], Measure.ALL, scratch := WatchedScratch(spark)).where("rank = 'ALL'")
+    assert values_of(cube, "technology", "origins", "median_bytes_total", "audits.pass_origins") == [
+        ("ALL", 2, 5, [1]),
+        ("Loom", 1, 5, [1]),
+    ]
+    scratch.given["pages"].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("splits", "files"), [(3, 3), (64, 16), (320, 20)])
+def test_an_unshuffled_extract_has_few_files_but_keeps_every_core_busy(spark, splits, files):
+    kept = Scratch(spark).keep_compact(spark.range(1000, numPartitions=splits), "numbers", shuffle=False)
+    assert len(kept.inputFiles()) == files
+    assert values_of(kept, "id") == list(range(1000))
+
+
 def test_copies_of_a_page_are_one_peer(spark, one_hot_site):
     standing = peer_standing(pages(one_hot_site), Scratch(spark)).where("lens = 'top1k'")
     assert values_of(standing, "page", "peers", "smaller", "percentile") == [
