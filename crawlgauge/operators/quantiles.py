tech_cube: shuffle a technology's versions side by side

Symptom: tech_cube still shuffled 175 MB for 0.05 GB of input.
Evidence: 86 MB were the joined site rows on their way to their cells. A site's row for a version nearly repeats its row for the technology, but the two went to different partitions and so did not compress.
Fix: leave the version out of that shuffle's key. Groups, stripes and medians stay the same, and stripes are still merged cell by cell.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1905 -> 1731 s, shuffle 5.75 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.61 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 336 -> 173 MB; at 6 GB of input CPU 11584 -> 10822 s, shuffle 30.29 -> 11.98 GB, spill 1.92 -> 0.00 GB, read 3.18 -> 3.28 GB, longest task 126 -> 143 s, peak JVM execution memory of a task 1812 -> 338 MB; with hot keys, at 1 GB of input CPU 1703 -> 1504 s, shuffle 5.61 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.60 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 336 -> 173 MB.

@@ -50,6 +50,7 @@ class Summariser:
         most_rows: int,
         addends: Mapping[str, str] | None = None,
         together: Sequence[str] = (),
+        deal_by: Sequence[str] = (),
     ) -> DataFrame:
         """One state per group. Values that are null or NaN are ignored.
 
@@ -60,6 +61,9 @@ class Summariser:
             addends: SQL for what a row adds to those ``sums`` that are not among its columns.
             together: The coarser group that ``accumulate`` will get, which then needs no shuffle of its own.
                 ``most_rows`` has to cover that group.
+            deal_by: The columns of that group by which the rows themselves are shuffled. Leave out one that only
+                tells near copies of a row apart: side by side they compress to little. Stripes and results stay
+                the same, and the stripes' states are still shuffled by the whole group.
         """
         totals = self._totals | {name: f"sum({addend})" for name, addend in (addends or {}).items()}
         if not self.values:
@@ -67,7 +71,7 @@ class Summariser:
         levels, steps = self._tree(most_rows)
         present = (f"coalesce(double({name}), {_MISSING})" for name in self.values)
         point = _point((value, f"if(isnan({value}), 0D, {weight})") for value in present)
-        striped = _dealt(rows, together or group, f"xxhash64({identity})", levels[0])
+        striped = _dealt(rows, deal_by or together or group, f"xxhash64({identity})", levels[0])
         states = self._gather(striped, [*group, "_stripe"], f"collect_list(if({weight} > 0, {point}, NULL))", totals)
         for stripes in levels[1:]:
             thin = _dealt(self._thinned(states, steps), together or group, "_stripe", stripes)

@@ -168,7 +168,12 @@ def build_cube(
     once_per_site = {name: f"origins * {flag}" for name, flag in flags.items()}
 
     summariser, axes = Summariser(list(averaged), ["origins", *counted, *flags]), ["date", "geo", "client", *label]
-    states = summariser.summarise(members, [*axes, "band"], weight, "root_page", most_sites, once_per_site, axes)
+    # A site's row for a version nearly repeats its row for the technology, so the two travel together.
+    # Countries stay apart, since together they would multiply the rows of the largest key.
+    deal_by = [axis for axis in axes if axis != "version"]
+    states = summariser.summarise(
+        members, [*axes, "band"], weight, "root_page", most_sites, once_per_site, axes, deal_by
+    )
     results = _results(summariser, counted)
     up_to_band = summariser.accumulate(states, axes, "band")
     cells = up_to_band.selectExpr(*axes, "band", "following", *flags, *aliased(results))

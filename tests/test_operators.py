@@ -101,6 +101,20 @@ def test_quantiles_of_a_huge_group_stay_within_the_error_in_bounded_states(spark
         assert table.w[values <= value].sum() / weight >= share - rank_error
 
 
+@pytest.mark.parametrize("stripe_rows", [200, 10_000])
+def test_thinned_quantiles_do_not_depend_on_how_the_rows_are_dealt(spark, stripe_rows):
+    rows = spark.range(6000).selectExpr(
+        "id", "nullif(id % 2, 0) AS key", "nullif(id % 3, 0) AS copy", "double(nullif(hash(id) % 500, 0)) AS x"
+    )
+    summariser = Summariser(["x"], rank_error=0.05, stripe_rows=stripe_rows)
+
+    def found(*deal_by):
+        states = summariser.summarise(rows, ["key", "copy"], "1 + id % 5", "id", 1000, deal_by=deal_by)
+        return sorted(states.selectExpr("nvl(key, 0)", "nvl(copy, 0)", summariser.quantile("x")).collect())
+
+    assert found("key") == found()
+
+
 @pytest.fixture
 def hot_rows(spark):
     """Rows that mostly share a key, in a session that neither broadcasts nor merges partitions."""

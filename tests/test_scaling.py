@@ -185,6 +185,23 @@ def test_an_unshuffled_extract_has_few_files_but_keeps_every_core_busy(spark, sp
     assert values_of(kept, "id") == list(range(1000))
 
 
+def test_the_versions_of_a_technology_are_shuffled_together_but_summed_apart(spark, stage, capsys):
+    def with_loom(site, size, *versions):
+        return page(site, summary={"bytesTotal": size}, technologies=[tech("Loom", None, *versions)])
+
+    inputs = stage(
+        staged_pages=[with_loom("a", 2, "1", "1"), with_loom("a", 8, "2", None), with_loom("b", None, "2", "")],
+        field_devices=[visit("a"), visit("a"), visit("b", rank=None)],
+        tech_catalog=CATALOG,
+    )
+    cube = cube_of(inputs, [MAY], Measure.PAGE_WEIGHT, Scratch(spark))
+    loom = cube.where("rank = 'ALL' AND technology = 'Loom'")
+    assert values_of(loom, "version", "origins", "median_bytes_total") == [("1", 1, 2), ("2", 2, 8), ("ALL", 2, 5)]
+    cube.explain()
+    (keys,) = re.findall(r"hashpartitioning\((date#\d+, geo#[^)]*)\)", capsys.readouterr().out)
+    assert re.findall(r"(\w+)#", keys) == ["date", "geo", "client", "technology"]
+
+
 def test_copies_of_a_page_are_one_peer(spark, one_hot_site):
     standing = peer_standing(pages(one_hot_site), Scratch(spark)).where("lens = 'top1k'")
     assert values_of(standing, "page", "peers", "smaller", "percentile") == [
