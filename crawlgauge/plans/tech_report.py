tech_report_run: shuffle the cube once for all report tables

Symptom: tech_report_run shuffled 189 MB for 0.05 GB of input.
Evidence: 107 MB came from twelve shuffles of the same cells: one per flat table and two per nested table, all ending in the same clusters of rank and country.
Fix: shuffle the needed cube columns into those clusters once, keep them on the executors' disks during the writes, and nest and write every report in place. The partition count follows the cube's files.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1279 -> 1181 s, shuffle 2.50 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.74 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 394 -> 169 MB; at 6 GB of input CPU 5847 -> 5548 s, shuffle 12.73 -> 5.35 GB, spill 0.10 -> 0.00 GB, read 2.17 -> 2.85 GB, longest task 132 -> 163 s, peak JVM execution memory of a task 470 -> 289 MB; with hot keys, at 1 GB of input CPU 1191 -> 1251 s, shuffle 2.42 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.71 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 394 -> 169 MB.

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from crawlgauge.concurrency import run_together
+from crawlgauge.functions.dates import Months
 from crawlgauge.quality.gate import ENFORCED, Gate
 from crawlgauge.sources.inputs import Inputs
 from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG, TECH_CATEGORIES
@@ -14,7 +15,7 @@ from crawlgauge.sources.store import Store
 from crawlgauge.technologies import directories
 from crawlgauge.technologies.cube import CUBE, publish_cube
 from crawlgauge.technologies.directories import DIRECTORIES
-from crawlgauge.technologies.reports import ADOPTION, MONTHLY_REPORTS, TechReport
+from crawlgauge.technologies.reports import ADOPTION, MONTHLY_REPORTS, TechReport, clustered_cells
 from crawlgauge.technologies.segments import worldwide_visits
 
 TABLES = (
@@ -40,20 +41,31 @@ def run_tech_report(
     """
     months, exports = [month], Store(store.spark, export_folder)
     cube = publish_cube(inputs, store, months, gate)
-
-    def publish_nested(report: TechReport) -> None:
-        report.export(report.publish_nested(cube, store, months), exports, months)
-
     run_together(
         store.spark,
         [
             partial(_publish_directories, cube, inputs, store, exports, month),
-            *(partial(publish_nested, report) for report in reports),
-            *(partial(report.publish_flat, cube, store, months) for report in reports),
+            partial(_publish_reports, cube, reports, store, exports, months),
         ],
     )
 
 
+def _publish_reports(
+    cube: DataFrame, reports: Sequence[TechReport], store: Store, exports: Store, months: Months
+) -> None:
+    def publish_nested(report: TechReport, cells: DataFrame) -> None:
+        report.export(report.publish_nested(cells, store, months, clustered=True), exports, months)
+
+    with clustered_cells(cube, reports) as cells:
+        run_together(
+            store.spark,
+            [
+                *(partial(publish_nested, report, cells) for report in reports),
+                *(partial(report.publish_flat, cells, store, months, clustered=True) for report in reports),
+            ],
+        )
+
+
 def _publish_directories(
     cube: DataFrame, inputs: Inputs, store: Store, exports: Store, month: date
 ) -> None:

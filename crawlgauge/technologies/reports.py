@@ -7,10 +7,12 @@ from before versions were reported.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from crawlgauge.concurrency import run_together
@@ -25,17 +27,23 @@ from crawlgauge.technologies.segments import CELL
 
 ROW = [column for column in CELL if column != "client"]
 
+_CLUSTER = ("rank", "geo")
+
 
 def _table(name: str, columns: Sequence[str], *more: str) -> Table:
     return Table(
         name,
         ", ".join([*(f"{column} {COLUMN_TYPES[column]}" for column in columns), *more]),
         partition_by=("date",),
-        cluster_by=("rank", "geo"),
-        order_by=("rank", "geo"),
+        order_by=_CLUSTER,
     )
 
 
+def _layout(table: Table, clustered: bool) -> Table:
+    """The store has to shuffle a report's rows into clusters, unless they come from ``clustered_cells``."""
+    return table if clustered else replace(table, cluster_by=_CLUSTER)
+
+
 @dataclass(frozen=True)
 class TechReport:
     """A report: the cube measure that it shows, and how its clients are nested into one ``field``.
@@ -64,11 +72,11 @@ class TechReport:
         """The nested rows, from the cube or from the flat table."""
         return aggregate(cells, ROW, **{self.field: self.nesting.sql})
 
-    def publish_flat(self, cube: DataFrame, store: Store, months: Months) -> DataFrame:
-        return store.publish(self.flat_table, cube, date=months)
+    def publish_flat(self, cube: DataFrame, store: Store, months: Months, clustered: bool = False) -> DataFrame:
+        return store.publish(_layout(self.flat_table, clustered), cube, date=months)
 
-    def publish_nested(self, cells: DataFrame, store: Store, months: Months) -> DataFrame:
-        return store.publish(self.nested_table, self.nested(cells), date=months)
+    def publish_nested(self, cells: DataFrame, store: Store, months: Months, clustered: bool = False) -> DataFrame:
+        return store.publish(_layout(self.nested_table, clustered), self.nested(cells), date=months)
 
     def export(self, nested: DataFrame, exports: Store, months: Months) -> dict[str, DataFrame]:
         """Replace the given months of each edition's documents, and return them by edition."""
@@ -111,6 +119,25 @@ AUDITS = TechReport("tech_audits", Measure.AUDITS, nesting.AUDITS, "audits", col
 MONTHLY_REPORTS = (ADOPTION, VITALS, LAB_SCORES, PAGE_WEIGHT)
 
 
+@contextmanager
+def clustered_cells(cube: DataFrame, reports: Sequence[TechReport]) -> Iterator[DataFrame]:
+    """What the reports show of a stored cube, shuffled once into the clusters that all their tables share.
+
+    A cluster holds both clients, so nesting needs no shuffle either, and has at most two cells per label,
+    however many sites there are. The cells wait on the executors' disks: from scratch files, Spark would
+    no longer know how they are partitioned.
+    """
+    shown = dict.fromkeys(column for report in reports for column in report.nesting.columns)
+    # The cube's files are cut by size, and nesting about doubles the bytes that a task has to sort.
+    partitions = max(1, 2 * len(cube.inputFiles()))
+    cells = cube.select(*CELL, *shown).repartition(partitions, "date", *_CLUSTER).persist(StorageLevel.DISK_ONLY)
+    try:
+        cells.count()  # Otherwise writers that start together would each fetch the shuffled rows.
+        yield cells
+    finally:
+        cells.unpersist()
+
+
 def export_all(
     cube: DataFrame, exports: Store, months: Months
 ) -> dict[TechReport, dict[str, DataFrame]]:

@@ -1,6 +1,7 @@
 """The technology cube and the tables and documents that are cut from it."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -121,6 +122,51 @@ def test_incomplete_field_data_stops_the_run_before_any_write(stage, store, gate
     assert not Path(store.root).exists()
 
 
+class WatchedStore(Store):
+    """Remembers the tables that it has to shuffle into clusters."""
+
+    def __init__(self, store):
+        super().__init__(store.spark, store.root)
+        self.clustered = []
+
+    def _writer(self, table, *rows):
+        if table.cluster_by:
+            self.clustered.append(table.name)
+        return super()._writer(table, *rows)
+
+
+def test_the_report_tables_share_one_shuffle_and_keep_their_rows_and_clusters(stage, store):
+    tested = page("a", summary={"bytesTotal": 7}, technologies=[tech("Loom", None, "1", None), tech(None)])
+    inputs = stage(
+        staged_pages=[tested, tested, page("a", client="desktop"), page("b"), page("c", root_page=None)],
+        field_devices=[visit("a"), visit("a"), visit("a", device="desktop"), visit("b", rank=None)],
+        field_countries=[visit("a", country_code="xx"), visit("b", country_code=None)],
+        tech_catalog=CATALOG,
+    )
+    report, store = reports.PAGE_WEIGHT, WatchedStore(store)
+    run_tech_report(inputs, store, store.root, MAY, WARN_ONLY, [report])
+    assert store.clustered == []
+
+    cube = store.read(CUBE)
+    for table, expected in ((report.flat_table, cube), (report.nested_table, report.nested(cube))):
+        stored = store.read(table)
+        assert Counter(map(repr, stored.collect())) == Counter(map(repr, expected.select(stored.columns).collect()))
+        files = [store.spark.read.parquet(file).collect() for file in stored.inputFiles()]
+        clusters = [[(row.rank, row.geo or "") for row in rows] for rows in files]
+        assert all(keys == sorted(keys) for keys in clusters)
+        assert sum(len(set(keys)) for keys in clusters) == 6 * 3
+
+
+def test_clustered_cells_are_nested_in_place_and_then_released(published):
+    with reports.clustered_cells(published.read(CUBE), reports.MONTHLY_REPORTS) as cells:
+        places = [
+            set(rows.selectExpr(*reports.ROW, "spark_partition_id()").collect())
+            for rows in (cells, reports.VITALS.nested(cells))
+        ]
+    assert places[0] == places[1] and len({place[-1] for place in places[0]}) > 1
+    assert not cells.storageLevel.useDisk
+
+
 def test_a_cell_of_thirty_thousand_sites_has_its_exact_median(spark, stage):
     pages = [page(f"site{number}", summary={"bytesTotal": number * 7 % 30_000}) for number in range(30_000)]
     visits = [visit(f"site{number}") for number in range(30_000)] + [visit("site0")] * 1000
