@@ -61,5 +61,6 @@ class LatestViews:
 
     def read(self, name: str, today: date | None = None) -> DataFrame:
         """The newest crawl that the view's table holds at this moment, by default as of the current date."""
-        today = today or date.today()
-        return latest_view(self._store.read(self._tables[name], date=fresh_days(today)), today)
+        table, today = self._tables[name], today or date.today()
+        newest = sorted(self._store.filled(table, fresh_days(today)))[-1:]
+        return latest_view(self._store.read(table, date=newest), today, newest)

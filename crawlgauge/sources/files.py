@@ -63,6 +63,18 @@ class FileSystem:
         found = self._glob(folder, pattern)
         return found[0].getPath().toString() if found else None
 
+    def has_rows(self, folder: str) -> bool:
+        """Whether a Parquet file in the folder has a row. Only footers are read, up to the first that says so."""
+        parquet = self._java.org.apache.parquet.hadoop
+        # Like Spark, pass over hidden files, unfinished copies and files without a byte.
+        for status in self._glob(folder, "[!._]*") or ():
+            if status.isFile() and status.getLen() and not status.getPath().getName().endswith("._COPYING_"):
+                file = parquet.util.HadoopInputFile.fromStatus(status, self._settings)
+                with closing(parquet.ParquetFileReader.open(file)) as reader:
+                    if reader.getRecordCount():
+                        return True
+        return False
+
     def _glob(self, folder: str, pattern: str) -> Sequence | None:
         as_it_stands = re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", folder)
         return self._system.globStatus(self._path(f"{as_it_stands}/{pattern}"))

@@ -107,6 +107,18 @@ class Store:
     def exists(self, table: Table, **partitions: Selection) -> bool:
         return bool(partition_folders(self._files, self.path(table), table, partitions))
 
+    def filled(self, table: Table, values: Sequence[Value]) -> list[Value]:
+        """Those values of a Parquet table's first partition column for which ``read`` has rows. Nothing is scanned."""
+        folders = self._one_file_per_partition(table, {table.partition_by[0]: values})
+        found = {_partition_of(folder, table) for folder in folders if self._files.has_rows(folder)}
+        with self._catching_up:
+            pending = self.recall(_pending_note(table))
+        if pending:
+            found.difference_update(map(tuple, pending["emptied"]))
+            found.update(map(tuple, pending["filled"]))
+        leading = {partition[0] for partition in found}
+        return [value for value in values if str(value) in leading]
+
     def create(self, table: Table) -> None:
         """Give a partitioned table that has no folder of rows yet an empty one, from which SQL learns its columns."""
         if not self._files.first_child(self.path(table), f"{table.partition_by[0]}=*"):

@@ -176,6 +176,44 @@ def test_latest_views_show_the_newest_crawl_until_it_is_stale(spark, store):
     assert views.read("latest_requests").columns == REQUESTS.schema.names
 
 
+def test_a_latest_view_finds_its_date_without_a_spark_job(spark, store):
+    publish_latest_views(store)
+    store.replace(PAGES, frame(spark, STAGED_PAGES, [page("a", APRIL), page("b"), page("c", JUNE)]))
+    store.clear(PAGES, date=[JUNE])
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "opening")
+    try:
+        view = LatestViews(spark, store.root).read("latest_pages", JUNE)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert values_of(view, "page") == [url_of("b")]
+    assert context.statusTracker().getJobIdsForGroup("opening") == []
+
+
+def test_a_latest_view_goes_by_rows_and_not_by_folders_or_files(spark, store):
+    def shown():
+        return values_of(LatestViews(spark, store.root).read("latest_css", JUNE), "date")
+
+    publish_latest_views(store)
+    assert shown() == []
+    odd = page("b", client=None, page=None)
+    store.replace(CSS, frame(spark, STAGED[CSS], [odd, odd, page("c", JUNE), page("c", JUNE, client="desktop")]))
+    store.clear(CSS, date=[JUNE], client=["desktop"])
+    assert shown() == [JUNE]
+
+    store.clear(CSS, date=[JUNE])
+    emptied = Path(store.path(CSS), "date=2025-06-01/client=mobile")
+    (emptied / "part-without-bytes.parquet").touch()
+    for name in ("_note", ".draft", "part-9.parquet._COPYING_"):
+        (emptied / name).write_text("Made up for the test: no Parquet.")
+    assert shown() == [MAY, MAY]
+
+    pq.write_table(arrow_table(CSS, [page("d")]).drop_columns(["date", "client"]), emptied / "uploaded.parquet")
+    assert shown() == [JUNE]
+    store.clear(CSS, date=[MAY, JUNE])
+    assert shown() == []
+
+
 def test_an_open_catalog_follows_loads_and_withdrawals_from_an_empty_store_on(spark, store):
     reader = spark.newSession()
     today = reader.sql("SELECT current_date()").first()[0]

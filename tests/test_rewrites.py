@@ -71,6 +71,12 @@ def test_a_finished_rewrite_is_in_the_folder_and_leaves_no_copy(counts):
     assert not hidden_copies(counts)
 
 
+def test_the_filled_months_are_those_of_a_killed_rewrite(spark, store, killed_in_the_swap):
+    store.replace(PAGES, frame(spark, STAGED_PAGES, [page("a", APRIL), page("b"), page("c", JUNE)]))
+    killed_in_the_swap(lambda: store.rewrite(PAGES, store.read(PAGES, date=[MAY]), date=[MAY, JUNE]), PAGES)
+    assert store.filled(PAGES, [APRIL, MAY, JUNE]) == values_of(store.read(PAGES), "date") == [APRIL, MAY]
+
+
 def test_a_rewrite_whose_rows_fail_changes_nothing(counts):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         counts.rewrite(COUNTS, counts.read(COUNTS).selectExpr("name", "date", "1 DIV (n - 2) AS n"))
