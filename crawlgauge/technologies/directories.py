tech_report_run: shuffle a site's categories instead of its detections

Symptom: tech_report_run still shuffled 98 MB for 0.05 GB of input.
Evidence: the category directory shuffled whole detection lists twice, for a distinct and for a join, 16 MB in all.
Fix: repair the detections in the scan and gather each site's categories by the join key, so one narrow shuffle serves both steps.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1279 -> 1181 s, shuffle 2.50 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.74 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 394 -> 169 MB; at 6 GB of input CPU 5847 -> 5548 s, shuffle 12.73 -> 5.35 GB, spill 0.10 -> 0.00 GB, read 2.17 -> 2.85 GB, longest task 132 -> 163 s, peak JVM execution memory of a task 470 -> 289 MB; with hot keys, at 1 GB of input CPU 1191 -> 1251 s, shuffle 2.42 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.71 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 394 -> 169 MB.

@@ -123,11 +123,11 @@ def category_origins(pages: DataFrame, visits: DataFrame, catalog: DataFrame) ->
     The cube cannot give these: a site with two technologies of a category counts only once.
     """
     stacks = pages.selectExpr(f"{yyyymm('date')} AS yyyymm", "client", "root_page", "technologies")
-    visited = stacks.distinct().join(visits.select(*SITE).distinct(), SITE)
     listed = "array_compact(flatten(array_compact(technologies.categories)))"
-    memberships = repair_pages(visited, catalog).selectExpr(
-        "client", "root_page", f"explode(array_append(nvl({listed}, array()), NULL)) AS category"
-    )
+    # Only a site's few categories are shuffled, not its detections, and the join needs no second shuffle.
+    named = repair_pages(stacks, catalog).selectExpr(*SITE, f"explode_outer({listed}) AS category")
+    visited = aggregate(named, SITE, categories="collect_set(category)").join(visits.select(*SITE).distinct(), SITE)
+    memberships = visited.selectExpr("client", "root_page", "explode(array_append(categories, NULL)) AS category")
     # Even a month without any site has its total.
     total = small_frame(pages.sparkSession, [(None,)], "category string")
     per_client = struct_of({client: f"count_if(client = '{client}')" for client in CLIENTS})

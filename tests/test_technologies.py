@@ -1,6 +1,7 @@
 """The technology cube and the tables and documents that are cut from it."""
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,10 +10,12 @@ import pytest
 from crawlgauge.plans.tech_report import run_tech_report
 from crawlgauge.quality.gate import WARN_ONLY, CheckFailed, Gate
 from crawlgauge.sources.inputs import Inputs
+from crawlgauge.sources.schemas import STAGED_PAGES, TECH_CATALOG
 from crawlgauge.sources.scratch import Scratch
 from crawlgauge.sources.store import Store
 from crawlgauge.technologies import directories, reports
 from crawlgauge.technologies.cube import CUBE, Measure, cube_of
+from crawlgauge.technologies.segments import worldwide_visits
 from tests.builders import APRIL, CATALOG, CATEGORIES, MAY, page, tech, visit, write_tables
 from tests.comparison import values_of
 
@@ -167,6 +170,30 @@ def test_clustered_cells_are_nested_in_place_and_then_released(published):
     assert not cells.storageLevel.useDisk
 
 
+def test_the_sites_of_categories_are_counted_without_shuffling_detections(stage, capsys):
+    quill = page("a", technologies=[tech("Quill", ["CMS", None])])
+    inputs = stage(
+        staged_pages=[
+            *(quill, quill, quill | {"date": APRIL}),
+            page("a", technologies=[tech("Loom", ["Wrong"]), tech("Unknown", ["Servers"])]),
+            page("b", technologies=[None, tech(None, ["Nameless"]), tech("Bare")]),
+            page("c"),
+            page("d", root_page=None, technologies=[tech("Quill", ["CMS"])]),
+            page("unvisited", technologies=[tech("Relay", ["Servers"])]),
+        ],
+        field_devices=[*map(visit, "aabc"), visit("a", APRIL), visit("d", origin=None)],
+        tech_catalog=CATALOG,
+    )
+    origins = directories.category_origins(
+        inputs.read(STAGED_PAGES, [APRIL, MAY]), worldwide_visits(inputs, [APRIL, MAY]), inputs.read(TECH_CATALOG)
+    )
+    counted = {row.category: row.origins.mobile for row in origins.collect()}
+    assert counted == {None: 3, "Blogs": 1, "CMS": 1, "Nameless": 1}
+    origins.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("technologies#" in columns for columns in shuffled)
+
+
 def test_a_cell_of_thirty_thousand_sites_has_its_exact_median(spark, stage):
     pages = [page(f"site{number}", summary={"bytesTotal": number * 7 % 30_000}) for number in range(30_000)]
     visits = [visit(f"site{number}") for number in range(30_000)] + [visit("site0")] * 1000
